@@ -1,0 +1,135 @@
+"""Tables that change by numbered commits, so that a stopped writer never damages them.
+
+A commit is an ordinary Parquet folder, ``<table>/commit=<number>``, and counts once Spark has
+marked it complete. Readers ignore an unfinished commit and the next writer redoes it. Complete
+commits are never changed. A table has one writer at a time.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pingloom import files
+from pingloom.session import no_rows
+
+COMMIT = "commit"
+_WITHDRAWN = "withdrawn"
+
+
+class AppendTable:
+    """A table that holds the rows of all its commits."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition_by = partition_by
+        self.columns = StructType.fromDDL(schema).names
+
+    def exists(self) -> bool:
+        """Whether a commit has ever been started."""
+        return files.exists(self.spark, self._folder("*"))
+
+    def commits(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete commits, ascending."""
+        markers = files.glob(self.spark, files.join(self._folder("*"), files.SUCCESS_MARKER))
+        numbers = sorted(int(marker.split("/")[-2].removeprefix(f"{COMMIT}=")) for marker in markers)
+        return [number for number in numbers if before is None or number < before]
+
+    def has_commit(self, number: int) -> bool:
+        """Whether that commit is complete."""
+        return files.is_complete(self.spark, self._folder(number))
+
+    def commit(self, rows: DataFrame, number: int | None = None) -> None:
+        """Write the next commit, or the given one unless it is already complete."""
+        if number is None:
+            number = max(self.commits(), default=-1) + 1
+        elif self.has_commit(number):
+            return
+        rows.select(*self.columns).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(number))
+
+    def commit_missing(self, rows: DataFrame) -> None:
+        """Commit those of the rows that the table does not hold yet, so that a rerun adds nothing."""
+        rows = rows.select(*self.columns)
+        self.commit(rows.exceptAll(self.read()) if self.commits() else rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's content now, or as it was before the given commit."""
+        return self._scan(self._live_folders(self.commits(before))).select(*self.columns)
+
+    def read_days_of(self, rows: DataFrame, day: str, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the partitions of the dates that occur in ``rows``."""
+        if not self.commits(before):
+            return self.read(before)
+        days = rows.agg(F.collect_set(day)).first()[0]
+        return self.read(before).where(F.col(day).isin(days))
+
+    def read_commits(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that the given commits wrote, each with its commit's number."""
+        return self._scan([self._folder(number) for number in numbers])
+
+    def _live_folders(self, commits: list[int]) -> list[str]:
+        return [self._folder(number) for number in commits]
+
+    def _folder(self, number: int | str) -> str:
+        return files.join(self.path, f"{COMMIT}={number}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, {COMMIT} bigint"
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+
+class VersionedTable(AppendTable):
+    """A table in which a commit replaces the partitions it holds, or everything if there are none."""
+
+    def _live_folders(self, commits: list[int]) -> list[str]:
+        if not self.partition_by:
+            return super()._live_folders(commits[-1:])
+        newest = {}
+        for commit in super()._live_folders(commits):
+            for folder in files.glob(self.spark, files.join(commit, f"{self.partition_by[0]}=*")):
+                newest[folder.rsplit("/", 1)[1]] = folder
+        return list(newest.values())
+
+
+class KeyedTable:
+    """A table with one row per key, updated by commits numbered 0, 1, 2 and so on.
+
+    A commit holds only the rows that changed, so its cost follows the change and not the table.
+    Every ``snapshot_every``-th commit holds the whole table, which bounds what a reader merges.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+        self._log = AppendTable(spark, path, f"{schema}, {_WITHDRAWN} boolean")
+        self.columns = self._log.columns[:-1]
+
+    def has_commit(self, number: int) -> bool:
+        """Whether that commit is complete."""
+        return self._log.has_commit(number)
+
+    def upsert(self, changes: DataFrame, number: int, withdraw: Column | None = None) -> None:
+        """Insert or replace one row per key; keys of rows that meet ``withdraw`` leave the table."""
+        changes = changes.select(*self.columns, (F.lit(False) if withdraw is None else withdraw).alias(_WITHDRAWN))
+        if number and number % self.snapshot_every == 0:
+            changes = self._newest(self._history(number).unionByName(changes.withColumn(COMMIT, F.lit(number))))
+        self._log.commit(changes, number)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's content now, or as it was before the given commit."""
+        return self._newest(self._history(before)).select(*self.columns)
+
+    def _history(self, before: int | None) -> DataFrame:
+        commits = self._log.commits(before)
+        snapshot = max((number for number in commits if number % self.snapshot_every == 0), default=0)
+        return self._log.read_commits([number for number in commits if number >= snapshot])
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        values = [column for column in self._log.columns if column not in self.keys]
+        newest = history.groupBy(*self.keys).agg(F.max_by(F.struct(*values), COMMIT).alias("row"))
+        return newest.select(*self.keys, "row.*").where(~F.col(_WITHDRAWN))
