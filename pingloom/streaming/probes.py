@@ -1,0 +1,141 @@
+"""Live tables about each probe.
+
+Grouping a stream by probe would send a busy probe's every row to one task. These jobs first reduce
+a batch with ordinary aggregations and then merge the little that is left into their tables.
+"""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from pingloom import scratch
+from pingloom.functions.clock import floor_to
+from pingloom.functions.loss import is_failed_ping, is_judged_ping
+from pingloom.functions.results import PING, all_present, is_type
+from pingloom.operators.joins import lookup
+from pingloom.registry import query
+from pingloom.sinks.commits import KeyedTable, VersionedTable
+from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.streaming.replay import replay_archive
+
+# A silence longer than this ends a probe's session.
+SESSION_GAP_S = 7200
+
+
+class ProbeSessions(StreamJob):
+    """The periods in which each probe was reporting. A late result can extend a session or join two."""
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        schema = "prb_id bigint, session_start bigint, session_end bigint, results bigint, pings bigint"
+        return KeyedTable(self.spark, self.path("sessions"), schema, keys=["prb_id", "session_start"])
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"sessions": commit_batches(stream.where(all_present("prb_id", "ts")), self.table, self._merge)}
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _merge(self, batch: DataFrame, number: int) -> None:
+        # Results less than a gap apart always share a session, so a probe has a dozen spans a day at most.
+        spans = batch.groupBy("prb_id", floor_to(F.col("ts"), SESSION_GAP_S).alias("slot")).agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("session_end"),
+            F.count("*").alias("results"),
+            F.count_if(is_type(PING)).alias("pings"),
+        )
+        earlier = self.table.read(before=number).join(spans, "prb_id", "left_semi")
+        is_new = F.col("slot").isNotNull()
+
+        in_order = Window.partitionBy("prb_id").orderBy("session_start", "slot")
+        reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + SESSION_GAP_S
+        session = Window.partitionBy("prb_id", "session_no")
+        merged = (
+            spans.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("opens", F.coalesce(F.col("session_start") > reach, F.lit(True)))
+            .withColumn("session_no", F.count_if("opens").over(in_order))
+            .withColumns(
+                {
+                    "session_end": F.max("session_end").over(session),
+                    "results": F.sum("results").over(session),
+                    "pings": F.sum("pings").over(session),
+                    "changed": F.bool_or(is_new).over(session),
+                    "absorbed": ~is_new & (F.col("session_start") > F.min("session_start").over(session)),
+                }
+            )
+        )
+        self.table.upsert(merged.where("(opens AND changed) OR absorbed"), number, withdraw=F.col("absorbed"))
+
+
+class ProbeStatus(StreamJob):
+    """Whether each probe's latest ping failed, and since when it has been failing.
+
+    A good ping that arrives late can fall in the middle of a failing stretch. To recount then, the
+    job keeps the failures after each probe's last good ping, per second, in ``open_failures``.
+    """
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        schema = (
+            "prb_id bigint, last_ts bigint, last_result_id bigint, last_origin string, is_failing boolean, "
+            "last_ok_ts bigint, failures_since bigint, failing_since bigint"
+        )
+        return KeyedTable(self.spark, self.path("status"), schema, keys=["prb_id"])
+
+    @cached_property
+    def _open_failures(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("open_failures"), "prb_id bigint, ts bigint, failures bigint")
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        pings = stream.where(is_judged_ping() & all_present("prb_id", "ts")).select(
+            "prb_id",
+            F.col("ts").alias("last_ts"),
+            F.col("result_id").alias("last_result_id"),
+            F.col("origin").alias("last_origin"),
+            is_failed_ping().alias("is_failing"),
+            F.when(~is_failed_ping(), F.col("ts")).alias("last_ok_ts"),
+        )
+        return {"status": commit_batches(pings, self.table, self._merge)}
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("last_result_id")
+
+    def _merge(self, pings: DataFrame, number: int) -> None:
+        latest = F.max(F.struct("last_ts", "last_result_id", "last_origin", "is_failing"))
+        touched = scratch.materialize(
+            pings.withColumn("in_batch", F.lit(True))
+            .unionByName(self.table.read(before=number), allowMissingColumns=True)
+            .groupBy("prb_id")
+            .agg(latest.alias("latest"), F.max("last_ok_ts").alias("last_ok_ts"), F.max("in_batch").alias("in_batch"))
+            .where("in_batch")
+            .select("prb_id", "latest.*", "last_ok_ts")
+        )
+        failures = (
+            pings.where("is_failing")
+            .groupBy("prb_id", F.col("last_ts").alias("ts"))
+            .agg(F.count("*").alias("failures"))
+            .unionByName(self._open_failures.read(before=number))
+        )
+        overtaken = F.col("ts") <= F.col("last_ok_ts")
+        self._open_failures.commit(lookup(failures, touched, ["prb_id"], "ts", "left_anti", overtaken), number)
+
+        stretches = (
+            self._open_failures.read(before=number + 1)
+            .groupBy("prb_id")
+            .agg(F.sum("failures").alias("failures_since"), F.min("ts").alias("failing_since"))
+        )
+        self.table.upsert(touched.join(stretches, "prb_id", "left").fillna(0, "failures_since"), number)
+
+
+@query
+def stream_probe_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each probe was online and reporting, tracked while the archive streams in."""
+    return replay_archive(spark, data_dir, ProbeSessions, "prb_id", "ts", "msm_type")
+
+
+@query
+def stream_probe_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each probe's live status once the archive has streamed in."""
+    return replay_archive(spark, data_dir, ProbeStatus, "result_id", "prb_id", "ts", "origin", "msm_type", "sent", "rcvd")
