@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingloom.functions.clock import utc_day
 from pingloom.functions.loss import has_counts
 from pingloom.functions.results import PING, SERIES_POINT, all_present, first_reply_rtts, is_type, present
 from pingloom.operators.joins import lookup
 from pingloom.operators.ranking import top_per_group
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
+from pingloom.sources.archive import SLICE, slice_files
 from pingloom.sources.catalog import read_catalog
 from pingloom.sources.records import IS_RECORD, parse_lines, read_lines
 from pingloom.sources.tables import load, table_path
@@ -94,6 +96,24 @@ def audit_by_firmware(results: DataFrame, catalog: DataFrame) -> DataFrame:
     return both.groupBy("fw").agg(*(F.sum(name).alias(name) for name in ("results", *faults)))
 
 
+def reconcile_listing(results: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each measurement day that has results or files, with a ``finding`` on whether the two agree.
+
+    Planning takes any file as proof that a day is landed. The findings ``empty_file`` and
+    ``no_results`` show where that hides a hole, and ``no_file`` where a day would be fetched again.
+    """
+    stored = results.groupBy("msm_id", utc_day(F.col("ts")).alias("slice_day")).agg(F.count("*").alias("results"))
+    listed = slice_files(listing).groupBy(*SLICE).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    finding = (
+        F.when(F.col("files") == 0, "no_file")
+        .when(F.col("size_bytes") == 0, "empty_file")
+        .when(F.col("results") == 0, "no_results")
+        .when(F.col("files") > 1, "several_files")
+        .otherwise("consistent")
+    )
+    return stored.dropna().join(listed, list(SLICE), "full").fillna(0).withColumn("finding", finding)
+
+
 @job
 def run_file_inventory(spark: SparkSession, downloads: str, catalog: str, output: str) -> DataFrame:
     """Write ``file_inventory``: what each downloaded file holds."""
@@ -117,3 +137,9 @@ def first_results_per_measurement(spark: SparkSession, data_dir: str, limit: int
 def result_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing keys, surplus copies, conflicts with the catalog and odd packet counts, per firmware."""
     return audit_by_firmware(load(spark, data_dir, "probe_results"), load(spark, data_dir, "msm_catalog"))
+
+
+@query
+def archive_listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the archive's results and the listing of its files disagree, day by day."""
+    return reconcile_listing(load(spark, data_dir, "probe_results"), load(spark, data_dir, "landed_files"))

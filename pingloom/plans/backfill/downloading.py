@@ -6,15 +6,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingloom import files
 from pingloom.registry import job
 from pingloom.sinks.datasets import write_dataset
+from pingloom.sources.id_lists import read_requests, requested_ids
 from pingloom.sources.service import Downloader
+from pingloom.sources.tables import source_modified_at, source_name
 
 DOWNLOAD_LOG = "download_log"
 
 # What the measurement service expects after its base address. An open-ended span has no stop.
 _RESULTS = "%s/measurement/%d/result/?start=%d%s&format=txt"
 _STOP = "&stop="
+_SUMMARY = "%s/measurement/%d"
 
 _OUTCOME = "status string, attempts int, size_bytes bigint, error string"
 
@@ -55,3 +59,26 @@ def download_slices(
 def run_download(spark: SparkSession, work_list: str, service: str, output: str, connections: int = 16) -> DataFrame:
     """Download the slices of a planning job's ``work_list`` from the service with that base address."""
     return download_slices(spark.read.parquet(str(work_list)), service, output, connections)
+
+
+@job
+def run_summary_download(spark: SparkSession, ids: str, service: str, output: str, connections: int = 16) -> DataFrame:
+    """Download the summary of each measurement in id lists, and gather them in ``summaries.parquet``.
+
+    That table is ready for the catalog upsert. ``output`` must be an absolute path or a URI.
+    """
+    folder = files.join(output, "summaries")
+    work = requested_ids(read_requests(spark, ids)).select(
+        "msm_id",
+        F.format_string("%s/%d", F.lit(folder), "msm_id").alias("file_path"),
+        F.format_string(_SUMMARY, F.lit(service.rstrip("/")), "msm_id").alias("url"),
+    )
+    log = write_dataset(download_files(work.distinct(), Downloader(), connections), output, DOWNLOAD_LOG)
+    if files.exists(spark, folder):
+        dictionaries = spark.read.text(folder, wholetext=True).select(
+            source_name().cast("bigint").alias("file_id"),
+            source_modified_at().alias("saved_at"),
+            F.format_string('{"%s": %s}', source_name(), "value").alias("body"),
+        )
+        write_dataset(dictionaries, output, "summaries.parquet")
+    return log

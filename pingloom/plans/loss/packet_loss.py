@@ -49,6 +49,21 @@ def prefix_loss(results: DataFrame) -> DataFrame:
     return sum_packets(results.where(is_type(PING) & has_counts() & _has_prefix()), _prefix())
 
 
+def packet_count_lines(results: DataFrame) -> DataFrame:
+    """Each ping as a ``line_text`` of key, packets sent and packets received, for two ``job_name`` keys.
+
+    ``by_probe`` has every ping and ``by_prefix`` the IPv4 ones. Missing values are written ``None``.
+    """
+
+    def line(job_name: str, key: Column) -> Column:
+        text = F.concat_ws("\t", *(shown(value) for value in (key, F.col("sent"), F.col("rcvd"))))
+        return F.struct(F.lit(job_name).alias("job_name"), text.alias("line_text"))
+
+    by_probe, by_prefix = line("by_probe", F.col("prb_id")), line("by_prefix", _prefix())
+    lines = F.when(_has_prefix(), F.array(by_probe, by_prefix)).otherwise(F.array(by_probe))
+    return results.where(is_type(PING)).select("line_id", F.inline(lines))
+
+
 def _has_prefix() -> Column:
     return (F.col("af") == 4) & F.col("origin").contains(".")
 
@@ -108,6 +123,16 @@ def run_loss_by_prefix(spark: SparkSession, downloads: str, output: str, with_ra
     return _export_sums(prefix_loss(records), output, "loss_by_prefix", with_rate)
 
 
+@job
+def run_packet_lines(spark: SparkSession, downloads: str, output: str) -> DataFrame:
+    """Write each ping's packet counts as text to ``by_probe`` and ``by_prefix``, to be summed later."""
+    records = read_records(spark, downloads, "prb_id", "origin", "af", "msm_type", "sent", "rcvd")
+    lines = scratch.materialize(packet_count_lines(records))
+    for job_name in ("by_probe", "by_prefix"):
+        export_text(lines.where(F.col("job_name") == job_name).select("line_text"), output, job_name)
+    return lines
+
+
 @job
 def run_packet_line_sums(spark: SparkSession, lines: str, output: str, with_rate: bool = True) -> DataFrame:
     """Write ``packet_sums``: the tab-separated packet counts of text files summed per job and key."""
@@ -146,6 +171,12 @@ def loss_rate_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_loss_by_prefix(spark, table_path(data_dir, "result_lines"), scratch.new_folder(spark))
 
 
+@query
+def map_packet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tab-separated packet counts of every downloaded ping, keyed by probe and by /16 network."""
+    return run_packet_lines(spark, table_path(data_dir, "result_lines"), scratch.new_folder(spark))
+
+
 @query
 def reduce_packet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss per job and key from tab-separated packet counts, without the malformed lines."""

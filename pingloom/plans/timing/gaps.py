@@ -9,15 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingloom import scratch
+from pingloom import files, scratch
 from pingloom.functions.results import MAIN_TYPES, all_present
 from pingloom.operators.quantiles import quantile_of_counts
 from pingloom.operators.series import with_previous, with_running_total
+from pingloom.plans.summaries.by_key import SUMMARY_JSON, run_compound_summary
 from pingloom.plans.summaries.facets import read_summary
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import read_archive
-from pingloom.sources.tables import load, require_one_source
+from pingloom.sources.tables import load, require_one_source, table_path
 
 PERCENTILES = (10, 20, 25, 50, 75, 90)
 RANKED_GAP_S = 30
@@ -150,6 +151,15 @@ def gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_gaps(_archive_gaps(spark, data_dir))
 
 
+@query
+def gap_statistics_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap statistics of the fresh downloads, by way of their saved probe-timestamp summary."""
+    downloads, catalog = table_path(data_dir, "result_lines"), table_path(data_dir, "msm_catalog")
+    output = scratch.new_folder(spark)
+    run_compound_summary(spark, downloads, catalog, output, "probe_id", "timestamp")
+    return run_gap_analysis(spark, output, summary=files.join(output, SUMMARY_JSON))
+
+
 @query
 def all_probe_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps when all probes form one series: long ones are silences of the whole platform."""

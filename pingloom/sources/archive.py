@@ -51,13 +51,14 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def slice_files(listing: DataFrame) -> DataFrame:
+    """Each listed slice file once, with its measurement, its day and the greatest size listed for it."""
+    return _with_slice(listing.groupBy("file_path").agg(F.max("size_bytes").alias("size_bytes")))
+
+
 def landed_slices(listing: DataFrame) -> DataFrame:
     """The distinct measurement days that have a file, whatever its type or size."""
-    named = listing.select(
-        F.regexp_extract("file_path", _SLICE_FILE, 2).try_cast("bigint").alias("msm_id"),
-        F.regexp_extract("file_path", _SLICE_FILE, 1).try_cast("date").alias("slice_day"),
-    )
-    return named.dropna().distinct()
+    return _with_slice(listing).select(*SLICE).distinct()
 
 
 def slice_path(day: Column, msm_type: Column, root: str = ARCHIVE_ROOT) -> Column:
@@ -70,3 +71,9 @@ def slice_path(day: Column, msm_type: Column, root: str = ARCHIVE_ROOT) -> Colum
 def slice_name(stamp: Column, msm_type: Column) -> Column:
     """The name of the row's measurement's file for a date or minute stamp."""
     return F.concat(stamp, F.lit("_"), msm_type, F.lit("."), F.col("msm_id").cast("string"))
+
+
+def _with_slice(listing: DataFrame) -> DataFrame:
+    day, measurement = (F.regexp_extract("file_path", _SLICE_FILE, group) for group in (1, 2))
+    named = listing.withColumns({"msm_id": measurement.try_cast("bigint"), "slice_day": day.try_cast("date")})
+    return named.dropna(subset=list(SLICE))
