@@ -21,7 +21,8 @@ def is_dotted_quad(address: Column) -> Column:
 
 def ipv4_value(address: Column) -> Column:
     """The 32-bit value of a dotted quad; null for any other text."""
-    a, b, c, d = (F.split_part(address, F.lit("."), F.lit(place)).try_cast("bigint") for place in (1, 2, 3, 4))
+    halves = (F.substring_index(address, ".", 2), F.substring_index(address, ".", -2))
+    a, b, c, d = (F.substring_index(half, ".", end).try_cast("bigint") for half in halves for end in (1, -1))
     return F.when(is_dotted_quad(address), ((a * 256 + b) * 256 + c) * 256 + d)
 
 

@@ -46,10 +46,14 @@ def epoch_hour(moment: Column) -> Column:
     return first_second(moment.cast("date")) + F.hour(moment) * HOUR
 
 
+def epoch_minute(moment: Column) -> Column:
+    """The first epoch second of the minute of a zoneless timestamp that is taken as UTC."""
+    return epoch_hour(moment) + F.minute(moment) * MINUTE
+
+
 def as_utc(moment: Column) -> Column:
     """The instant that a zoneless timestamp names when it is taken as UTC."""
-    whole_minutes = epoch_hour(moment) + F.minute(moment) * MINUTE
-    return F.timestamp_seconds(whole_minutes + F.extract(F.lit("SECOND"), moment))
+    return F.timestamp_seconds(epoch_minute(moment) + F.extract(F.lit("SECOND"), moment))
 
 
 def days_between(start: Column, stop: Column) -> Column:
@@ -60,5 +64,8 @@ def days_between(start: Column, stop: Column) -> Column:
 
 def minute_stamp(seconds: Column) -> Column:
     """An instant as ``YYYY-MM-DD-HH-MM``."""
-    minutes = F.floor(F.pmod(seconds, F.lit(DAY)) / MINUTE)
-    return F.concat(utc_day(seconds).cast("string"), F.format_string("-%02d-%02d", F.floor(minutes / 60), minutes % 60))
+    hour, minute = (
+        F.lpad(F.floor(F.pmod(seconds, F.lit(period)) / unit).cast("string"), 2, "0")
+        for period, unit in ((DAY, HOUR), (HOUR, MINUTE))
+    )
+    return F.concat(utc_day(seconds).cast("string"), F.lit("-"), hour, F.lit("-"), minute)

@@ -60,11 +60,6 @@ def first_reply_rtts() -> Column:
     return F.zip_with("packets.rtt", "packets.dup", lambda rtt, dup: F.when(~is_duplicate(dup), rtt))
 
 
-def rtt_samples() -> Column:
-    """The valid round-trip times of a ping's packets, without duplicate replies."""
-    return F.filter(first_reply_rtts(), is_valid_rtt)
-
-
 def is_unanswered_lookup() -> Column:
     """Whether no resolver answered a DNS result."""
     any_attempt_answered = F.exists("resultset.dns_result", lambda answer: answer.isNotNull())

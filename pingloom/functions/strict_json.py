@@ -1,24 +1,33 @@
 """JSON parsing that is stricter than Spark's own, built from Spark's own functions.
 
-Spark ignores whatever follows the first JSON value of a text and turns numbers into strings on
-request. Here a text must be exactly one value, and a value of another JSON type than the declared
-one is null. Values are parsed as variants, which keep their JSON type, and converted afterwards.
+Spark ignores whatever follows the first JSON value of a text, and reads any value as a string on
+request. Here a text must be exactly one object, and a value of another JSON type than the declared
+one is null and spoils nothing else.
+
+A text is first read straight into the declared types, which settles nearly all of them. If that
+reports a problem, or yields a string that might have been some other value, the text is read again
+into variants, which are slower but keep their JSON type. The expressions follow the declared shapes,
+so they are put together as SQL; functions here take column names.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pingloom.functions.text import strip
+from pingloom.functions.text import ASCII_WHITE_SPACE
 
 # A declared JSON shape: the SQL name of a scalar type, a one-element list for an array of that
 # shape, or for an object a mapping from field name to (JSON key, shape).
-Shape = str | list | Mapping[str, tuple[str, "Shape"]]
+ObjectShape = Mapping[str, tuple[str, "Shape"]]
+Shape = str | list | ObjectShape
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 _END = "__end_of_text__"
+_UNUSED_KEY = "__unused_key__"
 _ONE_STRING = r'\A"(?:[^"\\]++|\\.)*+"\z'
+_LOOKS_LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|-?[0-9]++(?:\.[0-9]++)?(?:[eE]|\z)|(?:true|false)\z)'
 _JSON_TYPE_TESTS = {
     "bigint": "= 'BIGINT'",
     "int": "= 'BIGINT'",
@@ -28,77 +37,133 @@ _JSON_TYPE_TESTS = {
 
 
 def fields(**shapes: Shape | tuple[str, Shape]) -> dict[str, tuple[str, Shape]]:
-    """Declare an object. Each field is a shape, or ``(JSON key, shape)`` if the key is not its name."""
+    """Declare an object. Each field is a shape, or ``(JSON key, shape)`` if the key is not its name.
+
+    At the top level, an array field and an object field may share one key.
+    """
     return {name: shape if isinstance(shape, tuple) else (name, shape) for name, shape in shapes.items()}
 
 
-def parse_object(text: Column, keys: Iterable[str]) -> Column:
-    """A struct of the given keys' variants if the text is exactly one JSON object, otherwise null."""
-    members = ", ".join(f"`{key}`: variant" for key in dict.fromkeys([*keys, _END]))
-    return _parse_whole(text, f"struct<{members}>")
+def sql_columns(shape: ObjectShape) -> str:
+    """An object shape as a table schema."""
+    return ", ".join(f"{name} {_result_type(inner)}" for name, (_, inner) in shape.items())
 
 
-def parse_dictionary(text: Column) -> Column:
-    """All members, in order and with repeats, if the text is exactly one JSON object, otherwise null."""
-    return _parse_whole(text, "map<string, variant>")
+def parse_object(text: str, shape: ObjectShape, maybe_encoded: bool = False) -> Column:
+    """A struct of the declared fields if the text is exactly one JSON object, otherwise null.
 
+    With ``maybe_encoded``, the object may also have been encoded as a JSON string once or more.
+    """
+    thorough = _read_as_variants(_unwrapped(text) if maybe_encoded else text, shape)
+    return F.expr(f"coalesce({_read_as_declared(text, shape)}, {thorough})")
 
-def unwrap(text: Column) -> Column:
-    """The stripped text after undoing any number of encodings as a JSON string."""
 
-    def decode(layer: Column, _: Column) -> Column:
-        return F.when(layer.rlike(_ONE_STRING), strip(F.try_parse_json(layer).cast("string"))).otherwise(layer)
+def parse_dictionary(text: str) -> Column:
+    """The members as variants, in order and with repeats, if the text is exactly one JSON object."""
+    return F.expr(_whole_value(text, "map<string, variant>", "value"))
 
-    # Each encoding lengthens the quotes of all inner ones, so n layers take over n * n characters.
-    layers = F.sequence(F.lit(1), F.sqrt(F.length(text)).cast("int"))
-    return F.when(text.rlike(r'\A\s*+"'), F.aggregate(layers, strip(text), decode)).otherwise(strip(text))
 
+def convert(variant: str, shape: Shape) -> Column:
+    """A variant as a value of the declared shape."""
+    return F.expr(_converted(variant, shape))
 
-def outline_sql(variant: str, shape: Shape) -> str:
-    """SQL that turns a variant into the arrays and structs of a shape, leaving scalars as variants."""
-    return variant if isinstance(shape, str) else f"try_cast({variant} AS {_outline_type(shape)})"
 
+def unwrap(text: str) -> Column:
+    """The text, stripped, after undoing any number of encodings as a JSON string."""
+    return F.expr(f"if(startswith({text}, '{{') AND endswith({text}, '}}'), {text}, {_unwrapped(text)})")
 
-def typed_sql(outlined: str, shape: Shape, depth: int = 0) -> str:
-    """SQL that gives the scalars of an outlined value their types and its fields their names."""
-    if isinstance(shape, str):
-        return f"if(schema_of_variant({outlined}) {_JSON_TYPE_TESTS[shape]}, try_cast({outlined} AS {shape}), NULL)"
-    if isinstance(shape, list):
-        return f"transform({outlined}, item{depth} -> {typed_sql(f'item{depth}', shape[0], depth + 1)})"
-    members = (f"'{name}', {typed_sql(f'{outlined}.`{key}`', inner, depth)}" for name, (key, inner) in shape.items())
-    return f"if({outlined} IS NULL, NULL, named_struct({', '.join(members)}))"
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _whole_value(text: str, value_type: str, use: str) -> str:
+    """``use`` of the text's ``value``. Only a single whole value leaves an appended end marker second."""
+    framed = f"""concat('{{"values":[', {text}, ',{{"{_END}":"."}}]}}')"""
+    frame = f"from_json({framed}, 'values array<{value_type}>, broken string', {_STRICT})"
+    whole = f"frame.broken IS NULL AND size(frame.values) = 2 AND frame.values[1]['{_END}'] IS NOT NULL"
+    return _let("frame", frame, f"if({whole}, {_let('value', 'frame.values[0]', use)}, NULL)")
+
+
+def _read_as_declared(text: str, shape: ObjectShape) -> str:
+    """The object, or null if there is any doubt about it."""
+    ((key, uses),) = Counter(key for key, _ in shape.values()).most_common(1)
+    if uses > 1:
+        # A wrong guess at what the shared key holds is just one more doubt.
+        holds_object = f"""contains({text}, '"{key}":{{') OR contains({text}, '"{key}": {{')"""
+        as_object, as_array = (_read_as_declared(text, _ignoring(shape, key, kind)) for kind in (list, Mapping))
+        return f"if({holds_object}, {as_object}, {as_array})"
+    value_type = _json_type({**shape, _END: (_END, "string")})
+    return _whole_value(text, value_type, f"if({_doubt('value', shape)}, NULL, CAST({_renamed(shape)} AS {_result_type(shape)}))")
+
+
+def _ignoring(shape: ObjectShape, key: str, kind: type) -> ObjectShape:
+    return {
+        name: (_UNUSED_KEY if own_key == key and isinstance(inner, kind) else own_key, inner)
+        for name, (own_key, inner) in shape.items()
+    }
+
+
+def _renamed(shape: ObjectShape) -> str:
+    return _struct_unless_null("value", {name: f"value.`{key}`" for name, (key, _) in shape.items()})
 
 
-def sql_type(shape: Shape) -> str:
-    """The Spark type that values of a shape end up with."""
+def _doubt(value: str, shape: Shape, depth: int = 0) -> str:
+    """Whether any string in a value could be the text of a number, a boolean, an array or an object."""
     if isinstance(shape, str):
-        return shape
+        return f"{value} RLIKE r'{_LOOKS_LIKE_ANOTHER_TYPE}'" if shape == "string" else "false"
     if isinstance(shape, list):
-        return f"array<{sql_type(shape[0])}>"
-    return f"struct<{sql_columns(shape)}>"
+        return f"exists({value}, item{depth} -> {_doubt(f'item{depth}', shape[0], depth + 1)})"
+    return " OR ".join(_doubt(f"{value}.`{key}`", inner, depth) for key, inner in shape.values())
 
 
-def sql_columns(shape: Mapping[str, tuple[str, Shape]]) -> str:
-    """An object shape as a table schema."""
-    return ", ".join(f"{name} {sql_type(inner)}" for name, (_, inner) in shape.items())
+def _read_as_variants(text: str, shape: ObjectShape) -> str:
+    keys = dict.fromkeys([*(key for key, _ in shape.values()), _END])
+    members = {name: _converted(f"value.`{key}`", inner) for name, (key, inner) in shape.items()}
+    value_type = f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
+    return _whole_value(text, value_type, _struct_unless_null("value", members))
 
 
-def _outline_type(shape: Shape) -> str:
+def _converted(variant: str, shape: Shape) -> str:
     if isinstance(shape, str):
-        return "variant"
+        return _typed(variant, shape)
+    return _let("outline", f"try_cast({variant} AS {_json_type(shape, scalars='variant')})", _typed("outline", shape))
+
+
+def _typed(outline: str, shape: Shape, depth: int = 0) -> str:
+    """Give the variant scalars in arrays and structs their types, and the fields their names."""
+    if isinstance(shape, str):
+        return f"if(schema_of_variant({outline}) {_JSON_TYPE_TESTS[shape]}, try_cast({outline} AS {shape}), NULL)"
     if isinstance(shape, list):
-        return f"array<{_outline_type(shape[0])}>"
-    return f"struct<{', '.join(f'`{key}`: {_outline_type(inner)}' for key, inner in shape.values())}>"
+        return f"transform({outline}, item{depth} -> {_typed(f'item{depth}', shape[0], depth + 1)})"
+    members = {name: _typed(f"{outline}.`{key}`", inner, depth) for name, (key, inner) in shape.items()}
+    return _struct_unless_null(outline, members)
+
+
+def _struct_unless_null(value: str, members: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"'{name}', {member}" for name, member in members.items())
+    return f"if({value} IS NULL, NULL, named_struct({pairs}))"
 
 
-def _parse_whole(text: Column, value_type: str) -> Column:
-    """Parse the text followed by an end marker: only a single whole value leaves the marker second."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(framed, f"values array<{value_type}>, broken string", _STRICT)
+def _unwrapped(text: str) -> str:
+    space = f"'{ASCII_WHITE_SPACE}'"
+    decoded = f"if(layer RLIKE r'{_ONE_STRING}', btrim(CAST(try_parse_json(layer) AS string), {space}), layer)"
+    # Each encoding lengthens the quotes of all inner ones, so n layers take over n * n characters.
+    layers = f"sequence(0, int(sqrt(length({text}))))"
+    return f"""aggregate({layers}, btrim({text}, {space}), (layer, n) -> if(startswith(layer, '"'), {decoded}, layer))"""
+
 
-    def only_value(frame: Column) -> Column:
-        values = frame["values"]
-        whole = frame["broken"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
-        return F.when(whole, F.get(values, 0))
+def _result_type(shape: Shape) -> str:
+    if isinstance(shape, str):
+        return shape
+    return f"array<{_result_type(shape[0])}>" if isinstance(shape, list) else f"struct<{sql_columns(shape)}>"
 
-    return F.transform(F.array(parsed), only_value)[0]
+
+def _json_type(shape: Shape, scalars: str | None = None) -> str:
+    """The shape's type with JSON keys as field names, and all scalars of one type if that is given."""
+    if isinstance(shape, str):
+        return scalars or shape
+    if isinstance(shape, list):
+        return f"array<{_json_type(shape[0], scalars)}>"
+    return f"struct<{', '.join(f'`{key}`: {_json_type(inner, scalars)}' for key, inner in shape.values())}>"

@@ -1,20 +1,19 @@
 """Iterative graph algorithms on a table of edges with the columns ``src`` and ``dst``.
 
-Every iteration is written to shared storage. That cuts the lineage, survives lost executors, and
-makes both sides of each join plain scans, whose skewed partitions adaptive execution can split.
+Progress is written to shared storage every few steps, which cuts the lineage and survives lost
+executors. No step brings all edges of one node together in a task.
 """
 
-from functools import reduce
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingloom.operators.joins import with_group_aggregates
+from pingloom.operators.joins import join_on, salt, with_group_aggregates
 from pingloom.scratch import materialize, materialize_and_measure
 
-# Levels of a breadth-first search that are read side by side before they are merged into one table.
-_LEVELS_PER_MERGE = 32
+# Steps that run as one plan, and so share one shuffle of the edges, before their result is stored.
+STEPS_PER_CHECKPOINT = 7
+# A node's edges are dealt into slices of about this many, each of which is a join key of its own.
+EDGES_PER_SLICE = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,30 +43,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """The ``distance`` in edges from each ``node`` that can reach a goal, and its least ``next_node``.
+    """Every ``node`` with its ``distance`` in edges to a goal, and the least ``next_node`` on such a path.
 
-    ``edges`` should be a stored table, as every level of the search scans it.
+    Both are null for a node that reaches no goal. ``edges`` should be a stored table.
     """
-    frontier = materialize(
-        goals.select("node", F.lit(0).alias("distance"), F.when(F.lit(False), F.col("node")).alias("next_node"))
-    )
-    levels = [frontier]
-    for distance in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
-        if len(levels) >= _LEVELS_PER_MERGE:
-            reached = materialize(reached)
-            levels = [reached]
-        discovered = (
-            edges.join(frontier.select(F.col("node").alias("dst")), "dst", "left_semi")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.lit(distance).alias("distance"), F.min("dst").alias("next_node"))
-            .join(reached.select("node"), "node", "left_anti")
-        )
-        frontier, found = materialize_and_measure(discovered, nodes=F.count("*"))
-        if not found["nodes"]:
-            break
-        levels.append(frontier)
-    return reached
+    nodes = materialize(degrees(edges).withColumn("fan_out", F.col("in_links") + 1))
+    backwards = edges.selectExpr("dst AS src", "src AS dst", "1 AS length").union(nodes.selectExpr("node", "node", "0"))
+    routes = _routes(backwards, nodes)
+    reached, steps, furthest = nodes.join(goals, "node", "left_semi").withColumn("distance", F.lit(0)), 0, 0
+    while furthest == steps:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            offers = _send(reached, routes).selectExpr("dst AS node", "dst_fan_out AS fan_out", "distance + length AS offer")
+            reached = offers.groupBy("node", "fan_out").agg(F.min("offer").alias("distance"))
+        reached, found = materialize_and_measure(reached, furthest=F.max("distance"))
+        steps, furthest = steps + STEPS_PER_CHECKPOINT, found["furthest"]
+
+    onward = edges.join(reached.selectExpr("node AS dst", "distance AS remaining"), "dst")
+    best = onward.groupBy(F.col("src").alias("node")).agg(F.min(F.struct("remaining", "dst")).alias("best"))
+    placed = nodes.join(reached.drop("fan_out"), "node", "left").join(best, "node", "left")
+    return placed.select("node", "distance", F.when(F.col("distance") > 0, F.col("best.dst")).alias("next_node"))
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -79,30 +73,49 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Every node's degrees and ``score``. Nodes without outgoing edges share their score among all.
+    """Every node's degrees and ``score``. ``edges`` should be a stored table of distinct edges.
 
-    ``edges`` should be a stored table of distinct edges, as every iteration scans it.
+    What a node does not pass along its edges, which for a dead end is everything, goes to a pool that
+    is spread evenly. The pool is one more node, named null, so no step has to wait for a global sum.
+    It starts with the whole score, and a first step hands that out.
     """
-    is_dead_end = F.col("out_links") == 0
-    nodes, graph = materialize_and_measure(degrees(edges), nodes=F.count("*"), dead_ends=F.count_if(is_dead_end))
-    share = 1 / max(graph["nodes"], 1)
-    ranked, stranded = nodes.withColumn("score", F.lit(share)), graph["dead_ends"] * share
-    for _ in range(iterations):
-        votes = edges.join(ranked.selectExpr("node AS src", "try_divide(score, out_links) AS vote"), "src")
-        base = (1 - damping + damping * stranded) * share
-        updated = (
-            nodes.selectExpr("*", "0D AS vote")
-            .union(votes.selectExpr("dst", "0L", "0L", "vote"))
-            .groupBy("node")
-            .agg(
-                F.max("in_links").alias("in_links"),
-                F.max("out_links").alias("out_links"),
-                (base + damping * F.sum("vote")).alias("score"),
-            )
-        )
-        ranked, scores = materialize_and_measure(updated, stranded=F.sum(F.when(is_dead_end, F.col("score"))))
-        stranded = scores["stranded"] or 0.0
-    return ranked
+    nodes, graph = materialize_and_measure(degrees(edges), nodes=F.count("*"))
+    no_node = F.lit(None).cast(nodes.schema["node"].dataType)
+    pool = [no_node.alias("node"), F.lit(graph["nodes"]).cast("bigint").alias("fan_out")]
+    scores = nodes.limit(1).select(*pool, F.lit(1.0).alias("score"))
+    senders = nodes.select("node", F.col("out_links").alias("fan_out")).union(scores.drop("score"))
+    routes = _routes(edges.union(nodes.select(no_node, "node")), senders)
+
+    passed = F.col("score") / F.col("fan_out") * F.when(F.col("node").isNull(), 1).otherwise(damping)
+    pooled = passed * F.when(F.col("dst_fan_out") == 0, 1).otherwise(1 - damping)
+    to_node = F.struct(F.col("dst").alias("node"), F.col("dst_fan_out").alias("fan_out"), passed.alias("score"))
+    arrivals = F.inline(F.array(to_node, F.struct(*pool, pooled.alias("score"))))
+    for step in range(1, iterations + 2):
+        scores = _send(scores, routes).select(arrivals).groupBy("node", "fan_out").agg(F.sum("score").alias("score"))
+        if step % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return nodes.join(scores.drop("fan_out"), "node")
+
+
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Store edges under their sending ``node`` and ``slice``, with the ``dst_fan_out`` of the receiver.
+
+    ``nodes`` gives each node's ``fan_out``: the number of these edges that leave it.
+    """
+    sizes = nodes.select("node", "fan_out")
+    sliced = join_on(edges.withColumnRenamed("src", "node"), sizes, ["node"], nulls_match=True)
+    routed = sliced.withColumn("slice", salt("dst", _last_slice() + 1)).drop("fan_out")
+    return materialize(routed.join(sizes.toDF("dst", "dst_fan_out"), "dst"))
+
+
+def _send(states: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each route beside the state of its sending node, which is copied once per slice of its edges."""
+    copies = states.withColumn("slice", F.explode(F.sequence(F.lit(0), _last_slice())))
+    return join_on(routes, copies, ["node", "slice"], nulls_match=True)
+
+
+def _last_slice() -> Column:
+    return (F.col("fan_out") / EDGES_PER_SLICE).cast("int")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -67,11 +67,15 @@ def with_group_aggregates(
     """Add aggregates of each row's group, like a window over ``keys`` but with no group in one task.
 
     Each aggregate is ``(function, value)`` with a function that can be applied to its own results:
-    sum, min or max. Groups are aggregated in slices, a window combines the at most
-    ``GROUP_SLICES`` partial results of a group, and every slice joins only its own copy.
+    sum, min or max. Unless the rows are few enough to broadcast the aggregates, groups are aggregated
+    in slices, a window combines the at most ``GROUP_SLICES`` partial results of a group, and every
+    slice joins only its own copy. ``rows`` is read twice, so it should be a stored table.
     """
+    folded = [fold(value).alias(name) for name, (fold, value) in aggregates.items()]
+    if fits_broadcast(rows):
+        return join_on(rows, F.broadcast(rows.groupBy(*keys).agg(*folded)), keys, nulls_match=True)
     sliced = rows.withColumn(_SALT, salt(spread_by, GROUP_SLICES))
-    partial = sliced.groupBy(*keys, _SALT).agg(*(fold(value).alias(name) for name, (fold, value) in aggregates.items()))
+    partial = sliced.groupBy(*keys, _SALT).agg(*folded)
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: fold(name).over(group) for name, (fold, _) in aggregates.items()})
     return join_on(sliced, whole, [*keys, _SALT], nulls_match=True).drop(_SALT)

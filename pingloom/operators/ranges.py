@@ -33,23 +33,22 @@ def disjoint_segments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min("range_id").alias("range_id"))
     )
     # The ends of a block's pieces cut it into slots, and a piece claims every slot between its own.
-    ends = pieces.select(*block, "range_id", F.explode(F.array("start", "stop")).alias("cut")).withColumn(
-        "slot", F.dense_rank().over(Window.partitionBy(*block).orderBy("cut"))
-    )
-    claims = (
-        ends.groupBy(*block, "range_id")
-        .agg(F.sequence(F.min("slot"), F.max("slot") - 1).alias("slots"))
-        .select(*block, "range_id", F.explode("slots").alias("slot"))
+    in_block = Window.partitionBy(*block).orderBy("cut")
+    slot, first, last = F.col("slot"), F.col("first"), F.col("last")
+    return (
+        pieces.select(*block, "range_id", F.explode(F.array("start", "stop")).alias("cut"))
+        .withColumn("slot", F.dense_rank().over(in_block))
+        .groupBy(*block, "range_id")
+        .agg(F.min(slot).alias("first"), F.max(slot).alias("last"), F.min("cut").alias("start"), F.max("cut").alias("stop"))
+        .withColumn("slot", F.explode(F.sequence(first, last)))
         .groupBy(*block, "slot")
-        .agg(F.min("range_id").alias("range_id"))
-    )
-    next_cut = F.lead("cut").over(Window.partitionBy(*block).orderBy("slot"))
-    slots = (
-        ends.select(*block, "slot", "cut")
-        .distinct()
-        .select(*block, "slot", F.col("cut").alias("segment_lo"), (next_cut - 1).alias("segment_hi"))
+        .agg(
+            F.min(F.when(slot < last, F.col("range_id"))).alias("range_id"),
+            F.max(F.when(slot == first, F.col("start")).when(slot == last, F.col("stop"))).alias("cut"),
+        )
+        .select(*block, "range_id", F.col("cut").alias("segment_lo"), (F.lead("cut").over(in_block) - 1).alias("segment_hi"))
+        .dropna(subset="range_id")
     )
-    return slots.join(claims, [*block, "slot"]).drop("slot")
 
 
 def match_segment(

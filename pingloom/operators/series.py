@@ -78,7 +78,7 @@ def nearest_event(points: DataFrame, events: DataFrame, keys: Sequence[str], tim
         .groupBy(*keys, time)
         .agg(F.min("_event").alias("_event"))
     )
-    seconds = day_chunks(seconds, time)
+    seconds = day_chunks(materialize(seconds), time)
 
     def around(partition: Sequence[str], order: str, earliest: str, latest: str, reach: int) -> tuple[Column, Column]:
         rows_so_far = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, reach)

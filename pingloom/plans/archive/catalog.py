@@ -55,7 +55,7 @@ def run_catalog_upsert(spark: SparkSession, summaries: str, output: str, seed_ca
     table = catalog_table(spark, files.join(output, CATALOG))
     current = table.read() if seed_catalog is None or table.commits() else read_catalog(spark, seed_catalog)
     saved = read_summary_files(spark, summaries)
-    write_dataset(saved.where(parse_dictionary(F.col("body")).isNull()), output, "unreadable_summaries")
+    write_dataset(saved.where(parse_dictionary("body").isNull()), output, "unreadable_summaries")
     updated = scratch.materialize(upsert_summaries(current, saved))
     table.commit(updated)
     return updated

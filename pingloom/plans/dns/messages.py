@@ -23,7 +23,7 @@ from pingloom.sinks.datasets import write_split
 from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, with_catalog
-from pingloom.sources.records import read_records
+from pingloom.sources.records import may_mention, parse_records, read_lines
 from pingloom.sources.tables import load, table_path
 
 # The query type table's exported columns and their headings.
@@ -116,7 +116,8 @@ def list_query_types(records: DataFrame) -> DataFrame:
 @job
 def run_query_type_export(spark: SparkSession, downloads: str, catalog: str, output: str) -> DataFrame:
     """Write the query type of every question in the DNS replies of result files to ``qtypes.csv``."""
-    records = read_records(spark, downloads, "msm_id", "msm_type", "resultset", *ATTEMPT_FIELDS)
+    lines = read_lines(spark, downloads).where(may_mention("abuf"))
+    records = parse_records(lines, "msm_id", "msm_type", "resultset", *ATTEMPT_FIELDS)
     questions = scratch.materialize(list_query_types(with_catalog(records, read_catalog(spark, catalog))))
     export_csv(questions.select(*CSV_HEADINGS).toDF(*CSV_HEADINGS.values()), output, "qtypes.csv")
     return questions

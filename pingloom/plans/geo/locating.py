@@ -13,7 +13,7 @@ from pingloom.functions.clock import first_second
 from pingloom.operators.ranges import match_hex_ranges
 from pingloom.registry import job, query
 from pingloom.sinks.exports import export_text
-from pingloom.sources.locations import database_date, database_dates, ipv4_index, latest_database, locate
+from pingloom.sources.locations import database_date, databases, ipv4_index, latest_database, locate
 from pingloom.sources.records import read_records
 from pingloom.sources.tables import load, read_table, table_path
 
@@ -45,7 +45,7 @@ def locate_ipv6(origins: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def locate_as_of(results: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each result's place in the database dated closest to it, and its country in the newest one."""
-    dates = database_dates(ranges)
+    dates = list(databases(ranges))
     dated = ranges.withColumn("db_date", database_date()).dropna(subset="db_date")
     index = ipv4_index(dated, "country_code", "city", per="db_date")
     newest = index.where(F.col("db_date").isin(dates[-1:])).drop("db_date", "city")

@@ -7,7 +7,7 @@ from pingloom import scratch
 from pingloom.functions.addresses import is_dotted_quad, prefix16
 from pingloom.functions.clock import utc_day
 from pingloom.functions.loss import is_judged_ping, loss_rate
-from pingloom.functions.results import PING, SERIES, SERIES_POINT, all_present, is_type, is_valid_rtt, rtt_samples
+from pingloom.functions.results import PING, SERIES, SERIES_POINT, all_present, is_duplicate, is_type, is_valid_rtt
 from pingloom.operators.joins import lookup
 from pingloom.operators.quantiles import exact_quantiles
 from pingloom.operators.ranking import keep_greatest
@@ -22,10 +22,17 @@ ANOMALY_SCORE = 10
 _SKETCH_ACCURACY = 1_000
 
 
+def packet_samples(pings: DataFrame, *keys: Column | str) -> DataFrame:
+    """The keys and the ``rtt`` of every packet that has a valid one and is not a duplicate reply."""
+    keyed = pings.select(*keys, "packets.rtt", "packets.dup")
+    packets = keyed.select(*keyed.columns[: len(keys)], F.inline(F.arrays_zip("rtt", "dup")))
+    return packets.where(is_valid_rtt(F.col("rtt")) & ~is_duplicate(F.col("dup"))).drop("dup")
+
+
 def daily_rtt(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """The number, mean and exact percentiles of single packets' round-trip times per target, family and day."""
     pings = with_catalog(results.where(is_type(PING) & F.col("ts").isNotNull()), catalog)
-    samples = pings.select("target", "af", utc_day(F.col("ts")).alias("utc_day"), F.explode(rtt_samples()).alias("rtt"))
+    samples = packet_samples(pings, "target", "af", utc_day(F.col("ts")).alias("utc_day"))
     aggregates = [F.count("*").alias("samples"), F.avg("rtt").alias("mean_rtt")]
     return exact_quantiles(samples, ["target", "af", "utc_day"], "rtt", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, aggregates)
 
@@ -35,8 +42,7 @@ def sketch_prefix_rtt(results: DataFrame) -> DataFrame:
     pings = results.where(is_type(PING) & is_dotted_quad(F.col("origin")))
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     sketches = (
-        pings.withColumn("prefix", prefix16(F.col("origin")))
-        .select("prefix", F.explode(rtt_samples()).alias("rtt"))
+        packet_samples(pings, prefix16(F.col("origin")).alias("prefix"))
         .groupBy("prefix")
         .agg(
             F.count("*").alias("samples"),

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from pingloom import scratch
 from pingloom.functions.loss import loss_rate
 from pingloom.functions.numbers import sorted_median
-from pingloom.functions.results import PING, is_duplicate, is_type, is_valid_rtt, rtt_samples, unless_negative
+from pingloom.functions.results import PING, first_reply_rtts, is_duplicate, is_type, is_valid_rtt, unless_negative
 from pingloom.registry import job, query
 from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, with_catalog
-from pingloom.sources.records import of_probe, read_records
+from pingloom.sources.records import read_records
 from pingloom.sources.tables import load, table_path
 
 # The ping table's columns and their headings in the CSV export.
@@ -49,7 +49,7 @@ def ping_table(results: DataFrame, catalog: DataFrame, row_id: str) -> DataFrame
 
 def flatten_pings(results: DataFrame) -> DataFrame:
     """Each ping's own fields, with round-trip times cleaned and the median over its packets."""
-    pings = results.where(is_type(PING)).withColumn("samples", F.sort_array(rtt_samples()))
+    pings = results.where(is_type(PING)).withColumn("samples", F.sort_array(F.filter(first_reply_rtts(), is_valid_rtt)))
     return pings.select(
         "result_id",
         F.col("prb_id").alias("probe_id"),
@@ -99,14 +99,14 @@ def busiest_probe(results: DataFrame) -> int | None:
 @job
 def run_ping_export(spark: SparkSession, downloads: str, catalog: str, output: str, probe_id: int | None = None) -> DataFrame:
     """Write the pings of result files to ``pings.csv``, or one probe's to ``pings.PROBE.csv``."""
-    records = of_probe(read_records(spark, downloads, *_NEEDED), probe_id)
+    records = read_records(spark, downloads, *_NEEDED, probe_id=probe_id)
     return _export(ping_table(records, read_catalog(spark, catalog), "line_id"), output, probe_id)
 
 
 @job
 def run_probe_ping_export(spark: SparkSession, archive: str, catalog: str, output: str, probe_id: int) -> DataFrame:
     """Write one probe's pings from a whole archive to ``pings.PROBE.csv``."""
-    results = of_probe(read_archive(spark, archive, *_NEEDED), probe_id)
+    results = read_archive(spark, archive, *_NEEDED, probe_id=probe_id)
     return _export(ping_table(results, read_catalog(spark, catalog), "result_id"), output, probe_id)
 
 

@@ -14,7 +14,7 @@ from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_csv, export_json
 from pingloom.sources.catalog import read_catalog, with_catalog
-from pingloom.sources.records import of_probe, read_records
+from pingloom.sources.records import read_records
 from pingloom.sources.tables import load, table_path
 
 SUMMARY_JSON, SUMMARY_CSV = "summary.json", "summary.csv"
@@ -37,8 +37,8 @@ def _read_described(
     spark: SparkSession, downloads: str, catalog: str, attributes: Sequence[str], probe_id: int | None
 ) -> DataFrame:
     needed = [column for name in attributes for column in attribute(name).record_columns]
-    records = read_records(spark, downloads, *dict.fromkeys(["msm_id", "prb_id", "msm_type", "origin", *needed]))
-    return with_catalog(of_probe(records, probe_id), read_catalog(spark, catalog))
+    records = read_records(spark, downloads, "msm_id", "msm_type", "origin", *needed, probe_id=probe_id)
+    return with_catalog(records, read_catalog(spark, catalog))
 
 
 @job

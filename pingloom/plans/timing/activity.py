@@ -13,7 +13,6 @@ from pingloom.registry import job, query
 from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, with_catalog
-from pingloom.sources.records import of_probe
 from pingloom.sources.tables import load, table_path
 
 
@@ -49,7 +48,7 @@ def run_time_distribution(
     spark: SparkSession, archive: str, catalog: str, output: str, probe_id: int | None = None
 ) -> DataFrame:
     """Write the results and active probes per hour and type to ``time_distribution.csv``."""
-    results = of_probe(read_archive(spark, archive, "msm_id", "prb_id", "ts", "msm_type"), probe_id)
+    results = read_archive(spark, archive, "msm_id", "prb_id", "ts", "msm_type", probe_id=probe_id)
     hours = scratch.materialize(hourly_activity(with_catalog(results, read_catalog(spark, catalog))))
     export_csv(hours.sortWithinPartitions("msm_type", "hour_start"), output, "time_distribution.csv")
     return hours

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from pingloom import files
 from pingloom.session import no_rows
+from pingloom.sinks.datasets import write_parquet
 
 COMMIT = "commit"
 _WITHDRAWN = "withdrawn"
@@ -48,7 +49,7 @@ class AppendTable:
             number = max(self.commits(), default=-1) + 1
         elif self.has_commit(number):
             return
-        rows.select(*self.columns).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(number))
+        write_parquet(rows.select(*self.columns), self._folder(number), self.partition_by)
 
     def commit_missing(self, rows: DataFrame) -> None:
         """Commit those of the rows that the table does not hold yet, so that a rerun adds nothing."""

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
+from pingloom.session import session_settings
 
 SIDE = "side"
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Split(NamedTuple):
     """The two sides of a dataset that sets bad rows aside."""
@@ -19,10 +22,16 @@ class Split(NamedTuple):
     quarantine: DataFrame
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet folder. A task sorts its rows by partition only if it meets more than a few."""
+    with session_settings(rows.sparkSession, _OPEN_FILES if partition_by else {}):
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
 def write_dataset(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``output/name`` and return a scan of what was written."""
     path = files.join(output, name)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    write_parquet(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -23,19 +23,19 @@ def merged_archive(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, str(path), schema, partition_by=["day"])
 
 
-def read_archive(spark: SparkSession, path: str, *columns: str) -> DataFrame:
-    """``result_id``, ``file_name`` and the named (or all) columns of a collection of results.
+def read_archive(spark: SparkSession, path: str, *columns: str, probe_id: int | None = None) -> DataFrame:
+    """``result_id``, ``file_name`` and the named (or all) columns of all results, or of one probe's.
 
     The path is an archive table, a merged archive, or a folder or glob of result files.
     """
     columns = columns or tuple(RECORD)
     merged = merged_archive(spark, path)
-    if merged.exists():
-        results = merged.read()
-    elif is_table(path):
-        results = read_table(spark, path, "probe_results")
+    if merged.exists() or is_table(path):
+        results = merged.read() if merged.exists() else read_table(spark, path, "probe_results")
+        if probe_id is not None:
+            results = results.where(F.col("prb_id") == probe_id)
     else:
-        results = read_records(spark, path, *columns).withColumnRenamed("line_id", "result_id")
+        results = read_records(spark, path, *columns, probe_id=probe_id).withColumnRenamed("line_id", "result_id")
     return results.select("result_id", "file_name", *columns)
 
 
@@ -64,8 +64,8 @@ def landed_slices(listing: DataFrame) -> DataFrame:
 def slice_path(day: Column, msm_type: Column, root: str = ARCHIVE_ROOT) -> Column:
     """Where the row's measurement keeps a day: ``root/YYYY/MM/YYYY-MM-DD_TYPE.ID``."""
     date = day.cast("string")
-    folder = F.format_string("%s/%04d/%02d/", F.lit(root.rstrip("/")), F.year(day), F.month(day))
-    return F.concat(folder, slice_name(date, msm_type))
+    year_and_month = F.replace(F.substring(date, 1, len("YYYY-MM-")), F.lit("-"), F.lit("/"))
+    return F.concat(F.lit(files.join(root, "")), year_and_month, slice_name(date, msm_type))
 
 
 def slice_name(stamp: Column, msm_type: Column) -> Column:

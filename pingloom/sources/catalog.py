@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
-from pingloom.functions.strict_json import outline_sql, parse_dictionary, typed_sql
+from pingloom.functions.strict_json import convert, parse_dictionary
 from pingloom.functions.text import unsigned_integer
 from pingloom.operators.joins import lookup
 from pingloom.operators.ranking import keep_greatest
@@ -50,15 +50,11 @@ def newest_summaries(summary_files: DataFrame) -> DataFrame:
 
     An entry is a member of a dictionary whose key is a number and whose value is an object.
     """
-    members = summary_files.select("file_id", "saved_at", F.posexplode(parse_dictionary(F.col("body"))))
-    entries = (
-        members.withColumn("msm_id", unsigned_integer(F.col("key")))
-        .withColumn("summary", F.expr(outline_sql("value", MEASUREMENT_SUMMARY)))
-        .withColumn("summary", F.expr(typed_sql("summary", MEASUREMENT_SUMMARY)))
-        .dropna(subset=["msm_id", "summary"])
-    )
-    newest = keep_greatest(entries, ["msm_id"], F.struct("saved_at", "file_id", "pos"), ["summary", "file_id"])
-    return newest.select("msm_id", "summary.*", "file_id")
+    members = summary_files.select("file_id", "saved_at", F.posexplode(parse_dictionary("body")))
+    is_object = F.col("value").try_cast("struct<type: variant>").isNotNull()
+    entries = members.where(is_object).withColumn("msm_id", unsigned_integer(F.col("key"))).dropna(subset="msm_id")
+    newest = keep_greatest(entries, ["msm_id"], F.struct("saved_at", "file_id", "pos"), ["value", "file_id"])
+    return newest.withColumn("summary", convert("value", MEASUREMENT_SUMMARY)).select("msm_id", "summary.*", "file_id")
 
 
 def with_catalog(results: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A line of a list is an id, or a JSON object such as ``{"measurements": [1, 2]}``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingloom.functions.strict_json import outline_sql, parse_object, typed_sql
+from pingloom.functions.strict_json import fields, parse_object
 from pingloom.functions.text import strip, unsigned_integer
 from pingloom.sources.tables import is_table, read_table, source_path
 
@@ -31,12 +31,11 @@ def id_list_lines(requests: DataFrame) -> DataFrame:
         lines.withColumn("line_text", strip(line))
         .where(line != "")
         .withColumn("plain_id", unsigned_integer(line))
-        .withColumn("listing", F.when(line.startswith("{"), parse_object(line, ["measurements"])))
+        .withColumn("listing", F.when(line.startswith("{"), parse_object("line_text", fields(measurements=["bigint"]))))
     )
-    listed_ids = F.array_compact(F.expr(typed_sql(outline_sql("listing.measurements", ["bigint"]), ["bigint"])))
     return parsed.withColumns(
         {
-            "ids": F.when(plain_id.isNotNull(), F.array(plain_id)).otherwise(listed_ids),
+            "ids": F.when(plain_id.isNotNull(), F.array(plain_id)).otherwise(F.array_compact("listing.measurements")),
             "readable": plain_id.isNotNull() | F.col("listing").isNotNull(),
         }
     ).drop("plain_id", "listing")

@@ -18,17 +18,18 @@ def database_date() -> Column:
     return F.concat_ws("-", F.lpad(year, 4, "0"), rest).try_cast("date")
 
 
-def database_dates(ranges: DataFrame) -> list[date]:
-    """The dates of the databases, ascending. Files of the same date form one database."""
-    return sorted(ranges.select("db_file").distinct().agg(F.collect_set(database_date())).first()[0])
+def databases(ranges: DataFrame) -> dict[date, list[str]]:
+    """The names of each database's files, by ascending date. Files of the same date form one database."""
+    named = ranges.select("db_file").distinct().groupBy(database_date().alias("db_date")).agg(F.collect_list("db_file"))
+    return dict(sorted(row for row in named.collect() if row["db_date"] is not None))
 
 
 def latest_database(ranges: DataFrame, required: bool = False) -> DataFrame:
     """The ranges of the database with the latest date. Without a database there are none, or an error."""
-    dates = database_dates(ranges)
-    if required and not dates:
+    found = databases(ranges)
+    if required and not found:
         raise ValueError("No location database found: no db_file is named NAME.Y-M-D.dat with a valid date")
-    return ranges.where(database_date().isin(dates[-1:]))
+    return ranges.where(F.col("db_file").isin(found[max(found)] if found else []))
 
 
 def ipv4_index(ranges: DataFrame, *columns: str, per: str | None = None) -> DataFrame:

@@ -4,32 +4,22 @@ A *record* is a line that is exactly one JSON object, possibly encoded as a JSON
 more. A key that is absent, null or of another JSON type than declared gives null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingloom.functions.strict_json import outline_sql, parse_object, typed_sql, unwrap
+from pingloom.functions.results import PING, TRACEROUTE
+from pingloom.functions.strict_json import ObjectShape, fields, parse_object, unwrap
 from pingloom.operators.sizing import spread
-from pingloom.sources.schemas import RECORD
+from pingloom.sources.schemas import HOP, PACKET, RECORD
 from pingloom.sources.tables import is_table, read_table, source_modified_at, source_name
 
 IS_RECORD, IS_BLANK, IS_CORRUPT = "record", "blank", "corrupt"
 
-_RESULT_ITEMS = "try_cast(raw.result AS array<struct<hop: variant>>)"
-# Pings and traceroutes both keep a list under "result"; without a type, hop numbers tell them apart.
-_LIST_KIND = (
-    f"coalesce(lower({typed_sql('raw.type', 'string')}), "
-    f"if(exists({_RESULT_ITEMS}, item -> item.hop IS NOT NULL), 'traceroute', 'ping'))"
-)
-_LIST_OWNERS = {"packets": "ping", "hops": "traceroute"}
-
-# Columns that can be asked for besides the declared fields: the JSON keys each needs, and its SQL.
-_DERIVED = {
-    "record_text": ((), "if(raw IS NULL, NULL, unwrapped)"),
-    "result_entries": (
-        ("result",),
-        f"if(try_cast(raw.result AS struct<ID: variant>) IS NULL, array_size({_RESULT_ITEMS}), 1)",
-    ),
-}
+# A result is a list of packets, a list of hops or a DNS result, so it is parsed as any of them.
+_ANY_RESULT = fields(msm_type=RECORD["msm_type"], items=("result", [PACKET | HOP]), dns_result=RECORD["dns_result"])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,21 +42,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Add each line's ``status`` (record, blank or corrupt) and the named columns of its record.
 
-    Only the keys behind those columns are kept by the parser, and each line is parsed once.
+    Only the keys behind those columns are kept by the parser, and nothing downstream makes it run again.
     Besides the declared fields there are ``record_text``, the record without string encoding, and
     ``result_entries``, the length of its result.
     """
-    keys = [key for column in columns for key in _json_keys(column)]
+    recipes = {column: _recipe(column) for column in columns}
+    shape = {name: field for needed, _ in recipes.values() for name, field in needed.items()}
     # A generator keeps later filters from being rewritten in terms of the parser, and rerunning it.
-    parsed = lines.withColumn("unwrapped", unwrap(F.col("line_text"))).select(
-        "*", F.explode(F.array(parse_object(F.col("unwrapped"), keys))).alias("raw")
-    )
-    status = (
-        f"CASE WHEN raw IS NOT NULL THEN '{IS_RECORD}' WHEN line_text RLIKE r'\\S' THEN '{IS_CORRUPT}' "
-        f"ELSE '{IS_BLANK}' END AS status"
-    )
-    outlined = parsed.selectExpr(*lines.columns, status, *(f"{_outlined(column)} AS {column}" for column in columns))
-    return outlined.selectExpr(*lines.columns, "status", *(f"{_typed(column)} AS {column}" for column in columns))
+    parsed = lines.withColumn("record", F.explode(F.array(parse_object("line_text", shape, maybe_encoded=True))))
+    status = F.when(F.col("record").isNotNull(), IS_RECORD).when(F.col("line_text").rlike(r"\S"), IS_CORRUPT)
+    values = (value().alias(column) for column, (_, value) in recipes.items())
+    return parsed.select(*lines.columns, status.otherwise(IS_BLANK).alias("status"), *values)
 
 
 def parse_records(lines: DataFrame, *columns: str) -> DataFrame:
@@ -74,30 +60,37 @@ def parse_records(lines: DataFrame, *columns: str) -> DataFrame:
     return parse_lines(lines, *columns).where(F.col("status") == IS_RECORD).drop("status", "line_text")
 
 
-def read_records(spark: SparkSession, path: str, *columns: str) -> DataFrame:
-    """The records of a folder or glob of result files, with the named columns."""
-    return parse_records(read_lines(spark, path), *columns)
-
-
-def of_probe(results: DataFrame, probe_id: int | None) -> DataFrame:
-    """One probe's results, or all results if no probe is given."""
-    return results if probe_id is None else results.where(F.col("prb_id") == probe_id)
-
-
-def _json_keys(column: str) -> tuple[str, ...]:
-    if column in _DERIVED:
-        return _DERIVED[column][0]
-    key, _ = RECORD[column]
-    return (key, "type") if column in _LIST_OWNERS else (key,)
-
-
-def _outlined(column: str) -> str:
-    if column in _DERIVED:
-        return _DERIVED[column][1]
-    key, shape = RECORD[column]
-    value = outline_sql(f"raw.`{key}`", shape)
-    return f"if({_LIST_KIND} = '{_LIST_OWNERS[column]}', {value}, NULL)" if column in _LIST_OWNERS else value
-
-
-def _typed(column: str) -> str:
-    return column if column in _DERIVED else typed_sql(column, RECORD[column][1])
+def read_records(spark: SparkSession, path: str, *columns: str, probe_id: int | None = None) -> DataFrame:
+    """The records of a folder or glob of result files, or only one probe's, with the named columns."""
+    lines = read_lines(spark, path)
+    if probe_id is None:
+        return parse_records(lines, *columns)
+    return parse_records(lines.where(may_mention(str(probe_id))), "prb_id", *columns).where(F.col("prb_id") == probe_id)
+
+
+def may_mention(word: str) -> Column:
+    """Whether a line could hold a word or number, plainly or in escapes: a cheap test ahead of parsing."""
+    return F.col("line_text").contains(word) | F.col("line_text").contains("\\u")
+
+
+def _recipe(column: str) -> tuple[ObjectShape, Callable[[], Column]]:
+    """The fields that must be parsed into ``record`` for a column, and how it follows from them."""
+    match column:
+        case "packets":
+            return _ANY_RESULT, partial(_listed, PING, PACKET)
+        case "hops":
+            return _ANY_RESULT, partial(_listed, TRACEROUTE, HOP)
+        case "dns_result":
+            return _ANY_RESULT, lambda: F.col("record.dns_result")
+        case "result_entries":
+            return _ANY_RESULT, lambda: F.when(F.isnull("record.dns_result"), F.array_size("record.items")).otherwise(1)
+        case "record_text":
+            return {"msm_id": RECORD["msm_id"]}, lambda: F.when(F.col("record").isNotNull(), unwrap("line_text"))
+    return {column: RECORD[column]}, lambda: F.col(f"record.{column}")
+
+
+def _listed(owner: str, entry: ObjectShape) -> Column:
+    """A record's result list if it is of the owning type; without a type, hop numbers mark a traceroute."""
+    guessed_type = F.when(F.array_max("record.items.hop").isNotNull(), TRACEROUTE).otherwise(PING)
+    narrowed = f"transform(record.items, item -> if(item IS NULL, NULL, struct({', '.join(f'item.{name}' for name in entry)})))"
+    return F.when(F.coalesce(F.lower("record.msm_type"), guessed_type) == owner, F.expr(narrowed))

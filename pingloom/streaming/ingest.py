@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pingloom.functions.clock import utc_day
 from pingloom.functions.strict_json import sql_columns
+from pingloom.operators.sizing import spread
 from pingloom.plans.archive.ingest import type_lines
 from pingloom.registry import query
 from pingloom.sinks.commits import AppendTable
@@ -44,7 +45,7 @@ class Ingest(StreamJob):
 @query
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the typed table holds per day, type and measurement once the downloads have streamed in."""
-    lines = load(spark, data_dir, "result_lines").select("file_name", "line_text")
+    lines = spread(load(spark, data_dir, "result_lines"), "line_id").select("file_name", "line_text")
     records = replay(lines, F.crc32("file_name"), Ingest)
     return records.groupBy(utc_day(F.col("ts")).alias("utc_day"), "msm_type", "msm_id").agg(
         F.count("*").alias("records"), F.count_distinct("prb_id").alias("probes"), F.max("ts").alias("last_ts")

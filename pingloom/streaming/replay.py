@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files, scratch
-from pingloom.functions.clock import as_utc
+from pingloom.functions.clock import epoch_minute
 from pingloom.operators.sizing import estimated_bytes
+from pingloom.sinks.datasets import write_parquet
 from pingloom.sources.tables import load
 from pingloom.streaming.base import StreamJob
 
@@ -26,16 +27,17 @@ def replay(rows: DataFrame, arrival: Column, make_job: Callable[..., StreamJob],
     folder = scratch.new_folder(spark)
     waiting, inbox = files.join(folder, "waiting"), files.join(folder, "inbox")
 
-    fractions = [(number + 1) / deliveries for number in range(deliveries)]
+    fractions = [number / deliveries for number in range(1, deliveries)] or [1.0]
     last_arrivals = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
     delivery = sum(((arrival > last).cast("int") for last in last_arrivals), F.lit(0))
-    rows.withColumn("delivery", F.format_string("%06d", delivery)).write.partitionBy("delivery").parquet(waiting)
+    write_parquet(rows.withColumn("delivery", delivery), waiting, ["delivery"])
 
     partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION)
     job = make_job(spark, files.join(folder, "job"), state_partitions=partitions)
-    for number, delivered in enumerate(files.glob(spark, files.join(waiting, "delivery=*"))):
-        files.move(spark, delivered, files.join(inbox, str(number)))
-        job.run(spark.readStream.schema(rows.schema).parquet(files.join(inbox, "*")))
+    for number in range(deliveries):
+        if files.exists(spark, delivered := files.join(waiting, f"delivery={number}")):
+            files.move(spark, delivered, files.join(inbox, str(number)))
+            job.run(spark.readStream.schema(rows.schema).parquet(files.join(inbox, "*")))
     job.finish()
     return job.result()
 
@@ -44,4 +46,4 @@ def replay_archive(spark: SparkSession, data_dir: str, make_job: Callable[..., S
     """Replay the named (or all) columns of a data folder's archive in the order of ``fetched_at``."""
     results = load(spark, data_dir, "probe_results")
     rows = results.select("fetched_at", *columns) if columns else results
-    return replay(rows, F.unix_micros(as_utc(F.col("fetched_at"))), make_job)
+    return replay(rows, epoch_minute(F.col("fetched_at")), make_job)
