@@ -100,6 +100,10 @@ def record_fields() -> dict[str, Column]:
         "address": record.address(),
         "target_name": F.when(record.ends_with_name(NS, CNAME, PTR, DNAME, MX, SRV) | record.is_type(NSEC), name),
         "text": record.text(),
+        **{
+            field: F.when(record.is_type(HINFO), _utf8(_after(F.get("parts", place), 1)))
+            for place, field in enumerate(("cpu", "os"))
+        },
         "priority": F.when(mail | service, unsigned(data, 0, 2)),
         "weight": F.when(service, unsigned(data, 2, 2)),
         "port": F.when(service, unsigned(data, 4, 2)),
@@ -120,6 +124,7 @@ def record_fields() -> dict[str, Column]:
         "inception": F.when(signature, unsigned(data, 12, 4)),
         "signer_name": F.when(signature, name),
         "signature": F.when(signature, _base64(rest)),
+        "type_bitmap": F.when(record.is_type(NSEC), lower_hex(rest)),
         **{
             field: F.when(record.is_type(OPT), value)
             for field, value in edns_fields(F.col("class_code"), F.col("ttl")).items()

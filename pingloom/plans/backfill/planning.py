@@ -13,7 +13,7 @@ from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import ARCHIVE_ROOT, SLICE, landed_slices, read_listing, slice_name, slice_path
 from pingloom.sources.catalog import filed_type, read_catalog
 from pingloom.sources.id_lists import id_list_lines, read_requests, requested_ids
-from pingloom.sources.tables import load, table_path
+from pingloom.sources.tables import is_table, load, table_path
 
 WORK_LIST = "work_list"
 
@@ -107,6 +107,12 @@ def _unlanded(days: DataFrame, listing: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _read_windows(spark: SparkSession, requests: str, start: int | None, end: int | None) -> DataFrame:
+    if is_table(requests) == (start is not None):
+        raise ValueError("Give a start for id list files, and none for a table of orders, which has its own windows")
+    return read_requests(spark, requests, start, end)
+
+
 @job
 def run_request_check(spark: SparkSession, requests: str, catalog: str, output: str) -> DataFrame:
     """List the ids that each order names, and write the lines that name nothing to ``unreadable_lines``."""
@@ -134,7 +140,7 @@ def run_window_plan(
 
     ``start`` and ``end`` give the window when the orders are plain id list files.
     """
-    requested = scratch.materialize(requested_ids(read_requests(spark, requests, start, end)))
+    requested = scratch.materialize(requested_ids(_read_windows(spark, requests, start, end)))
     summaries = read_catalog(spark, catalog)
     usable = summaries.where(F.col("start_time").isNotNull()).select("msm_id")
     left_out = lookup(requested, usable, ["msm_id"], spread_by="request_id", how="left_anti")
@@ -176,7 +182,7 @@ def run_slice_plan(
     end: int | None = None,
 ) -> DataFrame:
     """Write the ``work_list`` that downloads the orders' windows into ``folder``, whatever the archive has."""
-    orders = read_requests(spark, requests, start, end)
+    orders = _read_windows(spark, requests, start, end)
     slices = cut_windows(requested_ids(orders), read_catalog(spark, catalog), today).dropna(subset="file_name")
     # Windows that begin in the same minute share a file name, so one download covers them all.
     work = slices.groupBy("msm_id", F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name").alias("file_path")).agg(

@@ -1,10 +1,13 @@
 """The archive of results: its typed table, and the listing of its downloaded files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
-from pingloom.session import no_rows
 from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
@@ -13,6 +16,7 @@ from pingloom.sources.tables import is_table, read_table, source_modified_at
 ARCHIVE_ROOT = "/data/results"
 SLICE = ("msm_id", "slice_day")
 
+_MONTH_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]"
 # A slice's file is named YYYY-MM-DD_TYPE.ID or YYYY-MM-DD-HH-MM_TYPE.ID.
 _SLICE_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:-[0-9]{2}-[0-9]{2})?_[a-z]+\.([0-9]+)\z"
 
@@ -40,15 +44,23 @@ def read_archive(spark: SparkSession, path: str, *columns: str, probe_id: int |
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
-    """The archive's files, from a saved listing or by listing a folder tree, which may be missing."""
+    """The archive's files, from a saved listing or from its ``YYYY/MM`` folders, which may be missing.
+
+    Tasks list the folders themselves, because Spark's file sources pass over empty files, and a day
+    without results is landed as one.
+    """
     if is_table(path):
         return read_table(spark, path, "landed_files")
-    if not files.exists(spark, path):
-        return no_rows(spark, TABLES["landed_files"])
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return listed.select(
-        F.col("path").alias("file_path"), F.col("length").alias("size_bytes"), source_modified_at().alias("modified_at")
-    )
+    columns = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["month"].to_pylist()):
+            storage, folder = fs.FileSystem.from_uri(uri.removeprefix("file:"))
+            found = [entry for entry in storage.get_file_info(fs.FileSelector(folder)) if entry.is_file]
+            yield pa.record_batch([[getattr(entry, fact) for entry in found] for fact in ("path", "size", "mtime")], columns)
+
+    months = spark.createDataFrame([(uri,) for uri in files.glob(spark, files.join(path, _MONTH_FOLDERS))], "month string")
+    return months.mapInArrow(list_files, TABLES["landed_files"])
 
 
 def slice_files(listing: DataFrame) -> DataFrame:

@@ -31,19 +31,23 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class Downloader:
-    """Fetches URLs with ``open_url``, which callers can replace to add authentication."""
+    """Fetches URLs with ``open_url``, which callers can replace to add authentication.
+
+    Responses are JSON lines or, with ``one_document``, one small JSON value that may span lines.
+    """
 
     open_url: Callable[[str], BinaryIO] = partial(urllib.request.urlopen, timeout=300)
     attempts: int = 3
     pause_s: float = 2.0
+    one_document: bool = False
 
     def download(self, url: str, destination: str) -> Outcome:
-        """Store a JSON-lines response at a path or URI, unless a file is there already.
+        """Store a response at a path or URI, unless a file is there already.
 
         The response is streamed to a hidden file that gets its real name only once it is complete.
         Whenever a task is stopped or repeated, the destination is therefore whole or absent.
         """
-        storage, path = fs.FileSystem.from_uri(destination)
+        storage, path = fs.FileSystem.from_uri(destination.removeprefix("file:"))
         existing = storage.get_file_info(path)
         if existing.is_file:
             return Outcome(PRESENT, 0, existing.size, None)
@@ -64,16 +68,16 @@ class Downloader:
 
     def _copy(self, url: str, sink: BinaryIO) -> str | None:
         """Copy a response, and say what is wrong if it broke off or does not end in whole JSON."""
-        last_line = b"{}"
+        last_value = b"" if self.one_document else b"{}"
         try:
             with self.open_url(url) as response:
-                for line in response:
-                    sink.write(line)
-                    last_line = line if line.strip() else last_line
+                for value in [response.read()] if self.one_document else response:
+                    sink.write(value)
+                    last_value = value if value.strip() else last_value
                 announced = getattr(response, "headers", {}).get("Content-Length")
             if announced is not None and int(announced) != sink.tell():
                 return f"Got {sink.tell()} of {announced} bytes"
-            json.loads(last_line)
+            json.loads(last_value)
         except (OSError, http.client.HTTPException, ValueError) as error:
             return f"{type(error).__name__}: {error}"
         return None

@@ -1,7 +1,9 @@
 """Compare Spark results with other rows, whatever their order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,10 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pingloom.session import build_session
+from pingloom.session import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.made_up import write_tables
 
@@ -65,3 +65,17 @@ def tables(tmp_path: Path) -> Callable[..., str]:
 def output(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast, as most are on a cluster."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest) -> None:
+    """Run a test with broadcasts and again without."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")

@@ -74,6 +74,16 @@ def exported_csv(output: str, name: str) -> tuple[list[str], list[list[str]]]:
     return list(header), sorted(row for part in parts for row in part[1:])
 
 
+def data_files(*folder: str) -> set[Path]:
+    """The Parquet files below a folder. A rewrite gives them new names."""
+    return set(Path(*folder).rglob("part-*.parquet"))
+
+
+def interrupt(*folder: str) -> None:
+    """Leave a written folder as a stop just before the end of its write would."""
+    Path(*folder, "_SUCCESS").unlink()
+
+
 def record(**changes) -> dict:
     """A downloaded ping. ``origin`` stands for the key ``from``, and a value of ``...`` leaves its key out."""
     ping = {"msm_id": 1, "prb_id": 10, "timestamp": MARCH_1, "type": "ping", "af": 4, "sent": 3, "rcvd": 3}
