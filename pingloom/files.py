@@ -23,6 +23,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def depth(spark: SparkSession, pattern: str) -> int:
+    """The number of slash-separated parts of a path or pattern once it is made a full URI."""
+    file_system, path = _resolve(spark, pattern)
+    return sum(1 for part in file_system.makeQualified(path).toString().split("/") if part)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, join(folder, SUCCESS_MARKER))

@@ -64,8 +64,8 @@ def match_segment(
     return matched.drop("_value", "block", "segment_lo", "segment_hi")
 
 
-def match_hex_ranges(values: DataFrame, ranges: DataFrame, value: str, digits: int) -> DataFrame:
-    """The winning range's other columns for each distinct ``value`` that a range holds.
+def match_hex_ranges(rows: DataFrame, ranges: DataFrame, value: str, digits: int) -> DataFrame:
+    """Add to distinct rows the other columns of the range that holds ``value``, or nulls.
 
     Values and bounds are lower-case hex of a fixed number of digits, a space too wide for blocks of
     one size. A range is filed under the at most 16 prefixes that are one digit longer than what its
@@ -84,16 +84,11 @@ def match_hex_ranges(values: DataFrame, ranges: DataFrame, value: str, digits: i
     filed, in_use = materialize_and_measure(filed, lengths=F.bit_or(F.expr("shiftleft(1L, _length)")))
     lengths = [n for n in range(1, digits + 1) if (in_use["lengths"] or 0) >> n & 1] or [digits]
     prefixes = F.array(*(F.substring(value, 1, n) for n in lengths))
-    candidates = lookup(
-        values.where(F.col(value).isNotNull()).select(value, F.explode(prefixes).alias("_prefix")),
-        filed,
-        ["_prefix"],
-        spread_by=value,
-        how="inner",
-        where=F.col(value).between(lo, hi),
-    )
+    probing = rows.withColumn("_prefix", F.explode(prefixes))
+    candidates = lookup(probing, filed, ["_prefix"], F.struct(*rows.columns), where=F.col(value).between(lo, hi))
     details = F.struct(*(column for column in ranges.columns if column not in ("lo", "hi")))
-    return candidates.groupBy(value).agg(F.min_by(details, "range_id").alias("_range")).select(value, "_range.*")
+    winners = candidates.groupBy(*rows.columns).agg(F.min_by(details, "range_id").alias("_range"))
+    return winners.select(*rows.columns, "_range.*")
 
 
 def _block(value: Column) -> Column:

@@ -38,9 +38,8 @@ def locate_ipv6(origins: DataFrame, ranges: DataFrame) -> DataFrame:
     bounded = latest_database(ranges).select(
         "range_id", "country_code", ipv6_hex(F.col("lo_addr")).alias("lo"), ipv6_hex(F.col("hi_addr")).alias("hi")
     )
-    addresses = scratch.materialize(origins.withColumn("address_hex", ipv6_hex(F.col("origin"))))
-    matches = match_hex_ranges(addresses, scratch.materialize(bounded), "address_hex", digits=32)
-    return addresses.join(matches, "address_hex", "left")
+    addresses = origins.withColumn("address_hex", ipv6_hex(F.col("origin")))
+    return match_hex_ranges(addresses, bounded, "address_hex", digits=32)
 
 
 def locate_as_of(results: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -75,10 +74,9 @@ def run_geo_enrichment(spark: SparkSession, downloads: str, ranges: str, output:
     """Write ``located_records.json``: every whole record with the location of its public address added."""
     database = latest_database(read_table(spark, ranges, "geo_ranges"), required=True)
     index = ipv4_index(database, "range_id", *GEO_FIELDS).withColumnsRenamed(GEO_FIELDS)
-    records = read_records(spark, downloads, "origin", "record_text").select("line_id", "origin", "record_text")
-    located = scratch.materialize(locate(records, index, "origin", "line_id"))
+    located = locate(read_records(spark, downloads, "origin", "record_text"), index, "origin", "line_id")
     export_text(located.select(_record_with_geo()), output, "located_records.json")
-    return located.drop("record_text")
+    return located.select("line_id", "origin", "range_id", *GEO_FIELDS.values())
 
 
 @query

@@ -32,7 +32,7 @@ _NEEDED = ("msm_id", "prb_id", "ts", "msm_type", "sent", "rcvd", "rtt_avg")
 
 def ping_table(results: DataFrame, catalog: DataFrame, row_id: str) -> DataFrame:
     """One row per ping with its target, loss rate, packet counts and mean round-trip time."""
-    pings = with_catalog(results, catalog).where(is_type(PING))
+    pings = with_catalog(results, catalog, spread_by=row_id).where(is_type(PING))
     return pings.select(
         row_id,
         F.col("file_name").alias("filename"),

@@ -14,21 +14,21 @@ _THREE_DECIMALS = "decimal(38,3)"
 
 
 class Attribute(NamedTuple):
-    """A named key, the record columns it is computed from, and how if it is not simply the first."""
+    """A named key, the columns of results it is computed from, and how if it is not simply the first."""
 
     name: str
     sql_type: str
-    record_columns: tuple[str, ...]
+    sources: tuple[str, ...]
     formula: Callable[[], Column] | None = None
 
     def column(self) -> Column:
         """The attribute's value for results that were joined with the catalog."""
-        value = self.formula() if self.formula else F.col(self.record_columns[0])
-        return value.try_cast(self.sql_type).alias(self.name)
+        value = self.formula() if self.formula else F.col(self.sources[0])
+        return value.try_cast(self.sql_type)
 
 
 ATTRIBUTES = (
-    Attribute("filename", "string", (), lambda: F.col("file_name")),
+    Attribute("filename", "string", ("file_name",)),
     Attribute("measurement_id", "bigint", ("msm_id",)),
     Attribute("probe_id", "bigint", ("prb_id",)),
     Attribute("timestamp", "bigint", ("ts",)),

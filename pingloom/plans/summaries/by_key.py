@@ -9,7 +9,7 @@ from pingloom import scratch
 from pingloom.functions.text import KEY_SEPARATOR, shown
 from pingloom.operators.sizing import spread
 from pingloom.plans.summaries.attributes import ATTRIBUTES, attribute
-from pingloom.plans.summaries.facets import ORIGIN, TARGET, TYPE_COUNTS, count_facets, summarise, widen
+from pingloom.plans.summaries.facets import ORIGIN, TARGET, TYPE_COUNTS, count_facets, long_summary, source_columns, widen
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_csv, export_json
@@ -19,26 +19,26 @@ from pingloom.sources.tables import load, table_path
 
 SUMMARY_JSON, SUMMARY_CSV = "summary.json", "summary.csv"
 
+_BOTH = (TARGET, ORIGIN)
 _COUNTS = (*TYPE_COUNTS, "num_origins", "num_targets")
 
 
-def summarise_by_each_attribute(results: DataFrame) -> DataFrame:
+def summarise_by_each_attribute(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """The counts of the summaries by all nine attributes, from one pass, with each key as text."""
     keys = (
         F.struct(F.lit(each.name).alias("attribute"), each.column().cast("string").alias("key_text"))
         for each in ATTRIBUTES
     )
-    keyed = results.select("msm_type", ORIGIN, TARGET, F.inline(F.array(*keys)))
-    counts = count_facets(keyed, ["attribute", "key_text"], [ORIGIN, TARGET])
-    return widen(counts, [ORIGIN, TARGET]).select("attribute", "key_text", *_COUNTS)
+    keyed = with_catalog(results, catalog).select("*", F.lit(1).alias("results"), F.inline(F.array(*keys)))
+    return widen(count_facets(keyed, ["attribute", "key_text"], _BOTH), _BOTH).select("attribute", "key_text", *_COUNTS)
 
 
-def _read_described(
-    spark: SparkSession, downloads: str, catalog: str, attributes: Sequence[str], probe_id: int | None
+def _read_long_summary(
+    spark: SparkSession, downloads: str, catalog: str, keys: Sequence[str], facets: Sequence[str], probe_id: int | None
 ) -> DataFrame:
-    needed = [column for name in attributes for column in attribute(name).record_columns]
-    records = read_records(spark, downloads, "msm_id", "msm_type", "origin", *needed, probe_id=probe_id)
-    return with_catalog(records, read_catalog(spark, catalog))
+    parsed = (column for column in source_columns(keys, facets) if column != "file_name")
+    records = read_records(spark, downloads, *parsed, probe_id=probe_id)
+    return long_summary(records, read_catalog(spark, catalog), keys, facets)
 
 
 @job
@@ -46,8 +46,8 @@ def run_probe_summary(
     spark: SparkSession, downloads: str, catalog: str, output: str, probe_id: int | None = None
 ) -> DataFrame:
     """Write each probe's counts by type, target and origin to ``summary.json`` and ``summary.csv``."""
-    results = _read_described(spark, downloads, catalog, ["probe_id"], probe_id)
-    summary = scratch.materialize(summarise(results, ["probe_id"], [TARGET, ORIGIN]))
+    counts = _read_long_summary(spark, downloads, catalog, ["probe_id"], _BOTH, probe_id)
+    summary = scratch.materialize(widen(counts, _BOTH))
     export_json(summary.drop("targets_list", "origins_list"), output, SUMMARY_JSON)
     flat = summary.drop("targets", "origins")
     export_csv(flat, output, SUMMARY_CSV)
@@ -64,9 +64,8 @@ def run_attribute_summary(
     and target are kept in long form, in ``summary_facets``, and not as lists.
     """
     name = attribute(key).name
-    results = _read_described(spark, downloads, catalog, [name], probe_id)
-    counts = write_dataset(count_facets(results, [attribute(name).column()], [ORIGIN, TARGET]), output, "summary_facets")
-    summary = widen(counts, [ORIGIN, TARGET]).select(name, *_COUNTS)
+    counts = _read_long_summary(spark, downloads, catalog, [name], _BOTH, probe_id)
+    summary = widen(write_dataset(counts, output, "summary_facets"), _BOTH).select(name, *_COUNTS)
     export_json(summary, output, SUMMARY_JSON)
     export_csv(summary, output, SUMMARY_CSV)
     return summary
@@ -86,7 +85,7 @@ def run_compound_summary(
     parts = [attribute(first).name, attribute(second).name]
     keys = list(dict.fromkeys(parts))
     key_text = F.concat_ws(KEY_SEPARATOR, *(shown(F.col(part)) for part in parts))
-    summary = summarise(_read_described(spark, downloads, catalog, keys, probe_id), keys, [ORIGIN])
+    summary = widen(_read_long_summary(spark, downloads, catalog, keys, [ORIGIN], probe_id), [ORIGIN])
     summary = scratch.materialize(summary.withColumn("key_text", key_text))
     export_json(summary.drop("origins_list"), output, SUMMARY_JSON)
     counts = (*TYPE_COUNTS, "num_origins", "origins_list")
@@ -121,4 +120,4 @@ def compound_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive counted by type, origins and targets under every value of each of the nine attributes."""
     results = spread(load(spark, data_dir, "probe_results"), "result_id")
-    return summarise_by_each_attribute(with_catalog(results, load(spark, data_dir, "msm_catalog")))
+    return summarise_by_each_attribute(results, load(spark, data_dir, "msm_catalog"))

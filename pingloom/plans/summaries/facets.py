@@ -7,28 +7,28 @@ one row per key, for people and for export.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.functions.results import MAIN_TYPES
 from pingloom.functions.text import LIST_SEPARATOR
 from pingloom.plans.summaries.attributes import attribute
+from pingloom.sources.catalog import tally_with_catalog
 
 TYPE, ORIGIN, TARGET = "type", "origin", "target"
 TYPE_COUNTS = (*MAIN_TYPES, "other")
 
 
-def count_facets(results: DataFrame, keys: Sequence[Column | str], facets: Sequence[str]) -> DataFrame:
-    """The long summary of results, by type and by the given further facets. Null values are not counted."""
+def count_facets(tallies: DataFrame, keys: Sequence[str], facets: Sequence[str]) -> DataFrame:
+    """The long summary of tallied results, by type and by further facets. Null values are not counted."""
     type_name = F.when(F.col("msm_type").isin(*MAIN_TYPES), F.col("msm_type")).otherwise("other")
-    keyed = results.select(*keys, type_name.alias(f"_{TYPE}"), *(F.col(facet).alias(f"_{facet}") for facet in facets))
-    key_names = keyed.columns[: len(keys)]
-    pairs = (F.struct(F.lit(facet).alias("facet"), F.col(f"_{facet}").alias("facet_value")) for facet in (TYPE, *facets))
+    values = {TYPE: type_name} | {facet: F.col(facet) for facet in facets}
+    pairs = (F.struct(F.lit(facet).alias("facet"), value.alias("facet_value")) for facet, value in values.items())
     return (
-        keyed.select(*key_names, F.inline(F.array(*pairs)))
+        tallies.select(*keys, "results", F.inline(F.array(*pairs)))
         .where(F.col("facet_value").isNotNull())
-        .groupBy(*key_names, "facet", "facet_value")
-        .agg(F.count("*").alias("results"))
+        .groupBy(*keys, "facet", "facet_value")
+        .agg(F.sum("results").alias("results"))
     )
 
 
@@ -51,9 +51,22 @@ def widen(counts: DataFrame, facets: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*columns)
 
 
-def summarise(results: DataFrame, attributes: Sequence[str], facets: Sequence[str] = ()) -> DataFrame:
-    """The wide summary, by named attributes, of results that were joined with the catalog."""
-    return widen(count_facets(results, [attribute(name).column() for name in attributes], facets), facets)
+def long_summary(results: DataFrame, catalog: DataFrame, attributes: Sequence[str], facets: Sequence[str]) -> DataFrame:
+    """The long summary of results by named attributes."""
+    keys = {key.name: key.column() for key in map(attribute, attributes)}
+    tallies = tally_with_catalog(results, catalog, *source_columns(attributes, facets))
+    return count_facets(tallies.withColumns(keys), list(keys), facets)
+
+
+def summarise(results: DataFrame, catalog: DataFrame, attributes: Sequence[str], facets: Sequence[str]) -> DataFrame:
+    """The wide summary of results by named attributes."""
+    return widen(long_summary(results, catalog, attributes, facets), facets)
+
+
+def source_columns(attributes: Sequence[str], facets: Sequence[str]) -> list[str]:
+    """The columns of results that a summary is computed from."""
+    columns = ["msm_id", "msm_type", *(column for name in attributes for column in attribute(name).sources)]
+    return list(dict.fromkeys([*columns, ORIGIN] if ORIGIN in facets else columns))
 
 
 def read_summary(spark: SparkSession, path: str, *attributes: str) -> DataFrame:

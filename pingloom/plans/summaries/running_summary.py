@@ -9,7 +9,7 @@ from pingloom.plans.summaries.facets import ORIGIN, TARGET, count_facets
 from pingloom.registry import job, query
 from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.archive import read_archive
-from pingloom.sources.catalog import read_catalog, with_catalog
+from pingloom.sources.catalog import read_catalog, tally_with_catalog
 from pingloom.sources.records import parse_records, read_lines
 from pingloom.sources.tables import table_path
 
@@ -46,7 +46,7 @@ def run_summary_merge(
     table, summaries = saved_summary(spark, output), read_catalog(spark, catalog)
 
     def counts_of(results: DataFrame) -> DataFrame:
-        return count_facets(with_catalog(results, summaries), ["prb_id"], [ORIGIN, TARGET])
+        return count_facets(tally_with_catalog(results, summaries, *_NEEDED), ["prb_id"], [ORIGIN, TARGET])
 
     if seed_archive is not None and not table.commits():
         table.commit(add_counts(table.read(), counts_of(read_archive(spark, seed_archive, *_NEEDED))))

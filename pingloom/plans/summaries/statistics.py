@@ -12,7 +12,7 @@ from pingloom.plans.summaries.facets import ORIGIN, read_summary, summarise
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import read_archive
-from pingloom.sources.catalog import read_catalog, with_catalog
+from pingloom.sources.catalog import read_catalog
 from pingloom.sources.tables import load, require_one_source
 
 HISTOGRAM_BINS = 50
@@ -86,7 +86,7 @@ def commonest_counts(counts: DataFrame, places: int = TOP_COUNTS) -> DataFrame:
 
 
 def _pair_summary(results: DataFrame, catalog: DataFrame) -> DataFrame:
-    return summarise(with_catalog(results, catalog), ["probe_id", "target"], [ORIGIN])
+    return summarise(results, catalog, ["probe_id", "target"], [ORIGIN])
 
 
 @job
@@ -99,7 +99,7 @@ def run_summary_statistics(
         keys = read_summary(spark, summary)
     else:
         results = read_archive(spark, archive, "msm_id", "prb_id", "msm_type")
-        keys = summarise(with_catalog(results, read_catalog(spark, catalog)), ["probe_id"])
+        keys = summarise(results, read_catalog(spark, catalog), ["probe_id"], facets=[])
     return write_dataset(describe_summary(keys), output, "summary_statistics")
 
 
@@ -140,7 +140,7 @@ def _archive_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 @query
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, mean, least and greatest number of results of each type per probe."""
-    return describe_summary(summarise(with_catalog(*_archive_and_catalog(spark, data_dir)), ["probe_id"]))
+    return describe_summary(summarise(*_archive_and_catalog(spark, data_dir), ["probe_id"], facets=[]))
 
 
 @query

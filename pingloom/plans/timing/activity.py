@@ -12,14 +12,17 @@ from pingloom.operators.series import with_previous
 from pingloom.registry import job, query
 from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
-from pingloom.sources.catalog import read_catalog, with_catalog
+from pingloom.sources.catalog import read_catalog, tally_with_catalog
 from pingloom.sources.tables import load, table_path
 
 
-def hourly_activity(results: DataFrame) -> DataFrame:
+def hourly_activity(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Results and active probes per hour and type, and each hour's ``share`` of its type's results."""
-    hours = results.groupBy(floor_to(F.col("ts"), HOUR).alias("hour_start"), "msm_type").agg(
-        F.count("*").alias("results"), F.count_distinct("prb_id").alias("probes")
+    timed = results.withColumn("hour_start", floor_to(F.col("ts"), HOUR))
+    hours = (
+        tally_with_catalog(timed, catalog, "hour_start", "prb_id")
+        .groupBy("hour_start", "msm_type")
+        .agg(F.sum("results").alias("results"), F.count_distinct("prb_id").alias("probes"))
     )
     # The window sees one row per hour, however many results there are.
     return hours.withColumn("share", F.col("results") / F.sum("results").over(Window.partitionBy("msm_type")))
@@ -49,7 +52,7 @@ def run_time_distribution(
 ) -> DataFrame:
     """Write the results and active probes per hour and type to ``time_distribution.csv``."""
     results = read_archive(spark, archive, "msm_id", "prb_id", "ts", "msm_type", probe_id=probe_id)
-    hours = scratch.materialize(hourly_activity(with_catalog(results, read_catalog(spark, catalog))))
+    hours = scratch.materialize(hourly_activity(results, read_catalog(spark, catalog)))
     export_csv(hours.sortWithinPartitions("msm_type", "hour_start"), output, "time_distribution.csv")
     return hours
 

@@ -61,11 +61,10 @@ class AppendTable:
         return self._scan(self._live_folders(self.commits(before))).select(*self.columns)
 
     def read_days_of(self, rows: DataFrame, day: str, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the partitions of the dates that occur in ``rows``."""
-        if not self.commits(before):
-            return self.read(before)
-        days = rows.agg(F.collect_set(day)).first()[0]
-        return self.read(before).where(F.col(day).isin(days))
+        """Like :meth:`read`, but only the partitions of the dates in ``rows``, and with commit numbers."""
+        folders = self._live_folders(self.commits(before))
+        days = rows.agg(F.collect_set(day)).first()[0] if folders else []
+        return self._scan(folders).where(F.col(day).isin(days))
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that the given commits wrote, each with its commit's number."""

@@ -11,7 +11,7 @@ from pingloom import files
 from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
-from pingloom.sources.tables import is_table, read_table, source_modified_at
+from pingloom.sources.tables import is_table, read_table
 
 ARCHIVE_ROOT = "/data/results"
 SLICE = ("msm_id", "slice_day")

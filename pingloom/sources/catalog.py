@@ -8,10 +8,11 @@ from pingloom.functions.strict_json import convert, parse_dictionary
 from pingloom.functions.text import unsigned_integer
 from pingloom.operators.joins import lookup
 from pingloom.operators.ranking import keep_greatest
+from pingloom.operators.sizing import fits_broadcast
 from pingloom.session import no_rows
 from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.schemas import MEASUREMENT_SUMMARY, TABLES
-from pingloom.sources.tables import is_table, read_table, source_modified_at, source_path
+from pingloom.sources.tables import is_table, read_table, read_text, source_modified_at, source_path
 
 UNKNOWN_TYPE = "unknown"
 
@@ -40,7 +41,7 @@ def read_summary_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per saved dictionary, from a table or from a file, folder or glob of JSON files."""
     if is_table(path):
         return read_table(spark, path, "summary_files")
-    return spark.read.text(str(path), wholetext=True).select(
+    return read_text(spark, path, whole_files=True).select(
         F.xxhash64(source_path()).alias("file_id"), source_modified_at().alias("saved_at"), F.col("value").alias("body")
     )
 
@@ -57,14 +58,30 @@ def newest_summaries(summary_files: DataFrame) -> DataFrame:
     return newest.withColumn("summary", convert("value", MEASUREMENT_SUMMARY)).select("msm_id", "summary.*", "file_id")
 
 
-def with_catalog(results: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_catalog(results: DataFrame, catalog: DataFrame, spread_by: Column | str = "result_id") -> DataFrame:
     """Add each result's ``target``, and fill in a missing ``msm_type`` from its measurement."""
-    listed = catalog.select("msm_id", F.col("msm_kind.name").alias("listed_type"), F.col("dst_name").alias("target"))
-    row_id = "result_id" if "result_id" in results.columns else "line_id"
-    described = lookup(results, listed, ["msm_id"], spread_by=row_id)
+    described = lookup(results, _type_and_target(catalog), ["msm_id"], spread_by)
     return described.withColumn("msm_type", F.coalesce("msm_type", "listed_type")).drop("listed_type")
 
 
+def tally_with_catalog(results: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`with_catalog` for results that are only to be counted by the named columns.
+
+    Each row stands for a number of ``results``. If the catalog is too large to broadcast, equal rows
+    are counted up first, so that the join shuffles those counts and not the results.
+    """
+    kept = list(dict.fromkeys(["msm_id", "msm_type", *columns]))
+    if fits_broadcast(_type_and_target(catalog)):
+        tallies = results.select(*kept, F.lit(1).alias("results"))
+    else:
+        tallies = results.groupBy(*kept).agg(F.count("*").alias("results"))
+    return with_catalog(tallies, catalog, spread_by=F.struct(*kept))
+
+
 def filed_type() -> Column:
     """The type that a measurement's files are named after."""
     return F.coalesce(F.col("msm_kind.name"), F.lit(UNKNOWN_TYPE))
+
+
+def _type_and_target(catalog: DataFrame) -> DataFrame:
+    return catalog.select("msm_id", F.col("msm_kind.name").alias("listed_type"), F.col("dst_name").alias("target"))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from pingloom.functions.strict_json import fields, parse_object
 from pingloom.functions.text import strip, unsigned_integer
-from pingloom.sources.tables import is_table, read_table, source_path
+from pingloom.sources.tables import is_table, read_table, read_text, source_path
 
 
 def read_requests(spark: SparkSession, path: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """Download orders from a table, or one order for the given window per id list file."""
     if is_table(path):
         return read_table(spark, path, "fetch_requests")
-    return spark.read.text(str(path), wholetext=True).select(
+    return read_text(spark, path, whole_files=True).select(
         F.xxhash64(source_path()).alias("request_id"),
         F.lit(start).cast("bigint").alias("start_time"),
         F.lit(end).cast("bigint").alias("end_time"),

@@ -20,8 +20,9 @@ def database_date() -> Column:
 
 def databases(ranges: DataFrame) -> dict[date, list[str]]:
     """The names of each database's files, by ascending date. Files of the same date form one database."""
-    named = ranges.select("db_file").distinct().groupBy(database_date().alias("db_date")).agg(F.collect_list("db_file"))
-    return dict(sorted(row for row in named.collect() if row["db_date"] is not None))
+    dated = ranges.select("db_file").distinct().groupBy(database_date().alias("db_date"))
+    named = dated.agg(F.collect_list(F.when(database_date().isNotNull(), F.col("db_file"))))
+    return dict(sorted((day, names) for day, names in named.collect() if names))
 
 
 def latest_database(ranges: DataFrame, required: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.functions.text import strip
-from pingloom.sources.tables import is_table, read_table, source_path
+from pingloom.sources.tables import is_table, read_table, read_text, source_path
 
 _COUNT = r"\A\s*([+-]?[0-9]{1,12})\s*\z"
 
@@ -13,7 +13,7 @@ def read_packet_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines from a table, or from a folder or glob of text files whose folder names their job."""
     if is_table(path):
         return read_table(spark, path, "packet_lines")
-    return spark.read.text(str(path)).select(
+    return read_text(spark, path).select(
         F.substring_index(source_path(), "/", -2).alias("task_file"), F.col("value").alias("line_text")
     )
 

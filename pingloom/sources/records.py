@@ -14,7 +14,7 @@ from pingloom.functions.results import PING, TRACEROUTE
 from pingloom.functions.strict_json import ObjectShape, fields, parse_object, unwrap
 from pingloom.operators.sizing import spread
 from pingloom.sources.schemas import HOP, PACKET, RECORD
-from pingloom.sources.tables import is_table, read_table, source_modified_at, source_name
+from pingloom.sources.tables import is_table, read_table, read_text, source_modified_at, source_name
 
 IS_RECORD, IS_BLANK, IS_CORRUPT = "record", "blank", "corrupt"
 
@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_table(path):
         lines = read_table(spark, path, "result_lines").withColumn("fetched_at", source_modified_at())
     else:
-        lines = spark.read.text(str(path)).select(
+        lines = read_text(spark, path).select(
             F.monotonically_increasing_id().alias("line_id"),
             source_name().alias("file_name"),
             F.col("value").alias("line_text"),

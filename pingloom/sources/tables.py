@@ -31,6 +31,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """The lines, or whole texts, of a file, of a folder without its subfolders, or of a glob of either."""
+    # Left to itself, Spark would take subfolders named like key=value for partitions and read only those.
+    texts = spark.read.text(str(path), wholetext=whole_files, recursiveFileLookup=True)
+    return texts.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) <= files.depth(spark, path) + 1)
+
+
 def require_one_source(**paths: str | None) -> None:
     """Refuse a call that names none, or more than one, of a job's alternative inputs."""
     if sum(path is not None for path in paths.values()) != 1:

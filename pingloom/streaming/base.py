@@ -10,6 +10,14 @@ from pingloom import files
 from pingloom.session import session_settings
 from pingloom.sinks.commits import AppendTable, KeyedTable
 
+# State that late results can still change only grows, so it is kept off the heap unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its output, state and progress below one shared folder.
@@ -34,7 +42,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Process a batch every ``interval`` or, without one, what has arrived so far and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writers = self.writers(stream)
         with session_settings(self.spark, settings):
             return [

@@ -6,65 +6,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pingloom.functions.clock import floor_to
+from pingloom.functions.clock import floor_to, partition_day
 from pingloom.functions.loss import is_failed_ping
 from pingloom.functions.results import DNS, all_present, is_type, is_unanswered_lookup
-from pingloom.operators.joins import salt
+from pingloom.operators.joins import with_group_aggregates
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.commits import COMMIT, AppendTable
 from pingloom.streaming.base import StreamJob, commit_batches
 from pingloom.streaming.replay import replay_archive
 
-CONFIRMATION_RADIUS_S = 60
+RADIUS_S = 60
 
-_SALTS = 8
 
+class ConfirmedFailures(StreamJob):
+    """Matches the stream of failed pings with that of unanswered lookups, and appends each match once.
 
-def confirm_failures(pings: DataFrame, lookups: DataFrame, radius_s: int = CONFIRMATION_RADIUS_S) -> DataFrame:
-    """Join two streams to the failed pings with an unanswered lookup within the radius, each ping once.
+    Either side may come first by any length of time, so a stream-stream join could never drop its
+    state. Both sides go to an ``evidence`` table instead, of which a batch reads only its own days.
 
-    Either side may come first, by any length of time, so both stay in the state; only failures are
-    kept, not all results. The join key adds a time slot and a salt to the probe, which spreads a busy
-    probe over many tasks, and a ping meets each second of silence once however many lookups it had.
+    Pings and lookups are never paired. Time is cut into slots as wide as the radius, where lookups
+    can only cover a start and an end: up to ``covered_to``, and from ``covered_from`` on.
     """
-    now, slot_width = F.col("ts"), 2 * radius_s
-
-    def slot(seconds: Column) -> Column:
-        return floor_to(seconds, slot_width)
-
-    failed = pings.where(is_failed_ping() & all_present("prb_id", "ts")).select(
-        "result_id", "prb_id", "msm_id", "ts", slot(now).alias("slot"), salt("result_id", _SALTS).alias("salt")
-    )
-    silences = (
-        lookups.where(is_unanswered_lookup() & all_present("prb_id", "ts"))
-        .select("prb_id", "ts")
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(slot(now - radius_s), slot(now + radius_s))))
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-        .withColumnRenamed("ts", "silent_ts")
-    )
-    return (
-        failed.join(silences, ["prb_id", "slot", "salt"])
-        .where(F.abs(now - F.col("silent_ts")) <= radius_s)
-        .select("result_id", "prb_id", "msm_id", "ts")
-        .dropDuplicates(["result_id"])
-    )
-
-
-class ConfirmedFailures(StreamJob):
-    """Splits a stream of results into pings and lookups, and appends each confirmed ping to a table."""
 
     @cached_property
     def table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path("confirmed"), "result_id bigint, prb_id bigint, msm_id bigint, ts bigint")
+        schema = "result_id bigint, prb_id bigint, msm_id bigint, ts bigint"
+        return AppendTable(self.spark, self.path("confirmed"), schema)
+
+    @cached_property
+    def _evidence(self) -> AppendTable:
+        schema = f"{self.table.schema}, slot bigint, covered_from bigint, covered_to bigint, day date"
+        return AppendTable(self.spark, self.path("evidence"), schema, partition_by=["day"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        confirmed = confirm_failures(stream, stream.where(is_type(DNS)))
-        return {"confirmed": commit_batches(confirmed, self.table, self.table.commit)}
+        timed = stream.where(all_present("prb_id", "ts"))
+        now, slot, own_slot = F.col("ts"), F.col("slot"), floor_to(F.col("ts"), RADIUS_S)
+        pings = timed.where(is_failed_ping()).select(*self.table.columns, own_slot.alias("slot"))
+        lookups = (
+            timed.where(is_type(DNS) & is_unanswered_lookup())
+            .withColumn("slot", F.explode(F.array(own_slot - RADIUS_S, own_slot, own_slot + RADIUS_S)))
+            .select(
+                "prb_id",
+                "slot",
+                F.when(slot <= own_slot, now - RADIUS_S).alias("covered_from"),
+                F.when(slot > own_slot, now + RADIUS_S).alias("covered_to"),
+            )
+        )
+        both = pings.unionByName(lookups, allowMissingColumns=True)
+        return {"confirmed": commit_batches(both, self.table, self._match)}
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _match(self, batch: DataFrame, number: int) -> None:
+        reduced = batch.groupBy(*self.table.columns, "slot").agg(
+            F.min("covered_from").alias("covered_from"), F.max("covered_to").alias("covered_to")
+        )
+        self._evidence.commit(reduced.withColumn("day", partition_day(F.col("slot"))), number)
+        evidence = self._evidence.read_days_of(self._evidence.read_commits([number]), "day")
+
+        is_old = F.col(COMMIT) < number
+        reach = {
+            "now_from": (F.min, "covered_from"),
+            "now_to": (F.max, "covered_to"),
+            "before_from": (F.min, F.when(is_old, F.col("covered_from"))),
+            "before_to": (F.max, F.when(is_old, F.col("covered_to"))),
+        }
+
+        def covered(when: str) -> Column:
+            inside = (F.col("ts") >= F.col(f"{when}_from")) | (F.col("ts") <= F.col(f"{when}_to"))
+            return F.coalesce(inside, F.lit(False))
+
+        judged = with_group_aggregates(evidence, ["prb_id", "slot"], "result_id", reach)
+        self.table.commit(judged.where(covered("now") & ~(is_old & covered("before"))), number)
+
 
 @query
 def stream_confirmed_failures(spark: SparkSession, data_dir: str) -> DataFrame:

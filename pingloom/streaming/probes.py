@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pingloom import scratch
 from pingloom.functions.clock import floor_to
 from pingloom.functions.loss import is_failed_ping, is_judged_ping
 from pingloom.functions.results import PING, all_present, is_type
 from pingloom.operators.joins import lookup
 from pingloom.registry import query
 from pingloom.sinks.commits import KeyedTable, VersionedTable
+from pingloom.sinks.datasets import write_dataset
 from pingloom.streaming.base import StreamJob, commit_batches
 from pingloom.streaming.replay import replay_archive
 
@@ -104,7 +104,7 @@ class ProbeStatus(StreamJob):
 
     def _merge(self, pings: DataFrame, number: int) -> None:
         latest = F.max(F.struct("last_ts", "last_result_id", "last_origin", "is_failing"))
-        touched = scratch.materialize(
+        updated = (
             pings.withColumn("in_batch", F.lit(True))
             .unionByName(self.table.read(before=number), allowMissingColumns=True)
             .groupBy("prb_id")
@@ -112,6 +112,7 @@ class ProbeStatus(StreamJob):
             .where("in_batch")
             .select("prb_id", "latest.*", "last_ok_ts")
         )
+        touched = write_dataset(updated, self.folder, "probes_of_last_batch")
         failures = (
             pings.where("is_failing")
             .groupBy("prb_id", F.col("last_ts").alias("ts"))

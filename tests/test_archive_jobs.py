@@ -49,7 +49,7 @@ def test_landing_adds_only_absent_slices_even_after_a_stop(spark, tables, tmp_pa
     expected = [(1, 1, "ping", "landed", 3, 2), (1, 29, "ping", "landed", 1, 1), (2, 1, "unknown", "skipped", 1, 0)]
     assert_same_rows(land(), expected)
     assert first_files < data_files(output, "results")
-    assert_same_rows(landing.unlanded_lines(spark, output).select("status").collect(), [("record",), ("corrupt",)])
+    assert_same_rows(landing.unlanded_lines(spark, output).read().select("status").collect(), [("record",), ("corrupt",)])
 
 
 def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp_path, output):

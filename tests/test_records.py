@@ -93,7 +93,7 @@ def test_a_list_without_a_type_is_told_by_its_hop_numbers(spark):
 
 
 def test_a_folder_is_read_without_subfolders_and_a_glob_selects(spark, tmp_path):
-    contents = {"a b+c.1": [record(sent=1), record(sent=2)], "empty.1": [], "old/x.1": [record(sent=9)]}
+    contents = {"a b+c.1": [record(sent=1), record(sent=2)], "empty.1": [], "year=2015/x.1": [record(sent=9)]}
     folder = write_files(tmp_path, contents)
     (tmp_path / "packed.gz").write_bytes(gzip.compress(json.dumps(record(sent=3)).encode()))
     everything = read_records(spark, folder, "sent").orderBy("file_name", "line_id").select("file_name", "sent")
