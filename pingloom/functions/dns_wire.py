@@ -6,6 +6,7 @@ the records mean is worked out in Spark, by :mod:`pingloom.functions.dns_records
 
 import struct
 import sys
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from pingloom.functions.dns_records import CNAME, DNAME, HINFO, MX, NS, NSEC, OPT, PTR, RRSIG, SOA, SRV, TXT
+
 QUESTION, ANSWER, AUTHORITY, ADDITIONAL = SECTIONS = ("question", "answer", "authority", "additional")
 
 _MESSAGE = """questions_complete boolean, well_formed boolean, entries array<struct<
@@ -22,18 +25,27 @@ _MESSAGE = """questions_complete boolean, well_formed boolean, entries array<str
 _STRICT_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 _HEADER_SIZE = 12
 
-# Record types with names in their data (NS, CNAME, SOA, PTR, MX, SRV, DNAME, RRSIG, NSEC): the
-# offset of the first name and the number of names.
-_NAMES_IN_DATA = {2: (0, 1), 5: (0, 1), 6: (0, 2), 12: (0, 1), 15: (2, 1), 33: (6, 1), 39: (0, 1), 46: (18, 1), 47: (0, 1)}
-# Record types whose data is a list of items (HINFO, TXT, OPT): the header that ends in an item's length.
-_ITEM_HEADERS = {13: ">B", 16: ">B", 41: ">HH"}
+# Record types with names in their data: the offset of the first name, and the number of names.
+_NAMES_IN_DATA = {
+    NS: (0, 1),
+    CNAME: (0, 1),
+    SOA: (0, 2),
+    PTR: (0, 1),
+    MX: (2, 1),
+    SRV: (6, 1),
+    DNAME: (0, 1),
+    RRSIG: (18, 1),
+    NSEC: (0, 1),
+}
+# Record types whose data is a list of items: the layout of an item's header, which ends in its length.
+_ITEM_HEADERS = {HINFO: ">B", TXT: ">B", OPT: ">HH"}
 _UNREADABLE = (IndexError, ValueError, struct.error)
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def split_message(buffer: Column, sections: tuple[str, ...] = SECTIONS) -> Column:
+def split_message(buffer: Column, sections: Sequence[str] = SECTIONS) -> Column:
     """Decode a base64 buffer into ``questions_complete``, ``well_formed`` and the sections' ``entries``.
 
     A record's ``names`` are the decompressed names in its data. Its ``parts`` are what follows those
@@ -51,7 +63,7 @@ def split_message(buffer: Column, sections: tuple[str, ...] = SECTIONS) -> Colum
     return F.arrow_udf(split_batch, result_type).asNondeterministic()(F.when(is_base64, F.unbase64(buffer)))
 
 
-def walk(message: bytes, sections: tuple[str, ...] = SECTIONS) -> tuple[bool, bool, list[tuple]]:
+def walk(message: bytes, sections: Sequence[str] = SECTIONS) -> tuple[bool, bool, list[tuple]]:
     """Whether all questions and whether all entries could be read, and those read of the given sections."""
     entries, questions_complete, offset = [], False, _HEADER_SIZE
     try:

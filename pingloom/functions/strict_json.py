@@ -94,8 +94,10 @@ def _read_as_declared(text: str, shape: ObjectShape) -> str:
         holds_object = f"""contains({text}, '"{key}":{{') OR contains({text}, '"{key}": {{')"""
         as_object, as_array = (_read_as_declared(text, _ignoring(shape, key, kind)) for kind in (list, Mapping))
         return f"if({holds_object}, {as_object}, {as_array})"
+    members = _struct_unless_null("value", {name: f"value.`{key}`" for name, (key, _) in shape.items()})
+    renamed = f"CAST({members} AS {_result_type(shape)})"
     value_type = _json_type({**shape, _END: (_END, "string")})
-    return _whole_value(text, value_type, f"if({_doubt('value', shape)}, NULL, CAST({_renamed(shape)} AS {_result_type(shape)}))")
+    return _whole_value(text, value_type, f"if({_doubt('value', shape)}, NULL, {renamed})")
 
 
 def _ignoring(shape: ObjectShape, key: str, kind: type) -> ObjectShape:
@@ -105,10 +107,6 @@ def _ignoring(shape: ObjectShape, key: str, kind: type) -> ObjectShape:
     }
 
 
-def _renamed(shape: ObjectShape) -> str:
-    return _struct_unless_null("value", {name: f"value.`{key}`" for name, (key, _) in shape.items()})
-
-
 def _doubt(value: str, shape: Shape, depth: int = 0) -> str:
     """Whether any string in a value could be the text of a number, a boolean, an array or an object."""
     if isinstance(shape, str):
@@ -151,7 +149,8 @@ def _unwrapped(text: str) -> str:
     decoded = f"if(layer RLIKE r'{_ONE_STRING}', btrim(CAST(try_parse_json(layer) AS string), {space}), layer)"
     # Each encoding lengthens the quotes of all inner ones, so n layers take over n * n characters.
     layers = f"sequence(0, int(sqrt(length({text}))))"
-    return f"""aggregate({layers}, btrim({text}, {space}), (layer, n) -> if(startswith(layer, '"'), {decoded}, layer))"""
+    peeled = f"""if(startswith(layer, '"'), {decoded}, layer)"""
+    return f"aggregate({layers}, btrim({text}, {space}), (layer, n) -> {peeled})"
 
 
 def _result_type(shape: Shape) -> str:

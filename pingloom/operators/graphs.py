@@ -53,7 +53,9 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     reached, steps, furthest = nodes.join(goals, "node", "left_semi").withColumn("distance", F.lit(0)), 0, 0
     while furthest == steps:
         for _ in range(STEPS_PER_CHECKPOINT):
-            offers = _send(reached, routes).selectExpr("dst AS node", "dst_fan_out AS fan_out", "distance + length AS offer")
+            offers = _send(reached, routes).selectExpr(
+                "dst AS node", "dst_fan_out AS fan_out", "distance + length AS offer"
+            )
             reached = offers.groupBy("node", "fan_out").agg(F.min("offer").alias("distance"))
         reached, found = materialize_and_measure(reached, furthest=F.max("distance"))
         steps, furthest = steps + STEPS_PER_CHECKPOINT, found["furthest"]
@@ -86,7 +88,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     senders = nodes.select("node", F.col("out_links").alias("fan_out")).union(scores.drop("score"))
     routes = _routes(edges.union(nodes.select(no_node, "node")), senders)
 
-    passed = F.col("score") / F.col("fan_out") * F.when(F.col("node").isNull(), 1).otherwise(damping)
+    passed = F.try_divide("score", "fan_out") * F.when(F.col("node").isNull(), 1).otherwise(damping)
     pooled = passed * F.when(F.col("dst_fan_out") == 0, 1).otherwise(1 - damping)
     to_node = F.struct(F.col("dst").alias("node"), F.col("dst_fan_out").alias("fan_out"), passed.alias("score"))
     arrivals = F.inline(F.array(to_node, F.struct(*pool, pooled.alias("score"))))

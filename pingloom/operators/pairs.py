@@ -17,7 +17,9 @@ def tiled_pairs(members: DataFrame, group: str, member: str, tile_size: int = TI
     """
     sized = with_group_aggregates(materialize(members), [group], member, {"size": (F.sum, F.lit(1))})
     tiles = F.ceil(F.col("size") / tile_size).cast("int")
-    tiled = sized.select(group, F.struct(*members.columns).alias("row"), tiles.alias("tiles"), salt(member, tiles).alias("own"))
+    tiled = sized.select(
+        group, F.struct(*members.columns).alias("row"), tiles.alias("tiles"), salt(member, tiles).alias("own")
+    )
     # A fixed number of partitions keeps adaptive execution from judging the work by its small input.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = [group, "low_tile", "high_tile"]

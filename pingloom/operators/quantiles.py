@@ -46,7 +46,9 @@ def exact_quantiles(
     return both.withColumns(either).drop("_selected")
 
 
-def quantile_of_counts(fraction: float, low: Column, high: Column, count: Column, cumulative: Column, total: Column) -> Column:
+def quantile_of_counts(
+    fraction: float, low: Column, high: Column, count: Column, cumulative: Column, total: Column
+) -> Column:
     """An aggregate that interpolates a quantile from sorted cells with running counts.
 
     A cell holds ``count`` values from ``low`` to ``high``. The two ranks that the quantile needs

@@ -39,14 +39,21 @@ def disjoint_segments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         pieces.select(*block, "range_id", F.explode(F.array("start", "stop")).alias("cut"))
         .withColumn("slot", F.dense_rank().over(in_block))
         .groupBy(*block, "range_id")
-        .agg(F.min(slot).alias("first"), F.max(slot).alias("last"), F.min("cut").alias("start"), F.max("cut").alias("stop"))
+        .agg(
+            F.min(slot).alias("first"),
+            F.max(slot).alias("last"),
+            F.min("cut").alias("start"),
+            F.max("cut").alias("stop"),
+        )
         .withColumn("slot", F.explode(F.sequence(first, last)))
         .groupBy(*block, "slot")
         .agg(
             F.min(F.when(slot < last, F.col("range_id"))).alias("range_id"),
             F.max(F.when(slot == first, F.col("start")).when(slot == last, F.col("stop"))).alias("cut"),
         )
-        .select(*block, "range_id", F.col("cut").alias("segment_lo"), (F.lead("cut").over(in_block) - 1).alias("segment_hi"))
+        .select(
+            *block, "range_id", F.col("cut").alias("segment_lo"), (F.lead("cut").over(in_block) - 1).alias("segment_hi")
+        )
         .dropna(subset="range_id")
     )
 

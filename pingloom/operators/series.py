@@ -51,15 +51,10 @@ def with_running_total(rows: DataFrame, position: str, amount: str) -> DataFrame
     """Add ``cumulative``, the sum of ``amount`` up to each row's distinct integer position, and ``total``."""
     chunked = day_chunks(rows, position)
     by_chunk = Window.orderBy(CHUNK)
-    offsets = (
-        chunked.groupBy(CHUNK)
-        .agg(F.sum(amount).alias(amount))
-        .select(
-            CHUNK,
-            (F.sum(amount).over(_so_far(by_chunk)) - F.col(amount)).alias("_offset"),
-            F.sum(amount).over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-        )
-    )
+    offset = F.sum(amount).over(_so_far(by_chunk)) - F.col(amount)
+    total = F.sum(amount).over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    chunks = chunked.groupBy(CHUNK).agg(F.sum(amount).alias(amount))
+    offsets = chunks.select(CHUNK, offset.alias("_offset"), total.alias("total"))
     in_chunk = F.sum(amount).over(_so_far(Window.partitionBy(CHUNK).orderBy(position)))
     return chunked.join(offsets, CHUNK).withColumn("cumulative", F.col("_offset") + in_chunk).drop(CHUNK, "_offset")
 
@@ -135,7 +130,9 @@ def sum_within(
     return points.join(levels.select(*keys, time, *amounts), [*keys, time])
 
 
-def runs(chunked: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, sums: Sequence[str] = ()) -> DataFrame:
+def runs(
+    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, sums: Sequence[str] = ()
+) -> DataFrame:
     """Collapse each chunked series into its maximal runs of one non-null ``label``.
 
     The first ``order`` column is the time. A run has its ``run_no`` from 1, its ``first_time`` and

@@ -12,7 +12,7 @@ from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import catalog_table, newest_summaries, read_catalog, read_summary_files
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import MEASUREMENT_SUMMARY
-from pingloom.sources.tables import table_path
+from pingloom.sources.tables import table_paths
 
 CATALOG = "catalog"
 
@@ -25,7 +25,9 @@ def upsert_summaries(catalog: DataFrame, summary_files: DataFrame) -> DataFrame:
         newest_summaries(summary_files).select("msm_id", summary.alias("new"), "file_id"), "msm_id", "full"
     )
     action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("replaced")
-    return both.withColumn("winner", F.coalesce(new, old)).select("msm_id", "winner.*", action.alias("action"), "file_id")
+    return both.withColumn("winner", F.coalesce(new, old)).select(
+        "msm_id", "winner.*", action.alias("action"), "file_id"
+    )
 
 
 def uncatalogued_measurements(archived: DataFrame, downloaded: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def run_catalog_misses(spark: SparkSession, archive: str, downloads: str, catalo
 @query
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after the saved summary files are merged in, and where each entry came from."""
-    summaries, catalog = table_path(data_dir, "summary_files"), table_path(data_dir, "msm_catalog")
+    summaries, catalog = table_paths(data_dir, "summary_files", "msm_catalog")
     return run_catalog_upsert(spark, summaries, scratch.new_folder(spark), seed_catalog=catalog).select(
         "msm_id",
         F.col("msm_kind.name").alias("type_name"),
@@ -89,5 +91,5 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def catalog_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements in the archive or the fresh downloads whose summary must still be fetched."""
-    archive, downloads, catalog = (table_path(data_dir, name) for name in ("probe_results", "result_lines", "msm_catalog"))
+    archive, downloads, catalog = table_paths(data_dir, "probe_results", "result_lines", "msm_catalog")
     return run_catalog_misses(spark, archive, downloads, catalog, scratch.new_folder(spark))

@@ -103,7 +103,9 @@ def reconcile_listing(results: DataFrame, listing: DataFrame) -> DataFrame:
     ``no_results`` show where that hides a hole, and ``no_file`` where a day would be fetched again.
     """
     stored = results.groupBy("msm_id", utc_day(F.col("ts")).alias("slice_day")).agg(F.count("*").alias("results"))
-    listed = slice_files(listing).groupBy(*SLICE).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    listed = slice_files(listing).groupBy(*SLICE).agg(
+        F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes")
+    )
     finding = (
         F.when(F.col("files") == 0, "no_file")
         .when(F.col("size_bytes") == 0, "empty_file")

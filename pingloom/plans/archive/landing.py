@@ -12,7 +12,7 @@ from pingloom.sinks.commits import AppendTable
 from pingloom.sources.archive import SLICE, landed_slices, read_listing
 from pingloom.sources.catalog import filed_type, read_catalog
 from pingloom.sources.records import parse_lines, read_lines
-from pingloom.sources.tables import table_path
+from pingloom.sources.tables import table_paths
 
 _FOLDERS = ("slice_year", "slice_month", "slice_day")
 
@@ -74,12 +74,14 @@ def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str,
 
     absent = slices.where(F.col("action") == "landed").join(stored(), list(SLICE), "left_anti")
     arriving = lookup(records, absent, SLICE, spread_by="line_id", how="inner")
-    table.commit(arriving.hint("rebalance", "slice_day", "msm_type").sortWithinPartitions(*_FOLDERS, "msm_type", "msm_id"))
+    table.commit(
+        arriving.hint("rebalance", "slice_day", "msm_type").sortWithinPartitions(*_FOLDERS, "msm_type", "msm_id")
+    )
     return slices.join(stored(), list(SLICE), "left").fillna(0, "stored")
 
 
 @query
 def land_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement day in the fresh downloads, whether it was landed, and how many records were stored."""
-    downloads, catalog, listing = (table_path(data_dir, name) for name in ("result_lines", "msm_catalog", "landed_files"))
+    downloads, catalog, listing = table_paths(data_dir, "result_lines", "msm_catalog", "landed_files")
     return run_landing(spark, downloads, catalog, listing, scratch.new_folder(spark))

@@ -11,7 +11,7 @@ from pingloom.sinks.commits import AppendTable
 from pingloom.sources.archive import merged_archive
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
-from pingloom.sources.tables import read_table, table_path
+from pingloom.sources.tables import read_table, table_paths
 
 MERGED_ARCHIVE = "archive"
 
@@ -78,6 +78,6 @@ def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_arc
 @query
 def merge_downloads_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of the archive and the fresh downloads once, with the copy that won and why."""
-    downloads, archive = table_path(data_dir, "result_lines"), table_path(data_dir, "probe_results")
+    downloads, archive = table_paths(data_dir, "result_lines", "probe_results")
     merged = run_archive_merge(spark, downloads, scratch.new_folder(spark), seed_archive=archive)
     return merged.select(*IDENTITY, "action", "winner_id", "copies", "msm_type", "lts", "sent", "rcvd")

@@ -1,7 +1,8 @@
 -- uses: landed_slices
 WITH lived AS (
     SELECT msm_id, coalesce(msm_kind.name, 'unknown') AS msm_type, unnest(generate_series(
-        floor(start_time / 86400)::BIGINT, floor(coalesce(stop_time, epoch(DATE '2016-03-03')) / 86400)::BIGINT)) AS day_no
+        floor(start_time / 86400)::BIGINT,
+        floor(coalesce(stop_time, epoch(DATE '2016-03-03')) / 86400)::BIGINT)) AS day_no
     FROM msm_catalog
 ),
 slices AS (

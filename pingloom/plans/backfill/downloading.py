@@ -73,7 +73,9 @@ def run_summary_download(spark: SparkSession, ids: str, service: str, output: st
         F.format_string("%s/%d", F.lit(folder), "msm_id").alias("file_path"),
         F.format_string(_SUMMARY, F.lit(service.rstrip("/")), "msm_id").alias("url"),
     )
-    log = write_dataset(download_files(work.distinct(), Downloader(one_document=True), connections), output, DOWNLOAD_LOG)
+    log = write_dataset(
+        download_files(work.distinct(), Downloader(one_document=True), connections), output, DOWNLOAD_LOG
+    )
     if files.exists(spark, folder):
         dictionaries = spark.read.text(folder, wholetext=True).select(
             source_name().cast("bigint").alias("file_id"),

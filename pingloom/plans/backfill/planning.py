@@ -13,7 +13,7 @@ from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import ARCHIVE_ROOT, SLICE, landed_slices, read_listing, slice_name, slice_path
 from pingloom.sources.catalog import filed_type, read_catalog
 from pingloom.sources.id_lists import id_list_lines, read_requests, requested_ids
-from pingloom.sources.tables import is_table, load, table_path
+from pingloom.sources.tables import is_table, load, table_paths
 
 WORK_LIST = "work_list"
 
@@ -55,7 +55,9 @@ def plan_lifetimes(
     return _unlanded(days, listing, root)
 
 
-def plan_whole_spans(requested: DataFrame, catalog: DataFrame, listing: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
+def plan_whole_spans(
+    requested: DataFrame, catalog: DataFrame, listing: DataFrame, root: str = ARCHIVE_ROOT
+) -> DataFrame:
     """One download per requested measurement for its whole lifetime, filed under its first day."""
     spans = (
         requested.select("msm_id")
@@ -145,7 +147,8 @@ def run_window_plan(
     usable = summaries.where(F.col("start_time").isNotNull()).select("msm_id")
     left_out = lookup(requested, usable, ["msm_id"], spread_by="request_id", how="left_anti")
     write_dataset(left_out.select("request_id", "msm_id"), output, "ids_without_summary")
-    return write_dataset(plan_windows(requested, summaries, read_listing(spark, listing), today, root), output, WORK_LIST)
+    plan = plan_windows(requested, summaries, read_listing(spark, listing), today, root)
+    return write_dataset(plan, output, WORK_LIST)
 
 
 @job
@@ -166,7 +169,7 @@ def run_whole_span_plan(
     spans = plan_whole_spans(requested, read_catalog(spark, catalog), read_listing(spark, listing), root)
     spans = scratch.materialize(spans)
     wanted = spans.where(F.col("action") == "fetch").drop("action")
-    write_dataset(wanted.withColumnsRenamed({"span_start": "first_second", "span_stop": "last_second"}), output, WORK_LIST)
+    write_dataset(wanted.toDF("msm_id", "first_second", "last_second", "file_path"), output, WORK_LIST)
     return spans
 
 
@@ -192,7 +195,7 @@ def run_slice_plan(
 
 
 def _planning_tables(data_dir: str) -> list[str]:
-    return [table_path(data_dir, name) for name in ("fetch_requests", "msm_catalog", "landed_files")]
+    return table_paths(data_dir, "fetch_requests", "msm_catalog", "landed_files")
 
 
 @query

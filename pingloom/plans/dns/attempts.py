@@ -17,8 +17,9 @@ def explode_attempts(results: DataFrame) -> DataFrame:
 
     The attempt's fields replace the result's; an attempt without addresses keeps the result's.
     """
-    lookups = results.where(is_type(DNS)).withColumn("resultset", F.coalesce("resultset", F.array(F.struct(*ATTEMPT_FIELDS))))
-    exploded = lookups.select("*", F.size("resultset").alias("attempts"), F.posexplode("resultset").alias("attempt", "own"))
+    attempts = F.coalesce("resultset", F.array(F.struct(*ATTEMPT_FIELDS)))
+    lookups = results.where(is_type(DNS)).withColumn("attempts", F.size(attempts))
+    exploded = lookups.select("*", F.posexplode(attempts).alias("attempt", "own"))
     own = {field: F.col("own")[field] for field in ATTEMPT_FIELDS}
     inherited = {field: F.coalesce(own[field], field) for field in ("dst_addr", "src_addr")}
     return exploded.withColumns(own | inherited).drop("own", "resultset")

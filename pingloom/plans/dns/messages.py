@@ -1,5 +1,7 @@
 """The query and reply buffers of DNS attempts, decoded into tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,29 +26,34 @@ from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, with_catalog
 from pingloom.sources.records import may_mention, parse_records, read_lines
-from pingloom.sources.tables import load, table_path
+from pingloom.sources.tables import load, table_path, table_paths
 
 # The query type table's exported columns and their headings.
 CSV_HEADINGS = {"filename": "Filename", "measurement_id": "Measurement_ID", "qtype": "Qtype"}
 
-_BUFFERS = {"qbuf": "qbuf", "abuf": "dns_result.abuf"}
+QUERY, REPLY = "qbuf", "abuf"
+
 _MESSAGE_KEY = ("result_id", "attempt", "buffer")
 _ENTRY = ("section", "entry_no", "owner", "type_code", "class_code", "ttl")
 
 
 def split_buffers(
-    results: DataFrame, keep: list[str], buffers: tuple[str, ...] = ("qbuf", "abuf"), sections: tuple[str, ...] = SECTIONS
+    results: DataFrame, keep: Sequence[str], buffers: Sequence[str] = (QUERY, REPLY), sections: Sequence[str] = SECTIONS
 ) -> DataFrame:
     """One row per attempt and non-null ``buffer``, with its ``base64`` text and its walked ``message``."""
-    named = [F.col(_BUFFERS[name]).alias(name) for name in buffers]
-    texts = explode_attempts(results).select(*keep, "attempt", *named).unpivot([*keep, "attempt"], buffers, "buffer", "base64")
-    return texts.where(F.col("base64").isNotNull()).withColumn("message", split_message(F.col("base64"), sections))
+    return (
+        explode_attempts(results)
+        .withColumn(REPLY, F.col("dns_result.abuf"))
+        .unpivot([*keep, "attempt"], list(buffers), "buffer", "base64")
+        .where(F.col("base64").isNotNull())
+        .withColumn("message", split_message(F.col("base64"), sections))
+    )
 
 
 def flatten_headers(results: DataFrame) -> DataFrame:
     """Each buffer's header and EDNS0 settings; all null if the buffer is not well-formed."""
     well_formed, opt = F.col("message.well_formed"), F.col("opt")
-    messages = split_buffers(results, ["result_id"], sections=(ADDITIONAL,)).withColumns(
+    messages = split_buffers(results, ["result_id"], sections=[ADDITIONAL]).withColumns(
         {
             "header": F.when(well_formed, F.unbase64("base64")),
             "opt": F.when(well_formed, F.get(F.filter("message.entries", lambda entry: entry["type_code"] == OPT), 0)),
@@ -70,7 +77,7 @@ def flatten_sections(results: DataFrame) -> DataFrame:
 
 def flatten_records(results: DataFrame) -> DataFrame:
     """Every record of the well-formed buffers with its own named fields; an OPT record once per option."""
-    messages = split_buffers(results, ["result_id"], sections=(ANSWER, AUTHORITY, ADDITIONAL))
+    messages = split_buffers(results, ["result_id"], sections=[ANSWER, AUTHORITY, ADDITIONAL])
     options = F.when(F.col("type_code") == OPT, F.col("parts"))
     records = (
         messages.where("message.well_formed")
@@ -90,7 +97,7 @@ def flatten_records(results: DataFrame) -> DataFrame:
 
 def count_answers(results: DataFrame) -> DataFrame:
     """Per measurement, each distinct answer with the number of times it was given and of probes that saw it."""
-    replies = split_buffers(results, ["msm_id", "prb_id"], ("abuf",), (ANSWER,)).where("message.well_formed")
+    replies = split_buffers(results, ["msm_id", "prb_id"], [REPLY], [ANSWER]).where("message.well_formed")
     return (
         replies.select("msm_id", "prb_id", F.inline("message.entries"))
         .withColumn("answer_text", answer_text())
@@ -101,7 +108,7 @@ def count_answers(results: DataFrame) -> DataFrame:
 
 def list_query_types(records: DataFrame) -> DataFrame:
     """The type of every question in every reply whose questions can all be read."""
-    replies = split_buffers(records, ["line_id", "file_name", "msm_id"], ("abuf",), (QUESTION,))
+    replies = split_buffers(records, ["line_id", "file_name", "msm_id"], [REPLY], [QUESTION])
     questions = replies.where("message.questions_complete").select("*", F.inline("message.entries"))
     return questions.select(
         "line_id",
@@ -134,7 +141,7 @@ def run_dns_sections(spark: SparkSession, archive: str, output: str) -> DataFram
 @query
 def dns_qtypes_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query type of every question in the DNS replies of the fresh downloads."""
-    downloads, catalog = table_path(data_dir, "result_lines"), table_path(data_dir, "msm_catalog")
+    downloads, catalog = table_paths(data_dir, "result_lines", "msm_catalog")
     return run_query_type_export(spark, downloads, catalog, scratch.new_folder(spark))
 
 

@@ -6,7 +6,8 @@ WITH quads AS (
 ),
 matches AS (
     SELECT origin, r.*
-    FROM quads JOIN dated_ranges r ON ((octets[1] * 256 + octets[2]) * 256 + octets[3]) * 256 + octets[4] BETWEEN lo AND hi
+    FROM quads JOIN dated_ranges r
+        ON ((octets[1] * 256 + octets[2]) * 256 + octets[3]) * 256 + octets[4] BETWEEN lo AND hi
     WHERE list_max(octets) <= 255 AND db_date = (SELECT max(db_date) FROM dated_ranges)
     QUALIFY row_number() OVER (PARTITION BY origin ORDER BY range_id) = 1
 )

@@ -15,7 +15,7 @@ from pingloom.registry import job, query
 from pingloom.sinks.exports import export_text
 from pingloom.sources.locations import database_date, databases, ipv4_index, latest_database, locate
 from pingloom.sources.records import read_records
-from pingloom.sources.tables import load, read_table, table_path
+from pingloom.sources.tables import load, read_table, table_paths
 
 # A database's eleven location fields, and their keys in a record's "geo" object.
 GEO_FIELDS = {
@@ -64,8 +64,9 @@ def _closest(seconds: Column, dates: Sequence[date]) -> Column:
 def _record_with_geo() -> Column:
     """The record's text, unchanged but for line breaks, with a last member ``geo`` of the non-null fields."""
     record = F.col("record_text")
-    opening = F.when(record.rlike(r"\A\{\s*\}"), "{").otherwise(F.concat(F.left(record, F.length(record) - 1), F.lit(",")))
-    line = F.concat(opening, F.lit('"geo":'), F.to_json(F.struct(*GEO_FIELDS.values())), F.lit("}"))
+    comma = F.when(record.rlike(r"\A\{\s*\}"), "").otherwise(",")
+    geo = F.to_json(F.struct(*GEO_FIELDS.values()), {"ignoreNullFields": "true"})
+    line = F.concat(F.left(record, F.length(record) - 1), comma, F.lit('"geo":'), geo, F.lit("}"))
     return F.replace(F.replace(line, F.lit("\n")), F.lit("\r"))
 
 
@@ -82,7 +83,7 @@ def run_geo_enrichment(spark: SparkSession, downloads: str, ranges: str, output:
 @query
 def geo_enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location of every downloaded record's public address, from the newest database."""
-    downloads, ranges = table_path(data_dir, "result_lines"), table_path(data_dir, "geo_ranges")
+    downloads, ranges = table_paths(data_dir, "result_lines", "geo_ranges")
     return run_geo_enrichment(spark, downloads, ranges, scratch.new_folder(spark))
 
 

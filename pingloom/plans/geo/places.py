@@ -67,8 +67,9 @@ def fit_delay_to_distance(results: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per source country, the least-squares line of a ping's least round-trip time on its distance."""
     pings = results.where(is_type(PING) & is_valid_rtt(F.col("rtt_min")))
     index = ipv4_index(latest_database(ranges), "country_code", "latitude", "longitude")
-    far_index = index.drop("country_code").withColumnsRenamed({"latitude": "far_latitude", "longitude": "far_longitude"})
-    coordinates = ["latitude", "longitude", "far_latitude", "far_longitude"]
+    far_names = {"latitude": "far_latitude", "longitude": "far_longitude"}
+    far_index = index.drop("country_code").withColumnsRenamed(far_names)
+    coordinates = [*far_names, *far_names.values()]
     points = (
         locate(locate(pings, index, "origin", "result_id"), far_index, "dst_addr", "result_id")
         .dropna(subset=coordinates)

@@ -2,7 +2,8 @@
 WITH measured AS (
     SELECT a.country_code, rtt_min,
         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-            + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km
+            + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km
     FROM probe_results
     JOIN latest_locations a ON a.address = origin
     JOIN latest_locations b ON b.address = dst_addr

@@ -13,7 +13,7 @@ from pingloom.plans.panel.loading import current_profiles, is_valid_report
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.panel import read_reports, read_unit_entries
-from pingloom.sources.tables import table_path
+from pingloom.sources.tables import table_paths
 
 CLUSTERS = 4
 
@@ -38,7 +38,9 @@ def latency_shapes(valid_reports: DataFrame, profiles: DataFrame) -> DataFrame:
         (F.sum(F.col("rtt") * F.col("reports")) / F.sum("reports")).alias("mean"),
         F.map_from_entries(F.collect_list(F.struct(local_hour(F.col("hour_start")), "rtt"))).alias("by_hour"),
     )
-    shape = F.transform(F.lit(list(_HOURS)), lambda hour: F.coalesce(F.col("by_hour")[hour] / F.col("mean"), F.lit(1.0)))
+    shape = F.transform(
+        F.lit(list(_HOURS)), lambda hour: F.coalesce(F.col("by_hour")[hour] / F.col("mean"), F.lit(1.0))
+    )
     return units.select("unit_id", "reports", shape.alias("shape"))
 
 
@@ -52,10 +54,10 @@ def assign_clusters(shapes: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     for seed in _SEEDS:
-        model = KMeans(k=possible, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-6, predictionCol="cluster_id").fit(points)
+        model = KMeans(k=possible, seed=seed, initSteps=2 + seed, maxIter=300, tol=1e-6).fit(points)
         if all(model.summary.clusterSizes):
             break
-    return model.transform(points).drop("features")
+    return model.transform(points).drop("features").withColumnRenamed("prediction", "cluster_id")
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:
@@ -65,7 +67,9 @@ def cluster_centres(assigned: DataFrame) -> DataFrame:
 
 
 @job
-def run_shape_clustering(spark: SparkSession, reports: str, units: str, output: str, clusters: int = CLUSTERS) -> DataFrame:
+def run_shape_clustering(
+    spark: SparkSession, reports: str, units: str, output: str, clusters: int = CLUSTERS
+) -> DataFrame:
     """Write ``cluster_centres`` and ``unit_clusters``: each unit's cluster and its distance from the centre."""
     valid = read_reports(spark, reports).where(is_valid_report())
     shapes = scratch.materialize(latency_shapes(valid, current_profiles(read_unit_entries(spark, units))))
@@ -74,11 +78,13 @@ def run_shape_clustering(spark: SparkSession, reports: str, units: str, output:
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     placed = lookup(assigned, centres, ["cluster_id"], spread_by="unit_id")
-    return write_dataset(placed.select("unit_id", "reports", "cluster_id", distance.alias("distance")), output, "unit_clusters")
+    return write_dataset(
+        placed.select("unit_id", "reports", "cluster_id", distance.alias("distance")), output, "unit_clusters"
+    )
 
 
 @query
 def cluster_unit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home lines in four clusters by their daily latency, which sets evening congestion apart."""
-    reports, units = table_path(data_dir, "udp_latency"), table_path(data_dir, "unit_info")
+    reports, units = table_paths(data_dir, "udp_latency", "unit_info")
     return run_shape_clustering(spark, reports, units, scratch.new_folder(spark))

@@ -59,7 +59,9 @@ def _with_features(examples: DataFrame) -> DataFrame:
 
 
 @job
-def run_failure_forecast(spark: SparkSession, reports: str, output: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
+def run_failure_forecast(
+    spark: SparkSession, reports: str, output: str, first_test_day: date = FIRST_TEST_DAY
+) -> DataFrame:
     """Learn from the hours before a day; write the ``model``, its later ``predictions`` and ``errors.json``.
 
     The errors compare the model with a baseline that knows only whether the hour before failed.

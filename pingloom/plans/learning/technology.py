@@ -13,7 +13,7 @@ from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_json
 from pingloom.sources.panel import read_reports, read_unit_entries
-from pingloom.sources.tables import table_path
+from pingloom.sources.tables import table_paths
 
 # One labelled unit in this many is held out to test the model.
 HOLD_OUT_EVERY = 4
@@ -45,7 +45,9 @@ def label_lines(lines: DataFrame, model: LogisticRegressionModel, technologies:
 def _with_features(lines: DataFrame) -> DataFrame:
     base, mean, peak, jitter, loss = map(F.col, _FEATURES)
     # Distance sets the level of the delays; their ratios say more about the technology.
-    return lines.withColumn("features", feature_vector([F.coalesce(base, mean), mean - base, peak - mean, jitter - mean, loss]))
+    return lines.withColumn(
+        "features", feature_vector([F.coalesce(base, mean), mean - base, peak - mean, jitter - mean, loss])
+    )
 
 
 @job
@@ -72,7 +74,9 @@ def run_technology_classifier(spark: SparkSession, reports: str, units: str, out
     else:
         labelled = lines.withColumn("predicted", F.lit(technologies[0] if technologies else None).cast("string"))
 
-    predictions = write_dataset(labelled.select("unit_id", "technology", "split_name", "predicted"), output, "predictions")
+    predictions = write_dataset(
+        labelled.select("unit_id", "technology", "split_name", "predicted"), output, "predictions"
+    )
     accuracy = predictions.where(split == "test").agg(
         F.count("*").alias("test_units"),
         F.avg((F.col("predicted") == technology).cast("double")).alias("test_accuracy"),
@@ -85,5 +89,5 @@ def run_technology_classifier(spark: SparkSession, reports: str, units: str, out
 @query
 def classify_access_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home unit's access technology as its own measurements suggest it, beside what its profile says."""
-    reports, units = table_path(data_dir, "udp_latency"), table_path(data_dir, "unit_info")
+    reports, units = table_paths(data_dir, "udp_latency", "unit_info")
     return run_technology_classifier(spark, reports, units, scratch.new_folder(spark))

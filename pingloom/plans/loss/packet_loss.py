@@ -95,7 +95,9 @@ def run_loss_report(spark: SparkSession, downloads: str, output: str) -> DataFra
         keys_before=F.count("*"),
         keys_after=F.count_if(counted),
     )
-    report = loss.where(counted).withColumn("loss_rate", rounded_quotient(F.col("packets_lost"), F.col("packets_sent"), 3))
+    report = loss.where(counted).withColumn(
+        "loss_rate", rounded_quotient(F.col("packets_lost"), F.col("packets_sent"), 3)
+    )
     export_text(_report_lines(report, **keys), output, "loss_report")
     return report.withColumns({name: F.lit(keys[name]).cast("bigint") for name in ("keys_before", "keys_after")})
 
@@ -103,7 +105,9 @@ def run_loss_report(spark: SparkSession, downloads: str, output: str) -> DataFra
 def _report_lines(report: DataFrame, keys_before: int, keys_after: int) -> DataFrame:
     quoted = F.concat(F.lit("'"), F.regexp_replace("origin", r"['\\]", r"\\$0"), F.lit("'"))
     rate = F.col("loss_rate").cast("decimal(38,3)")
-    entry = F.format_string(_REPORT_ENTRY, shown(quoted), "packets_sent", "packets_received", "packets_lost", shown(rate))
+    entry = F.format_string(
+        _REPORT_ENTRY, shown(quoted), "packets_sent", "packets_received", "packets_lost", shown(rate)
+    )
     frame = F.stack(F.lit(2), F.lit(0), F.lit(_REPORT_HEAD % keys_before), F.lit(2), F.lit(_REPORT_FOOT % keys_after))
     lines = report.select(F.lit(1).alias("section"), entry.alias("line"))
     return lines.union(report.sparkSession.range(0, 1, 1, 1).select(frame)).orderBy("section", "line").select("line")

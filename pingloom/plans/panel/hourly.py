@@ -72,7 +72,9 @@ def count_loss_levels(hours: DataFrame) -> DataFrame:
     # There are at most 101 levels, so one task can order them.
     worst_first = Window.orderBy(F.desc("loss_percent"))
     everything = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return levels.withColumn("share_at_least", F.sum("unit_hours").over(worst_first) / F.sum("unit_hours").over(everything))
+    return levels.withColumn(
+        "share_at_least", F.sum("unit_hours").over(worst_first) / F.sum("unit_hours").over(everything)
+    )
 
 
 def local_hour(hour_start: Column) -> Column:
@@ -138,7 +140,9 @@ def line_reliability(hours: DataFrame, profiles: DataFrame) -> DataFrame:
 def worst_units(valid_reports: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
     """Each provider's units with the highest loss rate, beside the loss rate of all its units."""
     per_unit = _with_packets(valid_reports).groupBy("unit_id").agg(*_packet_sums()).where(is_observed())
-    units = per_unit.join(profiles, "unit_id", "left").select("isp", "unit_id", "sent", "lost", lost_share().alias("loss_rate"))
+    units = per_unit.join(profiles, "unit_id", "left").select(
+        "isp", "unit_id", "sent", "lost", lost_share().alias("loss_rate")
+    )
     providers = units.groupBy("isp").agg((F.sum("lost") / F.sum("sent")).alias("isp_loss_rate"))
     worst = top_per_group(units, ["isp"], [F.desc("loss_rate"), F.asc("unit_id")], places)
     return join_on(worst, providers, ["isp"], nulls_match=True).select(

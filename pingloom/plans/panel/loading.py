@@ -71,9 +71,13 @@ def profiles_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def run_report_load(spark: SparkSession, reports: str, output: str, delimiter: str = ",", header: bool = True) -> DataFrame:
+def run_report_load(
+    spark: SparkSession, reports: str, output: str, delimiter: str = ",", header: bool = True
+) -> DataFrame:
     """Write ``reports``, with invalid rows and their status in its quarantine, and count both sides per day."""
-    stored = write_split(with_status(read_reports(spark, reports, delimiter, header)), is_valid_report(), output, REPORTS)
+    stored = write_split(
+        with_status(read_reports(spark, reports, delimiter, header)), is_valid_report(), output, REPORTS
+    )
     return (
         stored.accepted.unionByName(stored.quarantine.drop("successes", "failures"), allowMissingColumns=True)
         .groupBy("status", F.col("dtime").cast("date").alias("report_day"))

@@ -62,7 +62,9 @@ def pair_neighbours(profiled: DataFrame, tile_size: int = TILE_SIZE) -> DataFram
         (a["isp"] == b["isp"]).alias("same_isp"),
         F.inline(F.array(counts)),
     )
-    return pairs.where(F.col("shared_hours") > 0).withColumn("availability", 1 - F.col("down_both") / F.col("shared_hours"))
+    return pairs.where(F.col("shared_hours") > 0).withColumn(
+        "availability", 1 - F.col("down_both") / F.col("shared_hours")
+    )
 
 
 def block_gain(profiled: DataFrame) -> DataFrame:
@@ -90,7 +92,10 @@ def block_gain(profiled: DataFrame) -> DataFrame:
         None: [wider - narrower for wider, narrower in zip(among_all, among_known)],
     }
     rows = (
-        F.struct(F.lit(same_isp).cast("boolean").alias("same_isp"), *(count.alias(name) for name, count in zip(names, counts)))
+        F.struct(
+            F.lit(same_isp).cast("boolean").alias("same_isp"),
+            *(count.alias(name) for name, count in zip(names, counts)),
+        )
         for same_isp, counts in kinds.items()
     )
     return (
@@ -115,7 +120,9 @@ def block_gain(profiled: DataFrame) -> DataFrame:
 @query
 def multihoming_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability that each two neighbouring home lines would have together."""
-    return write_dataset(pair_neighbours(profiled_hours_in(spark, data_dir)), scratch.new_folder(spark), NEIGHBOUR_PAIRS)
+    return write_dataset(
+        pair_neighbours(profiled_hours_in(spark, data_dir)), scratch.new_folder(spark), NEIGHBOUR_PAIRS
+    )
 
 
 @query

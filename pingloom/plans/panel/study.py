@@ -13,7 +13,7 @@ from pingloom.plans.panel.multihoming import NEIGHBOUR_PAIRS, pair_neighbours
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import SIDE, sides, stage, with_side
 from pingloom.sources.panel import read_reports, read_unit_entries
-from pingloom.sources.tables import table_path
+from pingloom.sources.tables import table_paths
 
 
 def provider_totals(all_hours: DataFrame, peak_hours: DataFrame) -> DataFrame:
@@ -67,5 +67,5 @@ def run_loss_study(
 @query
 def loss_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's overall and peak loss, from a run of the whole study."""
-    reports, units = table_path(data_dir, "udp_latency"), table_path(data_dir, "unit_info")
+    reports, units = table_paths(data_dir, "udp_latency", "unit_info")
     return run_loss_study(spark, reports, units, scratch.new_folder(spark))

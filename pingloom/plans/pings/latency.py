@@ -34,7 +34,9 @@ def daily_rtt(results: DataFrame, catalog: DataFrame) -> DataFrame:
     pings = with_catalog(results.where(is_type(PING) & F.col("ts").isNotNull()), catalog)
     samples = packet_samples(pings, "target", "af", utc_day(F.col("ts")).alias("utc_day"))
     aggregates = [F.count("*").alias("samples"), F.avg("rtt").alias("mean_rtt")]
-    return exact_quantiles(samples, ["target", "af", "utc_day"], "rtt", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, aggregates)
+    return exact_quantiles(
+        samples, ["target", "af", "utc_day"], "rtt", {"p10": 0.1, "p50": 0.5, "p90": 0.9}, aggregates
+    )
 
 
 def sketch_prefix_rtt(results: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def sketch_prefix_rtt(results: DataFrame) -> DataFrame:
             F.percentile_approx("rtt", list(fractions.values()), _SKETCH_ACCURACY).alias("found"),
         )
     )
-    return sketches.select("prefix", "samples", *(F.col("found")[index].alias(name) for index, name in enumerate(fractions)))
+    return sketches.select(
+        "prefix", "samples", *(F.col("found")[index].alias(name) for index, name in enumerate(fractions))
+    )
 
 
 def compare_families(results: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,7 +79,9 @@ def compare_families(results: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def find_slow_pings(results: DataFrame, least_length: int = LEAST_SERIES_LENGTH, score: float = ANOMALY_SCORE) -> DataFrame:
+def find_slow_pings(
+    results: DataFrame, least_length: int = LEAST_SERIES_LENGTH, score: float = ANOMALY_SCORE
+) -> DataFrame:
     """Pings far slower than their series' median, measured in median absolute deviations (``mad``)."""
     timed = results.where(is_type(PING) & is_valid_rtt(F.col("rtt_avg")) & all_present(*SERIES_POINT))
     pings = scratch.materialize(keep_greatest(timed, SERIES_POINT, "result_id", ["result_id", "rtt_avg"]))
@@ -88,7 +94,9 @@ def find_slow_pings(results: DataFrame, least_length: int = LEAST_SERIES_LENGTH,
     deviations = beside_pings(medians.where(F.col("length") >= least_length)).withColumn("deviation", F.abs(excess))
     norms = exact_quantiles(deviations, SERIES, "deviation", {"mad": 0.5}, [F.max("median_rtt").alias("median_rtt")])
     scored = beside_pings(norms).withColumn("score", F.try_divide(excess, F.col("mad")))
-    return scored.where(F.col("score") > score).select("result_id", *SERIES_POINT, "rtt_avg", "median_rtt", "mad", "score")
+    return scored.where(F.col("score") > score).select(
+        "result_id", *SERIES_POINT, "rtt_avg", "median_rtt", "mad", "score"
+    )
 
 
 @query

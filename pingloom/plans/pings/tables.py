@@ -12,7 +12,7 @@ from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, with_catalog
 from pingloom.sources.records import read_records
-from pingloom.sources.tables import load, table_path
+from pingloom.sources.tables import load, table_paths
 
 # The ping table's columns and their headings in the CSV export.
 CSV_HEADINGS = {
@@ -97,7 +97,9 @@ def busiest_probe(results: DataFrame) -> int | None:
 
 
 @job
-def run_ping_export(spark: SparkSession, downloads: str, catalog: str, output: str, probe_id: int | None = None) -> DataFrame:
+def run_ping_export(
+    spark: SparkSession, downloads: str, catalog: str, output: str, probe_id: int | None = None
+) -> DataFrame:
     """Write the pings of result files to ``pings.csv``, or one probe's to ``pings.PROBE.csv``."""
     records = read_records(spark, downloads, *_NEEDED, probe_id=probe_id)
     return _export(ping_table(records, read_catalog(spark, catalog), "line_id"), output, probe_id)
@@ -120,14 +122,14 @@ def _export(table: DataFrame, output: str, probe_id: int | None) -> DataFrame:
 @query
 def ping_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping in the fresh downloads, as it is exported to CSV."""
-    downloads, catalog = table_path(data_dir, "result_lines"), table_path(data_dir, "msm_catalog")
+    downloads, catalog = table_paths(data_dir, "result_lines", "msm_catalog")
     return run_ping_export(spark, downloads, catalog, scratch.new_folder(spark))
 
 
 @query
 def ping_table_for_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived pings of the probe with the most results, as they are exported to CSV."""
-    archive, catalog = table_path(data_dir, "probe_results"), table_path(data_dir, "msm_catalog")
+    archive, catalog = table_paths(data_dir, "probe_results", "msm_catalog")
     results = read_archive(spark, archive, *_NEEDED)
     probe_id = busiest_probe(results)
     if probe_id is None:

@@ -11,7 +11,8 @@ paired AS (
     WINDOW series AS (PARTITION BY msm_id, prb_id ORDER BY ts)
 ),
 responders AS (
-    SELECT result_id, hop, arg_min(addr, [hop_place, reply_place]) AS addr FROM hop_replies WHERE addr IS NOT NULL GROUP BY ALL
+    SELECT result_id, hop, arg_min(addr, [hop_place, reply_place]) AS addr
+    FROM hop_replies WHERE addr IS NOT NULL GROUP BY ALL
 )
 SELECT msm_id, prb_id, ts, previous_ts, count(*)::INT AS changed_hops, min(n.hop) AS first_hop,
     arg_min(o.addr, n.hop) AS old_addr, arg_min(n.addr, n.hop) AS new_addr

@@ -9,7 +9,15 @@ from pingloom import scratch
 from pingloom.functions.text import KEY_SEPARATOR, shown
 from pingloom.operators.sizing import spread
 from pingloom.plans.summaries.attributes import ATTRIBUTES, attribute
-from pingloom.plans.summaries.facets import ORIGIN, TARGET, TYPE_COUNTS, count_facets, long_summary, source_columns, widen
+from pingloom.plans.summaries.facets import (
+    ORIGIN,
+    TARGET,
+    TYPE_COUNTS,
+    count_facets,
+    long_summary,
+    source_columns,
+    widen,
+)
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_csv, export_json

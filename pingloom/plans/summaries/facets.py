@@ -40,7 +40,9 @@ def widen(counts: DataFrame, facets: Sequence[str]) -> DataFrame:
     """
     facet, value, results = F.col("facet"), F.col("facet_value"), F.col("results")
     keys = [column for column in counts.columns if column not in ("facet", "facet_value", "results")]
-    columns = [F.sum(F.when((facet == TYPE) & (value == name), results).otherwise(0)).alias(name) for name in TYPE_COUNTS]
+    columns = [
+        F.sum(F.when((facet == TYPE) & (value == name), results).otherwise(0)).alias(name) for name in TYPE_COUNTS
+    ]
     for name in facets:
         entries = F.sort_array(F.collect_list(F.when(facet == name, F.struct(value, results))))
         columns += [

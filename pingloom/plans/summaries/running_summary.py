@@ -11,7 +11,7 @@ from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, tally_with_catalog
 from pingloom.sources.records import parse_records, read_lines
-from pingloom.sources.tables import table_path
+from pingloom.sources.tables import table_paths
 
 # Rows of this facet name the downloaded files that the summary already includes.
 ADDED_FILE = "added_file"
@@ -65,7 +65,7 @@ def run_summary_merge(
 @query
 def merge_saved_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe's results per origin and target: those saved for the archive plus the fresh downloads."""
-    downloads, catalog, archive = (table_path(data_dir, name) for name in ("result_lines", "msm_catalog", "probe_results"))
+    downloads, catalog, archive = table_paths(data_dir, "result_lines", "msm_catalog", "probe_results")
     merged = run_summary_merge(spark, downloads, catalog, scratch.new_folder(spark), seed_archive=archive)
     saved = (F.col("total") - F.col("added")).alias("saved")
     return merged.where(F.col("facet").isin(ORIGIN, TARGET)).select(*_KEY, saved, "added", "total")

@@ -70,7 +70,9 @@ def count_address_families(sightings: DataFrame) -> DataFrame:
 def counts_by_multiplicity(summary: DataFrame) -> DataFrame:
     """Six lists in one table: each key's ``result_count`` per type, for keys with one origin and with two."""
     few_origins = summary.where(F.col("num_origins").isin(1, 2))
-    return few_origins.unpivot(F.col("num_origins").cast("int").alias("n_origins"), MAIN_TYPES, "msm_type", "result_count")
+    return few_origins.unpivot(
+        F.col("num_origins").cast("int").alias("n_origins"), MAIN_TYPES, "msm_type", "result_count"
+    )
 
 
 def multiplicity_histograms(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -111,7 +113,9 @@ def run_address_census(
     require_one_source(archive=archive, summary=summary)
     if summary is not None:
         saved = read_summary(spark, summary, "probe_id")
-        sightings = saved.select(F.col("probe_id").alias("prb_id"), F.explode_outer(F.map_keys("origins")).alias("origin"))
+        sightings = saved.select(
+            F.col("probe_id").alias("prb_id"), F.explode_outer(F.map_keys("origins")).alias("origin")
+        )
     else:
         sightings = read_archive(spark, archive, "prb_id", "origin")
     return write_dataset(count_address_families(sightings), output, "address_census")

@@ -13,7 +13,7 @@ from pingloom.registry import job, query
 from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, tally_with_catalog
-from pingloom.sources.tables import load, table_path
+from pingloom.sources.tables import load, table_paths
 
 
 def hourly_activity(results: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def run_time_distribution(
 @query
 def time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's results and active probes per hour and type."""
-    archive, catalog = table_path(data_dir, "probe_results"), table_path(data_dir, "msm_catalog")
+    archive, catalog = table_paths(data_dir, "probe_results", "msm_catalog")
     return run_time_distribution(spark, archive, catalog, scratch.new_folder(spark))
 
 

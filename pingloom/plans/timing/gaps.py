@@ -18,7 +18,7 @@ from pingloom.plans.summaries.facets import read_summary
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import read_archive
-from pingloom.sources.tables import load, require_one_source, table_path
+from pingloom.sources.tables import load, require_one_source, table_paths
 
 PERCENTILES = (10, 20, 25, 50, 75, 90)
 RANKED_GAP_S = 30
@@ -96,11 +96,11 @@ def sketch_gaps(seconds: DataFrame, percentiles: Sequence[int] = PERCENTILES) ->
     The sketch takes no weights, so gaps of zero are counted beside it and shift the ranks asked of it.
     """
     gap = F.col("ts") - F.col("previous.ts")
-    steps = F.expr(f"CAST(array({', '.join(str(step / _SKETCH_STEPS) for step in range(_SKETCH_STEPS + 1))}) AS array<double>)")
+    fractions = ", ".join(f"{step / _SKETCH_STEPS}D" for step in range(_SKETCH_STEPS + 1))
     sketch = with_previous(seconds, PER_PROBE, "ts").agg(
         F.sum(F.col("measurements") - 1).alias("zeros"),
         F.count(gap).alias("others"),
-        F.percentile_approx(gap, steps, _SKETCH_ACCURACY).alias("steps"),
+        F.percentile_approx(gap, F.expr(f"array({fractions})"), _SKETCH_ACCURACY).alias("steps"),
     )
     gaps = F.col("zeros") + F.col("others")
     beyond_zeros = gaps * F.col("pct") / 100 - F.col("zeros")
@@ -113,7 +113,9 @@ def sketch_gaps(seconds: DataFrame, percentiles: Sequence[int] = PERCENTILES) ->
 
 
 @job
-def run_gap_analysis(spark: SparkSession, output: str, archive: str | None = None, summary: str | None = None) -> DataFrame:
+def run_gap_analysis(
+    spark: SparkSession, output: str, archive: str | None = None, summary: str | None = None
+) -> DataFrame:
     """Write ``gap_cdf``, ``gap_histogram`` and ``gap_statistics`` of the time between a probe's measurements.
 
     The input is an archive, or a saved probe-timestamp summary or a glob of several.
@@ -130,7 +132,8 @@ def run_gap_analysis(spark: SparkSession, output: str, archive: str | None = Non
 
 
 def _archive_gaps(spark: SparkSession, data_dir: str, series: Sequence[str] = PER_PROBE) -> DataFrame:
-    return scratch.materialize(count_gaps(measurements_per_second(load(spark, data_dir, "probe_results"), series), series))
+    seconds = measurements_per_second(load(spark, data_dir, "probe_results"), series)
+    return scratch.materialize(count_gaps(seconds, series))
 
 
 @query
@@ -154,7 +157,7 @@ def gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def gap_statistics_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap statistics of the fresh downloads, by way of their saved probe-timestamp summary."""
-    downloads, catalog = table_path(data_dir, "result_lines"), table_path(data_dir, "msm_catalog")
+    downloads, catalog = table_paths(data_dir, "result_lines", "msm_catalog")
     output = scratch.new_folder(spark)
     run_compound_summary(spark, downloads, catalog, output, "probe_id", "timestamp")
     return run_gap_analysis(spark, output, summary=files.join(output, SUMMARY_JSON))

@@ -57,9 +57,13 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
         for uri in (uri for batch in batches for uri in batch["month"].to_pylist()):
             storage, folder = fs.FileSystem.from_uri(uri.removeprefix("file:"))
             found = [entry for entry in storage.get_file_info(fs.FileSelector(folder)) if entry.is_file]
-            yield pa.record_batch([[getattr(entry, fact) for entry in found] for fact in ("path", "size", "mtime")], columns)
+            yield pa.record_batch(
+                [[getattr(entry, fact) for entry in found] for fact in ("path", "size", "mtime")], columns
+            )
 
-    months = spark.createDataFrame([(uri,) for uri in files.glob(spark, files.join(path, _MONTH_FOLDERS))], "month string")
+    months = spark.createDataFrame(
+        [(uri,) for uri in files.glob(spark, files.join(path, _MONTH_FOLDERS))], "month string"
+    )
     return months.mapInArrow(list_files, TABLES["landed_files"])
 
 

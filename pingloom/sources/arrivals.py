@@ -4,19 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pingloom.sources.schemas import TABLES
-from pingloom.sources.tables import source_name
+from pingloom.functions.results import IDENTITY
+from pingloom.sources.records import parse_records
+from pingloom.sources.schemas import RECORD, TABLES
+from pingloom.sources.tables import is_table, source_modified_at, source_name
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of arriving result files."""
+    """The lines of arriving result files; ``fetched_at`` is when the file was written."""
     lines = _file_reader(spark, files_per_batch).text(str(path))
-    return lines.select(source_name().alias("file_name"), F.col("value").alias("line_text"))
+    return lines.select(
+        source_name().alias("file_name"), source_modified_at().alias("fetched_at"), F.col("value").alias("line_text")
+    )
 
 
 def stream_results(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of arriving Parquet files with the archive's schema."""
-    return _file_reader(spark, files_per_batch).schema(TABLES["probe_results"]).parquet(str(path))
+    """Results with the archive's columns, from a growing Parquet table or from arriving result files.
+
+    Records have no ``result_id`` of their own and get a hash of their file, identity and counts.
+    """
+    if is_table(path):
+        return _file_reader(spark, files_per_batch).schema(TABLES["probe_results"]).parquet(str(path))
+    records = parse_records(stream_lines(spark, path, files_per_batch), *RECORD)
+    return records.withColumn("result_id", F.xxhash64("file_name", *IDENTITY, "sent", "rcvd"))
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -43,5 +43,7 @@ def id_list_lines(requests: DataFrame) -> DataFrame:
 
 def requested_ids(requests: DataFrame) -> DataFrame:
     """One row per order and measurement it names, with the order's window and the ``mentions``."""
-    named = id_list_lines(requests).select("request_id", "start_time", "end_time", F.explode_outer("ids").alias("msm_id"))
+    named = id_list_lines(requests).select(
+        "request_id", "start_time", "end_time", F.explode_outer("ids").alias("msm_id")
+    )
     return named.dropna(subset="msm_id").groupBy(*named.columns).agg(F.count("*").alias("mentions"))

@@ -92,5 +92,6 @@ def _recipe(column: str) -> tuple[ObjectShape, Callable[[], Column]]:
 def _listed(owner: str, entry: ObjectShape) -> Column:
     """A record's result list if it is of the owning type; without a type, hop numbers mark a traceroute."""
     guessed_type = F.when(F.array_max("record.items.hop").isNotNull(), TRACEROUTE).otherwise(PING)
-    narrowed = f"transform(record.items, item -> if(item IS NULL, NULL, struct({', '.join(f'item.{name}' for name in entry)})))"
+    own_fields = ", ".join(f"item.{name}" for name in entry)
+    narrowed = f"transform(record.items, item -> if(item IS NULL, NULL, struct({own_fields})))"
     return F.when(F.coalesce(F.lower("record.msm_type"), guessed_type) == owner, F.expr(narrowed))

@@ -16,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where a data folder keeps several standard tables."""
+    return [table_path(data_dir, name) for name in names]
+
+
 def is_table(path: str) -> bool:
     """Whether a path names a Parquet table and not raw files."""
     return str(path).rstrip("/").endswith(".parquet")

@@ -31,13 +31,18 @@ class StreamJob(ABC):
         self.folder = str(folder)
         self.state_partitions = state_partitions
 
+    @property
+    @abstractmethod
+    def table(self) -> AppendTable | KeyedTable:
+        """Where the job's output goes."""
+
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, ready to start."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The output table as of the last finished batch."""
+        """The output as of the last finished batch."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Process a batch every ``interval`` or, without one, what has arrived so far and then stop."""

@@ -31,8 +31,8 @@ class ClosedHourLoss(StreamJob):
 
     @cached_property
     def table(self) -> AppendTable:
-        schema = "msm_id bigint, hour_start bigint, pings bigint, packets_sent bigint, packets_received bigint, loss_rate double"
-        return AppendTable(self.spark, self.path("hourly_loss"), schema)
+        counts = ", ".join(f"{name} bigint" for name in ("msm_id", "hour_start", *_SUMS))
+        return AppendTable(self.spark, self.path("hourly_loss"), f"{counts}, loss_rate double")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         if self.table.has_commit(_FINAL_COMMIT):
@@ -69,16 +69,17 @@ class ClosedHourLoss(StreamJob):
         still_open = state.withColumn("value", named_sums).select("key.*", "value.*")
         self.table.commit(_published(still_open), _FINAL_COMMIT)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 def _published(hours: DataFrame) -> DataFrame:
     rate = loss_rate("packets_sent", "packets_received").alias("loss_rate")
-    return hours.where(F.col("pings") > 0).select("msm_id", F.unix_seconds("window.start").alias("hour_start"), *_SUMS, rate)
+    return hours.where(F.col("pings") > 0).select(
+        "msm_id", F.unix_seconds("window.start").alias("hour_start"), *_SUMS, rate
+    )
 
 
 @query
 def stream_closed_hour_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's final hourly ping loss, from the pings that arrived within two days."""
-    return replay_archive(spark, data_dir, ClosedHourLoss, "result_id", "msm_id", "prb_id", "ts", "msm_type", "sent", "rcvd")
+    return replay_archive(
+        spark, data_dir, ClosedHourLoss, "result_id", "msm_id", "prb_id", "ts", "msm_type", "sent", "rcvd"
+    )

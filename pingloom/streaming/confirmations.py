@@ -55,9 +55,6 @@ class ConfirmedFailures(StreamJob):
         both = pings.unionByName(lookups, allowMissingColumns=True)
         return {"confirmed": commit_batches(both, self.table, self._match)}
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _match(self, batch: DataFrame, number: int) -> None:
         reduced = batch.groupBy(*self.table.columns, "slot").agg(
             F.min("covered_from").alias("covered_from"), F.max("covered_to").alias("covered_to")

@@ -45,7 +45,7 @@ def run_live_table(
     ranges: str | None = None,
     finish: bool = False,
 ) -> DataFrame:
-    """Update a live table from the archive's Parquet files that are new; with an interval, keep going.
+    """Update a live table from the result files, or archive files, that are new; with an interval, keep going.
 
     ``country_alerts`` also needs the table of location ``ranges``. ``finish`` declares that no more
     results will come.

@@ -4,9 +4,11 @@ Spark keeps the running sums as state and combines each batch within its tasks b
 so a busy key costs one row per task. Only the totals that a batch changed are written.
 """
 
+from abc import abstractmethod
 from functools import cached_property, partial
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,37 +26,60 @@ from pingloom.streaming.replay import replay_archive
 ALERT_SLIDE_S = 900
 
 
-class OriginHourlyLoss(StreamJob):
-    """Packets and loss per public address and hour."""
+class LiveTotals(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into a table."""
+
+    name: ClassVar[str]
+    keys: ClassVar[dict[str, str]]
+    figures: ClassVar[dict[str, str]]
+
+    @abstractmethod
+    def totals(self, stream: DataFrame) -> DataFrame:
+        """The aggregation: the ``figures`` per ``keys``."""
+
+    def withdrawn(self) -> Column:
+        """Which totals do not belong in the table."""
+        return F.lit(False)
 
     @cached_property
     def table(self) -> KeyedTable:
-        schema = "origin string, hour_start bigint, results bigint, packets_sent bigint, packets_received bigint, loss_rate double"
-        return KeyedTable(self.spark, self.path("hourly_loss"), schema, keys=["origin", "hour_start"])
+        schema = ", ".join(f"{column} {kind}" for column, kind in (self.keys | self.figures).items())
+        return KeyedTable(self.spark, self.path(self.name), schema, list(self.keys))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = (
+        upsert = partial(self.table.upsert, withdraw=self.withdrawn())
+        return {self.name: commit_batches(self.totals(stream), self.table, upsert, "update")}
+
+
+class OriginHourlyLoss(LiveTotals):
+    """Packets and loss per public address and hour."""
+
+    name = "hourly_loss"
+    keys = {"origin": "string", "hour_start": "bigint"}
+    figures = {"results": "bigint", "packets_sent": "bigint", "packets_received": "bigint", "loss_rate": "double"}
+
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return (
             stream.where(all_present("ts", "sent", "rcvd"))
             .groupBy("origin", floor_to(F.col("ts"), HOUR).alias("hour_start"))
-            .agg(F.count("*").alias("results"), F.sum("sent").alias("packets_sent"), F.sum("rcvd").alias("packets_received"))
+            .agg(
+                F.count("*").alias("results"),
+                F.sum("sent").alias("packets_sent"),
+                F.sum("rcvd").alias("packets_received"),
+            )
             .withColumn("loss_rate", loss_rate("packets_sent", "packets_received"))
         )
-        return {"totals": commit_batches(totals, self.table, self.table.upsert, "update")}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
 
-class HourlyFailureCounts(StreamJob):
+class HourlyFailureCounts(LiveTotals):
     """Measurements, judged pings and failed pings per probe and hour."""
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = "probe_key string, hour_start bigint, measurements bigint, judged bigint, failures bigint"
-        return KeyedTable(self.spark, self.path("failure_counts"), schema, keys=["probe_key", "hour_start"])
+    name = "failure_counts"
+    keys = {"probe_key": "string", "hour_start": "bigint"}
+    figures = {"measurements": "bigint", "judged": "bigint", "failures": "bigint"}
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = (
+    def totals(self, stream: DataFrame) -> DataFrame:
+        return (
             stream.where(all_present("ts"))
             .groupBy(probe_key(), floor_to(F.col("ts"), HOUR).alias("hour_start"))
             .agg(
@@ -63,32 +88,27 @@ class HourlyFailureCounts(StreamJob):
                 F.count_if(is_failed_ping()).alias("failures"),
             )
         )
-        return {"totals": commit_batches(totals, self.table, self.table.upsert, "update")}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
 
-class CountryAlerts(StreamJob):
+class CountryAlerts(LiveTotals):
     """The countries and sliding one-hour windows whose ping loss is at the failure level.
 
     An alert is withdrawn when later results bring its window's loss below that level.
     """
 
+    name = "alerts"
+    keys = {"country_code": "string", "window_start": "bigint"}
+    figures = {"pings": "bigint", "packets_sent": "bigint", "packets_lost": "bigint", "loss_rate": "double"}
+
     def __init__(self, spark: SparkSession, folder: str, ranges: DataFrame, state_partitions: int | None = None):
         super().__init__(spark, folder, state_partitions)
         self.countries = ipv4_index(latest_database(ranges), "country_code")
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = "country_code string, window_start bigint, pings bigint, packets_sent bigint, packets_lost bigint, loss_rate double"
-        return KeyedTable(self.spark, self.path("alerts"), schema, keys=["country_code", "window_start"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def totals(self, stream: DataFrame) -> DataFrame:
         pings = locate(stream.where(is_judged_ping() & all_present("ts")), self.countries, "origin", spread_by="ts")
         latest_start = floor_to(F.col("ts"), ALERT_SLIDE_S)
         starts = F.array(*(latest_start - earlier for earlier in range(0, HOUR, ALERT_SLIDE_S)))
-        windows = (
+        return (
             pings.where(all_present("country_code"))
             .withColumn("window_start", F.explode(starts))
             .groupBy("country_code", "window_start")
@@ -99,11 +119,9 @@ class CountryAlerts(StreamJob):
             )
             .withColumn("loss_rate", F.col("packets_lost") / F.col("packets_sent"))
         )
-        update = partial(self.table.upsert, withdraw=~is_failure(F.col("loss_rate")))
-        return {"windows": commit_batches(windows, self.table, update, "update")}
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def withdrawn(self) -> Column:
+        return ~is_failure(F.col("loss_rate"))
 
 
 @query

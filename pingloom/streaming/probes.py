@@ -35,9 +35,6 @@ class ProbeSessions(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"sessions": commit_batches(stream.where(all_present("prb_id", "ts")), self.table, self._merge)}
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
     def _merge(self, batch: DataFrame, number: int) -> None:
         # Results less than a gap apart always share a session, so a probe has a dozen spans a day at most.
         spans = batch.groupBy("prb_id", floor_to(F.col("ts"), SESSION_GAP_S).alias("slot")).agg(
@@ -139,4 +136,6 @@ def stream_probe_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_probe_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe's live status once the archive has streamed in."""
-    return replay_archive(spark, data_dir, ProbeStatus, "result_id", "prb_id", "ts", "origin", "msm_type", "sent", "rcvd")
+    return replay_archive(
+        spark, data_dir, ProbeStatus, "result_id", "prb_id", "ts", "origin", "msm_type", "sent", "rcvd"
+    )

@@ -17,7 +17,9 @@ DELIVERIES = 3
 _BYTES_PER_STATE_PARTITION = 2**26
 
 
-def replay(rows: DataFrame, arrival: Column, make_job: Callable[..., StreamJob], deliveries: int = DELIVERIES) -> DataFrame:
+def replay(
+    rows: DataFrame, arrival: Column, make_job: Callable[..., StreamJob], deliveries: int = DELIVERIES
+) -> DataFrame:
     """Run a new job over ``rows``, cut by the number ``arrival`` into deliveries of about equal size.
 
     The job stops after each delivery and resumes from its saved progress for the next, as it does

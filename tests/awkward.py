@@ -13,9 +13,15 @@ from ipaddress import IPv4Address
 
 from tests.made_up import DAY, HOUR, MARCH_1, b64, dns_message, dns_name, dns_question, dns_record
 
-_QUADS = ["240.1.0.0", "240.1.0.9", "240.1.255.255", "240.2.0.0", "240.002.0.1", "241.7.7.7", "0.0.0.0", "255.255.255.255"]
-_IPV6 = ["3fff::1", "3FFF:0:0:0:0:0:0:0001", "3fff:1:2:3:4:5:240.1.0.9", "::", "3fff:20::", "3fff:1::ffff", "3fff::1%eth0"]
-_NO_ADDRESS = ["", None, "n/a", "240.1.0.9 ", "240.1.0.9\n", "240.1", "256.1.0.9", "240.1.0.0009", "٢٤٠.1.0.9", "x" * 40]
+_QUADS = [
+    "240.1.0.0", "240.1.0.9", "240.1.255.255", "240.2.0.0", "240.002.0.1", "241.7.7.7", "0.0.0.0", "255.255.255.255"
+]
+_IPV6 = [
+    "3fff::1", "3FFF:0:0:0:0:0:0:0001", "3fff:1:2:3:4:5:240.1.0.9", "::", "3fff:20::", "3fff:1::ffff", "3fff::1%eth0"
+]
+_NO_ADDRESS = [
+    "", None, "n/a", "240.1.0.9 ", "240.1.0.9\n", "240.1", "256.1.0.9", "240.1.0.0009", "٢٤٠.1.0.9", "x" * 40
+]
 _ROUTERS = [f"198.18.0.{host}" for host in range(1, 9)]
 _RTTS = [0.0, 0.0005, 1.0005, 2.5, 2.675, 10.0, 10.25, 11.0, 12.125, 900.0, -1.0, None, math.nan, math.inf]
 _TYPES = ["ping"] * 10 + ["dns"] * 5 + ["traceroute"] * 4 + ["Ping", "http", "", None]
@@ -101,12 +107,18 @@ class _Maker(random.Random):
             return {"addr": self.maybe(self.choice(_ROUTERS), 0.3), "rtt": self.choice([*_RTTS[3:], 5.0, 7.5])}
 
         numbers = [self.one(*[number] * 8, number + 1, 255, None) for number in range(1, self.randint(1, 7))]
-        entries = [{"hop": number, "error": self.one(None, None, "!H"), "replies": self.some(reply, 3)} for number in numbers]
+        entries = [
+            {"hop": number, "error": self.one(None, None, "!H"), "replies": self.some(reply, 3)} for number in numbers
+        ]
         return self.maybe([self.maybe(entry, 0.03) for entry in entries])
 
     def attempt(self) -> dict:
         def answer() -> dict:
-            return {"name": self.one("id.server", "ID.Server", None), "type": self.one("TXT", "TXT", "A"), "rdata": self.one("a", "b", None)}
+            return {
+                "name": self.one("id.server", "ID.Server", None),
+                "type": self.one("TXT", "TXT", "A"),
+                "rdata": self.one("a", "b", None),
+            }
 
         result = {"abuf": self.buffer(), "answers": self.some(answer, 2), "rt": self.one(1.5, 20.0, None), "size": 80}
         return {
@@ -127,8 +139,12 @@ class _Maker(random.Random):
             dns_record(name, 5, b"\xff\xff"),
             dns_record(pointer, 15, b"\xff\x00\x04mail" + pointer),
             dns_record(pointer, 6, pointer + b"\x04root" + pointer + struct.pack(">5I", 2**32 - 2, 1, 2, 3, 4)),
-            dns_record(pointer, 16, self.one(b"\x02ab\x00\x02\xc3\xa9", b"\x01\xc3\x01\xa9", b"\x01\xff", b"\x05ab", b"")),
-            dns_record(b"\0", 41, b"\x00\x03\x00\x02n1", class_code=self.one(512, 65535), ttl=self.one(0, 0x8000, 0x1010000)),
+            dns_record(
+                pointer, 16, self.one(b"\x02ab\x00\x02\xc3\xa9", b"\x01\xc3\x01\xa9", b"\x01\xff", b"\x05ab", b"")
+            ),
+            dns_record(
+                b"\0", 41, b"\x00\x03\x00\x02n1", class_code=self.one(512, 65535), ttl=self.one(0, 0x8000, 0x1010000)
+            ),
             dns_record(pointer, 65281, b"\xde\xad"),
         ]
         questions = [dns_question(name, self.one(1, 16, 255, 99)) for _ in range(self.one(1, 1, 1, 2, 0))]
@@ -161,10 +177,17 @@ class _Maker(random.Random):
         del members[self.choice(list(members))]
         text = json.dumps(members)
         encoded = json.dumps(text)
-        whole = [text] * 20 + [f" {text}\t", encoded, json.dumps(f" {encoded} "), json.dumps(json.dumps(json.dumps(encoded)))]
-        broken = [text[:-1], text[:25], text + "x", text + text, f"[{text}]", f"{text},{text}", encoded + "x", encoded[:-1]]
+        whole = [text] * 20 + [
+            f" {text}\t", encoded, json.dumps(f" {encoded} "), json.dumps(json.dumps(json.dumps(encoded)))
+        ]
+        broken = [
+            text[:-1], text[:25], text + "x", text + text, f"[{text}]", f"{text},{text}", encoded + "x", encoded[:-1]
+        ]
         others = ["{}", "", " \t", None, "null", "17", '"words"', '""', "<html>", "{'sent': 3}"]
-        return {"file_name": self.one("a", "a", "b", f"f{self.randint(1, 99)}"), "line_text": self.choice(whole * 2 + broken + others)}
+        return {
+            "file_name": self.one("a", "a", "b", f"f{self.randint(1, 99)}"),
+            "line_text": self.choice(whole * 2 + broken + others),
+        }
 
     def catalog_row(self, msm_id: int) -> dict:
         start = MARCH_1 - self.one(4 * DAY, DAY + 1, 300, 0, -4 * DAY)
@@ -193,14 +216,18 @@ class _Maker(random.Random):
         body = "{" + ",\n".join(member() for _ in range(self.randint(0, 4))) + "}"
         return {
             "saved_at": datetime(2016, 3, self.one(1, 2)),
-            "body": self.one(*[body] * 8, f" {body}\n", body[:-1], body + body, f"[{body}]", json.dumps(body), "", None),
+            "body": self.one(
+                *[body] * 8, f" {body}\n", body[:-1], body + body, f"[{body}]", json.dumps(body), "", None
+            ),
         }
 
     def request(self) -> dict:
         def line() -> str:
             msm_id = self.randint(1, 12)
             listing = json.dumps({"measurements": self.one([msm_id, 1, 1], [msm_id, "2", 3.5, None, [4], -5], 6, [])})
-            return self.one(f"{msm_id}", f" 00{msm_id}\t", listing, listing[:-1], listing + "x", "+1", "1x", "9" * 19, "", "{}")
+            return self.one(
+                f"{msm_id}", f" 00{msm_id}\t", listing, listing[:-1], listing + "x", "+1", "1x", "9" * 19, "", "{}"
+            )
 
         start = MARCH_1 + self.one(-2 * DAY, -1, 0, 61)
         return {
@@ -239,7 +266,9 @@ class _Maker(random.Random):
         }
 
     def ipv6_range(self) -> dict:
-        bounds = ["::1", "3fff::", "3FFF::1", "3fff::2", "3fff:1::ffff", "3fff:1:3::", "3fff:1f:ffff::", "4000::", "unknown"]
+        bounds = [
+            "::1", "3fff::", "3FFF::1", "3fff::2", "3fff:1::ffff", "3fff:1:3::", "3fff:1f:ffff::", "4000::", "unknown"
+        ]
         low = self.randrange(len(bounds))
         return {
             "db_file": self.database_file(),
@@ -250,11 +279,16 @@ class _Maker(random.Random):
 
     def report(self) -> dict:
         usual = datetime(2013, 1, 1) + timedelta(hours=self.randint(-20, 50), seconds=self.one(0, 1800, 3599))
-        borders = [datetime(2011, 1, 1), datetime(2013, 12, 31, 23, 59, 59), datetime(2014, 1, 1), datetime(2013, 3, 10, 2, 30)]
+        borders = [
+            datetime(2011, 1, 1), datetime(2013, 12, 31, 23, 59, 59), datetime(2014, 1, 1), datetime(2013, 3, 10, 2, 30)
+        ]
         return {
             "unit_id": self.maybe(self.one(1, self.randint(1, 20), self.randint(1, 20)), 0.02),
             "dtime": self.choice([usual] * 60 + borders + [_EPOCH, None]),
-            **{rtt: self.maybe(self.one(0, *range(9000, 90000, 7001))) for rtt in ("rtt_avg", "rtt_min", "rtt_max", "rtt_std")},
+            **{
+                rtt: self.maybe(self.one(0, *range(9000, 90000, 7001)))
+                for rtt in ("rtt_avg", "rtt_min", "rtt_max", "rtt_std")
+            },
             "successes": self.maybe(self.one(0, 9, 71, 90, 100), 0.02),
             "failures": self.maybe(self.one(0, 0, 0, 0, 1, 10, 29, -1), 0.02),
         }

@@ -82,7 +82,9 @@ def test_daily_sketches_merge_without_counting_twice(spark):
     results = spark.range(300_000).selectExpr(
         "id AS result_id", "1L AS msm_id", "'ping' AS msm_type", f"id % 3 * {DAY} AS ts", "id % 7 AS prb_id"
     )
-    daily = sketch_daily_reach(results.withColumn("origin", F.expr("string(result_id div 2)")), read_catalog(spark, None))
+    daily = sketch_daily_reach(
+        results.withColumn("origin", F.expr("string(result_id div 2)")), read_catalog(spark, None)
+    )
     overall = estimate_reach(daily).where("period = 'all'").first()
     assert (overall["results"], overall["probes"]) == (300_000, 7)
     assert abs(overall["origins"] / 150_000 - 1) < 0.05

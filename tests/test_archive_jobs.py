@@ -49,7 +49,9 @@ def test_landing_adds_only_absent_slices_even_after_a_stop(spark, tables, tmp_pa
     expected = [(1, 1, "ping", "landed", 3, 2), (1, 29, "ping", "landed", 1, 1), (2, 1, "unknown", "skipped", 1, 0)]
     assert_same_rows(land(), expected)
     assert first_files < data_files(output, "results")
-    assert_same_rows(landing.unlanded_lines(spark, output).read().select("status").collect(), [("record",), ("corrupt",)])
+    assert_same_rows(
+        landing.unlanded_lines(spark, output).read().select("status").collect(), [("record",), ("corrupt",)]
+    )
 
 
 def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp_path, output):
@@ -86,14 +88,18 @@ def test_catalog_upsert_from_json_files(spark, tmp_path, output):
     for action in ("inserted", "replaced"):
         assert catalog.run_catalog_upsert(spark, summaries, output, f"{tmp_path}/missing").first()["action"] == action
         for source in (f"{output}/catalog", summaries):
-            assert read_catalog(spark, source).collect() == [(5, (1, "ping"), "a.example", None, None, None, 240, None, "two\nlines")]
+            assert read_catalog(spark, source).collect() == [
+                (5, (1, "ping"), "a.example", None, None, None, 240, None, "two\nlines")
+            ]
     assert spark.read.parquet(f"{output}/unreadable_summaries").select("body").collect() == [('{"6": {\n',)]
 
 
 def test_catalog_misses_become_an_id_list(spark, tables, tmp_path, output):
     data_dir = tables(probe_results=[ping(1), ping(1, msm_id=8)], msm_catalog=[measurement(1)])
     downloads = write_files(tmp_path / "in", {"day.1": [record(msm_id=9), record(msm_id=8), record(msm_id=...)]})
-    catalog.run_catalog_misses(spark, f"{data_dir}/probe_results.parquet", downloads, f"{data_dir}/msm_catalog.parquet", output)
+    catalog.run_catalog_misses(
+        spark, f"{data_dir}/probe_results.parquet", downloads, f"{data_dir}/msm_catalog.parquet", output
+    )
     assert sorted(exported_lines(output, "summaries_to_fetch")) == ["8", "9"]
 
 
@@ -105,7 +111,9 @@ def test_a_file_belongs_to_the_measurement_of_its_first_record(spark, tmp_path,
 
 def test_the_preview_limit(spark, tables, tmp_path, output):
     data_dir = tables(probe_results=[ping(None), ping(2), ping(1)])
-    assert_same_rows(inspection.first_results_per_measurement(spark, data_dir, 2).select("place", "ts").collect(), [(1, 1), (2, 2)])
+    assert_same_rows(
+        inspection.first_results_per_measurement(spark, data_dir, 2).select("place", "ts").collect(), [(1, 1), (2, 2)]
+    )
     with pytest.raises(ValueError, match="at least 1"):
         inspection.first_results_per_measurement(spark, data_dir, 0)
 

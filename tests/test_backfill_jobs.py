@@ -53,7 +53,9 @@ def test_the_third_attempt_can_still_succeed(tmp_path):
 
 
 def test_three_failures_leave_no_file(tmp_path):
-    outcome = scripted(b"<html>busy</html>", ConnectionResetError(), ShortResponse(BODY)).download(SERVICE, f"{tmp_path}/slice")
+    outcome = scripted(
+        b"<html>busy</html>", ConnectionResetError(), ShortResponse(BODY)
+    ).download(SERVICE, f"{tmp_path}/slice")
     assert outcome == ("failed", 3, None, f"Got {len(BODY)} of {len(BODY) + 12} bytes")
     assert not list(tmp_path.iterdir())
 
@@ -62,7 +64,9 @@ def test_downloads_resume_until_the_plan_is_empty(spark, ids, catalog, tmp_path,
     root = str(tmp_path / "archive")
 
     def plan():
-        return planning.run_window_plan(spark, ids, catalog, root, output, date(2016, 3, 3), start=MARCH_1 - DAY, root=root)
+        return planning.run_window_plan(
+            spark, ids, catalog, root, output, date(2016, 3, 3), start=MARCH_1 - DAY, root=root
+        )
 
     def download(work_list, broken):
         def open_url(url):
@@ -105,7 +109,10 @@ def test_every_plan_is_a_work_list_for_the_downloader(spark, ids, catalog, outpu
     planning.run_whole_span_plan(spark, ids, catalog, nothing, output, root="/r")
     assert_same_rows(
         work_list(),
-        [("/r/2016/03/2016-03-01_ping.1", span(1, MARCH_1 + 5)), ("/r/2016/03/2016-03-01_dns.2", span(2, MARCH_1, MARCH_1 + 9))],
+        [
+            ("/r/2016/03/2016-03-01_ping.1", span(1, MARCH_1 + 5)),
+            ("/r/2016/03/2016-03-01_dns.2", span(2, MARCH_1, MARCH_1 + 9)),
+        ],
     )
     planning.run_slice_plan(spark, ids, catalog, output, "/flat", start=MARCH_1 + 3660, end=MARCH_1 + 4000)
     assert ("/flat/2016-03-01-01-01_unknown.4", span(4, MARCH_1 + 3660, MARCH_1 + 4000)) in work_list()

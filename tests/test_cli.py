@@ -27,7 +27,9 @@ def test_a_query_is_shown_and_saved(spark, tables, output, capsys):
 
 def test_options_have_their_parameters_types():
     parse = cli.build_parser().parse_args
-    assert parse("lifetime_plan --catalog c --listing l --output o --today 2016-03-04".split()).today == date(2016, 3, 4)
+    assert parse(
+        "lifetime_plan --catalog c --listing l --output o --today 2016-03-04".split()
+    ).today == date(2016, 3, 4)
     assert parse("loss_study --reports r --units u --output o --peak-hours 18 19".split()).peak_hours == [18, 19]
     assert parse("ping_export --downloads d --catalog c --output o --probe-id 7".split()).probe_id == 7
 

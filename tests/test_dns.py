@@ -150,8 +150,11 @@ def test_answer_values(spark, data_dir):
 
 
 def test_query_types(spark, data_dir):
-    names = {1: "A", 2: "NS", 5: "CNAME", 6: "SOA", 12: "PTR", 15: "MX", 16: "TXT", 28: "AAAA", 48: "DNSKEY", 255: "ANY"}
-    lookups = f"SELECT line_id, file_name, msm_id, doc FROM ({sql_definition('described_records')}) WHERE msm_type = 'dns'"
+    names = {
+        1: "A", 2: "NS", 5: "CNAME", 6: "SOA", 12: "PTR", 15: "MX", 16: "TXT", 28: "AAAA", 48: "DNSKEY", 255: "ANY"
+    }
+    records = sql_definition("described_records")
+    lookups = f"SELECT line_id, file_name, msm_id, doc FROM ({records}) WHERE msm_type = 'dns'"
     expected = []
     with connect(data_dir) as database:
         for line_id, file_name, msm_id, text in database.execute(lookups).fetchall():
@@ -190,7 +193,9 @@ def test_what_is_well_formed(message, questions_complete, well_formed):
 def test_each_type_has_its_own_fields(spark, tables):
     # The keys, digests and signatures are made up for the test.
     key = bytes(range(1, 100))
-    signature = struct.pack(">HBBIIIH", 6, 8, 2, 3600, 2**32 - 1, 1456790400, 4711) + dns_name("signer.example") + b"sig"
+    signature = struct.pack(
+        ">HBBIIIH", 6, 8, 2, 3600, 2**32 - 1, 1456790400, 4711
+    ) + dns_name("signer.example") + b"sig"
     word_sum = sum(byte << 8 * (1 - place % 2) for place, byte in enumerate(b"\x01\x01\x03\x08" + key))
     cases = [
         (1, bytes([240, 0, 0, 1]), {"type_name": "A", "address": "240.0.0.1"}),
@@ -217,7 +222,11 @@ def test_each_type_has_its_own_fields(spark, tables):
             {"type_name": "DNSKEY", "key_flags": 257, "key_protocol": 3, "algorithm": 8, "public_key": b64(key)}
             | {"key_tag": (word_sum + (word_sum >> 16)) & 0xFFFF},
         ),
-        (43, b"\x12\x67\x08\x02\xab", {"type_name": "DS", "key_tag": 4711, "algorithm": 8, "digest_type": 2, "digest": "ab"}),
+        (
+            43,
+            b"\x12\x67\x08\x02\xab",
+            {"type_name": "DS", "key_tag": 4711, "algorithm": 8, "digest_type": 2, "digest": "ab"},
+        ),
         (44, b"\x04\x02\xcd", {"type_name": "SSHFP", "algorithm": 4, "digest_type": 2, "digest": "cd"}),
         (
             46,
@@ -238,7 +247,9 @@ def test_each_type_has_its_own_fields(spark, tables):
     message = dns_message([QUESTION], [dns_record(TO_QUESTION, code, data) for code, data, _ in cases], [], [opt])
     edns = {"type_name": "OPT", "edns_udp_size": 4096, "edns_version": 0, "edns_do": True}
     expected = [fields for _, _, fields in cases] + [
-        edns | {"option_no": 0, "option_code": 3, "option_name": "NSID", "option_hex": "7369746531", "server_id": "site1"},
+        edns | {
+            "option_no": 0, "option_code": 3, "option_name": "NSID", "option_hex": "7369746531", "server_id": "site1"
+        },
         edns
         | {"option_no": 1, "option_code": 8, "option_name": "CLIENT-SUBNET", "option_hex": "00011810f00102"}
         | {"client_subnet": "240.1.2.0/24", "subnet_scope": 16},
@@ -246,11 +257,15 @@ def test_each_type_has_its_own_fields(spark, tables):
     ]
     decoded = messages.dns_typed_record_fields(spark, tables(probe_results=[lookup(0, b64(message))]))
     own_fields = decoded.drop(*decoded.columns[:9], "rdata_hex").collect()
-    assert [{name: value for name, value in row.asDict().items() if value is not None} for row in own_fields] == expected
+    assert [
+        {name: value for name, value in row.asDict().items() if value is not None} for row in own_fields
+    ] == expected
 
 
 def test_malformed_buffers_are_quarantined(spark, tables, output):
-    data_dir = tables(probe_results=[lookup(0, b64(dns_message([QUESTION]))), lookup(0, "not base64"), lookup(0, b64(dns_message()))])
+    data_dir = tables(
+        probe_results=[lookup(0, b64(dns_message([QUESTION]))), lookup(0, "not base64"), lookup(0, b64(dns_message()))]
+    )
     assert messages.run_dns_sections(spark, f"{data_dir}/probe_results.parquet", output).count() == 1
     quarantine = spark.read.parquet(f"{output}/dns_sections/side=quarantine")
     assert_same_rows(quarantine.select("result_id", "buffer", "malformed").collect(), [(2, "abuf", "not base64")])
@@ -258,7 +273,9 @@ def test_malformed_buffers_are_quarantined(spark, tables, output):
 
 def test_query_type_export(spark, tables, tmp_path, output):
     reply = {"abuf": b64(dns_message([QUESTION, dns_question(TO_QUESTION, 99)]))}
-    downloads = write_files(tmp_path / "in", {"day.2": [record(msm_id=2, type=..., result=reply), record(result=reply)]})
+    downloads = write_files(
+        tmp_path / "in", {"day.2": [record(msm_id=2, type=..., result=reply), record(result=reply)]}
+    )
     catalog = f"{tables(msm_catalog=[measurement(2, 'dns')])}/msm_catalog.parquet"
     for _ in range(2):
         messages.run_query_type_export(spark, downloads, catalog, output)

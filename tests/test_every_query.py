@@ -16,7 +16,9 @@ from pingloom.sources.tables import load, table_path
 from tests.comparing import physical_plan
 
 # Totals that have rows even without input.
-ROWS_WITHOUT_INPUT = {"address_family_census": 2, "gap_statistics": 1, "gap_statistics_from_summary": 1, "summary_statistics": 3}
+ROWS_WITHOUT_INPUT = {
+    "address_family_census": 2, "gap_statistics": 1, "gap_statistics_from_summary": 1, "summary_statistics": 3
+}
 NEEDS_A_DATABASE = "geo_enrich_records"
 
 

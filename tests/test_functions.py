@@ -19,7 +19,9 @@ def evaluated(spark, kind, values, function):
 
 def test_dotted_quads(spark):
     expected = {"0.0.0.0": 0, "255.255.255.255": 2**32 - 1, "001.02.3.040": 0x01020328}
-    expected |= dict.fromkeys(["1.2.3", "1.2.3.4.5", "1.2.3.256", "1.2.3.0004", " 1.2.3.4", "1.2.3.4\n", "1.2.3.٤", "", None])
+    expected |= dict.fromkeys(
+        ["1.2.3", "1.2.3.4.5", "1.2.3.256", "1.2.3.0004", " 1.2.3.4", "1.2.3.4\n", "1.2.3.٤", "", None]
+    )
     assert evaluated(spark, "string", expected, ipv4_value) == list(expected.values())
 
 
@@ -60,9 +62,13 @@ def test_zoneless_timestamps_are_utc_even_in_a_local_clock_change(spark):
 
 
 def test_quotients_round_exactly(spark):
-    pairs = [(1, 16), (-1, 16), (1, -2000), (2, 3), (0, 5), (10**17 - 1, 2 * 10**20 // 1000), (2**62, 2**63 - 1), (1, 0)]
+    pairs = [
+        (1, 16), (-1, 16), (1, -2000), (2, 3), (0, 5), (10**17 - 1, 2 * 10**20 // 1000), (2**62, 2**63 - 1), (1, 0)
+    ]
     expected = [float((Decimal(a) / b).quantize(Decimal("0.001"), ROUND_HALF_UP)) if b else None for a, b in pairs]
-    assert evaluated(spark, "array<bigint>", map(list, pairs), lambda pair: rounded_quotient(pair[0], pair[1], 3)) == expected
+    assert evaluated(
+        spark, "array<bigint>", map(list, pairs), lambda pair: rounded_quotient(pair[0], pair[1], 3)
+    ) == expected
 
 
 def test_great_circle_reaches_the_antipode(spark):

@@ -30,7 +30,11 @@ def test_ipv6_origins_get_the_least_range_of_the_newest_database(spark, data_dir
     ranges = table_rows(data_dir, "geo_ranges6")
     for row in ranges:
         stamp = re.fullmatch(r".+\.(\d+)-(\d+)-(\d+)\.dat", row["db_file"])
-        row.update(day=stamp and or_none(date, *map(int, stamp.groups())), lo=address_hex(row["lo_addr"]), hi=address_hex(row["hi_addr"]))
+        row.update(
+            day=stamp and or_none(date, *map(int, stamp.groups())),
+            lo=address_hex(row["lo_addr"]),
+            hi=address_hex(row["hi_addr"]),
+        )
     newest = max(row["day"] for row in ranges if row["day"])
     usable = [row for row in ranges if row["day"] == newest and row["lo"] and row["hi"]]
 
@@ -38,7 +42,9 @@ def test_ipv6_origins_get_the_least_range_of_the_newest_database(spark, data_dir
     for origin, results in Counter(row["origin"] for row in table_rows(data_dir, "probe_results")).items():
         if ":" in (origin or ""):
             value = address_hex(origin)
-            matches = [(row["range_id"], row["country_code"]) for row in usable if value and row["lo"] <= value <= row["hi"]]
+            matches = [
+                (row["range_id"], row["country_code"]) for row in usable if value and row["lo"] <= value <= row["hi"]
+            ]
             expected.append((origin, value, results, *min(matches, default=(None, None))))
     assert any(row[3] is not None for row in expected)
     assert_same_rows(geo_locate_ipv6(spark, data_dir).collect(), expected)
@@ -47,7 +53,9 @@ def test_ipv6_origins_get_the_least_range_of_the_newest_database(spark, data_dir
 def test_the_later_database_wins_a_tie(spark, tables):
     ranges = [EVERYWHERE | {"db_file": f"city.2016-3-{day}.dat", "city": f"as of {day}"} for day in (1, 5, 10)]
     moments = [MARCH_1 - DAY, MARCH_1 + 2 * DAY - 1, MARCH_1 + 2 * DAY, MARCH_1 + 6 * DAY, MARCH_1 + 7 * DAY, None]
-    located = geo_nearest_snapshot(spark, tables(geo_ranges=ranges, probe_results=map(ping, moments))).orderBy("result_id")
+    located = geo_nearest_snapshot(
+        spark, tables(geo_ranges=ranges, probe_results=map(ping, moments))
+    ).orderBy("result_id")
     assert [row["city"] for row in located.collect()] == ["as of 1", "as of 1", "as of 5", "as of 5", "as of 10", None]
 
 
@@ -55,7 +63,9 @@ def test_whole_records_are_written_with_a_geo_object(spark, tables, tmp_path, ou
     place = {"db_file": "city.2016-3-1.dat", "country_code": "XA", "city": "Süd", "latitude": 1.5}
     ranges = tables(geo_ranges=[EVERYWHERE | place]) + "/geo_ranges.parquet"
     located, unlocated = record(extra={"note": "}\n"}), record(origin="241.0.0.0")
-    downloads = write_files(tmp_path / "in", {"day.1": [json.dumps(json.dumps(located, indent=1)), unlocated, "{ }", "?"]})
+    downloads = write_files(
+        tmp_path / "in", {"day.1": [json.dumps(json.dumps(located, indent=1)), unlocated, "{ }", "?"]}
+    )
     run_geo_enrichment(spark, downloads, ranges, output)
     expected = [{"geo": {}}, unlocated | {"geo": {}}, located | {"geo": {"cc": "XA", "city": "Süd", "lat": 1.5}}]
     assert sorted(exported_json(output, "located_records.json"), key=len) == expected

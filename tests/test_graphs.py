@@ -33,7 +33,9 @@ def expected_ranks(data_dir):
 
 def expected_distances(data_dir):
     links = links_of(data_dir)
-    traced = Counter(row["dst_addr"] for row in table_rows(data_dir, "probe_results") if row["msm_type"] == "traceroute")
+    traced = Counter(
+        row["dst_addr"] for row in table_rows(data_dir, "probe_results") if row["msm_type"] == "traceroute"
+    )
     goal = min((address for address in traced if address is not None), key=lambda address: (-traced[address], address))
     found, frontier = {goal: (0, None)}, {goal}
     while frontier:

@@ -33,10 +33,17 @@ def simulated_panel():
         for hour in range(72):
             down = chance.random() < (0.6 if down else fragility)
             rtt = base * (1 + jitter) * (1.8 if (hour + offset) % 24 in BUSY_HOURS[unit // 7 % 4] else 1)
-            delays = {"rtt_min": base, "rtt_avg": rtt * chance.uniform(0.97, 1.03), "rtt_max": 2 * rtt, "rtt_std": base * jitter}
+            delays = {
+                "rtt_min": base,
+                "rtt_avg": rtt * chance.uniform(0.97, 1.03),
+                "rtt_max": 2 * rtt,
+                "rtt_std": base * jitter,
+            }
             counts = {"successes": 100, "failures": 50 if down else chance.choice([0, 0, 1])}
             moment = datetime(2012, 12, 31) + timedelta(hours=hour)
-            reports.append({"unit_id": unit, "dtime": moment} | counts | {name: int(delay) for name, delay in delays.items()})
+            reports.append(
+                {"unit_id": unit, "dtime": moment} | counts | {name: int(delay) for name, delay in delays.items()}
+            )
     return {"udp_latency": reports, "unit_info": entries}
 
 
@@ -90,12 +97,18 @@ def test_forecast_without_failures_to_learn_from(spark, tables):
 def test_technology_is_recognised_in_held_out_units(spark, panel, output):
     found = run_technology_classifier(spark, *panel, output).collect()
     splits = {row["unit_id"]: row["split_name"] for row in found}
-    assert splits == {unit: "unlabelled" if unit % 41 == 0 else "train" if unit % 4 else "test" for unit in range(1, 421)}
+    assert splits == {
+        unit: "unlabelled" if unit % 41 == 0 else "train" if unit % 4 else "test" for unit in range(1, 421)
+    }
     assert {row["predicted"] for row in found} == set(TECHNOLOGIES)
     hits = [row["predicted"] == row["technology"] for row in found if row["split_name"] == "test"]
     assert numpy.mean(hits) > 0.9
     assert exported_json(output, "accuracy.json") == [
-        {"test_units": len(hits), "test_accuracy": pytest.approx(numpy.mean(hits)), "technologies": sorted(TECHNOLOGIES)}
+        {
+            "test_units": len(hits),
+            "test_accuracy": pytest.approx(numpy.mean(hits)),
+            "technologies": sorted(TECHNOLOGIES),
+        }
     ]
 
 
@@ -134,7 +147,9 @@ def test_each_unit_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
     found = cluster_unit_profiles(spark, data_dir).collect()
     assert {row["unit_id"]: row["reports"] for row in found} == {unit: len(seen) for unit, seen in rtts.items()}
     assert {row["cluster_id"] for row in found} == {0, 1, 2, 3}
-    centres = [numpy.mean([shapes[row["unit_id"]] for row in found if row["cluster_id"] == n], axis=0) for n in range(4)]
+    centres = [
+        numpy.mean([shapes[row["unit_id"]] for row in found if row["cluster_id"] == n], axis=0) for n in range(4)
+    ]
     for unit, _, cluster, distance in found:
         distances = [math.dist(shapes[unit], centre) for centre in centres]
         assert [distances[cluster], min(distances)] == pytest.approx([distance, distance], abs=1e-9)

@@ -38,7 +38,9 @@ def downloads(tmp_path):
 
 def test_loss_by_origin_keeps_origins_without_counts_and_never_overwrites(spark, downloads, output):
     packet_loss.run_loss_by_origin(spark, downloads, output, partitions=1)
-    expected = [("240.1.2.3", 16, 15, 1, 0.0625), ("240.1.9.9", 0, 0, 0, None), ("", *[None] * 4), (None, 2, 3, -1, -0.5)]
+    expected = [
+        ("240.1.2.3", 16, 15, 1, 0.0625), ("240.1.9.9", 0, 0, 0, None), ("", *[None] * 4), (None, 2, 3, -1, -0.5)
+    ]
     assert_same_rows(spark.read.parquet(output).collect(), expected)
     (written,) = data_files(output)
     with pytest.raises(AnalysisException, match="already exists"):
@@ -57,7 +59,9 @@ def test_the_text_report_counts_origins_before_and_after(spark, downloads, outpu
 
 def test_tab_separated_sums(spark, downloads, output):
     packet_loss.run_loss_by_probe(spark, downloads, output)
-    assert sorted(exported_lines(output, "loss_by_probe")) == ["10\t16\t15\t0.0625", "11\t2\t3\t-0.5", "None\t0\t0\tNone"]
+    assert sorted(exported_lines(output, "loss_by_probe")) == [
+        "10\t16\t15\t0.0625", "11\t2\t3\t-0.5", "None\t0\t0\tNone"
+    ]
     packet_loss.run_loss_by_prefix(spark, f"{downloads}/day.*", output, with_rate=False)
     assert exported_lines(output, "loss_by_prefix") == ["240.1\t16\t15"]
 
@@ -93,7 +97,9 @@ def test_ping_export(spark, tables, tmp_path, output):
     catalog = tables(msm_catalog=[measurement(1), measurement(2, target=' a,"b" ')]) + "/msm_catalog.parquet"
     pings = [record(avg=157.7606666667), record(msm_id=2, prb_id=11, type=..., sent=..., avg=-1), record(type="dns")]
     downloads = write_files(tmp_path / "in", {"day.1": pings})
-    header = "Filename,Measurement_ID,Probe_ID,Timestamp,Target,Loss_rate,Packets_sent,Packets_received,RTT_avg".split(",")
+    header = "Filename,Measurement_ID,Probe_ID,Timestamp,Target,Loss_rate,Packets_sent,Packets_received,RTT_avg".split(
+        ","
+    )
     rows = [
         ["day.1", "1", "10", str(MARCH_1), "one.example", "0.0", "3", "3", "157.761"],
         ["day.1", "2", "11", str(MARCH_1), ' a,"b" ', "None", "None", "3", "None"],
@@ -107,4 +113,6 @@ def test_ping_export(spark, tables, tmp_path, output):
 def test_one_probes_pings_from_the_archive(spark, tables, output):
     data_dir = tables(probe_results=[ping(1), ping(2, lost=5, prb_id=7, rtt_avg=1.0005)])
     run_probe_ping_export(spark, f"{data_dir}/probe_results.parquet", f"{data_dir}/no_catalog_yet", output, probe_id=7)
-    assert [row[1:] for row in exported_csv(output, "pings.7.csv")[1]] == [["1", "7", "2", "None", "0.5", "10", "5", "1.001"]]
+    assert [row[1:] for row in exported_csv(output, "pings.7.csv")[1]] == [
+        ["1", "7", "2", "None", "0.5", "10", "5", "1.001"]
+    ]

@@ -17,7 +17,9 @@ HEADER = "unit_id,dtime,target,rtt_avg,rtt_min,rtt_max,rtt_std,successes,failure
 def reports(tmp_path):
     months = {
         "2012/12": ["1,2012-12-31 23:10:00,s,1,1,1,1,90,10", "2,2012-12-31 23:20:00,s,1,1,1,1,100,0"],
-        "2013/01": ["1,2013-01-01 00:10:00,s,1,1,1,1,50,50", ",2013-01-01 00:10:00,s,1,1,1,1,1,1", "2,never,s,1,1,1,1,1,1"],
+        "2013/01": [
+            "1,2013-01-01 00:10:00,s,1,1,1,1,50,50", ",2013-01-01 00:10:00,s,1,1,1,1,1,1", "2,never,s,1,1,1,1,1,1"
+        ],
         "2013/02": ["2,2013-02-01 00:00:00,s,1,1,1,1,many,1"],
         "2014/01": ["1,2013-01-01 00:10:00,s,1,1,1,1,7,7"],
     }
@@ -32,8 +34,12 @@ def reports(tmp_path):
 def units(tmp_path):
     home = {"census_block": "b1", "utc_offset": -5}
     years = {
-        "units.2012.json": [home | {"unit_id": 1, "isp": "Old", "technology": "dsl"}, home | {"unit_id": 2, "isp": "aton"}] * 9,
-        "units.2013.json": [home | {"unit_id": 1, "isp": "Passing"}, home | {"unit_id": 1, "isp": " Aton "}, {"isp": "Nobody"}],
+        "units.2012.json": [
+            home | {"unit_id": 1, "isp": "Old", "technology": "dsl"}, home | {"unit_id": 2, "isp": "aton"}
+        ] * 9,
+        "units.2013.json": [
+            home | {"unit_id": 1, "isp": "Passing"}, home | {"unit_id": 1, "isp": " Aton "}, {"isp": "Nobody"}
+        ],
     }
     return write_files(tmp_path / "units", years) + "/units.201*.json"
 
@@ -41,12 +47,16 @@ def units(tmp_path):
 def test_reports_are_loaded_or_quarantined_once(spark, reports, output):
     for _ in range(2):
         counts = run_report_load(spark, reports, output).groupBy("status").sum("reports", "failures")
-    assert_same_rows(counts.collect(), [("loaded", 3, 60), ("no_unit", 1, None), ("bad_time", 1, None), ("bad_counts", 1, None)])
+    assert_same_rows(
+        counts.collect(), [("loaded", 3, 60), ("no_unit", 1, None), ("bad_time", 1, None), ("bad_counts", 1, None)]
+    )
     assert spark.read.parquet(f"{output}/reports/side=accepted").columns == [*HEADER.split(","), "status"]
 
 
 def test_the_last_entry_of_the_last_year_is_the_profile(spark, units, output):
-    profiles = run_profile_load(spark, units, output).select("unit_id", "info_year", "isp", "technology", "entries", "providers")
+    profiles = run_profile_load(spark, units, output).select(
+        "unit_id", "info_year", "isp", "technology", "entries", "providers"
+    )
     assert_same_rows(profiles.collect(), [(1, 2013, "aton", None, 11, 3), (2, 2012, "aton", None, 9, 1)])
     assert spark.read.parquet(f"{output}/entries_without_unit").select("isp").collect() == [("Nobody",)]
 

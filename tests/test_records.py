@@ -56,7 +56,9 @@ def test_a_mistyped_key_is_null_and_spoils_nothing(spark):
         ("s\\u0065nt", "sent", "3", 3),
     ]
     texts = [f'{{"fw": 1, "{key}": {value}, "lts": 2}}' for key, _, value, _ in cases]
-    for (_, column, value, expected), row in zip(cases, parsed(spark, texts, "fw", "sent", "origin", "rtt_avg", "af", "lts")):
+    for (_, column, value, expected), row in zip(
+        cases, parsed(spark, texts, "fw", "sent", "origin", "rtt_avg", "af", "lts")
+    ):
         assert (row["status"], row["fw"], row[column], row["lts"]) == ("record", 1, expected, 2), value
 
 
@@ -81,7 +83,9 @@ def test_any_number_of_string_encodings_is_undone(spark):
 
 
 def test_archived_results_survive_a_round_trip_through_json(spark, sample_dir):
-    results = [row for row in table_rows(sample_dir, "probe_results") if row["msm_type"] in ("ping", "dns", "traceroute")]
+    results = [
+        row for row in table_rows(sample_dir, "probe_results") if row["msm_type"] in ("ping", "dns", "traceroute")
+    ]
     plain = [json.dumps(as_json(row, RECORD)) for row in results]
     expected = [{"status": "record"} | {column: row[column] for column in RECORD} for row in results]
     assert parsed(spark, plain + [json.dumps(text) for text in plain], *RECORD) == expected * 2

@@ -19,8 +19,9 @@ from tests.made_up import DAY, HOUR, MARCH_1, arrow_table, interrupt, lookup, pi
 
 @pytest.fixture
 def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
+    """An archive table that grows file by file."""
+    (tmp_path / "results.parquet").mkdir()
+    return tmp_path / "results.parquet"
 
 
 @pytest.fixture
@@ -63,10 +64,12 @@ def test_a_job_can_keep_running(spark, inbox, output):
     (running,) = job.start(stream_results(spark, inbox), interval="100 milliseconds")
     try:
         for number in (1, 2):
-            pq.write_table(arrow_table("probe_results", [ping(0, lost=1, prb_id=None), lookup(0, prb_id=None)]), inbox / ".new")
+            pq.write_table(
+                arrow_table("probe_results", [ping(0, lost=1, prb_id=None), lookup(0, prb_id=None)]), inbox / ".new"
+            )
             (inbox / ".new").rename(inbox / f"{number}.parquet")
-            running.processAllAvailable()
-            running.processAllAvailable()
+            while not job.table.has_commit(number - 1):
+                running.processAllAvailable()
             assert job.result().collect() == [("NO_PROBE_ID", 0, 2 * number, number, number)]
     finally:
         running.stop()
@@ -84,7 +87,9 @@ def test_an_hour_is_published_once_when_nothing_on_time_can_follow(spark, delive
     last_second, limit = MARCH_1 + HOUR - 1, 2 * DAY
 
     def arrive(*pings, **options):
-        return deliver("closed_hour_loss", *(ping(ts, lost, fetched_at=fetched(at)) for ts, lost, at in pings), **options)
+        return deliver(
+            "closed_hour_loss", *(ping(ts, lost, fetched_at=fetched(at)) for ts, lost, at in pings), **options
+        )
 
     assert arrive((MARCH_1, 1, MARCH_1), (MARCH_1 + HOUR, 3, last_second + limit)) == []
     first_hour = (1, MARCH_1, 2, 20, 15, 0.25)
@@ -96,7 +101,9 @@ def test_an_hour_is_published_once_when_nothing_on_time_can_follow(spark, delive
 
 
 def test_copies_are_dropped_across_restarts(spark, deliver, output):
-    deliver("deduplicated_results", ping(0, 1, origin=None, packets=[{"rtt": 1.5}]), ping(0, 2, origin=None), ping(None))
+    deliver(
+        "deduplicated_results", ping(0, 1, origin=None, packets=[{"rtt": 1.5}]), ping(0, 2, origin=None), ping(None)
+    )
     deliver("deduplicated_results", ping(0, 3, origin=None), ping(0, 4, origin=""), ping(MARCH_1, 5, origin=None))
     stop_before_progress_is_saved(output, batch=1)
     interrupt(output, "results", "commit=1")
@@ -141,10 +148,20 @@ def test_either_side_of_a_confirmation_may_come_first(deliver):
         return sorted(row["result_id"] for row in deliver("confirmed_failures", *results))
 
     assert confirmed(ping(1000, 9, result_id=101), ping(1061, 9, result_id=102), lookup(MARCH_1)) == []
-    assert confirmed(lookup(940), lookup(1000), lookup(1100, "AAAA"), ping(MARCH_1 + 60, 9, result_id=103)) == [101, 103]
+    assert confirmed(
+        lookup(940), lookup(1000), lookup(1100, "AAAA"), ping(MARCH_1 + 60, 9, result_id=103)
+    ) == [101, 103]
 
 
-def test_each_file_is_ingested_once(spark, inbox, output):
+def test_a_live_table_can_follow_raw_result_files(spark, tmp_path, output):
+    for name, expected in (("a", (1, 3, 2, 1 / 3)), ("b", (2, 6, 4, 1 / 3))):
+        downloads = write_files(tmp_path / "downloads", {name: [record(rcvd=2), "<html>"]})
+        table = run_live_table(spark, "origin_hourly_loss", downloads, output)
+        assert_same_rows(table.collect(), [("240.1.2.3", MARCH_1, *expected)])
+
+
+def test_each_file_is_ingested_once(spark, tmp_path, output):
+    inbox = tmp_path / "downloads"
     write_files(inbox, {"a": [record(), record(), "<html>"], "b": [record(type="", timestamp=...)]})
     assert run_live_ingest(spark, inbox, output, files_per_batch=1).count() == 3
     stop_before_progress_is_saved(output, batch=1)
@@ -153,7 +170,7 @@ def test_each_file_is_ingested_once(spark, inbox, output):
     expected = [("a", "ping", 2016, 3, "ping")] * 2 + [("b", "", None, None, "unknown"), ("c", "Ping", 2016, 3, "ping")]
     assert_same_rows(stored.collect(), expected)
     assert run_live_ingest(spark, inbox, output).count() == 4
-    assert Ingest(spark, output).stored().quarantine.select("file_name", "line_text").collect() == [("a", "<html>")]
+    assert Ingest(spark, output).quarantine().collect() == [("a", "corrupt", "<html>")]
 
 
 def test_unknown_tables_and_missing_ranges_are_refused(deliver):

@@ -31,7 +31,9 @@ def test_probe_summary_is_exported_and_replaced(spark, inputs, output):
     by_key.run_probe_summary(spark, *inputs, output)
     by_key.run_probe_summary(spark, *inputs, output, probe_id=10)
     (saved,) = exported_json(output, "summary.json")
-    assert (saved["origins"], saved["targets"]) == ({"240.1.2.3": 4, "3fff:1:2:3:4:5:6:7": 1}, {"b,c": 1, "one.example": 4})
+    assert (saved["origins"], saved["targets"]) == (
+        {"240.1.2.3": 4, "3fff:1:2:3:4:5:6:7": 1}, {"b,c": 1, "one.example": 4}
+    )
     assert exported_csv(output, "summary.csv") == (
         "probe_id ping dns traceroute other num_targets targets_list num_origins origins_list".split(),
         [["10", "3", "1", "0", "1", "2", "b,c;one.example", "2", "240.1.2.3;3fff:1:2:3:4:5:6:7"]],
@@ -39,7 +41,9 @@ def test_probe_summary_is_exported_and_replaced(spark, inputs, output):
 
 
 def test_any_attribute_in_any_case(spark, inputs, output):
-    summary = by_key.run_attribute_summary(spark, *inputs, output, "LOSS_rate").select("loss_rate", "ping", "num_origins")
+    summary = by_key.run_attribute_summary(spark, *inputs, output, "LOSS_rate").select(
+        "loss_rate", "ping", "num_origins"
+    )
     assert_same_rows(summary.collect(), [(Decimal("0.333"), 2, 1), (Decimal("0.000"), 2, 2)])
     described = statistics.run_summary_statistics(spark, output, summary=f"{output}/summary.json")
     assert ("ping", 2, 4, 2.0, 2, 2) in described.collect()
@@ -67,7 +71,9 @@ def test_a_saved_probe_target_summary_gives_the_same_histograms(spark, inputs, o
     direct = statistics.run_origin_multiplicity(spark, output, *inputs).collect()
     by_key.run_compound_summary(spark, *inputs, output)
     assert len(direct) == 150
-    assert_same_rows(statistics.run_origin_multiplicity(spark, output, summary=f"{output}/summary.json").collect(), direct)
+    assert_same_rows(
+        statistics.run_origin_multiplicity(spark, output, summary=f"{output}/summary.json").collect(), direct
+    )
     pings = spark.read.parquet(f"{output}/result_counts").where("msm_type = 'ping'")
     assert_same_rows(pings.collect(), [(1, "ping", 3), (1, "ping", 0)])
 
@@ -76,7 +82,9 @@ def test_a_saved_probe_timestamp_summary_gives_the_same_gaps(spark, inputs, outp
     by_key.run_compound_summary(spark, *inputs, f"{output}/probe10", "probe_id", "timestamp", probe_id=10)
     described = run_gap_analysis(spark, output, summary=f"{output}/probe*/summary.json").first()
     assert (described["gaps"], described["p50"], described["rank_of_30"]) == (3, 30.0, pytest.approx(200 / 3))
-    assert_same_rows(spark.read.parquet(f"{output}/gap_cdf").collect(), [(0, 1, 1, 1 / 3), (30, 1, 2, 2 / 3), (60, 1, 3, 1.0)])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/gap_cdf").collect(), [(0, 1, 1, 1 / 3), (30, 1, 2, 2 / 3), (60, 1, 3, 1.0)]
+    )
     assert_same_rows(spark.read.parquet(f"{output}/gap_histogram").collect(), [(0, 1, 1), (30, 31, 1), (59, 60, 1)])
 
 
@@ -85,7 +93,9 @@ def test_downloads_are_added_to_the_saved_summary_once(spark, inputs, tmp_path,
 
     def pings_of_probe_10():
         merged = run_summary_merge(spark, *inputs, output, seed_archive=seed)
-        return merged.where("prb_id = 10 AND facet = 'type' AND facet_value = 'ping'").select("added", "total").collect()
+        return merged.where(
+            "prb_id = 10 AND facet = 'type' AND facet_value = 'ping'"
+        ).select("added", "total").collect()
 
     assert pings_of_probe_10() == [(3, 4)]
     interrupt(output, "probe_summary", "commit=1")
@@ -98,4 +108,6 @@ def test_time_distribution_of_one_probe(spark, tables, output):
     data_dir = tables(probe_results=[ping(0), ping(3599), ping(3600), ping(None), ping(0, prb_id=11)])
     run_time_distribution(spark, f"{data_dir}/probe_results.parquet", f"{data_dir}/msm_catalog.parquet", output, 10)
     _, rows = exported_csv(output, "time_distribution.csv")
-    assert rows == [["0", "ping", "2", "1", "0.5"], ["3600", "ping", "1", "1", "0.25"], ["None", "ping", "1", "1", "0.25"]]
+    assert rows == [
+        ["0", "ping", "2", "1", "0.5"], ["3600", "ping", "1", "1", "0.25"], ["None", "ping", "1", "1", "0.25"]
+    ]
