@@ -1,5 +1,9 @@
-"""Pair up the members of groups, for results that are themselves one row per pair."""
+"""Compare the members of groups two by two, for results that are themselves one row per pair."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,30 +12,38 @@ from pingloom.scratch import materialize
 
 TILE_SIZE = 256
 
+# Takes some members and two arrays of row positions, one pair per element, and returns result rows.
+Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+
 
-def tiled_pairs(members: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each two rows of a group as the structs ``a`` and ``b``, where ``a`` has the lesser ``member``.
+def compare_in_tiles(
+    members: DataFrame, group: str, member: str, compare: Comparison, schema: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Apply ``compare`` to each two rows of a group exactly once, the lesser ``member`` first.
 
-    A group is dealt into tiles of about ``tile_size`` members and every two tiles meet under a join
-    key of their own, so a large group's pairs are made by many tasks, a bounded number per key.
+    A group is dealt into tiles of about ``tile_size`` members, and every two tiles meet under a key
+    of their own. So no task ever holds more than two tiles, and a large group is shared by all tasks.
     """
+
+    def compare_tiles(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by(member)
+        first, second = np.triu_indices(meeting.num_rows, 1)
+        if meeting["low_tile"][0] != meeting["high_tile"][0]:
+            tiles = meeting["tile"].to_numpy()
+            across = tiles[first] != tiles[second]
+            first, second = first[across], second[across]
+        return compare(meeting, first, second)
+
     sized = with_group_aggregates(materialize(members), [group], member, {"size": (F.sum, F.lit(1))})
-    tiles = F.ceil(F.col("size") / tile_size).cast("int")
-    tiled = sized.select(
-        group, F.struct(*members.columns).alias("row"), tiles.alias("tiles"), salt(member, tiles).alias("own")
-    )
+    tile_count = F.ceil(F.col("size") / tile_size).cast("int")
+    meeting_key = [group, "low_tile", "high_tile"]
     # A fixed number of partitions keeps adaptive execution from judging the work by its small input.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meeting = [group, "low_tile", "high_tile"]
-    low = tiled.selectExpr(group, "row AS low", "own AS low_tile", "explode(sequence(own, tiles - 1)) AS high_tile")
-    high = tiled.selectExpr(group, "row AS high", "explode(sequence(0, own)) AS low_tile", "own AS high_tile")
-    in_order = F.col("low")[member] < F.col("high")[member]
     return (
-        low.repartition(partitions, *meeting)
-        .join(high.repartition(partitions, *meeting), meeting)
-        .where((F.col("low_tile") < F.col("high_tile")) | in_order)
-        .select(
-            F.when(in_order, F.col("low")).otherwise(F.col("high")).alias("a"),
-            F.when(in_order, F.col("high")).otherwise(F.col("low")).alias("b"),
-        )
+        sized.withColumn("tile", salt(member, tile_count))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+        .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
+        .repartition(partitions, *meeting_key)
+        .groupBy(*meeting_key)
+        .applyInArrow(compare_tiles, schema)
     )

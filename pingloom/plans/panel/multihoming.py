@@ -1,18 +1,24 @@
 """What a second line would be worth: a home with a neighbour's line too is down only when both are."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import scratch
 from pingloom.functions.clock import HOUR
-from pingloom.operators.pairs import TILE_SIZE, tiled_pairs
+from pingloom.operators.pairs import TILE_SIZE, compare_in_tiles
 from pingloom.plans.panel.hourly import is_down, is_observed, profiled_hours_in
 from pingloom.registry import query
 from pingloom.sinks.datasets import write_dataset
 
 NEIGHBOUR_PAIRS = "neighbour_pairs"
 
-_PAIR_COUNTS = ("shared_hours", "down_a", "down_b", "down_both")
+_PAIR_COUNTS = (
+    "unit_a bigint, unit_b bigint, census_block string, same_isp boolean, "
+    "shared_hours bigint, down_a bigint, down_b bigint, down_both bigint"
+)
 
 
 def _observed_in_blocks(profiled: DataFrame) -> DataFrame:
@@ -27,13 +33,12 @@ def unit_calendars(profiled: DataFrame) -> DataFrame:
     hour_no = F.floor(F.col("hour_start") / HOUR)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (hour_no % 64).cast("int"))
     unit = ["unit_id", "census_block", "isp"]
-    bit_sets = F.struct(F.bit_or(bit).alias("seen"), F.bit_or(F.when(is_down(), bit).otherwise(0)).alias("down"))
     return (
         _observed_in_blocks(profiled)
         .groupBy(*unit, F.shiftright(hour_no, 6).alias("stretch"))
-        .agg(bit_sets.alias("hours"))
+        .agg(F.bit_or(bit).alias("seen"), F.bit_or(F.when(is_down(), bit).otherwise(0)).alias("down"))
         .groupBy(*unit)
-        .agg(F.map_from_entries(F.collect_list(F.struct("stretch", "hours"))).alias("calendar"))
+        .agg(F.collect_list(F.struct("stretch", "seen", "down")).alias("calendar"))
     )
 
 
@@ -43,28 +48,29 @@ def pair_neighbours(profiled: DataFrame, tile_size: int = TILE_SIZE) -> DataFram
     Pairs are formed once, from calendars, and not once per hour. Still, the result has a row per
     pair; :func:`block_gain` answers the same question in time proportional to the reports.
     """
-    a, b = F.col("a"), F.col("b")
-
-    def compare(_: Column, hours_a: Column, hours_b: Column) -> Column:
-        kinds = (("seen", "seen"), ("down", "seen"), ("seen", "down"), ("down", "down"))
-        overlaps = (F.bit_count(hours_a[mine].bitwiseAND(hours_b[theirs])) for mine, theirs in kinds)
-        return F.struct(*(overlap.alias(name) for name, overlap in zip(_PAIR_COUNTS, overlaps)))
-
-    def add(totals: Column, stretch: Column) -> Column:
-        return F.struct(*((totals[name] + F.coalesce(stretch[name], F.lit(0))).alias(name) for name in _PAIR_COUNTS))
-
-    zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in _PAIR_COUNTS))
-    counts = F.aggregate(F.map_values(F.map_zip_with(a["calendar"], b["calendar"], compare)), zeros, add)
-    pairs = tiled_pairs(unit_calendars(profiled), "census_block", "unit_id", tile_size).select(
-        a["unit_id"].alias("unit_a"),
-        b["unit_id"].alias("unit_b"),
-        a["census_block"].alias("census_block"),
-        (a["isp"] == b["isp"]).alias("same_isp"),
-        F.inline(F.array(counts)),
-    )
-    return pairs.where(F.col("shared_hours") > 0).withColumn(
-        "availability", 1 - F.col("down_both") / F.col("shared_hours")
-    )
+
+    def count_overlaps(units: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
+        entries = units["calendar"].combine_chunks()
+        owners = entries.value_parent_indices().to_numpy()
+        stretches, *bit_sets = (entries.flatten().field(name).to_numpy() for name in ("stretch", "seen", "down"))
+        in_use, places = np.unique(stretches, return_inverse=True)
+        grids = np.zeros((2, len(in_use), units.num_rows), np.int64)
+        grids[:, places, owners] = bit_sets
+        counts = np.zeros((4, len(a)), np.int64)
+        for seen, down in zip(*grids.view(np.uint64)):
+            counts += np.bitwise_count([seen[a] & seen[b], down[a] & seen[b], seen[a] & down[b], down[a] & down[b]])
+        pairs = {
+            "unit_a": units["unit_id"].take(a),
+            "unit_b": units["unit_id"].take(b),
+            "census_block": units["census_block"].take(a),
+            "same_isp": pc.equal(units["isp"].take(a), units["isp"].take(b)),
+        }
+        return pa.table(pairs | dict(zip(("shared_hours", "down_a", "down_b", "down_both"), counts)))
+
+    calendars = unit_calendars(profiled)
+    pairs = compare_in_tiles(calendars, "census_block", "unit_id", count_overlaps, _PAIR_COUNTS, tile_size)
+    availability = 1 - F.col("down_both") / F.col("shared_hours")
+    return pairs.where(F.col("shared_hours") > 0).withColumn("availability", availability)
 
 
 def block_gain(profiled: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pingloom.plans.summaries.facets import (
     TYPE_COUNTS,
     count_facets,
     long_summary,
+    read_summary_dictionaries,
     source_columns,
     widen,
 )
@@ -101,6 +102,14 @@ def run_compound_summary(
     return summary.select(*keys, "key_text", *counts)
 
 
+@job
+def run_summary_import(spark: SparkSession, dictionaries: str, output: str, keys: Sequence[str]) -> DataFrame:
+    """Rewrite summaries that were saved as single JSON dictionaries to ``summary.json``, a line per key."""
+    summary = read_summary_dictionaries(spark, dictionaries, keys)
+    export_json(summary, output, SUMMARY_JSON)
+    return summary
+
+
 def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     return table_path(data_dir, "result_lines"), table_path(data_dir, "msm_catalog"), scratch.new_folder(spark)
 

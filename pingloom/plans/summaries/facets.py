@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.functions.results import MAIN_TYPES
-from pingloom.functions.text import LIST_SEPARATOR
+from pingloom.functions.text import LIST_SEPARATOR, NULL_TEXT
 from pingloom.plans.summaries.attributes import attribute
 from pingloom.sources.catalog import tally_with_catalog
+from pingloom.sources.tables import read_text
 
 TYPE, ORIGIN, TARGET = "type", "origin", "target"
 TYPE_COUNTS = (*MAIN_TYPES, "other")
@@ -73,9 +74,24 @@ def source_columns(attributes: Sequence[str], facets: Sequence[str]) -> list[str
 
 def read_summary(spark: SparkSession, path: str, *attributes: str) -> DataFrame:
     """A wide summary saved as JSON, or a glob of several, with those of its keys that are named."""
-    columns = [
-        *(f"{key.name} {key.sql_type}" for key in map(attribute, attributes)),
-        *(f"{name} bigint" for name in (*TYPE_COUNTS, "num_origins")),
-        *(f"{facet}s map<string, bigint>" for facet in (ORIGIN, TARGET)),
-    ]
-    return spark.read.schema(", ".join(columns)).option("mode", "FAILFAST").json(str(path))
+    return spark.read.schema(_saved_schema(attributes)).option("mode", "FAILFAST").json(str(path))
+
+
+def read_summary_dictionaries(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
+    """A wide summary from files that each hold one JSON dictionary from key text to counts.
+
+    A single attribute is read from the key text; several are read from the members named after them.
+    """
+    dictionary = F.from_json("value", f"map<string, struct<{_saved_schema(attributes)}>>", {"mode": "FAILFAST"})
+    entries = read_text(spark, path, whole_files=True).select(F.explode(dictionary)).select("key", "value.*")
+    if len(attributes) == 1:
+        only = attribute(attributes[0])
+        entries = entries.withColumn(only.name, F.nullif("key", F.lit(NULL_TEXT)).try_cast(only.sql_type))
+    counted = entries.withColumn("num_origins", F.array_size(F.map_keys("origins")))
+    return counted.drop("key").fillna(0, [*TYPE_COUNTS, "num_origins"])
+
+
+def _saved_schema(attributes: Sequence[str]) -> str:
+    keys = (f"{key.name} {key.sql_type}" for key in map(attribute, attributes))
+    counts = (f"{name} bigint" for name in (*TYPE_COUNTS, "num_origins"))
+    return ", ".join([*keys, *counts, "origins map<string, bigint>", "targets map<string, bigint>"])

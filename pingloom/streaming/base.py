@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies the session's settings as it starts. Jobs take turns at changing them for that moment.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -51,7 +54,7 @@ class StreamJob(ABC):
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writers = self.writers(stream)
-        with session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", self.path("progress", name)).trigger(**trigger).start()
                 for name, writer in writers.items()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pingloom import files, scratch
 from pingloom.functions.clock import epoch_minute
 from pingloom.operators.sizing import estimated_bytes
-from pingloom.sinks.datasets import write_parquet
 from pingloom.sources.tables import load
 from pingloom.streaming.base import StreamJob
 
@@ -32,7 +31,7 @@ def replay(
     fractions = [number / deliveries for number in range(1, deliveries)] or [1.0]
     last_arrivals = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
     delivery = sum(((arrival > last).cast("int") for last in last_arrivals), F.lit(0))
-    write_parquet(rows.withColumn("delivery", delivery), waiting, ["delivery"])
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
 
     partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION)
     job = make_job(spark, files.join(folder, "job"), state_partitions=partitions)

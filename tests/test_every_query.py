@@ -14,6 +14,7 @@ from pingloom.sources.locations import ipv4_index, latest_database, locate
 from pingloom.sources.records import parse_records
 from pingloom.sources.tables import load, table_path
 from tests.comparing import physical_plan
+from tests.concurrently import run_for_selected_queries
 
 # Totals that have rows even without input.
 ROWS_WITHOUT_INPUT = {
@@ -22,9 +23,14 @@ ROWS_WITHOUT_INPUT = {
 NEEDS_A_DATABASE = "geo_enrich_records"
 
 
+@pytest.fixture(scope="module")
+def results_without_input(request, spark, empty_dir):
+    return run_for_selected_queries(request, lambda name: registry.queries()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", [name for name in registry.queries() if name != NEEDS_A_DATABASE])
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    assert len(registry.queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_are_no_error(results_without_input, name):
+    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_entry_point_says_what_it_does():

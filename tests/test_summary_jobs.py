@@ -88,6 +88,17 @@ def test_a_saved_probe_timestamp_summary_gives_the_same_gaps(spark, inputs, outp
     assert_same_rows(spark.read.parquet(f"{output}/gap_histogram").collect(), [(0, 1, 1), (30, 31, 1), (59, 60, 1)])
 
 
+def test_summaries_saved_as_dictionaries_can_be_imported(spark, tmp_path, output):
+    counts = {"ping": 2, "dns": 0, "traceroute": 0, "origins": {"240.1.2.3": 1, "": 1}}
+    by_time = {f"7 ; {second}": counts | {"probe_id": 7, "timestamp": second} for second in (100, 130)}
+    saved = write_files(tmp_path / "saved", {"by_probe": [{"7": counts, "None": counts}], "by_time": [by_time]})
+
+    probes = by_key.run_summary_import(spark, f"{saved}/by_probe", output, ["probe_id"])
+    assert_same_rows(probes.select("probe_id", "other", "num_origins").collect(), [(7, 0, 2), (None, 0, 2)])
+    by_key.run_summary_import(spark, f"{saved}/by_time", output, ["probe_id", "timestamp"])
+    assert run_gap_analysis(spark, output, summary=f"{output}/summary.json").first()["p90"] == pytest.approx(24)
+
+
 def test_downloads_are_added_to_the_saved_summary_once(spark, inputs, tmp_path, output):
     seed = write_files(tmp_path / "archive", {"day.1": [record()]})
 
