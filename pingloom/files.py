@@ -23,10 +23,10 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
-def depth(spark: SparkSession, pattern: str) -> int:
-    """The number of slash-separated parts of a path or pattern once it is made a full URI."""
-    file_system, path = _resolve(spark, pattern)
-    return sum(1 for part in file_system.makeQualified(path).toString().split("/") if part)
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path or pattern as Spark understands it: on its default file system unless it names another."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

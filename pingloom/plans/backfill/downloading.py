@@ -10,7 +10,7 @@ from pingloom import files
 from pingloom.registry import job
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.id_lists import read_requests, requested_ids
-from pingloom.sources.service import Downloader
+from pingloom.sources.service import Downloader, Outcome
 from pingloom.sources.tables import source_modified_at, source_name
 
 DOWNLOAD_LOG = "download_log"
@@ -32,13 +32,21 @@ def download_files(work: DataFrame, downloader: Downloader, connections: int) ->
 
     def download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = list(map(downloader.download, batch["url"].to_pylist(), batch["file_path"].to_pylist()))
-            for name, kind, values in zip(outcomes[0]._fields, outcome_types, zip(*outcomes)):
-                batch = batch.append_column(name, pa.array(values, kind))
+            outcomes = list(map(downloader.download, batch["url"].to_pylist(), batch["destination"].to_pylist()))
+            for name, kind in zip(Outcome._fields, outcome_types):
+                batch = batch.append_column(name, pa.array([getattr(outcome, name) for outcome in outcomes], kind))
             yield batch
 
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in work.dtypes), _OUTCOME])
-    return work.repartition(connections, "file_path").mapInArrow(download_batches, schema)
+    located = work.withColumn("destination", _full_uri(work.sparkSession, F.col("file_path")))
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in located.dtypes), _OUTCOME])
+    return located.repartition(connections, "destination").mapInArrow(download_batches, schema)
+
+
+def _full_uri(spark: SparkSession, path: Column) -> Column:
+    """Put a path without a scheme on Spark's default file system; a task would take it for its own disk."""
+    root, current = (files.join(files.full_uri(spark, folder), "") for folder in ("/", "."))
+    absolute = F.when(path.startswith("/"), F.concat(F.lit(root), F.substr(path, F.lit(2))))
+    return absolute.when(path.rlike(r"\A[A-Za-z][\w+.-]*:/"), path).otherwise(F.concat(F.lit(current), path))
 
 
 def results_url(service: str) -> Column:
@@ -65,7 +73,7 @@ def run_download(spark: SparkSession, work_list: str, service: str, output: str,
 def run_summary_download(spark: SparkSession, ids: str, service: str, output: str, connections: int = 16) -> DataFrame:
     """Download the summary of each measurement in id lists, and gather them in ``summaries.parquet``.
 
-    That table is ready for the catalog upsert. ``output`` must be an absolute path or a URI.
+    That table is ready for the catalog upsert.
     """
     folder = files.join(output, "summaries")
     work = requested_ids(read_requests(spark, ids)).select(

@@ -42,7 +42,7 @@ class Downloader:
     one_document: bool = False
 
     def download(self, url: str, destination: str) -> Outcome:
-        """Store a response at a path or URI, unless a file is there already.
+        """Store a response at a URI, unless a file is there already.
 
         The response is streamed to a hidden file that gets its real name only once it is complete.
         Whenever a task is stopped or repeated, the destination is therefore whole or absent.

@@ -40,7 +40,8 @@ def read_text(spark: SparkSession, path: str, whole_files: bool = False) -> Data
     """The lines, or whole texts, of a file, of a folder without its subfolders, or of a glob of either."""
     # Left to itself, Spark would take subfolders named like key=value for partitions and read only those.
     texts = spark.read.text(str(path), wholetext=whole_files, recursiveFileLookup=True)
-    return texts.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) <= files.depth(spark, path) + 1)
+    depth = sum(1 for part in files.full_uri(spark, path).split("/") if part)
+    return texts.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) <= depth + 1)
 
 
 def require_one_source(**paths: str | None) -> None:

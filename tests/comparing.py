@@ -16,8 +16,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view of each standard table in the folder."""
-    connection = duckdb.connect()
+    """An in-process database with a view of each standard table in the folder. It never spills to disk."""
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"})
     for name in TABLES:
         path = Path(table_path(data_dir, name))
         if path.exists():

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -84,6 +85,14 @@ def test_downloads_resume_until_the_plan_is_empty(spark, ids, catalog, tmp_path,
     assert plan().isEmpty()
 
 
+def test_paths_mean_what_they_mean_to_spark(spark, tmp_path):
+    paths = [f"{tmp_path}/absolute", os.path.relpath(tmp_path / "relative"), (tmp_path / "uri").as_uri()]
+    work = spark.createDataFrame([(SERVICE, path) for path in paths], ["url", "file_path"])
+    log = downloading.download_files(work, Downloader(lambda _: io.BytesIO(b"")), connections=1).collect()
+    assert all(row["destination"].startswith("file:/") for row in log)
+    assert sorted(file.name for file in tmp_path.iterdir()) == ["absolute", "relative", "uri"]
+
+
 def test_lines_that_name_nothing_are_reported(spark, ids, catalog, output):
     checked = planning.run_request_check(spark, ids, catalog, output).select("msm_id", "in_catalog")
     assert_same_rows(checked.collect(), [(1, True), (2, True), (3, True), (4, False)])
