@@ -1,5 +1,6 @@
 """Small operations on paths of any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's file committer writes this marker last, after every task has finished.
@@ -13,19 +14,19 @@ def join(folder: str, *names: str) -> str:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or anything matches a pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
     """A path or pattern as Spark understands it: on its default file system unless it names another."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
@@ -34,24 +35,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the Spark application ends."""
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-
-
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new path on the same file system."""
-    file_system, old = _resolve(spark, source)
-    _, new = _resolve(spark, destination)
+    file_system, old = resolve(spark, source)
+    _, new = resolve(spark, destination)
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"Cannot move {source} to {destination}")
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

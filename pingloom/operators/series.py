@@ -50,6 +50,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, carry: Sequen
 def with_running_total(rows: DataFrame, position: str, amount: str) -> DataFrame:
     """Add ``cumulative``, the sum of ``amount`` up to each row's distinct integer position, and ``total``."""
     chunked = day_chunks(rows, position)
+    # This window has no partitions, but it sees only one row per 86,400 positions.
     by_chunk = Window.orderBy(CHUNK)
     offset = F.sum(amount).over(_so_far(by_chunk)) - F.col(amount)
     total = F.sum(amount).over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

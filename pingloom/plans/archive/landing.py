@@ -9,6 +9,7 @@ from pingloom.functions.results import all_present
 from pingloom.operators.joins import lookup
 from pingloom.registry import job, query
 from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import SLICE, landed_slices, read_listing
 from pingloom.sources.catalog import filed_type, read_catalog
 from pingloom.sources.records import parse_lines, read_lines
@@ -46,40 +47,45 @@ def plan_slices(records: DataFrame, catalog: DataFrame, listing: DataFrame) -> D
     )
 
 
-@job
-def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str, output: str) -> DataFrame:
-    """Add to ``results`` the slices that neither the archive's listing nor the output has yet.
+def land_slices(records: DataFrame, slices: DataFrame, table: AppendTable) -> DataFrame:
+    """Commit the records of the planned slices that the table lacks, and count what it then holds of each.
 
     All new slices arrive in one commit, so a slice is either whole or absent, and a rerun after a
     stop lands exactly what is still absent.
     """
-    lines = scratch.materialize(
-        parse_lines(read_lines(spark, downloads), "msm_id", "ts", "record_text").select(
-            "line_id",
-            "file_name",
-            "status",
-            "msm_id",
-            utc_day(F.col("ts")).alias("slice_day"),
-            F.coalesce("record_text", "line_text").alias("line_text"),
-        )
-    )
-    unlanded_lines(spark, output).commit_missing(lines.where(~all_present(*SLICE)))
-
-    records = lines.where(all_present(*SLICE)).withColumnRenamed("line_text", "record_text")
-    slices = scratch.materialize(plan_slices(records, read_catalog(spark, catalog), read_listing(spark, listing)))
-    table = landed_results(spark, output)
 
     def stored() -> DataFrame:
         return table.read_days_of(slices, "slice_day").groupBy(*SLICE).agg(F.count("*").alias("stored"))
 
     absent = slices.where(F.col("action") == "landed").join(stored(), list(SLICE), "left_anti")
     arriving = lookup(records, absent, SLICE, spread_by="line_id", how="inner")
-    table.commit(
-        arriving.hint("rebalance", "slice_day", "msm_type").sortWithinPartitions(*_FOLDERS, "msm_type", "msm_id")
-    )
+    balanced = arriving.hint("rebalance", "slice_day", "msm_type")
+    table.commit(balanced.sortWithinPartitions(*_FOLDERS, "msm_type", "msm_id"))
     return slices.join(stored(), list(SLICE), "left").fillna(0, "stored")
 
 
+@job
+def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str, output: str) -> DataFrame:
+    """Add to ``results`` the slices that neither the archive's listing nor the output has yet.
+
+    Lines that belong to no slice go to ``quarantine``.
+    """
+    parsed = parse_lines(read_lines(spark, downloads), "msm_id", "ts", "record_text").select(
+        "line_id",
+        "file_name",
+        "status",
+        "msm_id",
+        utc_day(F.col("ts")).alias("slice_day"),
+        F.coalesce("record_text", "line_text").alias("line_text"),
+    )
+    with scratch.working_folder(spark) as working:
+        lines = write_dataset(parsed, working, "lines")
+        unlanded_lines(spark, output).commit_missing(lines.where(~all_present(*SLICE)))
+        records = lines.where(all_present(*SLICE)).withColumnRenamed("line_text", "record_text")
+        slices = scratch.materialize(plan_slices(records, read_catalog(spark, catalog), read_listing(spark, listing)))
+        return land_slices(records, slices, landed_results(spark, output))
+
+
 @query
 def land_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement day in the fresh downloads, whether it was landed, and how many records were stored."""

@@ -8,6 +8,7 @@ from pingloom.functions.clock import partition_day
 from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
 from pingloom.registry import job, query
 from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import merged_archive
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
@@ -57,24 +58,27 @@ def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_arc
     together, so a stopped merge leaves the archive as it was.
     """
     table = merged_archive(spark, files.join(output, MERGED_ARCHIVE))
-    day = partition_day(F.col("ts"))
-    records, lines = scratch.materialize_and_measure(
-        read_records(spark, downloads, *RECORD).withColumn("day", day), first_id=F.zeroifnull(F.min("line_id"))
-    )
-    if seed_archive is not None and not table.commits():
-        everything = stored = read_table(spark, seed_archive, "probe_results")
-    else:
-        everything, stored = table.read(), table.read_days_of(records, "day")
-    last_id = everything.agg(F.zeroifnull(F.max("result_id"))).first()[0]
-
-    identified = all_present(*SERIES_POINT)
-    arrivals = stored.unionByName(records.withColumnRenamed("line_id", "result_id"), allowMissingColumns=True)
-    unidentified_results(spark, output).commit_missing(arrivals.where(~identified))
-    merged = merge_results(stored.where(identified), records.where(identified), last_id + 1 - lines["first_id"])
-    table.commit(merged.withColumn("day", day).hint("rebalance", "day"))
+    day, identified = partition_day(F.col("ts")), all_present(*SERIES_POINT)
+    with scratch.working_folder(spark) as working:
+        records = write_dataset(read_records(spark, downloads, *RECORD).withColumn("day", day), working, "records")
+        if seed_archive is not None and not table.commits():
+            everything = stored = read_table(spark, seed_archive, "probe_results")
+        else:
+            everything, stored = table.read(), table.read_days_of(records, "day")
+
+        arrivals = stored.unionByName(records.withColumnRenamed("line_id", "result_id"), allowMissingColumns=True)
+        unidentified_results(spark, output).commit_missing(arrivals.where(~identified))
+        merged = merge_results(stored.where(identified), records.where(identified), _id_offset(everything, records))
+        table.commit(merged.withColumn("day", day).hint("rebalance", "day"))
     return table.read()
 
 
+def _id_offset(archive: DataFrame, records: DataFrame) -> int:
+    """What to add to line ids so that they continue the archive's result ids."""
+    ids = archive.select("result_id").unionByName(records.select("line_id"), allowMissingColumns=True)
+    return ids.agg(F.zeroifnull(F.max("result_id")) + 1 - F.zeroifnull(F.min("line_id"))).first()[0]
+
+
 @query
 def merge_downloads_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of the archive and the fresh downloads once, with the copy that won and why."""

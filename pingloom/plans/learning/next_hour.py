@@ -20,26 +20,30 @@ from pingloom.sources.tables import table_path
 
 FIRST_TEST_DAY = date(2013, 1, 2)
 
-_FEATURES = ("previous_failed", "previous_loss", "failed_twice", "past_failure_odds")
-# A unit's failure share starts out as if it had failed once in this many hours.
+_FEATURES = ("previous_failed", "warning_loss", "onset_rate")
+# A unit's record starts out as if it had begun to fail once in this many good hours.
 _PRIOR_HOURS = 48
 
 
 def hourly_examples(hours: DataFrame) -> DataFrame:
-    """The observed hours that follow an observed hour, each with features of its unit's earlier hours only."""
+    """The observed hours that follow an observed hour, each with features of its unit's earlier hours only.
+
+    Whether an outage goes on has little to do with what starts one. So the signs of trouble, loss
+    below the failure level and how often the line went down before, count only after a good hour.
+    """
     in_order = Window.partitionBy("unit_id").orderBy("hour_start")
     past = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    failures = F.count_if("failed").over(past) + 1
+    was_good = ~F.col("previous_failed")
+    onsets, chances = F.count_if(was_good & F.col("failed")).over(past), F.count_if(was_good).over(past)
     described = (
         hours.where(is_observed())
         .withColumn("failed", is_down())
+        .withColumn("previous_failed", F.lag("failed").over(in_order))
         .withColumns(
             {
                 "previous_hour": F.lag("hour_start").over(in_order),
-                "previous_failed": F.lag("failed").over(in_order),
-                "previous_loss": F.sqrt(F.lag("loss_rate").over(in_order)),
-                "failed_twice": F.lag("failed").over(in_order) & F.lag("failed", 2).over(in_order),
-                "past_failure_odds": F.log(failures / (F.count("*").over(past) + _PRIOR_HOURS - failures)),
+                "warning_loss": F.when(was_good, F.sqrt(F.lag("loss_rate").over(in_order))),
+                "onset_rate": F.when(was_good, F.log((onsets + 1) / (chances + _PRIOR_HOURS))),
             }
         )
     )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,10 +26,23 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """A fresh shared folder that lasts as long as the Spark application."""
     folder = files.join(shared_folder(spark), f"pingloom-{uuid.uuid4().hex}")
-    files.make_transient_folder(spark, folder)
+    file_system, path = files.resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh shared folder that is removed again after a ``with`` block, for bulky data that only a job needs."""
+    folder = new_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared table and return a scan of it.
 
@@ -39,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and compute whole-table aggregates in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

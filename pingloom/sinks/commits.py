@@ -124,9 +124,9 @@ class KeyedTable:
         return self._newest(self._history(before)).select(*self.columns)
 
     def _history(self, before: int | None) -> DataFrame:
-        commits = self._log.commits(before)
-        snapshot = max((number for number in commits if number % self.snapshot_every == 0), default=0)
-        return self._log.read_commits([number for number in commits if number >= snapshot])
+        last = max(self._log.commits(), default=-1) if before is None else before - 1
+        snapshot = max(last - last % self.snapshot_every, 0)
+        return self._log.read_commits(range(snapshot, last + 1))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [column for column in self._log.columns if column not in self.keys]

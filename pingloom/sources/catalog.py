@@ -1,5 +1,7 @@
 """The catalog of measurements, and the saved JSON dictionaries of summaries that feed it."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def read_catalog(spark: SparkSession, path: str | None) -> DataFrame:
     A catalog that does not exist yet is empty.
     """
     if path is None or not files.exists(spark, path):
+        logging.getLogger(__name__).warning("No catalog at %s; going on with an empty one", path)
         return no_rows(spark, TABLES["msm_catalog"])
     maintained = catalog_table(spark, path)
     if maintained.exists():

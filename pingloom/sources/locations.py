@@ -19,7 +19,10 @@ def database_date() -> Column:
 
 
 def databases(ranges: DataFrame) -> dict[date, list[str]]:
-    """The names of each database's files, by ascending date. Files of the same date form one database."""
+    """The names of each database's files, by ascending date. Files of the same date form one database.
+
+    Only these file names leave the cluster, however many ranges there are.
+    """
     dated = ranges.select("db_file").distinct().groupBy(database_date().alias("db_date"))
     named = dated.agg(F.collect_list(F.when(database_date().isNotNull(), F.col("db_file"))))
     return dict(sorted((day, names) for day, names in named.collect() if names))

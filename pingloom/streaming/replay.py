@@ -25,20 +25,19 @@ def replay(
     when a scheduler starts it. Rows of equal ``arrival`` come together.
     """
     spark = rows.sparkSession
-    folder = scratch.new_folder(spark)
-    waiting, inbox = files.join(folder, "waiting"), files.join(folder, "inbox")
-
     fractions = [number / deliveries for number in range(1, deliveries)] or [1.0]
     last_arrivals = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
     delivery = sum(((arrival > last).cast("int") for last in last_arrivals), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
 
     partitions = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION)
-    job = make_job(spark, files.join(folder, "job"), state_partitions=partitions)
-    for number in range(deliveries):
-        if files.exists(spark, delivered := files.join(waiting, f"delivery={number}")):
-            files.move(spark, delivered, files.join(inbox, str(number)))
-            job.run(spark.readStream.schema(rows.schema).parquet(files.join(inbox, "*")))
+    job = make_job(spark, scratch.new_folder(spark), state_partitions=partitions)
+    with scratch.working_folder(spark) as working:
+        waiting, inbox = files.join(working, "waiting"), files.join(working, "inbox")
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        for number in range(deliveries):
+            if files.exists(spark, delivered := files.join(waiting, f"delivery={number}")):
+                files.move(spark, delivered, files.join(inbox, str(number)))
+                job.run(spark.readStream.schema(rows.schema).parquet(files.join(inbox, "*")))
     job.finish()
     return job.result()
 

@@ -14,11 +14,11 @@ from tests.made_up import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task, in a time zone far from UTC, on which no result may depend."""
     session = build_session(
         "pingloom-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pingloom import scratch
@@ -37,6 +38,22 @@ def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_rows(spark, output):
+    def die_once(batches):
+        yield next(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+        yield from batches
+
+    flaky = spark.range(0, 60_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    stored, measured = scratch.materialize_and_measure(flaky, rows=F.count("*"))
+    table = AppendTable(spark, output, "id bigint")
+    table.commit(flaky)
+    assert measured == {"rows": 60_000}
+    for written in (stored, table.read()):
+        assert written.agg(F.count("*"), F.count_distinct("id")).first() == (60_000, 60_000)
+
+
 def test_a_stage_is_reused_only_if_it_finished(spark, rows, output):
     stage(spark, output, "numbers", lambda: rows(("first", 1)))
     assert_same_rows(stage(spark, output, "numbers", pytest.fail).collect(), [("first", 1)])
