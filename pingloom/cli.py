@@ -1,9 +1,10 @@
-"""The command line. Each job's options are the parameters of its function."""
+"""The command line. The options of a job or query are the parameters of its function."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
@@ -27,29 +28,29 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, and the command ``query``."""
     parser = argparse.ArgumentParser(prog="pingloom", description="Spark jobs for Internet measurement results.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in registry.jobs().items():
-        command = _add_command(commands, name, function, rows_to_show=0)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
+    for name, job in registry.jobs().items():
+        _add_command(commands, name, job, rows_to_show=0).set_defaults(run=job)
 
-    command = _add_command(commands, "query", _run_query, rows_to_show=20)
-    command.add_argument("name", choices=list(registry.queries()), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--data-dir", required=True, help="the folder of the standard tables")
-    command.add_argument("--output", help="a folder in which to save the result as a Parquet dataset")
+    about = "Run a query over a folder of the standard tables."
+    queries = commands.add_parser("query", help=about, description=about).add_subparsers(required=True, metavar="NAME")
+    for name, query in registry.queries().items():
+        command = _add_command(queries, name, query, rows_to_show=20)
+        command.add_argument("--output", help="a folder in which to save the result as a Parquet dataset")
+        command.set_defaults(run=partial(_run_query, query))
     return parser
 
 
-def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
-    """Run a query over a folder of the standard tables."""
-    result = registry.queries()[name](spark, data_dir)
-    return write_dataset(result, output, name) if output else result
+def _run_query(query: Callable, spark: SparkSession, output: str | None, **options: Any) -> DataFrame:
+    result = query(spark, **options)
+    return write_dataset(result, output, query.__name__) if output else result
 
 
 def _add_command(commands, name: str, function: Callable, rows_to_show: int) -> argparse.ArgumentParser:
     description = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
     command.add_argument("--show", type=int, default=rows_to_show, metavar="ROWS", help="print this many result rows")
-    command.set_defaults(run=function)
     return command
 
 

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingloom import files, scratch
+from pingloom import scratch
 from pingloom.functions.strict_json import parse_dictionary
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_text
 from pingloom.sources.archive import read_archive
-from pingloom.sources.catalog import catalog_table, newest_summaries, read_catalog, read_summary_files
+from pingloom.sources.catalog import newest_summaries, read_catalog, read_summary_files
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import MEASUREMENT_SUMMARY
-from pingloom.sources.tables import table_paths
-
-CATALOG = "catalog"
+from pingloom.sources.tables import maintained_table, table_path, table_paths
 
 
 def upsert_summaries(catalog: DataFrame, summary_files: DataFrame) -> DataFrame:
@@ -50,11 +48,11 @@ def uncatalogued_measurements(archived: DataFrame, downloaded: DataFrame, catalo
 
 @job
 def run_catalog_upsert(spark: SparkSession, summaries: str, output: str, seed_catalog: str | None = None) -> DataFrame:
-    """Merge saved summaries into ``catalog``, which starts out as ``seed_catalog`` or empty.
+    """Merge saved summaries into ``msm_catalog.parquet``, which starts out as ``seed_catalog`` or empty.
 
     Files whose body is not one JSON object are listed in ``unreadable_summaries``.
     """
-    table = catalog_table(spark, files.join(output, CATALOG))
+    table = maintained_table(spark, table_path(output, "msm_catalog"), "msm_catalog")
     current = table.read() if seed_catalog is None or table.commits() else read_catalog(spark, seed_catalog)
     saved = read_summary_files(spark, summaries)
     write_dataset(saved.where(parse_dictionary("body").isNull()), output, "unreadable_summaries")

@@ -9,12 +9,9 @@ from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
 from pingloom.registry import job, query
 from pingloom.sinks.commits import AppendTable
 from pingloom.sinks.datasets import write_dataset
-from pingloom.sources.archive import merged_archive
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
-from pingloom.sources.tables import read_table, table_paths
-
-MERGED_ARCHIVE = "archive"
+from pingloom.sources.tables import maintained_table, read_table, table_path, table_paths
 
 _CONTENT = ("file_name", "fetched_at", *(column for column in RECORD if column not in IDENTITY))
 
@@ -52,12 +49,12 @@ def unidentified_results(spark: SparkSession, output: str) -> AppendTable:
 
 @job
 def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_archive: str | None = None) -> DataFrame:
-    """Merge downloads into ``archive``, whose first merge also takes in the table ``seed_archive``.
+    """Merge downloads into ``probe_results.parquet``; the first merge also takes in ``seed_archive``.
 
     Later merges rewrite only the days that the downloads touch. The new days become visible
     together, so a stopped merge leaves the archive as it was.
     """
-    table = merged_archive(spark, files.join(output, MERGED_ARCHIVE))
+    table = maintained_table(spark, table_path(output, "probe_results"), "probe_results")
     day, identified = partition_day(F.col("ts")), all_present(*SERIES_POINT)
     with scratch.working_folder(spark) as working:
         records = write_dataset(read_records(spark, downloads, *RECORD).withColumn("day", day), working, "records")

@@ -6,6 +6,7 @@ commits are never changed. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,11 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self.columns = StructType.fromDDL(schema).names
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return StructType.fromDDL(self.schema).names
 
     def exists(self) -> bool:
         """Whether a commit has ever been started."""

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
-from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
 from pingloom.sources.tables import is_table, read_table
@@ -21,21 +20,14 @@ _MONTH_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]"
 _SLICE_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:-[0-9]{2}-[0-9]{2})?_[a-z]+\.([0-9]+)\z"
 
 
-def merged_archive(spark: SparkSession, path: str) -> VersionedTable:
-    """The archive as the merge job maintains it: one row per result, replaced day by day."""
-    schema = f"{TABLES['probe_results']}, action string, winner_id bigint, copies bigint, day date"
-    return VersionedTable(spark, str(path), schema, partition_by=["day"])
-
-
 def read_archive(spark: SparkSession, path: str, *columns: str, probe_id: int | None = None) -> DataFrame:
     """``result_id``, ``file_name`` and the named (or all) columns of all results, or of one probe's.
 
-    The path is an archive table, a merged archive, or a folder or glob of result files.
+    The path is an archive table, or a folder or glob of result files.
     """
     columns = columns or tuple(RECORD)
-    merged = merged_archive(spark, path)
-    if merged.exists() or is_table(path):
-        results = merged.read() if merged.exists() else read_table(spark, path, "probe_results")
+    if is_table(path):
+        results = read_table(spark, path, "probe_results")
         if probe_id is not None:
             results = results.where(F.col("prb_id") == probe_id)
     else:

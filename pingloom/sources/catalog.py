@@ -12,29 +12,20 @@ from pingloom.operators.joins import lookup
 from pingloom.operators.ranking import keep_greatest
 from pingloom.operators.sizing import fits_broadcast
 from pingloom.session import no_rows
-from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.schemas import MEASUREMENT_SUMMARY, TABLES
 from pingloom.sources.tables import is_table, read_table, read_text, source_modified_at, source_path
 
 UNKNOWN_TYPE = "unknown"
 
 
-def catalog_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The catalog as the upsert job maintains it."""
-    return VersionedTable(spark, str(path), TABLES["msm_catalog"])
-
-
 def read_catalog(spark: SparkSession, path: str | None) -> DataFrame:
-    """One row per measurement, from a table, a maintained catalog or JSON dictionaries of summaries.
+    """One row per measurement, from a table or from JSON dictionaries of summaries.
 
     A catalog that does not exist yet is empty.
     """
     if path is None or not files.exists(spark, path):
         logging.getLogger(__name__).warning("No catalog at %s; going on with an empty one", path)
         return no_rows(spark, TABLES["msm_catalog"])
-    maintained = catalog_table(spark, path)
-    if maintained.exists():
-        return maintained.read()
     if is_table(path):
         return read_table(spark, path, "msm_catalog")
     return newest_summaries(read_summary_files(spark, path)).drop("file_id")

@@ -1,15 +1,23 @@
 """The standard Parquet tables.
 
-A data folder holds each as ``NAME.parquet``. Readers of raw files also accept such a table: a path
-that ends in ``.parquet`` is read as one.
+A data folder holds each as ``NAME.parquet``: a file, a folder of files or, for the archive and the
+catalog, the folder of commits that the merge and upsert jobs maintain. Readers of raw files also
+accept such a table: a path that ends in ``.parquet`` is read as one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
+from pingloom.sinks.commits import VersionedTable
 from pingloom.sources.schemas import TABLES
 
+# The tables that jobs maintain: the columns they add for their own use, and those to partition by.
+_MAINTAINED = {
+    "probe_results": ({"action": "string", "winner_id": "bigint", "copies": "bigint", "day": "date"}, ["day"]),
+    "msm_catalog": ({}, []),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a standard table."""
@@ -26,8 +34,17 @@ def is_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def maintained_table(spark: SparkSession, path: str, name: str) -> VersionedTable:
+    """The archive, replaced day by day, or the catalog, replaced whole, as a table of commits."""
+    added, partition_by = _MAINTAINED[name]
+    schema = ", ".join([TABLES[name], *(f"{column} {kind}" for column, kind in added.items())])
+    return VersionedTable(spark, str(path), schema, partition_by)
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan Parquet files with the schema of a standard table."""
+    """Scan a standard table."""
+    if name in _MAINTAINED and (maintained := maintained_table(spark, path, name)).exists():
+        return maintained.read().drop(*_MAINTAINED[name][0])
     return spark.read.schema(TABLES[name]).parquet(str(path))
 
 

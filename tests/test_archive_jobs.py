@@ -66,17 +66,19 @@ def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp
     )
 
     def archive():
-        return read_archive(spark, f"{output}/archive").collect()
+        return read_archive(spark, f"{output}/probe_results.parquet").collect()
 
     once = archive()
     merging.run_archive_merge(spark, downloads, output, seed)
     assert_same_rows(archive(), once)
-    assert [folder.name for folder in Path(output, "archive", "commit=1").glob("day=*")] == ["day=2016-03-01"]
+    assert [
+        folder.name for folder in Path(output, "probe_results.parquet", "commit=1").glob("day=*")
+    ] == ["day=2016-03-01"]
     assert merging.unidentified_results(spark, output).read().count() == 2
 
     later = write_files(tmp_path / "later", {"day.1": [record(prb_id=11)]})
     merging.run_archive_merge(spark, later, output)
-    interrupt(output, "archive", "commit=2")
+    interrupt(output, "probe_results.parquet", "commit=2")
     assert_same_rows(archive(), once)
     assert sorted(row["result_id"] for row in merging.run_archive_merge(spark, later, output).collect()) == [2, 3, 7, 8]
 
@@ -87,13 +89,22 @@ def test_catalog_upsert_from_json_files(spark, tmp_path, output):
     summaries = write_files(tmp_path / "summaries", files)
     for action in ("inserted", "replaced"):
         assert catalog.run_catalog_upsert(spark, summaries, output, f"{tmp_path}/missing").first()["action"] == action
-        for source in (f"{output}/catalog", summaries):
+        for source in (f"{output}/msm_catalog.parquet", summaries):
             assert read_catalog(spark, source).collect() == [
                 (5, (1, "ping"), "a.example", None, None, None, 240, None, "two\nlines")
             ]
     assert spark.read.parquet(f"{output}/unreadable_summaries").select("body").collect() == [('{"6": {\n',)]
 
 
+def test_queries_run_on_the_folder_that_the_jobs_maintain(spark, tmp_path, output):
+    merging.run_archive_merge(spark, write_files(tmp_path / "in", {"day.1": [record(fw=4670)] * 2}), output)
+    catalog.run_catalog_upsert(
+        spark, write_files(tmp_path / "saved", {"a": [{"1": {"type": {"name": "dns"}}}]}), output
+    )
+    audit = inspection.result_quality_audit(spark, output).select("fw", "results", "surplus_copies", "type_mismatch")
+    assert audit.collect() == [(4670, 1, 0, 1)]
+
+
 def test_catalog_misses_become_an_id_list(spark, tables, tmp_path, output):
     data_dir = tables(probe_results=[ping(1), ping(1, msm_id=8)], msm_catalog=[measurement(1)])
     downloads = write_files(tmp_path / "in", {"day.1": [record(msm_id=9), record(msm_id=8), record(msm_id=...)]})

@@ -32,6 +32,7 @@ def test_options_have_their_parameters_types():
     ).today == date(2016, 3, 4)
     assert parse("loss_study --reports r --units u --output o --peak-hours 18 19".split()).peak_hours == [18, 19]
     assert parse("ping_export --downloads d --catalog c --output o --probe-id 7".split()).probe_id == 7
+    assert parse("query first_results_per_measurement --data-dir d --limit 2".split()).limit == 2
 
 
 @pytest.mark.parametrize("command", [[], ["query"], *([name] for name in registry.jobs())], ids=" ".join)
