@@ -13,6 +13,8 @@ from pingloom.sources.records import read_records
 from pingloom.sources.schemas import RECORD, TABLES
 from pingloom.sources.tables import maintained_table, read_table, table_path, table_paths
 
+# A task writes a file for each day it meets. With more days than this, rows are first regrouped by day.
+_DAYS_PER_TASK = 16
 _CONTENT = ("file_name", "fetched_at", *(column for column in RECORD if column not in IDENTITY))
 
 
@@ -66,7 +68,10 @@ def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_arc
         arrivals = stored.unionByName(records.withColumnRenamed("line_id", "result_id"), allowMissingColumns=True)
         unidentified_results(spark, output).commit_missing(arrivals.where(~identified))
         merged = merge_results(stored.where(identified), records.where(identified), _id_offset(everything, records))
-        table.commit(merged.withColumn("day", day).hint("rebalance", "day"))
+        merged = merged.withColumn("day", day)
+        if arrivals.select(day).distinct().count() > _DAYS_PER_TASK:
+            merged = merged.hint("rebalance", "day")
+        table.commit(merged)
     return table.read()
 
 

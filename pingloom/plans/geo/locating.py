@@ -61,23 +61,30 @@ def _closest(seconds: Column, dates: Sequence[date]) -> Column:
     return closest.otherwise(dates[-1] if dates else None)
 
 
-def _record_with_geo() -> Column:
-    """The record's text, unchanged but for line breaks, with a last member ``geo`` of the non-null fields."""
-    record = F.col("record_text")
-    comma = F.when(record.rlike(r"\A\{\s*\}"), "").otherwise(",")
+def enrich_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each record's location in the newest database, as columns and as a last member ``geo`` of its text.
+
+    ``geo`` has only the fields that are not null. But for line breaks, the rest of the text is unchanged.
+    """
     geo = F.to_json(F.struct(*GEO_FIELDS.values()), {"ignoreNullFields": "true"})
-    line = F.concat(F.left(record, F.length(record) - 1), comma, F.lit('"geo":'), geo, F.lit("}"))
-    return F.replace(F.replace(line, F.lit("\n")), F.lit("\r"))
+    database = latest_database(ranges, required=True).withColumnsRenamed(GEO_FIELDS).withColumn("geo", geo)
+    columns = ["range_id", *GEO_FIELDS.values()]
+    located = locate(records, ipv4_index(database, *columns, "geo"), "origin", "line_id")
+
+    record = F.col("record_text")
+    key = F.when(record.rlike(r"\A\{\s*\}"), '"geo":').otherwise(',"geo":')
+    extended = F.overlay(record, F.concat(key, F.coalesce("geo", F.lit("{}")), F.lit("}")), F.length(record))
+    one_line = F.replace(F.replace(extended, F.lit("\n")), F.lit("\r"))
+    return located.select("line_id", "origin", *columns, one_line.alias("record_text"))
 
 
 @job
 def run_geo_enrichment(spark: SparkSession, downloads: str, ranges: str, output: str) -> DataFrame:
-    """Write ``located_records.json``: every whole record with the location of its public address added."""
-    database = latest_database(read_table(spark, ranges, "geo_ranges"), required=True)
-    index = ipv4_index(database, "range_id", *GEO_FIELDS).withColumnsRenamed(GEO_FIELDS)
-    located = locate(read_records(spark, downloads, "origin", "record_text"), index, "origin", "line_id")
-    export_text(located.select(_record_with_geo()), output, "located_records.json")
-    return located.select("line_id", "origin", "range_id", *GEO_FIELDS.values())
+    """Write every whole record with its location to ``located_records`` and ``located_records.json``."""
+    records = read_records(spark, downloads, "origin", "record_text")
+    located = write_dataset(enrich_records(records, read_table(spark, ranges, "geo_ranges")), output, "located_records")
+    export_text(located.select("record_text"), output, "located_records.json")
+    return located.drop("record_text")
 
 
 @query

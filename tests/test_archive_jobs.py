@@ -7,6 +7,7 @@ import pytest
 
 from pingloom.plans.archive import catalog, ingest, inspection, landing, merging
 from pingloom.plans.archive.preview import run_preview
+from pingloom.session import session_settings
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog
 from tests.comparing import assert_same_rows, physical_plan
@@ -83,6 +84,15 @@ def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp
     assert sorted(row["result_id"] for row in merging.run_archive_merge(spark, later, output).collect()) == [2, 3, 7, 8]
 
 
+def test_a_long_history_is_merged_into_one_file_per_day(spark, tables, output):
+    data_dir = tables(probe_results=[ping(MARCH_1 - day * DAY + second) for day in range(20) for second in range(30)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merging.run_archive_merge(
+            spark, f"{data_dir}/result_lines.parquet", output, f"{data_dir}/probe_results.parquet"
+        )
+    assert len(data_files(output, "probe_results.parquet")) == 20
+
+
 def test_catalog_upsert_from_json_files(spark, tmp_path, output):
     summary = {"type": {"id": 1, "name": "ping"}, "dst_name": "a.example", "interval": 240, "description": "two\nlines"}
     files = {"good.json": [json.dumps({"5": summary, "note": {}}, indent=1)], "cut.json": ['{"6": {']}
