@@ -11,7 +11,7 @@ from pingloom.operators.joins import join_on, salt, with_group_aggregates
 from pingloom.scratch import materialize, materialize_and_measure
 
 # Steps that run as one plan, and so share one shuffle of the edges, before their result is stored.
-STEPS_PER_CHECKPOINT = 7
+STEPS_PER_CHECKPOINT = 5
 # A node's edges are dealt into slices of about this many, each of which is a join key of its own.
 EDGES_PER_SLICE = 50_000
 

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from pingloom.operators.joins import lookup
 from pingloom.scratch import materialize_and_measure
 
+# 32-bit values are looked up in their block or, if that has over CROWDED segments, in a smaller cell of it.
 BLOCK_BITS = 16
+CELL_BITS = 8
+CROWDED = 64
 
 
 def disjoint_segments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut integer ranges into segments that do not overlap and do not cross the edge of a block.
+    """Cut 32-bit ranges into segments that do not overlap, ready for :func:`match_segment`.
 
-    Ranges with equal ``keys`` compete. Each segment has its ``block``, ``segment_lo``,
-    ``segment_hi`` and the winning ``range_id``.
+    Ranges with equal ``keys`` compete, and each segment has the winning ``range_id``.
     """
     block_start = F.shiftleft("block", BLOCK_BITS)
     block = [*keys, "block"]
@@ -35,7 +37,7 @@ def disjoint_segments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The ends of a block's pieces cut it into slots, and a piece claims every slot between its own.
     in_block = Window.partitionBy(*block).orderBy("cut")
     slot, first, last = F.col("slot"), F.col("first"), F.col("last")
-    return (
+    segments = (
         pieces.select(*block, "range_id", F.explode(F.array("start", "stop")).alias("cut"))
         .withColumn("slot", F.dense_rank().over(in_block))
         .groupBy(*block, "range_id")
@@ -56,6 +58,12 @@ def disjoint_segments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .dropna(subset="range_id")
     )
+    cells = F.sequence(_cell(F.col("segment_lo")), _cell(F.col("segment_hi")), F.lit(2**CELL_BITS))
+    return (
+        segments.withColumn("crowded", F.count("*").over(Window.partitionBy(*block)) > CROWDED)
+        .withColumn("crowded", F.max("crowded").over(Window.partitionBy("block")))
+        .withColumn("cell", F.explode(cells))
+    )
 
 
 def match_segment(
@@ -63,12 +71,20 @@ def match_segment(
 ) -> DataFrame:
     """Add the other columns of the segment that holds ``value``; unmatched rows stay, with nulls.
 
-    No row is multiplied, so nothing has to be regrouped afterwards and ``rows`` may be a stream.
+    A value is compared with 256 segments at most. No row is multiplied, so nothing has to be
+    regrouped afterwards and ``rows`` may be a stream.
     """
-    placed = rows.withColumn("_value", value).withColumn("block", _block(F.col("_value")))
-    inside = F.col("_value").between(F.col("segment_lo"), F.col("segment_hi"))
-    matched = lookup(placed, segments, [*keys, "block"], spread_by, where=inside)
-    return matched.drop("_value", "block", "segment_lo", "segment_hi")
+    # There are only 65,536 blocks, so the crowded ones can always be broadcast.
+    crowded = F.broadcast(segments.where("crowded").select("block", "crowded").distinct())
+    number = F.col("_value")
+    placed = rows.withColumn("_value", value).withColumn("block", _block(number)).join(crowded, "block", "left")
+    inside = number.between(F.col("segment_lo"), F.col("segment_hi"))
+    matched = lookup(
+        placed.withColumn(
+            "cell", _cell(number)
+        ), segments.drop("block", "crowded"), [*keys, "cell"], spread_by, where=inside
+    )
+    return matched.drop("_value", "block", "crowded", "cell", "segment_lo", "segment_hi")
 
 
 def match_hex_ranges(rows: DataFrame, ranges: DataFrame, value: str, digits: int) -> DataFrame:
@@ -100,3 +116,8 @@ def match_hex_ranges(rows: DataFrame, ranges: DataFrame, value: str, digits: int
 
 def _block(value: Column) -> Column:
     return F.shiftright(value, BLOCK_BITS)
+
+
+def _cell(value: Column) -> Column:
+    """The first value of the cell that holds a value; a block that is not crowded is one cell."""
+    return value - value % F.when(F.col("crowded"), 2**CELL_BITS).otherwise(2**BLOCK_BITS)

@@ -45,8 +45,9 @@ def ipv4_index(ranges: DataFrame, *columns: str, per: str | None = None) -> Data
     addressable = ranges.select(
         *keys, "range_id", F.greatest("lo", F.lit(0)).alias("lo"), F.least("hi", F.lit(IPV4_MAX)).alias("hi")
     )
-    segments = disjoint_segments(addressable, keys).join(ranges.drop(*keys), "range_id")
-    return scratch.materialize(segments.select(*keys, "block", "segment_lo", "segment_hi", *columns))
+    segments = disjoint_segments(addressable, keys)
+    described = segments.join(ranges.drop(*keys), "range_id")
+    return scratch.materialize(described.select(*segments.drop("range_id").columns, *columns))
 
 
 def locate(rows: DataFrame, index: DataFrame, address: str, spread_by: str, per: str | None = None) -> DataFrame:

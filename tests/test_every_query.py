@@ -50,9 +50,11 @@ def test_loss_by_origin_is_one_scan_and_one_shuffle_of_partial_sums(spark, sampl
 
 def test_locating_results_does_not_shuffle_them(spark, sample_dir):
     index = ipv4_index(latest_database(load(spark, sample_dir, "geo_ranges")), "city")
-    steps = operators(locate(load(spark, sample_dir, "probe_results"), index, "origin", "result_id"))
-    assert "BroadcastHashJoin" in steps
-    assert "Exchange" not in steps
+    located = locate(load(spark, sample_dir, "probe_results"), index, "origin", "result_id")
+    steps = operators(located)
+    assert [step for step in steps if "Join" in step] == ["BroadcastHashJoin"] * 2
+    # The only shuffle makes the index's crowded blocks distinct.
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)", physical_plan(located)) == [("block", "crowded")]
 
 
 def test_gaps_read_the_archive_once(spark, sample_dir):
