@@ -98,8 +98,11 @@ def match_hex_ranges(rows: DataFrame, ranges: DataFrame, value: str, digits: int
     lo, hi, length = F.col("lo"), F.col("hi"), F.col("_length")
     shared = F.size(F.filter(F.sequence(F.lit(1), F.lit(digits - 1)), lambda n: F.left(lo, n) == F.left(hi, n)))
     first_digit, last_digit = (F.conv(F.substr(bound, length, F.lit(1)), 16, 10).cast("int") for bound in (lo, hi))
+    details = F.struct(*(column for column in ranges.columns if column not in ("lo", "hi")))
     filed = (
-        ranges.where(lo <= hi)
+        ranges.groupBy(lo, hi)
+        .agg(F.min_by(details, "range_id").alias("_range"))
+        .where(lo <= hi)
         .withColumn("_length", shared + 1)
         .withColumn("_digit", F.explode(F.sequence(first_digit, last_digit)))
         .withColumn("_prefix", F.concat(F.left(lo, length - 1), F.lower(F.hex("_digit"))))
@@ -109,8 +112,7 @@ def match_hex_ranges(rows: DataFrame, ranges: DataFrame, value: str, digits: int
     prefixes = F.array(*(F.substring(value, 1, n) for n in lengths))
     probing = rows.withColumn("_prefix", F.explode(prefixes))
     candidates = lookup(probing, filed, ["_prefix"], F.struct(*rows.columns), where=F.col(value).between(lo, hi))
-    details = F.struct(*(column for column in ranges.columns if column not in ("lo", "hi")))
-    winners = candidates.groupBy(*rows.columns).agg(F.min_by(details, "range_id").alias("_range"))
+    winners = candidates.groupBy(*rows.columns).agg(F.min_by("_range", "_range.range_id").alias("_range"))
     return winners.select(*rows.columns, "_range.*")
 
 
