@@ -76,16 +76,19 @@ def nearest_event(points: DataFrame, events: DataFrame, keys: Sequence[str], tim
     )
     seconds = day_chunks(materialize(seconds), time)
 
-    def around(partition: Sequence[str], order: str, earliest: str, latest: str, reach: int) -> tuple[Column, Column]:
-        rows_so_far = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, reach)
-        return F.max(latest).over(rows_so_far.orderBy(order)), F.min(earliest).over(rows_so_far.orderBy(F.desc(order)))
-
-    days = seconds.groupBy(*keys, CHUNK).agg(F.min("_event").alias("_first"), F.max("_event").alias("_last"))
-    earlier_days, later_days = around(keys, CHUNK, "_first", "_last", reach=-1)
-    days = days.select(*keys, CHUNK, earlier_days.alias("_before"), later_days.alias("_after"))
-    earlier_today, later_today = around([*keys, CHUNK], time, "_event", "_event", reach=0)
-    filled = seconds.join(days, [*keys, CHUNK]).withColumns(
-        {"_before": F.coalesce(earlier_today, "_before"), "_after": F.coalesce(later_today, "_after")}
+    # Events sort by time, so the greatest so far is the last one before, and likewise backwards.
+    other_days = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        seconds.groupBy(*keys, CHUNK)
+        .agg(F.min("_event").alias("_first"), F.max("_event").alias("_last"))
+        .withColumn("_before", F.max("_last").over(other_days.orderBy(CHUNK)))
+        .withColumn("_after", F.min("_first").over(other_days.orderBy(F.desc(CHUNK))))
+    )
+    own_day = _so_far(Window.partitionBy(*keys, CHUNK))
+    filled = (
+        seconds.join(days, [*keys, CHUNK])
+        .withColumn("_before", F.coalesce(F.max("_event").over(own_day.orderBy(time)), "_before"))
+        .withColumn("_after", F.coalesce(F.min("_event").over(own_day.orderBy(F.desc(time))), "_after"))
     )
     before, after, now = F.col("_before"), F.col("_after"), F.col(time)
     nearest = F.when(after[time] - now < now - before[time], after).otherwise(F.coalesce(before, after))
@@ -100,24 +103,14 @@ def sum_within(
     Points are never paired with events: an event raises a running sum where its reach begins and
     lowers it where its reach ends, on each day that it touches.
     """
-    now = F.col(time)
-    steps = events.select(
-        *keys,
-        time,
-        *(amount.cast("bigint").alias(name) for name, amount in amounts.items()),
-        F.explode(F.sequence(day_number(now - radius), day_number(now + radius))).alias(CHUNK),
-    ).select(
-        *keys,
-        CHUNK,
-        F.inline(
-            F.array(
-                F.struct(F.greatest(now - radius, F.col(CHUNK) * DAY).alias(time), *amounts),
-                F.struct(
-                    F.least(now + radius + 1, (F.col(CHUNK) + 1) * DAY).alias(time),
-                    *((-F.col(name)).alias(name) for name in amounts),
-                ),
-            )
-        ),
+    now, midnight = F.col(time), F.col(CHUNK) * DAY
+    rise = F.struct(F.greatest(now - radius, midnight).alias(time), *amounts)
+    negated = ((-F.col(name)).alias(name) for name in amounts)
+    fall = F.struct(F.least(now + radius + 1, midnight + DAY).alias(time), *negated)
+    steps = (
+        events.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
+        .withColumn(CHUNK, F.explode(F.sequence(day_number(now - radius), day_number(now + radius))))
+        .select(*keys, CHUNK, F.inline(F.array(rise, fall)))
     )
     readings = day_chunks(points.select(*keys, time, F.lit(True).alias("_read")), time)
     in_day = _so_far(Window.partitionBy(*keys, CHUNK).orderBy(time))

@@ -1,4 +1,7 @@
-"""The jobs that take downloads into the archive and keep the catalog."""
+"""The jobs that take downloads into the archive and keep the catalog.
+
+The input built here is made up, the broken lines and files on purpose.
+"""
 
 import json
 from pathlib import Path

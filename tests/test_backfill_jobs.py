@@ -1,4 +1,7 @@
-"""Planning and downloading. The service is stood in for by functions and local files."""
+"""Planning and downloading. The service is stood in for by functions and local files.
+
+The input built here is made up, the broken responses on purpose.
+"""
 
 import io
 import json

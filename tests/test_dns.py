@@ -1,4 +1,7 @@
-"""DNS decoding, against a second, naive decoder and against messages built by hand."""
+"""DNS decoding, against a second, naive decoder and against messages built by hand.
+
+The input built here is made up, the broken buffers on purpose.
+"""
 
 import base64
 import io

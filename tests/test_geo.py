@@ -1,4 +1,7 @@
-"""Locating addresses."""
+"""Locating addresses.
+
+The input built here is made up, the broken lines on purpose.
+"""
 
 import json
 import re

@@ -1,4 +1,7 @@
-"""The jobs that compute loss and failures from result files."""
+"""The jobs that compute loss and failures from result files.
+
+The input built here is made up, the broken lines on purpose.
+"""
 
 import ast
 import json

@@ -1,4 +1,7 @@
-"""The home-line study, from its raw files."""
+"""The home-line study, from its raw files.
+
+The input built here is made up, the broken reports on purpose.
+"""
 
 import gzip
 from pathlib import Path

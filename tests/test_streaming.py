@@ -1,4 +1,7 @@
-"""The streaming jobs batch by batch. Every delivery is handled by a new job object, as after a restart."""
+"""The streaming jobs batch by batch. Every delivery is handled by a new job object, as after a restart.
+
+The input built here is made up, the broken lines on purpose.
+"""
 
 from collections import defaultdict
 from datetime import datetime, timedelta
