@@ -26,7 +26,8 @@ def landed_results(spark: SparkSession, output: str) -> AppendTable:
 
 def unlanded_lines(spark: SparkSession, output: str) -> AppendTable:
     """The lines that belong to no slice: those that are no record, or lack a measurement or a time."""
-    return AppendTable(spark, files.join(output, "quarantine"), "file_name string, status string, line_text string")
+    schema = "file_name string, status string, line_text string"
+    return AppendTable(spark, files.join(output, "quarantine", "lines"), schema)
 
 
 def plan_slices(records: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def land_slices(records: DataFrame, slices: DataFrame, table: AppendTable) -> Da
 def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str, output: str) -> DataFrame:
     """Add to ``results`` the slices that neither the archive's listing nor the output has yet.
 
-    Lines that belong to no slice go to ``quarantine``.
+    Lines that belong to no slice go to ``quarantine/lines``.
     """
     parsed = parse_lines(read_lines(spark, downloads), "msm_id", "ts", "record_text").select(
         "line_id",

@@ -46,7 +46,7 @@ def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> Data
 
 def unidentified_results(spark: SparkSession, output: str) -> AppendTable:
     """The rows and records that a merge set aside because they lack a measurement, probe or time."""
-    return AppendTable(spark, files.join(output, "quarantine"), TABLES["probe_results"])
+    return AppendTable(spark, files.join(output, "quarantine", "results"), TABLES["probe_results"])
 
 
 @job
@@ -54,7 +54,8 @@ def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_arc
     """Merge downloads into ``probe_results.parquet``; the first merge also takes in ``seed_archive``.
 
     Later merges rewrite only the days that the downloads touch. The new days become visible
-    together, so a stopped merge leaves the archive as it was.
+    together, so a stopped merge leaves the archive as it was. Rows without an identity go to
+    ``quarantine/results``.
     """
     table = maintained_table(spark, table_path(output, "probe_results"), "probe_results")
     day, identified = partition_day(F.col("ts")), all_present(*SERIES_POINT)

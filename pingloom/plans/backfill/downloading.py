@@ -43,10 +43,17 @@ def download_files(work: DataFrame, downloader: Downloader, connections: int) ->
 
 
 def _full_uri(spark: SparkSession, path: Column) -> Column:
-    """Put a path without a scheme on Spark's default file system; a task would take it for its own disk."""
+    """Put a path without a scheme on Spark's default file system; a task would take it for its own disk.
+
+    File names include a type that the service chose, so a path that climbs back out of a folder is null.
+    """
     root, current = (files.join(files.full_uri(spark, folder), "") for folder in ("/", "."))
-    absolute = F.when(path.startswith("/"), F.concat(F.lit(root), F.substr(path, F.lit(2))))
-    return absolute.when(path.rlike(r"\A[A-Za-z][\w+.-]*:/"), path).otherwise(F.concat(F.lit(current), path))
+    return (
+        F.when(F.regexp_replace(path, r"\A(\.\./)+", "").contains("/../"), None)
+        .when(path.rlike(r"\A[A-Za-z][\w+.-]*:/"), path)
+        .when(path.startswith("/"), F.concat(F.lit(root), F.substr(path, F.lit(2))))
+        .otherwise(F.concat(F.lit(current), path))
+    )
 
 
 def results_url(service: str) -> Column:

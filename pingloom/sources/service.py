@@ -41,12 +41,14 @@ class Downloader:
     pause_s: float = 2.0
     one_document: bool = False
 
-    def download(self, url: str, destination: str) -> Outcome:
+    def download(self, url: str, destination: str | None) -> Outcome:
         """Store a response at a URI, unless a file is there already.
 
         The response is streamed to a hidden file that gets its real name only once it is complete.
         Whenever a task is stopped or repeated, the destination is therefore whole or absent.
         """
+        if destination is None:
+            return Outcome(FAILED, 0, None, "No usable destination")
         storage, path = fs.FileSystem.from_uri(destination.removeprefix("file:"))
         existing = storage.get_file_info(path)
         if existing.is_file:

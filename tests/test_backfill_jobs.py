@@ -96,6 +96,17 @@ def test_paths_mean_what_they_mean_to_spark(spark, tmp_path):
     assert sorted(file.name for file in tmp_path.iterdir()) == ["absolute", "relative", "uri"]
 
 
+def test_a_type_name_cannot_lead_out_of_the_archive(spark, tables, tmp_path, output):
+    hostile = measurement(1, "/../../../../escaped", start_time=MARCH_1, stop_time=MARCH_1)
+    root = f"{tmp_path}/archive"
+    work_list = planning.run_lifetime_plan(
+        spark, tables(msm_catalog=[hostile]) + "/msm_catalog.parquet", root, output, root=root
+    )
+    log = downloading.download_slices(work_list, SERVICE, output, 1, Downloader(lambda _: io.BytesIO(b"")))
+    assert log.select("status", "attempts").collect() == [("failed", 0)]
+    assert not list(tmp_path.rglob("escaped*"))
+
+
 def test_lines_that_name_nothing_are_reported(spark, ids, catalog, output):
     checked = planning.run_request_check(spark, ids, catalog, output).select("msm_id", "in_catalog")
     assert_same_rows(checked.collect(), [(1, True), (2, True), (3, True), (4, False)])
