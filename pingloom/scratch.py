@@ -1,26 +1,34 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pingloom import files
 
+LOCAL_FOLDER_VARIABLE = "PINGLOOM_LOCAL_SCRATCH"
+
+# The folders that this process made for its stored tables. No other folder is ever released.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It works in ``$PINGLOOM_LOCAL_SCRATCH``, or else in its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pingloom-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -39,8 +47,7 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +58,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,3 +68,15 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.resolve(spark, folder)
+    file_system.delete(path, True)
