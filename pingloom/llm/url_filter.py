@@ -54,8 +54,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     def winning_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_winners(shared.value, batch) for batch in batches)
 
-    winner = winning_rule(keys)
-    return parsed.withColumns({"rule": winner["rule"], "verdict": F.coalesce(winner["verdict"], F.lit(default))})
+    # A generator keeps the keys' lambda functions out of the Python call, where Spark cannot evaluate them.
+    keyed, winner = parsed.withColumn("rule", F.explode(F.array(keys))), winning_rule("rule")
+    return keyed.withColumns({"rule": winner["rule"], "verdict": F.coalesce(winner["verdict"], F.lit(default))})
 
 
 def _label_count(host: Column) -> Column:
