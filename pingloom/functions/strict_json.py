@@ -6,12 +6,14 @@ one is null and spoils nothing else.
 
 A text is first read straight into the declared types, which settles nearly all of them. If that
 reports a problem, or yields a string that might have been some other value, the text is read again
-into variants, which are slower but keep their JSON type. The expressions follow the declared shapes,
-so they are put together as SQL; functions here take column names.
+with a mark at the start of every string. Each value then comes out as *marked text*, whose first
+character tells its JSON type. Of a repeated key the last value counts, whatever the session's settings.
+The expressions follow the declared shapes, so they are put together as SQL; functions take column names.
 """
 
 from collections import Counter
 from collections.abc import Mapping
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,16 +26,14 @@ ObjectShape = Mapping[str, tuple[str, "Shape"]]
 Shape = str | list | ObjectShape
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
-_END = "__end_of_text__"
+# The keys of the frame around a text are random, so that no text can close the frame and forge another.
+_VALUES, _END = (f"k{token_hex(6)}" for _ in range(2))
+_MARK = "s"
 _UNUSED_KEY = "__unused_key__"
-_ONE_STRING = r'\A"(?:[^"\\]++|\\.)*+"\z'
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_ONE_STRING = rf"\A{_STRING}\z"
 _LOOKS_LIKE_ANOTHER_TYPE = r'\A(?:[\[{"]|-?[0-9]++(?:\.[0-9]++)?(?:[eE]|\z)|(?:true|false)\z)'
-_JSON_TYPE_TESTS = {
-    "bigint": "= 'BIGINT'",
-    "int": "= 'BIGINT'",
-    "string": "= 'STRING'",
-    "double": "NOT IN ('STRING', 'BOOLEAN')",
-}
+_NUMBERS = {"bigint": r"\A-?[0-9]++\z", "int": r"\A-?[0-9]++\z", "double": r"\A-?[0-9]"}
 
 
 def fields(**shapes: Shape | tuple[str, Shape]) -> dict[str, tuple[str, Shape]]:
@@ -54,18 +54,38 @@ def parse_object(text: str, shape: ObjectShape, maybe_encoded: bool = False) ->
 
     With ``maybe_encoded``, the object may also have been encoded as a JSON string once or more.
     """
-    thorough = _read_as_variants(_unwrapped(text) if maybe_encoded else text, shape)
+    thorough = _read_marked(_unwrapped(text) if maybe_encoded else text, shape)
     return F.expr(f"coalesce({_read_as_declared(text, shape)}, {thorough})")
 
 
 def parse_dictionary(text: str) -> Column:
-    """The members as variants, in order and with repeats, if the text is exactly one JSON object."""
-    return F.expr(_whole_value(text, "map<string, variant>", "value"))
-
-
-def convert(variant: str, shape: Shape) -> Column:
-    """A variant as a value of the declared shape."""
-    return F.expr(_converted(variant, shape))
+    """Each member's ``key`` and marked ``value``, in order and with repeats, if the text is exactly one JSON object."""
+    members = "transform(map_entries(value), entry -> struct(substr(entry.key, 2) AS key, entry.value AS value))"
+    return F.expr(_whole_value(_marked(text), "map<string, string>", members))
+
+
+def convert(marked: str, shape: Shape) -> Column:
+    """A value's marked text as a value of the declared shape."""
+    return F.expr(_typed(marked, shape))
+
+
+def without_member(text: str, key: str) -> Column:
+    """The text of a JSON object without its top-level members of that name. The others keep their spelling."""
+    inside = f"substr({text}, 2, length({text}) - 2)"
+    pieces = f"""regexp_extract_all({inside}, r'{_STRING}|[\\[\\]{{}},]|[^"\\[\\]{{}},]++', 0)"""
+    step = "CASE WHEN piece IN ('{', '[') THEN 1 WHEN piece IN ('}', ']') THEN -1 ELSE 0 END"
+    members = f"""aggregate(
+        {pieces},
+        named_struct('depth', 0, 'member', '', 'done', CAST(array() AS array<string>)),
+        (so_far, piece) -> if(
+            piece = ',' AND so_far.depth = 0,
+            named_struct('depth', 0, 'member', '', 'done', array_append(so_far.done, so_far.member)),
+            named_struct('depth', so_far.depth + {step}, 'member', so_far.member || piece, 'done', so_far.done)),
+        so_far -> array_append(so_far.done, so_far.member))"""
+    others = f"filter({members}, member -> json_object_keys('{{' || member || '}}') != array('{key}'))"
+    may_have_it = f"""(contains({text}, '"{key}"') OR contains({text}, r'\\u'))"""
+    has_it = f"{may_have_it} AND array_contains(json_object_keys({text}), '{key}')"
+    return F.expr(f"if({has_it}, '{{' || array_join({others}, ',') || '}}', {text})")
 
 
 def unwrap(text: str) -> Column:
@@ -80,10 +100,11 @@ def _let(name: str, value: str, body: str) -> str:
 
 def _whole_value(text: str, value_type: str, use: str) -> str:
     """``use`` of the text's ``value``. Only a single whole value leaves an appended end marker second."""
-    framed = f"""concat('{{"values":[', {text}, ',{{"{_END}":"."}}]}}')"""
-    frame = f"from_json({framed}, 'values array<{value_type}>, broken string', {_STRICT})"
-    whole = f"frame.broken IS NULL AND size(frame.values) = 2 AND frame.values[1]['{_END}'] IS NOT NULL"
-    return _let("frame", frame, f"if({whole}, {_let('value', 'frame.values[0]', use)}, NULL)")
+    framed = f"""concat('{{"{_VALUES}":[', {text}, ',{{"{_END}":"."}}]}}')"""
+    frame = f"from_json({framed}, '{_VALUES} array<{value_type}>, broken string', {_STRICT})"
+    values = f"frame.{_VALUES}"
+    whole = f"frame.broken IS NULL AND size({values}) = 2 AND {values}[1]['{_END}'] IS NOT NULL"
+    return _let("frame", frame, f"if({whole}, {_let('value', f'{values}[0]', use)}, NULL)")
 
 
 def _read_as_declared(text: str, shape: ObjectShape) -> str:
@@ -116,27 +137,36 @@ def _doubt(value: str, shape: Shape, depth: int = 0) -> str:
     return " OR ".join(_doubt(f"{value}.`{key}`", inner, depth) for key, inner in shape.values())
 
 
-def _read_as_variants(text: str, shape: ObjectShape) -> str:
-    keys = dict.fromkeys([*(key for key, _ in shape.values()), _END])
-    members = {name: _converted(f"value.`{key}`", inner) for name, (key, inner) in shape.items()}
-    value_type = f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
-    return _whole_value(text, value_type, _struct_unless_null("value", members))
+def _marked(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_STRING}', '"{_MARK}$1"')"""
 
 
-def _converted(variant: str, shape: Shape) -> str:
-    if isinstance(shape, str):
-        return _typed(variant, shape)
-    return _let("outline", f"try_cast({variant} AS {_json_type(shape, scalars='variant')})", _typed("outline", shape))
+def _read_marked(text: str, shape: ObjectShape) -> str:
+    value_type = f"struct<{_marked_keys(shape)}, {_END}: string>"
+    return _whole_value(_marked(text), value_type, _typed_members("value", shape, 0))
 
 
-def _typed(outline: str, shape: Shape, depth: int = 0) -> str:
-    """Give the variant scalars in arrays and structs their types, and the fields their names."""
+def _typed(marked: str, shape: Shape, depth: int = 0) -> str:
+    """The value of a marked text if that has the declared JSON type, otherwise null."""
+    if shape == "string":
+        return f"if(startswith({marked}, '{_MARK}'), substr({marked}, 2), NULL)"
     if isinstance(shape, str):
-        return f"if(schema_of_variant({outline}) {_JSON_TYPE_TESTS[shape]}, try_cast({outline} AS {shape}), NULL)"
+        return f"if({marked} RLIKE r'{_NUMBERS[shape]}', try_cast({marked} AS {shape}), NULL)"
+    inner = f"inner{depth}"
     if isinstance(shape, list):
-        return f"transform({outline}, item{depth} -> {_typed(f'item{depth}', shape[0], depth + 1)})"
-    members = {name: _typed(f"{outline}.`{key}`", inner, depth) for name, (key, inner) in shape.items()}
-    return _struct_unless_null(outline, members)
+        items = f"from_json(if(startswith({marked}, '['), {marked}, NULL), 'array<string>')"
+        return f"transform({items}, {inner} -> {_typed(inner, shape[0], depth + 1)})"
+    members = f"from_json(if(startswith({marked}, '{{'), {marked}, NULL), 'struct<{_marked_keys(shape)}>')"
+    return _let(inner, members, _typed_members(inner, shape, depth + 1))
+
+
+def _typed_members(value: str, shape: ObjectShape, depth: int) -> str:
+    members = {name: _typed(f"{value}.`{_MARK}{key}`", inner, depth) for name, (key, inner) in shape.items()}
+    return _struct_unless_null(value, members)
+
+
+def _marked_keys(shape: ObjectShape) -> str:
+    return ", ".join(dict.fromkeys(f"`{_MARK}{key}`: string" for key, _ in shape.values()))
 
 
 def _struct_unless_null(value: str, members: Mapping[str, str]) -> str:
@@ -159,10 +189,10 @@ def _result_type(shape: Shape) -> str:
     return f"array<{_result_type(shape[0])}>" if isinstance(shape, list) else f"struct<{sql_columns(shape)}>"
 
 
-def _json_type(shape: Shape, scalars: str | None = None) -> str:
-    """The shape's type with JSON keys as field names, and all scalars of one type if that is given."""
+def _json_type(shape: Shape) -> str:
+    """The shape's type with JSON keys as field names."""
     if isinstance(shape, str):
-        return scalars or shape
+        return shape
     if isinstance(shape, list):
-        return f"array<{_json_type(shape[0], scalars)}>"
-    return f"struct<{', '.join(f'`{key}`: {_json_type(inner, scalars)}' for key, inner in shape.values())}>"
+        return f"array<{_json_type(shape[0])}>"
+    return f"struct<{', '.join(f'`{key}`: {_json_type(inner)}' for key, inner in shape.values())}>"

@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that writes to a few partition folders need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # A key repeated inside a nested JSON value resolves to its last occurrence.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -46,8 +46,8 @@ def newest_summaries(summary_files: DataFrame) -> DataFrame:
     An entry is a member of a dictionary whose key is a number and whose value is an object.
     """
     members = summary_files.select("file_id", "saved_at", F.posexplode(parse_dictionary("body")))
-    is_object = F.col("value").try_cast("struct<type: variant>").isNotNull()
-    entries = members.where(is_object).withColumn("msm_id", unsigned_integer(F.col("key"))).dropna(subset="msm_id")
+    objects = members.select("*", "col.*").where(F.col("value").startswith("{"))
+    entries = objects.withColumn("msm_id", unsigned_integer(F.col("key"))).dropna(subset="msm_id")
     newest = keep_greatest(entries, ["msm_id"], F.struct("saved_at", "file_id", "pos"), ["value", "file_id"])
     return newest.withColumn("summary", convert("value", MEASUREMENT_SUMMARY)).select("msm_id", "summary.*", "file_id")
 

@@ -115,3 +115,15 @@ def test_filters_do_not_repeat_the_parser(spark, tmp_path):
     records = parse_records(read_lines(spark, write_files(tmp_path, {"a": [record()]})), "sent", "origin")
     filtered = records.where("sent > 0 AND origin <> ''")
     assert physical_plan(filtered).count("from_json") == physical_plan(records).count("from_json") == 2
+
+
+def test_a_repeated_nested_key_needs_no_session_setting(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    (row,) = parsed(spark, ['{"from":"a","fw":"x","sent":3,"rcvd":2,"result":[{"rtt":1,"rtt":2}]}'], *RECORD)
+    assert (row["status"], row["origin"], row["fw"], row["packets"][0]["rtt"]) == ("record", "a", None, 2.0)
+
+
+def test_a_line_cannot_close_the_parsers_frame(spark):
+    # The broken lines are made up for the test.
+    forged = ['{"from":"c"}],"values":[{"from":"d","sent":1,"rcvd":1}', '{"from":"d"},{"__end_of_text__":"."}]}']
+    assert parsed(spark, forged, "origin") == [{"status": "corrupt", "origin": None}] * 2
