@@ -1,14 +1,15 @@
 """Iterative graph algorithms on a table of edges with the columns ``src`` and ``dst``.
 
 Progress is written to shared storage every few steps, which cuts the lineage and survives lost
-executors. No step brings all edges of one node together in a task.
+executors; each such table is removed once the next is written. No step brings all edges of one node
+together in a task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingloom.operators.joins import join_on, salt, with_group_aggregates
-from pingloom.scratch import materialize, materialize_and_measure
+from pingloom.operators.joins import join_on, lookup, salt, with_group_aggregates
+from pingloom.scratch import materialize, materialize_and_measure, release
 
 # Steps that run as one plan, and so share one shuffle of the edges, before their result is stored.
 STEPS_PER_CHECKPOINT = 5
@@ -38,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = with_least_neighbour(large_star).select(
             F.explode(F.array(src, dst)).alias("src"), least.alias("dst")
         )
+        release(links)
         links = materialize(downward(small_star))
+        release(large_star)
     return links.select(src.alias("node"), dst.alias("component"))
 
 
@@ -52,15 +55,20 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     routes = _routes(backwards, nodes)
     reached, steps, furthest = nodes.join(goals, "node", "left_semi").withColumn("distance", F.lit(0)), 0, 0
     while furthest == steps:
+        stored = reached
         for _ in range(STEPS_PER_CHECKPOINT):
             offers = _send(reached, routes).selectExpr(
                 "dst AS node", "dst_fan_out AS fan_out", "distance + length AS offer"
             )
             reached = offers.groupBy("node", "fan_out").agg(F.min("offer").alias("distance"))
         reached, found = materialize_and_measure(reached, furthest=F.max("distance"))
+        release(stored)
         steps, furthest = steps + STEPS_PER_CHECKPOINT, found["furthest"]
+    release(routes)
 
-    onward = edges.join(reached.selectExpr("node AS dst", "distance AS remaining"), "dst")
+    remaining = reached.selectExpr("node AS dst", "distance AS remaining")
+    in_links = nodes.selectExpr("node AS dst", "in_links AS count")
+    onward = lookup(edges, remaining, ["dst"], "src", "inner", key_counts=in_links)
     best = onward.groupBy(F.col("src").alias("node")).agg(F.min(F.struct("remaining", "dst")).alias("best"))
     placed = nodes.join(reached.drop("fan_out"), "node", "left").join(best, "node", "left")
     return placed.select("node", "distance", F.when(F.col("distance") > 0, F.col("best.dst")).alias("next_node"))
@@ -92,10 +100,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     pooled = passed * F.when(F.col("dst_fan_out") == 0, 1).otherwise(1 - damping)
     to_node = F.struct(F.col("dst").alias("node"), F.col("dst_fan_out").alias("fan_out"), passed.alias("score"))
     arrivals = F.inline(F.array(to_node, F.struct(*pool, pooled.alias("score"))))
+    stored = scores
     for step in range(1, iterations + 2):
         scores = _send(scores, routes).select(arrivals).groupBy("node", "fan_out").agg(F.sum("score").alias("score"))
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     return nodes.join(scores.drop("fan_out"), "node")
 
 
@@ -105,9 +116,11 @@ def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ``nodes`` gives each node's ``fan_out``: the number of these edges that leave it.
     """
     sizes = nodes.select("node", "fan_out")
-    sliced = join_on(edges.withColumnRenamed("src", "node"), sizes, ["node"], nulls_match=True)
+    fan_outs, fan_ins = sizes.toDF("node", "count"), edges.groupBy("dst").count()
+    sending = edges.withColumnRenamed("src", "node")
+    sliced = lookup(sending, sizes, ["node"], "dst", "inner", nulls_match=True, key_counts=fan_outs)
     routed = sliced.withColumn("slice", salt("dst", _last_slice() + 1)).drop("fan_out")
-    return materialize(routed.join(sizes.toDF("dst", "dst_fan_out"), "dst"))
+    return materialize(lookup(routed, sizes.toDF("dst", "dst_fan_out"), ["dst"], "node", "inner", key_counts=fan_ins))
 
 
 def _send(states: DataFrame, routes: DataFrame) -> DataFrame:

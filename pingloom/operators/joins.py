@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingloom.operators.sizing import fits_broadcast
+from pingloom.scratch import materialize_and_measure
 
-# Copies made of a lookup table that is too large to broadcast.
-TABLE_COPIES = 16
+# A key with more rows than this is hot, and is joined in slices of about this many rows.
+ROWS_PER_SLICE = 500_000
+# The list of hot keys is broadcast, so it has only the hottest; adaptive execution splits any others.
+MAX_HOT_KEYS = 100_000
+# A stream's keys cannot be counted ahead, so each of them is joined in this many slices.
+STREAM_SLICES = 16
 # Slices into which a group is cut when its own aggregates are joined back to it.
 GROUP_SLICES = 4096
 
-_SALT = "_salt"
+_SALT, _SLICES = "_salt", "_slices"
 
 
 def join_on(
@@ -44,17 +49,32 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     nulls_match: bool = False,
+    key_counts: DataFrame | None = None,
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
-    """Join many rows to a much smaller table: inner, left, semi or anti.
+    """Join many rows to a table that has few rows per key: inner, left, semi or anti.
 
-    A table within the broadcast threshold is broadcast. A larger one is joined on a salted key:
-    rows of one key are dealt out by ``spread_by``, a column that varies among them, and adaptive
-    execution splits whatever partition is still too large.
+    A table within the broadcast threshold, or within ``broadcast_bytes``, is broadcast. Otherwise the keys
+    of the rows are counted, unless ``key_counts`` already has each key's ``count``. The rows of a hot key
+    are dealt into slices by ``spread_by``, a column that varies among them, and the table's rows for that
+    key are copied to each slice. All other keys are joined once.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, broadcast_bytes):
         return join_on(rows, F.broadcast(table), keys, how, where, nulls_match)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(TABLE_COPIES - 1))))
-    salted = rows.withColumn(_SALT, salt(spread_by, TABLE_COPIES))
+    if rows.isStreaming:
+        rows, table = (side.withColumn(_SLICES, F.lit(STREAM_SLICES)) for side in (rows, table))
+    else:
+        counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+        hottest = counts.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        slices = F.ceil(F.col("count") / ROWS_PER_SLICE).cast("int").alias(_SLICES)
+        hot, found = materialize_and_measure(hottest.select(*keys, slices), keys=F.count("*"))
+        if not found["keys"]:
+            return join_on(rows, table, keys, how, where, nulls_match)
+        rows, table = (
+            join_on(side, F.broadcast(hot), keys, "left", nulls_match=True).fillna(1, _SLICES) for side in (rows, table)
+        )
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))).drop(_SLICES)
+    salted = rows.withColumn(_SALT, salt(spread_by, F.col(_SLICES))).drop(_SLICES)
     return join_on(salted, copies, [*keys, _SALT], how, where, nulls_match).drop(_SALT)
 
 

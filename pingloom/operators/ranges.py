@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingloom.operators.joins import lookup
+from pingloom.operators.sizing import fits_broadcast
 from pingloom.scratch import materialize_and_measure
 
 # 32-bit values are looked up in their block or, if that has over CROWDED segments, in a smaller cell of it.
 BLOCK_BITS = 16
 CELL_BITS = 8
 CROWDED = 64
+# Segments do not grow with the rows that are matched to them, so up to this many stored bytes are broadcast.
+MAX_BROADCAST_BYTES = 96 << 20
 
 
 def disjoint_segments(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,19 +75,25 @@ def match_segment(
     """Add the other columns of the segment that holds ``value``; unmatched rows stay, with nulls.
 
     A value is compared with 256 segments at most. No row is multiplied, so nothing has to be
-    regrouped afterwards and ``rows`` may be a stream.
+    regrouped afterwards and ``rows`` may be a stream. If the segments are too large to broadcast,
+    rows without a value bypass the shuffle.
     """
     # There are only 65,536 blocks, so the crowded ones can always be broadcast.
     crowded = F.broadcast(segments.where("crowded").select("block", "crowded").distinct())
-    number = F.col("_value")
-    placed = rows.withColumn("_value", value).withColumn("block", _block(number)).join(crowded, "block", "left")
+    number, table = F.col("_value"), segments.drop("block", "crowded")
     inside = number.between(F.col("segment_lo"), F.col("segment_hi"))
-    matched = lookup(
-        placed.withColumn(
-            "cell", _cell(number)
-        ), segments.drop("block", "crowded"), [*keys, "cell"], spread_by, where=inside
-    )
-    return matched.drop("_value", "block", "crowded", "cell", "segment_lo", "segment_hi")
+
+    def matched(valued: DataFrame) -> DataFrame:
+        in_block = valued.withColumn("block", _block(number)).join(crowded, "block", "left")
+        placed = in_block.withColumn("cell", _cell(number))
+        found = lookup(placed, table, [*keys, "cell"], spread_by, where=inside, broadcast_bytes=MAX_BROADCAST_BYTES)
+        return found.drop("block", "crowded", "cell", "segment_lo", "segment_hi")
+
+    rows = rows.withColumn("_value", value)
+    if fits_broadcast(table, MAX_BROADCAST_BYTES):
+        return matched(rows).drop("_value")
+    without_value = rows.where(number.isNull())
+    return matched(rows.where(number.isNotNull())).unionByName(without_value, allowMissingColumns=True).drop("_value")
 
 
 def match_hex_ranges(rows: DataFrame, ranges: DataFrame, value: str, digits: int) -> DataFrame:

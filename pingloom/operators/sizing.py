@@ -8,9 +8,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, own_limit: int = 0) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold`` or, unless that is off, ``own_limit``."""
+    threshold = _sql_settings(rows).autoBroadcastJoinThreshold()
+    return threshold >= 0 and estimated_bytes(rows) <= max(threshold, own_limit)
 
 
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:

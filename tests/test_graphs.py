@@ -5,7 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
-from pingloom.operators import graphs
+from pingloom import files, scratch
+from pingloom.operators import graphs, joins
 from pingloom.plans.diagnosis.origins import probe_groups_by_shared_origin
 from pingloom.plans.routes.routers import router_distance_to_target, router_rank
 from pingloom.registry import sql_definition
@@ -73,6 +74,7 @@ def test_probe_groups(spark, data_dir):
 
 
 def test_a_hub_cut_into_slices_a_cycle_and_a_long_chain(spark, tables, monkeypatch, no_broadcast):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
     monkeypatch.setattr(graphs, "EDGES_PER_SLICE", 3)
     spokes = [traceroute(f"in{n}", "hub", f"out{n}", dst_addr="goal") for n in range(12)]
     chain = traceroute("hub", *(f"step{n}" for n in range(12)), "goal", "hub", dst_addr="goal")
@@ -92,3 +94,11 @@ def test_a_long_shuffled_chain_of_probes_is_one_group(spark, tables, no_broadcas
     data_dir = tables(probe_results=[*chain, ping(0, prb_id=-1, origin=None), ping(0, prb_id=None, origin="240.0.0.1")])
     expected = [(-1, -1, 1, 0), *((probe, min(probes), 70, 69) for probe in probes)]
     assert_same_rows(probe_groups_by_shared_origin(spark, data_dir).collect(), expected)
+
+
+def test_iterations_leave_only_their_last_table(spark):
+    tables = files.join(scratch.shared_folder(spark), "pingloom-*")
+    before = len(files.glob(spark, tables))
+    components = graphs.connected_components(spark.range(9).selectExpr("id AS src", "id + 1 AS dst"))
+    assert_same_rows(components.collect(), [(node, 0) for node in range(1, 10)])
+    assert len(files.glob(spark, tables)) == before + 1
