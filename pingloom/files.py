@@ -1,5 +1,7 @@
 """Small operations on paths of any file system that Spark can read."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,31 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}")
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files without a byte among those that match, or lie directly in a folder that matches."""
+    file_system, path = resolve(spark, pattern)
+    listed = (
+        status for match in file_system.globStatus(path) or [] for status in file_system.listStatus(match.getPath())
+    )
+    return [status.getPath().getName() for status in listed if not status.getLen() and status.isFile()]
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))

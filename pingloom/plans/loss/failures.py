@@ -17,7 +17,7 @@ from pingloom.functions.results import (
     time_key,
 )
 from pingloom.registry import job, query
-from pingloom.sinks.datasets import stage, write_dataset
+from pingloom.sinks.datasets import recipe, stage, write_dataset
 from pingloom.sources.records import read_records
 from pingloom.sources.tables import load, table_path
 
@@ -78,9 +78,10 @@ def run_failure_flags(spark: SparkSession, downloads: str, output: str) -> DataF
 
 @job
 def run_failure_analysis(spark: SparkSession, downloads: str, output: str) -> DataFrame:
-    """Write ``flagged_records`` and from them ``failure_counts``; a restart reuses finished stages."""
-    flagged = stage(spark, output, FLAGGED_RECORDS, lambda: _read_flagged(spark, downloads))
-    return stage(spark, output, FAILURE_COUNTS, lambda: count_failures(flagged))
+    """Write ``flagged_records`` and from them ``failure_counts``; a restart on the same files reuses what is done."""
+    made_from = recipe(spark, downloads)
+    flagged = stage(spark, output, made_from, FLAGGED_RECORDS, lambda: _read_flagged(spark, downloads))
+    return stage(spark, output, made_from, FAILURE_COUNTS, lambda: count_failures(flagged))
 
 
 @query

@@ -11,7 +11,7 @@ from pingloom.plans.panel import hourly
 from pingloom.plans.panel.loading import PROFILES, REPORTS, current_profiles, is_valid_report, with_status
 from pingloom.plans.panel.multihoming import NEIGHBOUR_PAIRS, pair_neighbours
 from pingloom.registry import job, query
-from pingloom.sinks.datasets import SIDE, sides, stage, with_side
+from pingloom.sinks.datasets import SIDE, recipe, sides, stage, with_side
 from pingloom.sources.panel import read_reports, read_unit_entries
 from pingloom.sources.tables import table_paths
 
@@ -46,9 +46,10 @@ def run_loss_study(
 ) -> DataFrame:
     """Write the study's eight datasets, each from those before it, and total the loss per provider.
 
-    A dataset that an earlier run finished is reused; use a new output folder for new input.
+    A dataset that an earlier run finished is reused, unless the input files or the parameters have changed.
     """
-    dataset = partial(stage, spark, output)
+    made_from = recipe(spark, reports, units, peak_hours=peak_hours, delimiter=delimiter, header=header)
+    dataset = partial(stage, spark, output, made_from)
 
     def checked_reports() -> DataFrame:
         return with_side(with_status(read_reports(spark, reports, delimiter, header)), is_valid_report())

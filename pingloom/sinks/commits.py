@@ -2,10 +2,11 @@
 
 A commit is an ordinary Parquet folder, ``<table>/commit=<number>``, and counts once Spark has
 marked it complete. Readers ignore an unfinished commit and the next writer redoes it. Complete
-commits are never changed. A table has one writer at a time.
+commits are never changed or removed. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,14 @@ from pingloom import files
 from pingloom.session import no_rows
 
 COMMIT = "commit"
+# A compacted table merges this many pieces of one tier into one piece of the next.
+FAN_IN = 16
+
 _WITHDRAWN = "withdrawn"
 
+# The live pieces of each partition, oldest first, as a commit number and a tier.
+Pieces = dict[str, list[list[int]]]
+
 
 class AppendTable:
     """A table that holds the rows of all its commits."""
@@ -35,7 +42,7 @@ class AppendTable:
 
     def exists(self) -> bool:
         """Whether a commit has ever been started."""
-        return files.exists(self.spark, self._folder("*"))
+        return files.exists(self.spark, self._folder(0))
 
     def commits(self, before: int | None = None) -> list[int]:
         """The numbers of the complete commits, ascending."""
@@ -47,38 +54,51 @@ class AppendTable:
         """Whether that commit is complete."""
         return files.is_complete(self.spark, self._folder(number))
 
+    def next_commit(self) -> int:
+        """The first number that has no complete commit, found by bisection and not by listing them all."""
+        complete, missing = -1, 0
+        while self.has_commit(missing):
+            complete, missing = missing, 2 * missing + 1
+        while missing - complete > 1:
+            middle = (complete + missing) // 2
+            complete, missing = (middle, missing) if self.has_commit(middle) else (complete, middle)
+        return missing
+
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Write the next commit, or the given one unless it is already complete."""
-        if number is None:
-            number = max(self.commits(), default=-1) + 1
-        elif self.has_commit(number):
-            return
-        rows.select(*self.columns).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(number))
-
-    def commit_missing(self, rows: DataFrame) -> None:
-        """Commit those of the rows that the table does not hold yet, so that a rerun adds nothing."""
+        number = self.next_commit() if number is None else number
+        if not self.has_commit(number):
+            self._write(rows.select(*self.columns), number)
+
+    def commit_missing(self, rows: DataFrame, day: str | None = None) -> None:
+        """Commit those of the rows that the table lacks, so that a rerun adds nothing; only their days are read."""
         rows = rows.select(*self.columns)
-        self.commit(rows.exceptAll(self.read()) if self.commits() else rows)
+        if self.has_commit(0):
+            rows = rows.exceptAll((self.read_days_of(rows, day) if day else self.read()).select(*self.columns))
+        self.commit(rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content now, or as it was before the given commit."""
-        return self._scan(self._live_folders(self.commits(before))).select(*self.columns)
+        return self._scan(self.live_folders(before)).select(*self.columns)
 
     def read_days_of(self, rows: DataFrame, day: str, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, but only the partitions of the dates in ``rows``, and with commit numbers."""
-        folders = self._live_folders(self.commits(before))
-        days = rows.agg(F.collect_set(day)).first()[0] if folders else []
-        return self._scan(folders).where(F.col(day).isin(days))
+        days = rows.agg(F.collect_set(day)).first()[0] if self.has_commit(0) else []
+        return self._scan(self.live_folders(before, {f"{day}={each}" for each in days})).where(F.col(day).isin(days))
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that the given commits wrote, each with its commit's number."""
         return self._scan([self._folder(number) for number in numbers])
 
-    def _live_folders(self, commits: list[int]) -> list[str]:
-        return [self._folder(number) for number in commits]
+    def live_folders(self, before: int | None = None, wanted: Collection[str] | None = None) -> list[str]:
+        """The folders that a reader needs; those that lie outside the ``wanted`` partitions may be left out."""
+        return [self._folder(number) for number in self.commits(before)]
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(number))
 
-    def _folder(self, number: int | str) -> str:
-        return files.join(self.path, f"{COMMIT}={number}")
+    def _folder(self, number: int | str, partition: str = "") -> str:
+        return files.join(self.path, f"{COMMIT}={number}", partition).rstrip("/")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, {COMMIT} bigint"
@@ -87,53 +107,102 @@ class AppendTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
-class VersionedTable(AppendTable):
+class IndexedTable(AppendTable):
+    """A table whose readers go straight to the partitions they want, however long its history is.
+
+    Before each commit, the writer notes in ``_bases/<number>`` which older folders it builds on.
+    """
+
+    def live_folders(self, before: int | None = None, wanted: Collection[str] | None = None) -> list[str]:
+        pieces = self._pieces(self.next_commit() if before is None else before)
+        return [
+            self._folder(number, partition)
+            for partition, own in pieces.items()
+            if wanted is None or partition.rpartition("/")[2] in wanted
+            for number, _ in own
+        ]
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        self._write_on(self._pieces(number), {}, rows, number)
+
+    def _write_on(self, base: Pieces, tiers: dict[str, int], rows: DataFrame, number: int) -> None:
+        files.write_note(self.spark, self._base_note(number), json.dumps({"pieces": base, "tiers": tiers}))
+        super()._write(rows, number)
+
+    def _pieces(self, before: int) -> Pieces:
+        first, note = before, None
+        while first and note is None:
+            first -= 1
+            note = files.read_note(self.spark, self._base_note(first))
+        base = json.loads(note) if note else {"pieces": {}, "tiers": {}}
+        pieces, depth = base["pieces"], len(self.partition_by)
+        for number in range(first, before):
+            for folder in files.glob(
+                self.spark, self._folder(number, "/".join(f"{key}=*" for key in self.partition_by))
+            ):
+                partition = "/".join(folder.rsplit("/", depth)[1:])
+                piece = [number, base["tiers"].pop(partition, 0)]
+                pieces[partition] = [*self._outliving(pieces.get(partition, [])), piece]
+        return pieces
+
+    def _outliving(self, older: list[list[int]]) -> list[list[int]]:
+        """Those of a partition's pieces that stay live when a commit adds another."""
+        return older
+
+    def _base_note(self, number: int) -> str:
+        return files.join(self.path, "_bases", str(number))
+
+
+class VersionedTable(IndexedTable):
     """A table in which a commit replaces the partitions it holds, or everything if there are none."""
 
-    def _live_folders(self, commits: list[int]) -> list[str]:
-        if not self.partition_by:
-            return super()._live_folders(commits[-1:])
-        newest = {}
-        for commit in super()._live_folders(commits):
-            for folder in files.glob(self.spark, files.join(commit, f"{self.partition_by[0]}=*")):
-                newest[folder.rsplit("/", 1)[1]] = folder
-        return list(newest.values())
+    def _outliving(self, older: list[list[int]]) -> list[list[int]]:
+        return []
 
 
-class KeyedTable:
-    """A table with one row per key, updated by commits numbered 0, 1, 2 and so on.
+class CompactedTable(IndexedTable):
+    """A table for many small commits, each of which also takes in the older pieces that have piled up.
 
-    A commit holds only the rows that changed, so its cost follows the change and not the table.
-    Every ``snapshot_every``-th commit holds the whole table, which bounds what a reader merges.
+    After n commits a partition has about log(n) live pieces, and a row has been rewritten as often.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._log = AppendTable(spark, path, f"{schema}, {_WITHDRAWN} boolean")
-        self.columns = self._log.columns[:-1]
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), fan_in: int | None = None
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.fan_in = fan_in or FAN_IN
 
-    def has_commit(self, number: int) -> bool:
-        """Whether that commit is complete."""
-        return self._log.has_commit(number)
+    def _write(self, rows: DataFrame, number: int) -> None:
+        base, tiers, absorbed, peers = self._pieces(number), {}, [], self.fan_in - 1
+        for partition, own in base.items():
+            while [tier for _, tier in own[-peers:]] == [tiers.get(partition, 0)] * peers:
+                absorbed += [self._folder(own.pop()[0], partition) for _ in range(peers)]
+                tiers[partition] = tiers.get(partition, 0) + 1
+        if absorbed:
+            both = self._scan(absorbed).unionByName(rows.withColumn(COMMIT, F.lit(number)))
+            rows = self._merged(both, is_everything=not any(base.values())).select(*self.columns)
+        self._write_on(base, tiers, rows, number)
+
+    def _merged(self, pieces: DataFrame, is_everything: bool) -> DataFrame:
+        return pieces.hint("rebalance", *self.partition_by)
+
+
+class KeyedTable(CompactedTable):
+    """A table with one row per key. A commit holds only the rows that changed, so its cost follows the change."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int | None = None):
+        super().__init__(spark, path, f"{schema}, {_WITHDRAWN} boolean", fan_in=fan_in)
+        self.keys = list(keys)
 
     def upsert(self, changes: DataFrame, number: int, withdraw: Column | None = None) -> None:
         """Insert or replace one row per key; keys of rows that meet ``withdraw`` leave the table."""
-        changes = changes.select(*self.columns, (F.lit(False) if withdraw is None else withdraw).alias(_WITHDRAWN))
-        if number and number % self.snapshot_every == 0:
-            changes = self._newest(self._history(number).unionByName(changes.withColumn(COMMIT, F.lit(number))))
-        self._log.commit(changes, number)
+        self.commit(changes.withColumn(_WITHDRAWN, F.lit(False) if withdraw is None else withdraw), number)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table's content now, or as it was before the given commit."""
-        return self._newest(self._history(before)).select(*self.columns)
-
-    def _history(self, before: int | None) -> DataFrame:
-        last = max(self._log.commits(), default=-1) if before is None else before - 1
-        snapshot = max(last - last % self.snapshot_every, 0)
-        return self._log.read_commits(range(snapshot, last + 1))
+        return self._merged(self._scan(self.live_folders(before)), is_everything=True).select(*self.columns[:-1])
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        values = [column for column in self._log.columns if column not in self.keys]
-        newest = history.groupBy(*self.keys).agg(F.max_by(F.struct(*values), COMMIT).alias("row"))
-        return newest.select(*self.keys, "row.*").where(~F.col(_WITHDRAWN))
+    def _merged(self, pieces: DataFrame, is_everything: bool) -> DataFrame:
+        values = [column for column in self.columns if column not in self.keys]
+        newest = pieces.groupBy(*self.keys).agg(F.max_by(F.struct(*values), COMMIT).alias("row"))
+        rows = newest.select(*self.keys, "row.*")
+        return rows.where(~F.col(_WITHDRAWN)) if is_everything else rows

@@ -1,9 +1,10 @@
 """Named Parquet datasets below a job's output folder. Writing one replaces its earlier version."""
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
@@ -26,15 +27,38 @@ def write_dataset(rows: DataFrame, output: str, name: str, partition_by: Sequenc
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_counted(rows: DataFrame, output: str, name: str) -> int:
+    """Write ``output/name`` and return its number of rows."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(files.join(output, name))
+    return written.get["rows"]
+
+
+def recipe(spark: SparkSession, *inputs: str, **parameters: object) -> str:
+    """A text that changes with the parameters, and with the path, size or time of any input file."""
+    listings = (spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True) for path in inputs)
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    stamps = [listing.agg(stamp).first()[0] for listing in listings]
+    return json.dumps({"inputs": dict(zip(map(str, inputs), stamps)), "parameters": parameters}, default=list)
+
+
 def stage(
-    spark: SparkSession, output: str, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    output: str,
+    made_from: str,
+    name: str,
+    build: Callable[[], DataFrame],
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The dataset ``output/name``: reused if an earlier run finished it, otherwise built anew."""
+    """The dataset ``output/name``: reused if a run finished it from the same :func:`recipe`, else built anew."""
     path = files.join(output, name)
+    note = files.join(path, "_RECIPE")
     data_files = files.join(path, *(f"{column}=*" for column in partition_by), "*.parquet")
-    if files.is_complete(spark, path) and files.exists(spark, data_files):
+    if files.is_complete(spark, path) and files.exists(spark, data_files) and files.read_note(spark, note) == made_from:
         return spark.read.parquet(path)
-    return write_dataset(build(), output, name, partition_by)
+    written = write_dataset(build(), output, name, partition_by)
+    files.write_note(spark, note, made_from)
+    return written
 
 
 def with_side(rows: DataFrame, accept: Column) -> DataFrame:

@@ -10,11 +10,12 @@ from pingloom.sources.tables import is_table, read_table, source_name
 def read_reports(spark: SparkSession, path: str, delimiter: str = ",", header: bool = True) -> DataFrame:
     """Reports from a table, or from delimited files by a glob such as ``panel/201[1-3]/*/*latency*.gz``.
 
-    Files may use any compression that Spark has a codec for. A value that does not fit its column is null.
+    Files may use any compression that Spark has a codec for. A value that does not fit its column is null,
+    and a header that names other columns, or the same in another order, is an error.
     """
     if is_table(path):
         return read_table(spark, path, "udp_latency")
-    return spark.read.schema(TABLES["udp_latency"]).csv(str(path), sep=delimiter, header=header)
+    return spark.read.schema(TABLES["udp_latency"]).csv(str(path), sep=delimiter, header=header, enforceSchema=False)
 
 
 def read_unit_entries(spark: SparkSession, path: str) -> DataFrame:

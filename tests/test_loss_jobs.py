@@ -119,3 +119,9 @@ def test_one_probes_pings_from_the_archive(spark, tables, output):
     assert [row[1:] for row in exported_csv(output, "pings.7.csv")[1]] == [
         ["1", "7", "2", "None", "0.5", "10", "5", "1.001"]
     ]
+
+
+def test_failure_analysis_notices_other_input(spark, tmp_path, output):
+    for copies in (1, 2):
+        downloads = write_files(tmp_path / "changing", {"a": [record()] * copies})
+        assert failures.run_failure_analysis(spark, downloads, output).first()["measurements"] == copies

@@ -10,6 +10,8 @@ import pytest
 
 from pingloom.plans.panel.loading import run_profile_load, run_report_load
 from pingloom.plans.panel.study import run_loss_study
+from pingloom.sinks.datasets import recipe
+from pingloom.sources.panel import read_reports
 from tests.comparing import assert_same_rows
 from tests.made_up import data_files, interrupt, write_files
 
@@ -74,3 +76,15 @@ def test_the_study_redoes_only_an_unfinished_stage(spark, reports, units, output
     interrupt(output, "isp_peak_loss")
     assert_same_rows(run_loss_study(spark, reports, units, output, peak_hours=[18]).collect(), expected)
     assert before - data_files(output) == unfinished
+
+
+def test_a_recipe_changes_with_its_parameters(spark, reports):
+    assert recipe(spark, reports, peak_hours=range(2)) == recipe(spark, reports, peak_hours=[0, 1])
+    assert recipe(spark, reports, peak_hours=[0]) != recipe(spark, reports, peak_hours=[1])
+
+
+def test_a_header_in_another_order_is_refused(spark, tmp_path):
+    header = "unit_id,dtime,target,rtt_avg,rtt_min,rtt_max,rtt_std,failures,successes"
+    swapped = write_files(tmp_path / "swapped", {"a.csv": [header, "1,2012-01-01 00:00:00,a,1,1,1,1,0,100"]})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_reports(spark, swapped).collect()

@@ -7,8 +7,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pingloom import scratch
-from pingloom.sinks.commits import AppendTable, KeyedTable, VersionedTable
+from pingloom import files, scratch
+from pingloom.sinks.commits import AppendTable, CompactedTable, KeyedTable, VersionedTable
 from pingloom.sinks.datasets import stage
 from tests.comparing import assert_same_rows
 from tests.made_up import interrupt
@@ -55,10 +55,11 @@ def test_tasks_that_die_halfway_neither_lose_nor_repeat_rows(spark, output):
 
 
 def test_a_stage_is_reused_only_if_it_finished(spark, rows, output):
-    stage(spark, output, "numbers", lambda: rows(("first", 1)))
-    assert_same_rows(stage(spark, output, "numbers", pytest.fail).collect(), [("first", 1)])
+    stage(spark, output, "recipe", "numbers", lambda: rows(("first", 1)))
+    assert_same_rows(stage(spark, output, "recipe", "numbers", pytest.fail).collect(), [("first", 1)])
     interrupt(output, "numbers")
-    assert_same_rows(stage(spark, output, "numbers", lambda: rows(("second", 2))).collect(), [("second", 2)])
+    assert_same_rows(stage(spark, output, "recipe", "numbers", lambda: rows(("second", 2))).collect(), [("second", 2)])
+    assert_same_rows(stage(spark, output, "other", "numbers", lambda: rows(("third", 3))).collect(), [("third", 3)])
 
 
 def test_an_unfinished_commit_is_invisible_and_redone(spark, rows, output):
@@ -82,11 +83,38 @@ def test_a_version_replaces_only_its_partitions(spark, rows, output):
     assert_same_rows(table.read(before=1).collect(), [("a", 1), ("b", 1), ("b", 2)])
 
 
-def test_a_keyed_table_upserts_withdraws_and_reads_from_its_last_snapshot(spark, rows, output):
-    table = KeyedTable(spark, output, SCHEMA, keys=["key"], snapshot_every=3)
+def test_a_keyed_table_upserts_withdraws_and_merges_its_older_commits(spark, rows, output):
+    table = KeyedTable(spark, output, SCHEMA, keys=["key"], fan_in=4)
     expected = {}
     for number, changes in enumerate([{"a": 1, None: 1}, {"a": -1, "b": 2}, {"c": 3}, {None: 4, "c": -1}, {"a": 5}]):
         table.upsert(rows(*changes.items()), number, withdraw=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value > 0}
         assert_same_rows(table.read().collect(), expected.items())
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"commit=3", "commit=4"}
+
+
+def test_what_a_batch_lists_does_not_grow_with_the_number_of_batches(spark, rows, output, monkeypatch):
+    table, listed, glob = CompactedTable(spark, output, SCHEMA, ["key"], fan_in=3), [], files.glob
+    monkeypatch.setattr(files, "glob", lambda *given: listed.extend(glob(*given)) or glob(*given))
+    written = []
+    for number in range(11):
+        batch = [("busy", number), (f"once{number}", number)]
+        if number == 8:
+            table.commit(rows(("busy", -1)), number)
+            interrupt(output, "commit=8")
+        table.commit(rows(*batch), number)
+        written += batch
+        listed.clear()
+        assert len(table.live_folders(wanted={"key=busy"})) <= 4 and len(listed) == 2
+    assert_same_rows(table.read().collect(), written)
+    assert {Path(path).parts[-3] for path in table.read_days_of(rows(("busy", 0)), "key").inputFiles()} == {
+        *("commit=8", "commit=9", "commit=10")
+    }
+
+
+def test_only_tables_of_its_own_making_are_released(spark, rows, output):
+    rows(("a", 1)).write.parquet(output)
+    given, made = spark.read.parquet(output), scratch.materialize(rows(("a", 1)))
+    (made_file,) = made.inputFiles()
+    scratch.release(given, made)
+    assert given.count() == 1 and not files.exists(spark, made_file)
