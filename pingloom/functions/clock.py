@@ -26,6 +26,11 @@ def utc_day(seconds: Column) -> Column:
     return F.date_from_unix_date(F.when(seconds.between(*_CALENDAR_SPAN), day_number(seconds)).cast("int"))
 
 
+def beyond_calendar(*instants: Column) -> Column:
+    """Whether any of the instants lies outside the years 1 to 9999, as a time in milliseconds does."""
+    return F.array_contains(F.array(*(~each.between(*_CALENDAR_SPAN) for each in instants)), True).eqNullSafe(True)
+
+
 def partition_day(seconds: Column) -> Column:
     """The UTC date to file a row under; 1970-01-01, like other broken clocks, if it has none."""
     return F.coalesce(utc_day(seconds), F.lit("1970-01-01").cast("date"))

@@ -3,7 +3,7 @@ WITH sightings AS (
     UNION ALL
     SELECT try_cast(part.id AS BIGINT), try_cast(part.stamp AS DATE), size
     FROM (
-        SELECT regexp_extract(file_path, '/(\d{4}-\d\d-\d\d)(?:-\d\d-\d\d)?_[a-z]+\.(\d+)$', ['stamp', 'id']) AS part,
+        SELECT regexp_extract(file_path, '/(\d{4}-\d\d-\d\d)(?:-\d\d-\d\d)?_[^/]*\.(\d+)$', ['stamp', 'id']) AS part,
             max(size_bytes) AS size
         FROM landed_files
         GROUP BY file_path

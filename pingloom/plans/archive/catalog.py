@@ -53,7 +53,7 @@ def run_catalog_upsert(spark: SparkSession, summaries: str, output: str, seed_ca
     Files whose body is not one JSON object are listed in ``unreadable_summaries``.
     """
     table = maintained_table(spark, table_path(output, "msm_catalog"), "msm_catalog")
-    current = table.read() if seed_catalog is None or table.commits() else read_catalog(spark, seed_catalog)
+    current = table.read() if seed_catalog is None or table.has_commit(0) else read_catalog(spark, seed_catalog)
     saved = read_summary_files(spark, summaries)
     write_dataset(saved.where(parse_dictionary("body").isNull()), output, "unreadable_summaries")
     updated = scratch.materialize(upsert_summaries(current, saved))

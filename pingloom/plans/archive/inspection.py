@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingloom import files
 from pingloom.functions.clock import utc_day
 from pingloom.functions.loss import has_counts
 from pingloom.functions.results import PING, SERIES_POINT, all_present, first_reply_rtts, is_type, present
@@ -13,7 +14,7 @@ from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import SLICE, slice_files
 from pingloom.sources.catalog import read_catalog
 from pingloom.sources.records import IS_RECORD, parse_lines, read_lines
-from pingloom.sources.tables import load, table_path
+from pingloom.sources.tables import is_table, load, table_path
 
 # What a preview shows for a result without a type.
 TYPE_NOT_SPECIFIED = "not_specified"
@@ -118,8 +119,13 @@ def reconcile_listing(results: DataFrame, listing: DataFrame) -> DataFrame:
 
 @job
 def run_file_inventory(spark: SparkSession, downloads: str, catalog: str, output: str) -> DataFrame:
-    """Write ``file_inventory``: what each downloaded file holds."""
+    """Write ``file_inventory``: what each downloaded file holds, even if that is not a single byte."""
     inventory = describe_files(read_lines(spark, downloads), read_catalog(spark, catalog))
+    # Spark's readers pass over empty files, and over hidden ones such as its own markers.
+    names = [] if is_table(downloads) else files.empty_files(spark, downloads)
+    if empty := [(name, 0, 0, 0) for name in names if not name.startswith(("_", "."))]:
+        schema = "file_name string, line_count bigint, records bigint, foreign_records bigint"
+        inventory = inventory.unionByName(spark.createDataFrame(empty, schema), allowMissingColumns=True)
     return write_dataset(inventory, output, "file_inventory")
 
 

@@ -1,27 +1,33 @@
 """Land downloads as slices: all records of one measurement and UTC day."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files, scratch
-from pingloom.functions.clock import utc_day
+from pingloom.functions.clock import beyond_calendar, utc_day
 from pingloom.functions.results import all_present
 from pingloom.operators.joins import lookup
+from pingloom.operators.sizing import fits_broadcast
 from pingloom.registry import job, query
-from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.commits import AppendTable, IndexedTable
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import SLICE, landed_slices, read_listing
 from pingloom.sources.catalog import filed_type, read_catalog
 from pingloom.sources.records import parse_lines, read_lines
 from pingloom.sources.tables import table_paths
 
+# The status of a quarantined record whose time lies outside the years 1 to 9999.
+BEYOND_CALENDAR = "beyond_calendar"
+
 _FOLDERS = ("slice_year", "slice_month", "slice_day")
 
 
-def landed_results(spark: SparkSession, output: str) -> AppendTable:
+def landed_results(spark: SparkSession, output: str) -> IndexedTable:
     """The landed records: in folders by year, month and day, and sorted by type and measurement."""
     schema = "msm_type string, msm_id bigint, record_text string, slice_year int, slice_month int, slice_day date"
-    return AppendTable(spark, files.join(output, "results"), schema, _FOLDERS)
+    return IndexedTable(spark, files.join(output, "results"), schema, _FOLDERS)
 
 
 def unlanded_lines(spark: SparkSession, output: str) -> AppendTable:
@@ -58,9 +64,11 @@ def land_slices(records: DataFrame, slices: DataFrame, table: AppendTable) -> Da
     def stored() -> DataFrame:
         return table.read_days_of(slices, "slice_day").groupBy(*SLICE).agg(F.count("*").alias("stored"))
 
-    absent = slices.where(F.col("action") == "landed").join(stored(), list(SLICE), "left_anti")
-    arriving = lookup(records, absent, SLICE, spread_by="line_id", how="inner")
-    balanced = arriving.hint("rebalance", "slice_day", "msm_type")
+    absent = scratch.materialize(slices.where(F.col("action") == "landed").join(stored(), list(SLICE), "left_anti"))
+    sizes = slices.withColumnRenamed("records", "count")
+    arriving = lookup(records, absent, SLICE, spread_by="line_id", how="inner", key_counts=sizes)
+    # Records are shuffled once: by the join if that needs it, and otherwise to gather them in few files.
+    balanced = arriving.hint("rebalance", "slice_day", "msm_type") if fits_broadcast(absent) else arriving
     table.commit(balanced.sortWithinPartitions(*_FOLDERS, "msm_type", "msm_id"))
     return slices.join(stored(), list(SLICE), "left").fillna(0, "stored")
 
@@ -69,18 +77,20 @@ def land_slices(records: DataFrame, slices: DataFrame, table: AppendTable) -> Da
 def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str, output: str) -> DataFrame:
     """Add to ``results`` the slices that neither the archive's listing nor the output has yet.
 
-    Lines that belong to no slice go to ``quarantine/lines``.
+    Lines that belong to no slice go to ``quarantine/lines``, with a warning if their time has no date.
     """
     parsed = parse_lines(read_lines(spark, downloads), "msm_id", "ts", "record_text").select(
         "line_id",
         "file_name",
-        "status",
+        F.when(beyond_calendar(F.col("ts")), BEYOND_CALENDAR).otherwise(F.col("status")).alias("status"),
         "msm_id",
         utc_day(F.col("ts")).alias("slice_day"),
         F.coalesce("record_text", "line_text").alias("line_text"),
     )
     with scratch.working_folder(spark) as working:
         lines = write_dataset(parsed, working, "lines")
+        if undated := lines.where(F.col("status") == BEYOND_CALENDAR).count():
+            logging.getLogger(__name__).warning("%d records lie beyond the calendar and are quarantined", undated)
         unlanded_lines(spark, output).commit_missing(lines.where(~all_present(*SLICE)))
         records = lines.where(all_present(*SLICE)).withColumnRenamed("line_text", "record_text")
         slices = scratch.materialize(plan_slices(records, read_catalog(spark, catalog), read_listing(spark, listing)))

@@ -7,14 +7,12 @@ from pingloom import files, scratch
 from pingloom.functions.clock import partition_day
 from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
 from pingloom.registry import job, query
-from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.commits import IndexedTable
 from pingloom.sinks.datasets import write_dataset
-from pingloom.sources.records import read_records
+from pingloom.sources.records import parse_records, read_lines
 from pingloom.sources.schemas import RECORD, TABLES
 from pingloom.sources.tables import maintained_table, read_table, table_path, table_paths
 
-# A task writes a file for each day it meets. With more days than this, rows are first regrouped by day.
-_DAYS_PER_TASK = 16
 _CONTENT = ("file_name", "fetched_at", *(column for column in RECORD if column not in IDENTITY))
 
 
@@ -25,12 +23,12 @@ def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> Data
     ``result_id``; a new one gets its line id plus ``id_offset``.
     """
     copies = stored.select(*IDENTITY, *_CONTENT, "result_id").unionByName(
-        records.select(*IDENTITY, *_CONTENT, "line_id"), allowMissingColumns=True
+        records.select(*IDENTITY, *_CONTENT, "download_order", "line_id"), allowMissingColumns=True
     )
     line_id, result_id = F.col("line_id"), F.col("result_id")
     merged = copies.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct(*_CONTENT), F.struct(line_id, result_id)).alias("winner"),
-        F.max(line_id).alias("line_id"),
+        F.max_by(F.struct(*_CONTENT), F.struct("download_order", line_id, result_id)).alias("winner"),
+        F.max(F.struct("download_order", line_id))["line_id"].alias("line_id"),
         F.max(result_id).alias("result_id"),
         F.count("*").alias("copies"),
     )
@@ -44,42 +42,51 @@ def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> Data
     )
 
 
-def unidentified_results(spark: SparkSession, output: str) -> AppendTable:
+def unidentified_results(spark: SparkSession, output: str) -> IndexedTable:
     """The rows and records that a merge set aside because they lack a measurement, probe or time."""
-    return AppendTable(spark, files.join(output, "quarantine", "results"), TABLES["probe_results"])
+    schema = f"{TABLES['probe_results']}, fetched_on date"
+    return IndexedTable(spark, files.join(output, "quarantine", "results"), schema, ["fetched_on"])
 
 
 @job
 def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_archive: str | None = None) -> DataFrame:
     """Merge downloads into ``probe_results.parquet``; the first merge also takes in ``seed_archive``.
 
-    Later merges rewrite only the days that the downloads touch. The new days become visible
-    together, so a stopped merge leaves the archive as it was. Rows without an identity go to
-    ``quarantine/results``.
+    Of several downloaded copies, that of the file written last wins. Later merges read and rewrite only
+    the days that the downloads touch. The new days become visible together, so a stopped merge leaves
+    the archive as it was. Rows without an identity go to ``quarantine/results``.
     """
     table = maintained_table(spark, table_path(output, "probe_results"), "probe_results")
-    day, identified = partition_day(F.col("ts")), all_present(*SERIES_POINT)
+    number, day, identified = table.next_commit(), partition_day(F.col("ts")), all_present(*SERIES_POINT)
     with scratch.working_folder(spark) as working:
-        records = write_dataset(read_records(spark, downloads, *RECORD).withColumn("day", day), working, "records")
-        if seed_archive is not None and not table.commits():
-            everything = stored = read_table(spark, seed_archive, "probe_results")
+        parsed = parse_records(read_lines(spark, downloads, with_source=True), *RECORD).drop("source")
+        records = write_dataset(parsed.withColumn("day", day), working, "records")
+        if seed_archive is not None and not number:
+            stored = read_table(spark, seed_archive, "probe_results")
         else:
-            everything, stored = table.read(), table.read_days_of(records, "day")
+            stored = table.read_days_of(records, "day")
+        highest = _highest_id(table, number, stored)
+        id_offset = highest + 1 - (records.agg(F.min("line_id")).first()[0] or 0)
 
         arrivals = stored.unionByName(records.withColumnRenamed("line_id", "result_id"), allowMissingColumns=True)
-        unidentified_results(spark, output).commit_missing(arrivals.where(~identified))
-        merged = merge_results(stored.where(identified), records.where(identified), _id_offset(everything, records))
-        merged = merged.withColumn("day", day)
-        if arrivals.select(day).distinct().count() > _DAYS_PER_TASK:
-            merged = merged.hint("rebalance", "day")
-        table.commit(merged)
+        strays = arrivals.where(~identified).withColumn("fetched_on", F.col("fetched_at").cast("date"))
+        unidentified_results(spark, output).commit_missing(strays, "fetched_on")
+        merged = merge_results(stored.where(identified), records.where(identified), id_offset)
+        table.commit(merged.withColumn("day", day).hint("rebalance", "day"), number)
+    highest = table.read_commits([number]).agg(F.greatest(F.max("result_id"), F.lit(highest))).first()[0]
+    files.write_note(spark, _id_note(table, number), str(highest))
     return table.read()
 
 
-def _id_offset(archive: DataFrame, records: DataFrame) -> int:
-    """What to add to line ids so that they continue the archive's result ids."""
-    ids = archive.select("result_id").unionByName(records.select("line_id"), allowMissingColumns=True)
-    return ids.agg(F.zeroifnull(F.max("result_id")) + 1 - F.zeroifnull(F.min("line_id"))).first()[0]
+def _highest_id(table: IndexedTable, before: int, seed: DataFrame) -> int:
+    """The archive's highest result id. Each merge notes it, so the next need not look through the whole archive."""
+    if noted := files.read_note(table.spark, _id_note(table, before - 1)):
+        return int(noted)
+    return (table.read() if before else seed).agg(F.max("result_id")).first()[0] or 0
+
+
+def _id_note(table: IndexedTable, number: int) -> str:
+    return files.join(table.path, "_highest_ids", str(number))
 
 
 @query

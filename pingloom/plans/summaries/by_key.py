@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from pingloom import scratch
 from pingloom.functions.text import KEY_SEPARATOR, shown
+from pingloom.operators.joins import lookup
 from pingloom.operators.sizing import spread
 from pingloom.plans.summaries.attributes import ATTRIBUTES, attribute
 from pingloom.plans.summaries.facets import (
     ORIGIN,
     TARGET,
+    TYPE,
     TYPE_COUNTS,
-    count_facets,
     long_summary,
     read_summary_dictionaries,
     source_columns,
+    type_name,
     widen,
 )
 from pingloom.registry import job, query
@@ -27,6 +29,7 @@ from pingloom.sources.records import read_records
 from pingloom.sources.tables import load, table_path
 
 SUMMARY_JSON, SUMMARY_CSV = "summary.json", "summary.csv"
+SUMMARY_FACETS = "summary_facets"
 
 _BOTH = (TARGET, ORIGIN)
 _COUNTS = (*TYPE_COUNTS, "num_origins", "num_targets")
@@ -38,8 +41,18 @@ def summarise_by_each_attribute(results: DataFrame, catalog: DataFrame) -> DataF
         F.struct(F.lit(each.name).alias("attribute"), each.column().cast("string").alias("key_text"))
         for each in ATTRIBUTES
     )
-    keyed = with_catalog(results, catalog).select("*", F.lit(1).alias("results"), F.inline(F.array(*keys)))
-    return widen(count_facets(keyed, ["attribute", "key_text"], _BOTH), _BOTH).select("attribute", "key_text", *_COUNTS)
+    facet, value = F.col("facet"), F.col("facet_value")
+    keyed = with_catalog(results, catalog).select(type_name().alias(TYPE), *_BOTH, F.inline(F.array(*keys)))
+    # Every result has one origin row, if only of null, so those rows also carry the counts by type.
+    per_value = (
+        keyed.unpivot(["attribute", "key_text", TYPE], list(_BOTH), "facet", "facet_value")
+        .groupBy("attribute", "key_text", facet, value)
+        .agg(*(F.count_if((facet == ORIGIN) & (F.col(TYPE) == name)).alias(name) for name in TYPE_COUNTS))
+    )
+    return per_value.groupBy("attribute", "key_text").agg(
+        *(F.sum(name).alias(name) for name in TYPE_COUNTS),
+        *(F.count_if((facet == name) & value.isNotNull()).alias(f"num_{name}s") for name in (ORIGIN, TARGET)),
+    )
 
 
 def _read_long_summary(
@@ -50,6 +63,14 @@ def _read_long_summary(
     return long_summary(records, read_catalog(spark, catalog), keys, facets)
 
 
+def _widen_short_lists(counts: DataFrame, keys: Sequence[str], longest_list: int) -> DataFrame:
+    """The wide summary, with a null list and map for each key that has too many origins for one row."""
+    sizes = widen(counts, [ORIGIN]).select(*keys, *TYPE_COUNTS, "num_origins")
+    crowded = scratch.materialize(sizes.where(F.col("num_origins") > longest_list))
+    others = lookup(counts, crowded.select(*keys), keys, "facet_value", "left_anti", nulls_match=True)
+    return widen(others, [ORIGIN]).unionByName(crowded, allowMissingColumns=True)
+
+
 @job
 def run_probe_summary(
     spark: SparkSession, downloads: str, catalog: str, output: str, probe_id: int | None = None
@@ -74,7 +95,7 @@ def run_attribute_summary(
     """
     name = attribute(key).name
     counts = _read_long_summary(spark, downloads, catalog, [name], _BOTH, probe_id)
-    summary = widen(write_dataset(counts, output, "summary_facets"), _BOTH).select(name, *_COUNTS)
+    summary = widen(write_dataset(counts, output, SUMMARY_FACETS), _BOTH).select(name, *_COUNTS)
     export_json(summary, output, SUMMARY_JSON)
     export_csv(summary, output, SUMMARY_CSV)
     return summary
@@ -89,12 +110,21 @@ def run_compound_summary(
     first: str = "probe_id",
     second: str = "target",
     probe_id: int | None = None,
+    longest_list: int = 100_000,
 ) -> DataFrame:
-    """Write the counts by type and origin per pair of two attributes to ``summary.json`` and ``summary.csv``."""
+    """Write the counts by type and origin per pair of two attributes to ``summary.json`` and ``summary.csv``.
+
+    A probe has few origins, but a pair without one can have nearly all. Such summaries are also written in
+    long form, to ``summary_facets``, and a pair with over ``longest_list`` origins has them only there.
+    """
     parts = [attribute(first).name, attribute(second).name]
     keys = list(dict.fromkeys(parts))
     key_text = F.concat_ws(KEY_SEPARATOR, *(shown(F.col(part)) for part in parts))
-    summary = widen(_read_long_summary(spark, downloads, catalog, keys, [ORIGIN], probe_id), [ORIGIN])
+    long_form = _read_long_summary(spark, downloads, catalog, keys, [ORIGIN], probe_id)
+    if "probe_id" in keys:
+        summary = widen(long_form, [ORIGIN])
+    else:
+        summary = _widen_short_lists(write_dataset(long_form, output, SUMMARY_FACETS), keys, longest_list)
     summary = scratch.materialize(summary.withColumn("key_text", key_text))
     export_json(summary.drop("origins_list"), output, SUMMARY_JSON)
     counts = (*TYPE_COUNTS, "num_origins", "origins_list")

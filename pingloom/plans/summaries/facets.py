@@ -7,7 +7,7 @@ one row per key, for people and for export.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.functions.results import MAIN_TYPES
@@ -20,10 +20,14 @@ TYPE, ORIGIN, TARGET = "type", "origin", "target"
 TYPE_COUNTS = (*MAIN_TYPES, "other")
 
 
+def type_name() -> Column:
+    """The one of ``TYPE_COUNTS`` that a result is counted under."""
+    return F.when(F.col("msm_type").isin(*MAIN_TYPES), F.col("msm_type")).otherwise("other")
+
+
 def count_facets(tallies: DataFrame, keys: Sequence[str], facets: Sequence[str]) -> DataFrame:
     """The long summary of tallied results, by type and by further facets. Null values are not counted."""
-    type_name = F.when(F.col("msm_type").isin(*MAIN_TYPES), F.col("msm_type")).otherwise("other")
-    values = {TYPE: type_name} | {facet: F.col(facet) for facet in facets}
+    values = {TYPE: type_name()} | {facet: F.col(facet) for facet in facets}
     pairs = (F.struct(F.lit(facet).alias("facet"), value.alias("facet_value")) for facet, value in values.items())
     return (
         tallies.select(*keys, "results", F.inline(F.array(*pairs)))
@@ -72,9 +76,17 @@ def source_columns(attributes: Sequence[str], facets: Sequence[str]) -> list[str
     return list(dict.fromkeys([*columns, ORIGIN] if ORIGIN in facets else columns))
 
 
-def read_summary(spark: SparkSession, path: str, *attributes: str) -> DataFrame:
-    """A wide summary saved as JSON, or a glob of several, with those of its keys that are named."""
-    return spark.read.schema(_saved_schema(attributes)).option("mode", "FAILFAST").json(str(path))
+def read_summary(spark: SparkSession, path: str, *attributes: str, needs: Sequence[str] = MAIN_TYPES) -> DataFrame:
+    """A wide summary saved as JSON, or a glob of several, with those of its keys that are named.
+
+    Reading fails at a line that lacks one of these keys, or one of the members that the caller ``needs``.
+    """
+    wanted = [*(attribute(name).name for name in attributes), *needs]
+    absent = F.array_except(F.lit(wanted), F.json_object_keys("value"))
+    complaint = F.concat(F.lit(f"The summary {path} lacks "), F.array_join(absent, ", "))
+    checked = F.when(F.size(absent) > 0, F.raise_error(complaint)).otherwise(F.col("value"))
+    lines = spark.read.text(str(path)).where(F.col("value").rlike(r"\S"))
+    return lines.select(F.inline(F.array(F.from_json(checked, _saved_schema(attributes), {"mode": "FAILFAST"}))))
 
 
 def read_summary_dictionaries(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:

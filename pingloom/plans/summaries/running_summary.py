@@ -13,7 +13,7 @@ from pingloom.sources.catalog import read_catalog, tally_with_catalog
 from pingloom.sources.records import parse_records, read_lines
 from pingloom.sources.tables import table_paths
 
-# Rows of this facet name the downloaded files that the summary already includes.
+# Rows of this facet name the files that the summary includes, by a fingerprint of their lines and their path.
 ADDED_FILE = "added_file"
 
 _KEY = ("prb_id", "facet", "facet_value")
@@ -34,29 +34,47 @@ def add_counts(saved: DataFrame, counts: DataFrame) -> DataFrame:
     return both.groupBy(*_KEY).agg(F.zeroifnull(F.sum("added")).alias("added"), F.sum("total").alias("total"))
 
 
+def unseen_files(lines: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each ``source`` of the lines that a saved summary lacks, with its ``entry`` and its ``count`` of lines."""
+    fingerprint = F.sum(F.xxhash64("line_text").cast("decimal(20,0)")).cast("string")
+    arriving = lines.groupBy("source").agg(
+        F.concat_ws(" ", fingerprint, "source").alias("entry"), F.count("*").alias("count")
+    )
+    known = saved.where(F.col("facet") == ADDED_FILE).select(
+        F.get(F.split("facet_value", " ", 2), 1).alias("source"), F.col("facet_value").alias("known_as")
+    )
+    compared, found = scratch.materialize_and_measure(
+        arriving.join(known, "source", "left"), changed=F.min(
+            F.when(F.col("known_as") != F.col("entry"), F.col("source"))
+        )
+    )
+    if found["changed"]:
+        raise ValueError(f"{found['changed']} has changed since it was added; deliver new results under a new path")
+    return compared.where(F.col("known_as").isNull())
+
+
 @job
 def run_summary_merge(
     spark: SparkSession, downloads: str, catalog: str, output: str, seed_archive: str | None = None
 ) -> DataFrame:
     """Add downloads to the saved ``probe_summary``, which starts out as that of ``seed_archive`` or empty.
 
-    The names of the added files are committed together with their counts. A file of a known name
-    is passed over, so a retry never counts a download twice.
+    The paths and fingerprints of the added files are committed together with their counts. A known file
+    is passed over, so a retry never counts a download twice. A known path with other content is refused,
+    because what it once added cannot be taken out again.
     """
     table, summaries = saved_summary(spark, output), read_catalog(spark, catalog)
 
     def counts_of(results: DataFrame) -> DataFrame:
         return count_facets(tally_with_catalog(results, summaries, *_NEEDED), ["prb_id"], [ORIGIN, TARGET])
 
-    if seed_archive is not None and not table.commits():
+    if seed_archive is not None and not table.has_commit(0):
         table.commit(add_counts(table.read(), counts_of(read_archive(spark, seed_archive, *_NEEDED))))
 
-    saved = table.read()
-    known = saved.where(F.col("facet") == ADDED_FILE).select(F.col("facet_value").alias("file_name"))
-    lines = lookup(read_lines(spark, downloads), scratch.materialize(known), ["file_name"], "line_id", "left_anti")
-    new_files = lines.groupBy(F.lit(ADDED_FILE).alias("facet"), F.col("file_name").alias("facet_value")).agg(
-        F.count("*").alias("results")
-    )
+    saved, delivered = table.read(), read_lines(spark, downloads, with_source=True)
+    unseen = unseen_files(delivered, saved)
+    lines = lookup(delivered, unseen.select("source"), ["source"], "line_id", "left_semi", key_counts=unseen)
+    new_files = unseen.select(F.lit(ADDED_FILE), "entry", "count").toDF("facet", "facet_value", "results")
     counts = counts_of(parse_records(lines, *_NEEDED)).unionByName(new_files, allowMissingColumns=True)
     table.commit(add_counts(saved, counts))
     return table.read()

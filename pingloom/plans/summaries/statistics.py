@@ -112,7 +112,7 @@ def run_address_census(
     """Write ``address_census`` for an archive, or for a saved per-probe summary."""
     require_one_source(archive=archive, summary=summary)
     if summary is not None:
-        saved = read_summary(spark, summary, "probe_id")
+        saved = read_summary(spark, summary, "probe_id", needs=["origins"])
         sightings = saved.select(
             F.col("probe_id").alias("prb_id"), F.explode_outer(F.map_keys("origins")).alias("origin")
         )
@@ -128,7 +128,7 @@ def run_origin_multiplicity(
     """Write ``result_counts``, ``top_counts`` and ``histograms`` for an archive or a saved probe-target summary."""
     require_one_source(archive=archive, summary=summary)
     if summary is not None:
-        pairs = read_summary(spark, summary)
+        pairs = read_summary(spark, summary, needs=[*MAIN_TYPES, "num_origins"])
     else:
         results = read_archive(spark, archive, "msm_id", "prb_id", "msm_type", "origin")
         pairs = _pair_summary(results, read_catalog(spark, catalog))

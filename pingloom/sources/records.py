@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingloom import files
 from pingloom.functions.results import PING, TRACEROUTE
 from pingloom.functions.strict_json import ObjectShape, fields, parse_object, unwrap
 from pingloom.operators.sizing import spread
 from pingloom.sources.schemas import HOP, PACKET, RECORD
-from pingloom.sources.tables import is_table, read_table, read_text, source_modified_at, source_name
+from pingloom.sources.tables import is_table, read_table, read_text, source_modified_at, source_name, source_path
 
 IS_RECORD, IS_BLANK, IS_CORRUPT = "record", "blank", "corrupt"
 
@@ -22,29 +23,35 @@ IS_RECORD, IS_BLANK, IS_CORRUPT = "record", "blank", "corrupt"
 _ANY_RESULT = fields(msm_type=RECORD["msm_type"], items=("result", [PACKET | HOP]), dns_result=RECORD["dns_result"])
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
     """The lines of a folder (not its subfolders) or glob of result files, or of a table of lines.
 
     ``line_id`` is unique and ascends within a file; ``fetched_at`` is when the file was written.
+    ``with_source`` adds the file's full path as ``source``, and a ``download_order`` that is greater for a
+    later file. The files of a table lie below the table's path, and only their line ids order them.
     """
     if is_table(path):
         lines = read_table(spark, path, "result_lines").withColumn("fetched_at", source_modified_at())
+        source = F.concat(F.lit(files.join(files.full_uri(spark, path), "")), "file_name")
+        lines = lines.withColumns({"source": source, "download_order": F.lit(0)})
     else:
         lines = read_text(spark, path).select(
             F.monotonically_increasing_id().alias("line_id"),
             source_name().alias("file_name"),
             F.col("value").alias("line_text"),
             source_modified_at().alias("fetched_at"),
+            source_path().alias("source"),
         )
-    return spread(lines, "line_id")
+        lines = lines.withColumn("download_order", F.struct("fetched_at", "source"))
+    return spread(lines if with_source else lines.drop("source", "download_order"), "line_id")
 
 
 def parse_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Add each line's ``status`` (record, blank or corrupt) and the named columns of its record.
 
     Only the keys behind those columns are kept by the parser, and nothing downstream makes it run again.
-    Besides the declared fields there are ``record_text``, the record without string encoding, and
-    ``result_entries``, the length of its result.
+    Besides the declared fields there are ``record_text``, the record without string encoding,
+    ``result_entries``, the length of its result, and ``items``, its result list whatever its type.
     """
     recipes = {column: _recipe(column) for column in columns}
     shape = {name: field for needed, _ in recipes.values() for name, field in needed.items()}
@@ -80,8 +87,8 @@ def _recipe(column: str) -> tuple[ObjectShape, Callable[[], Column]]:
             return _ANY_RESULT, partial(_listed, PING, PACKET)
         case "hops":
             return _ANY_RESULT, partial(_listed, TRACEROUTE, HOP)
-        case "dns_result":
-            return _ANY_RESULT, lambda: F.col("record.dns_result")
+        case "dns_result" | "items":
+            return _ANY_RESULT, lambda: F.col(f"record.{column}")
         case "result_entries":
             return _ANY_RESULT, lambda: F.when(F.isnull("record.dns_result"), F.array_size("record.items")).otherwise(1)
         case "record_text":

@@ -4,17 +4,32 @@ The input built here is made up, the broken lines and files on purpose.
 """
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 
-from pingloom.plans.archive import catalog, ingest, inspection, landing, merging
+from pingloom.plans.archive import catalog, ingest, inspection, landing, merging, reports
 from pingloom.plans.archive.preview import run_preview
 from pingloom.session import session_settings
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog
 from tests.comparing import assert_same_rows, physical_plan
-from tests.made_up import DAY, MARCH_1, data_files, exported_lines, interrupt, measurement, ping, record, write_files
+from tests.made_up import (
+    DAY,
+    MARCH_1,
+    b64,
+    data_files,
+    dns_message,
+    dns_name,
+    dns_question,
+    exported_lines,
+    interrupt,
+    measurement,
+    ping,
+    record,
+    write_files,
+)
 
 
 def test_typed_records_and_their_quarantine(spark, tmp_path, output):
@@ -145,3 +160,71 @@ def test_the_preview_limit(spark, tables, tmp_path, output):
     assert run_preview(spark, write_files(tmp_path / "in", {"day.1": pings}), output, limit=1).count() == 1
     packets = spark.read.parquet(f"{output}/ping_packets").select("outcome", "rtt")
     assert_same_rows(packets.collect(), [("reply", 1.0), ("lost", None)])
+
+
+def test_the_newer_download_wins_whatever_its_size(spark, tmp_path, output):
+    contents = {
+        "c_oldest": [record(lts=1)],
+        "b_large": [record(lts=2), record(lts=3), record(prb_id=11, lts=4)],
+        "a_newest": [record(prb_id=11, lts=5)],
+    }
+    downloads = write_files(tmp_path / "in", contents)
+    for second, name in enumerate(contents, start=MARCH_1):
+        os.utime(Path(downloads, name), (second, second))
+    merged = merging.run_archive_merge(spark, downloads, output)
+    assert_same_rows(merged.select("prb_id", "lts").collect(), [(10, 3), (11, 5)])
+
+
+def test_a_daily_merge_reads_no_other_day(spark, tmp_path, output):
+    first = merging.run_archive_merge(spark, write_files(tmp_path / "1", {"a": [record()]}), output).first()
+    for path in data_files(output, "probe_results.parquet"):
+        path.write_text("made unreadable for the test")
+    merged = merging.run_archive_merge(spark, write_files(tmp_path / "2", {"a": [record(timestamp=0)]}), output)
+    (new_file,) = (path for path in merged.inputFiles() if "commit=1" in path)
+    assert spark.read.parquet(new_file).first()["result_id"] > first["result_id"]
+
+
+def test_a_repeated_key_spoils_no_summary(spark, tables):
+    body = '{"1":{"dst_name":"a"},"2":{"dst_name":"b","x":1,"x":2}}'
+    upserted = catalog.catalog_upsert(spark, tables(summary_files=[{"body": body}]))
+    assert_same_rows(upserted.select("msm_id").collect(), [(1,), (2,)])
+
+
+def test_a_time_in_milliseconds_is_reported(spark, tmp_path, output, caplog):
+    downloads = write_files(tmp_path / "in", {"a": [record(timestamp=MARCH_1 * 1000)]})
+    assert landing.run_landing(spark, downloads, None, tmp_path / "archive", output).collect() == []
+    assert landing.unlanded_lines(spark, output).read().first()["status"] == "beyond_calendar"
+    assert "1 records lie beyond the calendar" in caplog.text
+
+
+def test_the_inventory_lists_a_file_without_a_byte(spark, tmp_path, output):
+    downloads = write_files(tmp_path / "in", {"empty": [], "_SUCCESS": [], "below/empty too": [], "full": [record()]})
+    inventory = inspection.run_file_inventory(spark, downloads, None, output)
+    assert_same_rows(
+        inventory.select("file_name", "line_count", "records").collect(), [("empty", 0, 0), ("full", 1, 1)]
+    )
+
+
+def test_the_report_follows_each_files_order_and_type(spark, tables, tmp_path, output):
+    summaries = tables(msm_catalog=[measurement(1), measurement(3, "traceroute")]) + "/msm_catalog.parquet"
+    reply = {"abuf": b64(dns_message([dns_question(dns_name("one.example"), 16)]))}
+    contents = {
+        "a": ["<html>", record(result=[{"rtt": 1.5}, {"x": "*"}]), record(msm_id=2, type="dns", result=reply)],
+        "b": [record(msm_id=2, type=..., result=reply), record(type="dns", resultset=[{}, 7]), record(type="ntp")],
+        "c": [record(msm_id=3, result=[{"hop": 1, "result": [{"from": "240.9.9.9", "rtt": 2}]}])],
+    }
+    downloads = write_files(tmp_path / "in", contents)
+    expected = [
+        *(("a", 2, "ping", "ping", 2), ("a", 3, "ping", "ping", 0), ("b", 1, "dns", "not_specified", 1)),
+        *(("b", 2, "dns", "dns", 2), ("b", 3, "header", "ntp", None), ("c", 1, "traceroute", "traceroute", None)),
+    ]
+    columns = ("file_name", "line_no", "layout", "shown_type", "entries")
+    assert_same_rows(reports.run_report(spark, downloads, summaries, output).select(*columns).collect(), expected)
+    report = exported_lines(output, "report.txt")
+    assert " ".join(line.split()[0] for line in report) == (
+        "record ping packet packet record ping record response message entry record response response record "
+        "record traceroute hop"
+    )
+    assert "outcome=reply rtt=1.5" in report[2] and "owner=one.example type_code=16" in report[9]
+    first_lines = reports.run_report(spark, downloads, summaries, output, limit=1).select(*columns)
+    assert_same_rows(first_lines.collect(), [expected[2], expected[5]])

@@ -122,3 +122,32 @@ def test_time_distribution_of_one_probe(spark, tables, output):
     assert rows == [
         ["0", "ping", "2", "1", "0.5"], ["3600", "ping", "1", "1", "0.25"], ["None", "ping", "1", "1", "0.25"]
     ]
+
+
+def test_a_download_is_known_by_its_path_and_content(spark, tmp_path, output):
+    def total(folder, records):
+        merged = run_summary_merge(spark, write_files(tmp_path / folder, {"f_ping.1": records}), None, output)
+        return merged.where("facet = 'origin'").first()["total"]
+
+    assert total("r1", [record()]) == 1
+    assert total("r2", [record(), record(lts=1)]) == 3
+    assert total("r2", [record(), record(lts=1)]) == 3
+    with pytest.raises(ValueError, match="r2/f_ping.1 has changed"):
+        total("r2", [record(), record(lts=2)])
+
+
+def test_a_summary_without_origins_gives_no_census(spark, tmp_path, output):
+    by_key.run_attribute_summary(spark, write_files(tmp_path / "one", {"a": [record()]}), None, output, "probe_id")
+    with pytest.raises(Exception, match="lacks origins"):
+        statistics.run_address_census(spark, output, summary=f"{output}/summary.json")
+
+
+def test_too_many_origins_for_one_row_stay_in_long_form(spark, tmp_path, output):
+    records = [*(record(origin=f"240.0.0.{host}") for host in range(3)), record(rcvd=0)]
+    downloads = write_files(tmp_path / "many", {"a": records})
+    summary = by_key.run_compound_summary(
+        spark, downloads, None, output, "packets_sent", "packets_received", longest_list=2
+    )
+    lists = summary.select("key_text", "ping", "num_origins", "origins_list")
+    assert_same_rows(lists.collect(), [("3 ; 3", 3, 3, None), ("3 ; 0", 1, 1, "240.1.2.3")])
+    assert spark.read.parquet(f"{output}/summary_facets").where("facet = 'origin'").count() == 4
