@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pingloom import scratch
 from pingloom.functions.addresses import ipv6_hex
 from pingloom.functions.clock import first_second
+from pingloom.functions.strict_json import without_member
 from pingloom.operators.ranges import match_hex_ranges
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_text
-from pingloom.sources.locations import database_date, databases, ipv4_index, latest_database, locate
+from pingloom.sources.locations import database_date, databases, ipv4_index, latest_database, locate, read_ranges
 from pingloom.sources.records import read_records
-from pingloom.sources.tables import load, read_table, table_paths
+from pingloom.sources.tables import load, table_paths
 
 # A database's eleven location fields, and their keys in a record's "geo" object.
 GEO_FIELDS = {
@@ -65,12 +66,14 @@ def _closest(seconds: Column, dates: Sequence[date]) -> Column:
 def enrich_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each record's location in the newest database, as columns and as a last member ``geo`` of its text.
 
-    ``geo`` has only the fields that are not null. But for line breaks, the rest of the text is unchanged.
+    ``geo`` has only the fields that are not null, and replaces any that the record had. But for line breaks,
+    the rest of the text is unchanged.
     """
     geo = F.to_json(F.struct(*GEO_FIELDS.values()), {"ignoreNullFields": "true"})
     database = latest_database(ranges, required=True).withColumnsRenamed(GEO_FIELDS).withColumn("geo", geo)
     columns = ["range_id", *GEO_FIELDS.values()]
-    located = locate(records, ipv4_index(database, *columns, "geo"), "origin", "line_id")
+    bare = records.withColumn("record_text", without_member("record_text", "geo"))
+    located = locate(bare, ipv4_index(database, *columns, "geo"), "origin", "line_id")
 
     record = F.col("record_text")
     key = F.when(record.rlike(r"\A\{\s*\}"), '"geo":').otherwise(',"geo":')
@@ -83,7 +86,7 @@ def enrich_records(records: DataFrame, ranges: DataFrame) -> DataFrame:
 def run_geo_enrichment(spark: SparkSession, downloads: str, ranges: str, output: str) -> DataFrame:
     """Write every whole record with its location to ``located_records`` and ``located_records.json``."""
     records = read_records(spark, downloads, "origin", "record_text")
-    located = write_dataset(enrich_records(records, read_table(spark, ranges, "geo_ranges")), output, "located_records")
+    located = write_dataset(enrich_records(records, read_ranges(spark, ranges)), output, "located_records")
     export_text(located.select("record_text"), output, "located_records.json")
     return located.drop("record_text")
 

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingloom import scratch
 from pingloom.functions.loss import is_failed_ping, is_judged_ping, loss_rate
 from pingloom.functions.numbers import great_circle_km
 from pingloom.functions.results import PING, is_type, is_valid_rtt
-from pingloom.registry import query
-from pingloom.sources.locations import ipv4_index, latest_database, locate
+from pingloom.operators.joins import lookup
+from pingloom.registry import job, query
+from pingloom.sinks.datasets import write_dataset
+from pingloom.sources.archive import read_archive
+from pingloom.sources.locations import ipv4_index, latest_database, locate, read_ranges
 from pingloom.sources.tables import load
 
 # A line is not fitted through points whose distances all lie closer together than this.
@@ -65,25 +69,44 @@ def place_loss(results: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def fit_delay_to_distance(results: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per source country, the least-squares line of a ping's least round-trip time on its distance."""
-    pings = results.where(is_type(PING) & is_valid_rtt(F.col("rtt_min")))
+    paths = (
+        results.where(is_type(PING) & is_valid_rtt(F.col("rtt_min")))
+        .groupBy("origin", "dst_addr")
+        .agg(F.count("*").alias("pings"), F.sum("rtt_min").alias("rtt_sum"))
+    )
     index = ipv4_index(latest_database(ranges), "country_code", "latitude", "longitude")
     far_names = {"latitude": "far_latitude", "longitude": "far_longitude"}
     far_index = index.drop("country_code").withColumnsRenamed(far_names)
     coordinates = [*far_names, *far_names.values()]
-    points = (
-        locate(locate(pings, index, "origin", "result_id"), far_index, "dst_addr", "result_id")
+    points = scratch.materialize(
+        locate(locate(scratch.materialize(paths), index, "origin", "dst_addr"), far_index, "dst_addr", "origin")
         .dropna(subset=coordinates)
-        .withColumn("km", great_circle_km(*map(F.col, coordinates)))
+        .select("country_code", "pings", "rtt_sum", great_circle_km(*map(F.col, coordinates)).alias("km"))
+    )
+    # Distances are taken from their country's mean, since plain sums of squares would cancel.
+    pings, km = F.col("pings"), F.col("km")
+    means = points.groupBy("country_code").agg((F.sum(pings * km) / F.sum(pings)).alias("mean_km"))
+    centred = lookup(points, scratch.materialize(means), ["country_code"], "km", "inner", nulls_match=True)
+    offset, mean_rtt = km - F.col("mean_km"), F.sum("rtt_sum") / F.sum(pings)
+    slope = F.when(
+        F.max(km) - F.min(km) >= LEAST_SPREAD_KM, F.sum(offset * F.col("rtt_sum")) / F.sum(pings * offset * offset)
     )
-    has_spread = F.max("km") - F.min("km") >= LEAST_SPREAD_KM
-    return points.groupBy("country_code").agg(
-        F.count("*").alias("points"),
-        F.avg("rtt_min").alias("mean_rtt"),
-        F.when(has_spread, F.regr_intercept("rtt_min", "km")).alias("base_ms"),
-        F.when(has_spread, F.regr_slope("rtt_min", "km")).alias("ms_per_km"),
+    return centred.groupBy("country_code").agg(
+        F.sum(pings).alias("points"),
+        mean_rtt.alias("mean_rtt"),
+        (mean_rtt - slope * F.max("mean_km")).alias("base_ms"),
+        slope.alias("ms_per_km"),
     )
 
 
+@job
+def run_failures_by_country(spark: SparkSession, results: str, ranges: str, output: str) -> DataFrame:
+    """Write ``failures_by_country`` for result files or an archive, located by the newest database in ``ranges``."""
+    rows = read_archive(spark, results, "origin", "prb_id", "msm_type", "sent", "rcvd")
+    database = latest_database(read_ranges(spark, ranges), required=True)
+    return write_dataset(country_failures(rows, database), output, "failures_by_country")
+
+
 @query
 def failures_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's results and ping failures per country."""

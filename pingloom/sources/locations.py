@@ -2,37 +2,70 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import scratch
 from pingloom.functions.addresses import IPV4_MAX, ipv4_value
 from pingloom.operators.ranges import disjoint_segments, match_segment
+from pingloom.sources.schemas import TABLES
+from pingloom.sources.tables import is_table, read_table, read_text, source_name
+
+# The fields of a line of a range file. A file may start with a line of their names.
+RANGE_FIELDS = TABLES["geo_ranges"].removeprefix("range_id bigint, db_file string, ")
 
 _DATABASE_FILE = r"(?s)\A.+\.([0-9]{1,4})-([0-9]{1,2}-[0-9]{1,2})\.dat\z"
 
 
+def read_range_lines(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """The ranges of a table, or of a folder or glob of delimited files, with the text of each ``unreadable`` line.
+
+    Lines get ids that ascend within their file, so that of overlapping ranges the earlier wins.
+    """
+    if is_table(path):
+        return read_table(spark, path, "geo_ranges").withColumn("unreadable", F.lit(None).cast("string"))
+    names = [field.split()[0] for field in RANGE_FIELDS.split(", ")]
+    options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "unreadable"}
+    lines = read_text(spark, path).where(F.col("value").rlike(r"\S") & (F.col("value") != delimiter.join(names)))
+    parsed = lines.select(
+        F.monotonically_increasing_id().alias("range_id"),
+        source_name().alias("db_file"),
+        F.from_csv("value", f"{RANGE_FIELDS}, unreadable string", options).alias("range"),
+    )
+    # Storing the lines fixes their ids, by which later steps join them.
+    return scratch.materialize(parsed.select("range_id", "db_file", "range.*"))
+
+
+def read_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """The ranges of a table, or of comma-separated files, whose databases must be readable throughout."""
+    lines = read_range_lines(spark, path)
+    if broken := lines.where(F.col("unreadable").isNotNull() & database_date().isNotNull()).first():
+        raise ValueError(f"{broken['db_file']} has unreadable lines; the job range_load sets those aside")
+    return lines.drop("unreadable")
+
+
 def database_date() -> Column:
     """The date in a range's ``db_file``; null if that file is no database."""
     year, rest = (F.regexp_extract("db_file", _DATABASE_FILE, group) for group in (1, 2))
     return F.concat_ws("-", F.lpad(year, 4, "0"), rest).try_cast("date")
 
 
-def databases(ranges: DataFrame) -> dict[date, list[str]]:
+def databases(ranges: DataFrame, required: bool = False) -> dict[date, list[str]]:
     """The names of each database's files, by ascending date. Files of the same date form one database.
 
     Only these file names leave the cluster, however many ranges there are.
     """
     dated = ranges.select("db_file").distinct().groupBy(database_date().alias("db_date"))
     named = dated.agg(F.collect_list(F.when(database_date().isNotNull(), F.col("db_file"))))
-    return dict(sorted((day, names) for day, names in named.collect() if names))
+    found = dict(sorted((day, names) for day, names in named.collect() if names))
+    if required and not found:
+        raise ValueError("No location database found: no db_file is named NAME.Y-M-D.dat with a valid date")
+    return found
 
 
 def latest_database(ranges: DataFrame, required: bool = False) -> DataFrame:
     """The ranges of the database with the latest date. Without a database there are none, or an error."""
-    found = databases(ranges)
-    if required and not found:
-        raise ValueError("No location database found: no db_file is named NAME.Y-M-D.dat with a valid date")
+    found = databases(ranges, required)
     return ranges.where(F.col("db_file").isin(found[max(found)] if found else []))
 
 

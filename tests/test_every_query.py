@@ -20,7 +20,7 @@ from tests.concurrently import run_for_selected_queries
 ROWS_WITHOUT_INPUT = {
     "address_family_census": 2, "gap_statistics": 1, "gap_statistics_from_summary": 1, "summary_statistics": 3
 }
-NEEDS_A_DATABASE = "geo_enrich_records"
+NEED_A_DATABASE = ("geo_enrich_records", "load_geo_ranges")
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def results_without_input(request, spark, empty_dir):
     return run_for_selected_queries(request, lambda name: registry.queries()[name](spark, empty_dir).collect())
 
 
-@pytest.mark.parametrize("name", [name for name in registry.queries() if name != NEEDS_A_DATABASE])
+@pytest.mark.parametrize("name", [name for name in registry.queries() if name not in NEED_A_DATABASE])
 def test_empty_tables_are_no_error(results_without_input, name):
     assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 

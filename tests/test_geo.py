@@ -11,7 +11,11 @@ from ipaddress import IPv6Address
 
 import pytest
 
+from pingloom.operators import ranges as range_join
+from pingloom.plans.geo.loading import load_geo_ranges, run_range_load
 from pingloom.plans.geo.locating import geo_locate_ipv6, geo_nearest_snapshot, run_geo_enrichment
+from pingloom.plans.geo.places import run_failures_by_country
+from pingloom.sources.locations import ipv4_index, locate
 from tests.comparing import assert_same_rows
 from tests.made_up import DAY, MARCH_1, exported_json, ping, record, table_rows, write_files
 
@@ -78,3 +82,60 @@ def test_enrichment_stops_without_a_dated_database(spark, tables, output):
     data_dir = tables(geo_ranges=[EVERYWHERE | {"db_file": name} for name in ("city.dat", "city.2016-2-30.dat")])
     with pytest.raises(ValueError, match="No location database found"):
         run_geo_enrichment(spark, f"{data_dir}/result_lines.parquet", f"{data_dir}/geo_ranges.parquet", output)
+
+
+def range_line(lo, hi, country="XA"):
+    return f"{lo},{hi},{country}" + "," * 10
+
+
+def test_an_earlier_geo_member_is_replaced(spark, tmp_path, output):
+    ranges = write_files(tmp_path / "ranges", {"city.2016-3-1.dat": [range_line(0, 2**32 - 1)]})
+    lines = [
+        '{"geo": {"cc": "ZZ", "a": [1, 2]}, "from": "240.1.2.3", "x": {"geo": "},"}, "n": 1.50}', '{"g\\u0065o":1}'
+    ]
+    run_geo_enrichment(spark, write_files(tmp_path / "in", {"a": lines}), ranges, output)
+    assert sorted(row["record_text"] for row in spark.read.parquet(f"{output}/located_records").collect()) == [
+        '{ "from": "240.1.2.3", "x": {"geo": "},"}, "n": 1.50,"geo":{"cc":"XA"}}',
+        '{"geo":{}}',
+    ]
+
+
+def test_range_files_are_loaded_or_quarantined_and_then_locate_result_files(spark, tmp_path, output):
+    wide = [range_line(239 << 24, (241 << 24) - 1), range_line((240 << 24) - 5, (240 << 24) + 4, "XB")]
+    contents = {
+        "city.2016-10-1.dat": [*wide, range_line(9, 8), range_line(0, 2**32), "not,a range"],
+        "city.2016-9-30.dat": [range_line(0, 2**32 - 1, "XC")],
+        "notes.txt": ["anything"],
+    }
+    ranges = write_files(tmp_path / "ranges", contents)
+    expected = [
+        ("city.2016-10-1.dat", date(2016, 10, 1), "current", 5, 2, 3, 2 << 24, 10),
+        ("city.2016-9-30.dat", date(2016, 9, 30), "superseded", 1, 1, 0, 2**32, 0),
+        ("notes.txt", None, "ignored", 1, None, None, None, None),
+    ]
+    for _ in range(2):
+        assert_same_rows(run_range_load(spark, ranges, output).collect(), expected)
+    assert spark.read.parquet(f"{output}/rejected_ranges").where("unreadable = 'not,a range'").count() == 1
+
+    downloads = write_files(tmp_path / "in", {"a": [record(rcvd=0), record(), record(origin="")]})
+    counts = run_failures_by_country(spark, downloads, f"{output}/geo_ranges.parquet", output)
+    assert_same_rows(counts.collect(), [("XA", 2, 1, 2, 1, 0.5), (None, 1, 1, 1, 0, 0.0)])
+    with pytest.raises(ValueError, match="unreadable lines"):
+        run_failures_by_country(spark, downloads, ranges, output)
+
+
+def test_loading_stops_without_a_dated_database(spark, tables):
+    with pytest.raises(ValueError, match="No location database"):
+        load_geo_ranges(spark, tables(geo_ranges=[{"db_file": "city.2016-2-30.dat", "lo": 1, "hi": 2}]))
+
+
+def test_rows_without_a_dotted_quad_stay_out_of_a_shuffled_join(spark, no_broadcast, monkeypatch):
+    joined, lookup = [], range_join.lookup
+    monkeypatch.setattr(
+        range_join, "lookup", lambda *given, **named: joined.append(given[0]) or lookup(*given, **named)
+    )
+    index = ipv4_index(spark.createDataFrame([(1, 0, 9, "A")], "range_id long, lo long, hi long, city string"), "city")
+    rows = spark.createDataFrame([("0.0.0.7",), ("",), (None,), ("3fff::1",)], "origin string")
+    located = locate(rows, index, "origin", "origin")
+    assert_same_rows(located.collect(), [("0.0.0.7", "A"), ("", None), (None, None), ("3fff::1", None)])
+    assert joined[0].count() == 1
