@@ -7,9 +7,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pingloom import files
+from pingloom import files, scratch
 from pingloom.session import session_settings
-from pingloom.sinks.commits import AppendTable, KeyedTable
+from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.datasets import write_dataset
 
 # State that late results can still change only grows, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -36,7 +37,7 @@ class StreamJob(ABC):
 
     @property
     @abstractmethod
-    def table(self) -> AppendTable | KeyedTable:
+    def table(self) -> AppendTable:
         """Where the job's output goes."""
 
     @abstractmethod
@@ -79,7 +80,7 @@ class StreamJob(ABC):
 
 
 def commit_batches(
-    stream: DataFrame, table: AppendTable | KeyedTable, commit: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, table: AppendTable, commit: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that calls ``commit(batch, number)``, whose last step must be that commit of ``table``.
 
@@ -94,3 +95,13 @@ def commit_batches(
             commit(batch, number)
 
     return stream.writeStream.outputMode(mode).foreachBatch(commit_once)
+
+
+def from_storage(commit: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """For a ``commit`` that uses its batch several times: read and parse the batch once, into working space."""
+
+    def commit_stored(batch: DataFrame, number: int) -> None:
+        with scratch.working_folder(batch.sparkSession) as working:
+            commit(write_dataset(batch, working, "batch"), number)
+
+    return commit_stored

@@ -2,16 +2,17 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pingloom.functions.clock import DAY, HOUR, as_utc
+from pingloom import files
+from pingloom.functions.clock import DAY, HOUR, as_utc, floor_to
 from pingloom.functions.loss import loss_rate
 from pingloom.functions.results import PING, all_present, is_type
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable
-from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.sinks.commits import AppendTable, VersionedTable
+from pingloom.streaming.base import StreamJob, commit_batches, from_storage
 from pingloom.streaming.replay import replay_archive
 
 # A ping is on time if it is fetched at most this long after it was measured, and not before.
@@ -20,61 +21,60 @@ ALLOWED_DELAY_S = 2 * DAY
 _SUMS = ("pings", "packets_sent", "packets_received")
 # The commit with the hours still open when the stream ends; no batch ever has this number.
 _FINAL_COMMIT = 2**62
+_NO_WATERMARK = -(2**62)
 
 
 class ClosedHourLoss(StreamJob):
     """Final ping loss per measurement and hour, from results that arrive in the order of ``fetched_at``.
 
-    Pings that are not on time go to ``late_pings``. The state holds only the open hours, about two
-    days of them.
+    Hours close by the clock of arrival: the *watermark* is the latest ``fetched_at`` less the allowed delay.
+    Every ping ends in a figure or in ``late_pings``: there if it is not on time, or if it turns up out of
+    order after its hour has closed. Spark's own watermark would drop those unseen, so the open hours, about
+    two days of them, are kept in a table.
     """
 
     @cached_property
     def table(self) -> AppendTable:
-        counts = ", ".join(f"{name} bigint" for name in ("msm_id", "hour_start", *_SUMS))
-        return AppendTable(self.spark, self.path("hourly_loss"), f"{counts}, loss_rate double")
+        return AppendTable(self.spark, self.path("hourly_loss"), f"{self._open_hours.schema}, loss_rate double")
+
+    @cached_property
+    def _open_hours(self) -> VersionedTable:
+        schema = ", ".join(f"{name} bigint" for name in ("msm_id", "hour_start", *_SUMS))
+        return VersionedTable(self.spark, self.path("open_hours"), schema)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         if self.table.has_commit(_FINAL_COMMIT):
             raise RuntimeError(f"The stream of {self.folder} has ended and all its hours are published")
-        arrived = as_utc(F.col("fetched_at"))
-        delay_s = F.unix_micros(arrived).cast("decimal(19,0)") / 1_000_000 - F.col("ts")
-        on_time = delay_s.between(0, ALLOWED_DELAY_S)
         pings = stream.where(is_type(PING) & all_present("ts", "sent", "rcvd"))
-
-        # Hours close by the clock of arrival. Each ping therefore also counts, as nothing, at the
-        # moment it arrived, which moves the watermark to that moment less the allowed delay.
-        def event(moment: Column, measurement: Column, *amounts: Column) -> Column:
-            sums = (amount.cast("bigint").alias(name) for name, amount in zip(_SUMS, amounts))
-            return F.struct(moment.alias("moment"), measurement.alias("msm_id"), *sums)
-
-        measured = event(F.timestamp_seconds("ts"), F.col("msm_id"), F.lit(1), F.col("sent"), F.col("rcvd"))
-        tick = event(arrived, F.lit(None).cast("bigint"), *[F.lit(0)] * len(_SUMS))
-        closed = (
-            pings.select(F.inline(F.when(on_time, F.array(measured, tick)).otherwise(F.array(tick))))
-            .withWatermark("moment", f"{ALLOWED_DELAY_S} seconds")
-            .groupBy(F.window("moment", f"{HOUR} seconds"), "msm_id")
-            .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        )
-        return {
-            "hours": commit_batches(_published(closed), self.table, self.table.commit),
-            "late_pings": pings.where(~on_time).writeStream.format("parquet").option("path", self.path("late_pings")),
-        }
+        return {"hours": commit_batches(pings, self.table, from_storage(self._advance))}
 
     def finish(self) -> None:
-        if not self.table.commits():
-            return
-        state = self.spark.read.format("statestore").load(self.path("progress", "hours"))
-        named_sums = F.col("value").cast(f"struct<{', '.join(f'{name}: bigint' for name in _SUMS)}>")
-        still_open = state.withColumn("value", named_sums).select("key.*", "value.*")
-        self.table.commit(_published(still_open), _FINAL_COMMIT)
+        if batches := self.table.next_commit():
+            self.table.commit(_published(self._open_hours.read(before=batches)), _FINAL_COMMIT)
+
+    def _advance(self, pings: DataFrame, number: int) -> None:
+        arrival = F.unix_micros(as_utc(F.col("fetched_at"))).cast("decimal(19,0)") / 1_000_000
+        before = int(files.read_note(self.spark, self.path("watermarks", str(number - 1)))) if number else _NO_WATERMARK
+        reached = F.floor(F.max(arrival)).cast("bigint") - ALLOWED_DELAY_S
+        watermark = pings.agg(F.greatest(F.lit(before), reached)).first()[0]
+        files.write_note(self.spark, self.path("watermarks", str(number)), str(watermark))
+
+        hour = floor_to(F.col("ts"), HOUR)
+        counts = ((arrival - F.col("ts")).between(0, ALLOWED_DELAY_S) & (hour > before - HOUR)).eqNullSafe(True)
+        late_pings = AppendTable(self.spark, self.path("late_pings"), pings.schema.toDDL())
+        late_pings.commit(pings.where(~counts), number)
+
+        summands = self._open_hours.read(before=number).union(
+            pings.where(counts).select("msm_id", hour, F.lit(1), "sent", "rcvd")
+        )
+        hours = summands.groupBy("msm_id", "hour_start").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        is_open = F.col("hour_start") > watermark - HOUR
+        self._open_hours.commit(hours.where(is_open), number)
+        self.table.commit(_published(hours.where(~is_open)), number)
 
 
 def _published(hours: DataFrame) -> DataFrame:
-    rate = loss_rate("packets_sent", "packets_received").alias("loss_rate")
-    return hours.where(F.col("pings") > 0).select(
-        "msm_id", F.unix_seconds("window.start").alias("hour_start"), *_SUMS, rate
-    )
+    return hours.withColumn("loss_rate", loss_rate("packets_sent", "packets_received"))
 
 
 @query

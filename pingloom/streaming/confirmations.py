@@ -11,8 +11,9 @@ from pingloom.functions.loss import is_failed_ping
 from pingloom.functions.results import DNS, all_present, is_type, is_unanswered_lookup
 from pingloom.operators.joins import with_group_aggregates
 from pingloom.registry import query
-from pingloom.sinks.commits import COMMIT, AppendTable
-from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.sinks.commits import AppendTable, CompactedTable
+from pingloom.sources.arrivals import number_repeats
+from pingloom.streaming.base import StreamJob, commit_batches, from_storage
 from pingloom.streaming.replay import replay_archive
 
 RADIUS_S = 60
@@ -34,35 +35,36 @@ class ConfirmedFailures(StreamJob):
         return AppendTable(self.spark, self.path("confirmed"), schema)
 
     @cached_property
-    def _evidence(self) -> AppendTable:
-        schema = f"{self.table.schema}, slot bigint, covered_from bigint, covered_to bigint, day date"
-        return AppendTable(self.spark, self.path("evidence"), schema, partition_by=["day"])
+    def _evidence(self) -> CompactedTable:
+        schema = f"{self.table.schema}, slot bigint, covered_from bigint, covered_to bigint, batch bigint, day date"
+        return CompactedTable(self.spark, self.path("evidence"), schema, partition_by=["day"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = stream.where(all_present("prb_id", "ts"))
+        is_lookup = is_type(DNS) & is_unanswered_lookup()
+        either = stream.where(all_present("prb_id", "ts") & (is_failed_ping() | is_lookup))
+        sides = either.select(*self.table.columns, is_type(DNS).alias("is_lookup"))
+        return {"confirmed": commit_batches(sides, self.table, from_storage(self._match))}
+
+    def _match(self, batch: DataFrame, number: int) -> None:
         now, slot, own_slot = F.col("ts"), F.col("slot"), floor_to(F.col("ts"), RADIUS_S)
-        pings = timed.where(is_failed_ping()).select(*self.table.columns, own_slot.alias("slot"))
+        pings = number_repeats(batch.where(~F.col("is_lookup"))).withColumn("slot", own_slot)
         lookups = (
-            timed.where(is_type(DNS) & is_unanswered_lookup())
+            batch.where("is_lookup")
             .withColumn("slot", F.explode(F.array(own_slot - RADIUS_S, own_slot, own_slot + RADIUS_S)))
-            .select(
-                "prb_id",
-                "slot",
-                F.when(slot <= own_slot, now - RADIUS_S).alias("covered_from"),
-                F.when(slot > own_slot, now + RADIUS_S).alias("covered_to"),
+            .groupBy("prb_id", "slot")
+            .agg(
+                F.min(F.when(slot <= own_slot, now - RADIUS_S)).alias("covered_from"),
+                F.max(F.when(slot > own_slot, now + RADIUS_S)).alias("covered_to"),
             )
         )
         both = pings.unionByName(lookups, allowMissingColumns=True)
-        return {"confirmed": commit_batches(both, self.table, self._match)}
-
-    def _match(self, batch: DataFrame, number: int) -> None:
-        reduced = batch.groupBy(*self.table.columns, "slot").agg(
-            F.min("covered_from").alias("covered_from"), F.max("covered_to").alias("covered_to")
+        self._evidence.commit(
+            both.withColumns({"batch": F.lit(number).cast("bigint"), "day": partition_day(slot)}), number
         )
-        self._evidence.commit(reduced.withColumn("day", partition_day(F.col("slot"))), number)
-        evidence = self._evidence.read_days_of(self._evidence.read_commits([number]), "day")
 
-        is_old = F.col(COMMIT) < number
+        is_old = F.col("batch") < number
+        added = self._evidence.read_commits([number]).where(~is_old)
+        evidence = self._evidence.read_days_of(added, "day", before=number + 1)
         reach = {
             "now_from": (F.min, "covered_from"),
             "now_to": (F.max, "covered_to"),

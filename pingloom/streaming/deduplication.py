@@ -11,10 +11,10 @@ from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
 from pingloom.operators.joins import join_on
 from pingloom.operators.ranking import top_per_group
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable
+from pingloom.sinks.commits import AppendTable, CompactedTable
 from pingloom.sinks.datasets import SIDE, sides, with_side
 from pingloom.sources.schemas import TABLES
-from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.streaming.base import StreamJob, commit_batches, from_storage
 from pingloom.streaming.replay import replay_archive
 
 
@@ -22,7 +22,7 @@ class Deduplication(StreamJob):
     """Appends the first copy of each result to a table, and quarantines rows without an identity.
 
     No watermark could ever retire an identity, so Spark's own state would grow for good. Instead
-    the table is the memory: a batch is checked against the identity columns of the days it touches.
+    the table ``identities`` is the memory, of which a batch reads only the days it touches.
     """
 
     @cached_property
@@ -30,9 +30,14 @@ class Deduplication(StreamJob):
         schema = f"{TABLES['probe_results']}, {SIDE} string, day date"
         return AppendTable(self.spark, self.path("results"), schema, partition_by=[SIDE, "day"])
 
+    @cached_property
+    def _identities(self) -> CompactedTable:
+        schema = "msm_id bigint, prb_id bigint, ts bigint, origin string, day date"
+        return CompactedTable(self.spark, self.path("identities"), schema, partition_by=["day"])
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         marked = with_side(stream, all_present(*SERIES_POINT)).withColumn("day", partition_day(F.col("ts")))
-        return {"results": commit_batches(marked, self.table, self._append_new)}
+        return {"results": commit_batches(marked, self.table, from_storage(self._append_new))}
 
     def result(self) -> DataFrame:
         return sides(self.table.read()).accepted
@@ -44,7 +49,9 @@ class Deduplication(StreamJob):
     def _append_new(self, batch: DataFrame, number: int) -> None:
         identified = all_present(*SERIES_POINT)
         first_copies = top_per_group(batch.where(identified), IDENTITY, [F.asc("result_id")], 1).drop("place")
-        known = self.table.read_days_of(batch, "day", before=number).select(*IDENTITY)
+        for earlier in range(self._identities.next_commit(), number):
+            self._identities.commit(sides(self.table.read_commits([earlier])).accepted, earlier)
+        known = self._identities.read_days_of(batch, "day", before=number).select(*IDENTITY)
         new = join_on(first_copies, known, IDENTITY, "left_anti", nulls_match=True)
         self.table.commit(new.unionByName(batch.where(~identified)), number)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingloom.registry import job
 from pingloom.sources.arrivals import stream_lines, stream_results
-from pingloom.sources.tables import read_table
+from pingloom.sources.locations import read_ranges
 from pingloom.streaming.closed_hours import ClosedHourLoss
 from pingloom.streaming.confirmations import ConfirmedFailures
 from pingloom.streaming.deduplication import Deduplication
@@ -47,14 +47,14 @@ def run_live_table(
 ) -> DataFrame:
     """Update a live table from the result files, or archive files, that are new; with an interval, keep going.
 
-    ``country_alerts`` also needs the table of location ``ranges``. ``finish`` declares that no more
+    ``country_alerts`` also needs the location ``ranges``. ``finish`` declares that no more
     results will come.
     """
     if name not in LIVE_TABLES:
         raise ValueError(f"Unknown live table {name!r}; choose one of {', '.join(LIVE_TABLES)}")
     if (LIVE_TABLES[name] is CountryAlerts) != (ranges is not None):
         raise ValueError("Location ranges are needed for country_alerts, and for no other table")
-    static_inputs = {} if ranges is None else {"ranges": read_table(spark, ranges, "geo_ranges")}
+    static_inputs = {} if ranges is None else {"ranges": read_ranges(spark, ranges)}
     table = LIVE_TABLES[name](spark, output, **static_inputs)
     table.run(stream_results(spark, results, files_per_batch), interval)
     if finish:

@@ -15,9 +15,9 @@ from pingloom.functions.loss import is_failed_ping, is_judged_ping
 from pingloom.functions.results import PING, all_present, is_type
 from pingloom.operators.joins import lookup
 from pingloom.registry import query
-from pingloom.sinks.commits import KeyedTable, VersionedTable
+from pingloom.sinks.commits import KeyedTable
 from pingloom.sinks.datasets import write_dataset
-from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.streaming.base import StreamJob, commit_batches, from_storage
 from pingloom.streaming.replay import replay_archive
 
 # A silence longer than this ends a probe's session.
@@ -82,8 +82,9 @@ class ProbeStatus(StreamJob):
         return KeyedTable(self.spark, self.path("status"), schema, keys=["prb_id"])
 
     @cached_property
-    def _open_failures(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("open_failures"), "prb_id bigint, ts bigint, failures bigint")
+    def _open_failures(self) -> KeyedTable:
+        schema = "prb_id bigint, ts bigint, failures bigint"
+        return KeyedTable(self.spark, self.path("open_failures"), schema, keys=["prb_id", "ts"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         pings = stream.where(is_judged_ping() & all_present("prb_id", "ts")).select(
@@ -94,7 +95,7 @@ class ProbeStatus(StreamJob):
             is_failed_ping().alias("is_failing"),
             F.when(~is_failed_ping(), F.col("ts")).alias("last_ok_ts"),
         )
-        return {"status": commit_batches(pings, self.table, self._merge)}
+        return {"status": commit_batches(pings, self.table, from_storage(self._merge))}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("last_result_id")
@@ -110,14 +111,15 @@ class ProbeStatus(StreamJob):
             .select("prb_id", "latest.*", "last_ok_ts")
         )
         touched = write_dataset(updated, self.folder, "probes_of_last_batch")
+        arrived = pings.where("is_failing").selectExpr("prb_id", "last_ts AS ts", "1L AS failures", "true AS in_batch")
         failures = (
-            pings.where("is_failing")
-            .groupBy("prb_id", F.col("last_ts").alias("ts"))
-            .agg(F.count("*").alias("failures"))
-            .unionByName(self._open_failures.read(before=number))
+            arrived.unionByName(self._open_failures.read(before=number), allowMissingColumns=True)
+            .groupBy("prb_id", "ts")
+            .agg(F.sum("failures").alias("failures"), F.max("in_batch").alias("in_batch"))
         )
-        overtaken = F.col("ts") <= F.col("last_ok_ts")
-        self._open_failures.commit(lookup(failures, touched, ["prb_id"], "ts", "left_anti", overtaken), number)
+        overtaken = (F.col("ts") <= F.col("last_ok_ts")).eqNullSafe(True)
+        judged = lookup(failures, touched.select("prb_id", "last_ok_ts"), ["prb_id"], "ts", "inner")
+        self._open_failures.upsert(judged.where(F.col("in_batch") | overtaken), number, withdraw=overtaken)
 
         stretches = (
             self._open_failures.read(before=number + 1)

@@ -11,6 +11,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pingloom.plans.archive.merging import run_archive_merge
+from pingloom.sinks import commits
 from pingloom.sources.arrivals import stream_results
 from pingloom.streaming.deduplication import Deduplication, stream_deduplicate
 from pingloom.streaming.ingest import Ingest
@@ -181,3 +183,29 @@ def test_unknown_tables_and_missing_ranges_are_refused(deliver):
         deliver("weather")
     with pytest.raises(ValueError, match="ranges"):
         deliver("country_alerts")
+
+
+def test_a_ping_for_a_closed_hour_is_set_aside_even_if_it_looks_on_time(spark, deliver, output):
+    later = MARCH_1 + 3 * DAY
+    deliver("closed_hour_loss", ping(MARCH_1, 1, fetched_at=fetched(MARCH_1)), ping(later, fetched_at=fetched(later)))
+    hours = deliver("closed_hour_loss", ping(MARCH_1, 7, fetched_at=fetched(MARCH_1 + 9)), finish=True)
+    assert_same_rows(hours, [(1, MARCH_1, 1, 10, 9, 0.1), (1, later, 1, 10, 10, 0.0)])
+    assert spark.read.parquet(f"{output}/late_pings").select("rcvd").collect() == [(3,)]
+
+
+def test_equal_failed_pings_of_a_raw_file_stay_separate(spark, tmp_path, output):
+    downloads = write_files(tmp_path / "downloads", {"a": [record(rcvd=0), record(rcvd=0), record(type="dns")]})
+    confirmed = run_live_table(spark, "confirmed_failures", downloads, output).collect()
+    assert len({row["result_id"] for row in confirmed}) == len(confirmed) == 2
+
+
+def test_compacted_evidence_confirms_nothing_twice(deliver, monkeypatch):
+    monkeypatch.setattr(commits, "FAN_IN", 2)
+    deliver("confirmed_failures", ping(0, 9, result_id=101), lookup(0), ping(500, 9, result_id=102))
+    assert sorted(row["result_id"] for row in deliver("confirmed_failures", lookup(1), lookup(500))) == [101, 102]
+
+
+def test_an_archive_that_merges_rewrite_cannot_be_followed(spark, tmp_path, output):
+    run_archive_merge(spark, write_files(tmp_path / "downloads", {"a": [record()]}), output)
+    with pytest.raises(ValueError, match="count them again"):
+        run_live_table(spark, "origin_hourly_loss", f"{output}/probe_results.parquet", tmp_path / "live")
