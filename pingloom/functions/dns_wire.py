@@ -24,6 +24,9 @@ _MESSAGE = """questions_complete boolean, well_formed boolean, entries array<str
     rdata: binary, names: array<string>, parts: array<binary>>>"""
 _STRICT_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 _HEADER_SIZE = 12
+# In hex: a header that announces one question, labels of 1 to 63 bytes, the root, the type and the class.
+_LABEL = "|".join(f"{size:02X}.{{{2 * size}}}" for size in range(1, 64))
+_ONE_PLAIN_QUESTION = rf"\A.{{8}}0001.{{12}}(?:{_LABEL})*+00(.{{4}}).{{4}}"
 
 # Record types with names in their data: the offset of the first name, and the number of names.
 _NAMES_IN_DATA = {
@@ -45,25 +48,41 @@ _UNREADABLE = (IndexError, ValueError, struct.error)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def split_message(buffer: Column, sections: Sequence[str] = SECTIONS) -> Column:
+def split_message(buffer: Column, sections: Sequence[str] = SECTIONS, with_data: bool = True) -> Column:
     """Decode a base64 buffer into ``questions_complete``, ``well_formed`` and the sections' ``entries``.
 
     A record's ``names`` are the decompressed names in its data. Its ``parts`` are what follows those
     names or, for a list of items, the items with their headers. Both are null if the data is not
-    laid out as its type demands.
+    laid out as its type demands, and without ``with_data``.
     """
     result_type = StructType.fromDDL(_MESSAGE)
     arrow_type = to_arrow_type(result_type)
 
     def split_batch(messages: pa.Array) -> pa.Array:
-        return pa.array([walk(message or b"", sections) for message in messages.to_pylist()], arrow_type)
+        return pa.array([walk(message or b"", sections, with_data) for message in messages.to_pylist()], arrow_type)
 
-    is_base64 = (F.length(buffer) % 4 == 0) & buffer.rlike(_STRICT_BASE64)
     # Declaring it nondeterministic stops Spark from running it a second time for a filter on its result.
-    return F.arrow_udf(split_batch, result_type).asNondeterministic()(F.when(is_base64, F.unbase64(buffer)))
+    return F.arrow_udf(split_batch, result_type).asNondeterministic()(_decoded(buffer))
 
 
-def walk(message: bytes, sections: Sequence[str] = SECTIONS) -> tuple[bool, bool, list[tuple]]:
+def question_types(buffer: Column) -> Column:
+    """The type of each question of a base64 buffer; null unless all questions can be read.
+
+    Nearly every message has one uncompressed question, which a pattern reads. Python walks only the
+    others, and only as far as their questions.
+    """
+    plain_type = F.nullif(F.regexp_extract(F.hex(_decoded(buffer)), _ONE_PLAIN_QUESTION, 1), F.lit(""))
+
+    def read_batch(messages: pa.Array) -> pa.Array:
+        return pa.array(
+            [_read_question_types(each) if each else None for each in messages.to_pylist()], pa.list_(pa.int32())
+        )
+
+    walked = F.arrow_udf(read_batch, "array<int>").asNondeterministic()(F.when(plain_type.isNull(), _decoded(buffer)))
+    return F.when(plain_type.isNull(), walked).otherwise(F.array(F.conv(plain_type, 16, 10).cast("int")))
+
+
+def walk(message: bytes, sections: Sequence[str] = SECTIONS, with_data: bool = True) -> tuple[bool, bool, list[tuple]]:
     """Whether all questions and whether all entries could be read, and those read of the given sections."""
     entries, questions_complete, offset = [], False, _HEADER_SIZE
     try:
@@ -74,7 +93,7 @@ def walk(message: bytes, sections: Sequence[str] = SECTIONS) -> tuple[bool, bool
                     fields = (*struct.unpack_from(">HH", message, offset), None, None, None, None)
                     offset += 4
                 else:
-                    fields, offset = _read_record(message, offset)
+                    fields, offset = _read_record(message, offset, with_data and section in sections)
                 if section in sections:
                     entries.append((section, entry_no, owner, *fields))
             questions_complete = True
@@ -83,6 +102,22 @@ def walk(message: bytes, sections: Sequence[str] = SECTIONS) -> tuple[bool, bool
     return True, True, entries
 
 
+def _decoded(buffer: Column) -> Column:
+    return F.when((F.length(buffer) % 4 == 0) & buffer.rlike(_STRICT_BASE64), F.unbase64(buffer))
+
+
+def _read_question_types(message: bytes) -> list[int] | None:
+    types, offset = [], _HEADER_SIZE
+    try:
+        for _ in range(struct.unpack_from(">4H", message, 4)[0]):
+            _, offset = _read_name(message, offset)
+            types.append(struct.unpack_from(">HH", message, offset)[0])
+            offset += 4
+    except _UNREADABLE:
+        return None
+    return types
+
+
 def _read_name(message: bytes, offset: int) -> tuple[str, int]:
     labels, pointers_seen, end = [], set(), None
     while size := message[offset]:
@@ -98,13 +133,13 @@ def _read_name(message: bytes, offset: int) -> tuple[str, int]:
     return b".".join(labels).decode("latin-1") or ".", end or offset + 1
 
 
-def _read_record(message: bytes, offset: int) -> tuple[tuple, int]:
+def _read_record(message: bytes, offset: int, with_data: bool) -> tuple[tuple, int]:
     type_code, class_code, ttl, size = struct.unpack_from(">HHIH", message, offset)
     start, end = offset + 10, offset + 10 + size
     if end > len(message):
         raise ValueError("record data is cut off")
     try:
-        names, parts = _split_data(message, type_code, start, end)
+        names, parts = _split_data(message, type_code, start, end) if with_data else (None, None)
     except _UNREADABLE:
         names = parts = None
     return (type_code, class_code, ttl, message[start:end], names, parts), end

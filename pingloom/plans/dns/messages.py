@@ -18,7 +18,7 @@ from pingloom.functions.dns_records import (
     option_fields,
     record_fields,
 )
-from pingloom.functions.dns_wire import ADDITIONAL, ANSWER, AUTHORITY, QUESTION, SECTIONS, split_message
+from pingloom.functions.dns_wire import ADDITIONAL, ANSWER, AUTHORITY, SECTIONS, question_types, split_message
 from pingloom.plans.dns.attempts import ATTEMPT_FIELDS, explode_attempts
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_split
@@ -38,7 +38,11 @@ _ENTRY = ("section", "entry_no", "owner", "type_code", "class_code", "ttl")
 
 
 def split_buffers(
-    results: DataFrame, keep: Sequence[str], buffers: Sequence[str] = (QUERY, REPLY), sections: Sequence[str] = SECTIONS
+    results: DataFrame,
+    keep: Sequence[str],
+    buffers: Sequence[str] = (QUERY, REPLY),
+    sections: Sequence[str] = SECTIONS,
+    with_data: bool = True,
 ) -> DataFrame:
     """One row per attempt and non-null ``buffer``, with its ``base64`` text and its walked ``message``."""
     return (
@@ -46,14 +50,14 @@ def split_buffers(
         .withColumn(REPLY, F.col("dns_result.abuf"))
         .unpivot([*keep, "attempt"], list(buffers), "buffer", "base64")
         .where(F.col("base64").isNotNull())
-        .withColumn("message", split_message(F.col("base64"), sections))
+        .withColumn("message", split_message(F.col("base64"), sections, with_data))
     )
 
 
 def flatten_headers(results: DataFrame) -> DataFrame:
     """Each buffer's header and EDNS0 settings; all null if the buffer is not well-formed."""
     well_formed, opt = F.col("message.well_formed"), F.col("opt")
-    messages = split_buffers(results, ["result_id"], sections=[ADDITIONAL]).withColumns(
+    messages = split_buffers(results, ["result_id"], sections=[ADDITIONAL], with_data=False).withColumns(
         {
             "header": F.when(well_formed, F.unbase64("base64")),
             "opt": F.when(well_formed, F.get(F.filter("message.entries", lambda entry: entry["type_code"] == OPT), 0)),
@@ -66,7 +70,7 @@ def flatten_headers(results: DataFrame) -> DataFrame:
 def flatten_sections(results: DataFrame) -> DataFrame:
     """Every question and record of the well-formed buffers, and one row with each ``malformed`` buffer."""
     well_formed = F.col("message.well_formed")
-    entries = split_buffers(results, ["result_id"]).select(
+    entries = split_buffers(results, ["result_id"], with_data=False).select(
         *_MESSAGE_KEY,
         F.when(~well_formed, F.col("base64")).alias("malformed"),
         F.inline_outer(F.when(well_formed, F.col("message.entries"))),
@@ -108,12 +112,14 @@ def count_answers(results: DataFrame) -> DataFrame:
 
 def list_query_types(records: DataFrame) -> DataFrame:
     """The type of every question in every reply whose questions can all be read."""
-    replies = split_buffers(records, ["line_id", "file_name", "msm_id"], [REPLY], [QUESTION])
-    questions = replies.where("message.questions_complete").select("*", F.inline("message.entries"))
+    replies = explode_attempts(records).select(
+        "line_id", "attempt", "file_name", "msm_id", question_types(F.col("dns_result.abuf")).alias("types")
+    )
+    questions = replies.select("*", F.posexplode("types").alias("question_no", "type_code"))
     return questions.select(
         "line_id",
         "attempt",
-        F.col("entry_no").alias("question_no"),
+        "question_no",
         F.col("file_name").alias("filename"),
         F.col("msm_id").alias("measurement_id"),
         mnemonic(F.col("type_code"), QUERY_TYPE_NAMES).alias("qtype"),
