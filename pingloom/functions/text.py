@@ -21,6 +21,6 @@ def shown(value: Column, missing: str = NULL_TEXT) -> Column:
     return F.coalesce(value.cast("string"), F.lit(missing))
 
 
-def unsigned_integer(text: Column) -> Column:
-    """The number that 1 to 18 ASCII digits spell; null for any other text."""
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+def unsigned_integer(text: Column, max_digits: int | None = 18) -> Column:
+    """The number that ASCII digits spell; null for other text, more than ``max_digits``, or what no bigint holds."""
+    return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits or ''}}}\z"), text.try_cast("bigint"))

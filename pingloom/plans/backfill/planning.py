@@ -1,43 +1,45 @@
 """Work lists of the slices that must still be downloaded."""
 
+import logging
+import os
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingloom import scratch
-from pingloom.functions.clock import DAY, days_between, first_second, last_second, minute_stamp, utc_day
+from pingloom import files, scratch
+from pingloom.functions.clock import (
+    DAY,
+    beyond_calendar,
+    days_between,
+    first_second,
+    last_second,
+    minute_stamp,
+    utc_day,
+)
 from pingloom.operators.joins import lookup
 from pingloom.registry import job, query
-from pingloom.sinks.datasets import write_dataset
+from pingloom.sinks.datasets import write_counted, write_dataset
 from pingloom.sources.archive import ARCHIVE_ROOT, SLICE, landed_slices, read_listing, slice_name, slice_path
 from pingloom.sources.catalog import filed_type, read_catalog
-from pingloom.sources.id_lists import id_list_lines, read_requests, requested_ids
-from pingloom.sources.tables import is_table, load, table_paths
+from pingloom.sources.id_lists import id_list_lines, read_requests, request_for, requested_ids
+from pingloom.sources.tables import is_table, load, require_one_source, table_paths
 
 WORK_LIST = "work_list"
-
-# The day on which the standard tables were taken: open-ended windows stop on the day before.
-TABLES_AS_OF = date(2016, 3, 4)
+# The measurements and orders that cannot be cut into days, because a time lies outside the years 1 to 9999.
+BEYOND_CALENDAR = "beyond_calendar"
+# Open ends stop on the day before ``today``. That defaults to the date in this variable, and else to the real one.
+TODAY_VARIABLE = "PINGLOOM_TODAY"
+# The check of id lists reports a plain line with more digits as unreadable. The planners take any bigint.
+PLAUSIBLE_ID_DIGITS = 18
 
 
 def plan_windows(
     requested: DataFrame, catalog: DataFrame, listing: DataFrame, today: date | None = None, root: str = ARCHIVE_ROOT
 ) -> DataFrame:
     """The unlanded days of each order's window within the measurement's lifetime, and their ``requests``."""
-    lifetimes = catalog.where(F.col("start_time").isNotNull()).select(
-        "msm_id", "msm_kind", F.col("start_time").alias("born"), "stop_time"
-    )
-    windows = (
-        lookup(requested, lifetimes, ["msm_id"], spread_by="request_id", how="inner")
-        .groupBy(
-            "msm_id",
-            filed_type().alias("msm_type"),
-            F.greatest("start_time", "born").alias("since"),
-            F.least(_or_yesterday("end_time", today), "stop_time").alias("until"),
-        )
-        .count()
-    )
+    windows = _lived_windows(requested, catalog, today).groupBy("msm_id", "msm_type", "since", "until").count()
     days = (
         windows.withColumn("slice_day", F.explode(days_between(F.col("since"), F.col("until"))))
         .groupBy(*SLICE, "msm_type")
@@ -82,6 +84,7 @@ def cut_windows(requested: DataFrame, catalog: DataFrame, today: date | None = N
     day = F.col("day")
     sliced = (
         lookup(requested, catalog.select("msm_id", "msm_kind"), ["msm_id"], spread_by="request_id")
+        .where(~beyond_calendar(start, end))
         .withColumn("day", F.explode_outer(F.when(end - start > DAY, days_between(start, end))))
         .withColumn("slice_start", F.coalesce(first_second(day), start))
     )
@@ -94,9 +97,30 @@ def cut_windows(requested: DataFrame, catalog: DataFrame, today: date | None = N
     )
 
 
+def _lived_windows(requested: DataFrame, catalog: DataFrame, today: date | None) -> DataFrame:
+    """Each order's window for each measurement, cut to its lifetime, as ``since`` and ``until``."""
+    lifetimes = catalog.where(F.col("start_time").isNotNull()).select(
+        "msm_id", "msm_kind", F.col("start_time").alias("born"), "stop_time"
+    )
+    return lookup(requested, lifetimes, ["msm_id"], spread_by="request_id", how="inner").select(
+        "request_id",
+        "msm_id",
+        filed_type().alias("msm_type"),
+        F.greatest("start_time", "born").alias("since"),
+        F.least(_or_yesterday("end_time", today), "stop_time").alias("until"),
+    )
+
+
 def _or_yesterday(end: str, today: date | None) -> Column:
-    yesterday = (today or datetime.now(UTC).date()) - timedelta(days=1)
-    return F.coalesce(end, last_second(F.lit(yesterday.isoformat()).cast("date")))
+    today = today or date.fromisoformat(os.environ.get(TODAY_VARIABLE) or datetime.now(UTC).date().isoformat())
+    return F.coalesce(end, last_second(F.lit((today - timedelta(days=1)).isoformat()).cast("date")))
+
+
+def _report_beyond_calendar(spans: DataFrame, keys: Sequence[str], times: Sequence[str], output: str) -> None:
+    beyond = spans.where(beyond_calendar(*map(F.col, times))).select(*keys, *times)
+    if count := write_counted(beyond, output, BEYOND_CALENDAR):
+        place = files.join(output, BEYOND_CALENDAR)
+        logging.getLogger(__name__).warning("%d spans reach beyond the calendar and are not planned: %s", count, place)
 
 
 def _unlanded(days: DataFrame, listing: DataFrame, root: str) -> DataFrame:
@@ -109,27 +133,30 @@ def _unlanded(days: DataFrame, listing: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _read_windows(spark: SparkSession, requests: str, start: int | None, end: int | None) -> DataFrame:
+def _read_windows(
+    spark: SparkSession, requests: str | None, ids: Sequence[int] | None, start: int | None, end: int | None
+) -> DataFrame:
+    require_one_source(requests=requests, ids=ids)
     if is_table(requests) == (start is not None):
-        raise ValueError("Give a start for id list files, and none for a table of orders, which has its own windows")
-    return read_requests(spark, requests, start, end)
+        raise ValueError("Give a start for ids or id list files, and none for a table of orders, which has its own")
+    return read_requests(spark, requests, start, end) if ids is None else request_for(spark, ids, start, end)
 
 
 @job
 def run_request_check(spark: SparkSession, requests: str, catalog: str, output: str) -> DataFrame:
     """List the ids that each order names, and write the lines that name nothing to ``unreadable_lines``."""
     orders = read_requests(spark, requests)
-    unreadable = id_list_lines(orders).where("NOT readable").select("request_id", "line_no", "line_text")
-    write_dataset(unreadable, output, "unreadable_lines")
+    unreadable = id_list_lines(orders, PLAUSIBLE_ID_DIGITS).where("NOT readable")
+    write_dataset(unreadable.select("request_id", "line_no", "line_text"), output, "unreadable_lines")
     known = read_catalog(spark, catalog).select("msm_id", F.lit(True).alias("in_catalog"))
-    checked = lookup(requested_ids(orders), known, ["msm_id"], spread_by="request_id")
+    checked = lookup(requested_ids(orders, PLAUSIBLE_ID_DIGITS), known, ["msm_id"], spread_by="request_id")
     return checked.select("request_id", "msm_id", "mentions", "in_catalog").fillna(False)
 
 
 @job
 def run_window_plan(
     spark: SparkSession,
-    requests: str,
+    requests: str | None,
     catalog: str,
     listing: str,
     output: str,
@@ -137,16 +164,19 @@ def run_window_plan(
     start: int | None = None,
     end: int | None = None,
     root: str = ARCHIVE_ROOT,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write the ``work_list`` for download orders, and ``ids_without_summary`` for ids it had to leave out.
 
-    ``start`` and ``end`` give the window when the orders are plain id list files.
+    ``start`` and ``end`` give the window when the orders are plain id list files, or ``ids`` in their place.
     """
-    requested = scratch.materialize(requested_ids(_read_windows(spark, requests, start, end)))
+    requested = scratch.materialize(requested_ids(_read_windows(spark, requests, ids, start, end)))
     summaries = read_catalog(spark, catalog)
     usable = summaries.where(F.col("start_time").isNotNull()).select("msm_id")
     left_out = lookup(requested, usable, ["msm_id"], spread_by="request_id", how="left_anti")
     write_dataset(left_out.select("request_id", "msm_id"), output, "ids_without_summary")
+    windows = _lived_windows(requested, summaries, today)
+    _report_beyond_calendar(windows, ["request_id", "msm_id"], ["since", "until"], output)
     plan = plan_windows(requested, summaries, read_listing(spark, listing), today, root)
     return write_dataset(plan, output, WORK_LIST)
 
@@ -156,19 +186,29 @@ def run_lifetime_plan(
     spark: SparkSession, catalog: str, listing: str, output: str, today: date | None = None, root: str = ARCHIVE_ROOT
 ) -> DataFrame:
     """Write the ``work_list`` of every measurement day that the archive lacks."""
-    plan = plan_lifetimes(read_catalog(spark, catalog), read_listing(spark, listing), today, root)
+    summaries = read_catalog(spark, catalog)
+    _report_beyond_calendar(summaries, ["msm_id"], ["start_time", "stop_time"], output)
+    plan = plan_lifetimes(summaries, read_listing(spark, listing), today, root)
     return write_dataset(plan, output, WORK_LIST)
 
 
 @job
 def run_whole_span_plan(
-    spark: SparkSession, requests: str, catalog: str, listing: str, output: str, root: str = ARCHIVE_ROOT
+    spark: SparkSession,
+    requests: str | None,
+    catalog: str,
+    listing: str,
+    output: str,
+    root: str = ARCHIVE_ROOT,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Write the ``work_list`` of one download per listed measurement; an open end stays null."""
-    requested = requested_ids(read_requests(spark, requests))
+    """Write the ``work_list`` of one download per measurement of the lists, or of ``ids``; an open end stays null."""
+    require_one_source(requests=requests, ids=ids)
+    requested = requested_ids(read_requests(spark, requests) if ids is None else request_for(spark, ids))
     spans = plan_whole_spans(requested, read_catalog(spark, catalog), read_listing(spark, listing), root)
     spans = scratch.materialize(spans)
-    wanted = spans.where(F.col("action") == "fetch").drop("action")
+    _report_beyond_calendar(spans, ["msm_id"], ["span_start"], output)
+    wanted = spans.where(F.col("file_path").isNotNull()).drop("action")
     write_dataset(wanted.toDF("msm_id", "first_second", "last_second", "file_path"), output, WORK_LIST)
     return spans
 
@@ -176,17 +216,19 @@ def run_whole_span_plan(
 @job
 def run_slice_plan(
     spark: SparkSession,
-    requests: str,
+    requests: str | None,
     catalog: str,
     output: str,
     folder: str,
     today: date | None = None,
     start: int | None = None,
     end: int | None = None,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write the ``work_list`` that downloads the orders' windows into ``folder``, whatever the archive has."""
-    orders = _read_windows(spark, requests, start, end)
-    slices = cut_windows(requested_ids(orders), read_catalog(spark, catalog), today).dropna(subset="file_name")
+    orders = _read_windows(spark, requests, ids, start, end)
+    _report_beyond_calendar(orders, ["request_id"], ["start_time", "end_time"], output)
+    slices = cut_windows(requested_ids(orders), read_catalog(spark, catalog), today)
     # Windows that begin in the same minute share a file name, so one download covers them all.
     work = slices.groupBy("msm_id", F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name").alias("file_path")).agg(
         F.min("slice_start").alias("first_second"), F.max("slice_stop").alias("last_second")
@@ -206,14 +248,14 @@ def requested_measurement_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def backfill_window_plan(spark: SparkSession, data_dir: str, today: date = TABLES_AS_OF) -> DataFrame:
+def backfill_window_plan(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The measurement days that download orders want and the archive lacks."""
     plan = run_window_plan(spark, *_planning_tables(data_dir), scratch.new_folder(spark), today)
     return plan.select(*SLICE, "first_second", "last_second", "requests")
 
 
 @query
-def backfill_lifetime_plan(spark: SparkSession, data_dir: str, today: date = TABLES_AS_OF) -> DataFrame:
+def backfill_lifetime_plan(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The days of each catalogued measurement's life that the archive lacks, with their future paths."""
     _, catalog, listing = _planning_tables(data_dir)
     return run_lifetime_plan(spark, catalog, listing, scratch.new_folder(spark), today)
@@ -226,7 +268,8 @@ def whole_span_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def slice_request_windows(spark: SparkSession, data_dir: str, today: date = TABLES_AS_OF) -> DataFrame:
+def slice_request_windows(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The slices, and their file names, into which each download order is cut."""
-    requested = requested_ids(load(spark, data_dir, "fetch_requests"))
-    return cut_windows(requested, load(spark, data_dir, "msm_catalog"), today)
+    orders = load(spark, data_dir, "fetch_requests")
+    _report_beyond_calendar(orders, ["request_id"], ["start_time", "end_time"], scratch.new_folder(spark))
+    return cut_windows(requested_ids(orders), load(spark, data_dir, "msm_catalog"), today)

@@ -3,11 +3,14 @@
 A line of a list is an id, or a JSON object such as ``{"measurements": [1, 2]}``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.functions.strict_json import fields, parse_object
 from pingloom.functions.text import strip, unsigned_integer
+from pingloom.sources.schemas import TABLES
 from pingloom.sources.tables import is_table, read_table, read_text, source_path
 
 
@@ -23,14 +26,19 @@ def read_requests(spark: SparkSession, path: str, start: int | None = None, end:
     )
 
 
-def id_list_lines(requests: DataFrame) -> DataFrame:
+def request_for(spark: SparkSession, ids: Sequence[int], start: int | None = None, end: int | None = None) -> DataFrame:
+    """One download order for the given measurements and window."""
+    return spark.createDataFrame([(0, start, end, "\n".join(map(str, ids)))], TABLES["fetch_requests"])
+
+
+def id_list_lines(requests: DataFrame, max_digits: int | None = None) -> DataFrame:
     """Each non-blank line of each order, with the ``ids`` it names and whether it is ``readable``."""
     line, plain_id = F.col("line_text"), F.col("plain_id")
     lines = requests.select("*", F.posexplode(F.split("id_list", "\n")).alias("line_no", "line_text")).drop("id_list")
     parsed = (
         lines.withColumn("line_text", strip(line))
         .where(line != "")
-        .withColumn("plain_id", unsigned_integer(line))
+        .withColumn("plain_id", unsigned_integer(line, max_digits))
         .withColumn("listing", F.when(line.startswith("{"), parse_object("line_text", fields(measurements=["bigint"]))))
     )
     return parsed.withColumns(
@@ -41,9 +49,9 @@ def id_list_lines(requests: DataFrame) -> DataFrame:
     ).drop("plain_id", "listing")
 
 
-def requested_ids(requests: DataFrame) -> DataFrame:
+def requested_ids(requests: DataFrame, max_digits: int | None = None) -> DataFrame:
     """One row per order and measurement it names, with the order's window and the ``mentions``."""
-    named = id_list_lines(requests).select(
+    named = id_list_lines(requests, max_digits).select(
         "request_id", "start_time", "end_time", F.explode_outer("ids").alias("msm_id")
     )
     return named.dropna(subset="msm_id").groupBy(*named.columns).agg(F.count("*").alias("mentions"))

@@ -69,6 +69,9 @@ TABLES = {
     "summary_files": "file_id bigint, saved_at timestamp_ntz, body string",
     "fetch_requests": "request_id bigint, start_time bigint, end_time bigint, id_list string",
     "landed_files": "file_path string, size_bytes bigint, modified_at timestamp_ntz",
+    "service_responses": (
+        "response_id bigint, msm_id bigint, slice_start bigint, http_status int, content_length bigint, body string"
+    ),
     "packet_lines": "task_file string, line_text string",
     "geo_ranges": (
         "range_id bigint, db_file string, lo bigint, hi bigint, country_code string, country_name string, "

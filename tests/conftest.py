@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pingloom.plans.backfill.planning import TODAY_VARIABLE
 from pingloom.session import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.made_up import write_tables
@@ -32,6 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def day_of_the_tables() -> Iterator[None]:
+    """Plan as of the day on which the standard tables were taken."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, "2016-03-04")
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The standard tables with about ten thousand results."""

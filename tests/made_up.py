@@ -26,7 +26,7 @@ _SCALARS = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _DEFAULTS = {"file_name": "2016-03-01-00-00_ping.1", "fetched_at": datetime(2016, 3, 2)}
-_ROW_IDS = ("result_id", "line_id", "file_id", "request_id", "range_id", "entry_id")
+_ROW_IDS = ("result_id", "line_id", "file_id", "request_id", "range_id", "entry_id", "response_id")
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:

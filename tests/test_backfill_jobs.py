@@ -6,16 +6,16 @@ The input built here is made up, the broken responses on purpose.
 import io
 import json
 import os
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from pingloom.plans.archive.catalog import run_catalog_upsert
-from pingloom.plans.backfill import downloading, planning
+from pingloom.plans.backfill import downloading, planning, responses
 from pingloom.sources.service import Downloader
 from tests.comparing import assert_same_rows
-from tests.made_up import DAY, MARCH_1, measurement, write_files
+from tests.made_up import DAY, MARCH_1, measurement, table_rows, write_files
 
 SERVICE = "https://measurements.example/api"
 BODY = b'{"sent": 3}\n{"sent": 4}\n'
@@ -147,3 +147,83 @@ def test_downloaded_summaries_fill_the_catalog(spark, tmp_path, output):
     downloading.run_summary_download(spark, write_files(tmp_path / "ids", {"misses": ["7", "7"]}), mirror, output, 1)
     updated = run_catalog_upsert(spark, f"{output}/summaries.parquet", output)
     assert updated.select("msm_id", "msm_kind.name", "dst_name").collect() == [(7, "dns", "seven.example")]
+
+
+def test_a_landed_day_is_known_whatever_its_type_is_called(spark, tables, tmp_path, output):
+    kinds = ["Ping", "ping6", "Some.Prefix.ping", "ssl_cert"]
+    lives = [measurement(msm_id, kind, start_time=MARCH_1, stop_time=MARCH_1) for msm_id, kind in enumerate(kinds)]
+    summaries, root = tables(msm_catalog=lives) + "/msm_catalog.parquet", str(tmp_path / "archive")
+    planned = planning.run_lifetime_plan(spark, summaries, root, output, root=root).orderBy("msm_id").collect()
+    *whole, unfinished = (row["file_path"] for row in planned)
+    write_files(tmp_path, dict.fromkeys([*whole, f"{unfinished}._COPYING_"], []))
+    assert planning.run_lifetime_plan(spark, summaries, root, output, root=root).collect() == planned[-1:]
+
+
+def test_times_beyond_the_calendar_are_reported(spark, tables, output, caplog):
+    folder = tables(
+        msm_catalog=[measurement(1, start_time=MARCH_1, stop_time=MARCH_1 * 1000)],
+        fetch_requests=[{"start_time": MARCH_1, "end_time": 2**62, "id_list": "1"}],
+    )
+    orders, summaries, listing = (
+        f"{folder}/{name}.parquet" for name in ("fetch_requests", "msm_catalog", "landed_files")
+    )
+    plans = [
+        lambda: planning.run_lifetime_plan(spark, summaries, listing, output),
+        lambda: planning.run_window_plan(spark, orders, summaries, listing, output),
+        lambda: planning.run_slice_plan(spark, orders, summaries, output, "/downloads"),
+    ]
+    for plan in plans:
+        caplog.clear()
+        assert plan().isEmpty() and spark.read.parquet(f"{output}/beyond_calendar").count() == 1
+        assert "1 spans reach beyond the calendar" in caplog.text
+
+
+def test_an_open_end_runs_to_the_real_yesterday(spark, tables, monkeypatch):
+    monkeypatch.delenv(planning.TODAY_VARIABLE)
+    started = datetime.now(UTC) - timedelta(days=2)
+    plan = planning.backfill_lifetime_plan(
+        spark, tables(msm_catalog=[measurement(1, start_time=int(started.timestamp()))])
+    )
+    assert sorted(row["slice_day"] for row in plan.collect())[:2] == [
+        started.date(), started.date() + timedelta(days=1)
+    ]
+
+
+def test_ids_of_any_size_can_be_given_as_arguments(spark, catalog, output):
+    plan = planning.run_slice_plan(spark, None, catalog, output, "/in", start=MARCH_1, end=MARCH_1, ids=[1, 2**63 - 1])
+    assert {row["file_path"] for row in plan.collect()} == {
+        *("/in/2016-03-01-00-00_ping.1", f"/in/2016-03-01-00-00_unknown.{2**63 - 1}")
+    }
+
+
+def test_the_first_whole_one_of_three_recorded_responses_is_stored_once(spark, tables, output):
+    whole, cut = {"http_status": 200, "body": "{}\n"}, {"http_status": 200, "body": "{}\n", "content_length": 6}
+    tries = {
+        1: [{}, cut, whole],
+        2: [whole | {"body": ""}, whole],
+        3: [whole | {"body": "{"}, whole | {"body": None}, whole | {"http_status": 503}, whole],
+        4: [whole | {"slice_start": MARCH_1 + 1}],
+    }
+    recorded = [{"msm_id": msm_id, "slice_start": MARCH_1} | one for msm_id, own in tries.items() for one in own]
+    log = spark.read.parquet(tables(service_responses=recorded) + "/service_responses.parquet")
+    work = spark.createDataFrame(
+        [(n, MARCH_1, f"/{n}") for n in tries], "msm_id long, first_second long, file_path string"
+    )
+    failed = [(3, "failed", 3, None, "HTTP status 503"), (4, "failed", 0, None, "No response recorded")]
+    for status, attempts in (("downloaded", (3, 1)), ("present", (0, 0))):
+        settled = responses.settle_downloads(work, log, output).drop("first_second", "file_path", "slice_day")
+        assert_same_rows(
+            settled.collect(), [(1, status, attempts[0], 3, None), (2, status, attempts[1], 0, None), *failed]
+        )
+    stored = responses.downloaded_slices(spark, output).read()
+    assert_same_rows(stored.select("file_path", "body").collect(), [("/1", "{}\n"), ("/2", "")])
+
+
+def test_every_planned_slice_is_settled_by_a_recorded_response(spark, sample_dir):
+    settled = responses.download_missing_slices(spark, sample_dir).collect()
+    assert_same_rows(
+        [row[:2] for row in settled], [row[:2] for row in planning.backfill_window_plan(spark, sample_dir).collect()]
+    )
+    sizes = {(row["msm_id"], len((row["body"] or "").encode())) for row in table_rows(sample_dir, "service_responses")}
+    downloaded = {(row["msm_id"], row["size_bytes"]) for row in settled if row["status"] == "downloaded"}
+    assert downloaded and downloaded <= sizes
