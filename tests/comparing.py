@@ -9,20 +9,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from pingloom.sources.schemas import TABLES
-from pingloom.sources.tables import table_path
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view of each standard table in the folder. It never spills to disk."""
+    """An in-process database with a view of each table in the folder. It never spills to disk."""
     connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"})
-    for name in TABLES:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
     return connection
 
 
