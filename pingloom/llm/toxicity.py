@@ -1,8 +1,9 @@
 """Toxicity scores from a string-kernel support vector machine that sees through disguised spellings.
 
-A sentence, or a longer text, is as toxic as its worst word, so the machine judges words and a text
-takes the greatest margin. Characters other than letters are removed from words and spaced-out letters
-are joined, which undoes ``i.d.i.o.t`` and ``i d i o t``; the subsequence kernel tolerates inserted letters.
+A sentence, or a longer text, is as toxic as its worst words. So the machine judges words, and a logistic
+curve fitted to the labels turns a text's few greatest margins into its score. Characters other than letters
+are removed from words and spaced-out letters are joined, which undoes ``i.d.i.o.t`` and ``i d i o t``;
+the subsequence kernel tolerates inserted letters.
 
 Labels belong to sentences or whole texts, which makes this multiple-instance learning: every word of
 a clean text is a negative example, and the positive ones are the words whose stems explain the toxic texts.
@@ -15,6 +16,7 @@ words the first is reported. Input columns named like an output column are repla
 import heapq
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +43,29 @@ _SPACED_LETTERS = 4
 _MINING_PASSES = 2
 _NEGATIVES_PER_PASS = 2_000
 _POSITIVE_COST, _NEGATIVE_COST = 20.0, 2.0
-_STEEPNESS = 4.0
+_POOLED_WORDS = 3
+# With fewer words than this that no clean text has, a text is not taken for a copy of others.
+_TELLING_WORDS = 8
 _SCORED = "struct<score: double, worst_word: string>"
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A machine that judges words, and the logistic weights of a text's greatest margins, with the intercept last."""
+
+    machine: KernelMachine
+    pooling: np.ndarray
+
+    def score(self, texts: pa.Array) -> pa.StructArray:
+        """The score and the worst word of each text."""
+        margins, worst = _worst_words(self.machine, texts)
+        scores = 1 / (1 + np.exp(-margins @ self.pooling[:-1] - self.pooling[-1]))
+        return pa.StructArray.from_arrays([pc.if_else(worst.is_valid(), scores, 0.0), worst], ["score", "worst_word"])
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, texts_per_label: int = 8_000, max_words: int = 400_000, landmarks: int = 640
-) -> KernelMachine | None:
+) -> ToxicityModel | None:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``; None if no word explains the labels.
 
     About ``texts_per_label`` texts of each label are sampled. Spark counts their words and stems, and the
@@ -62,26 +80,32 @@ def fit_toxicity(
         _count_words, "word string, toxic_text bigint, texts bigint"
     )
     clean_texts = F.sum(F.when(F.col("toxic_text").isNull(), F.col("texts")).otherwise(0))
-    vocabulary = store(uses.groupBy("word").agg(clean_texts.alias("clean"), F.collect_list("toxic_text").alias("toxic")))
+    vocabulary = store(
+        uses.groupBy("word").agg(clean_texts.alias("clean"), F.collect_list("toxic_text").alias("toxic"))
+    )
 
     clean_weight = MIN_STEM_LIFT * texts.get(True, 0) / texts.get(False, 1)
     stems = _suspect_stems(vocabulary, clean_weight)
     words = vocabulary.orderBy((F.col("clean") + 2 * F.size("toxic")).desc(), "word").limit(max_words).toArrow()
-    release(sample, vocabulary)
     words = words.sort_by("word").combine_chunks()
     is_insult = _explain_toxic_texts(words, stems, clean_weight)
     clean = words.filter(~is_insult & (words["clean"].to_numpy() > 0)).sort_by([("clean", "descending")])
-    if not is_insult.any() or not len(clean):
-        return None
-    return _train(words["word"].chunk(0).filter(is_insult), clean["word"].combine_chunks(), landmarks)
+    model = None
+    if is_insult.any() and len(clean):
+        machine = _train(words["word"].chunk(0).filter(is_insult), clean["word"].combine_chunks(), landmarks)
+        margins_of = text_function(docs.sparkSession, _greatest_margins, machine, "array<double>")
+        margins, toxic = zip(*sorted(sample.select(margins_of("text"), "toxic").collect()))
+        model = ToxicityModel(machine, _fit_pooling(np.array(margins), np.array(toxic)))
+    release(sample, vocabulary)
+    return model
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine | None) -> DataFrame:
-    """Add a ``score`` from 0 to 1, where 0.5 is the machine's boundary, and the ``worst_word`` of each ``text``."""
-    if machine is None:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """Add the probability that each ``text`` is toxic as its ``score``, and its ``worst_word``."""
+    if model is None:
         scored = F.struct(F.lit(0.0), F.lit(None)).cast(_SCORED)
     else:
-        scored = text_function(docs.sparkSession, _score, machine, _SCORED, 2 * SLICE_BYTES)("text")
+        scored = text_function(docs.sparkSession, ToxicityModel.score, model, _SCORED, 2 * SLICE_BYTES)("text")
     return docs.withColumns({name: scored[name] for name in ("score", "worst_word")})
 
 
@@ -118,18 +142,33 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, new_codes[run_indices(first[codes], counts)], offsets_of(counts)[written.offsets])
 
 
-def _score(machine: KernelMachine, texts: pa.Array) -> pa.StructArray:
+def _worst_words(machine: KernelMachine, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each text's greatest margins in descending order, held between -1 and 1, and the word of the first."""
     words = plain_words(texts)
     margins, worded = machine.margins(words.vocabulary)[words.codes], words.counts > 0
     starts = words.offsets[:-1][worded]
-    greatest = np.maximum.reduceat(margins, starts)
-    peaks = np.flatnonzero(margins == np.repeat(greatest, words.counts[worded]))
-    scores, worst = np.zeros(len(texts)), np.zeros(len(texts), np.int32)
-    scores[worded] = 1 / (1 + np.exp(-_STEEPNESS * greatest))
-    worst[worded] = words.codes[peaks[np.searchsorted(peaks, starts)]]
-    return pa.StructArray.from_arrays(
-        [scores, words.vocabulary.take(pa.array(worst, mask=~worded))], ["score", "worst_word"]
-    )
+    greatest, codes = np.full((len(texts), _POOLED_WORDS), -1.0), np.zeros((len(texts), _POOLED_WORDS), np.int32)
+    for place in range(_POOLED_WORDS):
+        greatest[worded, place] = np.maximum.reduceat(margins, starts)
+        peaks = np.flatnonzero(margins == np.repeat(greatest[:, place], words.counts))
+        firsts = peaks[np.searchsorted(peaks, starts)]
+        codes[worded, place], margins[firsts] = words.codes[firsts], -np.inf
+    return greatest.clip(-1, 1), words.vocabulary.take(pa.array(codes[:, 0], mask=~worded))
+
+
+def _greatest_margins(machine: KernelMachine, texts: pa.Array) -> pa.Array:
+    return pa.array(_worst_words(machine, texts)[0].tolist())
+
+
+def _fit_pooling(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """A logistic regression with a slight ridge, by Newton's method."""
+    features = np.column_stack([margins, np.ones(len(margins))])
+    weights, ridge = np.zeros(features.shape[1]), 0.1 * np.eye(features.shape[1])
+    for _ in range(30):
+        predicted = 1 / (1 + np.exp(-features @ weights))
+        curvature = (features.T * predicted * (1 - predicted)) @ features + ridge
+        weights += np.linalg.solve(curvature, features.T @ (toxic - predicted) - ridge @ weights)
+    return weights
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +178,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batch["text"], SLICE_BYTES):
             words = plain_words(texts)
             owners, codes = distinct_pairs(words.owners, words.codes)
-            uses = pa.table({"word": words.vocabulary.take(codes), "toxic_text": batch["toxic_text"].take(done + owners)})
+            uses = pa.table(
+                {"word": words.vocabulary.take(codes), "toxic_text": batch["toxic_text"].take(done + owners)}
+            )
             counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
             yield from counted.rename_columns({"count_all": "texts"}).to_batches()
             done += len(texts)
@@ -156,14 +197,19 @@ def _suspect_stems(vocabulary: DataFrame, clean_weight: float) -> list[str]:
 
 
 def _explain_toxic_texts(words: pa.Table, stems: list[str], clean_weight: float) -> np.ndarray:
-    """Which of the sorted words are insults: those of the stems that a greedy cover of the toxic texts takes."""
+    """Which of the sorted words are insults: those of the stems that a greedy cover of the toxic texts takes.
+
+    The cover also takes a stem that is in more toxic texts than chance would give any word.
+    """
     if not stems:
         return np.zeros(len(words), bool)
     spellings, clean = words["word"].to_numpy(), words["clean"].to_numpy()
     offsets = offsets_of(pc.list_value_length(words["toxic"]).to_numpy())
     texts, holders = np.unique(words["toxic"].chunk(0).flatten().to_numpy(), return_inverse=True)
-    weights, unexplained = np.ones(len(texts)), np.ones(len(holders), bool)
-    is_insult = np.zeros(len(words), bool)
+    shares = 1 / _copies(np.diff(offsets), clean, holders, len(texts))
+    weights, unexplained, is_insult = shares.copy(), np.ones(len(holders), bool), np.zeros(len(words), bool)
+    common_words = np.count_nonzero(np.diff(offsets) + clean > 2)
+    beyond_chance = np.log(common_words + 2) / np.log(1.01 + clean.sum() / len(holders))
 
     spans = {(bisect_left(spellings, stem.strip()), bisect_left(spellings, stem + "\U0010ffff")) for stem in stems}
     queue = sorted((-np.inf, offsets[first] - offsets[end], first, end) for first, end in spans)
@@ -171,7 +217,10 @@ def _explain_toxic_texts(words: pa.Table, stems: list[str], clean_weight: float)
         promised, rank, first, end = heapq.heappop(queue)
         uses = slice(offsets[first], offsets[end])
         covered, counts = np.unique(holders[uses][unexplained[uses]], return_counts=True)
-        evidence = weights[covered] @ (2 - 2 * 0.5**counts) - clean_weight * clean[first:end].sum()
+        purity = 1 - clean_weight * clean[first:end].sum() / max(offsets[end] - offsets[first], 1)
+        evidence = purity * max(
+            weights[covered] @ (2 - 2 * 0.5**counts), shares[covered].sum() * MIN_STEM_EVIDENCE / beyond_chance
+        )
         if evidence < MIN_STEM_EVIDENCE:
             continue
         if evidence < -promised:
@@ -183,6 +232,16 @@ def _explain_toxic_texts(words: pa.Table, stems: list[str], clean_weight: float)
     return is_insult
 
 
+def _copies(toxic: np.ndarray, clean: np.ndarray, holders: np.ndarray, texts: int) -> np.ndarray:
+    """About how many near copies each toxic text has: in how many toxic texts its median exclusive word is."""
+    exclusive = np.repeat(clean == 0, toxic)
+    owners, spread = holders[exclusive], np.repeat(toxic, toxic)[exclusive]
+    counts = np.bincount(owners, minlength=texts)
+    copies, telling = np.ones(texts), counts >= _TELLING_WORDS
+    copies[telling] = spread[np.lexsort([spread, owners])][(offsets_of(counts)[:-1] + counts // 2)[telling]]
+    return copies
+
+
 def _train(insults: pa.Array, clean_words: pa.Array, landmarks: int) -> KernelMachine:
     """Fit on the commonest clean words, and again with those added that come closest to the boundary."""
     chosen = np.arange(min(_NEGATIVES_PER_PASS, len(clean_words)))
