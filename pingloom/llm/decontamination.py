@@ -58,7 +58,7 @@ class MatchRule:
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.7
-    min_consistency: float = 0.8
+    min_consistency: float = 0.6
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -95,32 +95,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
         .groupBy(*_ALIGNMENT, (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"))
     )
-    judged = alignments.select(
+    judged = alignments.withColumn("slots", F.filter("fillings", lambda filling: _is_slot(filling["kind"]))).select(
         *_ALIGNMENT,
         F.col("fillings.at").alias("covered"),
-        _consistency(F.filter("fillings", lambda filling: _is_slot(filling["kind"]))).alias("consistency"),
+        _consistency("slots").alias("consistency"),
         F.exists("fillings", lambda filling: filling["value"] != filling["original"]).alias("reparameterised"),
     )
-    matches = (
-        judged.where(F.col("consistency") >= rule.min_consistency)
-        .groupBy(*_ALIGNMENT)
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("matched_tokens"),
-            F.min("consistency").alias("consistency"),
-            F.bool_or("reparameterised").alias("reparameterised"),
-        )
-        .withColumn("share", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("share") >= rule.min_share))
+
+    def tokens_in(covered: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(covered))))
+
+    def if_consistent(column: str) -> Column:
+        return F.when(F.col("consistency") >= rule.min_consistency, F.col(column))
+
+    readings = judged.groupBy(*_ALIGNMENT).agg(
+        tokens_in(F.col("covered")).alias("aligned_tokens"),
+        tokens_in(if_consistent("covered")).alias("matched_tokens"),
+        F.min(if_consistent("consistency")).alias("consistency"),
+        F.bool_or(if_consistent("reparameterised")).alias("reparameterised"),
     )
-    best = F.max(F.struct("matched_tokens", "share", "consistency", "reparameterised"))
-    return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    # Of the item with and without capitals, the one that aligns further decides.
+    share = (F.col("matched_tokens") / F.col("item_tokens")).alias("share")
+    best = F.max(F.struct("aligned_tokens", "matched_tokens", share, "consistency", "reparameterised"))
+    matches = readings.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    is_enough = (F.col("matched_tokens") >= rule.min_tokens) | (F.col("share") >= rule.min_share)
+    return matches.where(is_enough).drop("aligned_tokens")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows, unchanged, of the documents that hold no item."""
-    return docs.join(store(find_contamination(docs, benchmark, rule).select("doc_id")), "doc_id", "left_anti").select(
-        docs["*"]
-    )
+    contaminated = store(find_contamination(docs, benchmark, rule).select("doc_id"))
+    return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")
 
 
 def canonicalise(rows: DataFrame) -> DataFrame:
@@ -170,10 +175,10 @@ def _is_slot(kind: Column) -> Column:
     return kind.isin(NUMBER, NAME, UNIT)
 
 
-def _consistency(slots: Column) -> Column:
-    def surplus(some: Column, side: str) -> Column:
-        substitutions = F.array_distinct(F.transform(some, lambda slot: F.struct(slot["original"], slot["value"])))
-        return F.size(substitutions) - F.size(F.array_distinct(some[side]))
+def _consistency(slots: str) -> Column:
+    def contradict(one: Column, other: Column) -> Column:
+        were_equal, are_equal = (one[side] == other[side] for side in ("original", "value"))
+        return (were_equal & ~are_equal) | (are_equal & ~were_equal & (one["kind"] == NAME))
 
-    conflicts = surplus(slots, "original") + surplus(F.filter(slots, lambda slot: slot["kind"] == NAME), "value")
-    return F.greatest(1 - conflicts / F.greatest(F.size(slots), F.lit(1)), F.lit(0.0))
+    at_odds = F.filter(slots, lambda one: F.exists(slots, lambda other: contradict(one, other)))
+    return 1 - F.size(at_odds) / F.greatest(F.size(slots), F.lit(1))
