@@ -13,6 +13,7 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import cached_property
 
 import ahocorasick
@@ -159,11 +160,8 @@ def read_vocabulary(spark: SparkSession, path: str | None = None, pattern: str =
     """Read a file of base64 tokens and ranks: a local path or a URI, by default the one in ``$TOKENIZER_DIR``."""
     path = str(path or files.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
     file_system, location = files.resolve(spark, path if "://" in path else f"file://{os.path.abspath(path)}")
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         content = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
     entries = (line.rsplit(b" ", 1) for line in content.splitlines() if line)
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 

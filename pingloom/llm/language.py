@@ -225,7 +225,7 @@ def _spell(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _gram_buckets(characters: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length, the bucket of the n-gram at each position; 0 unless it is letters, perhaps with a word's ends."""
+    """For each length, the bucket of the n-gram at each position; 0 unless it is letters and a word's ends."""
     is_letter = characters != 0
     hashes = np.ones(len(characters), np.uint32)
     counts = is_letter

@@ -159,8 +159,12 @@ def _classify(texts: DataFrame, model: LicenceModel) -> DataFrame:
     odds = [F.col(name) / F.col("rows") / _SCALE + intercept for name, intercept in zip(names, model.intercepts)]
     scored = sums.where(F.greatest(F.lit(0.0), *odds) > 0).withColumn("odds", F.array(*odds))
     best = F.array_max(F.arrays_zip("odds", F.lit(model.families).alias("family")))
-    total = F.aggregate("odds", F.exp(-F.array_max("odds")), lambda so_far, own: so_far + F.exp(own - F.array_max("odds")))
-    return scored.select("doc_id", "version", "paragraph", best["family"].alias("family"), (1 / total).alias("probability"))
+    total = F.aggregate(
+        "odds", F.exp(-F.array_max("odds")), lambda so_far, own: so_far + F.exp(own - F.array_max("odds"))
+    )
+    return scored.select(
+        "doc_id", "version", "paragraph", best["family"].alias("family"), (1 / total).alias("probability")
+    )
 
 
 def _background(docs: DataFrame, notices: Mapping[str, Sequence[str]], limit: int) -> DataFrame:
@@ -180,7 +184,9 @@ def _calibrate(held_out: DataFrame) -> tuple[float, float]:
         .withColumn("sharpness", F.explode(F.lit([2 ** (step / 4) for step in range(-4, 5)])))
         .withColumn("shift", F.explode(F.lit([step / 2 for step in range(-6, 7)])))
         .withColumn(
-            "logits", F.transform("raw", lambda raw, at: raw * F.col("sharpness") + (at == 0).cast("int") * F.col("shift"))
+            "logits", F.transform(
+                "raw", lambda raw, at: raw * F.col("sharpness") + (at == 0).cast("int") * F.col("shift")
+            )
         )
     )
     own = F.get("logits", "label")
@@ -199,7 +205,9 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
 def _with_similarity(paragraphs: DataFrame) -> DataFrame:
     """Add the greatest share of the bigrams of one of the ``templates`` that the ``text`` holds."""
     own = paragraphs.withColumn("own", _words("text")).withColumn("own", _bigrams(F.col("own")))
-    shares = F.transform("templates", lambda bigrams: F.try_divide(F.size(F.array_intersect("own", bigrams)), F.size(bigrams)))
+    shares = F.transform(
+        "templates", lambda bigrams: F.try_divide(F.size(F.array_intersect("own", bigrams)), F.size(bigrams))
+    )
     return own.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
 
 
@@ -220,7 +228,9 @@ def _words(text: Column | str) -> Column:
 
 def _bigrams(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.concat(one, F.lit(" "), two))
+    pairs = F.zip_with(
+        F.slice(words, 1, count), F.slice(words, 2, count), lambda one, two: F.concat(one, F.lit(" "), two)
+    )
     return F.array_distinct(pairs)
 
 

@@ -161,7 +161,9 @@ class LineIndex:
             shared = lines.sparkSession.sparkContext.broadcast(
                 {shard: bytes(content) for shard, content in self.filters.collect()}
             )
-            passed = hashed.mapInArrow(lambda batches: (_probe(batch, shared.value) for batch in batches), hashed.schema)
+            passed = hashed.mapInArrow(
+                lambda batches: (_probe(batch, shared.value) for batch in batches), hashed.schema
+            )
         else:
             copies = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(FILTER_COPIES - 1))))
             both = hashed.withColumn("copy", salt("doc_id", FILTER_COPIES)).unionByName(copies, True)
@@ -222,5 +224,6 @@ def _probe_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     filters = {}
     for batch in batches:
         arrived = batch.filter(batch["content"].is_valid())
-        filters = dict([*list(filters.items())[-1:], *zip(arrived["shard"].to_pylist(), arrived["content"].to_pylist())])
+        still_in_use = dict(list(filters.items())[-1:])
+        filters = still_in_use | dict(zip(arrived["shard"].to_pylist(), arrived["content"].to_pylist()))
         yield _probe(batch.filter(batch["content"].is_null()), filters)

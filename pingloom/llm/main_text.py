@@ -68,6 +68,7 @@ def extract_main_text(
     shards = F.ceil(F.sum(weight) / shard_bytes).cast("int")
     hosts = store(
         hosted.groupBy("host").agg(
+            F.count("*").alias("count"),
             shards.alias("shards"),
             _page_quota(thresholds.repeated_pages, thresholds.repeated_share).alias("repeated_from"),
             _page_quota(thresholds.template_pages, thresholds.template_share).alias("template_from"),
@@ -76,8 +77,8 @@ def extract_main_text(
     identity = f"page_id {dict(pages.dtypes)['page_id']}, url string"
     parsed = hosted.mapInArrow(_parse, f"{identity}, host string, zones binary, stream binary")
     page = F.struct("page_id", "url", "stream")
-    placed = lookup(parsed, hosts, ["host"], page).withColumn("shard", salt(page, F.col("shards")))
-    by_shard = placed.groupBy(*_SHARD)
+    placed = lookup(parsed, hosts.drop("count"), ["host"], page, key_counts=hosts)
+    by_shard = placed.withColumn("shard", salt(page, F.col("shards"))).groupBy(*_SHARD)
 
     def to_every_shard(windows: DataFrame):
         return windows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).groupBy(*_SHARD)

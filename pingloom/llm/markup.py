@@ -52,7 +52,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """A page's blocks in order. Broken markup is read as far as it makes sense."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -88,7 +88,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repeated lines every document loses, and a digest of what is left."""
     kept = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    return kept.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,10 +70,14 @@ def _keys(label_counts: list[int], path_lengths: list[int]) -> Column:
         return F.filter(F.lit(sorted(numbers)).cast("array<int>"), lambda number: number <= most)
 
     def combined(firsts: Column, seconds: Column) -> Column:
-        return F.flatten(F.transform(firsts, lambda first: F.transform(seconds, lambda second: F.concat(first, second))))
+        return F.flatten(
+            F.transform(firsts, lambda first: F.transform(seconds, lambda second: F.concat(first, second)))
+        )
 
     labels = F.split("host", r"\.")
-    hosts = F.transform(up_to(label_counts, F.size(labels)), lambda last: F.array_join(F.slice(labels, -last, last), "."))
+    hosts = F.transform(
+        up_to(label_counts, F.size(labels)), lambda last: F.array_join(F.slice(labels, -last, last), ".")
+    )
     paths = F.transform(up_to(path_lengths, F.length("path")), lambda length: F.left("path", length))
     return combined(F.lit([f"{ALLOW} ", f"{BLOCK} "]), combined(hosts, paths))
 
