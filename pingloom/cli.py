@@ -56,10 +56,11 @@ def _add_command(commands, name: str, function: Callable, rows_to_show: int) ->
 
 def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
-    if get_origin(kind) is UnionType:
+    may_be_absent = get_origin(kind) is UnionType
+    if may_be_absent:
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
     if parameter.default is parameter.empty:
-        settings = {"required": True}
+        settings = {"required": not may_be_absent}
     else:
         settings = {"default": parameter.default, "help": f"default: {parameter.default}"}
     if kind is bool:
