@@ -6,7 +6,8 @@ the unique runs are kept. Markup has a say too, because repeats alone would keep
 with every page and lose an article that was published twice:
 
 * What markup names as furniture goes, and so does what lies outside a page's article, if it marks one.
-* Inside a marked article, or between kept blocks, only text that nearly every page holds goes.
+* The main text is the headline and the first container after it that holds much of the unique text.
+* Inside that container, or between unique runs, only text that nearly every page holds goes.
 * A page with no unique text is a copy of others, and keeps its least repeated text.
 
 A large host is cut into shards of bounded size. A substring that the host repeats often enough is
@@ -17,6 +18,7 @@ Null or empty html gives an empty text. Pages without a host are treated as one
 gives one output row, whatever its id, and pages of any length are read whole. Other columns are dropped.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +27,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import store
-from pingloom.llm.markup import Zone, split_blocks
+from pingloom.llm.markup import Block, Zone, split_blocks
 from pingloom.llm.urls import url_host
 from pingloom.llm.words import distinct_pairs, offsets_of, split_words, suffix_array, window_hashes
 from pingloom.llm.workers import ship_library
@@ -41,6 +43,8 @@ MIN_REPEAT_TOKENS = 8
 MIN_COVERED_SHARE = 0.8
 SHARD_BYTES = 4 << 20
 
+# The fields of a block after its tags and text.
+_LAYOUT = np.dtype([(name, np.int32) for name in Block._fields[2:]])
 _SHARD = ["host", "shard"]
 _WINDOW = "host string, shards int, window bigint"
 
@@ -75,7 +79,7 @@ def extract_main_text(
         )
     )
     identity = f"page_id {dict(pages.dtypes)['page_id']}, url string"
-    parsed = hosted.mapInArrow(_parse, f"{identity}, host string, zones binary, stream binary")
+    parsed = hosted.mapInArrow(_parse, f"{identity}, host string, layout binary, stream binary")
     page = F.struct("page_id", "url", "stream")
     placed = lookup(parsed, hosts.drop("count"), ["host"], page, key_counts=hosts)
     by_shard = placed.withColumn("shard", salt(page, F.col("shards"))).groupBy(*_SHARD)
@@ -91,21 +95,21 @@ def extract_main_text(
     )
 
 
-def _page_quota(least: int, share: float):
+def _page_quota(least: int, share: float) -> Column:
     return F.greatest(F.lit(least), F.ceil(F.count("*") * share))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace html by its blocks' zones and a compressed stream in which lines of tags and of text alternate."""
+    """Replace html by its blocks' layout and a compressed stream in which lines of tags and of text alternate."""
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        zones, streams = [], []
+        layouts, streams = [], []
         for html in batch["html"]:
             blocks = split_blocks(html.as_py() or "")
-            zones.append(bytes(block.zone for block in blocks))
+            layouts.append(array("i", [number for block in blocks for number in block[2:]]).tobytes())
             streams.append(compress("".join(f"{block.tags}\n{block.text}\n" for block in blocks).encode()))
         kept = batch.drop_columns("html")
-        yield kept.append_column("zones", pa.array(zones)).append_column("stream", pa.array(streams))
+        yield kept.append_column("layout", pa.array(layouts)).append_column("stream", pa.array(streams))
 
 
 class _Streams:
@@ -115,7 +119,7 @@ class _Streams:
         decompress = zstandard.ZstdDecompressor().decompress
         joined = b"".join(map(decompress, shard["stream"].to_pylist()))
         self.lines = pc.split_pattern(pa.array([joined], pa.string()), "\n").flatten()[:-1]
-        self.first_block = offsets_of(pc.binary_length(shard["zones"]).to_numpy())
+        self.first_block = offsets_of(pc.binary_length(shard["layout"]).to_numpy() // _LAYOUT.itemsize)
         self.tokens = split_words(self.lines)
         self.page_of = np.repeat(np.arange(len(shard)), np.diff(self.tokens.offsets[2 * self.first_block]))
         self.windows = window_hashes(self.tokens.hashes(), MIN_REPEAT_TOKENS).view(np.int64)
@@ -164,31 +168,39 @@ def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         for quota in ("repeated_from", "template_from")
     )
     blocks = streams.lines.to_numpy(zero_copy_only=False)[1::2]
-    zones = np.frombuffer(b"".join(shard["zones"].to_pylist()), np.uint8)
+    layout, words = np.frombuffer(b"".join(shard["layout"].to_pylist()), _LAYOUT), streams.tokens.counts[1::2]
 
     texts, removed = [], []
-    for first, end in zip(streams.first_block, streams.first_block[1:]):
-        best_zone = zones[first:end].max(initial=Zone.UNMARKED)
-        candidates = first + np.flatnonzero(zones[first:end] == best_zone)
-        kept = _least_repeated(candidates, best_zone, repeated, template, streams.tokens.offsets)
-        texts.append(" ".join(blocks[kept]))
-        removed.append(len(candidates) - len(kept))
+    for page in map(slice, streams.first_block, streams.first_block[1:]):
+        eligible = layout["zone"][page] == layout["zone"][page].max(initial=Zone.UNMARKED)
+        kept = _main_blocks(layout[page], words[page] * eligible, repeated[page], template[page])
+        texts.append(" ".join(blocks[page][kept]))
+        removed.append(np.count_nonzero(eligible & repeated[page] & ~kept))
     found = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return found.append_column("repeated_blocks", pa.array(removed, pa.int64()))
 
 
-def _least_repeated(
-    blocks: np.ndarray, zone: int, repeated: np.ndarray, template: np.ndarray, offsets: np.ndarray
-) -> np.ndarray:
-    """Those of a page's candidate blocks that are its main text."""
-    is_template = template[blocks]
-    if zone == Zone.ARTICLE:
-        words = offsets[2 * blocks + 2] - offsets[2 * blocks + 1]
-        is_copy = 2 * words[is_template].sum() > words.sum()
-        return blocks if is_copy else blocks[~is_template]
-    own = blocks if is_template.all() else blocks[~is_template]
-    unique = np.flatnonzero(~repeated[own])
-    return own[unique[0] : unique[-1] + 1] if len(unique) else own
+def _main_blocks(layout: np.ndarray, words: np.ndarray, repeated: np.ndarray, template: np.ndarray) -> np.ndarray:
+    """Which blocks of a page are its main text. Those that markup rules out have no words."""
+    eligible = words > 0
+    if not eligible.any():
+        return eligible
+    unique = next(blocks for blocks in (eligible & ~repeated, eligible & ~template, eligible) if blocks.any())
+    positions = np.flatnonzero(unique)
+    headline = positions[layout["is_headline"][positions] == 1][:1]
+    body = positions[positions >= headline.sum()]
+    weights = np.bincount(layout["container"][body], words[body])[layout["container"][body]]
+    lead = layout[body[np.argmax(2 * weights >= weights.max())]]
+
+    scope = slice(lead["scope_start"], lead["scope_end"])
+    if lead["zone"] != Zone.ARTICLE and words[scope].sum() == words.sum():
+        scope = slice(positions[0], positions[-1] + 1)
+    kept = np.zeros_like(eligible)
+    kept[scope], kept[headline] = eligible[scope], True
+    is_copy = template[kept].all() or (
+        lead["zone"] == Zone.ARTICLE and 2 * words[kept & template].sum() > words[kept].sum()
+    )
+    return kept if is_copy else kept & ~template
 
 
 def _host_rows(shard: pa.Table, **columns: np.ndarray) -> pa.Table:

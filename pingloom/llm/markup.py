@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 # Elements that do not end a block, that have no content, and whose content is never main text.
@@ -23,8 +25,10 @@ FURNITURE_NAMES = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# First words of classes that tell a state or topic of an element, like "has-sidebar", and not what it is.
+# Words after which a class tells a state or topic of an element, like "has-sidebar", and not what it is.
 QUALIFIERS = frozenset("category has is no tag with".split())
+# Elements that gather blocks into a part of the page.
+CONTAINER_TAGS = frozenset("article body div main section td".split())
 MAX_LINK_SHARE = 0.7
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -42,11 +46,20 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with single spaces, and the tags since the block before."""
+    """Text between two block boundaries, with single spaces, and the tags since the block before.
+
+    Blocks of one container element share a ``container`` number. If that holds the main text, the main
+    text is the blocks from ``scope_start`` up to ``scope_end``: the container's, or its parent's if it is
+    one of a series of like elements.
+    """
 
     tags: str
     text: str
     zone: Zone
+    is_headline: bool
+    container: int
+    scope_start: int
+    scope_end: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -54,16 +67,31 @@ def split_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    numbers = {container: number for number, container in enumerate(dict.fromkeys(reader.containers))}
+    series = Counter((container.parent, container.kind) for container in numbers if container.zone != Zone.ARTICLE)
+    scopes = (each.parent if series[each.parent, each.kind] > 1 else each for each in reader.containers)
+    return [
+        Block(*block, numbers[container], scope.start, scope.end)
+        for block, container, scope in zip(reader.blocks, reader.containers, scopes)
+    ]
+
+
+@dataclass(slots=True, eq=False)
+class _Container:
+    kind: tuple
+    zone: Zone
+    parent: "_Container | None"
+    start: int
+    end: int = 0
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, Zone]] = [("", Zone.UNMARKED)]
-        self._depth: Counter[str] = Counter()
+        self.blocks: list[tuple[str, str, Zone, bool]] = []
+        self.containers: list[_Container] = []
+        self._open = [("", Zone.UNMARKED, _Container((), Zone.UNMARKED, None, 0))]
+        self._depth = {"": 1}
         self._tags: list[str] = []
         self._pieces: list[str] = []
         self._linked = 0
@@ -71,70 +99,84 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE_TAGS:
-            self.end_block()
+            self._end_block()
             self._tags.append(f"<{tag}>")
         if tag in VOID_TAGS:
             return
         innermost = self._open[-1][0]
         if (innermost == "p" and tag not in INLINE_TAGS) or (innermost == tag and tag in _ENDED_BY_A_SIBLING):
-            self._close(innermost)
-        self._open.append((tag, self._zone_of(tag, dict(attrs))))
-        self._depth[tag] += 1
+            self._close_up_to(innermost)
+        attributes, container = dict(attrs), self._open[-1][2]
+        zone = self._zone_of(tag, attributes)
+        if container.zone != Zone.ARTICLE and (tag in CONTAINER_TAGS or zone == Zone.ARTICLE):
+            container = _Container(
+                (tag, attributes.get("class"), attributes.get("id")), zone, container, len(self.blocks)
+            )
+        self._open.append((tag, zone, container))
+        self._depth[tag] = self._depth.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
-            self.end_block()
+            self._end_block()
             self._tags.append(f"</{tag}>")
-        if self._depth[tag]:
-            self._close(tag)
+        if self._depth.get(tag):
+            self._close_up_to(tag)
 
     def handle_data(self, data):
-        tag, zone = self._open[-1]
+        tag, zone, _ = self._open[-1]
         if zone == Zone.FURNITURE and (tag in ("script", "style") or (self._pieces and self._zone != zone)):
             return
         if self._zone == Zone.FURNITURE != zone:
-            self.end_block()
+            self._end_block()
         self._zone = zone
         self._pieces.append(data)
-        if self._depth["a"]:
+        if self._depth.get("a"):
             self._linked += len(data.strip())
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def close(self):
+        super().close()
+        self._end_block()
+        self._close_up_to("")
+
+    def _end_block(self) -> None:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
             is_menu = self._zone != Zone.ARTICLE and self._linked > MAX_LINK_SHARE * len(text)
-            self.blocks.append(Block(" ".join(self._tags), text, Zone.FURNITURE if is_menu else self._zone))
+            zone = Zone.FURNITURE if is_menu else self._zone
+            self.blocks.append((" ".join(self._tags), text, zone, bool(self._depth.get("h1"))))
+            self.containers.append(self._open[-1][2])
             self._tags = []
         self._pieces, self._linked = [], 0
 
-    def _close(self, tag: str) -> None:
+    def _close_up_to(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, _ = self._open.pop()
+            closed, _, container = self._open.pop()
+            container.end = len(self.blocks)
             self._depth[closed] -= 1
 
     def _zone_of(self, tag: str, attributes: dict[str, str | None]) -> Zone:
-        parent, around = self._open[-1]
-        if tag == "h1" and parent == "header" and self._open[-2][1] == Zone.ARTICLE:
+        parent, around, _ = self._open[-1]
+        if tag == "main" or attributes.get("role") == "main":
+            return max(around, Zone.MAIN)
+        if tag == "h1" and parent in ("header", "div") and self._open[-2][1] == Zone.ARTICLE:
             return Zone.ARTICLE
         if around == Zone.FURNITURE or tag in FURNITURE_TAGS:
             return Zone.FURNITURE
-        if attributes and tag not in ("html", "body", "main") and _names_furniture(attributes):
+        if attributes and tag not in ("html", "body") and _names_furniture(attributes):
             return Zone.FURNITURE
-        if tag == "article" or attributes.get("itemprop") == "articleBody":
-            return Zone.ARTICLE
-        return max(around, Zone.MAIN) if tag == "main" or attributes.get("role") == "main" else around
+        return Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else around
 
 
 def _names_furniture(attributes: dict[str, str | None]) -> bool:
     if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
         return True
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-        if parts and parts[0] not in QUALIFIERS and not FURNITURE_NAMES.isdisjoint(parts):
-            return True
-    return False
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+    parts = (
+        takewhile(lambda part: part not in QUALIFIERS, map(str.lower, _NAME_PARTS.findall(name))) for name in names
+    )
+    return not FURNITURE_NAMES.isdisjoint(chain.from_iterable(parts))

@@ -45,6 +45,20 @@ def test_repeats_reveal_boilerplate_that_no_markup_names(spark, shard_bytes):
     assert texts == [*map(" ".join, articles), f"{top} own"]
 
 
+def test_unique_text_outside_the_main_container_is_left_out(spark):
+    def page(seed):
+        return f"""<form class="page-with-sidebar"><div role=main><div class=a>{prose(1000, 200)}</div>
+            <div class=b>{prose(100 + seed, 40)}</div><h1>Story {seed}</h1>
+            <div class=c><section><p>{prose(seed, 50)}</section><section><p>The end of {seed}</section></div>
+            <div class=d>{"".join(f"<div><p>{prose(200 + seed + more, 30)}</div>" for more in (10, 20, 30))}</div>"""
+
+    teasers = f"<article>Elsewhere</article><article>{prose(9, 20)}</article><article>Read on</article>"
+    texts = extracted(
+        spark, [*(("http://a.example/", page(seed)) for seed in range(3)), ("http://b.example/", teasers)]
+    )
+    assert texts == [*(f"Story {seed} {prose(seed, 50)} The end of {seed}" for seed in range(3)), prose(9, 20)]
+
+
 def test_articles_lose_their_template_but_not_their_copies(spark):
     plea, story = prose(1000, 10), prose(1001, 40)
     site = [("http://a.example/", f"<article><p>{prose(seed, 30)}<p>{plea}</article>") for seed in range(6)]
