@@ -18,19 +18,18 @@ from pingloom.scratch import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and texts of which less than a third is in one of the labelled languages."""
+    """Drop texts without letters, and texts that are not mostly in one of the labelled languages."""
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that three documents repeat only in the last of them, and bring ``n_chars`` up to date.
 
-    A document that has nothing but such lines is dropped.
+    Every document stays, even if no line of it does.
     """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
-    return left.select(row.alias("row")).select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, that score at least ``min_score`` in one of ``languages``, by default any learned one."""
     found = _identified(docs, model)

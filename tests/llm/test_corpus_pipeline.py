@@ -41,13 +41,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
         kept[name] = sorted(row.doc_id for row in docs.select("doc_id").collect())
     assert kept == {
         "language_id": [1, 1, 2, 3, 4, 5],
-        "line_dedup": [1, 1, 2, 4, 5],
-        "near_dedup": [1, 4, 5],
-        "decontamination": [1, 5],
-        "byte_bpe": [1, 5],
+        "line_dedup": [1, 1, 2, 3, 4, 5],
+        "near_dedup": [1, 3, 4, 5],
+        "decontamination": [1, 3, 5],
+        "byte_bpe": [1, 3, 5],
     }
     decoded = byte_bpe.decode(docs, byte_bpe.read_vocabulary(spark)).where("lossless").orderBy("doc_id")
-    assert [row.decoded.decode() for row in decoded.collect()] == [prose(1, 200), TEXTS[5]]
+    assert [row.decoded.decode() for row in decoded.collect()] == [prose(1, 200), "", TEXTS[5]]
 
 
 def test_an_empty_corpus(spark, corpus_dir):
