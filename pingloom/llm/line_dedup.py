@@ -89,8 +89,7 @@ class LineIndex:
         """Add documents. Adding one again changes nothing; to change its text, delete it first."""
         lines = _long_lines(docs, self.rule).select("key", F.col("doc_id").cast("bigint"))
         added = store(lines.distinct().join(self.references, ["key", "doc_id"], "left_anti"))
-        changes = added.selectExpr("key", "1L AS members", "doc_id AS keeper")
-        return self._updated(self.references.union(added), self.counts, changes)
+        return self._updated(self.references.union(added), self.counts.withColumn("before", F.col("members")), added)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Remove the documents with these values of ``doc_id``. Unknown ids are ignored."""
@@ -99,10 +98,9 @@ class LineIndex:
         lost = self.references.join(ids, "doc_id", "left_semi").select("key").distinct()
         touched = store(self.counts.join(lost, "key", "left_semi"))
         # The keys that lost a document are counted afresh, which also finds their new keepers.
-        undone = touched.selectExpr("key", "-members AS members", "CAST(NULL AS bigint) AS keeper")
-        recounted = join_groups(remaining, touched, "key").selectExpr("key", "1L AS members", "doc_id AS keeper")
-        counts = self.counts.join(touched, "key", "left_anti").union(undone.withColumn("members", -F.col("members")))
-        return self._updated(remaining, counts, undone.union(recounted))
+        reset = touched.selectExpr("key", "0L AS members", "NULL AS keeper", "members AS before")
+        others = self.counts.join(touched, "key", "left_anti").withColumn("before", F.col("members"))
+        return self._updated(remaining, others.union(reset), join_groups(remaining, touched, "key"))
 
     def deduplicate(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Take the repeated lines out of each ``text``, and add ``n_lines`` (before) and ``n_dropped``."""
@@ -128,11 +126,11 @@ class LineIndex:
         )
         return joined.select(row.alias("row")).select("row.*")
 
-    def _updated(self, references: DataFrame, counts: DataFrame, changes: DataFrame) -> "LineIndex":
-        """Add changes to the counts, and to the filters the keys that have become, or ceased to be, repeated."""
+    def _updated(self, references: DataFrame, counts: DataFrame, uncounted: DataFrame) -> "LineIndex":
+        """Add references to the counts, and update the filters for keys that crossed the threshold."""
         ship_library(counts.sparkSession)
         least = self.rule.min_documents
-        summands = counts.withColumn("before", F.col("members")).union(changes.withColumn("before", F.lit(0)))
+        summands = counts.union(uncounted.selectExpr("key", "1L AS members", "doc_id AS keeper", "0L AS before"))
         totals, found = store_and_measure(
             summands.groupBy("key").agg(
                 F.sum("members").alias("members"),

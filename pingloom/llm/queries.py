@@ -108,3 +108,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+QUERIES = (
+    page_main_text,
+    contaminated_documents,
+    near_duplicate_components,
+    document_languages,
+    document_toxicity,
+    embedding_neighbours,
+    token_digests,
+    kept_line_digests,
+    document_licences,
+    url_verdicts,
+)
