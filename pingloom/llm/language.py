@@ -117,7 +117,7 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, switch_penalty: float = 12.0) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` where neither is null, sampling about ``texts_per_language`` rows of each.
+    """Learn from ``text`` and ``lang`` where neither is null, sampling about ``texts_per_language`` texts of each.
 
     ``switch_penalty`` is the log likelihood that a change of language between two words must gain.
     """
@@ -125,7 +125,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, switch_p
     named = labelled.select("lang", "text").where(F.col("lang") != UNDETERMINED)
     if named.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages")
-    sample = sample_per_class(named, "lang", texts_per_language, chosen_by="text").dropna()
+    sample = sample_per_class(named, "lang", texts_per_language, chosen_by="text").dropna().distinct()
     partial = sample.mapInArrow(_count_features, "lang string, feature bigint, uses double")
     totals = partial.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")).toArrow()
 
