@@ -62,7 +62,10 @@ def describe_links(results: DataFrame) -> DataFrame:
         F.max("ts").alias("last_seen"),
     ]
     uses = scratch.materialize(traversed_links(results))
-    links = exact_quantiles(uses, ["from_addr", "to_addr"], "delay", {"median_delay_ms": 0.5}, usage)
+    links = scratch.materialize(
+        exact_quantiles(uses, ["from_addr", "to_addr"], "delay", {"median_delay_ms": 0.5}, usage)
+    )
+    scratch.release(uses)
     return links.withColumn("median_delay_ms", F.round("median_delay_ms", 4))
 
 

@@ -83,8 +83,8 @@ def decode(text, sections=("question", "answer", "authority", "additional")):
     return header, entries, reader
 
 
-def buffers_of(data_dir):
-    for row in table_rows(data_dir, "probe_results"):
+def buffers_of(data_dir, table="probe_results"):
+    for row in table_rows(data_dir, table):
         if row["msm_type"] == "dns":
             for number, attempt in enumerate([row] if row["resultset"] is None else row["resultset"]):
                 texts = {"qbuf": attempt["qbuf"], "abuf": (attempt["dns_result"] or {}).get("abuf")} if attempt else {}
@@ -142,6 +142,29 @@ def test_sections(spark, data_dir):
     assert_same_rows([row[:9] for row in records], [row[:9] for row in expected if row[3] != "question"])
 
 
+def test_keys_and_signatures_of_signed_zones(spark, sample_dir):
+    expected = {}
+    for row, attempt, kind, decoded in buffers_of(sample_dir, "zone_lookups"):
+        for entry, _ in decoded[1] if decoded else []:
+            if entry["section"] != "question":
+                expected[row["result_id"], attempt, kind, entry["section"], entry["no"]] = bytes.fromhex(entry["hex"])
+    lookups = spark.read.parquet(f"{sample_dir}/zone_lookups.parquet")
+    records = messages.flatten_records(lookups).where("coalesce(option_no, 0) = 0").collect()
+    assert_same_rows([row[:5] for row in records], expected)
+
+    layouts = {
+        "DS": (">HBB", "key_tag", "algorithm", "digest_type"),
+        "DNSKEY": (">HBB", "key_flags", "key_protocol", "algorithm"),
+        "RRSIG": (">xxBBIIIH", "algorithm", "labels", "original_ttl", "expiration", "inception", "key_tag"),
+        "SRV": (">HHH", "priority", "weight", "port"),
+    }
+    for type_name, (layout, *names) in layouts.items():
+        of_type = [row for row in records if row["type_name"] == type_name]
+        whole = [row for row in of_type if row[names[0]] is not None]
+        assert len(whole) > 0.8 * len(of_type)
+        assert all(tuple(row[name] for name in names) == struct.unpack_from(layout, expected[row[:5]]) for row in whole)
+
+
 def test_answer_values(spark, data_dir):
     seen = defaultdict(list)
     for row, _, kind, decoded in buffers_of(data_dir):
