@@ -6,9 +6,9 @@ the unique runs are kept. Markup has a say too, because repeats alone would keep
 with every page and lose an article that was published twice:
 
 * What markup names as furniture goes, and so does what lies outside a page's article, if it marks one.
-* The main text is the headline and the first container after it that holds much of the unique text.
+* The main text runs from the headline through the first container that holds much of the unique text.
 * Inside that container, or between unique runs, only text that nearly every page holds goes.
-* A page with no unique text is a copy of others, and keeps its least repeated text.
+* A page with little unique text is a copy of others, and keeps its least repeated text.
 
 A large host is cut into shards of bounded size. A substring that the host repeats often enough is
 repeated in proportion in some shard, so the shards' suffix arrays nominate, and the nominees are then
@@ -51,7 +51,10 @@ _WINDOW = "host string, shards int, window bigint"
 
 @dataclass(frozen=True)
 class Thresholds:
-    """On how many of a host's pages a substring must be to be *repeated*, and to be part of the *template*."""
+    """On how many of a host's pages a substring must be to be *repeated*, and to be part of the *template*.
+
+    A repeat with the template's share of too few pages is *prevalent*: it is no sign of main text, but stays in it.
+    """
 
     repeated_pages: int = 2
     repeated_share: float = 0.1
@@ -75,6 +78,7 @@ def extract_main_text(
             F.count("*").alias("count"),
             shards.alias("shards"),
             _page_quota(thresholds.repeated_pages, thresholds.repeated_share).alias("repeated_from"),
+            _page_quota(thresholds.repeated_pages, thresholds.template_share).alias("prevalent_from"),
             _page_quota(thresholds.template_pages, thresholds.template_share).alias("template_from"),
         )
     )
@@ -163,9 +167,9 @@ def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     streams = _Streams(shard)
     starts, which = streams.find(repeats["window"])
     pages = repeats["pages"].to_numpy()[which]
-    repeated, template = (
+    repeated, prevalent, template = (
         streams.covered_blocks(starts[pages >= shard[quota].to_numpy()[:1]])
-        for quota in ("repeated_from", "template_from")
+        for quota in ("repeated_from", "prevalent_from", "template_from")
     )
     blocks = streams.lines.to_numpy(zero_copy_only=False)[1::2]
     layout, words = np.frombuffer(b"".join(shard["layout"].to_pylist()), _LAYOUT), streams.tokens.counts[1::2]
@@ -173,34 +177,40 @@ def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     texts, removed = [], []
     for page in map(slice, streams.first_block, streams.first_block[1:]):
         eligible = layout["zone"][page] == layout["zone"][page].max(initial=Zone.UNMARKED)
-        kept = _main_blocks(layout[page], words[page] * eligible, repeated[page], template[page])
+        kept = _main_blocks(layout[page], words[page] * eligible, repeated[page], prevalent[page], template[page])
         texts.append(" ".join(blocks[page][kept]))
         removed.append(np.count_nonzero(eligible & repeated[page] & ~kept))
     found = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return found.append_column("repeated_blocks", pa.array(removed, pa.int64()))
 
 
-def _main_blocks(layout: np.ndarray, words: np.ndarray, repeated: np.ndarray, template: np.ndarray) -> np.ndarray:
+def _main_blocks(
+    layout: np.ndarray, words: np.ndarray, repeated: np.ndarray, prevalent: np.ndarray, template: np.ndarray
+) -> np.ndarray:
     """Which blocks of a page are its main text. Those that markup rules out have no words."""
+
+    def unless_copied(blocks: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        return blocks if 2 * words @ (blocks & repeats) > words @ blocks else blocks & ~repeats
+
     eligible = words > 0
     if not eligible.any():
         return eligible
-    unique = next(blocks for blocks in (eligible & ~repeated, eligible & ~template, eligible) if blocks.any())
-    positions = np.flatnonzero(unique)
-    headline = positions[layout["is_headline"][positions] == 1][:1]
-    body = positions[positions >= headline.sum()]
+    own = eligible if prevalent[eligible].all() else eligible & ~prevalent
+    unique = np.flatnonzero(unless_copied(own, repeated))
+    headline = unique[layout["is_headline"][unique] == 1][:1]
+    body = unique[unique >= headline.max(initial=0)]
     weights = np.bincount(layout["container"][body], words[body])[layout["container"][body]]
     lead = layout[body[np.argmax(2 * weights >= weights.max())]]
 
-    scope = slice(lead["scope_start"], lead["scope_end"])
-    if lead["zone"] != Zone.ARTICLE and words[scope].sum() == words.sum():
-        scope = slice(positions[0], positions[-1] + 1)
+    start, end = headline.min(initial=lead["scope_start"]), lead["scope_end"]
+    is_bare = lead["zone"] == Zone.UNMARKED and end - lead["scope_start"] == len(layout)
+    if is_bare:
+        start, end = unique[0], unique[-1] + 1
     kept = np.zeros_like(eligible)
-    kept[scope], kept[headline] = eligible[scope], True
-    is_copy = template[kept].all() or (
-        lead["zone"] == Zone.ARTICLE and 2 * words[kept & template].sum() > words[kept].sum()
-    )
-    return kept if is_copy else kept & ~template
+    kept[start:end] = eligible[start:end]
+    if template[kept].all() or lead["zone"] == Zone.ARTICLE:
+        return unless_copied(kept, template)
+    return kept & ~template
 
 
 def _host_rows(shard: pa.Table, **columns: np.ndarray) -> pa.Table:

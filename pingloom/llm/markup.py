@@ -33,6 +33,8 @@ MAX_LINK_SHARE = 0.7
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to convert it.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _ENDED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
 
 
@@ -65,7 +67,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """A page's blocks in order. Broken markup is read as far as it makes sense."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     numbers = {container: number for number, container in enumerate(dict.fromkeys(reader.containers))}
     series = Counter((container.parent, container.kind) for container in numbers if container.zone != Zone.ARTICLE)

@@ -5,14 +5,26 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pingloom.llm.main_text import extract_main_text
+from pingloom.llm.markup import split_blocks
 from pingloom.llm.queries import page_main_text
 from pingloom.llm.words import suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import cluttered, prose
 from tests.made_up import table_rows
 
+SOUP = [
+    *(
+        f"<{slash}{tag}>" for slash in (
+            "", "/"
+        ) for tag in "p div b a h1 li td main article header nav script span".split()
+    ),
+    *("<span itemprop=articleBody>", "<b role=main>", "<i class=ad>", "<!--", "<![", "<", "</", "&#", "word", " "),
+]
+
 
 def extracted(spark, pages, **options):
     rows = spark.createDataFrame(
@@ -59,6 +71,13 @@ def test_unique_text_outside_the_main_container_is_left_out(spark):
     assert texts == [*(f"Story {seed} {prose(seed, 50)} The end of {seed}" for seed in range(3)), prose(9, 20)]
 
 
+def test_a_story_that_a_small_site_published_twice_stays_whole(spark):
+    story = [prose(seed, 20) for seed in range(5)]
+    stories = [story, [*story[:2], prose(9, 20), *story[3:]], [prose(10, 15)]]
+    pages = [f"<div class=a>{prose(1000, 200)}</div><div class=b><p>{'<p>'.join(own)}</div>" for own in stories]
+    assert extracted(spark, [("http://a.example/", page) for page in pages]) == list(map(" ".join, stories))
+
+
 def test_articles_lose_their_template_but_not_their_copies(spark):
     plea, story = prose(1000, 10), prose(1001, 40)
     site = [("http://a.example/", f"<article><p>{prose(seed, 30)}<p>{plea}</article>") for seed in range(6)]
@@ -81,6 +100,7 @@ def test_markup_and_odd_pages(spark):
         "<ul><li><a href=/>Home</a></ul>plain < text </x> <![odd]> too": "plain < text too",
         "<div>" * 5_000 + "deep": "deep",
         f"<p>{prose(1, 100_000)}": prose(1, 100_000),
+        f"&#{'9' * 5_000}; &#xD800;": "\ufffd \ufffd",
         "<nav>Only a menu</nav>": "",
         "": "",
         None: "",
@@ -90,6 +110,12 @@ def test_markup_and_odd_pages(spark):
     assert extracted(spark, []) == []
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
+def test_in_any_tag_soup_a_block_lies_in_its_own_scope(markup):
+    assert all(block.scope_start <= at < block.scope_end for at, block in enumerate(split_blocks(markup)))
+
+
 def test_repeated_rows_and_null_ids_each_give_a_row(spark, no_broadcast):
     pages = spark.createDataFrame([(None, None, "<p>same")] * 2, "page_id bigint, url string, html string")
     assert extract_main_text(pages).collect() == [(None, None, "same", 0)] * 2
