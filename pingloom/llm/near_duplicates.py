@@ -3,9 +3,10 @@
 1. Documents with the same set of shingles are represented by one of them.
 2. Every pair of a document's half keys is a table key, and documents with a key in common share a bucket.
 3. Overlapping buckets are gathered in a *pool*, so that a text is shuffled once or twice and not once per table.
-4. A pool is cut into blocks of bounded size. Each block links its candidates by their full sets.
-5. Where a pool has several blocks, the documents that are still apart from its main component are compared
-   with the other blocks. No candidate pair is left out, and a group of copies costs linear work.
+4. A pool is cut into blocks of bounded size, and each block links its candidates by their full sets. The
+   pool's most central document, its *anchor*, is in every block, so a group of near copies costs linear work.
+5. What is not linked with the anchor is compared with the other blocks, unless so many of its shingles
+   occur nowhere else in the pool that no link is possible. No candidate link is left out.
 
 Tasks return one link per document, never pairs.
 
@@ -17,7 +18,7 @@ take no part. Other columns play no part.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import join_groups, store, store_and_measure
@@ -39,27 +40,31 @@ def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, and the least id that links lead to as its ``component_id``."""
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     sketch = text_function(docs.sparkSession, Similarity.sketch, similarity, _SKETCH, _SLICE_BYTES)
     sketches = store(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
-
-    worded = sketches.where(F.col("n_shingles") > 0)
-    equal_sets = store(_shared(worded, "digest"))
-    copies = store(
-        join_groups(worded.select("doc_id", "digest"), equal_sets, "digest")
-        .where(F.col("doc_id") != F.col("leader"))
-        .selectExpr("doc_id AS src", "leader AS dst")
+    sets = store(
+        sketches.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("members"),
+            *(F.first(column).alias(column) for column in ("n_shingles", "halves")),
+        )
     )
-    originals = worded.join(copies.selectExpr("src AS doc_id"), "doc_id", "left_anti")
+    originals = sets.where(F.col("n_shingles") > 0).drop("digest", "members")
     pools = _pools(originals)
-    candidates = store(pools.join(worded.drop("digest"), "doc_id").join(texts, "doc_id"))
-    links = _verify(candidates, similarity, block_shingles)
-
-    components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
-    release(equal_sets, copies, pools, candidates)
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    return sizes.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    candidates = store(pools.join(originals, "doc_id").join(texts, "doc_id"))
+    components = connected_components(_verify(candidates, similarity, block_shingles))
+    classes = store(
+        sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "digest", "members", F.coalesce("component", "doc_id").alias("component")
+        )
+    )
+    release(sets, pools, candidates)
+    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    return (
+        join_groups(sketches.drop("halves"), classes, "digest")
+        .groupBy("doc_id")
+        .agg(F.max("n_shingles").alias("n_shingles"), F.min(component).alias("component_id"))
     )
 
 
@@ -79,7 +84,10 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _pools(sketches: DataFrame) -> DataFrame:
-    """Rows of ``pool`` and ``doc_id`` such that any two documents with a common table key have a common pool."""
+    """Rows of ``pool`` and ``doc_id`` such that any two documents with a common table key have a common pool.
+
+    ``company`` adds up the sizes of the document's buckets in the pool.
+    """
     # A table key can be shared only if both its halves are, which spares most documents all their keys.
     halves = sketches.select("doc_id", F.explode("halves").alias("half"))
     shared_halves = store(_shared(halves, "half").drop("leader"))
@@ -93,7 +101,9 @@ def _pools(sketches: DataFrame) -> DataFrame:
     pairs = firsts.withColumn("second", F.explode(F.slice("halves", 1, "at")))
     keys = pairs.select("doc_id", F.xxhash64("first", "second").alias("key"))
     buckets = store(_shared(keys, "key"))
-    members = store(join_groups(keys, buckets, "key").select("doc_id", "leader").distinct())
+    members = store(
+        join_groups(keys, buckets, "key").groupBy("doc_id", "leader").agg(F.sum("members").alias("company"))
+    )
 
     # A bucket goes to the pool named after the least document that its leader shares any bucket with.
     as_member = members.selectExpr("doc_id AS leader", "leader AS pool", "0 AS members")
@@ -104,59 +114,87 @@ def _pools(sketches: DataFrame) -> DataFrame:
         .agg(F.min("pool").alias("pool"), F.sum("members").alias("members"))
         .where(F.col("members") > 0)
     )
-    pools = store(join_groups(members, leaders, "leader").select("pool", "doc_id").distinct())
+    pools = store(
+        join_groups(members, leaders, "leader").groupBy("pool", "doc_id").agg(F.sum("company").alias("company"))
+    )
     release(shared_halves, collections, buckets, members, leaders)
     return pools
 
 
 def _verify(candidates: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Edges whose connected components are those of the true links within the pools."""
+    blocks = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_shingles).cast("int")
+    anchor = F.when(blocks > 1, F.max(F.struct("company", "doc_id"))["doc_id"]).otherwise(F.min("doc_id"))
+    sizes, found = store_and_measure(_per_pool(candidates, blocks=blocks, anchor=anchor), most=F.max("blocks"))
+    placed = join_groups(candidates, sizes, "pool").drop("members")
+
+    own_block, is_anchor = salt("doc_id", F.col("blocks")), F.col("doc_id") == F.col("anchor")
+    block = F.explode(F.when(is_anchor, _each_of("blocks")).otherwise(F.array(own_block)))
+    within = _link(
+        placed.withColumns({"block": block, "label": F.col("doc_id"), "probe": F.lit(True)}), similarity, "block"
+    )
+    if (found["most"] or 1) == 1:
+        return within.drop("pool")
+
+    divided = _with_shared_shingles(placed.where(F.col("blocks") > 1), similarity)
+    labelled = store(
+        divided.where(100 * F.col("shared") >= similarity.percent * F.col("n_shingles"))
+        .join(within.withColumnRenamed("src", "doc_id"), ["pool", "doc_id"], "left")
+        .withColumn("label", F.coalesce("dst", "doc_id"))
+    )
+    # Even with the pool's smallest set, the overlap cannot exceed the shingles that a document shares at all.
+    least_union = F.col("n_shingles") + F.col("smallest") - F.col("shared")
+    smallest = store(_per_pool(labelled, smallest=F.min("n_shingles")))
+    hopeful = store(
+        join_groups(labelled, smallest, "pool").where(
+            100 * F.col("shared") >= similarity.percent * least_union
+        ).drop("members")
+    )
+    apart = hopeful.where(F.col("label") != F.col("anchor"))
+    sides = store(_per_pool(apart, sides=blocks))
+    probes = join_groups(apart, sides, "pool").withColumns(
+        {"side": salt("doc_id", F.col("sides")), "block": F.explode(_each_of("blocks")), "probe": F.lit(True)}
+    )
+    targets = join_groups(hopeful, sides, "pool").withColumns(
+        {"side": F.explode(_each_of("sides")), "block": own_block, "probe": F.lit(False)}
+    )
+    across = _link(probes.unionByName(targets), similarity, "block", "side")
+    release(labelled, smallest, hopeful, sides)
+    return within.union(across).drop("pool")
+
+
+def _link(tiles: DataFrame, similarity: Similarity, *tile_keys: str) -> DataFrame:
+    """Edges from each ``label`` to that of its component in a tile, which is the anchor if it holds that."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("probe", "descending")]).combine_chunks()
         halves = tile["halves"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
-        before = tile["label"].to_numpy()
+        before, anchor = tile["label"].to_numpy(), tile["anchor"][0].as_py()
         after = similarity.link(tile["text"].chunk(0), halves, before, np.count_nonzero(tile["probe"].to_numpy()))
-        return pa.table({"src": before[before != after], "dst": after[before != after]})
+        after[np.isin(after, after[before == anchor])] = anchor
+        return pa.table({"pool": tile["pool"], "src": before, "dst": after}).filter(before != after)
 
-    def link(tiles: DataFrame, *tile: str) -> DataFrame:
-        rows = tiles.select("pool", *tile, "probe", F.col("label").cast("bigint"), "halves", "text")
-        return store(rows.groupBy("pool", *tile).applyInArrow(link_tile, "src bigint, dst bigint"))
+    rows = tiles.select("pool", *tile_keys, "anchor", "probe", "label", "halves", "text")
+    return store(rows.groupBy("pool", *tile_keys).applyInArrow(link_tile, "pool bigint, src bigint, dst bigint"))
 
-    def cut(rows: DataFrame, name: str) -> DataFrame:
-        blocks = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_shingles).cast("int")
-        return rows.groupBy("pool").agg(F.count("*").alias("members"), blocks.alias(name))
 
-    def each_of(count: str):
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _with_shared_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add how many of a document's shingles are ``shared`` with any other document of its pool."""
+    hashed = text_function(rows.sparkSession, Similarity.hashed_sets, similarity, "array<bigint>", _SLICE_BYTES)
+    holders = (
+        rows.select("pool", "doc_id", F.explode_outer(hashed("text")).alias("shingle"))
+        .groupBy("pool", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    )
+    unshared = holders.where(F.col("doc_id") == F.col("last")).groupBy("pool", "doc_id").count()
+    counted = rows.join(unshared, ["pool", "doc_id"], "left")
+    return counted.withColumn("shared", F.col("n_shingles") - F.zeroifnull("count")).drop("count")
 
-    sizes, found = store_and_measure(cut(candidates, "blocks"), most=F.max("blocks"))
-    placed = join_groups(candidates, sizes, "pool").drop("members").withColumn("block", salt("doc_id", F.col("blocks")))
-    # The document that a pool is named after is in all its blocks, and so ties a group of copies together.
-    anchors = placed.where((F.col("doc_id") == F.col("pool")) & (F.col("blocks") > 1))
-    if (found["most"] or 1) == 1:
-        return link(placed.withColumns({"label": F.col("doc_id"), "probe": F.lit(True)}), "block")
-    blocks = placed.union(anchors.withColumn("block", each_of("blocks")))
-    within = link(blocks.withColumns({"label": F.col("doc_id"), "probe": F.lit(True)}), "block")
 
-    components = connected_components(within)
-    labelled = store(
-        placed.where(F.col("blocks") > 1)
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("label", F.coalesce("component", "doc_id"))
-    )
-    census = labelled.groupBy("pool", "label").count()
-    mains = store(
-        census.groupBy("pool").agg(
-            F.sum("count").alias("members"), F.max(F.struct("count", "label"))["label"].alias("main")
-        )
-    )
-    apart = join_groups(labelled, mains, "pool").where(F.col("label") != F.col("main")).drop("members", "main")
-    sides = store(cut(apart, "sides"))
-    probes = join_groups(apart, sides, "pool").withColumns(
-        {"side": salt("doc_id", F.col("sides")), "block": each_of("blocks"), "probe": F.lit(True)}
-    )
-    targets = join_groups(labelled, sides, "pool").withColumns({"side": each_of("sides"), "probe": F.lit(False)})
-    across = link(probes.unionByName(targets), "block", "side")
-    release(within, labelled, mains, sides)
-    return components.toDF("src", "dst").union(across)
+def _per_pool(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    named = (value.alias(name) for name, value in aggregates.items())
+    return rows.groupBy("pool").agg(F.count("*").alias("members"), *named)
+
+
+def _each_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)

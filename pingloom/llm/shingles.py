@@ -44,19 +44,25 @@ class Similarity:
         agrees = (self.percent / 100) ** self.half_hashes
         return next(m for m in count(2) if (1 - agrees) ** (m - 1) * (1 + (m - 1) * agrees) <= self.miss_rate)
 
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """The size, a 128-bit digest and the half keys of each text's set."""
+    def hashed_sets(self, texts: pa.Array) -> pa.ListArray:
+        """The sorted, distinct 64-bit hashes of each text's shingles."""
         words = split_words(pc.ascii_lower(texts))
         tokens, starts, counts = self._padded(words, words.hashes())
         hashes, offsets = scramble(window_hashes(tokens, self.shingle_words)[starts]), offsets_of(counts)
-        sizes, digests = [], []
         for own in np.split(hashes, offsets[1:-1]):
             own.sort()
-            distinct = np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
-            sizes.append(len(distinct))
-            digests.append(xxh3_128_digest(distinct))
+        is_first = np.diff(hashes, prepend=hashes[:1]) != 0
+        is_first[offsets[:-1][counts > 0]] = True
+        return pa.ListArray.from_arrays(offsets_of(is_first)[offsets].astype(np.int32), hashes[is_first].view(np.int64))
+
+    def sketch(self, texts: pa.Array) -> pa.StructArray:
+        """The size, a 128-bit digest and the half keys of each text's set."""
+        sets = self.hashed_sets(texts)
+        hashes, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
+        sizes = np.diff(offsets).astype(np.int64)
+        digests = list(map(xxh3_128_digest, np.split(hashes, offsets[1:-1])))
 
-        halves, filled = self.halves, np.flatnonzero(counts)
+        halves, filled = self.halves, np.flatnonzero(sizes)
         multipliers = scramble(np.arange(1, halves * self.half_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         short_hashes = hashes.astype(np.uint32) | 1
         keys = np.tile(np.arange(halves, dtype=np.uint64) << np.uint64(32), (len(texts), 1))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pingloom.llm import frames
+from pingloom.llm import frames, near_duplicates
 from pingloom.llm.definitions import NEAR_DUPLICATE_COMPONENTS_SQL
 from pingloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pingloom.llm.queries import near_duplicate_components
@@ -69,6 +69,17 @@ def test_no_link_is_lost_when_hot_groups_are_cut_into_blocks(spark, texts, no_br
     assert_same_rows(groups.collect(), brute_force(texts, 80))
 
 
+def test_large_families_need_no_comparisons_across_blocks(spark, monkeypatch):
+    tile_rows, link = [], near_duplicates._link
+    monkeypatch.setattr(near_duplicates, "_link", lambda *given: tile_rows.append(given[0].count()) or link(*given))
+    chance, original = random.Random(1), prose(1, 300)
+    near_copies = [edited(original, 15, chance), *(edited(original, 1, chance) for _ in range(300))]
+    on_one_template = [f"{prose(2, 150)} {prose(1000 + seed, 30)}" for seed in range(300)]
+    groups = near_duplicate_groups(documents(spark, near_copies + on_one_template), block_shingles=5_000)
+    assert groups.where("doc_id = component_id").count() == 2 + 300
+    assert tile_rows[0] < 1_000 and tile_rows[1] == 0
+
+
 def test_half_keys_agree_as_often_as_their_number_assumes():
     similarity = Similarity(percent=80)
     longer, shorter = (pa.array([prose(seed, words) for seed in range(300)]) for words in (104, 84))
