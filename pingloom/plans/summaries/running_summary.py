@@ -43,11 +43,8 @@ def unseen_files(lines: DataFrame, saved: DataFrame) -> DataFrame:
     known = saved.where(F.col("facet") == ADDED_FILE).select(
         F.get(F.split("facet_value", " ", 2), 1).alias("source"), F.col("facet_value").alias("known_as")
     )
-    compared, found = scratch.materialize_and_measure(
-        arriving.join(known, "source", "left"), changed=F.min(
-            F.when(F.col("known_as") != F.col("entry"), F.col("source"))
-        )
-    )
+    changed = F.min(F.when(F.col("known_as") != F.col("entry"), F.col("source")))
+    compared, found = scratch.materialize_and_measure(arriving.join(known, "source", "left"), changed=changed)
     if found["changed"]:
         raise ValueError(f"{found['changed']} has changed since it was added; deliver new results under a new path")
     return compared.where(F.col("known_as").isNull())

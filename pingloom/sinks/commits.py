@@ -136,10 +136,9 @@ class IndexedTable(AppendTable):
             note = files.read_note(self.spark, self._base_note(first))
         base = json.loads(note) if note else {"pieces": {}, "tiers": {}}
         pieces, depth = base["pieces"], len(self.partition_by)
+        any_partition = "/".join(f"{key}=*" for key in self.partition_by)
         for number in range(first, before):
-            for folder in files.glob(
-                self.spark, self._folder(number, "/".join(f"{key}=*" for key in self.partition_by))
-            ):
+            for folder in files.glob(self.spark, self._folder(number, any_partition)):
                 partition = "/".join(folder.rsplit("/", depth)[1:])
                 piece = [number, base["tiers"].pop(partition, 0)]
                 pieces[partition] = [*self._outliving(pieces.get(partition, [])), piece]

@@ -32,6 +32,8 @@ def test_options_have_their_parameters_types():
     ).today == date(2016, 3, 4)
     assert parse("loss_study --reports r --units u --output o --peak-hours 18 19".split()).peak_hours == [18, 19]
     assert parse("ping_export --downloads d --catalog c --output o --probe-id 7".split()).probe_id == 7
+    by_id = parse("slice_plan --ids 1 2 --start 0 --catalog c --output o --folder f".split())
+    assert (by_id.ids, by_id.requests) == ([1, 2], None)
     assert parse("query first_results_per_measurement --data-dir d --limit 2".split()).limit == 2
 
 
