@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import store, store_and_measure
+from pingloom.operators.joins import lookup
 
 MIN_ITEM_TOKENS = 5
-# An index larger than this is joined by a shuffle and not by a broadcast.
-MAX_BROADCAST_BYTES = 128 << 20
+# The 8-byte hashes of up to this many item windows are broadcast, so that only matching windows are shuffled.
+MAX_BROADCAST_WINDOWS = 16_000_000
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 NUMBER_WORDS = (
@@ -68,15 +69,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     alignments, and whether the item is ``reparameterised``: some slot has another value.
     """
     index, found = store_and_measure(
-        _item_windows(benchmark, rule.window),
-        widths=F.collect_set("width"),
-        size=F.sum(F.octet_length(F.concat_ws(" ", "item_values", "template")) + 40 * F.col("width")),
+        _item_windows(benchmark, rule.window), widths=F.collect_set("width"), windows=F.count("*")
     )
-    index = F.broadcast(index) if (found["size"] or 0) <= MAX_BROADCAST_BYTES else index
-    windows = _windows(canonicalise(docs.select("doc_id", "text")), F.lit(sorted(found["widths"]) or [rule.window]))
-    hits = windows.select(
+    widths = F.lit(sorted(found["widths"]) or [rule.window])
+    windows = _windows(canonicalise(docs.select("doc_id", "text")), widths).select(
         "doc_id", "key", "position", F.slice("tokens", F.col("position") + 1, "width").alias("found")
-    ).join(index, "key")
+    )
+    if found["windows"] <= MAX_BROADCAST_WINDOWS:
+        windows = store(windows.join(F.broadcast(index.select("key")), "key", "left_semi"))
+    hits = lookup(windows, index, ["key"], spread_by="doc_id", how="inner")
 
     found_values = F.transform("found", _value)
     fillings = F.transform(

@@ -28,9 +28,9 @@ def test_slots_get_typed_placeholders(spark):
     assert " ".join(row.template) == "how far <name> ran <number> <unit> or <number> <unit> in <name>"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.MAX_BROADCAST_BYTES])
-def test_copies_and_consistent_variants_are_found(spark, monkeypatch, no_broadcast, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_windows", [0, decontamination.MAX_BROADCAST_WINDOWS])
+def test_copies_and_consistent_variants_are_found(spark, monkeypatch, no_broadcast, broadcast_windows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
     rows = [
         (1, f"{prose(1, 50_000)} {ORIGINAL}"),
         (2, QUESTION.format("Mary Ann", "Zoë", "twelve", "km", "Mary Ann", "Zoë")),
