@@ -2,7 +2,8 @@
 
 A word's script rules out the languages that do not write it. The others score the word by naive Bayes
 over its character n-grams. Viterbi decoding then finds the best language for every word when each
-switch costs a penalty, which gives spans; the language with the most letters is the text's.
+switch costs a penalty, which gives spans. The language with the most letters is the text's, except
+that in a text that opens and closes in one language the others are quotations and count for less.
 
 A null text, or one without letters, is ``und`` with score 0 and no spans, as is every text if the model
 has learned nothing. A text in a script that no language writes gets the first language with score 0.
@@ -47,6 +48,7 @@ SCRIPTS = {
 }
 # A language writes a script if at least this share of its letters is in it.
 MIN_SCRIPT_SHARE = 0.01
+QUOTATION_WEIGHT = 0.25
 LONGEST_GRAM = 4
 # N-grams are hashed into this many buckets, so a model takes half a megabyte per language.
 BUCKET_BITS = 17
@@ -81,11 +83,12 @@ class LanguageModel:
             np.add.at(totals, (span_owners, span_labels), np.add.reduceat(values[words.codes], starts, dtype=float))
             return totals
 
-        known, all_letters = total_by_label(known_letters), total_by_label(letters).sum(axis=1)
+        weights = self._language_weights(labels, words)
+        known, all_letters = total_by_label(known_letters) * weights, (total_by_label(letters) * weights).sum(axis=1)
         winners = (np.arange(len(texts)), known.argmax(axis=1))
         evidence = np.column_stack([total_by_label(column)[winners] for column in scores.T])
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        score = known[winners] / np.maximum(all_letters, 1) * odds[winners] / odds.sum(axis=1)
+        score = known[winners] / np.maximum(all_letters, QUOTATION_WEIGHT) * odds[winners] / odds.sum(axis=1)
 
         names = pa.array([*self.languages, UNDETERMINED])
         spans = pa.StructArray.from_arrays(
@@ -102,6 +105,15 @@ class LanguageModel:
             ["lang_pred", "score", "spans"],
         )
 
+    def _language_weights(self, labels: np.ndarray, words: Words) -> np.ndarray:
+        """What a letter of each language counts for in each text."""
+        worded = np.flatnonzero(words.counts)
+        opening, closing = labels[words.offsets[worded]], labels[words.offsets[worded + 1] - 1]
+        framed, weights = worded[opening == closing], np.ones((len(words.counts), len(self.languages)))
+        weights[framed] = QUOTATION_WEIGHT
+        weights[framed, opening[opening == closing]] = 1
+        return weights
+
     def _score_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's score per language, its letters, and its letters if some language writes them."""
         characters, scripts, offsets = _spell(vocabulary)
@@ -144,7 +156,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, switch_p
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``spans`` for each ``text``.
 
-    The score is the share of the letters that lie in spans of the predicted language, times the
+    The score is the weighted share of the letters that lie in spans of the predicted language, times the
     probability that those spans are that language. A span counts words between ASCII white space, from 0.
     """
     found = _identified(docs, model)

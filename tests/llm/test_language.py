@@ -43,11 +43,17 @@ def test_spans_follow_switches_of_language_and_script(spark, model):
     ]
     mixed, borrowed, scripts = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
     assert (mixed.lang_pred, mixed.spans) == ("en", [("en", 0, 18), ("de", 18, 17), ("en", 35, 18)])
-    assert 0.6 < mixed.score < 0.7
+    english, german = (len(text.replace(" ", "")) for text in (ENGLISH, GERMAN))
+    assert mixed.score == pytest.approx(2 * english / (2 * english + german / 4))
     assert borrowed.spans == [("en", 0, 9)]
     assert scripts.spans == [("en", 0, 1), ("ru", 1, 1), ("en", 2, 2)]
 
 
+def test_a_long_quotation_does_not_outvote_the_text_around_it(spark, model):
+    texts = [f"{ENGLISH} {GERMAN} {GERMAN} {GERMAN} {ENGLISH}", f"{ENGLISH} {ENGLISH} {GERMAN} {GERMAN} {GERMAN}"]
+    assert [row.lang_pred for row in identify_languages(documents(spark, texts), model).collect()] == ["en", "de"]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, " 12 + 3 ½ 🙂"), (4, "日本語"), (5, f"{GERMAN} " * 2_000), (None, RUSSIAN), (2, "")]
     found = identify_languages(cluttered(with_ids(spark, rows)), model).collect()
