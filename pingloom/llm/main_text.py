@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pingloom.llm.frames import store
 from pingloom.llm.markup import Block, Zone, split_blocks
 from pingloom.llm.urls import url_host
-from pingloom.llm.words import distinct_pairs, offsets_of, split_words, suffix_array, window_hashes
+from pingloom.llm.words import distinct_pairs, offsets_of, scramble, split_words, suffix_array, window_hashes
 from pingloom.llm.workers import ship_library
 from pingloom.operators.joins import lookup, salt
 
@@ -46,7 +46,7 @@ SHARD_BYTES = 4 << 20
 # The fields of a block after its tags and text.
 _LAYOUT = np.dtype([(name, np.int32) for name in Block._fields[2:]])
 _SHARD = ["host", "shard"]
-_WINDOW = "host string, shards int, window bigint"
+_WINDOW = "host string, shards int, window array<string>"
 
 
 @dataclass(frozen=True)
@@ -126,15 +126,26 @@ class _Streams:
         self.first_block = offsets_of(pc.binary_length(shard["layout"]).to_numpy() // _LAYOUT.itemsize)
         self.tokens = split_words(self.lines)
         self.page_of = np.repeat(np.arange(len(shard)), np.diff(self.tokens.offsets[2 * self.first_block]))
-        self.windows = window_hashes(self.tokens.hashes(), MIN_REPEAT_TOKENS).view(np.int64)
+        last_pages = self.page_of[MIN_REPEAT_TOKENS - 1 :]
         self.is_start = np.zeros(len(self.page_of), bool)
-        self.is_start[: len(self.windows)] = self.page_of[: len(self.windows)] == self.page_of[MIN_REPEAT_TOKENS - 1 :]
+        self.is_start[: len(last_pages)] = self.page_of[: len(last_pages)] == last_pages
+
+    def windows_at(self, starts: np.ndarray) -> pa.ListArray:
+        """The tokens of the windows that start here."""
+        tokens = self.tokens.vocabulary.take(self.tokens.codes[starts[:, None] + np.arange(MIN_REPEAT_TOKENS)].ravel())
+        return pa.FixedSizeListArray.from_arrays(tokens, MIN_REPEAT_TOKENS).cast(pa.list_(pa.string()))
 
     def find(self, windows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """Where any of these windows starts, and which one."""
-        which = pd.Index(windows.to_numpy()).get_indexer(self.windows)
+        """Where any of these distinct windows starts, and which one."""
+
+        def hashes(codes: np.ndarray) -> np.ndarray:
+            return window_hashes(scramble(codes.astype(np.uint64) + 1), MIN_REPEAT_TOKENS)
+
+        codes = pc.fill_null(pc.index_in(pc.list_flatten(windows), self.tokens.vocabulary), -1).to_numpy()
+        possible = np.flatnonzero((codes.reshape(-1, MIN_REPEAT_TOKENS) >= 0).all(axis=1))
+        which = pd.Index(hashes(codes)[possible * MIN_REPEAT_TOKENS]).get_indexer(hashes(self.tokens.codes))
         starts = np.flatnonzero((which >= 0) & self.is_start[: len(which)])
-        return starts, which[starts]
+        return starts, possible[which[starts]]
 
     def covered_blocks(self, starts: np.ndarray) -> np.ndarray:
         """Whether the windows that start here cover each block."""
@@ -150,9 +161,10 @@ def _nominate(shard: pa.Table) -> pa.Table:
     streams = _Streams(shard)
     order, ranks = suffix_array(streams.tokens.codes, MIN_REPEAT_TOKENS)
     order = order[streams.is_start[order]]
-    intervals, _ = distinct_pairs(ranks[order], streams.page_of[order])
+    ranks = ranks[order]
+    intervals, _ = distinct_pairs(ranks, streams.page_of[order])
     frequent = np.flatnonzero(np.bincount(intervals) * shard["shards"][0].as_py() >= shard["repeated_from"][0].as_py())
-    return _host_rows(shard, window=streams.windows[order[np.searchsorted(ranks[order], frequent)]])
+    return _host_rows(shard, window=streams.windows_at(order[np.searchsorted(ranks, frequent)]))
 
 
 def _count(shard: pa.Table, nominees: pa.Table) -> pa.Table:
@@ -160,7 +172,7 @@ def _count(shard: pa.Table, nominees: pa.Table) -> pa.Table:
     streams = _Streams(shard if len(nominees) else shard[:0])
     starts, which = streams.find(nominees["window"])
     found, pages = np.unique(distinct_pairs(which, streams.page_of[starts])[0], return_counts=True)
-    return _host_rows(shard, window=nominees["window"].to_numpy()[found], pages=pages)
+    return _host_rows(shard, window=nominees["window"].take(found), pages=pages)
 
 
 def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -193,7 +205,8 @@ def _main_blocks(
         return blocks if 2 * words @ (blocks & repeats) > words @ blocks else blocks & ~repeats
 
     eligible = words > 0
-    if not eligible.any():
+    containers = layout["container"][eligible]
+    if not repeated[eligible].any() and (containers == containers[:1]).all():
         return eligible
     own = eligible if prevalent[eligible].all() else eligible & ~prevalent
     unique = np.flatnonzero(unless_copied(own, repeated))
@@ -213,6 +226,6 @@ def _main_blocks(
     return kept & ~template
 
 
-def _host_rows(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
+def _host_rows(shard: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
     first_row = np.zeros(len(columns["window"]), np.int64)
     return pa.table({name: shard[name].take(first_row) for name in ("host", "shards")} | columns)

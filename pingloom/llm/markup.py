@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from itertools import chain, takewhile
 from typing import NamedTuple
 
@@ -15,8 +16,8 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script select style svg "
-    "template textarea title video".split()
+    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template "
+    "video".split()
 )
 # Roles, and words in classes and ids, by which sites name their furniture.
 FURNITURE_NAMES = frozenset(
@@ -31,10 +32,23 @@ QUALIFIERS = frozenset("category has is no tag with".split())
 CONTAINER_TAGS = frozenset("article body div main section td".split())
 MAX_LINK_SHARE = 0.7
 
+# Comments, elements whose content is no markup, declarations, and tags. What is never closed runs to the end.
+_MARKUP = re.compile(
+    r"""<(?: !-- .*? (?: --> | \Z )
+           | (script|style|textarea|title) (?=[\s/>]) .*? (?: </\1 (?=[\s/>]) [^>]*+ >? | \Z )
+           | (/?) ([a-z] [^\s/>]*+) ((?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )? )*+) >?
+           | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Numbers in ids and data attributes tell the members of a series apart.
+_NUMBERS = re.compile(r"""\b(?:id|data-[\w-]{1,40})=["']?[A-Za-z_-]{0,40}[0-9][\w-]*+["']?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+_TELLING_ATTRIBUTES = ("class", "hidden", "id", "role", "style")
+_PAGE = ""
 _ENDED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
 
 
@@ -67,8 +81,17 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """A page's blocks in order. Broken markup is read as far as it makes sense."""
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    reader.close()
+    parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    reader.add_text(parts[0])
+    for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        if closes:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), attributes)
+        if text:
+            reader.add_text(text)
+    reader.close(_PAGE)
+
     numbers = {container: number for number, container in enumerate(dict.fromkeys(reader.containers))}
     series = Counter((container.parent, container.kind) for container in numbers if container.zone != Zone.ARTICLE)
     scopes = (each.parent if series[each.parent, each.kind] > 1 else each for each in reader.containers)
@@ -87,61 +110,52 @@ class _Container:
     end: int = 0
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[tuple[str, str, Zone, bool]] = []
         self.containers: list[_Container] = []
-        self._open = [("", Zone.UNMARKED, _Container((), Zone.UNMARKED, None, 0))]
-        self._depth = {"": 1}
+        self._open = [(_PAGE, Zone.UNMARKED, _Container((), Zone.UNMARKED, None, 0))]
+        self._depth = {_PAGE: 1}
         self._tags: list[str] = []
         self._pieces: list[str] = []
         self._linked = 0
         self._zone = Zone.UNMARKED
 
-    def handle_starttag(self, tag, attrs):
-        if tag not in INLINE_TAGS:
+    def open(self, tag: str, attributes: str) -> None:
+        is_block = tag not in INLINE_TAGS
+        if is_block:
             self._end_block()
             self._tags.append(f"<{tag}>")
-        if tag in VOID_TAGS:
+        if tag in VOID_TAGS or (is_block and attributes.endswith("/")):
             return
         innermost = self._open[-1][0]
-        if (innermost == "p" and tag not in INLINE_TAGS) or (innermost == tag and tag in _ENDED_BY_A_SIBLING):
+        if (innermost == "p" and is_block) or (innermost == tag and tag in _ENDED_BY_A_SIBLING):
             self._close_up_to(innermost)
-        attributes, container = dict(attrs), self._open[-1][2]
-        zone = self._zone_of(tag, attributes)
+        zone, container = self._zone_of(tag, attributes), self._open[-1][2]
         if container.zone != Zone.ARTICLE and (tag in CONTAINER_TAGS or zone == Zone.ARTICLE):
-            container = _Container(
-                (tag, attributes.get("class"), attributes.get("id")), zone, container, len(self.blocks)
-            )
+            kind = (tag, "" if tag == "section" else _NUMBERS.sub("", attributes))
+            container = _Container(kind, zone, container, len(self.blocks))
         self._open.append((tag, zone, container))
         self._depth[tag] = self._depth.get(tag, 0) + 1
 
-    def handle_endtag(self, tag):
+    def close(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
             self._tags.append(f"</{tag}>")
         if self._depth.get(tag):
             self._close_up_to(tag)
 
-    def handle_data(self, data):
-        tag, zone, _ = self._open[-1]
-        if zone == Zone.FURNITURE and (tag in ("script", "style") or (self._pieces and self._zone != zone)):
-            return
-        if self._zone == Zone.FURNITURE != zone:
-            self._end_block()
+    def add_text(self, text: str) -> None:
+        zone = self._open[-1][1]
+        if zone != self._zone and self._pieces:
+            if zone == Zone.FURNITURE:
+                return
+            if self._zone == Zone.FURNITURE:
+                self._end_block()
         self._zone = zone
-        self._pieces.append(data)
+        self._pieces.append(unescape(text))
         if self._depth.get("a"):
-            self._linked += len(data.strip())
-
-    def parse_marked_section(self, i, report=1):
-        return self.parse_bogus_comment(i, report)
-
-    def close(self):
-        super().close()
-        self._end_block()
-        self._close_up_to("")
+            self._linked += len(text.strip())
 
     def _end_block(self) -> None:
         if not self._pieces:
@@ -161,23 +175,31 @@ class _BlockReader(HTMLParser):
             container.end = len(self.blocks)
             self._depth[closed] -= 1
 
-    def _zone_of(self, tag: str, attributes: dict[str, str | None]) -> Zone:
-        parent, around, _ = self._open[-1]
-        if tag == "main" or attributes.get("role") == "main":
-            return max(around, Zone.MAIN)
+    def _zone_of(self, tag: str, attributes: str) -> Zone:
+        (parent, around, _), declared = self._open[-1], _declared_zone(tag, attributes)
         if tag == "h1" and parent in ("header", "div") and self._open[-2][1] == Zone.ARTICLE:
             return Zone.ARTICLE
-        if around == Zone.FURNITURE or tag in FURNITURE_TAGS:
-            return Zone.FURNITURE
-        if attributes and tag not in ("html", "body") and _names_furniture(attributes):
-            return Zone.FURNITURE
-        return Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else around
+        if declared == Zone.MAIN:
+            return max(around, declared)
+        return around if declared is None or around == Zone.FURNITURE else declared
+
+
+@lru_cache(maxsize=256)
+def _declared_zone(tag: str, attribute_text: str) -> Zone | None:
+    """What a start tag says that its element is, if anything."""
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    if tag == "main" or attributes.get("role") == "main":
+        return Zone.MAIN
+    is_named = tag not in ("html", "body") and not attributes.keys().isdisjoint(_TELLING_ATTRIBUTES)
+    if tag in FURNITURE_TAGS or (is_named and _names_furniture(attributes)):
+        return Zone.FURNITURE
+    return Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else None
 
 
-def _names_furniture(attributes: dict[str, str | None]) -> bool:
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
+def _names_furniture(attributes: dict[str, str]) -> bool:
+    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
         return True
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     parts = (
         takewhile(lambda part: part not in QUALIFIERS, map(str.lower, _NAME_PARTS.findall(name))) for name in names
     )

@@ -61,7 +61,7 @@ def test_unique_text_outside_the_main_container_is_left_out(spark):
     def page(seed):
         return f"""<form class="page-with-sidebar"><div role=main><div class=a>{prose(1000, 200)}</div>
             <div class=b>{prose(100 + seed, 40)}</div><h1>Story {seed}</h1>
-            <div class=c><section><p>{prose(seed, 50)}</section><section><p>The end of {seed}</section></div>
+            <div class=c><section><p>{prose(seed, 50)}</section><section id=end><p>The end of {seed}</section></div>
             <div class=d>{"".join(f"<div><p>{prose(200 + seed + more, 30)}</div>" for more in (10, 20, 30))}</div>"""
 
     teasers = f"<article>Elsewhere</article><article>{prose(9, 20)}</article><article>Read on</article>"
