@@ -13,10 +13,9 @@ Every row is scored by itself and whole, so repeated rows and null ids pass thro
 words the first is reported. Input columns named like an output column are replaced.
 """
 
-import heapq
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import sample_per_class, store
+from pingloom.llm.insults import find_insults
 from pingloom.llm.string_kernel import KernelMachine, Landmarks
 from pingloom.llm.words import Words, distinct_pairs, offsets_of, run_indices, split_words
 from pingloom.llm.workers import SLICE_BYTES, ship_library, slices, text_function
@@ -32,20 +32,12 @@ from pingloom.scratch import release
 
 # A longer word is judged in pieces of this length that overlap by half.
 PIECE_LETTERS = 24
-SHORTEST_STEM = 3
-# A stem is suspect if toxic texts use it this many times as often as clean ones.
-MIN_STEM_LIFT = 30
-# How many toxic texts a stem must explain. Each stem that explains a text halves its weight for the next.
-MIN_STEM_EVIDENCE = 1.5
-MAX_STEMS = 20_000
 
 _SPACED_LETTERS = 4
 _MINING_PASSES = 2
 _NEGATIVES_PER_PASS = 2_000
 _POSITIVE_COST, _NEGATIVE_COST = 20.0, 2.0
 _POOLED_WORDS = 3
-# With fewer words than this that no clean text has, a text is not taken for a copy of others.
-_TELLING_WORDS = 8
 _SCORED = "struct<score: double, worst_word: string>"
 
 
@@ -64,12 +56,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, texts_per_label: int = 8_000, max_words: int = 400_000, landmarks: int = 640
+    docs: DataFrame, labels: DataFrame, texts_per_label: int = 8_000, landmarks: int = 640
 ) -> ToxicityModel | None:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``; None if no word explains the labels.
 
-    About ``texts_per_label`` texts of each label are sampled. Spark counts their words and stems, and the
-    machine is fitted on the ``max_words`` most used words, with ``landmarks`` Nyström landmarks.
+    About ``texts_per_label`` texts of each label are sampled. Spark finds their insults and the few
+    thousand clean words that are hardest to tell from those; the machine is fitted on these with
+    ``landmarks`` Nyström landmarks.
     """
     ship_library(docs.sparkSession)
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
@@ -84,15 +77,10 @@ def fit_toxicity(
         uses.groupBy("word").agg(clean_texts.alias("clean"), F.collect_list("toxic_text").alias("toxic"))
     )
 
-    clean_weight = MIN_STEM_LIFT * texts.get(True, 0) / texts.get(False, 1)
-    stems = _suspect_stems(vocabulary, clean_weight)
-    words = vocabulary.orderBy((F.col("clean") + 2 * F.size("toxic")).desc(), "word").limit(max_words).toArrow()
-    words = words.sort_by("word").combine_chunks()
-    is_insult = _explain_toxic_texts(words, stems, clean_weight)
-    clean = words.filter(~is_insult & (words["clean"].to_numpy() > 0)).sort_by([("clean", "descending")])
+    insults = find_insults(vocabulary, texts.get(True, 0), texts.get(False, 0))
     model = None
-    if is_insult.any() and len(clean):
-        machine = _train(words["word"].chunk(0).filter(is_insult), clean["word"].combine_chunks(), landmarks)
+    if insults:
+        machine = _train(insults, vocabulary.where(F.col("clean") > 0), landmarks)
         margins_of = text_function(docs.sparkSession, _greatest_margins, machine, "array<double>")
         margins, toxic = zip(*sorted(sample.select(margins_of("text"), "toxic").collect()))
         model = ToxicityModel(machine, _fit_pooling(np.array(margins), np.array(toxic)))
@@ -105,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     if model is None:
         scored = F.struct(F.lit(0.0), F.lit(None)).cast(_SCORED)
     else:
-        scored = text_function(docs.sparkSession, ToxicityModel.score, model, _SCORED, 2 * SLICE_BYTES)("text")
+        scored = text_function(docs.sparkSession, ToxicityModel.score, model, _SCORED)("text")
     return docs.withColumns({name: scored[name] for name in ("score", "worst_word")})
 
 
@@ -186,73 +174,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(texts)
 
 
-def _suspect_stems(vocabulary: DataFrame, clean_weight: float) -> list[str]:
-    """Beginnings of words that mark toxic texts; a stem that ends in a space is a whole word."""
-    closed = F.concat("word", F.lit(" "))
-    lengths = F.sequence(F.least(F.lit(SHORTEST_STEM), F.length(closed)), F.length(closed))
-    stems = vocabulary.withColumn("length", F.explode(lengths)).groupBy(F.left(closed, "length").alias("stem"))
-    counted = stems.agg(F.sum("clean").alias("clean"), F.sum(F.size("toxic")).alias("toxic"))
-    suspects = counted.where(F.col("toxic") - clean_weight * F.col("clean") >= MIN_STEM_EVIDENCE)
-    return [row.stem for row in suspects.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()]
-
-
-def _explain_toxic_texts(words: pa.Table, stems: list[str], clean_weight: float) -> np.ndarray:
-    """Which of the sorted words are insults: those of the stems that a greedy cover of the toxic texts takes.
-
-    The cover also takes a stem that is in more toxic texts than chance would give any word.
-    """
-    if not stems:
-        return np.zeros(len(words), bool)
-    spellings, clean = words["word"].to_numpy(), words["clean"].to_numpy()
-    offsets = offsets_of(pc.list_value_length(words["toxic"]).to_numpy())
-    texts, holders = np.unique(words["toxic"].chunk(0).flatten().to_numpy(), return_inverse=True)
-    shares = 1 / _copies(np.diff(offsets), clean, holders, len(texts))
-    weights, unexplained, is_insult = shares.copy(), np.ones(len(holders), bool), np.zeros(len(words), bool)
-    common_words = np.count_nonzero(np.diff(offsets) + clean > 2)
-    beyond_chance = np.log(common_words + 2) / np.log(1.01 + clean.sum() / len(holders))
-
-    spans = {(bisect_left(spellings, stem.strip()), bisect_left(spellings, stem + "\U0010ffff")) for stem in stems}
-    queue = sorted((-np.inf, offsets[first] - offsets[end], first, end) for first, end in spans)
-    while queue:
-        promised, rank, first, end = heapq.heappop(queue)
-        uses = slice(offsets[first], offsets[end])
-        covered, counts = np.unique(holders[uses][unexplained[uses]], return_counts=True)
-        purity = 1 - clean_weight * clean[first:end].sum() / max(offsets[end] - offsets[first], 1)
-        evidence = purity * max(
-            weights[covered] @ (2 - 2 * 0.5**counts), shares[covered].sum() * MIN_STEM_EVIDENCE / beyond_chance
-        )
-        if evidence < MIN_STEM_EVIDENCE:
-            continue
-        if evidence < -promised:
-            heapq.heappush(queue, (-evidence, rank, first, end))
-            continue
-        weights[covered] *= 0.5**counts
-        unexplained[uses] = False
-        is_insult[first:end] = np.diff(offsets[first : end + 1]) > clean_weight * clean[first:end]
-    return is_insult
-
-
-def _copies(toxic: np.ndarray, clean: np.ndarray, holders: np.ndarray, texts: int) -> np.ndarray:
-    """About how many near copies each toxic text has: in how many toxic texts its median exclusive word is."""
-    exclusive = np.repeat(clean == 0, toxic)
-    owners, spread = holders[exclusive], np.repeat(toxic, toxic)[exclusive]
-    counts = np.bincount(owners, minlength=texts)
-    copies, telling = np.ones(texts), counts >= _TELLING_WORDS
-    copies[telling] = spread[np.lexsort([spread, owners])][(offsets_of(counts)[:-1] + counts // 2)[telling]]
-    return copies
-
-
-def _train(insults: pa.Array, clean_words: pa.Array, landmarks: int) -> KernelMachine:
+def _train(insults: list[str], clean_words: DataFrame, landmarks: int) -> KernelMachine:
     """Fit on the commonest clean words, and again with those added that come closest to the boundary."""
-    chosen = np.arange(min(_NEGATIVES_PER_PASS, len(clean_words)))
-    insult_landmarks = insults.take(np.unique(np.linspace(0, len(insults) - 1, max(landmarks // 2, 1)).astype(int)))
-    for remaining in range(_MINING_PASSES, -1, -1):
-        negatives = clean_words.take(chosen)
+    insult_landmarks = insults[:: ceil(2 * len(insults) / landmarks)]
+    negatives, difficulty, positives = [], F.col("clean"), set(insults)
+    for _ in range(1 + _MINING_PASSES):
+        ranked = clean_words.select("word", difficulty.alias("difficulty")).orderBy(F.desc("difficulty"), "word")
+        hardest = [row.word for row in ranked.limit(_NEGATIVES_PER_PASS).collect() if row.word not in positives]
+        negatives = list(dict.fromkeys(hardest + negatives))
         is_positive = np.arange(len(insults) + len(negatives)) < len(insults)
-        machine = Landmarks(pa.concat_arrays([insult_landmarks, negatives])[:landmarks]).fit(
-            pa.concat_arrays([insults, negatives]), is_positive, np.where(is_positive, _POSITIVE_COST, _NEGATIVE_COST)
+        machine = Landmarks(pa.array((insult_landmarks + negatives)[:landmarks])).fit(
+            pa.array(insults + negatives), is_positive, np.where(is_positive, _POSITIVE_COST, _NEGATIVE_COST)
         )
-        if remaining:
-            hardest = np.argsort(-machine.margins(clean_words), kind="stable")[:_NEGATIVES_PER_PASS]
-            chosen = np.append(hardest, np.setdiff1d(chosen, hardest))
+        difficulty = text_function(clean_words.sparkSession, _word_margins, machine, "double")("word")
     return machine
+
+
+def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
+    return pa.array(machine.margins(words))
