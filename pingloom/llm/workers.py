@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pingloom import files
 from pingloom.scratch import new_folder
 
-# Text handed to a function at once. Its arrays of words and hashes take some ten times as much.
-SLICE_BYTES = 4 << 20
+# Text handed to a function at once. Its arrays of words and hashes take some thirty times as much.
+SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "pingloom-code.zip"
 _LIBRARY = Path(__file__).parents[1]
@@ -59,6 +59,7 @@ def text_function(
         for batch in batches:
             for texts in slices(batch, slice_bytes):
                 yield function(shared.value, pc.fill_null(texts, ""))
+            pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, returns)
