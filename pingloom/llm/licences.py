@@ -141,18 +141,17 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 def _classify(texts: DataFrame, model: LicenceModel) -> DataFrame:
     """The likeliest family of each paragraph in which some family is likelier than ``unknown``."""
     names = [f"weight_{at}" for at in range(len(model.families))]
-    rows = [(gram, *weights) for gram, weights in model.weights.items()]
+    # Every paragraph also gets the empty n-gram, whose count tells how often its row is repeated.
+    rows = [(gram, *weights) for gram, weights in (model.weights | {"": [0] * len(names)}).items()]
     weights = _literal_table(texts.sparkSession, rows, gram="string", **dict.fromkeys(names, "int"))
     paragraphs = texts.withColumn("version", F.hash("text")).select(
         "doc_id", "version", F.posexplode(_paragraphs("text")).alias("paragraph", "text")
     )
-    # Every paragraph also gets the empty n-gram, whose count tells how often its row is repeated.
     grams = _with_grams(paragraphs, _words("text")).select(
         "doc_id", "version", "paragraph", F.explode(F.array_append("grams", "")).alias("gram")
     )
-    counter = _literal_table(texts.sparkSession, [("",)], gram="string")
     sums = (
-        grams.join(F.broadcast(weights.unionByName(counter, allowMissingColumns=True).fillna(0)), "gram")
+        grams.join(F.broadcast(weights), "gram")
         .groupBy("doc_id", "version", "paragraph")
         .agg(F.count_if(F.col("gram") == "").alias("rows"), *(F.sum(name).alias(name) for name in names))
     )
@@ -171,23 +170,23 @@ def _background(docs: DataFrame, notices: Mapping[str, Sequence[str]], limit: in
     """One paragraph each of a bounded sample of documents, leaving out those that resemble a notice."""
     texts = docs.where(lottery("doc_id") < limit / max(docs.count(), 1)).select(_paragraphs("text").alias("all"))
     chosen = texts.select(F.get("all", F.pmod(F.hash("all"), F.size("all"))).alias("text")).dropna()
-    wordings = F.lit([text for family in notices.values() for text in family])
-    templates = F.transform(F.transform(wordings, _words), _bigrams)
+    bigrams = [own for family in _templates(docs.sparkSession, notices).collect() for own in family.templates]
+    templates = F.from_json(F.lit(json.dumps(bigrams)), "array<array<string>>")
     sample = chosen.orderBy(F.xxhash64("text")).limit(limit).withColumn("templates", templates)
     return _with_similarity(sample).where(F.col("similarity") < 0.5).select("text")
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
     """The factor on the logits, and the shift of the unknown class, with the least log loss on held-out examples."""
+
+    def calibrated(raw: Column, label: Column) -> Column:
+        return raw * F.col("sharpness") + F.when(label == 0, F.col("shift")).otherwise(0)
+
     trials = (
         held_out.select("label", vector_to_array(F.col("rawPrediction")).alias("raw"))
         .withColumn("sharpness", F.explode(F.lit([2 ** (step / 4) for step in range(-4, 5)])))
         .withColumn("shift", F.explode(F.lit([step / 2 for step in range(-6, 7)])))
-        .withColumn(
-            "logits", F.transform(
-                "raw", lambda raw, at: raw * F.col("sharpness") + (at == 0).cast("int") * F.col("shift")
-            )
-        )
+        .withColumn("logits", F.transform("raw", calibrated))
     )
     own = F.get("logits", "label")
     loss = F.log(F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - own)))
@@ -204,7 +203,8 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
 
 def _with_similarity(paragraphs: DataFrame) -> DataFrame:
     """Add the greatest share of the bigrams of one of the ``templates`` that the ``text`` holds."""
-    own = paragraphs.withColumn("own", _words("text")).withColumn("own", _bigrams(F.col("own")))
+    # A generator keeps the paragraph's bigrams from being computed again for every template.
+    own = paragraphs.withColumn("own", _words("text")).withColumn("own", F.explode(F.array(_bigrams(F.col("own")))))
     shares = F.transform(
         "templates", lambda bigrams: F.try_divide(F.size(F.array_intersect("own", bigrams)), F.size(bigrams))
     )
