@@ -19,6 +19,9 @@ from pingloom.llm.words import (
     window_hashes,
 )
 
+# A shingle is rare if no more than this share of the texts that are compared together have it.
+_RARE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -76,31 +79,26 @@ class Similarity:
         """Compare the first ``probes`` texts with all later ones, and give linked texts their least label.
 
         Sets are compared exactly, as words and not as hashes. No comparison is made where the labels are
-        already equal, no table key is shared, or too few shingles occur in any second text.
+        already equal, no table key is shared, or a bound on the overlap rules a link out.
         """
         words = split_words(pc.ascii_lower(texts))
         tokens, starts, counts = self._padded(words, words.codes + 1)
         _, ranks = suffix_array(tokens, self.shingle_words)
-        owners, members = distinct_pairs(np.repeat(np.arange(len(texts), dtype=np.int32), counts), ranks[starts])
-        sizes, holders = np.bincount(owners, minlength=len(texts)), np.bincount(members)
-        shared = np.bincount(owners[holders[members] > 1], minlength=len(texts))
-        offsets, marks, labels = offsets_of(sizes), np.zeros(len(holders), np.int32), labels.copy()
+        sets, labels = _Sets(counts, ranks[starts]), labels.copy()
+        sizes = sets.sizes
 
-        hopeful = np.flatnonzero((100 * shared >= self.percent * sizes) & (sizes > 0))
+        hopeful = np.flatnonzero((100 * sets.shared >= self.percent * sizes) & (sizes > 0))
         for at, probe in enumerate(hopeful[hopeful < probes]):
             others = hopeful[at + 1 :]
             others = others[labels[others] != labels[probe]]
-            others = others[self._suffices(np.minimum(shared[others], shared[probe]), sizes[others] + sizes[probe])]
-            others = others[np.count_nonzero(halves[others] == halves[probe], axis=1) >= 2]
             if not len(others):
                 continue
-            own = members[offsets[probe] : offsets[probe + 1]]
-            marks[own] = 1
-            in_probe = marks[members[run_indices(offsets[others], sizes[others])]]
-            marks[own] = 0
-            overlaps = np.add.reduceat(in_probe, offsets_of(sizes[others])[:-1])
-            joined = np.append(labels[others[self._suffices(overlaps, sizes[others] + sizes[probe])]], labels[probe])
-            labels[np.isin(labels, joined)] = joined.min()
+            others = others[self._suffices(sets.overlap_bounds(probe), sizes + sizes[probe])[others]]
+            others = others[np.count_nonzero(halves[others] == halves[probe], axis=1) >= 2]
+            if len(others):
+                linked = others[self._suffices(sets.overlaps(probe, others), sizes[others] + sizes[probe])]
+                joined = np.append(labels[linked], labels[probe])
+                labels[np.isin(labels, joined)] = joined.min()
         return labels
 
     def _suffices(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
@@ -117,3 +115,37 @@ class Similarity:
         tokens[run_indices(offsets[:-1], lengths)] = values
         counts = np.maximum(lengths - self.shingle_words + 1, np.sign(lengths))
         return tokens, run_indices(offsets[:-1], counts), counts
+
+
+class _Sets:
+    """Sets of numbered shingles, with an inverted index of the rare shingles."""
+
+    def __init__(self, counts: np.ndarray, shingles: np.ndarray):
+        sets = len(counts)
+        owners, self._members = distinct_pairs(np.repeat(np.arange(sets, dtype=np.int32), counts), shingles)
+        holders = np.bincount(self._members)
+        self.sizes = np.bincount(owners, minlength=sets)
+        self.shared = np.bincount(owners[(holders > 1)[self._members]], minlength=sets)
+        self._offsets, self._marks = offsets_of(self.sizes), np.zeros(len(holders), np.int32)
+
+        self._listed = np.where((holders > 1) & (holders <= _RARE_SHARE * sets), holders, 0)
+        is_listed = (self._listed > 0)[self._members]
+        self._postings = distinct_pairs(self._members[is_listed], owners[is_listed])[1]
+        self._first_posting = offsets_of(self._listed)
+        self._common = self.shared - np.bincount(self._postings, minlength=sets)
+
+    def overlap_bounds(self, probe: int) -> np.ndarray:
+        """The overlap of a set with each other one, if they agreed in their common shingles as far as they can."""
+        own = self._of(probe)
+        sharing = self._postings[run_indices(self._first_posting[own], self._listed[own])]
+        return np.bincount(sharing, minlength=len(self.sizes)) + np.minimum(self._common, self._common[probe])
+
+    def overlaps(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """The exact overlap of a set with each of these non-empty ones."""
+        self._marks[self._of(probe)] = 1
+        in_probe = self._marks[self._members[run_indices(self._offsets[others], self.sizes[others])]]
+        self._marks[self._of(probe)] = 0
+        return np.add.reduceat(in_probe, offsets_of(self.sizes[others])[:-1])
+
+    def _of(self, probe: int) -> np.ndarray:
+        return self._members[self._offsets[probe] : self._offsets[probe + 1]]
