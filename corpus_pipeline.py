@@ -27,7 +27,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every document stays, even if no line of it does.
     """
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    rest = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", rest))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(row.alias("row")).select("row.*")
 
