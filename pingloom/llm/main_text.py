@@ -6,6 +6,7 @@ the unique runs are kept. Markup has a say too, because repeats alone would keep
 with every page and lose an article that was published twice:
 
 * What markup names as furniture goes, and so does what lies outside a page's article, if it marks one.
+* Several short articles without a headline are teasers, if a unique headline and story stand beside them.
 * The main text runs from the headline through the first container that holds much of the unique text.
 * Inside that container, or between unique runs, only text that nearly every page holds goes.
 * A page with little unique text is a copy of others, and keeps its least repeated text.
@@ -188,7 +189,7 @@ def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
 
     texts, removed = [], []
     for page in map(slice, streams.first_block, streams.first_block[1:]):
-        eligible = layout["zone"][page] == layout["zone"][page].max(initial=Zone.UNMARKED)
+        eligible = layout["zone"][page] == _story_zone(layout[page], words[page], repeated[page])
         kept = _main_blocks(layout[page], words[page] * eligible, repeated[page], prevalent[page], template[page])
         texts.append(" ".join(blocks[page][kept]))
         removed.append(np.count_nonzero(eligible & repeated[page] & ~kept))
@@ -196,6 +197,19 @@ def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     return found.append_column("repeated_blocks", pa.array(removed, pa.int64()))
 
 
+def _story_zone(layout: np.ndarray, words: np.ndarray, repeated: np.ndarray) -> int:
+    """The likeliest zone that a page has, or that of its headline if its articles are only teasers."""
+    zones = layout["zone"]
+    best = zones.max(initial=Zone.UNMARKED)
+    headlines = np.flatnonzero(layout["is_headline"] * zones)
+    if best != Zone.ARTICLE or not len(headlines) or best in zones[headlines] or repeated[headlines[-1]]:
+        return best
+    articles = np.bincount(layout["container"], words * (zones == best))
+    below = slice(headlines[-1] + 1, None)
+    story = (zones[below] == zones[headlines[-1]]) & ~repeated[below] & (np.cumsum(zones[below] == best) == 0)
+    return zones[headlines[-1]] if np.count_nonzero(articles) > 1 and words[below] @ story > articles.max() else best
+
+
 def _main_blocks(
     layout: np.ndarray, words: np.ndarray, repeated: np.ndarray, prevalent: np.ndarray, template: np.ndarray
 ) -> np.ndarray:

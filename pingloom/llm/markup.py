@@ -1,7 +1,12 @@
-"""Cutting a page into blocks of text, each with the tags before it and what its markup says it is."""
+"""Cutting a page into blocks of text, each with the tags before it and what its markup says it is.
+
+*Furniture* is what a tag, role, class, id or opening heading names as something other than the story.
+Such a name can mislead: a form or a "content-sidebar-wrap" may hold the whole page. An element that
+holds the page's only story is therefore a *wrapper*, and the page is read again without its name.
+"""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
@@ -30,7 +35,20 @@ FURNITURE_NAMES = frozenset(
 QUALIFIERS = frozenset("category has is no tag with".split())
 # Elements that gather blocks into a part of the page.
 CONTAINER_TAGS = frozenset("article body div main section td".split())
+# Words by which a class tells a story's own header, like "entry-header", from the site's.
+STORY_NAMES = frozenset("article entry post story".split())
+# Texts that mark an advert, and headings that open a part for readers' comments or for other stories.
+ADVERT_LABELS = frozenset("advertisement anzeige publicidad publicité".split())
+FURNITURE_HEADINGS = re.compile(
+    r"""[\W\d]* (?: (?:(?:all|no|one|readers?|user)\W+)? (?:comments?|comentarios?|commentaires?|kommentare?)
+                  | (?<=\d\ ) (?:replies|responses) | leave\ a\ (?:comment|reply)
+                  | related\ (?:articles|posts|stories) ) [\W\d]*""",
+    re.VERBOSE | re.IGNORECASE,
+)
+MAX_LABEL_CHARS = 40
 MAX_LINK_SHARE = 0.7
+# Unless it is marked as an article, it takes this much text to make a wrapper of an element named as furniture.
+MIN_STORY_CHARS = 200
 
 # Comments, elements whose content is no markup, declarations, and tags. What is never closed runs to the end.
 _MARKUP = re.compile(
@@ -47,7 +65,9 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
-_TELLING_ATTRIBUTES = ("class", "hidden", "id", "role", "style")
+_HOME_PAGE = re.compile(r"(?:(?:https?:)?//[^/]+)?/?(?:index\.\w+)?#?")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_SHOWN = frozenset("dialog noscript template".split())
 _PAGE = ""
 _ENDED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
 
@@ -80,17 +100,10 @@ class Block(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """A page's blocks in order. Broken markup is read as far as it makes sense."""
-    reader = _BlockReader()
     parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    reader.add_text(parts[0])
-    for closes, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if closes:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-        if text:
-            reader.add_text(text)
-    reader.close(_PAGE)
+    reader = _BlockReader(parts)
+    if wrappers := _find_wrappers(reader):
+        reader = _BlockReader(parts, wrappers)
 
     numbers = {container: number for number, container in enumerate(dict.fromkeys(reader.containers))}
     series = Counter((container.parent, container.kind) for container in numbers if container.zone != Zone.ARTICLE)
@@ -110,97 +123,210 @@ class _Container:
     end: int = 0
 
 
+class _Declaration(NamedTuple):
+    """What a start tag says about its element."""
+
+    zone: Zone = Zone.UNMARKED
+    is_furniture: bool = False
+    is_hidden: bool = False
+    is_header: bool = False
+    names_story: bool = False
+    is_link: bool = False
+    leads_home: bool = False
+
+
+@dataclass(slots=True, eq=False)
+class _Furniture:
+    """An element named as furniture, by the ``number`` of its tag, and the next such element ``around`` it.
+
+    What ``is_certain`` cannot be a wrapper. A story's own header ``shows_title``: its main heading belongs to
+    the story, and its byline does not.
+    """
+
+    number: int
+    around: "_Furniture | None"
+    is_certain: bool
+    shows_title: bool
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open element. Its text has the ``zone`` unless it lies in ``furniture``."""
+
+    tag: str
+    zone: Zone
+    furniture: _Furniture | None
+    link: _Declaration | None
+    container: _Container
+    first_block: int
+
+
 class _BlockReader:
-    def __init__(self):
+    def __init__(self, parts: list[str | None], wrappers: frozenset[int] = frozenset()):
         self.blocks: list[tuple[str, str, Zone, bool]] = []
         self.containers: list[_Container] = []
-        self._open = [(_PAGE, Zone.UNMARKED, _Container((), Zone.UNMARKED, None, 0))]
+        # For each piece of furniture, its blocks other than menus: the length, the zone around, and if a headline.
+        self.furnished: dict[_Furniture, list[tuple[int, Zone, bool]]] = defaultdict(list)
+        self._wrappers = wrappers
+        self._open = [_Element(_PAGE, Zone.UNMARKED, None, None, _Container((), Zone.UNMARKED, None, 0), 0)]
         self._depth = {_PAGE: 1}
         self._tags: list[str] = []
         self._pieces: list[str] = []
         self._linked = 0
-        self._zone = Zone.UNMARKED
+        self._owner = self._open[0]
+        self._last_told: _Container | None = None
 
-    def open(self, tag: str, attributes: str) -> None:
+        self._add_text(parts[0])
+        for number, (closes, tag, attributes, text) in enumerate(zip(*(parts[at::5] for at in range(2, 6)))):
+            if closes:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(number, tag.lower(), attributes)
+            if text:
+                self._add_text(text)
+        self._end_tag(_PAGE)
+
+    def _start_tag(self, number: int, tag: str, attributes: str) -> None:
         is_block = tag not in INLINE_TAGS
         if is_block:
             self._end_block()
             self._tags.append(f"<{tag}>")
         if tag in VOID_TAGS or (is_block and attributes.endswith("/")):
             return
-        innermost = self._open[-1][0]
+        innermost = self._open[-1].tag
         if (innermost == "p" and is_block) or (innermost == tag and tag in _ENDED_BY_A_SIBLING):
             self._close_up_to(innermost)
-        zone, container = self._zone_of(tag, attributes), self._open[-1][2]
-        if container.zone != Zone.ARTICLE and (tag in CONTAINER_TAGS or zone == Zone.ARTICLE):
+
+        parent, declared = self._open[-1], _declaration(tag, attributes)
+        zone, container = max(parent.zone, declared.zone), parent.container
+        furniture = self._furniture_of(number, tag, declared)
+        shown_as = Zone.FURNITURE if furniture else zone
+        if container.zone != Zone.ARTICLE and (tag in CONTAINER_TAGS or shown_as == Zone.ARTICLE):
             kind = (tag, "" if tag == "section" else _NUMBERS.sub("", attributes))
-            container = _Container(kind, zone, container, len(self.blocks))
-        self._open.append((tag, zone, container))
+            container = _Container(kind, shown_as, container, len(self.blocks))
+        link = declared if declared.is_link else parent.link
+        self._open.append(_Element(tag, zone, furniture, link, container, len(self.blocks)))
         self._depth[tag] = self._depth.get(tag, 0) + 1
 
-    def close(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
             self._tags.append(f"</{tag}>")
         if self._depth.get(tag):
             self._close_up_to(tag)
 
-    def add_text(self, text: str) -> None:
-        zone = self._open[-1][1]
-        if zone != self._zone and self._pieces:
-            if zone == Zone.FURNITURE:
+    def _add_text(self, text: str) -> None:
+        element = self._open[-1]
+        if self._pieces and bool(element.furniture) != bool(self._owner.furniture):
+            if element.furniture:
                 return
-            if self._zone == Zone.FURNITURE:
-                self._end_block()
-        self._zone = zone
+            self._end_block()
+        self._owner = element
         self._pieces.append(unescape(text))
-        if self._depth.get("a"):
+        # A headline may link to its own story; one that links to the home page is the site's name.
+        if element.link and (element.link.leads_home or not self._depth.get("h1")):
             self._linked += len(text.strip())
 
     def _end_block(self) -> None:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            is_menu = self._zone != Zone.ARTICLE and self._linked > MAX_LINK_SHARE * len(text)
-            zone = Zone.FURNITURE if is_menu else self._zone
-            self.blocks.append((" ".join(self._tags), text, zone, bool(self._depth.get("h1"))))
-            self.containers.append(self._open[-1][2])
+            owner, is_headline, is_short = self._owner, bool(self._depth.get("h1")), len(text) <= MAX_LABEL_CHARS
+            is_menu = owner.zone != Zone.ARTICLE and self._linked > MAX_LINK_SHARE * len(text)
+            if owner.furniture and not is_menu:
+                self.furnished[owner.furniture].append((len(text), owner.zone, is_headline))
+            is_label = is_short and (text.lower() in ADVERT_LABELS or self._opens_furniture(text))
+            zone = Zone.FURNITURE if owner.furniture or is_menu or is_label else owner.zone
+            self.blocks.append((" ".join(self._tags), text, zone, is_headline))
+            self.containers.append(self._open[-1].container)
+            if zone != Zone.FURNITURE and not is_headline:
+                self._last_told = self.containers[-1]
             self._tags = []
         self._pieces, self._linked = [], 0
 
+    def _opens_furniture(self, text: str) -> bool:
+        """If a heading like "3 comments" is the first text of its element, after a story, make that furniture."""
+        if self._open[-1].tag not in _HEADINGS or not self._last_told or not FURNITURE_HEADINGS.fullmatch(text):
+            return False
+        opened = list(takewhile(lambda element: element.first_block == len(self.blocks), reversed(self._open)))
+        if len(opened) < 2 or opened[0].zone != self._open[-len(opened) - 1].zone:
+            return False
+        for element in opened:
+            element.furniture = _Furniture(-1, None, is_certain=True, shows_title=False)
+        return True
+
     def _close_up_to(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, _, container = self._open.pop()
-            container.end = len(self.blocks)
+            element = self._open.pop()
+            closed, element.container.end = element.tag, len(self.blocks)
             self._depth[closed] -= 1
 
-    def _zone_of(self, tag: str, attributes: str) -> Zone:
-        (parent, around, _), declared = self._open[-1], _declared_zone(tag, attributes)
-        if tag == "h1" and parent in ("header", "div") and self._open[-2][1] == Zone.ARTICLE:
-            return Zone.ARTICLE
-        if declared == Zone.MAIN:
-            return max(around, declared)
-        return around if declared is None or around == Zone.FURNITURE else declared
+    def _furniture_of(self, number: int, tag: str, declared: _Declaration) -> _Furniture | None:
+        """The innermost furniture that a new element is or lies in."""
+        parent = self._open[-1]
+        around = parent.furniture
+        if declared.zone == Zone.MAIN:
+            return None
+        if around and around.shows_title and tag in ("h1", "h2") and not declared.is_hidden:
+            return around.around
+        # An article that follows another's text inside it is a comment on that, or a pointer to a related one.
+        is_comment = tag == "article" and parent.zone == Zone.ARTICLE and parent.container is self._last_told
+        if not (declared.is_furniture or is_comment) or number in self._wrappers:
+            return around
+        is_certain = declared.is_hidden or bool(around and around.is_certain)
+        heads_story = declared.is_header and not is_certain and (declared.names_story or parent.zone >= Zone.MAIN)
+        if heads_story and (tag in _HEADINGS or (around and around.shows_title)):
+            return around
+        return _Furniture(number, around, is_certain, shows_title=heads_story)
+
+
+def _find_wrappers(reader: _BlockReader) -> frozenset[int]:
+    """The numbers of the tags that are named as furniture, and yet enclose the page's only story."""
+    free = [(len(text), zone, is_headline) for _, text, zone, is_headline in reader.blocks if zone != Zone.FURNITURE]
+    if any(is_headline or zone == Zone.ARTICLE for _, zone, is_headline in free):
+        return frozenset()
+
+    def story_length(furniture: _Furniture) -> int:
+        lengths, zones, headlines = zip(*reader.furnished[furniture])
+        is_story = any(headlines) and (Zone.ARTICLE in zones or sum(lengths) >= MIN_STORY_CHARS)
+        return sum(lengths) if is_story and not all(headlines) and not furniture.is_certain else 0
+
+    holder, numbers = max(reader.furnished, key=story_length, default=None), set()
+    if holder and story_length(holder) > sum(length for length, _, _ in free):
+        while holder:
+            numbers.add(holder.number)
+            holder = holder.around
+    return frozenset(numbers)
 
 
 @lru_cache(maxsize=256)
-def _declared_zone(tag: str, attribute_text: str) -> Zone | None:
-    """What a start tag says that its element is, if anything."""
+def _declaration(tag: str, attribute_text: str) -> _Declaration:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     if tag == "main" or attributes.get("role") == "main":
-        return Zone.MAIN
-    is_named = tag not in ("html", "body") and not attributes.keys().isdisjoint(_TELLING_ATTRIBUTES)
-    if tag in FURNITURE_TAGS or (is_named and _names_furniture(attributes)):
-        return Zone.FURNITURE
-    return Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else None
+        return _Declaration(Zone.MAIN)
+    if tag in ("html", "body"):
+        return _Declaration()
+    words = _name_words(attributes)
+    named = FURNITURE_NAMES & words | FURNITURE_TAGS & {tag}
+    is_invisible = "style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"]))
+    is_hidden = is_invisible or "hidden" in attributes or tag in _NEVER_SHOWN
+    is_link = tag == "a" and ("href" in attributes or attributes.keys().isdisjoint(("id", "name")))
+    return _Declaration(
+        Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else Zone.UNMARKED,
+        is_furniture=is_hidden or bool(named),
+        is_hidden=is_hidden,
+        is_header=named == {"header"},
+        names_story=not STORY_NAMES.isdisjoint(words),
+        is_link=is_link,
+        leads_home=is_link and bool(_HOME_PAGE.fullmatch(attributes.get("href", ""))),
+    )
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return True
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words of an element's classes, id and role that say what it is."""
+    names = (name for key in ("class", "id", "role") if key in attributes for name in attributes[key].split())
     parts = (
         takewhile(lambda part: part not in QUALIFIERS, map(str.lower, _NAME_PARTS.findall(name))) for name in names
     )
-    return not FURNITURE_NAMES.isdisjoint(chain.from_iterable(parts))
+    return set(chain.from_iterable(parts))

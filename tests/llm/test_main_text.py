@@ -16,15 +16,35 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import cluttered, prose
 from tests.made_up import table_rows
 
+SOUP_TAGS = "p div b a h1 h3 li td main article header nav form script span".split()
 SOUP = [
-    *(
-        f"<{slash}{tag}>" for slash in (
-            "", "/"
-        ) for tag in "p div b a h1 li td main article header nav script span".split()
-    ),
+    *(f"<{slash}{tag}>" for slash in ("", "/") for tag in SOUP_TAGS),
+    *("Comments", "long " * 50),
     *("<span itemprop=articleBody>", "<b role=main>", "<i class=ad>", "<!--", "<![", "<", "</", "&#", "word", " "),
 ]
 
+# In each layout the main text is the title and the body, and the other texts change from page to page too.
+LAYOUTS = {
+    "form-around-the-page": "<form id=page><div><a href=/>{other}</a></div><div><h1>{title}</h1>{body}</div></form>",
+    "named-wrapper": "<div class=content-sidebar-wrap><h1>{title}</h1>{body}<div class=sidebar>{other}</div></div>",
+    "two-wrappers": "<form><div class='page sidebar-left'><article><h1>{title}</h1>{body}</article><aside>{other}",
+    "named-article": "<article class=comments-open><h1>{title}</h1>{body}</article><div id=comments><article>{other}",
+    "wrapped-header": "<form><article><header><h1>{title}</h1>{other}</header>{body}</article></form>",
+    "widgets": "<div class=widget><div><h1>{title}</h1>{body}</div></div><div class=widget>{other}</div>",
+    "unclosed-menu": "<nav><a href=/>{other}</a><article><h1>{title}</h1>{body}</article>",
+    "unclosed-anchor": "<div><a name=top><h1>{title}</h1>{body}</div>",
+    "entry-header": "<div><div class=entry-header><h1>{title}</h1>{other}</div><div class=text>{body}</div></div>",
+    "deep-header": "<article><header><div><h2>{title}</h2></div>{other}</header>{body}</article>",
+    "header-in-main": "<header><h1>Site</h1></header><main><header><h1>{title}</h1></header>{body}</main>",
+    "linked-title": "<div><h1><a href=/>{other}</a></h1><h1><a href=/story>{title}</a></h1>{body}</div>",
+    "teasers": "<div><h1>{title}</h1>{body}</div><div id=more><article>{other}</article><article>{more}</article>",
+    "comments-by-heading": "<div><h1>{title}</h1>{body}</div><div><h3>Comments (2)</h3><p>{other}<p>{more}</div>",
+    "nested-comments": "<article><h1>{title}</h1>{body}<article>{other}</article><article>{more}</article></article>",
+    "advert-label": "<div><h1>{title}</h1><div>Advertisement</div>{body}</div>",
+    "hidden-story": "<div hidden><h1>{other}</h1>{body}{body}</div><div><h2>{title}</h2>{body}</div>",
+    "longer-sidebar": "<div><h1>{title}</h1>{body}</div><div class=sidebar><h1>{other}</h1>{body}{body}</div>",
+}
+
 
 def extracted(spark, pages, **options):
     rows = spark.createDataFrame(
@@ -71,6 +91,26 @@ def test_unique_text_outside_the_main_container_is_left_out(spark):
     assert texts == [*(f"Story {seed} {prose(seed, 50)} The end of {seed}" for seed in range(3)), prose(9, 20)]
 
 
+def test_the_story_is_found_in_layouts_whose_markup_misleads(spark):
+    pages, expected = [], []
+    for name, layout in LAYOUTS.items():
+        for seed in range(0, 30, 5):
+            title, first, second, other, more = map(prose, range(seed, seed + 5), (6, 60, 50, 15, 12))
+            markup = layout.format(title=title, body=f"<p>{first}</p><p>{second}</p>", other=other, more=more)
+            pages.append((f"http://{name}.example/", markup))
+            expected.append(f"{title} {first} {second}")
+    assert {url for (url, _), text, own in zip(pages, extracted(spark, pages), expected) if text != own} == set()
+
+
+def test_a_story_about_comments_stays_and_a_page_without_a_story_is_empty(spark):
+    cases = {
+        "<article><p>Syntax<h2>Comments</h2><p>They start with #</article>": "Syntax Comments They start with #",
+        "<p>Docs<article><h1>Comments</h1><p>They start with #</article>": "Comments They start with #",
+        f"<header><h1>Site</h1><p>Motto</header><article></article><div id=comments>{prose(1, 90)}</div>": "",
+    }
+    assert extracted(spark, [(f"http://{at}.example/", page) for at, page in enumerate(cases)]) == list(cases.values())
+
+
 def test_a_story_that_a_small_site_published_twice_stays_whole(spark):
     story = [prose(seed, 20) for seed in range(5)]
     stories = [story, [*story[:2], prose(9, 20), *story[3:]], [prose(10, 15)]]
