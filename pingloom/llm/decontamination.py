@@ -4,6 +4,7 @@ A text becomes a *template*: its lower-case words without punctuation, with a ty
 the *slot* of each number, name and unit. Windows of the documents' templates are joined with those of
 the items by hash. Windows that line up form an alignment, which counts only if its slots are
 consistent: a value that the item repeats is repeated in the document, and different names stay different.
+A window that is mostly slots fits too many texts, so it is joined by its values as well.
 
 Null and empty texts match nothing, nor do items of fewer than ``MIN_ITEM_TOKENS`` tokens or rows with a
 null id. Texts are read whole. Repeated rows give the result of one. Other columns play no part.
@@ -11,7 +12,7 @@ null id. Texts are read whole. Repeated rows give the result of one. Other colum
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import store, store_and_measure
@@ -45,7 +46,8 @@ _WORD = r"\p{L}[\p{L}\p{M}]*+"
 _NUMERAL = r"[0-9]++(?:[.,:/][0-9]++){0,8}"
 _SIMPLE_TOKEN = rf"{_WORD}|{_NUMERAL}|[%$€£¥°]"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})|{_SIMPLE_TOKEN}"
-_ALIGNMENT = ["doc_id", "item_id", "cased", "item_tokens"]
+_READING = ["doc_id", "item_id", "cased", "item_tokens"]
+_ALIGNMENT = [*_READING, "shift"]
 
 
 @dataclass(frozen=True)
@@ -69,51 +71,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     alignments, and whether the item is ``reparameterised``: some slot has another value.
     """
     index, found = store_and_measure(
-        _item_windows(benchmark, rule.window), widths=F.collect_set("width"), windows=F.count("*")
+        _item_windows(benchmark, rule.window), widths=F.collect_set(F.size("template")), windows=F.count("*")
     )
     widths = F.lit(sorted(found["widths"]) or [rule.window])
-    windows = _windows(canonicalise(docs.select("doc_id", "text")), widths).select(
-        "doc_id", "key", "position", F.slice("tokens", F.col("position") + 1, "width").alias("found")
-    )
+    windows = _windows(canonicalise(docs.select("doc_id", "text").dropna()), widths)
     if found["windows"] <= MAX_BROADCAST_WINDOWS:
-        windows = store(windows.join(F.broadcast(index.select("key")), "key", "left_semi"))
-    hits = lookup(windows, index, ["key"], spread_by="doc_id", how="inner")
-
-    found_values = F.transform("found", _value)
-    fillings = F.transform(
-        found_values,
-        lambda value, at: F.struct(
-            (F.col("item_position") + at).alias("at"),
-            F.get("template", at).alias("kind"),
-            F.get("item_values", at).alias("original"),
-            value.alias("value"),
-        ),
-    )
-    # A window that is mostly slots fits too many texts, so it counts only with the item's own values.
-    is_specific = 2 * F.size(F.filter("template", _is_slot)) <= F.col("width")
-    alignments = (
-        hits.where(F.col("doc_id").isNotNull() & (is_specific | (found_values == F.col("item_values"))))
-        .groupBy(*_ALIGNMENT, (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"))
-    )
-    judged = alignments.withColumn("slots", F.filter("fillings", lambda filling: _is_slot(filling["kind"]))).select(
-        *_ALIGNMENT,
-        F.col("fillings.at").alias("covered"),
-        _consistency("slots").alias("consistency"),
-        F.exists("fillings", lambda filling: filling["value"] != filling["original"]).alias("reparameterised"),
-    )
-
-    def tokens_in(covered: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(covered))))
-
-    def if_consistent(column: str) -> Column:
-        return F.when(F.col("consistency") >= rule.min_consistency, F.col(column))
-
-    readings = judged.groupBy(*_ALIGNMENT).agg(
-        tokens_in(F.col("covered")).alias("aligned_tokens"),
-        tokens_in(if_consistent("covered")).alias("matched_tokens"),
-        F.min(if_consistent("consistency")).alias("consistency"),
-        F.bool_or(if_consistent("reparameterised")).alias("reparameterised"),
+        windows = store(_with_values(windows.join(F.broadcast(index.select("key")), "key", "left_semi")))
+    else:
+        windows = _with_values(windows)
+    probes = windows.select("doc_id", "key", "values_key", "position", "values")
+    hits = lookup(probes, index, ["key", "values_key"], spread_by="doc_id", how="inner")
+
+    def if_consistent(value: Column) -> Column:
+        return F.when(F.col("consistency") >= rule.min_consistency, value)
+
+    readings = (
+        _with_consistency(_aligned_tokens(hits))
+        .groupBy(*_READING, "at")
+        .agg(
+            F.min(if_consistent(F.col("consistency"))).alias("consistency"),
+            F.bool_or(if_consistent(F.col("value") != F.col("original"))).alias("reparameterised"),
+        )
+        .groupBy(*_READING)
+        .agg(
+            F.count("*").alias("aligned_tokens"),
+            F.count("consistency").cast("int").alias("matched_tokens"),
+            F.min("consistency").alias("consistency"),
+            F.bool_or("reparameterised").alias("reparameterised"),
+        )
     )
     # Of the item with and without capitals, the one that aligns further decides.
     share = (F.col("matched_tokens") / F.col("item_tokens")).alias("share")
@@ -149,22 +134,55 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     spellings = F.create_map(F.lit(True), F.col("text"), F.lit(False), F.lower("text"))
     items = benchmark.select("item_id", "text").dropna().select("item_id", F.explode(spellings).alias("cased", "text"))
     width = F.greatest(F.least(F.size("tokens"), F.lit(window)), F.lit(min(MIN_ITEM_TOKENS, window)))
-    start = F.col("position") + 1
-    return _windows(canonicalise(items), F.array(width)).select(
-        *("key", "item_id", "cased", "width"),
-        F.size("tokens").alias("item_tokens"),
-        F.col("position").alias("item_position"),
-        F.slice("template", start, "width").alias("template"),
-        F.transform(F.slice("tokens", start, "width"), _value).alias("item_values"),
-    )
+    windows = _with_values(_windows(canonicalise(items).withColumn("item_tokens", F.size("tokens")), F.array(width)))
+    return windows.withColumnsRenamed({"position": "item_position", "values": "item_values"}).distinct()
 
 
 def _windows(templates: DataFrame, widths: Column) -> DataFrame:
-    """A row with the hash ``key`` for each ``width`` and each ``position`` at which a window fits."""
+    """For each width and each ``position`` at which a window fits: its ``tokens``, ``template`` and hash ``key``."""
     last = F.size("template") - F.col("width")
     positions = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     placed = templates.withColumn("width", F.explode(widths)).withColumn("position", positions)
-    return placed.withColumn("key", F.xxhash64(F.slice("template", F.col("position") + 1, "width")))
+    cut = placed.withColumns({name: F.slice(name, F.col("position") + 1, "width") for name in ("tokens", "template")})
+    return cut.withColumn("key", F.xxhash64("template")).drop("width")
+
+
+def _with_values(windows: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by their ``values``, whose hash is the ``values_key`` of a window that is mostly slots."""
+    is_vague = 2 * F.size(F.filter("template", _is_slot)) > F.size("template")
+    valued = windows.withColumn("values", F.transform("tokens", _value)).drop("tokens")
+    return valued.withColumn("values_key", F.when(is_vague, F.xxhash64("values")).otherwise(0))
+
+
+def _aligned_tokens(hits: DataFrame) -> DataFrame:
+    """A row for each item token that an alignment covers, with its ``original`` and the document's ``value``."""
+    tokens = hits.select(
+        *_READING,
+        (F.col("position") - F.col("item_position")).alias("shift"),
+        "item_position",
+        F.posexplode(F.arrays_zip("template", "item_values", "values")).alias("offset", "token"),
+    )
+    return tokens.select(
+        *_ALIGNMENT,
+        (F.col("item_position") + F.col("offset")).alias("at"),
+        F.when(_is_slot(F.col("token.template")), F.col("token.template")).alias("slot"),
+        F.col("token.item_values").alias("original"),
+        F.col("token.values").alias("value"),
+    ).distinct()
+
+
+def _with_consistency(tokens: DataFrame) -> DataFrame:
+    """Add the ``consistency`` of each token's alignment. No window partition is longer than an item."""
+    is_slot, alignment = F.col("slot").isNotNull(), Window.partitionBy(*_ALIGNMENT)
+
+    def varies(side: str, among_equal: str) -> Column:
+        filling, slots = F.when(is_slot, F.col(side)), Window.partitionBy(*_ALIGNMENT, among_equal)
+        return F.min(filling).over(slots) != F.max(filling).over(slots)
+
+    at_odds = is_slot & (varies("value", "original") | ((F.col("slot") == NAME) & varies("original", "value")))
+    judged = tokens.repartition("doc_id", "item_id").withColumn("at_odds", at_odds)
+    slots = F.greatest(F.count("slot").over(alignment), F.lit(1))
+    return judged.withColumn("consistency", 1 - F.count_if("at_odds").over(alignment) / slots)
 
 
 def _value(token: Column) -> Column:
@@ -174,12 +192,3 @@ def _value(token: Column) -> Column:
 
 def _is_slot(kind: Column) -> Column:
     return kind.isin(NUMBER, NAME, UNIT)
-
-
-def _consistency(slots: str) -> Column:
-    def contradict(one: Column, other: Column) -> Column:
-        were_equal, are_equal = (one[side] == other[side] for side in ("original", "value"))
-        return (were_equal & ~are_equal) | (are_equal & ~were_equal & (one["kind"] == NAME))
-
-    at_odds = F.filter(slots, lambda one: F.exists(slots, lambda other: contradict(one, other)))
-    return 1 - F.size(at_odds) / F.greatest(F.size(slots), F.lit(1))

@@ -54,6 +54,25 @@ def test_a_row_of_numbers_matches_only_itself(spark):
     assert [row.doc_id for row in find_contamination(docs, benchmark_of(spark, [docs.first()])).collect()] == [0]
 
 
+def test_a_very_long_item_and_long_tables_of_numbers_are_matched_whole(spark):
+    def exercise(first):
+        return " ".join(f"{prose(step, 5)} {first + step}" for step in range(5_000))
+
+    def table(first):
+        return " ".join(map(str, range(first, first + 30_000)))
+
+    docs = documents(spark, [exercise(7), table(0), table(100_000)])
+    found = find_contamination(docs, benchmark_of(spark, [(1, exercise(0)), (2, table(0))]))
+    assert_same_rows(found.collect(), [(0, 1, 30_000, 1.0, 1.0, True), (1, 2, 30_000, 1.0, 1.0, False)])
+
+
+def test_consistency_is_the_share_of_slots_that_contradict_no_other(spark):
+    # Of six slots, the two that were Bob now differ.
+    docs = documents(spark, [QUESTION.format("Carol", "Dan", "3", "miles", "Carol", "Frank")])
+    (found,) = find_contamination(docs, benchmark_of(spark, ITEMS)).collect()
+    assert (found.share, found.consistency) == (1.0, pytest.approx(4 / 6))
+
+
 def test_clean_rows_stay_unchanged_and_empty_tables_are_no_error(spark):
     docs = cluttered(with_ids(spark, [(1, ORIGINAL), (2, None), (None, "no id"), (3, "clean")]))
     assert_same_rows(drop_contaminated(docs, benchmark_of(spark, ITEMS)).collect(), docs.collect()[1:])
