@@ -33,6 +33,8 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Answers that a worker remembers, of pieces and of token pairs each.
 MEMO_ENTRIES = 400_000
+# A longer piece seldom comes again and is not remembered, which bounds the memo in bytes too.
+MEMO_PIECE_LENGTH = 48
 
 _NONE = -1
 _SLICE_BYTES = 1 << 20
@@ -45,6 +47,8 @@ class _Memo(dict):
         self.function = function
 
     def __missing__(self, key):
+        if isinstance(key, str) and len(key) > MEMO_PIECE_LENGTH:
+            return self.function(key)
         if len(self) >= MEMO_ENTRIES:
             for _ in range(MEMO_ENTRIES // 2):
                 self.popitem()

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -43,6 +44,15 @@ def test_any_text_gets_the_ids_of_merging(vocabulary, peer, text):
     assert vocabulary.encode(pa.array([text])).to_pylist() == [peer.encode_ordinary(text)]
 
 
+def test_long_pieces_leave_nothing_behind_in_a_worker(vocabulary):
+    vocabulary.encode(pa.array(["a" * length for length in range(100, 120)]))
+    tracemalloc.start()
+    vocabulary.encode(pa.array(["a" * length for length in range(2_000, 2_100)]))
+    retained, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert retained < 50_000
+
+
 def test_another_vocabulary_and_a_memo_that_overflows(spark, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MEMO_ENTRIES", 50)
     other = byte_bpe.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
