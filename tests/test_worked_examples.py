@@ -1,16 +1,40 @@
 """Queries on a few made-up rows, with results that were worked out by hand."""
 
-from datetime import datetime
+import math
+from datetime import date, datetime, timedelta
+from ipaddress import IPv4Address
+from json import dumps
 
 from pingloom import registry
 from tests.comparing import assert_same_rows
-from tests.made_up import HOUR, MARCH_1, lookup, measurement, ping, traceroute
+from tests.made_up import DAY, HOUR, MARCH_1, lookup, measurement, ping, record, traceroute
+
+# 2012-01-01 00:00:00 UTC
+NEW_YEAR = 1325376000
 
 
 def assert_returns(spark, name, data_dir, expected, *columns):
     assert_same_rows(registry.queries()[name](spark, data_dir).select(*columns or "*").collect(), expected)
 
 
+def report(unit, hour, answered, lost):
+    dtime = datetime(2012, 1, 1) + timedelta(hours=hour)
+    return {"unit_id": unit, "dtime": dtime, "successes": answered, "failures": lost}
+
+
+def profile(unit, isp, **changes):
+    return {"info_file": "units.2012.json", "unit_id": unit, "isp": isp} | changes
+
+
+def place(network, **fields):
+    first = int(IPv4Address(f"{network}.0"))
+    return {"db_file": "places.2016-1-1.dat", "lo": first, "hi": first + 255} | fields
+
+
+def downloaded(*lines):
+    return [{"line_text": line if isinstance(line, str) else dumps(line)} for line in lines]
+
+
 def test_a_ping_is_an_anomaly_above_ten_deviations(spark, tables):
     # The median is 12 and the deviations are 0, 0, 0, 1, 1, 1, 1, 2, 10 and 11, so their median is 1.
     times = [10.0, 11.0, 11.0, 12.0, 12.0, 12.0, 13.0, 13.0, 22.0, 23.0]
@@ -87,3 +111,136 @@ def test_the_listing_and_the_results_can_disagree_in_four_ways(spark, tables):
     folder = tables(probe_results=[ping(MARCH_1, msm_id=msm_id) for msm_id in (1, 2, 3, 4)], landed_files=listing)
     expected = enumerate(["consistent", "empty_file", "several_files", "no_file", "no_results"], start=1)
     assert_returns(spark, "archive_listing_reconciliation", folder, expected, "msm_id", "finding")
+
+
+def test_only_a_good_ping_ends_an_outage(spark, tables):
+    losses = [(50, 10), (10, 0), (20, 1), (30, 0), (30, 4), (900, 0), (950, 2), (None, 9)]
+    folder = tables(probe_results=[ping(second, lost) for second, lost in losses])
+    expected = [(1, 10, 20, 50, 900, 880, 3, 15), (1, 10, 950, 950, None, None, 1, 2)]
+    assert_returns(spark, "outage_episodes", folder, expected)
+
+
+def test_of_two_equally_near_traceroutes_the_earlier_is_taken(spark, tables):
+    traces = [traceroute("a", "b", None, ts=90, dst_addr="z"), traceroute("z", ts=110)]
+    pings = [ping(second, lost, dst_addr="z") for second, lost in [(100, 5), (101, 5), (None, 5), (100, 0)]]
+    folder = tables(probe_results=[*traces, *pings, ping(100, 5, dst_addr="y")])
+    expected = [(3, 1, -10, "b", 2), (4, 2, 9, "z", 1), (5, None, None, None, None), (7, None, None, None, None)]
+    assert_returns(spark, "failed_ping_nearest_traceroute", folder, expected)
+
+
+def test_lookups_count_up_to_exactly_five_minutes_from_a_failure(spark, tables):
+    by_resolver = lookup(1000, resultset=[{}, {"dns_result": {"rt": 1.0}}])
+    lookups = [lookup(699), lookup(700), by_resolver, lookup(1300, "AAAA"), lookup(1301), lookup(1000, prb_id=11)]
+    folder = tables(probe_results=[ping(1000, 1), ping(9000, 1), ping(1000), *lookups])
+    assert_returns(spark, "dns_around_ping_failures", folder, [(1, 10, 1000, 3, 1), (2, 10, 9000, 0, 0)])
+
+
+def test_an_attempt_falls_back_on_the_addresses_of_its_result(spark, tables):
+    attempts = [{"dst_addr": "r", "dns_result": {"rt": 2.5, "size": 40}}, {"dns_error": {"timeout": 5, "socket": "x"}}]
+    results = [lookup(0, resultset=attempts, dst_addr="d", src_addr="s"), lookup(0, resultset=[])]
+    folder = tables(probe_results=[*results, lookup(0, dns_error={"socket": "x"}), lookup(0)])
+    expected = [
+        *((1, 0, 2, "r", "s", "answered", 2.5, 40), (1, 1, 2, "d", "s", "timeout", None, None)),
+        *((3, 0, 1, None, None, "socket", None, None), (4, 0, 1, None, None, "unknown", None, None)),
+    ]
+    assert_returns(spark, "dns_responses", folder, expected)
+
+
+def test_a_server_is_known_by_its_first_text_answer(spark, tables):
+    def reply(name, text, rt, probe):
+        answers = [{"type": "A", "rdata": "x"}, {"type": "TXT"}, {"name": name, "type": "TXT", "rdata": text}]
+        return lookup(0, dst_addr="s", prb_id=probe, dns_result={"rt": rt, "answers": answers})
+
+    replies = [("ID.", "ams", 2.0, 1), ("id.", "ams", 4.0, 1), ("id.", "ams", None, 2), ("id.", "AMS", None, None)]
+    folder = tables(probe_results=[*(reply(*own) for own in replies), reply("id.", None, 9.0, 3)])
+    expected = [("s", "id.", "ams", 3, 2, 3.0, 0.75), ("s", "id.", "AMS", 1, 0, None, 0.25)]
+    assert_returns(spark, "dns_server_identities", folder, expected)
+
+
+def test_every_level_of_places_counts_every_ping(spark, tables):
+    cities = [place(f"240.0.{at}", country_code="AA", region_name="R", city=city) for at, city in enumerate("XY")]
+    outdated = place("240.0.2", country_code="BB", db_file="places.2015-12-31.dat")
+    pings = [ping(0, 3, origin="240.0.0.255"), ping(0, origin="240.0.1.0"), ping(0, 6, origin="240.0.2.0", prb_id=11)]
+    expected = [
+        ("world", None, None, None, 3, 2, 2, 0.3),
+        *(("country", "AA", None, None, 2, 1, 1, 0.15), ("region", "AA", "R", None, 2, 1, 1, 0.15)),
+        *(("city", "AA", "R", "X", 1, 1, 1, 0.3), ("city", "AA", "R", "Y", 1, 0, 1, 0.0)),
+        *((level, None, None, None, 1, 1, 1, 0.6) for level in ("country", "region", "city")),
+    ]
+    assert_returns(spark, "loss_by_place", tables(probe_results=pings, geo_ranges=[*cities, outdated]), expected)
+
+
+def test_a_line_needs_two_distances(spark, tables):
+    equator = place("240.0.0", country_code="AA", latitude=0.0, longitude=0.0)
+    pole = place("240.0.1", country_code="BB", latitude=90.0, longitude=0.0)
+    paths = [(0, 0, 4.0), (0, 0, 6.0), (0, 1, 105.0), (0, 1, -1.0), (0, 2, 7.0), (1, 0, 80.0)]
+    pings = [ping(0, origin=f"240.0.{start}.1", dst_addr=f"240.0.{end}.1", rtt_min=rtt) for start, end, rtt in paths]
+    expected = [("AA", 3, 115 / 3, 5.0, 100 / (6371 * math.pi / 2)), ("BB", 1, 80.0, None, None)]
+    assert_returns(spark, "rtt_distance_fit", tables(probe_results=pings, geo_ranges=[equator, pole]), expected)
+
+
+def test_a_providers_rate_includes_the_units_beyond_its_worst_ten(spark, tables):
+    reports = [*(report(unit, 0, 9, 1) for unit in range(1, 12)), report(12, 0, 3, 7), report(13, 0, 0, 0)]
+    folder = tables(udp_latency=reports, unit_info=[profile(unit, " Net") for unit in range(1, 14)])
+    expected = [("net", 1, 12, 10, 7, 0.7, 0.15), *(("net", unit + 1, unit, 10, 1, 0.1, 0.15) for unit in range(1, 10))]
+    assert_returns(spark, "worst_units_per_isp", folder, expected)
+
+
+def test_missing_hours_do_not_stretch_the_trailing_day(spark, tables):
+    reports = [report(1, 0, 4, 1), report(1, 0.5, 5, 0), report(1, 23, 10, 0), report(1, 24, 5, 5), report(1, 48, 0, 0)]
+    expected = [
+        *((1, NEW_YEAR, 1, 10, 1, 0.1, 1), (1, NEW_YEAR + 23 * HOUR, 2, 20, 1, 0.05, 1)),
+        *((1, NEW_YEAR + DAY, 2, 20, 5, 0.25, 1), (1, NEW_YEAR + 2 * DAY, 1, 0, 0, None, 0)),
+    ]
+    assert_returns(spark, "rolling_unit_loss", tables(udp_latency=reports), expected)
+
+
+def test_daily_percentiles_lie_between_single_packets(spark, tables):
+    first = ping(MARCH_1, packets=[{"rtt": 40.0}, {"rtt": 900.0, "dup": 1}, {"x": "*"}, {"rtt": 10.0, "dup": 0}])
+    last = ping(MARCH_1 + DAY - 1, packets=[{"rtt": 20.0}, {"rtt": -1.0}, {"rtt": math.inf}])
+    folder = tables(probe_results=[first, last, ping(MARCH_1 + DAY)], msm_catalog=[measurement(1)])
+    expected = [("one.example", 4, date(2016, 3, 1), 3, 70 / 3, 12.0, 20.0, 36.0)]
+    assert_returns(spark, "target_daily_rtt", folder, expected)
+
+
+def test_a_pings_median_leaves_out_duplicates(spark, tables):
+    packets = [{"rtt": 8.0}, {"rtt": 1.0, "dup": 1}, {"rtt": 3.0}, {"x": "*"}]
+    folder = tables(probe_results=[ping(0, packets=packets, rtt_avg=4.0), ping(0, rtt_avg=-1.0), lookup(0)])
+    expected = [(1, 4.0, 5.5), (2, None, None)]
+    assert_returns(spark, "ping_details", folder, expected, "result_id", "rtt_average", "rtt_median")
+
+
+def test_a_gap_of_one_and_a_half_intervals_misses_one_result(spark, tables):
+    pings = [*(ping(second) for second in (0, 1000, 1000, 1149, 1299, 1699)), ping(1000, prb_id=11)]
+    folder = tables(probe_results=pings, msm_catalog=[measurement(1, start_time=1000, interval_s=100)])
+    assert_returns(spark, "schedule_completeness", folder, [(1, 10, 4, 4, 400, 0.5), (1, 11, 1, 0, None, 1.0)])
+
+
+def test_a_traceroute_that_ends_in_silence(spark, tables):
+    replies = [{"x": "*"}, {"addr": "b", "rtt": 7.0}, {"addr": "a", "rtt": 2.0}, {"addr": "b"}]
+    silent = traceroute("a", hops=[{"hop": 1, "replies": replies}, {"hop": 255, "error": "lost"}])
+    folder = tables(probe_results=[silent, traceroute("a"), traceroute("a", hops=None)])
+    hops = [
+        (1, 0, 1, None, 4, 3, 2, "b", 2.0, 4.5),
+        (1, 1, 255, "lost", 0, 0, 0, None, None, None),
+        (2, 0, 1, None, 1, 1, 1, "a", 1.0, 1.0),
+    ]
+    assert_returns(spark, "traceroute_hops", folder, hops)
+    headers = [(2, 2.0, False, False), (1, 1.0, True, True), (0, None, False, False)]
+    columns = ("total_hops", "last_rtt", "last_hop_responded", "destination_ip_responded")
+    assert_returns(spark, "traceroute_headers", folder, headers, *columns)
+
+
+def test_all_probes_form_one_series_of_gaps(spark, tables):
+    results = [ping(30), lookup(10, prb_id=11), ping(10, prb_id=None), ping(20), ping(90), ping(50, msm_type="ntp")]
+    expected = [(0, 1, 10, 0.25), (10, 2, 10, 0.75), (60, 1, 30, 1.0)]
+    assert_returns(spark, "all_probe_gaps", tables(probe_results=results), expected)
+
+
+def test_a_catalog_row_without_fields_is_no_miss(spark, tables):
+    folder = tables(
+        probe_results=[ping(5), ping(7, msm_id=2), ping(7, msm_id=2), ping(7, msm_id=None)],
+        result_lines=downloaded(record(msm_id=2, timestamp=3), record(msm_id=3, timestamp="x"), record(msm_id="4")),
+        msm_catalog=[{"msm_id": 1}],
+    )
+    assert_returns(spark, "catalog_misses", folder, [(2, 2, 1, 3, 7), (3, 0, 1, None, None)])
