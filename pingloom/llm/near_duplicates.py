@@ -5,8 +5,8 @@
 3. Overlapping buckets are gathered in a *pool*, so that a text is shuffled once or twice and not once per table.
 4. A pool is cut into blocks of bounded size, and each block links its candidates by their full sets. The
    pool's most central document, its *anchor*, is in every block, so a group of near copies costs linear work.
-5. What is not linked with the anchor is compared with the other blocks, unless so many of its shingles
-   occur nowhere else in the pool that no link is possible. No candidate link is left out.
+5. What is not linked with the anchor visits the other blocks that hold one of its rare shingles, and all
+   blocks only if its common shingles alone could make a link. No candidate link is left out.
 
 Tasks return one link per document, never pairs.
 
@@ -31,6 +31,8 @@ from pingloom.scratch import release
 # A block holds about this many shingles, where each document counts as so many more.
 BLOCK_SHINGLES = 1_000_000
 _DOCUMENT_WEIGHT = 200
+# A shingle is rare if no more than this many documents of a pool hold it. This steers work and never changes a link.
+RARE_HOLDERS = 32
 
 _SKETCH = "struct<n_shingles: bigint, digest: binary, halves: array<bigint>>"
 _SLICE_BYTES = 1 << 20
@@ -142,27 +144,59 @@ def _verify(candidates: DataFrame, similarity: Similarity, block_shingles: int)
         .join(within.withColumnRenamed("src", "doc_id"), ["pool", "doc_id"], "left")
         .withColumn("label", F.coalesce("dst", "doc_id"))
     )
-    # Even with the pool's smallest set, the overlap cannot exceed the shingles that a document shares at all.
-    least_union = F.col("n_shingles") + F.col("smallest") - F.col("shared")
     smallest = store(_per_pool(labelled, smallest=F.min("n_shingles")))
-    hopeful = store(
-        join_groups(labelled, smallest, "pool").where(
-            100 * F.col("shared") >= similarity.percent * least_union
-        ).drop("members")
-    )
-    apart = hopeful.where(F.col("label") != F.col("anchor"))
-    sides = store(_per_pool(apart, sides=blocks))
-    probes = join_groups(apart, sides, "pool").withColumns(
-        {"side": salt("doc_id", F.col("sides")), "block": F.explode(_each_of("blocks")), "probe": F.lit(True)}
+    is_apart = F.col("label") != F.col("anchor")
+    sized = join_groups(labelled, smallest, "pool").drop("members").withColumn("block", own_block)
+    hopeful, found = store_and_measure(sized.where(_may_link(F.col("shared"), similarity)), apart=F.count_if(is_apart))
+    release(labelled, smallest)
+    if not found["apart"]:
+        release(hopeful)
+        return within.drop("pool")
+
+    # The visitors of a block are cut into sides of a block's size, and the block is copied to each side.
+    visitors = store(_with_visits(hopeful.where(is_apart), hopeful, similarity))
+    visits = visitors.withColumn("block", F.explode("visits")).drop("visits")
+    visits, hosts = (rows.withColumn("place", F.xxhash64("pool", "block")) for rows in (visits, hopeful))
+    sides = store(visits.groupBy("place").agg(F.count("*").alias("members"), blocks.alias("sides")))
+    probes = join_groups(visits, sides, "place").withColumns(
+        {"side": salt(F.struct("place", "doc_id"), F.col("sides")), "probe": F.lit(True)}
     )
-    targets = join_groups(hopeful, sides, "pool").withColumns(
-        {"side": F.explode(_each_of("sides")), "block": own_block, "probe": F.lit(False)}
+    targets = join_groups(hosts, sides, "place").withColumns(
+        {"side": F.explode(_each_of("sides")), "probe": F.lit(False)}
     )
     across = _link(probes.unionByName(targets), similarity, "block", "side")
-    release(labelled, smallest, hopeful, sides)
+    release(hopeful, visitors, sides)
     return within.union(across).drop("pool")
 
 
+def _may_link(overlap: Column, similarity: Similarity) -> Column:
+    """Whether this overlap would link a document with the most favourable set that its pool can hold."""
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - overlap, F.lit(0))
+    return 100 * overlap >= similarity.percent * least_union
+
+
+def _with_visits(visitors: DataFrame, pools: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add as ``visits`` the other blocks of its pool in which a document can have a link."""
+    # Spark applies this limit before the shuffle too, so the holders of a common shingle never meet in a task.
+    numbered = _shingles(pools, similarity, "block").withColumn(
+        "number", F.row_number().over(Window.partitionBy("pool", "shingle").orderBy("doc_id"))
+    )
+    rare = (
+        numbered.where(F.col("number") <= RARE_HOLDERS + 1)
+        .groupBy("pool", "shingle")
+        .agg(F.collect_list("doc_id").alias("holders"), F.sort_array(F.collect_set("block")).alias("held_in"))
+        .where(F.size("holders") <= RARE_HOLDERS)
+    )
+    leads = (
+        rare.select("pool", F.explode("holders").alias("doc_id"), "held_in")
+        .groupBy("pool", "doc_id")
+        .agg(F.count("*").alias("rare"), F.flatten(F.collect_set("held_in")).alias("leads"))
+    )
+    needs_no_lead = _may_link(F.col("n_shingles") - F.zeroifnull("rare"), similarity)
+    visits = F.array_except(F.when(needs_no_lead, _each_of("blocks")).otherwise(F.col("leads")), F.array("block"))
+    return visitors.join(leads, ["pool", "doc_id"], "left").withColumn("visits", visits).drop("rare", "leads")
+
+
 def _link(tiles: DataFrame, similarity: Similarity, *tile_keys: str) -> DataFrame:
     """Edges from each ``label`` to that of its component in a tile, which is the anchor if it holds that."""
 
@@ -180,9 +214,8 @@ def _link(tiles: DataFrame, similarity: Similarity, *tile_keys: str) -> DataFram
 
 def _with_shared_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Add how many of a document's shingles are ``shared`` with any other document of its pool."""
-    hashed = text_function(rows.sparkSession, Similarity.hashed_sets, similarity, "array<bigint>", _SLICE_BYTES)
     holders = (
-        rows.select("pool", "doc_id", F.explode_outer(hashed("text")).alias("shingle"))
+        _shingles(rows, similarity)
         .groupBy("pool", "shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     )
@@ -191,6 +224,11 @@ def _with_shared_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return counted.withColumn("shared", F.col("n_shingles") - F.zeroifnull("count")).drop("count")
 
 
+def _shingles(rows: DataFrame, similarity: Similarity, *columns: str) -> DataFrame:
+    hashed = text_function(rows.sparkSession, Similarity.hashed_sets, similarity, "array<bigint>", _SLICE_BYTES)
+    return rows.select("pool", "doc_id", *columns, F.explode_outer(hashed("text")).alias("shingle"))
+
+
 def _per_pool(rows: DataFrame, **aggregates: Column) -> DataFrame:
     named = (value.alias(name) for name, value in aggregates.items())
     return rows.groupBy("pool").agg(F.count("*").alias("members"), *named)

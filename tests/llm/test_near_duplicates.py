@@ -58,6 +58,14 @@ def texts():
     return everything
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows are sent to be compared within blocks and then, if any, across them."""
+    counts, link = [], near_duplicates._link
+    monkeypatch.setattr(near_duplicates, "_link", lambda *given: counts.append(given[0].count()) or link(*given))
+    return counts
+
+
 def test_groups_are_those_of_all_pairs(spark, texts):
     groups = near_duplicate_groups(cluttered(documents(spark, texts)), Similarity(percent=85))
     assert_same_rows(groups.collect(), brute_force(texts, 85))
@@ -69,15 +77,20 @@ def test_no_link_is_lost_when_hot_groups_are_cut_into_blocks(spark, texts, no_br
     assert_same_rows(groups.collect(), brute_force(texts, 80))
 
 
-def test_large_families_need_no_comparisons_across_blocks(spark, monkeypatch):
-    tile_rows, link = [], near_duplicates._link
-    monkeypatch.setattr(near_duplicates, "_link", lambda *given: tile_rows.append(given[0].count()) or link(*given))
+def test_large_families_need_no_comparisons_across_blocks(spark, tile_rows):
     chance, original = random.Random(1), prose(1, 300)
     near_copies = [edited(original, 15, chance), *(edited(original, 1, chance) for _ in range(300))]
     on_one_template = [f"{prose(2, 150)} {prose(1000 + seed, 30)}" for seed in range(300)]
     groups = near_duplicate_groups(documents(spark, near_copies + on_one_template), block_shingles=5_000)
     assert groups.where("doc_id = component_id").count() == 2 + 300
-    assert tile_rows[0] < 1_000 and tile_rows[1] == 0
+    assert tile_rows[0] < 1_000 and sum(tile_rows[1:]) == 0
+
+
+def test_twins_on_one_template_visit_only_each_others_block(spark, tile_rows):
+    twins = [f"{prose(2, 150)} {prose(1000 + seed, 30)} {stamp}" for seed in range(200) for stamp in ("old", "new")]
+    groups = near_duplicate_groups(documents(spark, twins), block_shingles=5_000)
+    assert_same_rows(groups.collect(), [(doc_id, 177, doc_id // 2 * 2) for doc_id in range(400)])
+    assert 0 < tile_rows[1] <= 4 * len(twins)
 
 
 def test_half_keys_agree_as_often_as_their_number_assumes():
