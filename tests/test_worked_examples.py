@@ -244,3 +244,89 @@ def test_a_catalog_row_without_fields_is_no_miss(spark, tables):
         msm_catalog=[{"msm_id": 1}],
     )
     assert_returns(spark, "catalog_misses", folder, [(2, 2, 1, 3, 7), (3, 0, 1, None, None)])
+
+
+def test_downloads_are_summed_by_origin_probe_and_prefix(spark, tables):
+    lines = [record(rcvd=1), dumps(dumps(record())), record(type="dns", sent=4, rcvd=0), "{cut off"]
+    odd = [record(origin="", rcvd="3"), record(origin="240.1.9.9", prb_id=..., sent=2)]
+    folder = tables(result_lines=downloaded(*lines, *odd))
+    by_origin = [("240.1.2.3", 10, 4, 6, 0.6), ("", None, None, None, None), ("240.1.9.9", 2, 3, -1, -0.5)]
+    assert_returns(spark, "loss_rate_by_origin", folder, by_origin)
+    assert_returns(spark, "loss_rate_by_probe", folder, [(10, 6, 4, 1 / 3), (None, 2, 3, -0.5)])
+    assert_returns(spark, "loss_rate_by_prefix", folder, [("240.1", 8, 7, 0.125)])
+
+
+def test_downloads_fail_from_one_lost_packet_in_ten(spark, tables):
+    counts = [("ping", 10, 9), ("ping", 20, 19), ("ping", 0, 0), ("dns", 3, 0)]
+    lines = [record(timestamp=7, type=kind, sent=sent, rcvd=rcvd) for kind, sent, rcvd in counts]
+    folder = tables(result_lines=downloaded(*lines, {}))
+    flags = [
+        *((1, "10", "7", "ping", 1, 0.1, True), (2, "10", "7", "ping", 1, 0.05, False)),
+        *((3, "10", "7", "ping", 0, None, None), (4, "10", "7", "dns", None, None, None)),
+        (5, "NO_PROBE_ID", "NO_TIMESTAMP", None, None, None, None),
+    ]
+    assert_returns(spark, "flag_failures", folder, flags)
+    assert_returns(spark, "failure_analysis", folder, [("10", "7", 4, 1), ("NO_PROBE_ID", "NO_TIMESTAMP", 1, 0)])
+
+
+def test_downloads_without_a_type_take_that_of_their_measurement(spark, tables):
+    kinds = [("ping", "b"), (..., "B"), ("Ping", ""), ("traceroute", None)]
+    lines = [record(timestamp=7, type=kind, origin=origin) for kind, origin in kinds]
+    folder = tables(result_lines=downloaded(*lines, {}), msm_catalog=[measurement(1, "dns")])
+    counts, unknown = (1, 1, 1, 1, 3, ";B;b"), (None, None, "None ; None", 0, 0, 0, 1, 0, "")
+    assert_returns(spark, "probe_target_summary", folder, [(10, "one.example", "10 ; one.example", *counts), unknown])
+    assert_returns(spark, "compound_key_summary", folder, [(10, 7, "10 ; 7", *counts), unknown])
+
+
+def test_packet_lines_need_two_integers(spark, tables):
+    texts = ["7\t3\t2", "7\t3\t2", " 7\t+4\t 1 \t", "7\t3.0\t1", "7\t3", "7\t3\t2\t1", "None\t0\t0", "8\tNone\t1"]
+    folder = tables(packet_lines=[{"task_file": "by_probe/a/b", "line_text": text} for text in texts])
+    expected = [("by_probe", "7", 10, 5, 0.5), ("by_probe", "None", 0, 0, None)]
+    assert_returns(spark, "reduce_packet_lines", folder, expected)
+
+
+def test_two_neighbours_and_a_silent_unit(spark, tables):
+    hours = [(1, 0, 2, 1), (1, 1, 9, 1), (2, 0, 0, 7), (2, 1, 10, 0), (3, 0, 0, 0)]
+    profiles = [profile(1, "Net ", census_block="b", utc_offset=-5), profile(2, "net", census_block="b")]
+    folder = tables(udp_latency=[report(*hour) for hour in hours], unit_info=profiles)
+    levels = [(0, 1, 1, 10, 0, 1.0), (10, 1, 1, 10, 1, 0.75), (33, 1, 1, 3, 1, 0.5), (100, 1, 1, 7, 7, 0.25)]
+    assert_returns(spark, "hourly_loss_counts", folder, levels)
+    by_provider = [("net", NEW_YEAR, 2, 10, 8, 0.8, 2), ("net", NEW_YEAR + HOUR, 2, 20, 1, 0.05, 1)]
+    assert_returns(spark, "isp_hourly_loss", folder, [*by_provider, (None, NEW_YEAR, 1, 0, 0, None, 0)])
+    joined = [(1, "net", 19), (1, "net", 20), (2, "net", None), (2, "net", None), (3, None, None)]
+    assert_returns(spark, "hourly_loss_with_unit_info", folder, joined, "unit_id", "isp", "local_hour")
+    assert_returns(spark, "multihoming_experiment", folder, [(1, 2, "b", True, 2, 2, 1, 1, 0.5)])
+
+
+def test_orders_longer_than_a_day_are_cut_into_whole_days(spark, tables):
+    start = MARCH_1 + HOUR
+    orders = [
+        {"start_time": start, "end_time": start + DAY, "id_list": ' 1\r\n{"measurements": [1, "9", 2]}\n-5'},
+        {"start_time": start, "end_time": start + DAY + 1, "id_list": "3"},
+    ]
+    folder = tables(
+        fetch_requests=orders,
+        msm_catalog=[measurement(1, start_time=start), measurement(3, None, start_time=start, stop_time=5)],
+        landed_files=[{"file_path": "/a/2016-03-01_dns.1", "size_bytes": 0}],
+    )
+    assert_returns(spark, "requested_measurement_ids", folder, [(1, 1, 2, True), (1, 2, 1, False), (2, 3, 1, True)])
+    slices = [
+        (1, 1, start, start + DAY, "2016-03-01-01-00_ping.1"),
+        (1, 2, start, start + DAY, "2016-03-01-01-00_unknown.2"),
+        (2, 3, MARCH_1, MARCH_1 + DAY - 1, "2016-03-01-00-00_unknown.3"),
+        (2, 3, MARCH_1 + DAY, MARCH_1 + 2 * DAY - 1, "2016-03-02-00-00_unknown.3"),
+    ]
+    assert_returns(spark, "slice_request_windows", folder, slices)
+    spans = [
+        *((1, start, None, "skip", None), (2, None, None, "no_summary", None)),
+        (3, start, 5, "fetch", "/data/results/2016/03/2016-03-01_unknown.3"),
+    ]
+    assert_returns(spark, "whole_span_fetch_plan", folder, spans)
+
+
+def test_overlapping_ranges_give_the_country_of_the_first(spark, tables):
+    ranges = [place("240.1.2", country_code="AA"), place("240.1.2", country_code="BB"), place("240.1.3")]
+    located = [ping(0, 1), ping(0, prb_id=11), lookup(0, origin="240.1.2.3")]
+    unknown = [ping(0, sent=0, origin="240.1.3.1"), lookup(0, origin=" 240.1.2.3")]
+    folder = tables(probe_results=located + unknown, geo_ranges=ranges)
+    assert_returns(spark, "failures_by_country", folder, [("AA", 3, 2, 2, 1, 0.5), (None, 2, 1, 0, 0, None)])
