@@ -86,6 +86,12 @@ def test_large_families_need_no_comparisons_across_blocks(spark, tile_rows):
     assert tile_rows[0] < 1_000 and sum(tile_rows[1:]) == 0
 
 
+def test_a_divided_pool_in_which_no_link_is_possible(spark):
+    texts = [f"{prose(2, 150)} {prose(1000 + seed, 45)}" for seed in range(60)]
+    groups = near_duplicate_groups(documents(spark, texts), block_shingles=2_000)
+    assert_same_rows(groups.collect(), brute_force(texts, 80))
+
+
 def test_twins_on_one_template_visit_only_each_others_block(spark, tile_rows):
     twins = [f"{prose(2, 150)} {prose(1000 + seed, 30)} {stamp}" for seed in range(200) for stamp in ("old", "new")]
     groups = near_duplicate_groups(documents(spark, twins), block_shingles=5_000)
