@@ -4,7 +4,11 @@ A text becomes a *template*: its lower-case words without punctuation, with a ty
 the *slot* of each number, name and unit. Windows of the documents' templates are joined with those of
 the items by hash. Windows that line up form an alignment, which counts only if its slots are
 consistent: a value that the item repeats is repeated in the document, and different names stay different.
-A window that is mostly slots fits too many texts, so it is joined by its values as well.
+
+A window that is mostly slots fits too many texts, so alignments start from *seeds*: windows with half a
+window's worth of plain words, or with all that the item has, stretched as far as it takes to hold them.
+The item's other windows are then compared with the document at each seed's shift. Away from a seed, as
+in an item without a plain word, they match only with the same values.
 
 Null and empty texts match nothing, nor do items of fewer than ``MIN_ITEM_TOKENS`` tokens or rows with a
 null id. Texts are read whole. Repeated rows give the result of one. Other columns play no part.
@@ -46,6 +50,7 @@ _WORD = r"\p{L}[\p{L}\p{M}]*+"
 _NUMERAL = r"[0-9]++(?:[.,:/][0-9]++){0,8}"
 _SIMPLE_TOKEN = rf"{_WORD}|{_NUMERAL}|[%$€£¥°]"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})|{_SIMPLE_TOKEN}"
+_TOKEN_ARRAYS = ["tokens", "template"]
 _READING = ["doc_id", "item_id", "cased", "item_tokens"]
 _ALIGNMENT = [*_READING, "shift"]
 
@@ -70,17 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     The row gives the ``matched_tokens``, their ``share`` of the item, the least ``consistency`` of the
     alignments, and whether the item is ``reparameterised``: some slot has another value.
     """
-    index, found = store_and_measure(
-        _item_windows(benchmark, rule.window), widths=F.collect_set(F.size("template")), windows=F.count("*")
-    )
-    widths = F.lit(sorted(found["widths"]) or [rule.window])
-    windows = _windows(canonicalise(docs.select("doc_id", "text").dropna()), widths)
-    if found["windows"] <= MAX_BROADCAST_WINDOWS:
-        windows = store(_with_values(windows.join(F.broadcast(index.select("key")), "key", "left_semi")))
-    else:
-        windows = _with_values(windows)
-    probes = windows.select("doc_id", "key", "values_key", "position", "values")
-    hits = lookup(probes, index, ["key", "values_key"], spread_by="doc_id", how="inner")
+    hits = _matching_windows(docs.select("doc_id", "text").dropna(), benchmark, rule.window)
 
     def if_consistent(value: Column) -> Column:
         return F.when(F.col("consistency") >= rule.min_consistency, value)
@@ -129,29 +124,79 @@ def canonicalise(rows: DataFrame) -> DataFrame:
     return tokenised.withColumn("template", F.zip_with("tokens", F.transform("tokens", F.lower), placeholder))
 
 
+def _matching_windows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The pairs of a document's and an item's window that are seeds, line up with a seed, or have equal values."""
+    index, found = store_and_measure(
+        _item_windows(benchmark, window),
+        widths=F.collect_set(F.least(F.size("template"), F.lit(window))),
+        seed_words=F.collect_set(F.when(F.size("template") > window, _plain_words())),
+        windows=F.count("*"),
+    )
+    spans = [_spans(F.lit(width)) for width in sorted(found["widths"]) or [window]]
+    spans += [_stretched_spans(F.lit(words), window) for words in sorted(found["seed_words"])]
+    windows = _windows(canonicalise(docs), spans)
+    if found["windows"] <= MAX_BROADCAST_WINDOWS:
+        windows = store(_with_values(windows.join(F.broadcast(index.select("key")), "key", "left_semi")))
+    else:
+        windows = _with_values(windows)
+
+    # Only the item tells whether a window that is mostly slots is a seed, so a document offers it both ways.
+    is_vague, by_values = 2 * _plain_words() < F.size("template"), F.xxhash64("values")
+    values_keys = F.explode(F.when(is_vague, F.array(F.lit(0), by_values)).otherwise(F.array(F.lit(0))))
+    probes = windows.select("doc_id", "key", "position", "values", values_keys.alias("values_key"))
+    hits = store(lookup(probes, index, ["key", "values_key"], spread_by="doc_id", how="inner"))
+
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    seeds = hits.where("is_seed").select(*_READING, shift).distinct()
+    others = lookup(seeds, index.where(~F.col("is_seed")), _READING[1:], spread_by="doc_id", how="inner")
+    placed = others.withColumn("position", F.col("item_position") + F.col("shift")).drop("shift")
+    vague = probes.where(F.col("values_key") != 0).drop("values_key")
+    return hits.unionByName(placed.join(vague, ["doc_id", "position", "key"]))
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's windows, and those of the item in lower case, which match copies that have lost their capitals."""
     spellings = F.create_map(F.lit(True), F.col("text"), F.lit(False), F.lower("text"))
     items = benchmark.select("item_id", "text").dropna().select("item_id", F.explode(spellings).alias("cased", "text"))
     width = F.greatest(F.least(F.size("tokens"), F.lit(window)), F.lit(min(MIN_ITEM_TOKENS, window)))
-    windows = _with_values(_windows(canonicalise(items).withColumn("item_tokens", F.size("tokens")), F.array(width)))
-    return windows.withColumnsRenamed({"position": "item_position", "values": "item_values"}).distinct()
+    seed_words = F.greatest(F.least(F.ceil(width / 2).cast("int"), _plain_words()), F.lit(1))
+    templates = canonicalise(items).withColumns({"item_tokens": F.size("tokens"), "seed_words": seed_words})
+    return (
+        _with_values(_windows(templates, [_spans(width), _stretched_spans(F.col("seed_words"), window)]))
+        .withColumn("is_seed", _plain_words() >= F.col("seed_words"))
+        .withColumn("values_key", F.when(F.col("is_seed"), 0).otherwise(F.xxhash64("values")))
+        .withColumnsRenamed({"position": "item_position", "values": "item_values"})
+        .drop("seed_words")
+        .distinct()
+    )
 
 
-def _windows(templates: DataFrame, widths: Column) -> DataFrame:
-    """For each width and each ``position`` at which a window fits: its ``tokens``, ``template`` and hash ``key``."""
-    last = F.size("template") - F.col("width")
-    positions = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    placed = templates.withColumn("width", F.explode(widths)).withColumn("position", positions)
-    cut = placed.withColumns({name: F.slice(name, F.col("position") + 1, "width") for name in ("tokens", "template")})
-    return cut.withColumn("key", F.xxhash64("template")).drop("width")
+def _spans(width: Column) -> Column:
+    """The ``first`` and ``last`` position of every run of so many tokens of the ``template``."""
+    size = F.size("template")
+    firsts, lasts = F.sequence(F.lit(0), size - width), F.sequence(width - 1, size - 1)
+    return F.when(size >= width, F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).otherwise(F.array())
+
+
+def _stretched_spans(words: Column, window: int) -> Column:
+    """The ``first`` and ``last`` position of every so many successive plain words that no window holds."""
+    plain = F.array_compact(F.transform("template", lambda kind, at: F.when(~_is_slot(kind), at)))
+    spans = F.arrays_zip(plain.alias("first"), F.slice(plain, words, F.size("template")).alias("last"))
+    return F.filter(spans, lambda span: span["last"] - span["first"] >= window)
+
+
+def _windows(templates: DataFrame, spans: list[Column]) -> DataFrame:
+    """For each of the spans: its ``position``, ``tokens``, ``template`` and hash ``key``."""
+    # With an inner generator, Spark would work out the templates again just to see whether they have a span.
+    placed = templates.withColumn("spans", F.concat(*spans)).select(*templates.columns, F.inline_outer("spans"))
+    start, width = F.col("first") + 1, F.col("last") - F.col("first") + 1
+    cut = placed.dropna(subset="first").withColumns({name: F.slice(name, start, width) for name in _TOKEN_ARRAYS})
+    return cut.withColumn("key", F.xxhash64("template")).withColumnRenamed("first", "position").drop("last")
 
 
 def _with_values(windows: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by their ``values``, whose hash is the ``values_key`` of a window that is mostly slots."""
-    is_vague = 2 * F.size(F.filter("template", _is_slot)) > F.size("template")
-    valued = windows.withColumn("values", F.transform("tokens", _value)).drop("tokens")
-    return valued.withColumn("values_key", F.when(is_vague, F.xxhash64("values")).otherwise(0))
+    """Replace ``tokens`` by their ``values``."""
+    return windows.withColumn("values", F.transform("tokens", _value)).drop("tokens")
 
 
 def _aligned_tokens(hits: DataFrame) -> DataFrame:
@@ -190,5 +235,10 @@ def _value(token: Column) -> Column:
     return F.lower(F.substring_index(token, " ", -1))
 
 
+def _plain_words() -> Column:
+    """How many tokens of the ``template`` are no slots."""
+    return F.size(F.filter("template", lambda kind: ~_is_slot(kind)))
+
+
 def _is_slot(kind: Column) -> Column:
     return kind.isin(NUMBER, NAME, UNIT)

@@ -49,6 +49,30 @@ def test_copies_and_consistent_variants_are_found(spark, monkeypatch, no_broadca
     )
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, decontamination.MAX_BROADCAST_WINDOWS])
+def test_questions_dense_in_numbers_are_found_with_other_values(spark, monkeypatch, no_broadcast, broadcast_windows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
+    items = [
+        "Tom drives 60 miles in 2 hours and 30 miles in 1 hour. What is his average speed?",
+        "add 1 kg 200 g to 3 kg 400 g plus 5 kg 600 g less 7 kg 800 g exactly",
+        "sort 1 2 3 4 5 6 7 8 9 10 11 12 13 14 and 15",
+        "What is 12 + 15 + 18?",
+    ]
+    texts = [
+        "Sam drives 80 miles in 3 hours and 45 miles in 1 hour. What is his average speed?",
+        "Sam drives 80 miles in 3 hours and 45 miles in 1 hour.",
+        f"{prose(1, 9)} add 2 lb 9 oz to 4 lb 7 oz plus 6 lb 5 oz less 8 lb 3 oz exactly",
+        "sort 21 22 23 24 25 26 27 28 29 30 31 32 33 34 and 35",
+        "What is 7 + 8 + 9?",
+        "add 2 lb 9 oz to 4 km 7 m plus 6 feet 5 inches less 8 hours 3 minutes exactly",
+        "Sam paid 80 dollars in 3 days and 45 dollars for 1 week.",
+        "pages 1 2 3 4 5 6 7 8 20 30 40 50 60 70",
+    ]
+    found = find_contamination(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
+    expected = [(0, 0, 18, 1.0), (1, 0, 13, 13 / 18), (2, 1, 21, 1.0), (3, 2, 17, 1.0), (4, 3, 5, 1.0)]
+    assert_same_rows(found.collect(), [(*row, 1.0, True) for row in expected])
+
+
 def test_a_row_of_numbers_matches_only_itself(spark):
     docs = documents(spark, [" ".join(map(str, range(first, first + 20))) for first in (0, 50)])
     assert [row.doc_id for row in find_contamination(docs, benchmark_of(spark, [docs.first()])).collect()] == [0]
