@@ -10,8 +10,11 @@ window's worth of plain words, or with all that the item has, stretched as far a
 The item's other windows are then compared with the document at each seed's shift. Away from a seed, as
 in an item without a plain word, they match only with the same values.
 
-Null and empty texts match nothing, nor do items of fewer than ``MIN_ITEM_TOKENS`` tokens or rows with a
-null id. Texts are read whole. Repeated rows give the result of one. Other columns play no part.
+An item needs ``MIN_ITEM_TOKENS`` tokens, counting every word of a name. If its template is shorter than
+that, it says too little, and the item is matched word for word in lower case.
+
+Null and empty texts match nothing, nor do shorter items or rows with a null id. Texts are read whole.
+Repeated rows give the result of one. Other columns play no part.
 """
 
 from dataclasses import dataclass
@@ -75,7 +78,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     The row gives the ``matched_tokens``, their ``share`` of the item, the least ``consistency`` of the
     alignments, and whether the item is ``reparameterised``: some slot has another value.
     """
-    hits = _matching_windows(docs.select("doc_id", "text").dropna(), benchmark, rule.window)
+    docs = docs.select("doc_id", "text").dropna()
+    hits = _matching_windows(docs, benchmark, rule.window)
 
     def if_consistent(value: Column) -> Column:
         return F.when(F.col("consistency") >= rule.min_consistency, value)
@@ -95,6 +99,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
             F.bool_or("reparameterised").alias("reparameterised"),
         )
     )
+    if (quotations := _quoted_short_items(docs, benchmark)) is not None:
+        readings = readings.unionByName(quotations)
     # Of the item with and without capitals, the one that aligns further decides.
     share = (F.col("matched_tokens") / F.col("item_tokens")).alias("share")
     best = F.max(F.struct("aligned_tokens", "matched_tokens", share, "consistency", "reparameterised"))
@@ -154,6 +160,27 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, window: int) -> Dat
     return hits.unionByName(placed.join(vague, ["doc_id", "position", "key"]))
 
 
+def _quoted_short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """A reading for each word-for-word copy of an item whose template is too short; None without such items."""
+
+    def literally(rows: DataFrame) -> DataFrame:
+        words = F.regexp_extract_all(F.lower("text"), F.lit(_SIMPLE_TOKEN), 0)
+        return rows.withColumn("tokens", words).withColumn("template", F.col("tokens")).drop("text")
+
+    short = benchmark.select("item_id", "text").dropna().where(F.regexp_count("text", F.lit(_TOKEN)) < MIN_ITEM_TOKENS)
+    items = literally(short).select("item_id", F.size("tokens").alias("item_tokens"), F.xxhash64("tokens").alias("key"))
+    index, found = store_and_measure(
+        items.where(F.col("item_tokens") >= MIN_ITEM_TOKENS).distinct(), widths=F.collect_set("item_tokens")
+    )
+    if not found["widths"]:
+        return None
+    windows = _windows(literally(docs), [_spans(F.lit(width)) for width in sorted(found["widths"])])
+    copies = lookup(windows.select("doc_id", "key"), index, ["key"], spread_by="doc_id", how="inner")
+    whole = dict.fromkeys(("aligned_tokens", "matched_tokens"), F.col("item_tokens"))
+    unchanged = {"cased": F.lit(False), "consistency": F.lit(1.0), "reparameterised": F.lit(False)}
+    return copies.drop("key").distinct().withColumns(whole | unchanged)
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's windows, and those of the item in lower case, which match copies that have lost their capitals."""
     spellings = F.create_map(F.lit(True), F.col("text"), F.lit(False), F.lower("text"))

@@ -73,6 +73,19 @@ def test_questions_dense_in_numbers_are_found_with_other_values(spark, monkeypat
     assert_same_rows(found.collect(), [(*row, 1.0, True) for row in expected])
 
 
+def test_a_short_item_with_a_long_name_is_found_word_for_word(spark, either_join):
+    items = ["Where was Barack Obama born?", "Mary Ann Evans met George Henry Lewes", "Who is Barack Obama?"]
+    texts = [
+        f"{prose(1, 50_000)} {items[0]} {items[0]}",
+        items[0].lower(),
+        f"Young {items[1]} in town.",
+        items[2],
+        "Where was Marie Curie born?",
+    ]
+    found = find_contamination(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
+    assert_same_rows(found.collect(), [(*row, 1.0, 1.0, False) for row in [(0, 0, 5), (1, 0, 5), (2, 1, 7)]])
+
+
 def test_a_row_of_numbers_matches_only_itself(spark):
     docs = documents(spark, [" ".join(map(str, range(first, first + 20))) for first in (0, 50)])
     assert [row.doc_id for row in find_contamination(docs, benchmark_of(spark, [docs.first()])).collect()] == [0]
