@@ -11,6 +11,10 @@ with every page and lose an article that was published twice:
 * Inside that container, or between unique runs, only text that nearly every page holds goes.
 * A page with little unique text is a copy of others, and keeps its least repeated text.
 
+Pages are counted over the whole host, and again within each *section*: the host's pages with one tag
+skeleton. Either count can make a repeat, so a small section of a large host loses its own boilerplate too.
+A page left with less than a window of unique words is a copy, and only the host's counts apply to it.
+
 A large host is cut into shards of bounded size. A substring that the host repeats often enough is
 repeated in proportion in some shard, so the shards' suffix arrays nominate, and the nominees are then
 counted over the whole host. The result does not depend on the shards.
@@ -32,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import store
-from pingloom.llm.markup import Block, Zone, split_blocks
+from pingloom.llm.markup import INLINE_TAGS, VOID_TAGS, Block, Zone, split_blocks
 from pingloom.llm.urls import url_host
 from pingloom.llm.words import distinct_pairs, offsets_of, scramble, split_words, suffix_array, window_hashes
 from pingloom.llm.workers import ship_library
@@ -47,7 +51,19 @@ SHARD_BYTES = 4 << 20
 # The fields of a block after its tags and text.
 _LAYOUT = np.dtype([(name, np.int32) for name in Block._fields[2:]])
 _SHARD = ["host", "shard"]
-_WINDOW = "host string, shards int, window array<string>"
+# The pages over which a window is counted, and the shards that hold them. The whole host has no ``section``.
+_SCOPE = ["host", "shards", "section", "section_shards"]
+_WINDOW = "host string, shards int, section bigint, section_shards int, window array<string>"
+_QUOTAS = ["repeated_from", "prevalent_from", "template_from"]
+# Sections are dealt out in pieces of which this many fill a shard, so that the shards come out even.
+_PIECES_PER_SHARD = 8
+
+# Tags that come and go with a page's content are no part of its skeleton.
+_CONTENT_TAGS = INLINE_TAGS | VOID_TAGS | set(
+    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre script style title ul".split()
+)
+_TAG_RUN = rf"(?i)(?:<(?!(?:{'|'.join(sorted(_CONTENT_TAGS))})[\s/>])[a-z][^<>]*+>\s*+){{1,64}}"
+_TAG_AND_CLASS = r"""(?i)(<[^\s>]++)(?:[^>]*?(\s)class\s*+=\s*+["']?([\w-]*+))?[^>]*+>\s*+"""
 
 
 @dataclass(frozen=True)
@@ -55,6 +71,8 @@ class Thresholds:
     """On how many of a host's pages a substring must be to be *repeated*, and to be part of the *template*.
 
     A repeat with the template's share of too few pages is *prevalent*: it is no sign of main text, but stays in it.
+    The shares also hold within a section, for what at least ``template_pages`` of its pages have: a few copies of
+    one story may well be alone with their skeleton.
     """
 
     repeated_pages: int = 2
@@ -71,37 +89,61 @@ def extract_main_text(
     Character references are decoded, white space becomes single spaces, and blocks are joined by one space.
     """
     ship_library(pages.sparkSession)
-    hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    weight = F.coalesce(F.octet_length("html"), F.lit(0)) + 256
-    shards = F.ceil(F.sum(weight) / shard_bytes).cast("int")
-    hosts = store(
-        hosted.groupBy("host").agg(
-            F.count("*").alias("count"),
-            shards.alias("shards"),
-            _page_quota(thresholds.repeated_pages, thresholds.repeated_share).alias("repeated_from"),
-            _page_quota(thresholds.repeated_pages, thresholds.template_share).alias("prevalent_from"),
-            _page_quota(thresholds.template_pages, thresholds.template_share).alias("template_from"),
-        )
-    )
+    hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"), _skeleton("html").alias("section"))
+    sections = _sections(hosted, thresholds, shard_bytes)
     identity = f"page_id {dict(pages.dtypes)['page_id']}, url string"
-    parsed = hosted.mapInArrow(_parse, f"{identity}, host string, layout binary, stream binary")
+    parsed = hosted.mapInArrow(_parse, f"{identity}, host string, section bigint, layout binary, stream binary")
     page = F.struct("page_id", "url", "stream")
-    placed = lookup(parsed, hosts.drop("count"), ["host"], page, key_counts=hosts)
-    by_shard = placed.withColumn("shard", salt(page, F.col("shards"))).groupBy(*_SHARD)
+    placed = lookup(parsed, sections.drop("count"), ["host", "section"], page, key_counts=sections)
+
+    def by_shard_of(rows: DataFrame, piece: Column):
+        shard = (F.coalesce("section", F.lit(0)) + F.col("piece")) % F.col("shards")
+        return rows.withColumn("piece", piece).withColumn("shard", shard).drop("piece").groupBy(*_SHARD)
 
     def to_every_shard(windows: DataFrame):
-        return windows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).groupBy(*_SHARD)
+        return by_shard_of(windows, F.explode(F.sequence(F.lit(0), F.coalesce("section_shards", "shards") - 1)))
 
+    by_shard = by_shard_of(placed, salt(page, F.col("section_shards")))
     nominees = by_shard.applyInArrow(_nominate, _WINDOW).distinct()
     partial = by_shard.cogroup(to_every_shard(nominees)).applyInArrow(_count, f"{_WINDOW}, pages bigint")
-    repeats = partial.groupBy("host", "shards", "window").agg(F.sum("pages").alias("pages"))
+    repeats = partial.groupBy(*_SCOPE, "window").agg(F.sum("pages").alias("pages"))
     return by_shard.cogroup(to_every_shard(repeats)).applyInArrow(
         _keep_unique_runs, f"{identity}, text string, repeated_blocks bigint"
     )
 
 
+def _skeleton(html: str) -> Column:
+    """A hash, never negative, of a page's distinct runs of start tags, each with its first class less long numbers."""
+    runs = F.array_distinct(F.regexp_extract_all(html, F.lit(_TAG_RUN), 0))
+    bare = F.transform(runs, lambda run: F.regexp_replace(run, _TAG_AND_CLASS, "$1$2$3"))
+    kinds = F.transform(bare, lambda run: F.regexp_replace(run, "[0-9]{3,}", ""))
+    return F.shiftrightunsigned(F.xxhash64(F.sort_array(F.array_distinct(kinds))), 2)
+
+
+def _sections(hosted: DataFrame, thresholds: Thresholds, shard_bytes: int) -> DataFrame:
+    """Each section's ``count`` of pages, and the shards and page quotas of the section and of its host."""
+
+    def quotas(prefix: str, least: int) -> dict[str, Column]:
+        pages = (thresholds.repeated_pages, thresholds.repeated_pages, thresholds.template_pages)
+        shares = (thresholds.repeated_share, thresholds.template_share, thresholds.template_share)
+        return {prefix + name: _page_quota(max(own, least), share) for name, own, share in zip(_QUOTAS, pages, shares)}
+
+    weight = F.coalesce(F.octet_length("html"), F.lit(0)) + 256
+    sizes = store(hosted.groupBy("host", "section").agg(F.count("*").alias("count"), F.sum(weight).alias("bytes")))
+    shards = F.ceil(F.sum("bytes") / shard_bytes).cast("int").alias("shards")
+    hosts = sizes.groupBy("host").agg(F.sum("count").alias("count"), shards).withColumns(quotas("", 0))
+    pieces = F.ceil(F.col("bytes") * _PIECES_PER_SHARD / shard_bytes)
+    return store(
+        lookup(sizes, hosts.withColumnRenamed("count", "host_pages"), ["host"], "section")
+        .withColumns(quotas("section_", thresholds.template_pages))
+        .withColumn("section_shards", F.least(pieces, "shards").cast("int"))
+        .withColumn("counted_apart", F.col("count").between(F.col("section_repeated_from"), F.col("host_pages") - 1))
+        .drop("bytes", "host_pages")
+    )
+
+
 def _page_quota(least: int, share: float) -> Column:
-    return F.greatest(F.lit(least), F.ceil(F.count("*") * share))
+    return F.greatest(F.lit(least), F.ceil(F.col("count") * share))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +169,7 @@ class _Streams:
         self.first_block = offsets_of(pc.binary_length(shard["layout"]).to_numpy() // _LAYOUT.itemsize)
         self.tokens = split_words(self.lines)
         self.page_of = np.repeat(np.arange(len(shard)), np.diff(self.tokens.offsets[2 * self.first_block]))
+        self.sections = shard["section"].to_numpy()
         last_pages = self.page_of[MIN_REPEAT_TOKENS - 1 :]
         self.is_start = np.zeros(len(self.page_of), bool)
         self.is_start[: len(last_pages)] = self.page_of[: len(last_pages)] == last_pages
@@ -136,17 +179,25 @@ class _Streams:
         tokens = self.tokens.vocabulary.take(self.tokens.codes[starts[:, None] + np.arange(MIN_REPEAT_TOKENS)].ravel())
         return pa.FixedSizeListArray.from_arrays(tokens, MIN_REPEAT_TOKENS).cast(pa.list_(pa.string()))
 
-    def find(self, windows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """Where any of these distinct windows starts, and which one."""
+    def find(self, windows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Where any of these distinct windows starts, within its ``section`` if it has one, and which one."""
 
         def hashes(codes: np.ndarray) -> np.ndarray:
-            return window_hashes(scramble(codes.astype(np.uint64) + 1), MIN_REPEAT_TOKENS)
-
-        codes = pc.fill_null(pc.index_in(pc.list_flatten(windows), self.tokens.vocabulary), -1).to_numpy()
-        possible = np.flatnonzero((codes.reshape(-1, MIN_REPEAT_TOKENS) >= 0).all(axis=1))
-        which = pd.Index(hashes(codes)[possible * MIN_REPEAT_TOKENS]).get_indexer(hashes(self.tokens.codes))
-        starts = np.flatnonzero((which >= 0) & self.is_start[: len(which)])
-        return starts, possible[which[starts]]
+            return window_hashes(scramble(codes.astype(np.uint64) + 1), MIN_REPEAT_TOKENS).view(np.int64)
+
+        def search(rows: np.ndarray, keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+            which = pd.Index(keys[rows]).get_indexer(among)
+            starts = np.flatnonzero((which >= 0) & self.is_start[: len(which)])
+            return np.stack([starts, np.flatnonzero(rows)[which[starts]]])
+
+        codes = pc.fill_null(pc.index_in(pc.list_flatten(windows["window"]), self.tokens.vocabulary), -1).to_numpy()
+        possible = (codes.reshape(-1, MIN_REPEAT_TOKENS) >= 0).all(axis=1)
+        wanted, own = hashes(codes)[::MIN_REPEAT_TOKENS], hashes(self.tokens.codes)
+        sections = pc.fill_null(windows["section"], -1).to_numpy()
+        found = [search(possible & (sections < 0), wanted, own)]
+        if (local := possible & (sections >= 0)).any():
+            found.append(search(local, wanted ^ sections, own ^ self.sections[self.page_of[: len(own)]]))
+        return tuple(np.hstack(found))
 
     def covered_blocks(self, starts: np.ndarray) -> np.ndarray:
         """Whether the windows that start here cover each block."""
@@ -158,41 +209,57 @@ class _Streams:
 
 
 def _nominate(shard: pa.Table) -> pa.Table:
-    """The windows on so many pages of this shard that the host as a whole may repeat them."""
+    """The windows on so many pages of this shard that the host, or a section, as a whole may repeat them."""
     streams = _Streams(shard)
     order, ranks = suffix_array(streams.tokens.codes, MIN_REPEAT_TOKENS)
     order = order[streams.is_start[order]]
-    ranks = ranks[order]
-    intervals, _ = distinct_pairs(ranks, streams.page_of[order])
-    frequent = np.flatnonzero(np.bincount(intervals) * shard["shards"][0].as_py() >= shard["repeated_from"][0].as_py())
-    return _host_rows(shard, window=streams.windows_at(order[np.searchsorted(ranks, frequent)]))
+
+    def frequent(starts: np.ndarray, intervals: np.ndarray, prefix: str) -> pa.Table:
+        pages = np.bincount(distinct_pairs(intervals, streams.page_of[starts])[0])
+        firsts = np.flatnonzero(np.diff(intervals, prepend=-1))
+        quotas = shard[f"{prefix}repeated_from"].to_numpy() / shard[f"{prefix}shards"].to_numpy()
+        chosen = starts[firsts][pages[intervals[firsts]] >= quotas[streams.page_of[starts[firsts]]]]
+        return shard.select(_SCOPE).take(streams.page_of[chosen]).append_column("window", streams.windows_at(chosen))
+
+    of_host = frequent(order, ranks[order], "").drop_columns(["section", "section_shards"])
+    order = order[shard["counted_apart"].to_numpy()[streams.page_of[order]]]
+    keys = ranks[order] << 32 | pd.factorize(streams.sections)[0][streams.page_of[order]]
+    by_section = np.argsort(keys, kind="stable")
+    of_sections = frequent(order[by_section], np.cumsum(np.diff(keys[by_section], prepend=-1) != 0), "section_")
+    return pa.concat_tables([of_sections, of_host], promote_options="default")
 
 
 def _count(shard: pa.Table, nominees: pa.Table) -> pa.Table:
     """On how many pages of this shard each nominee is."""
     streams = _Streams(shard if len(nominees) else shard[:0])
-    starts, which = streams.find(nominees["window"])
+    starts, which = streams.find(nominees)
     found, pages = np.unique(distinct_pairs(which, streams.page_of[starts])[0], return_counts=True)
-    return _host_rows(shard, window=nominees["window"].take(found), pages=pages)
+    return nominees.select([*_SCOPE, "window"]).take(found).append_column("pages", pa.array(pages))
 
 
 def _keep_unique_runs(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     streams = _Streams(shard)
-    starts, which = streams.find(repeats["window"])
-    pages = repeats["pages"].to_numpy()[which]
-    repeated, prevalent, template = (
-        streams.covered_blocks(starts[pages >= shard[quota].to_numpy()[:1]])
-        for quota in ("repeated_from", "prevalent_from", "template_from")
-    )
+    starts, which = streams.find(repeats)
+    pages, of_host = repeats["pages"].to_numpy()[which], repeats["section"].is_null().to_numpy()[which]
+    owners = streams.page_of[starts]
+
+    def reaching(quota: str, with_sections: bool) -> np.ndarray:
+        host, section = (pages >= shard[name].to_numpy()[owners] for name in (quota, f"section_{quota}"))
+        return streams.covered_blocks(starts[np.where(of_host, host, section & with_sections)])
+
+    by_host, by_either = (np.stack([reaching(quota, both) for quota in _QUOTAS]) for both in (False, True))
     blocks = streams.lines.to_numpy(zero_copy_only=False)[1::2]
     layout, words = np.frombuffer(b"".join(shard["layout"].to_pylist()), _LAYOUT), streams.tokens.counts[1::2]
 
     texts, removed = [], []
     for page in map(slice, streams.first_block, streams.first_block[1:]):
-        eligible = layout["zone"][page] == _story_zone(layout[page], words[page], repeated[page])
-        kept = _main_blocks(layout[page], words[page] * eligible, repeated[page], prevalent[page], template[page])
+        is_unique = ~by_either[0, page] & (layout["zone"][page] != Zone.FURNITURE)
+        is_copy = words[page] @ is_unique < MIN_REPEAT_TOKENS
+        repeated, prevalent, template = (by_host if is_copy else by_either)[:, page]
+        eligible = layout["zone"][page] == _story_zone(layout[page], words[page], repeated)
+        kept = _main_blocks(layout[page], words[page] * eligible, repeated, prevalent, template)
         texts.append(" ".join(blocks[page][kept]))
-        removed.append(np.count_nonzero(eligible & repeated[page] & ~kept))
+        removed.append(np.count_nonzero(eligible & repeated & ~kept))
     found = shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return found.append_column("repeated_blocks", pa.array(removed, pa.int64()))
 
@@ -238,8 +305,3 @@ def _main_blocks(
     if template[kept].all() or lead["zone"] == Zone.ARTICLE:
         return unless_copied(kept, template)
     return kept & ~template
-
-
-def _host_rows(shard: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-    first_row = np.zeros(len(columns["window"]), np.int64)
-    return pa.table({name: shard[name].take(first_row) for name in ("host", "shards")} | columns)

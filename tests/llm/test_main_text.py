@@ -77,6 +77,29 @@ def test_repeats_reveal_boilerplate_that_no_markup_names(spark, shard_bytes):
     assert texts == [*map(" ".join, articles), f"{top} own"]
 
 
+@pytest.mark.parametrize("shard_bytes", [4_000, 50_000, 1_000_000])
+def test_each_section_of_a_host_loses_its_own_boilerplate_and_that_of_the_host(spark, shard_bytes):
+    def page(section, number):
+        blocks = (prose(1000 + section, 12), *stories[number], prose(2000 + section, 12), prose(3000, 12))
+        return f"<body id=p{number} class='part{section} n{number}'>{''.join(f'<div>{text}</div>' for text in blocks)}"
+
+    # No section has a tenth of the pages, and the last page, alone in its section, shares only the host's footer.
+    sections = [*range(24)] * 6 + [24]
+    stories = [[prose(at, 30), prose(500 + at, 30)][: 1 + at % 5 % 2] for at in range(len(sections))]
+    site = [("http://a.example/", page(section, number)) for number, section in enumerate(sections)]
+    unique = [*stories[:-1], [prose(1024, 12), *stories[-1], prose(2024, 12)]]
+    assert extracted(spark, site, shard_bytes=shard_bytes) == list(map(" ".join, unique))
+
+
+@pytest.mark.parametrize("copies", [2, 6])
+def test_copies_of_a_story_that_are_alone_in_their_section_keep_it(spark, copies):
+    stories = [[prose(at, 30)] for at in range(80)] + [[prose(1000, 80), prose(500 + at, 6)] for at in range(copies)]
+    pages = [f"<div class=kind{len(own)}><p>{'<p>'.join(own)}</div>" for own in stories]
+    pages += [f"<body class=print><p>{'<p>'.join(own)}" for own in stories[80:]]
+    texts = extracted(spark, [("http://a.example/", page) for page in pages])
+    assert all(own[0] in text for own, text in zip(stories + stories[80:], texts))
+
+
 def test_unique_text_outside_the_main_container_is_left_out(spark):
     def page(seed):
         return f"""<form class="page-with-sidebar"><div role=main><div class=a>{prose(1000, 200)}</div>
