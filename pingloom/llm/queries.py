@@ -12,6 +12,7 @@ from pingloom.llm.main_text import extract_main_text
 from pingloom.llm.near_duplicates import near_duplicate_groups
 from pingloom.llm.neighbours import build_index, nearest_neighbours
 from pingloom.llm.shingles import Similarity
+from pingloom.llm.substring_dedup import drop_repeated_passages
 from pingloom.llm.toxicity import fit_toxicity, score_toxicity
 from pingloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from pingloom.sources.tables import table_path
@@ -27,7 +28,7 @@ URL_RULES = [
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``pages``, ``embeddings``, ``labels`` or ``benchmark``."""
+    """Scan ``documents``, ``pages``, ``embeddings``, ``labels``, ``benchmark`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -106,6 +107,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def kept_word_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to passages of 50 that an earlier one holds, and a digest of the rest."""
+    kept = drop_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " ")
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
@@ -121,4 +129,5 @@ QUERIES = (
     kept_line_digests,
     document_licences,
     url_verdicts,
+    kept_word_digests,
 )
