@@ -41,16 +41,16 @@ WHOLE_SUFFIXES = 64
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ["doc_id", "version"]
 _SUFFIX = [*_DOCUMENT, "begin", "start", "end", "prefix", "words"]
-_REPEAT = "doc_id bigint, version bigint, begin int, end int, source_id bigint"
+_REPEAT = "doc_id bigint, version bigint, begin int, end int"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
 def find_repeated_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, subtree_suffixes: int = SUBTREE_SUFFIXES
 ) -> DataFrame:
-    """Each longest run of words that earlier documents cover: ``doc_id``, ``begin``, ``end`` and ``source_id``.
+    """Each longest run of words that earlier documents cover: ``doc_id``, ``begin`` and ``end``.
 
-    Words are counted from 0, and ``end`` is excluded. The source is the earliest document with a window of the run.
+    Words are counted from 0, and ``end`` is excluded.
     """
     return _passages(docs, min_words, subtree_suffixes).drop("version")
 
@@ -91,7 +91,7 @@ def _passages(docs: DataFrame, min_words: int, subtree_suffixes: int) -> DataFra
         longer = _with_sources(_lengthen_prefixes(crowded, min_words, stride))
         # Equal suffixes meet at a node as deep as they are long, so only the earliest needs a place in a tree.
         is_copy = F.col("source_id") < F.col("doc_id")
-        copies.append(longer.where(is_copy).select(*_DOCUMENT, "begin", "end", "source_id"))
+        copies.append(longer.where(is_copy).select(*_DOCUMENT, "begin", "end"))
         originals = longer.where(~is_copy).select(*_SUFFIX)
         # Below a prefix as long as the window, only one document's suffixes are left.
         too_many = (F.col("count") > subtree_suffixes) & F.lit(stride > 1)
@@ -204,7 +204,7 @@ def _merge_overlaps(repeats: DataFrame) -> DataFrame:
         repeats.withColumn("opens", F.col("begin") > reach)
         .withColumn("passage", F.count_if("opens").over(in_order))
         .groupBy(*_DOCUMENT, "passage")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
         .drop("passage")
     )
 

@@ -68,12 +68,11 @@ class Tree(NamedTuple):
 
 
 class Repeats(NamedTuple):
-    """Suffixes that lie in a repeat, its words before and from their start, and the earliest document with it."""
+    """The suffixes that lie in a repeat, and how many of its words come before their start and from it on."""
 
     suffixes: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    source_ids: np.ndarray
 
 
 def build_tree(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray) -> Tree:
@@ -114,24 +113,21 @@ def maximal_repeats(excerpts: Words, leads: np.ndarray, doc_ids: np.ndarray, min
     depth_above = tree.depth[tree.parent]
     shared = depth_above[tree.climb(tree.first_doc[tree.parent] == tree.first_doc)[leaves]]
     left, right = np.zeros_like(shared), np.where(shared >= min_words, shared, 0)
-    source_ids = np.full(len(leaves), _NOBODY)
 
     nodes, same_lead = tree.climb(depth_above >= min_words)[leaves], np.zeros_like(leaves)
     for lead in range(leads.max(initial=0) + 1):
         alike = _numbered_pairs(nodes, same_lead)
         earliest = np.full(len(leaves), _NOBODY)
         np.minimum.at(earliest, alike, doc_ids[leaves])
-        is_later = earliest[alike] < doc_ids[leaves]
-        later = leaves[is_later]
+        later = leaves[earliest[alike] < doc_ids[leaves]]
         left[later], right[later] = lead, np.maximum(right[later], min_words - lead)
-        source_ids[later] = np.minimum(source_ids[later], earliest[alike][is_later])
 
         goes_on = leads[leaves] > lead
         leaves, nodes = leaves[goes_on], nodes[goes_on]
         nodes = np.where(depth_above[nodes] >= min_words - lead - 1, tree.parent[nodes], nodes)
         same_lead = _numbered_pairs(same_lead[goes_on], excerpts.codes[starts[leaves] - lead - 1])
     found = np.flatnonzero(right)
-    return Repeats(found, left[found], right[found], source_ids[found])
+    return Repeats(found, left[found], right[found])
 
 
 def _common_with_next(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -22,13 +22,12 @@ def passages_by_brute_force(texts, min_words):
     first_seen, passages = {}, []
     for doc_id, words in enumerate(text.split() for text in texts):
         for start in range(len(words) - min_words + 1):
-            source = first_seen.setdefault(tuple(words[start : start + min_words]), doc_id)
-            if source == doc_id:
+            if first_seen.setdefault(tuple(words[start : start + min_words]), doc_id) == doc_id:
                 continue
             if passages and passages[-1][0] == doc_id and start <= passages[-1][2]:
-                passages[-1][2:] = start + min_words, min(source, passages[-1][3])
+                passages[-1][2] = start + min_words
             else:
-                passages.append([doc_id, start, start + min_words, source])
+                passages.append([doc_id, start, start + min_words])
     return passages
 
 
