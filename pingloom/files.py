@@ -46,15 +46,6 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Cannot move {source} to {destination}")
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files without a byte among those that match, or lie directly in a folder that matches."""
-    file_system, path = resolve(spark, pattern)
-    listed = (
-        status for match in file_system.globStatus(path) or [] for status in file_system.listStatus(match.getPath())
-    )
-    return [status.getPath().getName() for status in listed if not status.getLen() and status.isFile()]
-
-
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a small text file."""
     file_system, path = resolve(spark, location)

@@ -25,6 +25,11 @@ def is_type(name: str) -> Column:
     return F.col("msm_type") == name
 
 
+def may_be_type(name: str) -> Column:
+    """Whether the result is of that type, or has none and so takes its measurement's."""
+    return is_type(name) | F.col("msm_type").isNull()
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null."""
     return reduce(and_, (F.col(column).isNotNull() for column in columns))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingloom.operators.sizing import fits_broadcast
-from pingloom.scratch import materialize_and_measure
+from pingloom.scratch import materialize, materialize_and_measure
 
 # A key with more rows than this is hot, and is joined in slices of about this many rows.
 ROWS_PER_SLICE = 500_000
@@ -51,6 +51,7 @@ def lookup(
     nulls_match: bool = False,
     key_counts: DataFrame | None = None,
     broadcast_bytes: int = 0,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key: inner, left, semi or anti.
 
@@ -58,12 +59,16 @@ def lookup(
     of the rows are counted, unless ``key_counts`` already has each key's ``count``. The rows of a hot key
     are dealt into slices by ``spread_by``, a column that varies among them, and the table's rows for that
     key are copied to each slice. All other keys are joined once.
+
+    Counting reads the rows a second time, which is one column of a stored table but all the work again for parsed
+    text. With ``compute_once`` such rows are stored first, so they should have only the columns that are needed.
     """
     if fits_broadcast(table, broadcast_bytes):
         return join_on(rows, F.broadcast(table), keys, how, where, nulls_match)
     if rows.isStreaming:
         rows, table = (side.withColumn(_SLICES, F.lit(STREAM_SLICES)) for side in (rows, table))
     else:
+        rows = materialize(rows) if compute_once else rows
         counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
         hottest = counts.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         slices = F.ceil(F.col("count") / ROWS_PER_SLICE).cast("int").alias(_SLICES)

@@ -1,11 +1,12 @@
-"""The first rows of each group."""
+"""The order within groups: their first rows, and the position of every row."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingloom.operators.joins import salt
+from pingloom.operators.joins import lookup, salt
+from pingloom.scratch import materialize, release
 
 _HEATS = 256
 
@@ -34,3 +35,28 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = leaders(rows, *keys, salt(F.struct(*rows.columns), _HEATS))
     return leaders(rows, *keys)
+
+
+def number_in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A stored table of the rows with their ``position`` in their group, from 0, and the ``group_size``.
+
+    Unlike a window, this puts no group into one task: rows are sorted in sampled ranges, and only the ranges'
+    counts meet. ``rows`` must be a stored table, whose order then breaks ties alike in a retried task.
+    """
+    total_order = [*keys, *order, "_serial"]
+    ranged = rows.withColumn("_serial", F.monotonically_increasing_id()).repartitionByRange(*total_order)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = materialize(ranged.sortWithinPartitions(*total_order).withColumns(places))
+
+    group, count = Window.partitionBy(*keys), F.col("count")
+    ranges = materialize(
+        placed.groupBy(*keys, "_range")
+        .agg(F.count("*").alias("count"), F.min("_serial").alias("_first"))
+        .withColumn("_shift", F.sum(count).over(group.orderBy("_range")) - count - F.col("_first"))
+        .withColumn("group_size", F.sum(count).over(group))
+    )
+    shifted = lookup(placed, ranges.drop("count"), [*keys, "_range"], "_serial", nulls_match=True, key_counts=ranges)
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    numbered = materialize(shifted.select(*rows.columns, position, "group_size"))
+    release(placed, ranges)
+    return numbered

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import scratch
+from pingloom.functions.clock import partition_day
 from pingloom.functions.strict_json import parse_dictionary
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
@@ -53,11 +54,12 @@ def run_catalog_upsert(spark: SparkSession, summaries: str, output: str, seed_ca
     Files whose body is not one JSON object are listed in ``unreadable_summaries``.
     """
     table = maintained_table(spark, table_path(output, "msm_catalog"), "msm_catalog")
-    current = table.read() if seed_catalog is None or table.has_commit(0) else read_catalog(spark, seed_catalog)
+    table.resume()
+    current = table.read() if seed_catalog is None or table.partitions() else read_catalog(spark, seed_catalog)
     saved = read_summary_files(spark, summaries)
     write_dataset(saved.where(parse_dictionary("body").isNull()), output, "unreadable_summaries")
     updated = scratch.materialize(upsert_summaries(current, saved))
-    table.commit(updated)
+    table.replace(updated.withColumn("start_year", F.year(partition_day(F.col("start_time")))))
     return updated
 
 

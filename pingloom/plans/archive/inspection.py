@@ -13,6 +13,7 @@ from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import SLICE, slice_files
 from pingloom.sources.catalog import read_catalog
+from pingloom.sources.listing import list_files
 from pingloom.sources.records import IS_RECORD, parse_lines, read_lines
 from pingloom.sources.tables import is_table, load, table_path
 
@@ -40,7 +41,7 @@ def describe_files(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("msm_id").isNotNull(), F.col("records"))).alias("identified_records"),
     )
     foreign = F.when(F.col("msm_id").isNull(), 0).otherwise(F.col("identified_records") - F.col("own_records"))
-    return lookup(per_file, catalog, ["msm_id"], spread_by="file_name").select(
+    return lookup(per_file, catalog, ["msm_id"], spread_by="file_name", compute_once=True).select(
         "file_name",
         "line_count",
         "records",
@@ -121,11 +122,12 @@ def reconcile_listing(results: DataFrame, listing: DataFrame) -> DataFrame:
 def run_file_inventory(spark: SparkSession, downloads: str, catalog: str, output: str) -> DataFrame:
     """Write ``file_inventory``: what each downloaded file holds, even if that is not a single byte."""
     inventory = describe_files(read_lines(spark, downloads), read_catalog(spark, catalog))
-    # Spark's readers pass over empty files, and over hidden ones such as its own markers.
-    names = [] if is_table(downloads) else files.empty_files(spark, downloads)
-    if empty := [(name, 0, 0, 0) for name in names if not name.startswith(("_", "."))]:
-        schema = "file_name string, line_count bigint, records bigint, foreign_records bigint"
-        inventory = inventory.unionByName(spark.createDataFrame(empty, schema), allowMissingColumns=True)
+    if not is_table(downloads):
+        # Spark's readers pass over empty files.
+        empty = list_files(spark, files.glob(spark, downloads)).where(F.col("size_bytes") == 0)
+        zeros = (F.col("size_bytes").alias(name) for name in ("line_count", "records", "foreign_records"))
+        named = empty.select(F.substring_index("file_path", "/", -1).alias("file_name"), *zeros)
+        inventory = inventory.unionByName(named, allowMissingColumns=True)
     return write_dataset(inventory, output, "file_inventory")
 
 

@@ -2,7 +2,7 @@
 WITH slices AS (
     SELECT msm_id, DATE '1970-01-01' + floor(ts / 86400)::INT AS slice_day, count(*) AS records
     FROM records
-    WHERE msm_id IS NOT NULL AND ts IS NOT NULL
+    WHERE msm_id IS NOT NULL AND ts BETWEEN -62135596800 AND 253402300799
     GROUP BY ALL
 )
 SELECT s.msm_id, s.slice_day, year(s.slice_day)::INT AS slice_year, month(s.slice_day)::INT AS slice_month,

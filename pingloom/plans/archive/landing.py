@@ -1,4 +1,4 @@
-"""Land downloads as slices: all records of one measurement and UTC day."""
+"""Land downloads as slices: one JSON-lines file per measurement and UTC day, in folders by year and month."""
 
 import logging
 
@@ -9,11 +9,11 @@ from pingloom import files, scratch
 from pingloom.functions.clock import beyond_calendar, utc_day
 from pingloom.functions.results import all_present
 from pingloom.operators.joins import lookup
-from pingloom.operators.sizing import fits_broadcast
 from pingloom.registry import job, query
-from pingloom.sinks.commits import AppendTable, IndexedTable
 from pingloom.sinks.datasets import write_dataset
-from pingloom.sources.archive import SLICE, landed_slices, read_listing
+from pingloom.sinks.named_files import write_files
+from pingloom.sinks.snapshots import Snapshot
+from pingloom.sources.archive import SLICE, ArchiveTree, landed_slices, read_listing, tree_path
 from pingloom.sources.catalog import filed_type, read_catalog
 from pingloom.sources.records import parse_lines, read_lines
 from pingloom.sources.tables import table_paths
@@ -21,19 +21,11 @@ from pingloom.sources.tables import table_paths
 # The status of a quarantined record whose time lies outside the years 1 to 9999.
 BEYOND_CALENDAR = "beyond_calendar"
 
-_FOLDERS = ("slice_year", "slice_month", "slice_day")
 
-
-def landed_results(spark: SparkSession, output: str) -> IndexedTable:
-    """The landed records: in folders by year, month and day, and sorted by type and measurement."""
-    schema = "msm_type string, msm_id bigint, record_text string, slice_year int, slice_month int, slice_day date"
-    return IndexedTable(spark, files.join(output, "results"), schema, _FOLDERS)
-
-
-def unlanded_lines(spark: SparkSession, output: str) -> AppendTable:
+def unlanded_lines(spark: SparkSession, output: str) -> Snapshot:
     """The lines that belong to no slice: those that are no record, or lack a measurement or a time."""
     schema = "file_name string, status string, line_text string"
-    return AppendTable(spark, files.join(output, "quarantine", "lines"), schema)
+    return Snapshot(spark, files.join(output, "quarantine", "lines"), schema, "status")
 
 
 def plan_slices(records: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:
@@ -54,28 +46,27 @@ def plan_slices(records: DataFrame, catalog: DataFrame, listing: DataFrame) -> D
     )
 
 
-def land_slices(records: DataFrame, slices: DataFrame, table: AppendTable) -> DataFrame:
-    """Commit the records of the planned slices that the table lacks, and count what it then holds of each.
+def land_slices(records: DataFrame, slices: DataFrame, root: str) -> DataFrame:
+    """Write the planned slices that the tree lacks, and count the lines that it then holds of each as ``stored``.
 
-    All new slices arrive in one commit, so a slice is either whole or absent, and a rerun after a
-    stop lands exactly what is still absent.
+    A slice's file is whole or absent, so a rerun after a stop lands exactly what is still absent.
     """
-
-    def stored() -> DataFrame:
-        return table.read_days_of(slices, "slice_day").groupBy(*SLICE).agg(F.count("*").alias("stored"))
-
-    absent = scratch.materialize(slices.where(F.col("action") == "landed").join(stored(), list(SLICE), "left_anti"))
-    sizes = slices.withColumnRenamed("records", "count")
-    arriving = lookup(records, absent, SLICE, spread_by="line_id", how="inner", key_counts=sizes)
-    # Records are shuffled once: by the join if that needs it, and otherwise to gather them in few files.
-    balanced = arriving.hint("rebalance", "slice_day", "msm_type") if fits_broadcast(absent) else arriving
-    table.commit(balanced.sortWithinPartitions(*_FOLDERS, "msm_type", "msm_id"))
-    return slices.join(stored(), list(SLICE), "left").fillna(0, "stored")
+    is_planned = F.col("action") == "landed"
+    tree = ArchiveTree(root, slices.where(is_planned))
+    absent = slices.where(is_planned).join(landed_slices(tree.listing()), list(SLICE), "left_anti")
+    paths = scratch.materialize(absent.select(*SLICE, tree_path(F.col("msm_type")).alias("file_path")))
+    arriving = lookup(records, paths, SLICE, "line_id", "inner", key_counts=slices.withColumnRenamed("records", "count"))
+    # A record that came encoded as a string may have line breaks between its members.
+    line = F.concat(F.regexp_replace("record_text", r"[\r\n]", " "), F.lit("\n"))
+    write_files(arriving.select("file_path", "line_id", line.alias("text")), root, order=["line_id"])
+    found = tree.lines().groupBy(*SLICE).agg(F.count("*").alias("stored"))
+    stored = F.zeroifnull(F.when(is_planned, F.col("stored")))
+    return slices.join(found, list(SLICE), "left").withColumn("stored", stored)
 
 
 @job
 def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str, output: str) -> DataFrame:
-    """Add to ``results`` the slices that neither the archive's listing nor the output has yet.
+    """Add to ``results/YYYY/MM`` the slices that neither the archive's listing nor the output has yet.
 
     Lines that belong to no slice go to ``quarantine/lines``, with a warning if their time has no date.
     """
@@ -91,10 +82,10 @@ def run_landing(spark: SparkSession, downloads: str, catalog: str, listing: str,
         lines = write_dataset(parsed, working, "lines")
         if undated := lines.where(F.col("status") == BEYOND_CALENDAR).count():
             logging.getLogger(__name__).warning("%d records lie beyond the calendar and are quarantined", undated)
-        unlanded_lines(spark, output).commit_missing(lines.where(~all_present(*SLICE)))
+        unlanded_lines(spark, output).append_missing(lines.where(~all_present(*SLICE)))
         records = lines.where(all_present(*SLICE)).withColumnRenamed("line_text", "record_text")
         slices = scratch.materialize(plan_slices(records, read_catalog(spark, catalog), read_listing(spark, listing)))
-        return land_slices(records, slices, landed_results(spark, output))
+        return land_slices(records, slices, files.join(output, "results"))
 
 
 @query

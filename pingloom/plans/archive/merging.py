@@ -7,13 +7,15 @@ from pingloom import files, scratch
 from pingloom.functions.clock import partition_day
 from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
 from pingloom.registry import job, query
-from pingloom.sinks.commits import IndexedTable
 from pingloom.sinks.datasets import write_dataset
+from pingloom.sinks.snapshots import Snapshot
 from pingloom.sources.records import parse_records, read_lines
 from pingloom.sources.schemas import RECORD, TABLES
 from pingloom.sources.tables import maintained_table, read_table, table_path, table_paths
 
 _CONTENT = ("file_name", "fetched_at", *(column for column in RECORD if column not in IDENTITY))
+# Each merge notes the archive's highest result id, so that the next need not look through the whole archive.
+_HIGHEST_ID = "HIGHEST_ID"
 
 
 def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> DataFrame:
@@ -42,10 +44,10 @@ def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> Data
     )
 
 
-def unidentified_results(spark: SparkSession, output: str) -> IndexedTable:
+def unidentified_results(spark: SparkSession, output: str) -> Snapshot:
     """The rows and records that a merge set aside because they lack a measurement, probe or time."""
     schema = f"{TABLES['probe_results']}, fetched_on date"
-    return IndexedTable(spark, files.join(output, "quarantine", "results"), schema, ["fetched_on"])
+    return Snapshot(spark, files.join(output, "quarantine", "results"), schema, "fetched_on")
 
 
 @job
@@ -53,40 +55,35 @@ def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_arc
     """Merge downloads into ``probe_results.parquet``; the first merge also takes in ``seed_archive``.
 
     Of several downloaded copies, that of the file written last wins. Later merges read and rewrite only
-    the days that the downloads touch. The new days become visible together, so a stopped merge leaves
-    the archive as it was. Rows without an identity go to ``quarantine/results``.
+    the days that the downloads touch. They are staged first, so a stopped merge leaves the archive
+    readable and the next one completes it. Rows without an identity go to ``quarantine/results``.
     """
     table = maintained_table(spark, table_path(output, "probe_results"), "probe_results")
-    number, day, identified = table.next_commit(), partition_day(F.col("ts")), all_present(*SERIES_POINT)
+    table.resume()
+    day, identified = partition_day(F.col("ts")), all_present(*SERIES_POINT)
     with scratch.working_folder(spark) as working:
         parsed = parse_records(read_lines(spark, downloads, with_source=True), *RECORD).drop("source")
         records = write_dataset(parsed.withColumn("day", day), working, "records")
-        if seed_archive is not None and not number:
-            stored = read_table(spark, seed_archive, "probe_results")
+        if seed_archive is not None and not table.partitions():
+            days, stored = None, read_table(spark, seed_archive, "probe_results")
+            highest = _highest_id(stored)
         else:
-            stored = table.read_days_of(records, "day")
-        highest = _highest_id(table, number, stored)
+            days = table.partitions_of(records)
+            stored = table.read(days)
+            highest = int(files.read_note(spark, table.note(_HIGHEST_ID)) or _highest_id(table.read()))
         id_offset = highest + 1 - (records.agg(F.min("line_id")).first()[0] or 0)
 
         arrivals = stored.unionByName(records.withColumnRenamed("line_id", "result_id"), allowMissingColumns=True)
         strays = arrivals.where(~identified).withColumn("fetched_on", F.col("fetched_at").cast("date"))
-        unidentified_results(spark, output).commit_missing(strays, "fetched_on")
+        unidentified_results(spark, output).append_missing(strays)
         merged = merge_results(stored.where(identified), records.where(identified), id_offset)
-        table.commit(merged.withColumn("day", day).hint("rebalance", "day"), number)
-    highest = table.read_commits([number]).agg(F.greatest(F.max("result_id"), F.lit(highest))).first()[0]
-    files.write_note(spark, _id_note(table, number), str(highest))
+        table.replace(merged.withColumn("day", day), days)
+    files.write_note(spark, table.note(_HIGHEST_ID), str(max(highest, _highest_id(table.read(days)))))
     return table.read()
 
 
-def _highest_id(table: IndexedTable, before: int, seed: DataFrame) -> int:
-    """The archive's highest result id. Each merge notes it, so the next need not look through the whole archive."""
-    if noted := files.read_note(table.spark, _id_note(table, before - 1)):
-        return int(noted)
-    return (table.read() if before else seed).agg(F.max("result_id")).first()[0] or 0
-
-
-def _id_note(table: IndexedTable, number: int) -> str:
-    return files.join(table.path, "_highest_ids", str(number))
+def _highest_id(results: DataFrame) -> int:
+    return results.agg(F.max("result_id")).first()[0] or 0
 
 
 @query

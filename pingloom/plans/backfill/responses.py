@@ -1,5 +1,7 @@
 """Complete a work list from responses that were recorded elsewhere, as by a gateway with network access."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,80 +11,94 @@ from pingloom.operators.ranking import top_per_group
 from pingloom.plans.backfill.downloading import DOWNLOAD_LOG
 from pingloom.plans.backfill.planning import run_window_plan
 from pingloom.registry import job, query
-from pingloom.sinks.commits import IndexedTable
-from pingloom.sinks.datasets import write_dataset
-from pingloom.sources.archive import SLICE
-from pingloom.sources.service import DOWNLOADED, FAILED, PRESENT, Downloader
+from pingloom.sinks.datasets import write_counted, write_dataset
+from pingloom.sinks.named_files import write_files
+from pingloom.sources.archive import SLICE, ArchiveTree, tree_path
+from pingloom.sources.catalog import filed_type, read_catalog
+from pingloom.sources.service import FAILED, Downloader
 from pingloom.sources.tables import load, read_table, table_paths
 
-_ASKED = ["msm_id", "first_second"]
-
+FETCHED = "fetched"
+NO_RESPONSE, HTTP_ERROR, INCOMPLETE = "no_response", "http_error", "incomplete"
 
-def downloaded_slices(spark: SparkSession, output: str) -> IndexedTable:
-    """The whole ``body`` of each slice, in folders by day."""
-    schema = "msm_id bigint, first_second bigint, file_path string, size_bytes bigint, body string, slice_day date"
-    return IndexedTable(spark, files.join(output, "slices"), schema, ["slice_day"])
+_ASKED = ["msm_id", "first_second"]
 
 
 def response_fault() -> Column:
-    """What is wrong with a response; null if it holds a whole file, which for a day without results is empty."""
-    body, status = F.col("body"), F.col("http_status")
+    """What is wrong with a response; null for a success of the announced length. A missing body is an empty one."""
+    status = F.col("http_status")
     return (
-        F.when(status.isNull(), "No answer")
-        .when(status != 200, F.format_string("HTTP status %d", status))
-        .when(body.isNull(), "No body")
-        .when(F.octet_length(body) != F.col("content_length"), "Not the announced length")
-        .when((body != "") & ~body.endswith("\n"), "Cut off within a line")
+        F.when(status.isNull(), NO_RESPONSE)
+        .when(~status.between(200, 299), HTTP_ERROR)
+        .when(F.zeroifnull(F.octet_length("body")) != F.col("content_length"), INCOMPLETE)
     )
 
 
-def settle_downloads(
-    work_list: DataFrame, responses: DataFrame, output: str, tries: int = Downloader.attempts
-) -> DataFrame:
-    """Store the first whole one of each slice's first ``tries`` responses, and write ``download_log``.
+def judge_tries(work: DataFrame, responses: DataFrame, tries: int) -> DataFrame:
+    """Add to each slice its ``attempts``, and the ``response_id`` of its first success or else its last ``error``.
 
-    New slices arrive in one commit, and those that are there already are left alone, so a rerun resumes.
+    A try that was not recorded got no response. Bodies stay where they are.
     """
-    table = downloaded_slices(work_list.sparkSession, output)
-    work = work_list.select(*_ASKED, "file_path", utc_day(F.col("first_second")).alias("slice_day"))
-    present = table.read_days_of(work, "slice_day").select(*_ASKED, F.col("size_bytes").alias("stored_bytes"))
-
-    # Bodies stay where they are until the one to keep is known.
     judged = responses.select(
-        *("msm_id", F.col("slice_start").alias("first_second"), "response_id"),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        response_fault().alias("error"),
+        "msm_id", F.col("slice_start").alias("first_second"), "response_id", response_fault().alias("fault")
+    )
+    outcomes = (
+        top_per_group(judged, _ASKED, [F.asc("response_id")], tries)
+        .groupBy(*_ASKED)
+        .agg(
+            F.min(F.when(F.col("fault").isNull(), F.struct("place", "response_id"))).alias("success"),
+            F.max(F.when(F.col("place") == tries, F.col("fault"))).alias("last_fault"),
+        )
+    )
+    return work.join(outcomes, _ASKED, "left").select(
+        *work.columns,
+        "success.response_id",
+        F.coalesce("success.place", F.lit(tries)).alias("attempts"),
+        F.when(F.col("success").isNull(), F.coalesce("last_fault", F.lit(NO_RESPONSE))).alias("error"),
     )
-    # Trying ends with the first whole response, or else with the last.
-    precedence = F.when(F.col("error").isNull(), F.col("place")).otherwise(2 * tries + 1 - F.col("place"))
-    last_try = F.min_by(F.struct("place", "response_id", "size_bytes", "error"), precedence)
-    outcomes = top_per_group(judged, _ASKED, [F.asc("response_id")], tries).groupBy(*_ASKED).agg(last_try.alias("last"))
 
-    is_stored, is_new = F.col("stored_bytes").isNotNull(), F.col("status") == DOWNLOADED
-    status = F.when(is_stored, PRESENT).when(F.col("last").isNotNull() & F.col("last.error").isNull(), DOWNLOADED)
+
+def settle_downloads(
+    work_list: DataFrame,
+    catalog: DataFrame,
+    responses: DataFrame,
+    root: str,
+    output: str,
+    tries: int = Downloader.attempts,
+) -> DataFrame:
+    """Store each slice's first good response as its file below ``root``; write ``download_log`` and ``failed_slices``.
+
+    Files that are there already are left alone, so a rerun resumes. Sizes are read back from the files.
+    """
+    dated = work_list.select(*_ASKED, utc_day(F.col("first_second")).alias("slice_day"))
+    work = dated.join(catalog, "msm_id", "left").select(*dated.columns, tree_path(filed_type()).alias("file_path"))
+    has_succeeded = F.col("error").isNull()
     settled = scratch.materialize(
-        work.join(present, _ASKED, "left")
-        .join(outcomes, _ASKED, "left")
-        .withColumn("status", status.otherwise(FAILED))
-        .select(
-            *work.columns,
-            "status",
-            F.zeroifnull(F.when(~is_stored, F.col("last.place"))).alias("attempts"),
-            F.coalesce("stored_bytes", F.when(is_new, F.col("last.size_bytes"))).alias("size_bytes"),
-            F.when(F.col("status") == FAILED, F.coalesce("last.error", F.lit("No response recorded"))).alias("error"),
-            "last.response_id",
-        )
+        judge_tries(work, responses, tries).withColumn("file_path", F.when(has_succeeded, F.col("file_path")))
+    )
+
+    tree = ArchiveTree(root, settled)
+    absent = settled.where(has_succeeded).join(tree.listing(), "file_path", "left_anti")
+    wanted = scratch.materialize(absent.select("response_id", "file_path"))
+    write_files(responses.join(wanted, "response_id").withColumn("text", F.coalesce("body", F.lit(""))), root)
+
+    fetched = settled.where(has_succeeded).join(tree.listing(), "file_path", "left").withColumn("status", F.lit(FETCHED))
+    failed = settled.where(~has_succeeded).withColumn("status", F.lit(FAILED))
+    if failures := write_counted(failed.select(*SLICE, "error"), output, "failed_slices"):
+        logging.getLogger(__name__).warning("%d slices failed %d times; see failed_slices", failures, tries)
+    log = fetched.unionByName(failed, allowMissingColumns=True)
+    return write_dataset(
+        log.select(*SLICE, "status", "attempts", "size_bytes", "error", "file_path"), output, DOWNLOAD_LOG
     )
-    table.commit(settled.where(is_new).join(responses.select("response_id", "body"), "response_id"))
-    return write_dataset(settled.drop("response_id"), output, DOWNLOAD_LOG)
 
 
 @job
-def run_recorded_download(spark: SparkSession, work_list: str, responses: str, output: str) -> DataFrame:
-    """Add a ``work_list``'s slices to ``slices`` from a table of the service's recorded responses."""
-    return settle_downloads(
-        spark.read.parquet(str(work_list)), read_table(spark, responses, "service_responses"), output
-    )
+def run_recorded_download(
+    spark: SparkSession, work_list: str, catalog: str, responses: str, root: str, output: str
+) -> DataFrame:
+    """Add a ``work_list``'s days to the archive below ``root`` from a table of the service's recorded responses."""
+    recorded = read_table(spark, responses, "service_responses")
+    return settle_downloads(spark.read.parquet(str(work_list)), read_catalog(spark, catalog), recorded, root, output)
 
 
 @query
@@ -90,5 +106,5 @@ def download_missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the download of each planned slice ends, given what the service answered to each try."""
     output = scratch.new_folder(spark)
     work_list = run_window_plan(spark, *table_paths(data_dir, "fetch_requests", "msm_catalog", "landed_files"), output)
-    log = settle_downloads(work_list, load(spark, data_dir, "service_responses"), output)
-    return log.select(*SLICE, "file_path", "status", "attempts", "size_bytes", "error")
+    catalog, responses = (load(spark, data_dir, name) for name in ("msm_catalog", "service_responses"))
+    return settle_downloads(work_list, catalog, responses, files.join(output, "results"), output)

@@ -131,7 +131,7 @@ def run_query_type_export(spark: SparkSession, downloads: str, catalog: str, out
     """Write the query type of every question in the DNS replies of result files to ``qtypes.csv``."""
     lines = read_lines(spark, downloads).where(may_mention("abuf"))
     records = parse_records(lines, "msm_id", "msm_type", "resultset", *ATTEMPT_FIELDS)
-    described = with_catalog(records, read_catalog(spark, catalog), spread_by="line_id")
+    described = with_catalog(records, read_catalog(spark, catalog), spread_by="line_id", compute_once=True)
     questions = scratch.materialize(list_query_types(described))
     export_csv(questions.select(*CSV_HEADINGS).toDF(*CSV_HEADINGS.values()), output, "qtypes.csv")
     return questions

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from pingloom import scratch
 from pingloom.functions.loss import loss_rate
 from pingloom.functions.numbers import sorted_median
-from pingloom.functions.results import PING, first_reply_rtts, is_duplicate, is_type, is_valid_rtt, unless_negative
+from pingloom.functions.results import (
+    PING,
+    first_reply_rtts,
+    is_duplicate,
+    is_type,
+    is_valid_rtt,
+    may_be_type,
+    unless_negative,
+)
 from pingloom.registry import job, query
 from pingloom.sinks.exports import export_csv
 from pingloom.sources.archive import read_archive
@@ -32,7 +40,8 @@ _NEEDED = ("msm_id", "prb_id", "ts", "msm_type", "sent", "rcvd", "rtt_avg")
 
 def ping_table(results: DataFrame, catalog: DataFrame, row_id: str) -> DataFrame:
     """One row per ping with its target, loss rate, packet counts and mean round-trip time."""
-    pings = with_catalog(results, catalog, spread_by=row_id).where(is_type(PING))
+    candidates = results.where(may_be_type(PING)).select(row_id, "file_name", *_NEEDED)
+    pings = with_catalog(candidates, catalog, spread_by=row_id, compute_once=True).where(is_type(PING))
     return pings.select(
         row_id,
         F.col("file_name").alias("filename"),

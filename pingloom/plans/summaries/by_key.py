@@ -1,4 +1,8 @@
-"""Summarise results by one attribute or two."""
+"""Summarise results by one attribute or two.
+
+A key such as ``packets_sent`` has nearly every origin under one value. So every export has a line per key and
+``piece``: each piece repeats the key's counts and holds the next ``piece_values`` of its sorted origins and targets.
+"""
 
 from collections.abc import Sequence
 
@@ -7,20 +11,21 @@ from pyspark.sql import functions as F
 
 from pingloom import scratch
 from pingloom.functions.text import KEY_SEPARATOR, shown
-from pingloom.operators.joins import lookup
 from pingloom.operators.sizing import spread
 from pingloom.plans.summaries.attributes import ATTRIBUTES, attribute
 from pingloom.plans.summaries.facets import (
     ORIGIN,
+    PIECE_VALUES,
     TARGET,
     TYPE,
     TYPE_COUNTS,
+    in_pieces,
+    join_pieces,
     long_summary,
-    read_summary_dictionaries,
     source_columns,
     type_name,
-    widen,
 )
+from pingloom.plans.summaries.saved import SUMMARY_JSON
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.exports import export_csv, export_json
@@ -28,7 +33,7 @@ from pingloom.sources.catalog import read_catalog, with_catalog
 from pingloom.sources.records import read_records
 from pingloom.sources.tables import load, table_path
 
-SUMMARY_JSON, SUMMARY_CSV = "summary.json", "summary.csv"
+SUMMARY_CSV = "summary.csv"
 SUMMARY_FACETS = "summary_facets"
 
 _BOTH = (TARGET, ORIGIN)
@@ -63,42 +68,43 @@ def _read_long_summary(
     return long_summary(records, read_catalog(spark, catalog), keys, facets)
 
 
-def _widen_short_lists(counts: DataFrame, keys: Sequence[str], longest_list: int) -> DataFrame:
-    """The wide summary, with a null list and map for each key that has too many origins for one row."""
-    sizes = widen(counts, [ORIGIN]).select(*keys, *TYPE_COUNTS, "num_origins")
-    crowded = scratch.materialize(sizes.where(F.col("num_origins") > longest_list))
-    others = lookup(counts, crowded.select(*keys), keys, "facet_value", "left_anti", nulls_match=True)
-    return widen(others, [ORIGIN]).unionByName(crowded, allowMissingColumns=True)
+def _export(counts: DataFrame, output: str, piece_values: int) -> DataFrame:
+    pieces = in_pieces(counts, _BOTH, piece_values)
+    export_json(pieces.drop("targets_list", "origins_list"), output, SUMMARY_JSON)
+    flat = pieces.drop("targets", "origins")
+    export_csv(flat, output, SUMMARY_CSV)
+    return flat
 
 
 @job
 def run_probe_summary(
-    spark: SparkSession, downloads: str, catalog: str, output: str, probe_id: int | None = None
+    spark: SparkSession,
+    downloads: str,
+    catalog: str,
+    output: str,
+    probe_id: int | None = None,
+    piece_values: int = PIECE_VALUES,
 ) -> DataFrame:
     """Write each probe's counts by type, target and origin to ``summary.json`` and ``summary.csv``."""
-    counts = _read_long_summary(spark, downloads, catalog, ["probe_id"], _BOTH, probe_id)
-    summary = scratch.materialize(widen(counts, _BOTH))
-    export_json(summary.drop("targets_list", "origins_list"), output, SUMMARY_JSON)
-    flat = summary.drop("targets", "origins")
-    export_csv(flat, output, SUMMARY_CSV)
-    return flat
+    return _export(_read_long_summary(spark, downloads, catalog, ["probe_id"], _BOTH, probe_id), output, piece_values)
 
 
 @job
 def run_attribute_summary(
-    spark: SparkSession, downloads: str, catalog: str, output: str, key: str, probe_id: int | None = None
+    spark: SparkSession,
+    downloads: str,
+    catalog: str,
+    output: str,
+    key: str,
+    probe_id: int | None = None,
+    piece_values: int = PIECE_VALUES,
 ) -> DataFrame:
     """Write the summary by any one attribute to ``summary.json``, ``summary.csv`` and ``summary_facets``.
 
-    A key such as ``packets_sent`` has nearly every origin under one value, so the counts per origin
-    and target are kept in long form, in ``summary_facets``, and not as lists.
+    The last is the long form, as Parquet.
     """
-    name = attribute(key).name
-    counts = _read_long_summary(spark, downloads, catalog, [name], _BOTH, probe_id)
-    summary = widen(write_dataset(counts, output, SUMMARY_FACETS), _BOTH).select(name, *_COUNTS)
-    export_json(summary, output, SUMMARY_JSON)
-    export_csv(summary, output, SUMMARY_CSV)
-    return summary
+    counts = _read_long_summary(spark, downloads, catalog, [attribute(key).name], _BOTH, probe_id)
+    return _export(write_dataset(counts, output, SUMMARY_FACETS), output, piece_values)
 
 
 @job
@@ -110,34 +116,18 @@ def run_compound_summary(
     first: str = "probe_id",
     second: str = "target",
     probe_id: int | None = None,
-    longest_list: int = 100_000,
+    piece_values: int = PIECE_VALUES,
 ) -> DataFrame:
-    """Write the counts by type and origin per pair of two attributes to ``summary.json`` and ``summary.csv``.
-
-    A probe has few origins, but a pair without one can have nearly all. Such summaries are also written in
-    long form, to ``summary_facets``, and a pair with over ``longest_list`` origins has them only there.
-    """
+    """Write the counts by type and origin per pair of two attributes to ``summary.json`` and ``summary.csv``."""
     parts = [attribute(first).name, attribute(second).name]
     keys = list(dict.fromkeys(parts))
     key_text = F.concat_ws(KEY_SEPARATOR, *(shown(F.col(part)) for part in parts))
     long_form = _read_long_summary(spark, downloads, catalog, keys, [ORIGIN], probe_id)
-    if "probe_id" in keys:
-        summary = widen(long_form, [ORIGIN])
-    else:
-        summary = _widen_short_lists(write_dataset(long_form, output, SUMMARY_FACETS), keys, longest_list)
-    summary = scratch.materialize(summary.withColumn("key_text", key_text))
-    export_json(summary.drop("origins_list"), output, SUMMARY_JSON)
-    counts = (*TYPE_COUNTS, "num_origins", "origins_list")
-    export_csv(summary.select(F.col("key_text").alias(KEY_SEPARATOR.join(parts)), *keys, *counts), output, SUMMARY_CSV)
-    return summary.select(*keys, "key_text", *counts)
-
-
-@job
-def run_summary_import(spark: SparkSession, dictionaries: str, output: str, keys: Sequence[str]) -> DataFrame:
-    """Rewrite summaries that were saved as single JSON dictionaries to ``summary.json``, a line per key."""
-    summary = read_summary_dictionaries(spark, dictionaries, keys)
-    export_json(summary, output, SUMMARY_JSON)
-    return summary
+    pieces = in_pieces(long_form, [ORIGIN], piece_values).withColumn("key_text", key_text)
+    export_json(pieces.drop("origins_list"), output, SUMMARY_JSON)
+    counts = (*TYPE_COUNTS, "num_origins", "origins_list", "piece", "pieces")
+    export_csv(pieces.select(F.col("key_text").alias(KEY_SEPARATOR.join(parts)), *keys, *counts), output, SUMMARY_CSV)
+    return pieces.select(*keys, "key_text", *counts)
 
 
 def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -147,20 +137,20 @@ def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
 @query
 def probe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe's fresh downloads counted by type, with the targets and public addresses seen."""
-    return run_probe_summary(spark, *_folders(spark, data_dir))
+    return join_pieces(run_probe_summary(spark, *_folders(spark, data_dir)))
 
 
 @query
 def probe_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fresh downloads per probe and target, counted by type, with the public addresses used."""
-    return run_compound_summary(spark, *_folders(spark, data_dir), "probe_id", "target")
+    return join_pieces(run_compound_summary(spark, *_folders(spark, data_dir), "probe_id", "target"))
 
 
 @query
 def compound_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fresh downloads per probe and second: the summary that the timing analysis can start from."""
     summary = run_compound_summary(spark, *_folders(spark, data_dir), "probe_id", "timestamp")
-    return summary.withColumnRenamed("timestamp", "ts")
+    return join_pieces(summary).withColumnRenamed("timestamp", "ts")
 
 
 @query

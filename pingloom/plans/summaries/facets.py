@@ -1,8 +1,8 @@
-"""The two forms of a summary.
+"""The forms of a summary.
 
 The long form has one row per key, facet (type, origin or target) and value, with its number of
 ``results``. No row of it grows with the data, and two of them merge by adding up. The wide form has
-one row per key, for people and for export.
+one row per key, for people. For export it is cut into pieces, so that no row grows with the data either.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingloom import scratch
 from pingloom.functions.results import MAIN_TYPES
-from pingloom.functions.text import LIST_SEPARATOR, NULL_TEXT
+from pingloom.functions.text import LIST_SEPARATOR
+from pingloom.operators.joins import join_on, lookup
+from pingloom.operators.ranking import number_in_groups
 from pingloom.plans.summaries.attributes import attribute
 from pingloom.sources.catalog import tally_with_catalog
-from pingloom.sources.tables import read_text
 
 TYPE, ORIGIN, TARGET = "type", "origin", "target"
 TYPE_COUNTS = (*MAIN_TYPES, "other")
+# A piece holds at most this many values of each facet.
+PIECE_VALUES = 100_000
 
 
 def type_name() -> Column:
@@ -44,7 +48,6 @@ def widen(counts: DataFrame, facets: Sequence[str]) -> DataFrame:
     ``origins_list``. Spark builds the map and the list only if they are selected.
     """
     facet, value, results = F.col("facet"), F.col("facet_value"), F.col("results")
-    keys = [column for column in counts.columns if column not in ("facet", "facet_value", "results")]
     columns = [
         F.sum(F.when((facet == TYPE) & (value == name), results).otherwise(0)).alias(name) for name in TYPE_COUNTS
     ]
@@ -55,7 +58,56 @@ def widen(counts: DataFrame, facets: Sequence[str]) -> DataFrame:
             F.array_join(entries["facet_value"], LIST_SEPARATOR).alias(f"{name}s_list"),
             F.map_from_entries(entries).alias(f"{name}s"),
         ]
-    return counts.groupBy(*keys).agg(*columns)
+    return counts.groupBy(*_keys_of(counts)).agg(*columns)
+
+
+def in_pieces(counts: DataFrame, facets: Sequence[str], piece_values: int = PIECE_VALUES) -> DataFrame:
+    """The wide summary as a stored table, with a key's values cut into ``pieces`` rows, numbered by ``piece`` from 0.
+
+    Each piece repeats its key's counts, and has the next ``piece_values`` values of each facet in code-point order.
+    """
+    if piece_values < 1:
+        raise ValueError(f"A piece must hold at least 1 value, not {piece_values}")
+    keys, is_listed = _keys_of(counts), F.col("facet").isin(*facets)
+    stored, found = scratch.materialize_and_measure(counts, values=F.count_if(is_listed))
+    only_piece = {"piece": F.lit(0).cast("bigint"), "pieces": F.lit(1).cast("bigint")}
+    if found["values"] <= piece_values:
+        pieces = scratch.materialize(widen(stored, facets).withColumns(only_piece))
+        scratch.release(stored)
+        return pieces
+
+    totals, sizes = [*TYPE_COUNTS, *(f"num_{name}s" for name in facets)], [F.col(f"num_{name}s") for name in facets]
+    crowded = scratch.materialize(
+        widen(stored, facets)
+        .select(*keys, *totals, sum(sizes).alias("count"))
+        .withColumn("pieces", F.ceil(F.array_max(F.array(*sizes)) / piece_values))
+        .where(F.col("pieces") > 1)
+    )
+    of_crowded, of_others = (
+        lookup(stored, crowded.select(*keys), keys, "facet_value", how, nulls_match=True, key_counts=crowded)
+        for how in ("left_semi", "left_anti")
+    )
+    values = scratch.materialize(of_crowded.where(is_listed))
+    numbered = number_in_groups(values, [*keys, "facet"], ["facet_value"])
+    cut = widen(numbered.select(*counts.columns, F.expr(f"position div {piece_values} AS piece")), facets)
+    several = join_on(cut.drop(*totals), crowded.drop("count"), keys, nulls_match=True)
+    pieces = scratch.materialize(widen(of_others, facets).withColumns(only_piece).unionByName(several))
+    scratch.release(stored, crowded, values, numbered)
+    return pieces
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per key again, from pieces without their maps. Its lists are as long as the key has values."""
+    lists = [column for column in pieces.columns if column.endswith("_list")]
+    fixed = [column for column in pieces.columns if column not in (*lists, "piece", "pieces")]
+
+    def whole_list(name: str) -> Column:
+        # A facet with fewer values than another runs out early. Its later pieces are empty, and only they can be.
+        own = F.when((F.col("piece") == 0) | (F.col(name) != ""), F.struct("piece", name))
+        return F.array_join(F.sort_array(F.collect_list(own))[name], LIST_SEPARATOR).alias(name)
+
+    joined = pieces.where(F.col("pieces") > 1).groupBy(*fixed).agg(*map(whole_list, lists))
+    return pieces.where(F.col("pieces") == 1).drop("piece", "pieces").unionByName(joined)
 
 
 def long_summary(results: DataFrame, catalog: DataFrame, attributes: Sequence[str], facets: Sequence[str]) -> DataFrame:
@@ -76,34 +128,5 @@ def source_columns(attributes: Sequence[str], facets: Sequence[str]) -> list[str
     return list(dict.fromkeys([*columns, ORIGIN] if ORIGIN in facets else columns))
 
 
-def read_summary(spark: SparkSession, path: str, *attributes: str, needs: Sequence[str] = MAIN_TYPES) -> DataFrame:
-    """A wide summary saved as JSON, or a glob of several, with those of its keys that are named.
-
-    Reading fails at a line that lacks one of these keys, or one of the members that the caller ``needs``.
-    """
-    wanted = [*(attribute(name).name for name in attributes), *needs]
-    absent = F.array_except(F.lit(wanted), F.json_object_keys("value"))
-    complaint = F.concat(F.lit(f"The summary {path} lacks "), F.array_join(absent, ", "))
-    checked = F.when(F.size(absent) > 0, F.raise_error(complaint)).otherwise(F.col("value"))
-    lines = spark.read.text(str(path)).where(F.col("value").rlike(r"\S"))
-    return lines.select(F.inline(F.array(F.from_json(checked, _saved_schema(attributes), {"mode": "FAILFAST"}))))
-
-
-def read_summary_dictionaries(spark: SparkSession, path: str, attributes: Sequence[str]) -> DataFrame:
-    """A wide summary from files that each hold one JSON dictionary from key text to counts.
-
-    A single attribute is read from the key text; several are read from the members named after them.
-    """
-    dictionary = F.from_json("value", f"map<string, struct<{_saved_schema(attributes)}>>", {"mode": "FAILFAST"})
-    entries = read_text(spark, path, whole_files=True).select(F.explode(dictionary)).select("key", "value.*")
-    if len(attributes) == 1:
-        only = attribute(attributes[0])
-        entries = entries.withColumn(only.name, F.nullif("key", F.lit(NULL_TEXT)).try_cast(only.sql_type))
-    counted = entries.withColumn("num_origins", F.array_size(F.map_keys("origins")))
-    return counted.drop("key").fillna(0, [*TYPE_COUNTS, "num_origins"])
-
-
-def _saved_schema(attributes: Sequence[str]) -> str:
-    keys = (f"{key.name} {key.sql_type}" for key in map(attribute, attributes))
-    counts = (f"{name} bigint" for name in (*TYPE_COUNTS, "num_origins"))
-    return ", ".join([*keys, *counts, "origins map<string, bigint>", "targets map<string, bigint>"])
+def _keys_of(counts: DataFrame) -> list[str]:
+    return [column for column in counts.columns if column not in ("facet", "facet_value", "results")]

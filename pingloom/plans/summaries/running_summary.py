@@ -7,7 +7,7 @@ from pingloom import files, scratch
 from pingloom.operators.joins import lookup
 from pingloom.plans.summaries.facets import ORIGIN, TARGET, count_facets
 from pingloom.registry import job, query
-from pingloom.sinks.commits import VersionedTable
+from pingloom.sinks.snapshots import Snapshot
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog, tally_with_catalog
 from pingloom.sources.records import parse_records, read_lines
@@ -20,10 +20,10 @@ _KEY = ("prb_id", "facet", "facet_value")
 _NEEDED = ("msm_id", "prb_id", "msm_type", "origin")
 
 
-def saved_summary(spark: SparkSession, output: str) -> VersionedTable:
+def saved_summary(spark: SparkSession, output: str) -> Snapshot:
     """The summary in long form; ``added`` is the part of each ``total`` that the last merge brought."""
     schema = "prb_id bigint, facet string, facet_value string, added bigint, total bigint"
-    return VersionedTable(spark, files.join(output, "probe_summary"), schema)
+    return Snapshot(spark, files.join(output, "probe_summary"), schema, "facet")
 
 
 def add_counts(saved: DataFrame, counts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def run_summary_merge(
 ) -> DataFrame:
     """Add downloads to the saved ``probe_summary``, which starts out as that of ``seed_archive`` or empty.
 
-    The paths and fingerprints of the added files are committed together with their counts. A known file
+    The paths and fingerprints of the added files are saved together with their counts. A known file
     is passed over, so a retry never counts a download twice. A known path with other content is refused,
     because what it once added cannot be taken out again.
     """
@@ -65,15 +65,16 @@ def run_summary_merge(
     def counts_of(results: DataFrame) -> DataFrame:
         return count_facets(tally_with_catalog(results, summaries, *_NEEDED), ["prb_id"], [ORIGIN, TARGET])
 
-    if seed_archive is not None and not table.has_commit(0):
-        table.commit(add_counts(table.read(), counts_of(read_archive(spark, seed_archive, *_NEEDED))))
+    table.resume()
+    if seed_archive is not None and not table.partitions():
+        table.replace(add_counts(table.read(), counts_of(read_archive(spark, seed_archive, *_NEEDED))))
 
     saved, delivered = table.read(), read_lines(spark, downloads, with_source=True)
     unseen = unseen_files(delivered, saved)
     lines = lookup(delivered, unseen.select("source"), ["source"], "line_id", "left_semi", key_counts=unseen)
     new_files = unseen.select(F.lit(ADDED_FILE), "entry", "count").toDF("facet", "facet_value", "results")
     counts = counts_of(parse_records(lines, *_NEEDED)).unionByName(new_files, allowMissingColumns=True)
-    table.commit(add_counts(saved, counts))
+    table.replace(add_counts(saved, counts))
     return table.read()
 
 

@@ -8,7 +8,8 @@ from pingloom.functions.addresses import class_by_length, class_by_syntax
 from pingloom.functions.results import MAIN_TYPES
 from pingloom.operators.histograms import equal_width_histogram
 from pingloom.operators.ranking import top_per_group
-from pingloom.plans.summaries.facets import ORIGIN, read_summary, summarise
+from pingloom.plans.summaries.facets import ORIGIN, summarise
+from pingloom.plans.summaries.saved import read_pieces, read_summary, results_per_origin
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import read_archive
@@ -112,10 +113,8 @@ def run_address_census(
     """Write ``address_census`` for an archive, or for a saved per-probe summary."""
     require_one_source(archive=archive, summary=summary)
     if summary is not None:
-        saved = read_summary(spark, summary, "probe_id", needs=["origins"])
-        sightings = saved.select(
-            F.col("probe_id").alias("prb_id"), F.explode_outer(F.map_keys("origins")).alias("origin")
-        )
+        saved = read_pieces(spark, summary, "probe_id", needs=["origins"])
+        sightings = results_per_origin(saved).withColumnRenamed("probe_id", "prb_id")
     else:
         sightings = read_archive(spark, archive, "prb_id", "origin")
     return write_dataset(count_address_families(sightings), output, "address_census")

@@ -13,8 +13,8 @@ from pingloom import files, scratch
 from pingloom.functions.results import MAIN_TYPES, all_present
 from pingloom.operators.quantiles import quantile_of_counts
 from pingloom.operators.series import with_previous, with_running_total
-from pingloom.plans.summaries.by_key import SUMMARY_JSON, run_compound_summary
-from pingloom.plans.summaries.facets import read_summary
+from pingloom.plans.summaries.by_key import run_compound_summary
+from pingloom.plans.summaries.saved import SUMMARY_JSON, read_summary
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sources.archive import read_archive

@@ -1 +1 @@
-"""Where results go: Parquet datasets, text exports and tables that change by commits."""
+"""Where results go: Parquet datasets, text exports, named files and tables that are updated in place."""

@@ -1,16 +1,14 @@
-"""The archive of results: its typed table, and the listing of its downloaded files."""
+"""The archive of results: its typed table, and its tree of downloaded files."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
+from pingloom.session import no_rows
+from pingloom.sources.listing import list_files
 from pingloom.sources.records import read_records
-from pingloom.sources.schemas import RECORD, TABLES
-from pingloom.sources.tables import is_table, read_table
+from pingloom.sources.schemas import RECORD
+from pingloom.sources.tables import is_table, read_table, source_path
 
 ARCHIVE_ROOT = "/data/results"
 SLICE = ("msm_id", "slice_day")
@@ -38,25 +36,34 @@ def read_archive(spark: SparkSession, path: str, *columns: str, probe_id: int |
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """The archive's files, from a saved listing or from its ``YYYY/MM`` folders, which may be missing.
 
-    Tasks list the folders themselves, because Spark's file sources pass over empty files, and a day
-    without results is landed as one.
+    Empty files are among them, because a day without results is landed as one.
     """
     if is_table(path):
         return read_table(spark, path, "landed_files")
-    columns = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+    return list_files(spark, files.glob(spark, files.join(path, _MONTH_FOLDERS)))
+
+
+class ArchiveTree:
+    """The part of a tree ``root/YYYY/MM/`` that holds the days of some slices. Its paths are relative to the root."""
+
+    def __init__(self, root: str, slices: DataFrame):
+        self.spark = slices.sparkSession
+        self.days = slices.agg(F.collect_set(F.col("slice_day").cast("string"))).first()[0]
+        months = {tuple(day.split("-")[:2]) for day in self.days}
+        self.folders = sorted(files.join(files.full_uri(self.spark, root), *month) for month in months)
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["month"].to_pylist()):
-            storage, folder = fs.FileSystem.from_uri(uri.removeprefix("file:"))
-            found = [entry for entry in storage.get_file_info(fs.FileSelector(folder)) if entry.is_file]
-            yield pa.record_batch(
-                [[getattr(entry, fact) for entry in found] for fact in ("path", "size", "mtime")], columns
-            )
+    def listing(self) -> DataFrame:
+        """The files of those days' months, as of when the rows are computed."""
+        return list_files(self.spark, self.folders).withColumn("file_path", _below_root(F.col("file_path")))
 
-    months = spark.createDataFrame(
-        [(uri,) for uri in files.glob(spark, files.join(path, _MONTH_FOLDERS))], "month string"
-    )
-    return months.mapInArrow(list_files, TABLES["landed_files"])
+    def lines(self) -> DataFrame:
+        """Each ``line_text`` of those days' files, with its ``file_path`` and its slice."""
+        folders = [folder for folder in self.folders if files.exists(self.spark, folder)]
+        if not folders:
+            return _with_slice(no_rows(self.spark, "file_path string, line_text string"))
+        is_wanted = F.substring("_metadata.file_name", 1, len("YYYY-MM-DD")).isin(self.days)
+        lines = self.spark.read.text(folders).where(is_wanted)
+        return _with_slice(lines.select(_below_root(source_path()).alias("file_path"), F.col("value").alias("line_text")))
 
 
 def slice_files(listing: DataFrame) -> DataFrame:
@@ -76,11 +83,20 @@ def slice_path(day: Column, msm_type: Column, root: str = ARCHIVE_ROOT) -> Colum
     return F.concat(F.lit(files.join(root, "")), year_and_month, slice_name(date, msm_type))
 
 
+def tree_path(msm_type: Column) -> Column:
+    """The path of the row's slice below a tree's root. What no file name may hold is written as ``_``."""
+    return _below_root(slice_path(F.col("slice_day"), F.regexp_replace(msm_type, r"[/:\p{Cntrl}]", "_")))
+
+
 def slice_name(stamp: Column, msm_type: Column) -> Column:
     """The name of the row's measurement's file for a date or minute stamp."""
     return F.concat(stamp, F.lit("_"), msm_type, F.lit("."), F.col("msm_id").cast("string"))
 
 
+def _below_root(path: Column) -> Column:
+    return F.substring_index(path, "/", -3)
+
+
 def _with_slice(listing: DataFrame) -> DataFrame:
     day, measurement = (F.regexp_extract("file_path", _SLICE_FILE, group) for group in (1, 2))
     named = listing.withColumns({"msm_id": measurement.try_cast("bigint"), "slice_day": day.try_cast("date")})

@@ -17,25 +17,17 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 def stream_results(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Results with the archive's columns, from a Parquet table that only grows or from arriving result files.
 
-    Records have no ``result_id`` of their own and get a hash of their file's path and their text. Equal lines
-    of one file share it until :func:`number_repeats` has seen their batch.
+    Records have no ``result_id`` of their own and get a hash of their file's path and their text, which equal
+    lines of one file share.
     """
     if not is_table(path):
         lines = _lines(spark, path, files_per_batch).withColumn("result_id", F.xxhash64("source", "line_text"))
         return parse_records(lines.drop("source"), *RECORD)
-    if maintained_table(spark, path, "probe_results").exists():
+    if maintained_table(spark, path, "probe_results").partitions():
         raise ValueError(f"Merges rewrite the days of {path}, so a stream would count them again; follow the downloads")
     return _file_reader(spark, files_per_batch).schema(TABLES["probe_results"]).parquet(str(path))
 
 
-def number_repeats(batch: DataFrame) -> DataFrame:
-    """Give each repeat of a row in a batch a ``result_id`` of its own, which is the same if the batch is run again."""
-    counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("repeats"))
-    numbered = counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    own_id = F.when(F.col("repeat") > 1, F.xxhash64("result_id", "repeat")).otherwise(F.col("result_id"))
-    return numbered.withColumn("result_id", own_id).select(*batch.columns)
-
-
 def _lines(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     texts = _file_reader(spark, files_per_batch).text(str(path))
     return texts.select(

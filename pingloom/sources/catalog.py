@@ -12,8 +12,9 @@ from pingloom.operators.joins import lookup
 from pingloom.operators.ranking import keep_greatest
 from pingloom.operators.sizing import fits_broadcast
 from pingloom.session import no_rows
+from pingloom.sources.dictionaries import read_dictionaries
 from pingloom.sources.schemas import MEASUREMENT_SUMMARY, TABLES
-from pingloom.sources.tables import is_table, read_table, read_text, source_modified_at, source_path
+from pingloom.sources.tables import is_table, read_table
 
 UNKNOWN_TYPE = "unknown"
 
@@ -32,12 +33,10 @@ def read_catalog(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def read_summary_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per saved dictionary, from a table or from a file, folder or glob of JSON files."""
+    """Saved dictionaries, from a table or from a file, folder or glob of JSON files; a large file in several parts."""
     if is_table(path):
-        return read_table(spark, path, "summary_files")
-    return read_text(spark, path, whole_files=True).select(
-        F.xxhash64(source_path()).alias("file_id"), source_modified_at().alias("saved_at"), F.col("value").alias("body")
-    )
+        return read_table(spark, path, "summary_files").withColumn("part", F.lit(0))
+    return read_dictionaries(spark, path).withColumn("file_id", F.xxhash64("source"))
 
 
 def newest_summaries(summary_files: DataFrame) -> DataFrame:
@@ -45,16 +44,21 @@ def newest_summaries(summary_files: DataFrame) -> DataFrame:
 
     An entry is a member of a dictionary whose key is a number and whose value is an object.
     """
-    members = summary_files.select("file_id", "saved_at", F.posexplode(parse_dictionary("body")))
+    members = summary_files.select("file_id", "saved_at", "part", F.posexplode(parse_dictionary("body")))
     objects = members.select("*", "col.*").where(F.col("value").startswith("{"))
     entries = objects.withColumn("msm_id", unsigned_integer(F.col("key"))).dropna(subset="msm_id")
-    newest = keep_greatest(entries, ["msm_id"], F.struct("saved_at", "file_id", "pos"), ["value", "file_id"])
+    newest = keep_greatest(entries, ["msm_id"], F.struct("saved_at", "file_id", "part", "pos"), ["value", "file_id"])
     return newest.withColumn("summary", convert("value", MEASUREMENT_SUMMARY)).select("msm_id", "summary.*", "file_id")
 
 
-def with_catalog(results: DataFrame, catalog: DataFrame, spread_by: Column | str = "result_id") -> DataFrame:
-    """Add each result's ``target``, and fill in a missing ``msm_type`` from its measurement."""
-    described = lookup(results, _type_and_target(catalog), ["msm_id"], spread_by)
+def with_catalog(
+    results: DataFrame, catalog: DataFrame, spread_by: Column | str = "result_id", compute_once: bool = False
+) -> DataFrame:
+    """Add each result's ``target``, and fill in a missing ``msm_type`` from its measurement.
+
+    ``compute_once`` is for results that come from the parser; see :func:`pingloom.operators.joins.lookup`.
+    """
+    described = lookup(results, _type_and_target(catalog), ["msm_id"], spread_by, compute_once=compute_once)
     return described.withColumn("msm_type", F.coalesce("msm_type", "listed_type")).drop("listed_type")
 
 
@@ -69,7 +73,7 @@ def tally_with_catalog(results: DataFrame, catalog: DataFrame, *columns: str) ->
         tallies = results.select(*kept, F.lit(1).alias("results"))
     else:
         tallies = results.groupBy(*kept).agg(F.count("*").alias("results"))
-    return with_catalog(tallies, catalog, spread_by=F.struct(*kept))
+    return with_catalog(tallies, catalog, spread_by=F.struct(*kept), compute_once=True)
 
 
 def filed_type() -> Column:

@@ -5,15 +5,15 @@ import json
 import sys
 import time
 import urllib.request
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
-from pyarrow import fs
 from pyspark import cloudpickle
 
+from pingloom.task_files import locate, whole_file
+
 DOWNLOADED, PRESENT, FAILED = "downloaded", "present", "failed"
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
@@ -29,6 +29,10 @@ class Outcome(NamedTuple):
     error: str | None
 
 
+class _BadResponse(Exception):
+    """The service, and not the storage, is at fault, so another attempt may succeed."""
+
+
 @dataclass(frozen=True)
 class Downloader:
     """Fetches URLs with ``open_url``, which callers can replace to add authentication.
@@ -49,27 +53,24 @@ class Downloader:
         """
         if destination is None:
             return Outcome(FAILED, 0, None, "No usable destination")
-        storage, path = fs.FileSystem.from_uri(destination.removeprefix("file:"))
+        storage, path = locate(destination)
         existing = storage.get_file_info(path)
         if existing.is_file:
             return Outcome(PRESENT, 0, existing.size, None)
-        folder = path.rpartition("/")[0]
-        storage.create_dir(folder)
         problem = None
         for attempt in range(1, self.attempts + 1):
             time.sleep(self.pause_s * (attempt - 1))
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-            with storage.open_output_stream(unfinished, compression=None) as sink:
-                problem = self._copy(url, sink)
-                size = sink.tell()
-            if problem is None:
-                storage.move(unfinished, path)
-                return Outcome(DOWNLOADED, attempt, size, None)
-            storage.delete_file(unfinished)
+            try:
+                with whole_file(storage, path) as sink:
+                    self._copy(url, sink)
+            except _BadResponse as bad:
+                problem = str(bad)
+            else:
+                return Outcome(DOWNLOADED, attempt, storage.get_file_info(path).size, None)
         return Outcome(FAILED, self.attempts, None, problem)
 
-    def _copy(self, url: str, sink: BinaryIO) -> str | None:
-        """Copy a response, and say what is wrong if it broke off or does not end in whole JSON."""
+    def _copy(self, url: str, sink: BinaryIO) -> None:
+        """Copy a response, which must neither break off nor end in anything but whole JSON."""
         last_value = b"" if self.one_document else b"{}"
         try:
             with self.open_url(url) as response:
@@ -78,8 +79,7 @@ class Downloader:
                     last_value = value if value.strip() else last_value
                 announced = getattr(response, "headers", {}).get("Content-Length")
             if announced is not None and int(announced) != sink.tell():
-                return f"Got {sink.tell()} of {announced} bytes"
+                raise _BadResponse(f"Got {sink.tell()} of {announced} bytes")
             json.loads(last_value)
         except (OSError, http.client.HTTPException, ValueError) as error:
-            return f"{type(error).__name__}: {error}"
-        return None
+            raise _BadResponse(f"{type(error).__name__}: {error}") from error

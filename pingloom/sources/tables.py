@@ -1,7 +1,7 @@
 """The standard Parquet tables.
 
 A data folder holds each as ``NAME.parquet``: a file, a folder of files or, for the archive and the
-catalog, the folder of commits that the merge and upsert jobs maintain. Readers of raw files also
+catalog, the partitioned folder that the merge and upsert jobs maintain. Readers of raw files also
 accept such a table: a path that ends in ``.parquet`` is read as one.
 """
 
@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import files
-from pingloom.sinks.commits import VersionedTable
+from pingloom.sinks.snapshots import Snapshot
 from pingloom.sources.schemas import TABLES
 
-# The tables that jobs maintain: the columns they add for their own use, and those to partition by.
+# The tables that jobs maintain: the columns they add for their own use, and the one to partition by.
 _MAINTAINED = {
-    "probe_results": ({"action": "string", "winner_id": "bigint", "copies": "bigint", "day": "date"}, ["day"]),
-    "msm_catalog": ({}, []),
+    "probe_results": ({"action": "string", "winner_id": "bigint", "copies": "bigint", "day": "date"}, "day"),
+    "msm_catalog": ({"start_year": "int"}, "start_year"),
 }
 
 
@@ -34,16 +34,16 @@ def is_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def maintained_table(spark: SparkSession, path: str, name: str) -> VersionedTable:
-    """The archive, replaced day by day, or the catalog, replaced whole, as a table of commits."""
+def maintained_table(spark: SparkSession, path: str, name: str) -> Snapshot:
+    """The archive, which is replaced day by day, or the catalog, which is replaced whole."""
     added, partition_by = _MAINTAINED[name]
     schema = ", ".join([TABLES[name], *(f"{column} {kind}" for column, kind in added.items())])
-    return VersionedTable(spark, str(path), schema, partition_by)
+    return Snapshot(spark, path, schema, partition_by)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan a standard table."""
-    if name in _MAINTAINED and (maintained := maintained_table(spark, path, name)).exists():
+    if name in _MAINTAINED and (maintained := maintained_table(spark, path, name)).partitions():
         return maintained.read().drop(*_MAINTAINED[name][0])
     return spark.read.schema(TABLES[name]).parquet(str(path))
 
@@ -53,10 +53,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
-def read_text(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    """The lines, or whole texts, of a file, of a folder without its subfolders, or of a glob of either."""
+def read_text(spark: SparkSession, path: str, whole_files: bool = False, separator: str | None = None) -> DataFrame:
+    """The lines, or whole texts, of a file, of a folder without its subfolders, or of a glob of either.
+
+    A ``separator`` ends the lines in place of line breaks.
+    """
     # Left to itself, Spark would take subfolders named like key=value for partitions and read only those.
-    texts = spark.read.text(str(path), wholetext=whole_files, recursiveFileLookup=True)
+    texts = spark.read.text(str(path), wholetext=whole_files, lineSep=separator, recursiveFileLookup=True)
     depth = sum(1 for part in files.full_uri(spark, path).split("/") if part)
     return texts.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) <= depth + 1)
 

@@ -1,16 +1,22 @@
-"""What all streaming jobs share: saved progress, and batches that take effect exactly once."""
+"""What all streaming jobs share: saved progress, and output that takes effect exactly once.
+
+A job whose rows are final appends them through Spark's own file sink. One whose rows can change publishes the days
+that a batch changed as a :class:`pingloom.sinks.snapshots.Snapshot`. ``spark.read.parquet`` reads either.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from threading import Lock
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pingloom import files, scratch
-from pingloom.session import session_settings
-from pingloom.sinks.commits import AppendTable
+from pingloom.session import no_rows, session_settings
 from pingloom.sinks.datasets import write_dataset
+from pingloom.sinks.snapshots import Snapshot
 
 # State that late results can still change only grows, so it is kept off the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -29,47 +35,41 @@ class StreamJob(ABC):
     Started again on the same folder and source, it continues where it stopped.
     """
 
+    # The output table's folder below the job's, and its columns.
+    name: ClassVar[str]
+    schema: ClassVar[str]
+
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         """``state_partitions`` is fixed by the first run; the default is the session's shuffle partitions."""
         self.spark = spark
         self.folder = str(folder)
         self.state_partitions = state_partitions
 
-    @property
     @abstractmethod
-    def table(self) -> AppendTable:
-        """Where the job's output goes."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, ready to start."""
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, ready to start."""
-
     def result(self) -> DataFrame:
         """The output as of the last finished batch."""
-        return self.table.read()
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a batch every ``interval`` or, without one, what has arrived so far and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        writers = self.writers(stream)
+        writer = self.writer(stream).option("checkpointLocation", self.path("progress", self.name)).trigger(**trigger)
         with _STARTING, session_settings(self.spark, settings):
-            return [
-                writer.option("checkpointLocation", self.path("progress", name)).trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
+            return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """Start and wait until all queries have ended, or one of them fails."""
-        queries = self.start(stream, interval)
+        """Start, and wait until the query has ended or failed."""
+        running = self.start(stream, interval)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+            running.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            running.stop()
 
     def finish(self) -> None:
         """Publish whatever is being held back, because no more input will come."""
@@ -79,29 +79,43 @@ class StreamJob(ABC):
         return files.join(self.folder, *names)
 
 
-def commit_batches(
-    stream: DataFrame, table: AppendTable, commit: Callable[[DataFrame, int], None], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``commit(batch, number)``, whose last step must be that commit of ``table``.
+class AppendingJob(StreamJob):
+    """A job whose rows never change once they are written."""
 
-    Spark repeats the batch that was running when a job stopped. If its commit is already complete,
-    the batch is only consumed, which lets Spark bring its own state up to date.
-    """
+    partition_by: ClassVar[tuple[str, ...]] = ()
+
+    @abstractmethod
+    def rows(self, stream: DataFrame) -> DataFrame:
+        """The stream of rows to append."""
 
-    def commit_once(batch: DataFrame, number: int) -> None:
-        if table.has_commit(number):
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            commit(batch, number)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows = self.rows(stream).select(*StructType.fromDDL(self.schema).names)
+        sink = rows.writeStream.format("parquet").option("path", self.path(self.name))
+        return sink.partitionBy(*self.partition_by) if self.partition_by else sink
 
-    return stream.writeStream.outputMode(mode).foreachBatch(commit_once)
+    def result(self) -> DataFrame:
+        if not files.exists(self.spark, self.path(self.name)):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(self.name))
+
+
+class UpdatingJob(StreamJob):
+    """A job whose table has a folder per ``day``, of which a batch rewrites only those that it changes."""
+
+    @property
+    def table(self) -> Snapshot:
+        """Where the job's output goes."""
+        return Snapshot(self.spark, self.path(self.name), f"{self.schema}, day date", "day")
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("day")
 
 
-def from_storage(commit: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """For a ``commit`` that uses its batch several times: read and parse the batch once, into working space."""
+def from_storage(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """For a function that uses its batch several times: read and parse the batch once, into working space."""
 
-    def commit_stored(batch: DataFrame, number: int) -> None:
+    def apply_to_stored(batch: DataFrame, number: int) -> None:
         with scratch.working_folder(batch.sparkSession) as working:
-            commit(write_dataset(batch, working, "batch"), number)
+            apply(write_dataset(batch, working, "batch"), number)
 
-    return commit_stored
+    return apply_to_stored

@@ -1,80 +1,88 @@
 """Publish each hour's ping loss once, when it can no longer change."""
 
-from functools import cached_property
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pingloom import files
-from pingloom.functions.clock import DAY, HOUR, as_utc, floor_to
+from pingloom import files, scratch
+from pingloom.functions.clock import DAY, HOUR, as_utc, floor_to, partition_day
 from pingloom.functions.loss import loss_rate
 from pingloom.functions.results import PING, all_present, is_type
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable, VersionedTable
-from pingloom.streaming.base import StreamJob, commit_batches, from_storage
+from pingloom.sinks.snapshots import Snapshot
+from pingloom.streaming.base import UpdatingJob, from_storage
 from pingloom.streaming.replay import replay_archive
 
 # A ping is on time if it is fetched at most this long after it was measured, and not before.
 ALLOWED_DELAY_S = 2 * DAY
+# A time of arrival that lies further than this after its ping, or in the future, may be a wrong file date.
+CREDIBLE_DELAY_S = 2 * ALLOWED_DELAY_S
 
+_HOUR = ("msm_id", "hour_start")
 _SUMS = ("pings", "packets_sent", "packets_received")
-# The commit with the hours still open when the stream ends; no batch ever has this number.
-_FINAL_COMMIT = 2**62
+_SUMS_SCHEMA = ", ".join(f"{column} bigint" for column in (*_HOUR, *_SUMS))
 _NO_WATERMARK = -(2**62)
 
 
-class ClosedHourLoss(StreamJob):
+class ClosedHourLoss(UpdatingJob):
     """Final ping loss per measurement and hour, from results that arrive in the order of ``fetched_at``.
 
-    Hours close by the clock of arrival: the *watermark* is the latest ``fetched_at`` less the allowed delay.
-    Every ping ends in a figure or in ``late_pings``: there if it is not on time, or if it turns up out of
+    Hours close by the clock of arrival: the *watermark* is the latest credible ``fetched_at`` less the allowed
+    delay. Every ping ends in a figure or in ``late_pings``: there if it is not on time, or if it turns up out of
     order after its hour has closed. Spark's own watermark would drop those unseen, so the open hours, about
     two days of them, are kept in a table.
     """
 
-    @cached_property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path("hourly_loss"), f"{self._open_hours.schema}, loss_rate double")
+    name = "hourly_loss"
+    schema = f"{_SUMS_SCHEMA}, loss_rate double"
 
-    @cached_property
-    def _open_hours(self) -> VersionedTable:
-        schema = ", ".join(f"{name} bigint" for name in ("msm_id", "hour_start", *_SUMS))
-        return VersionedTable(self.spark, self.path("open_hours"), schema)
+    @property
+    def _open_hours(self) -> Snapshot:
+        """In folders by weekday, which are used again, so that closed days leave none behind."""
+        return Snapshot(self.spark, self.path("open_hours"), f"{_SUMS_SCHEMA}, weekday int", "weekday")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if self.table.has_commit(_FINAL_COMMIT):
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        if files.exists(self.spark, self.path("_ENDED")):
+            self.finish()
             raise RuntimeError(f"The stream of {self.folder} has ended and all its hours are published")
         pings = stream.where(is_type(PING) & all_present("ts", "sent", "rcvd"))
-        return {"hours": commit_batches(pings, self.table, from_storage(self._advance))}
+        return pings.writeStream.foreachBatch(from_storage(self._advance))
 
     def finish(self) -> None:
-        if batches := self.table.next_commit():
-            self.table.commit(_published(self._open_hours.read(before=batches)), _FINAL_COMMIT)
+        files.write_note(self.spark, self.path("_ENDED"), "")
+        self._close(self._open_hours.read())
 
     def _advance(self, pings: DataFrame, number: int) -> None:
+        """Every step can be repeated but the last, which labels the open hours with the batch."""
+        if self._open_hours.resume() == str(number):
+            return
         arrival = F.unix_micros(as_utc(F.col("fetched_at"))).cast("decimal(19,0)") / 1_000_000
-        before = int(files.read_note(self.spark, self.path("watermarks", str(number - 1)))) if number else _NO_WATERMARK
-        reached = F.floor(F.max(arrival)).cast("bigint") - ALLOWED_DELAY_S
-        watermark = pings.agg(F.greatest(F.lit(before), reached)).first()[0]
-        files.write_note(self.spark, self.path("watermarks", str(number)), str(watermark))
+        delay = arrival - F.col("ts")
+        # Batches take turns at two notes, so that a repeated batch still finds the watermark it started from.
+        before = int(files.read_note(self.spark, self.path("watermarks", str(1 - number % 2))) or _NO_WATERMARK)
+        latest = F.max(F.when((delay <= CREDIBLE_DELAY_S) & (arrival <= time.time()), arrival))
+        watermark = pings.agg(F.greatest(F.lit(before), F.floor(latest).cast("bigint") - ALLOWED_DELAY_S)).first()[0]
+        files.write_note(self.spark, self.path("watermarks", str(number % 2)), str(watermark))
 
         hour = floor_to(F.col("ts"), HOUR)
-        counts = ((arrival - F.col("ts")).between(0, ALLOWED_DELAY_S) & (hour > before - HOUR)).eqNullSafe(True)
-        late_pings = AppendTable(self.spark, self.path("late_pings"), pings.schema.toDDL())
-        late_pings.commit(pings.where(~counts), number)
-
-        summands = self._open_hours.read(before=number).union(
-            pings.where(counts).select("msm_id", hour, F.lit(1), "sent", "rcvd")
-        )
-        hours = summands.groupBy("msm_id", "hour_start").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        is_open = F.col("hour_start") > watermark - HOUR
-        self._open_hours.commit(hours.where(is_open), number)
-        self.table.commit(_published(hours.where(~is_open)), number)
-
+        counts = (delay.between(0, ALLOWED_DELAY_S) & (hour > before - HOUR)).eqNullSafe(True)
+        late = pings.where(~counts).withColumn("batch", F.lit(number)).write.option("partitionOverwriteMode", "dynamic")
+        late.mode("overwrite").partitionBy("batch").parquet(self.path("late_pings"))
 
-def _published(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("loss_rate", loss_rate("packets_sent", "packets_received"))
+        arrived = pings.where(counts).select("msm_id", hour, F.lit(1), "sent", "rcvd", F.weekday(partition_day(hour)))
+        summands = self._open_hours.read().union(arrived).groupBy(*_HOUR, "weekday")
+        hours = scratch.materialize(summands.agg(*(F.sum(name).alias(name) for name in _SUMS)))
+        is_open = F.col("hour_start") > watermark - HOUR
+        self._close(hours.where(~is_open))
+        self._open_hours.upsert(hours, _HOUR, withdrawn=~is_open, label=str(number))
+        scratch.release(hours)
+
+    def _close(self, hours: DataFrame) -> None:
+        self.table.resume()
+        rated = hours.withColumn("loss_rate", loss_rate("packets_sent", "packets_received"))
+        self.table.upsert(rated.withColumn("day", partition_day(F.col("hour_start"))), _HOUR)
 
 
 @query

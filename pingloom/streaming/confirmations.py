@@ -1,83 +1,51 @@
 """Report the ping failures that an unanswered DNS lookup of the same probe confirms."""
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from pingloom.functions.clock import floor_to, partition_day
+from pingloom.functions.clock import DAY, floor_to, partition_day
 from pingloom.functions.loss import is_failed_ping
 from pingloom.functions.results import DNS, all_present, is_type, is_unanswered_lookup
-from pingloom.operators.joins import with_group_aggregates
+from pingloom.operators.joins import join_on
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable, CompactedTable
-from pingloom.sources.arrivals import number_repeats
-from pingloom.streaming.base import StreamJob, commit_batches, from_storage
+from pingloom.streaming.base import AppendingJob
 from pingloom.streaming.replay import replay_archive
 
 RADIUS_S = 60
 
 
-class ConfirmedFailures(StreamJob):
-    """Matches the stream of failed pings with that of unanswered lookups, and appends each match once.
-
-    Either side may come first by any length of time, so a stream-stream join could never drop its
-    state. Both sides go to an ``evidence`` table instead, of which a batch reads only its own days.
+class ConfirmedFailures(AppendingJob):
+    """A semi join of the stream of failed pings with that of unanswered lookups, so each ping is appended once.
 
-    Pings and lookups are never paired. Time is cut into slots as wide as the radius, where lookups
-    can only cover a start and an end: up to ``covered_to``, and from ``covered_from`` on.
+    Time is cut into slots as wide as the radius, which spreads a busy probe over all tasks. Lookups of the same
+    second are one, so a ping is compared with three slots' worth of seconds at most.
     """
 
-    @cached_property
-    def table(self) -> AppendTable:
-        schema = "result_id bigint, prb_id bigint, msm_id bigint, ts bigint"
-        return AppendTable(self.spark, self.path("confirmed"), schema)
-
-    @cached_property
-    def _evidence(self) -> CompactedTable:
-        schema = f"{self.table.schema}, slot bigint, covered_from bigint, covered_to bigint, batch bigint, day date"
-        return CompactedTable(self.spark, self.path("evidence"), schema, partition_by=["day"])
+    name = "confirmed"
+    schema = "result_id bigint, prb_id bigint, msm_id bigint, ts bigint, day date"
+    partition_by = ("day",)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        is_lookup = is_type(DNS) & is_unanswered_lookup()
-        either = stream.where(all_present("prb_id", "ts") & (is_failed_ping() | is_lookup))
-        sides = either.select(*self.table.columns, is_type(DNS).alias("is_lookup"))
-        return {"confirmed": commit_batches(sides, self.table, from_storage(self._match))}
-
-    def _match(self, batch: DataFrame, number: int) -> None:
-        now, slot, own_slot = F.col("ts"), F.col("slot"), floor_to(F.col("ts"), RADIUS_S)
-        pings = number_repeats(batch.where(~F.col("is_lookup"))).withColumn("slot", own_slot)
+    def rows(self, stream: DataFrame) -> DataFrame:
+        timed, own_slot = stream.where(all_present("prb_id", "ts")), floor_to(F.col("ts"), RADIUS_S)
+        pings = timed.where(is_failed_ping()).select("result_id", "prb_id", "msm_id", "ts", own_slot.alias("slot"))
+        reached_slots = F.array(own_slot - RADIUS_S, own_slot, own_slot + RADIUS_S)
         lookups = (
-            batch.where("is_lookup")
-            .withColumn("slot", F.explode(F.array(own_slot - RADIUS_S, own_slot, own_slot + RADIUS_S)))
-            .groupBy("prb_id", "slot")
-            .agg(
-                F.min(F.when(slot <= own_slot, now - RADIUS_S)).alias("covered_from"),
-                F.max(F.when(slot > own_slot, now + RADIUS_S)).alias("covered_to"),
-            )
-        )
-        both = pings.unionByName(lookups, allowMissingColumns=True)
-        self._evidence.commit(
-            both.withColumns({"batch": F.lit(number).cast("bigint"), "day": partition_day(slot)}), number
+            timed.where(is_type(DNS) & is_unanswered_lookup())
+            .select("prb_id", "ts")
+            .dropDuplicates()
+            .select("prb_id", F.col("ts").alias("lookup_ts"), F.explode(reached_slots).alias("slot"))
         )
+        is_near = F.abs(F.col("ts") - F.col("lookup_ts")) <= RADIUS_S
+        confirmed = join_on(_timeless(pings), _timeless(lookups), ["prb_id", "slot", "clock"], "left_semi", is_near)
+        return confirmed.withColumn("day", partition_day(F.col("ts")))
 
-        is_old = F.col("batch") < number
-        added = self._evidence.read_commits([number]).where(~is_old)
-        evidence = self._evidence.read_days_of(added, "day", before=number + 1)
-        reach = {
-            "now_from": (F.min, "covered_from"),
-            "now_to": (F.max, "covered_to"),
-            "before_from": (F.min, F.when(is_old, F.col("covered_from"))),
-            "before_to": (F.max, F.when(is_old, F.col("covered_to"))),
-        }
+    def result(self) -> DataFrame:
+        return super().result().drop("day")
 
-        def covered(when: str) -> Column:
-            inside = (F.col("ts") >= F.col(f"{when}_from")) | (F.col("ts") <= F.col(f"{when}_to"))
-            return F.coalesce(inside, F.lit(False))
 
-        judged = with_group_aggregates(evidence, ["prb_id", "slot"], "result_id", reach)
-        self.table.commit(judged.where(covered("now") & ~(is_old & covered("before"))), number)
+def _timeless(stream: DataFrame) -> DataFrame:
+    """Spark wants a watermark for a semi join. Either side may come any time later, so its ``clock`` stands still."""
+    return stream.withColumn("clock", F.timestamp_seconds(F.lit(DAY))).withWatermark("clock", "1 day")
 
 
 @query

@@ -1,59 +1,39 @@
 """Pass each result on once, however far apart its copies arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pingloom.functions.clock import partition_day
 from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
-from pingloom.operators.joins import join_on
-from pingloom.operators.ranking import top_per_group
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable, CompactedTable
 from pingloom.sinks.datasets import SIDE, sides, with_side
 from pingloom.sources.schemas import TABLES
-from pingloom.streaming.base import StreamJob, commit_batches, from_storage
+from pingloom.streaming.base import AppendingJob
 from pingloom.streaming.replay import replay_archive
 
 
-class Deduplication(StreamJob):
-    """Appends the first copy of each result to a table, and quarantines rows without an identity.
+class Deduplication(AppendingJob):
+    """Appends one copy of each result, from the first batch that has it, and quarantines rows without an identity.
 
-    No watermark could ever retire an identity, so Spark's own state would grow for good. Instead
-    the table ``identities`` is the memory, of which a batch reads only the days it touches.
+    A day can be downloaded again years later, so there is no watermark: Spark's state store keeps every identity,
+    and a batch looks up only its own.
     """
 
-    @cached_property
-    def table(self) -> AppendTable:
-        schema = f"{TABLES['probe_results']}, {SIDE} string, day date"
-        return AppendTable(self.spark, self.path("results"), schema, partition_by=[SIDE, "day"])
-
-    @cached_property
-    def _identities(self) -> CompactedTable:
-        schema = "msm_id bigint, prb_id bigint, ts bigint, origin string, day date"
-        return CompactedTable(self.spark, self.path("identities"), schema, partition_by=["day"])
+    name = "results"
+    schema = f"{TABLES['probe_results']}, {SIDE} string, day date"
+    partition_by = (SIDE, "day")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        marked = with_side(stream, all_present(*SERIES_POINT)).withColumn("day", partition_day(F.col("ts")))
-        return {"results": commit_batches(marked, self.table, from_storage(self._append_new))}
+    def rows(self, stream: DataFrame) -> DataFrame:
+        identified = all_present(*SERIES_POINT)
+        passed_on = stream.where(identified).dropDuplicates(list(IDENTITY)).union(stream.where(~identified))
+        return with_side(passed_on, identified).withColumn("day", partition_day(F.col("ts")))
 
     def result(self) -> DataFrame:
-        return sides(self.table.read()).accepted
+        return sides(super().result()).accepted
 
     def quarantine(self) -> DataFrame:
         """The rows that lack a measurement, a probe or a time."""
-        return sides(self.table.read()).quarantine
-
-    def _append_new(self, batch: DataFrame, number: int) -> None:
-        identified = all_present(*SERIES_POINT)
-        first_copies = top_per_group(batch.where(identified), IDENTITY, [F.asc("result_id")], 1).drop("place")
-        for earlier in range(self._identities.next_commit(), number):
-            self._identities.commit(sides(self.table.read_commits([earlier])).accepted, earlier)
-        known = self._identities.read_days_of(batch, "day", before=number).select(*IDENTITY)
-        new = join_on(first_copies, known, IDENTITY, "left_anti", nulls_match=True)
-        self.table.commit(new.unionByName(batch.where(~identified)), number)
+        return sides(super().result()).quarantine
 
 
 @query

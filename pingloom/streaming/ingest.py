@@ -1,48 +1,44 @@
 """Add newly arrived result files to a typed table."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pingloom.functions.clock import utc_day
 from pingloom.functions.strict_json import sql_columns
 from pingloom.operators.sizing import spread
 from pingloom.plans.archive.ingest import type_lines
 from pingloom.registry import query
-from pingloom.sinks.commits import AppendTable
 from pingloom.sinks.datasets import SIDE, sides, with_side
 from pingloom.sources.records import IS_RECORD
 from pingloom.sources.schemas import RECORD
 from pingloom.sources.tables import load
-from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.streaming.base import AppendingJob
 from pingloom.streaming.replay import replay
 
 
-class Ingest(StreamJob):
+class Ingest(AppendingJob):
     """Types a stream of lines. Records are filed by year, month and type; other lines are quarantined."""
 
-    @cached_property
-    def table(self) -> AppendTable:
-        line = "file_name string, status string, line_text string"
-        schema = f"{line}, {sql_columns(RECORD)}, {SIDE} string, year int, month int, type string"
-        return AppendTable(self.spark, self.path("records"), schema, partition_by=[SIDE, "year", "month", "type"])
+    name = "records"
+    schema = (
+        f"file_name string, status string, line_text string, {sql_columns(RECORD)}, "
+        f"{SIDE} string, year int, month int, type string"
+    )
+    partition_by = (SIDE, "year", "month", "type")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def rows(self, stream: DataFrame) -> DataFrame:
         day, msm_type = utc_day(F.col("ts")), F.col("msm_type")
         # Records keep their type verbatim; the folder name is limited to what any file system can hold.
         type_folder = F.when(msm_type.rlike(r"\A[A-Za-z]{1,32}\z"), F.lower(msm_type)).otherwise("unknown")
         typed = type_lines(stream).withColumns({"year": F.year(day), "month": F.month(day), "type": type_folder})
-        marked = with_side(typed, F.col("status") == IS_RECORD)
-        return {"records": commit_batches(marked, self.table, self.table.commit)}
+        return with_side(typed, F.col("status") == IS_RECORD)
 
     def result(self) -> DataFrame:
-        return sides(self.table.read()).accepted.drop("status", "line_text")
+        return sides(super().result()).accepted.drop("status", "line_text")
 
     def quarantine(self) -> DataFrame:
         """The lines that are no record."""
-        return sides(self.table.read()).quarantine.select("file_name", "status", "line_text")
+        return sides(super().result()).quarantine.select("file_name", "status", "line_text")
 
 
 @query

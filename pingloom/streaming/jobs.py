@@ -10,7 +10,8 @@ from pingloom.streaming.confirmations import ConfirmedFailures
 from pingloom.streaming.deduplication import Deduplication
 from pingloom.streaming.ingest import Ingest
 from pingloom.streaming.live_totals import CountryAlerts, HourlyFailureCounts, OriginHourlyLoss
-from pingloom.streaming.probes import ProbeSessions, ProbeStatus
+from pingloom.streaming.sessions import ProbeSessions
+from pingloom.streaming.status import ProbeStatus
 
 LIVE_TABLES = {
     "origin_hourly_loss": OriginHourlyLoss,

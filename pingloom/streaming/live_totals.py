@@ -1,62 +1,63 @@
 """Totals that every arriving result corrects, however late it is.
 
 Spark keeps the running sums as state and combines each batch within its tasks before the shuffle,
-so a busy key costs one row per task. Only the totals that a batch changed are written.
+so a busy key costs one row per task. Only the days whose totals a batch changed are rewritten.
 """
 
 from abc import abstractmethod
-from functools import cached_property, partial
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pingloom.functions.clock import HOUR, floor_to
+from pingloom.functions.clock import HOUR, floor_to, partition_day
 from pingloom.functions.loss import is_failed_ping, is_failure, is_judged_ping, loss_rate
 from pingloom.functions.results import all_present, probe_key
 from pingloom.registry import query
-from pingloom.sinks.commits import KeyedTable
 from pingloom.sources.locations import ipv4_index, latest_database, locate
 from pingloom.sources.tables import load
-from pingloom.streaming.base import StreamJob, commit_batches
+from pingloom.streaming.base import UpdatingJob
 from pingloom.streaming.replay import replay_archive
 
 # Alert windows last an hour, and a new one starts this often.
 ALERT_SLIDE_S = 900
 
 
-class LiveTotals(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a table."""
+class LiveTotals(UpdatingJob):
+    """A streaming aggregation whose changed rows are upserted. They are whole totals, so a batch may be repeated."""
 
-    name: ClassVar[str]
-    keys: ClassVar[dict[str, str]]
-    figures: ClassVar[dict[str, str]]
+    # The two keys: what is totalled, and the second at which its period starts.
+    subject: ClassVar[str]
+    period: ClassVar[str]
 
     @abstractmethod
     def totals(self, stream: DataFrame) -> DataFrame:
-        """The aggregation: the ``figures`` per ``keys``."""
+        """The aggregation."""
 
     def withdrawn(self) -> Column:
         """Which totals do not belong in the table."""
         return F.lit(False)
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = ", ".join(f"{column} {kind}" for column, kind in (self.keys | self.figures).items())
-        return KeyedTable(self.spark, self.path(self.name), schema, list(self.keys))
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        dated = self.totals(stream).withColumn("day", partition_day(F.col(self.period)))
+        return dated.writeStream.outputMode("update").foreachBatch(self._publish)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        upsert = partial(self.table.upsert, withdraw=self.withdrawn())
-        return {self.name: commit_batches(self.totals(stream), self.table, upsert, "update")}
+    def _publish(self, changes: DataFrame, _: int) -> None:
+        self.table.resume()
+        self.table.upsert(changes, [self.subject, self.period], self.withdrawn())
 
 
 class OriginHourlyLoss(LiveTotals):
     """Packets and loss per public address and hour."""
 
     name = "hourly_loss"
-    keys = {"origin": "string", "hour_start": "bigint"}
-    figures = {"results": "bigint", "packets_sent": "bigint", "packets_received": "bigint", "loss_rate": "double"}
+    schema = (
+        "origin string, hour_start bigint, results bigint, packets_sent bigint, packets_received bigint, "
+        "loss_rate double"
+    )
+    subject, period = "origin", "hour_start"
 
     def totals(self, stream: DataFrame) -> DataFrame:
         return (
@@ -75,8 +76,8 @@ class HourlyFailureCounts(LiveTotals):
     """Measurements, judged pings and failed pings per probe and hour."""
 
     name = "failure_counts"
-    keys = {"probe_key": "string", "hour_start": "bigint"}
-    figures = {"measurements": "bigint", "judged": "bigint", "failures": "bigint"}
+    schema = "probe_key string, hour_start bigint, measurements bigint, judged bigint, failures bigint"
+    subject, period = "probe_key", "hour_start"
 
     def totals(self, stream: DataFrame) -> DataFrame:
         return (
@@ -97,8 +98,11 @@ class CountryAlerts(LiveTotals):
     """
 
     name = "alerts"
-    keys = {"country_code": "string", "window_start": "bigint"}
-    figures = {"pings": "bigint", "packets_sent": "bigint", "packets_lost": "bigint", "loss_rate": "double"}
+    schema = (
+        "country_code string, window_start bigint, pings bigint, packets_sent bigint, packets_lost bigint, "
+        "loss_rate double"
+    )
+    subject, period = "country_code", "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, ranges: DataFrame, state_partitions: int | None = None):
         super().__init__(spark, folder, state_partitions)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from pingloom.plans.backfill.planning import TODAY_VARIABLE
 from pingloom.session import build_session, session_settings
+from pingloom.sinks.snapshots import Snapshot
 from tests.awkward import awkward_tables
 from tests.made_up import write_tables
 
@@ -89,3 +91,24 @@ def either_join(request: pytest.FixtureRequest) -> None:
     """Run a test with broadcasts and again without."""
     if request.param == "shuffled":
         request.getfixturevalue("no_broadcast")
+
+
+@pytest.fixture
+def stopping() -> Callable[[str, str], AbstractContextManager]:
+    """Within ``stopping(table, step)``, the job fails as that table is about to be ``staged`` or ``published``."""
+
+    @contextmanager
+    def stopping_at(table: str, step: str) -> Iterator[None]:
+        method = {"staged": "replace", "published": "_publish"}[step]
+        proceed = getattr(Snapshot, method)
+
+        def stop(snapshot: Snapshot, *arguments, **named) -> None:
+            if snapshot.path.endswith(f"/{table}"):
+                raise InterruptedError("made-up stop")
+            proceed(snapshot, *arguments, **named)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+            patch.setattr(Snapshot, method, stop)
+            yield
+
+    return stopping_at

@@ -8,12 +8,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from pingloom.plans.archive import catalog, ingest, inspection, landing, merging, reports
+from pingloom.plans.archive import catalog, ingest, inspection, landing, merging, publishing, reports
 from pingloom.plans.archive.preview import run_preview
 from pingloom.session import session_settings
+from pingloom.sources import dictionaries
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog
+from pingloom.sources.schemas import RECORD
 from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import (
     DAY,
@@ -24,14 +27,21 @@ from tests.made_up import (
     dns_name,
     dns_question,
     exported_lines,
-    interrupt,
+    lookup,
     measurement,
     ping,
     record,
+    traceroute,
     write_files,
 )
 
 
+def tree(*root):
+    """The records of every file below a folder, hidden ones included."""
+    found = (path for path in Path(*root).rglob("*") if path.is_file())
+    return {str(path.relative_to(Path(*root))): list(map(json.loads, path.read_bytes().splitlines())) for path in found}
+
+
 def test_typed_records_and_their_quarantine(spark, tmp_path, output):
     downloads = write_files(tmp_path / "in", {"day.1": [record(result=[{"rtt": 1.5}]), '{"cut'], "empty.2": []})
     ingest.run_typed_records(spark, downloads, output)
@@ -59,21 +69,22 @@ def test_landing_adds_only_absent_slices_even_after_a_stop(spark, tables, tmp_pa
         return report.selectExpr("msm_id", "day(slice_day)", "msm_type", "action", "records", "stored").collect()
 
     assert_same_rows(land(), [(1, 1, "ping", "landed", 2, 2), (2, 1, "unknown", "skipped", 1, 0)])
-    first_files = data_files(output, "results")
-    assert all("slice_year=2016/slice_month=3/slice_day=2016-03-01" in str(path) for path in first_files)
+    assert tree(output, "results") == {"2016/03/2016-03-01_ping.1": [record()] * 2}
 
-    write_files(tmp_path / "in", {"b": [record(), record(timestamp=MARCH_1 - 1)]})
-    land()
-    interrupt(output, "results", "commit=1")
+    earlier = record(timestamp=MARCH_1 - 1)
+    write_files(tmp_path / "in", {"b": [record(), json.dumps(json.dumps(earlier, indent=1))]})
+    write_files(Path(output, "results"), {"2016/02/.2016-02-29_ping.1.unfinished": ['{"cut off by a stop']})
     expected = [(1, 1, "ping", "landed", 3, 2), (1, 29, "ping", "landed", 1, 1), (2, 1, "unknown", "skipped", 1, 0)]
     assert_same_rows(land(), expected)
-    assert first_files < data_files(output, "results")
+    assert tree(output, "results") == {
+        "2016/03/2016-03-01_ping.1": [record()] * 2, "2016/02/2016-02-29_ping.1": [earlier]
+    }
     assert_same_rows(
         landing.unlanded_lines(spark, output).read().select("status").collect(), [("record",), ("corrupt",)]
     )
 
 
-def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp_path, output):
+def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp_path, output, stopping):
     stored = [ping(MARCH_1, lts=1), ping(MARCH_1, lts=2), ping(MARCH_1 - DAY), ping(None)]
     seed = tables(probe_results=stored) + "/probe_results.parquet"
     fresh = [record(lts=3), record(lts=4, result=[{"rtt": 2.0}]), record(origin=None), record(prb_id=...)]
@@ -87,18 +98,19 @@ def test_merging_is_repeatable_and_rewrites_only_touched_days(spark, tables, tmp
     def archive():
         return read_archive(spark, f"{output}/probe_results.parquet").collect()
 
-    once = archive()
+    once, other_day = archive(), data_files(output, "probe_results.parquet", "day=2016-02-29")
     merging.run_archive_merge(spark, downloads, output, seed)
     assert_same_rows(archive(), once)
-    assert [
-        folder.name for folder in Path(output, "probe_results.parquet", "commit=1").glob("day=*")
-    ] == ["day=2016-03-01"]
+    assert len(data_files(output, "probe_results.parquet") - other_day) == len(other_day) == 1
     assert merging.unidentified_results(spark, output).read().count() == 2
 
     later = write_files(tmp_path / "later", {"day.1": [record(prb_id=11)]})
-    merging.run_archive_merge(spark, later, output)
-    interrupt(output, "probe_results.parquet", "commit=2")
+    with stopping("probe_results.parquet", "staged"):
+        merging.run_archive_merge(spark, later, output)
     assert_same_rows(archive(), once)
+    with stopping("probe_results.parquet", "published"):
+        merging.run_archive_merge(spark, later, output)
+    assert spark.read.parquet(f"{output}/probe_results.parquet").count() == len(once)
     assert sorted(row["result_id"] for row in merging.run_archive_merge(spark, later, output).collect()) == [2, 3, 7, 8]
 
 
@@ -180,7 +192,7 @@ def test_a_daily_merge_reads_no_other_day(spark, tmp_path, output):
     for path in data_files(output, "probe_results.parquet"):
         path.write_text("made unreadable for the test")
     merged = merging.run_archive_merge(spark, write_files(tmp_path / "2", {"a": [record(timestamp=0)]}), output)
-    (new_file,) = (path for path in merged.inputFiles() if "commit=1" in path)
+    (new_file,) = (path for path in merged.inputFiles() if "day=1970-01-01" in path)
     assert spark.read.parquet(new_file).first()["result_id"] > first["result_id"]
 
 
@@ -228,3 +240,62 @@ def test_the_report_follows_each_files_order_and_type(spark, tables, tmp_path, o
     assert "outcome=reply rtt=1.5" in report[2] and "owner=one.example type_code=16" in report[9]
     first_lines = reports.run_report(spark, downloads, summaries, output, limit=1).select(*columns)
     assert_same_rows(first_lines.collect(), [expected[2], expected[5]])
+
+
+def test_a_catalog_that_is_read_in_parts_gives_the_same_rows(spark, tmp_path, output, monkeypatch):
+    members = [f'"{msm_id % 40}": {json.dumps({"dst_name": f"{msm_id},}}", "af": "4"})}' for msm_id in range(60)]
+    contents = {"all.json": ["{", ",\n".join(members), ', "note": 7}'], "cut.json": ['{"77": {}, "78": {']}
+    saved = write_files(tmp_path / "saved", contents)
+    whole = read_catalog(spark, saved).collect()
+    monkeypatch.setattr(dictionaries, "WHOLE_FILE_BYTES", 0)
+    assert_same_rows(catalog.run_catalog_upsert(spark, saved, output).drop("action", "file_id").collect(), whole)
+    assert len(whole) == 40 and (0, None, "40,}", *[None] * 6) in whole
+    assert spark.read.parquet(f"{output}/unreadable_summaries").first()["source"].endswith("/cut.json")
+
+
+def test_published_files_hold_the_results_under_their_json_keys(spark, tables, tmp_path, output, either_join, caplog):
+    def plain(msm_id, ts, **members):
+        return {"msm_id": msm_id, "prb_id": 10, "timestamp": ts} | members
+
+    bare = dict.fromkeys(("origin", "af", "dst_addr", "sent", "rcvd"))
+    packets = [{"rtt": 1.5}, {"rtt": float("nan"), "x": "*"}, None]
+    results = [
+        ping(MARCH_1 + 9, **bare, packets=packets, hops=[{"hop": 1}], rtt_avg=float("inf"), rtt_min=-1.0),
+        ping(MARCH_1, **bare | {"origin": ' é"\n'}),
+        lookup(0, "AAAA", resultset=[{"dns_error": {"timeout": 5}}, {}]),
+        traceroute("240.0.0.1"),
+        *(ping(None), ping(MARCH_1, msm_id=None), ping(MARCH_1 * 1000)),
+    ]
+    folder = tables(probe_results=results, msm_catalog=[measurement(1), measurement(3, "../x")])
+    archive, summaries, root = f"{folder}/probe_results.parquet", f"{folder}/msm_catalog.parquet", tmp_path / "tree"
+    hops = [{"hop": 1, "result": [{"from": "240.0.0.1", "rtt": 1.0}]}]
+    expected = {
+        "2016/03/2016-03-01_ping.1": [
+            plain(1, MARCH_1, type="ping", **{"from": ' é"\n'}),
+            plain(1, MARCH_1 + 9, type="ping", min=-1.0, result=[{"rtt": 1.5}, {"x": "*"}, None]),
+        ],
+        "1970/01/1970-01-01_unknown.2": [
+            plain(2, 0, type="dns", result={"abuf": "AAAA"}, resultset=[{"error": {"timeout": 5}}, {}])
+        ],
+        "2016/03/2016-03-01_.._x.3": [plain(3, MARCH_1, type="traceroute", dst_addr="240.0.0.1", result=hops)],
+    }
+    leftovers = {"2016/03/2016-03-01_ping.1": [record()] * 9, "1970/01/.1970-01-01_unknown.2.unfinished": ["{"]}
+    renamed = {"2016/03/2016-03-01_unknown.1": [record()]}
+    write_files(root, leftovers | renamed)
+    described = publishing.run_archive_publish(spark, archive, summaries, root, output)
+    assert tree(root) == expected | renamed
+    assert_same_rows(
+        described.drop("file_path", "slice_day").collect(),
+        [(1, 2, 1, MARCH_1, MARCH_1 + 9, 3), (2, 1, 1, 0, 0, 3), (3, 1, 1, MARCH_1, MARCH_1, 1)],
+    )
+    assert spark.read.parquet(f"{output}/quarantine/unpublished").count() == 3
+    assert [row["file_path"] for row in spark.read.parquet(f"{output}/superseded_files").collect()] == list(renamed)
+    assert "1 other files hold a published day" in caplog.text
+
+
+def test_the_published_tree_reads_back_as_the_archive(spark, sample_dir, tmp_path, output):
+    archive = f"{sample_dir}/probe_results.parquet"
+    publishing.run_archive_publish(spark, archive, f"{sample_dir}/msm_catalog.parquet", tmp_path / "tree", output)
+    stored = read_archive(spark, archive).dropna(subset=["msm_id", "ts"])
+    published = read_archive(spark, f"{tmp_path}/tree/*/*")
+    assert_same_rows(*(rows.select(F.to_json(F.struct(*RECORD))).collect() for rows in (published, stored)))

@@ -15,7 +15,7 @@ from pingloom.plans.archive.catalog import run_catalog_upsert
 from pingloom.plans.backfill import downloading, planning, responses
 from pingloom.sources.service import Downloader
 from tests.comparing import assert_same_rows
-from tests.made_up import DAY, MARCH_1, measurement, table_rows, write_files
+from tests.made_up import DAY, MARCH_1, measurement, write_files
 
 SERVICE = "https://measurements.example/api"
 BODY = b'{"sent": 3}\n{"sent": 4}\n'
@@ -51,6 +51,7 @@ class ShortResponse(io.BytesIO):
 
 def test_the_third_attempt_can_still_succeed(tmp_path):
     path = tmp_path / "2016" / "03" / "slice"
+    write_files(path.parent, {".slice.unfinished": ["left by a stopped run"]})
     assert scripted(TimeoutError(), BODY[:-4], BODY).download(SERVICE, str(path)) == ("downloaded", 3, len(BODY), None)
     assert [(file, file.read_bytes()) for file in path.parent.iterdir()] == [(path, BODY)]
     assert scripted().download(SERVICE, str(path)) == ("present", 0, len(BODY), None)
@@ -196,34 +197,34 @@ def test_ids_of_any_size_can_be_given_as_arguments(spark, catalog, output):
     }
 
 
-def test_the_first_whole_one_of_three_recorded_responses_is_stored_once(spark, tables, output):
-    whole, cut = {"http_status": 200, "body": "{}\n"}, {"http_status": 200, "body": "{}\n", "content_length": 6}
+def test_the_first_good_one_of_three_recorded_responses_becomes_the_file(spark, tables, tmp_path, output):
+    good, cut = {"http_status": 200, "body": "é{", "content_length": 3}, {"http_status": 200, "content_length": 6}
     tries = {
-        1: [{}, cut, whole],
-        2: [whole | {"body": ""}, whole],
-        3: [whole | {"body": "{"}, whole | {"body": None}, whole | {"http_status": 503}, whole],
-        4: [whole | {"slice_start": MARCH_1 + 1}],
+        1: [{}, cut, good],
+        2: [{"http_status": 204}, good],
+        3: [cut, {}, good | {"http_status": 503}, good],
+        4: [good | {"slice_start": MARCH_1 + 1}, cut],
+        5: [{}, {}, cut],
     }
     recorded = [{"msm_id": msm_id, "slice_start": MARCH_1} | one for msm_id, own in tries.items() for one in own]
-    log = spark.read.parquet(tables(service_responses=recorded) + "/service_responses.parquet")
-    work = spark.createDataFrame(
-        [(n, MARCH_1, f"/{n}") for n in tries], "msm_id long, first_second long, file_path string"
-    )
-    failed = [(3, "failed", 3, None, "HTTP status 503"), (4, "failed", 0, None, "No response recorded")]
-    for status, attempts in (("downloaded", (3, 1)), ("present", (0, 0))):
-        settled = responses.settle_downloads(work, log, output).drop("first_second", "file_path", "slice_day")
-        assert_same_rows(
-            settled.collect(), [(1, status, attempts[0], 3, None), (2, status, attempts[1], 0, None), *failed]
-        )
-    stored = responses.downloaded_slices(spark, output).read()
-    assert_same_rows(stored.select("file_path", "body").collect(), [("/1", "{}\n"), ("/2", "")])
-
-
-def test_every_planned_slice_is_settled_by_a_recorded_response(spark, sample_dir):
-    settled = responses.download_missing_slices(spark, sample_dir).collect()
-    assert_same_rows(
-        [row[:2] for row in settled], [row[:2] for row in planning.backfill_window_plan(spark, sample_dir).collect()]
-    )
-    sizes = {(row["msm_id"], len((row["body"] or "").encode())) for row in table_rows(sample_dir, "service_responses")}
-    downloaded = {(row["msm_id"], row["size_bytes"]) for row in settled if row["status"] == "downloaded"}
-    assert downloaded and downloaded <= sizes
+    folder = tables(service_responses=recorded, msm_catalog=[measurement(1)])
+    summaries, log = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("msm_catalog", "service_responses"))
+    work = spark.createDataFrame([(msm_id, MARCH_1) for msm_id in tries], "msm_id long, first_second long")
+    bodies = {"2016/03/2016-03-01_ping.1": "é{", "2016/03/2016-03-01_unknown.2": ""}
+    errors = {3: "http_error", 4: "no_response", 5: "incomplete"}
+    expected = [(1, "fetched", 3, 3, None, min(bodies)), (2, "fetched", 1, 0, None, max(bodies))]
+    expected += [(msm_id, "failed", 3, None, error, None) for msm_id, error in errors.items()]
+
+    def settle():
+        settled = responses.settle_downloads(work, summaries, log, tmp_path / "tree", output)
+        assert_same_rows(settled.drop("slice_day").collect(), expected)
+        stored = sorted(tmp_path.glob("tree/*/*/*"))
+        assert {str(path.relative_to(tmp_path / "tree")): path.read_text() for path in stored} == bodies
+        return stored
+
+    finished, other = settle()
+    written_at = finished.stat().st_mtime_ns
+    other.rename(other.with_name(f".{other.name}.unfinished"))
+    settle()
+    assert finished.stat().st_mtime_ns == written_at
+    assert spark.read.parquet(f"{output}/failed_slices").count() == 3

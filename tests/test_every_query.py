@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pingloom import registry
 from pingloom.plans.loss.packet_loss import origin_loss
@@ -69,3 +70,16 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(successes,0)" in physical_plan(hours_in(spark, sample_dir))
     read = "ReadSchema: struct<msm_type:string,origin:string,packets:array<struct<rtt:double,dup:int>>>"
     assert read in physical_plan(approx_rtt_quantiles(spark, sample_dir))
+
+
+@pytest.mark.parametrize("export", ["ping_table_export", "dns_qtypes_export", "probe_summary"])
+def test_lines_are_parsed_once_without_a_broadcast_too(spark, sample_dir, no_broadcast, monkeypatch, export):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note_the_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_the_plan)
+    plans.append(physical_plan(registry.queries()[export](spark, sample_dir)))
+    assert "".join(plans).count("result_lines.parquet") == 1 and "SortMergeJoin" in "".join(plans)

@@ -1,4 +1,4 @@
-"""Working space, restartable stages and the tables that change by commits."""
+"""Working space, restartable stages tables that are updated in place, named files and listings."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pingloom import files, scratch
-from pingloom.sinks.commits import AppendTable, CompactedTable, KeyedTable, VersionedTable
 from pingloom.sinks.datasets import stage
+from pingloom.sinks.named_files import write_files
+from pingloom.sinks.snapshots import Snapshot
+from pingloom.sources.archive import read_listing
 from tests.comparing import assert_same_rows
-from tests.made_up import interrupt
+from tests.made_up import data_files, interrupt
 
 SCHEMA = "key string, value int"
 
@@ -47,8 +49,8 @@ def test_tasks_that_die_halfway_neither_lose_nor_repeat_rows(spark, output):
 
     flaky = spark.range(0, 60_000, numPartitions=2).mapInArrow(die_once, "id bigint")
     stored, measured = scratch.materialize_and_measure(flaky, rows=F.count("*"))
-    table = AppendTable(spark, output, "id bigint")
-    table.commit(flaky)
+    table = Snapshot(spark, output, "id bigint, half bigint", "half")
+    table.replace(flaky.withColumn("half", F.col("id") % 2))
     assert measured == {"rows": 60_000}
     for written in (stored, table.read()):
         assert written.agg(F.count("*"), F.count_distinct("id")).first() == (60_000, 60_000)
@@ -62,54 +64,88 @@ def test_a_stage_is_reused_only_if_it_finished(spark, rows, output):
     assert_same_rows(stage(spark, output, "other", "numbers", lambda: rows(("third", 3))).collect(), [("third", 3)])
 
 
-def test_an_unfinished_commit_is_invisible_and_redone(spark, rows, output):
-    table = AppendTable(spark, output, SCHEMA)
+def assert_holds(table, expected):
+    """Both the library's reader and Spark's own see these rows."""
+    assert_same_rows(table.read().collect(), expected)
+    assert_same_rows(table.spark.read.parquet(table.path).select(*table.columns).collect(), expected)
+
+
+def test_an_update_replaces_only_its_partitions_and_keeps_no_old_files(spark, rows, output):
+    table = Snapshot(spark, output, SCHEMA, "key")
     assert table.read().isEmpty()
-    table.commit(rows(("a", 1)))
-    table.commit(rows(("lost", 2)))
-    interrupt(output, "commit=1")
-    assert_same_rows(table.read().collect(), [("a", 1)])
-    table.commit(rows(("b", 3)))
-    table.commit(rows(("repeated", 4)), number=1)
-    table.commit_missing(rows(("a", 1), ("a", 1), ("b", 3)))
-    assert_same_rows(table.read().collect(), [("a", 1), ("a", 1), ("b", 3)])
-
-
-def test_a_version_replaces_only_its_partitions(spark, rows, output):
-    table = VersionedTable(spark, output, SCHEMA, partition_by=["key"])
-    for version in (rows(("a", 1), ("b", 1), ("b", 2)), rows(("b", 3), ("c", 3)), rows()):
-        table.commit(version)
-    assert_same_rows(table.read().collect(), [("a", 1), ("b", 3), ("c", 3)])
-    assert_same_rows(table.read(before=1).collect(), [("a", 1), ("b", 1), ("b", 2)])
-
-
-def test_a_keyed_table_upserts_withdraws_and_merges_its_older_commits(spark, rows, output):
-    table = KeyedTable(spark, output, SCHEMA, keys=["key"], fan_in=4)
-    expected = {}
-    for number, changes in enumerate([{"a": 1, None: 1}, {"a": -1, "b": 2}, {"c": 3}, {None: 4, "c": -1}, {"a": 5}]):
-        table.upsert(rows(*changes.items()), number, withdraw=F.col("value") < 0)
-        expected = {key: value for key, value in (expected | changes).items() if value > 0}
-        assert_same_rows(table.read().collect(), expected.items())
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"commit=3", "commit=4"}
-
-
-def test_what_a_batch_lists_does_not_grow_with_the_number_of_batches(spark, rows, output, monkeypatch):
-    table, listed, glob = CompactedTable(spark, output, SCHEMA, ["key"], fan_in=3), [], files.glob
-    monkeypatch.setattr(files, "glob", lambda *given: listed.extend(glob(*given)) or glob(*given))
-    written = []
-    for number in range(11):
-        batch = [("busy", number), (f"once{number}", number)]
-        if number == 8:
-            table.commit(rows(("busy", -1)), number)
-            interrupt(output, "commit=8")
-        table.commit(rows(*batch), number)
-        written += batch
-        listed.clear()
-        assert len(table.live_folders(wanted={"key=busy"})) <= 4 and len(listed) == 2
-    assert_same_rows(table.read().collect(), written)
-    assert {Path(path).parts[-3] for path in table.read_days_of(rows(("busy", 0)), "key").inputFiles()} == {
-        *("commit=8", "commit=9", "commit=10")
+    table.replace(rows(("a", 1), ("b", 1), ("b", 2), ("gone", 1)))
+    untouched = data_files(output, "key=a")
+    table.replace(rows(("b", 3), ("c", 3)), ["gone"])
+    assert_holds(table, [("a", 1), ("b", 3), ("c", 3)])
+    assert data_files(output, "key=a") == untouched and len(data_files(output)) == 4
+    assert {Path(path).parent.name for path in table.read(["b", "absent"]).inputFiles()} == {"key=b"}
+    table.replace(rows(("c", 4)))
+    assert_holds(table, [("c", 4)])
+
+
+def test_an_upsert_replaces_withdraws_and_moves_rows(spark, output):
+    table = Snapshot(spark, output, "name string, value int, day int", "day")
+
+    def upsert(*changes):
+        table.upsert(spark.createDataFrame(changes, table.schema), ["name"], withdrawn=F.col("value") < 0)
+
+    upsert(("a", 1, 1), (None, 1, 1), ("b", 1, 1), ("c", 1, 2))
+    upsert((None, 2, 1), ("a", -1, 1), ("c", -1, 2), ("c", 5, 3))
+    upsert()
+    assert_holds(table, [(None, 2, 1), ("b", 1, 1), ("c", 5, 3)])
+
+
+def test_a_stop_between_removing_a_partition_and_putting_the_new_one_loses_nothing(spark, rows, tmp_path, stopping):
+    table = Snapshot(spark, tmp_path / "table", SCHEMA, "key")
+    table.replace(rows(("a", 1), ("b", 1)), label="first")
+    with stopping("table", "published"):
+        table.replace(table.read(["b"]).union(rows(("b", 2))), ["b"], label="second")
+    (tmp_path / "table" / "key=b").rename(tmp_path / "lost in the swap")
+    expected = [("a", 1), ("b", 1), ("b", 2)]
+    assert_same_rows(table.read().collect(), expected)
+    assert table.resume() == "second"
+    assert_holds(table, expected)
+
+
+def test_a_stop_while_staging_changes_nothing(spark, rows, output):
+    table = Snapshot(spark, output, SCHEMA, "key")
+    table.replace(rows(("a", 1)))
+    with pytest.raises(Exception, match="made-up stop"):
+        table.replace(rows(("a", 2)).withColumn("value", F.raise_error("made-up stop").cast("int")))
+    table.resume()
+    assert_holds(table, [("a", 1)])
+
+
+def test_only_missing_rows_are_appended(spark, rows, output):
+    table = Snapshot(spark, output, SCHEMA, "key")
+    table.append_missing(rows(("a", 1), ("b", 3)))
+    table.append_missing(rows(("a", 1), ("a", 1), ("b", 3)))
+    assert_holds(table, [("a", 1), ("a", 1), ("b", 3)])
+
+
+def test_named_files_are_written_in_order_and_replaced_whole(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "0.gz").write_text("older and longer" * 9_000)
+    (tmp_path / "a b" / ".1.gz.unfinished").write_text("left by a lost task")
+    lines = spark.range(30_000).selectExpr("'a b/' || id % 2 || '.gz' AS file_path", "-id AS place", "id || 'é' AS text")
+    write_files(lines, tmp_path, order=["place"])
+    assert {path.name: path.read_text() for path in (tmp_path / "a b").iterdir()} == {
+        f"{odd}.gz": "".join(f"{number}é" for number in reversed(range(odd, 30_000, 2))) for odd in (0, 1)
     }
+    with pytest.raises(Exception, match="does not lie below"):
+        write_files(spark.sql("SELECT '../out' AS file_path, '' AS text"), tmp_path / "a b")
+
+
+def test_a_month_is_listed_in_shares_and_empty_files_count(spark, tmp_path):
+    month = tmp_path / "2016" / "03"
+    (month / "folder").mkdir(parents=True)
+    sizes = {f"2016-03-01_ping.{msm_id}": msm_id % 3 for msm_id in range(2_000)}
+    for name, size in (sizes | {".hidden": 1, "_SUCCESS": 0}).items():
+        (month / name).write_bytes(b"x" * size)
+    listed = read_listing(spark, tmp_path).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([(Path(row["file_path"]).name, row["size_bytes"]) for row in listed], sizes.items())
+    tasks = [row["task"] for row in listed]
+    assert max(map(tasks.count, set(tasks))) < len(sizes) / 2
 
 
 def test_only_tables_of_its_own_making_are_released(spark, rows, output):

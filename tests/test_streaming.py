@@ -3,6 +3,8 @@
 The input built here is made up, the broken lines on purpose.
 """
 
+import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import count
@@ -11,15 +13,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pingloom import registry
 from pingloom.plans.archive.merging import run_archive_merge
-from pingloom.sinks import commits
 from pingloom.sources.arrivals import stream_results
 from pingloom.streaming.deduplication import Deduplication, stream_deduplicate
 from pingloom.streaming.ingest import Ingest
 from pingloom.streaming.jobs import run_live_ingest, run_live_table
 from pingloom.streaming.live_totals import HourlyFailureCounts
-from tests.comparing import assert_same_rows
-from tests.made_up import DAY, HOUR, MARCH_1, arrow_table, interrupt, lookup, ping, record, table_rows, write_files
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.made_up import DAY, HOUR, MARCH_1, arrow_table, data_files, lookup, ping, record, table_rows, write_files
 
 
 @pytest.fixture
@@ -52,28 +54,33 @@ def fetched(second):
     return datetime(1970, 1, 1) + timedelta(seconds=second)
 
 
-@pytest.mark.parametrize("table_was_updated", [True, False])
-def test_late_results_correct_their_hour_once(deliver, output, table_was_updated):
+@pytest.mark.parametrize("step", ["staged", "published", "noted"])
+def test_late_results_correct_their_hour_once(spark, deliver, output, stopping, step):
     first = deliver("origin_hourly_loss", ping(0, origin=None), ping(MARCH_1, origin=""))
     assert_same_rows(first, [(None, 0, 1, 10, 10, 0.0), ("", MARCH_1, 1, 10, 10, 0.0)])
-    deliver("origin_hourly_loss", ping(5, lost=4, origin=None))
-    stop_before_progress_is_saved(output, batch=1)
-    if not table_was_updated:
-        interrupt(output, "hourly_loss", "commit=1")
+    other_day = data_files(output, "hourly_loss", "day=2016-03-01")
+    if step == "noted":
+        deliver("origin_hourly_loss", ping(5, lost=4, origin=None))
+        stop_before_progress_is_saved(output, batch=1)
+    else:
+        with stopping("hourly_loss", step):
+            deliver("origin_hourly_loss", ping(5, lost=4, origin=None))
     last = deliver("origin_hourly_loss", ping(9, lost=2, origin=None))
     assert_same_rows(last, [(None, 0, 3, 30, 24, 0.2), ("", MARCH_1, 1, 10, 10, 0.0)])
+    assert_same_rows(spark.read.parquet(f"{output}/hourly_loss").drop("day").collect(), last)
+    assert data_files(output, "hourly_loss", "day=2016-03-01") == other_day
 
 
 def test_a_job_can_keep_running(spark, inbox, output):
     job = HourlyFailureCounts(spark, output, state_partitions=2)
-    (running,) = job.start(stream_results(spark, inbox), interval="100 milliseconds")
+    running = job.start(stream_results(spark, inbox), interval="100 milliseconds")
     try:
         for number in (1, 2):
             pq.write_table(
                 arrow_table("probe_results", [ping(0, lost=1, prb_id=None), lookup(0, prb_id=None)]), inbox / ".new"
             )
             (inbox / ".new").rename(inbox / f"{number}.parquet")
-            while not job.table.has_commit(number - 1):
+            while not Path(output, "progress", job.name, "commits", str(number - 1)).exists():
                 running.processAllAvailable()
             assert job.result().collect() == [("NO_PROBE_ID", 0, 2 * number, number, number)]
     finally:
@@ -111,10 +118,13 @@ def test_copies_are_dropped_across_restarts(spark, deliver, output):
     )
     deliver("deduplicated_results", ping(0, 3, origin=None), ping(0, 4, origin=""), ping(MARCH_1, 5, origin=None))
     stop_before_progress_is_saved(output, batch=1)
-    interrupt(output, "results", "commit=1")
+    for note in Path(output, "results", "_spark_metadata").glob("*1*"):
+        note.unlink()
     kept = deliver("deduplicated_results")
     assert {10 - row["rcvd"]: row["packets"] is not None for row in kept} == {1: True, 4: False, 5: False}
     assert (len(kept), Deduplication(spark, output).quarantine().count()) == (3, 1)
+    assert spark.read.parquet(f"{output}/results").count() == 4
+    assert {folder.name for folder in Path(output).iterdir()} == {"results", "progress"}
 
 
 def test_one_real_copy_of_every_archived_result_survives(spark, awkward_dir):
@@ -136,16 +146,17 @@ def test_a_late_result_joins_two_sessions(deliver):
     assert_same_rows(deliver("probe_sessions", ping(2_800)), [(10, 2_800, 24_400, 5, 4), *others])
 
 
-def test_a_late_good_ping_shortens_a_failing_stretch(deliver, output):
+@pytest.mark.parametrize(("table", "step"), [("status", "published"), ("open_failures", "published")])
+def test_a_late_good_ping_shortens_a_failing_stretch(deliver, stopping, table, step):
     def status(*pings):
         return [row[3:] for row in deliver("probe_status", *pings) if row["prb_id"] == 10]
 
     assert status(ping(10, 9), ping(20, 9), ping(30, 9), ping(30, 9)) == [(True, None, 4, 10)]
     assert status(ping(99, prb_id=11)) == [(True, None, 4, 10)]
-    assert status(ping(20), ping(40, 9)) == [(True, 20, 3, 30)]
-    stop_before_progress_is_saved(output, batch=2)
-    interrupt(output, "status", "commit=2")
+    with stopping(table, step):
+        status(ping(20), ping(DAY, 9))
     assert status() == [(True, 20, 3, 30)]
+    assert status(ping(30)) == [(True, 30, 1, DAY)]
 
 
 def test_either_side_of_a_confirmation_may_come_first(deliver):
@@ -176,6 +187,7 @@ def test_each_file_is_ingested_once(spark, tmp_path, output):
     assert_same_rows(stored.collect(), expected)
     assert run_live_ingest(spark, inbox, output).count() == 4
     assert Ingest(spark, output).quarantine().collect() == [("a", "corrupt", "<html>")]
+    assert len(data_files(output, "records", "side=accepted", "year=2016", "month=3", "type=ping")) == 2
 
 
 def test_unknown_tables_and_missing_ranges_are_refused(deliver):
@@ -196,11 +208,10 @@ def test_a_ping_for_a_closed_hour_is_set_aside_even_if_it_looks_on_time(spark, d
 def test_equal_failed_pings_of_a_raw_file_stay_separate(spark, tmp_path, output):
     downloads = write_files(tmp_path / "downloads", {"a": [record(rcvd=0), record(rcvd=0), record(type="dns")]})
     confirmed = run_live_table(spark, "confirmed_failures", downloads, output).collect()
-    assert len({row["result_id"] for row in confirmed}) == len(confirmed) == 2
+    assert [row["ts"] for row in confirmed] == [MARCH_1] * 2
 
 
-def test_compacted_evidence_confirms_nothing_twice(deliver, monkeypatch):
-    monkeypatch.setattr(commits, "FAN_IN", 2)
+def test_a_further_lookup_confirms_nothing_twice(deliver):
     deliver("confirmed_failures", ping(0, 9, result_id=101), lookup(0), ping(500, 9, result_id=102))
     assert sorted(row["result_id"] for row in deliver("confirmed_failures", lookup(1), lookup(500))) == [101, 102]
 
@@ -209,3 +220,26 @@ def test_an_archive_that_merges_rewrite_cannot_be_followed(spark, tmp_path, outp
     run_archive_merge(spark, write_files(tmp_path / "downloads", {"a": [record()]}), output)
     with pytest.raises(ValueError, match="count them again"):
         run_live_table(spark, "origin_hourly_loss", f"{output}/probe_results.parquet", tmp_path / "live")
+
+
+def test_a_wrong_file_date_closes_no_hour_and_a_repeated_batch_counts_once(spark, deliver, output, stopping):
+    next_year = int(time.time()) + 365 * DAY
+    misdated = [ping(MARCH_1, 9, fetched_at=fetched(MARCH_1 + 365 * DAY)), ping(next_year, fetched_at=fetched(next_year))]
+    assert deliver("closed_hour_loss", ping(MARCH_1, 1, fetched_at=fetched(MARCH_1)), *misdated) == []
+    with stopping("open_hours", "published"):
+        deliver("closed_hour_loss", ping(MARCH_1 + 5, 3, fetched_at=fetched(MARCH_1 + HOUR)))
+    assert (1, MARCH_1, 2, 20, 16, 0.2) in deliver("closed_hour_loss", finish=True)
+    assert spark.read.parquet(f"{output}/late_pings").select("rcvd").collect() == [(1,)]
+
+
+@pytest.mark.parametrize("name", ["probe_sessions", "probe_status"])
+def test_the_order_of_arrival_does_not_matter(spark, tables, inbox, output, no_broadcast, name):
+    chance = random.Random(3)
+    results = [
+        ping(chance.randrange(-40, 120) * 1_800, chance.choice([0, 9, 9, 9]), prb_id=number % 9, result_id=number)
+        for number in range(240)
+    ]
+    for number in range(5):
+        pq.write_table(arrow_table("probe_results", results[number::5]), inbox / f"{number}.parquet")
+    table = run_live_table(spark, name, str(inbox), output, files_per_batch=1)
+    assert_matches_sql(table, registry.sql_definition(f"stream_{name}"), tables(probe_results=results))

@@ -1,15 +1,19 @@
 """Summaries of result files, and the jobs that start from saved summaries."""
 
+import json
 from decimal import Decimal
 
 import pytest
 
 from pingloom.plans.summaries import by_key, statistics
+from pingloom.plans.summaries.facets import join_pieces
 from pingloom.plans.summaries.running_summary import run_summary_merge
+from pingloom.plans.summaries.saved import results_per_origin, run_summary_import
 from pingloom.plans.timing.activity import run_time_distribution
 from pingloom.plans.timing.gaps import run_gap_analysis
+from pingloom.sources import dictionaries
 from tests.comparing import assert_same_rows
-from tests.made_up import MARCH_1, exported_csv, exported_json, interrupt, measurement, ping, record, write_files
+from tests.made_up import MARCH_1, exported_csv, exported_json, measurement, ping, record, write_files
 
 
 @pytest.fixture
@@ -35,8 +39,8 @@ def test_probe_summary_is_exported_and_replaced(spark, inputs, output):
         {"240.1.2.3": 4, "3fff:1:2:3:4:5:6:7": 1}, {"b,c": 1, "one.example": 4}
     )
     assert exported_csv(output, "summary.csv") == (
-        "probe_id ping dns traceroute other num_targets targets_list num_origins origins_list".split(),
-        [["10", "3", "1", "0", "1", "2", "b,c;one.example", "2", "240.1.2.3;3fff:1:2:3:4:5:6:7"]],
+        "probe_id ping dns traceroute other num_targets targets_list num_origins origins_list piece pieces".split(),
+        [["10", "3", "1", "0", "1", "2", "b,c;one.example", "2", "240.1.2.3;3fff:1:2:3:4:5:6:7", "0", "1"]],
     )
 
 
@@ -55,7 +59,7 @@ def test_any_two_attributes_name_the_columns(spark, inputs, output):
     by_key.run_compound_summary(spark, *inputs, output, "Filename", "TARGET", probe_id=11)
     header, rows = exported_csv(output, "summary.csv")
     assert header[:3] == ["filename ; target", "filename", "target"]
-    assert rows == [["day.1 ; None", "day.1", "None", "1", "0", "0", "0", "0", ""]]
+    assert rows == [["day.1 ; None", "day.1", "None", "1", "0", "0", "0", "0", "", "0", "1"]]
 
 
 def test_a_saved_probe_summary_gives_the_same_census(spark, inputs, output):
@@ -93,13 +97,13 @@ def test_summaries_saved_as_dictionaries_can_be_imported(spark, tmp_path, output
     by_time = {f"7 ; {second}": counts | {"probe_id": 7, "timestamp": second} for second in (100, 130)}
     saved = write_files(tmp_path / "saved", {"by_probe": [{"7": counts, "None": counts}], "by_time": [by_time]})
 
-    probes = by_key.run_summary_import(spark, f"{saved}/by_probe", output, ["probe_id"])
+    probes = run_summary_import(spark, f"{saved}/by_probe", output, ["probe_id"])
     assert_same_rows(probes.select("probe_id", "other", "num_origins").collect(), [(7, 0, 2), (None, 0, 2)])
-    by_key.run_summary_import(spark, f"{saved}/by_time", output, ["probe_id", "timestamp"])
+    run_summary_import(spark, f"{saved}/by_time", output, ["probe_id", "timestamp"])
     assert run_gap_analysis(spark, output, summary=f"{output}/summary.json").first()["p90"] == pytest.approx(24)
 
 
-def test_downloads_are_added_to_the_saved_summary_once(spark, inputs, tmp_path, output):
+def test_downloads_are_added_to_the_saved_summary_once(spark, inputs, tmp_path, output, stopping):
     seed = write_files(tmp_path / "archive", {"day.1": [record()]})
 
     def pings_of_probe_10():
@@ -108,11 +112,15 @@ def test_downloads_are_added_to_the_saved_summary_once(spark, inputs, tmp_path,
             "prb_id = 10 AND facet = 'type' AND facet_value = 'ping'"
         ).select("added", "total").collect()
 
-    assert pings_of_probe_10() == [(3, 4)]
-    interrupt(output, "probe_summary", "commit=1")
     assert pings_of_probe_10() == [(3, 4)]
     write_files(tmp_path / "downloads", {"day.2": [record()]})
+    with stopping("probe_summary", "staged"):
+        pings_of_probe_10()
     assert pings_of_probe_10() == [(1, 5)]
+    write_files(tmp_path / "downloads", {"day.3": [record()]})
+    with stopping("probe_summary", "published"):
+        pings_of_probe_10()
+    assert pings_of_probe_10() == [(0, 6)]
 
 
 def test_time_distribution_of_one_probe(spark, tables, output):
@@ -137,17 +145,61 @@ def test_a_download_is_known_by_its_path_and_content(spark, tmp_path, output):
 
 
 def test_a_summary_without_origins_gives_no_census(spark, tmp_path, output):
-    by_key.run_attribute_summary(spark, write_files(tmp_path / "one", {"a": [record()]}), None, output, "probe_id")
+    saved = write_files(tmp_path / "saved", {"a": [{"probe_id": 10, "ping": 1, "num_origins": 1}]})
     with pytest.raises(Exception, match="lacks origins"):
-        statistics.run_address_census(spark, output, summary=f"{output}/summary.json")
+        statistics.run_address_census(spark, output, summary=saved)
 
 
-def test_too_many_origins_for_one_row_stay_in_long_form(spark, tmp_path, output):
-    records = [*(record(origin=f"240.0.0.{host}") for host in range(3)), record(rcvd=0)]
+def test_every_origin_of_a_crowded_key_is_exported_in_ordered_pieces(spark, tmp_path, output, either_join):
+    origins = sorted(["", "é", *(f"240.0.0.{host}" for host in range(23))])
+    records = [*(record(origin=origin, sent=...) for origin in origins[::-1] + origins[:1]), record(rcvd=0)]
     downloads = write_files(tmp_path / "many", {"a": records})
-    summary = by_key.run_compound_summary(
-        spark, downloads, None, output, "packets_sent", "packets_received", longest_list=2
+    pieces = by_key.run_compound_summary(spark, downloads, None, output, "packets_sent", "target", piece_values=10)
+    lines = sorted(exported_json(output, "summary.json"), key=lambda line: (line["key_text"], line["piece"]))
+    assert [(line["piece"], line["pieces"], line["ping"], line["num_origins"]) for line in lines] == [
+        *((0, 1, 1, 1), (0, 3, 26, 25), (1, 3, 26, 25), (2, 3, 26, 25))
+    ]
+    assert [list(line["origins"]) for line in lines[1:]] == [origins[:10], origins[10:20], origins[20:]]
+    assert lines[1]["origins"][""] == 2 and len(exported_csv(output, "summary.csv")[1]) == 4
+    whole = join_pieces(pieces).select("key_text", "origins_list")
+    assert_same_rows(whole.collect(), [("None ; None", ";".join(origins)), ("3 ; None", "240.1.2.3")])
+    described = statistics.run_summary_statistics(spark, output, summary=f"{output}/summary.json")
+    assert ("ping", 2, 27, 13.5, 1, 26) in described.collect()
+
+
+def test_pieces_change_neither_the_lists_nor_the_census(spark, inputs, tmp_path, output):
+    write_files(tmp_path / "downloads", {"day.2": [record(origin="")]})
+    whole = join_pieces(by_key.run_probe_summary(spark, *inputs, output)).collect()
+    pieces = by_key.run_probe_summary(spark, *inputs, output, piece_values=1)
+    assert pieces.count() == 4
+    assert_same_rows(join_pieces(pieces).collect(), whole)
+    census = statistics.run_address_census(spark, output, summary=f"{output}/summary.json")
+    assert ("syntax", 0, 0, 1, 1, 0, 0) in census.collect()
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, dictionaries.WHOLE_FILE_BYTES])
+def test_dictionaries_keep_their_text_and_bad_files_are_reported(spark, tmp_path, output, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(dictionaries, "WHOLE_FILE_BYTES", whole_file_bytes)
+    target = ' "É,}\\ '
+    members = {
+        f"7 ; {target}": {"origins": {"": 1, "a,b": 2}, "ping": 3, "dns": 0, "target": target, "probe_id": 7},
+        "None ; None": {"probe_id": None, "traceroute": 1, "origins": {}},
+    }
+    replaced = '{"None ; None": {"ping": 9},'
+    contents = {"good": [replaced + json.dumps(members, indent=2)[1:]], "no members": ["{ }"], "empty": []}
+    contents |= {"cut": [json.dumps(members)[:-1]], "no counts": ['{"1 ; a": 5}'], "text": ['{"1 ; a": {"ping": "x"}}']}
+    loaded = run_summary_import(spark, write_files(tmp_path / "saved", contents), output, ["probe_id", "target"])
+    assert_same_rows(
+        results_per_origin(loaded).select("key_text", "target", "ping", "traceroute", "origin", "results").collect(),
+        [*((f"7 ; {target}", target, 3, 0, *own) for own in [("", 1), ("a,b", 2)]), ("None ; None", None, 0, 1, None, 0)],
     )
-    lists = summary.select("key_text", "ping", "num_origins", "origins_list")
-    assert_same_rows(lists.collect(), [("3 ; 3", 3, 3, None), ("3 ; 0", 1, 1, "240.1.2.3")])
-    assert spark.read.parquet(f"{output}/summary_facets").where("facet = 'origin'").count() == 4
+    reported = spark.read.parquet(f"{output}/unreadable_dictionaries").collect()
+    assert {source.rsplit("/")[-1]: problem for source, problem in reported} == {
+        "empty": "empty", "cut": "unreadable", "no counts": "unreadable", "text": "unreadable"
+    }
+
+
+def test_a_missing_dictionary_is_an_empty_one(spark, tmp_path, output, caplog):
+    assert run_summary_import(spark, f"{tmp_path}/absent.json", output, ["probe_id"]).collect() == []
+    assert spark.read.parquet(f"{output}/unreadable_dictionaries").collect() == [(f"{tmp_path}/absent.json", "missing")]
+    assert "1 files hold no summary" in caplog.text

@@ -6,6 +6,7 @@ from ipaddress import IPv4Address
 from json import dumps
 
 from pingloom import registry
+from pingloom.plans.summaries import by_key, statistics
 from tests.comparing import assert_same_rows
 from tests.made_up import DAY, HOUR, MARCH_1, lookup, measurement, ping, record, traceroute
 
@@ -330,3 +331,49 @@ def test_overlapping_ranges_give_the_country_of_the_first(spark, tables):
     unknown = [ping(0, sent=0, origin="240.1.3.1"), lookup(0, origin=" 240.1.2.3")]
     folder = tables(probe_results=located + unknown, geo_ranges=ranges)
     assert_returns(spark, "failures_by_country", folder, [("AA", 3, 2, 2, 1, 0.5), (None, 2, 1, 0, 0, None)])
+
+
+def test_summary_by_attribute(spark, tables):
+    results = [
+        ping(5, sent=3, rcvd=2, rtt_avg=1.0005),
+        ping(5, sent=3, rcvd=3, rtt_avg=-1.0, origin="", msm_type=None, msm_id=2),
+        ping(None, sent=0, rcvd=0, origin=None, msm_type="Ping", msm_id=9, prb_id=None),
+    ]
+    folder = tables(probe_results=results, msm_catalog=[measurement(1), measurement(2, "dns", "two.example")])
+    first, second, third, both = (1, 0, 0, 0, 1, 1), (0, 1, 0, 0, 1, 1), (0, 0, 0, 1, 0, 0), (1, 1, 0, 0, 2, 2)
+    expected = {
+        "filename": {"2016-03-01-00-00_ping.1": (1, 1, 0, 1, 2, 2)},
+        "measurement_id": {"1": first, "2": second, "9": third},
+        "probe_id": {"10": both, None: third},
+        "timestamp": {"5": both, None: third},
+        "target": {"one.example": first, "two.example": second, None: third},
+        "loss_rate": {"0.333": first, "0.000": second, None: third},
+        "packets_sent": {"3": both, "0": third},
+        "packets_received": {"2": first, "3": second, "0": third},
+        "rtt_avg": {"1.001": first, None: (0, 1, 0, 1, 1, 1)},
+    }
+    assert_same_rows(
+        by_key.summary_by_attribute(spark, folder).collect(),
+        [(name, key, *counts) for name, keys in expected.items() for key, counts in keys.items()],
+    )
+
+
+def test_results_of_pairs_with_one_origin_and_with_two(spark, tables):
+    # Six probes with one origin, one with two, one with three and one with none.
+    origins = ["a", "a", "aa", "aaaa", "aaaa", "a" * 11, "ab", "abc", [None]]
+    folder = tables(probe_results=[ping(0, prb_id=n, origin=origin) for n, own in enumerate(origins) for origin in own])
+    zeros = [(kind, n_origins, 1, 0, pairs) for kind in ("dns", "traceroute") for n_origins, pairs in [(1, 6), (2, 1)]]
+    assert_same_rows(
+        statistics.origin_multiplicity_top_counts(spark, folder).collect(),
+        [("ping", 1, 1, 1, 2), ("ping", 1, 2, 4, 2), ("ping", 1, 3, 2, 1), ("ping", 2, 1, 2, 1), *zeros],
+    )
+    bins = statistics.origin_multiplicity_histograms(spark, folder)
+    assert bins.count() == 300
+    assert_same_rows(
+        bins.where("pairs > 0 AND msm_type != 'traceroute'").collect(),
+        [
+            *(("ping", 1, 0, 1.0, 1.2, 2), ("ping", 1, 5, 2.0, 2.2, 1), ("ping", 1, 15, 4.0, 4.2, 2)),
+            *(("ping", 1, 49, 10.8, 11.0, 1), ("ping", 2, 25, 2.0, 2.02, 1)),
+            *(("dns", 1, 25, 0.0, 0.02, 6), ("dns", 2, 25, 0.0, 0.02, 1)),
+        ],
+    )
