@@ -192,7 +192,6 @@ def _repeats_of_group(suffixes: pa.Table, min_words: int) -> pa.Table:
         .take(repeats.suffixes)
         .append_column("begin", pa.array(starts[repeats.suffixes] - repeats.left, pa.int32()))
         .append_column("end", pa.array(starts[repeats.suffixes] + repeats.right, pa.int32()))
-        .append_column("source_id", pa.array(repeats.source_ids))
     )
 
 
