@@ -7,8 +7,9 @@ with every page and lose an article that was published twice:
 
 * What markup names as furniture goes, and so does what lies outside a page's article, if it marks one.
 * Several short articles without a headline are teasers, if a unique headline and story stand beside them.
-* The main text runs from the headline through the first container that holds much of the unique text.
-* Inside that container, or between unique runs, only text that nearly every page holds goes.
+* Every unique run of the story's zone is kept; of several articles, the story is the first with much unique text.
+* Between unique runs, and in the container with most of them, only text that nearly every page holds goes,
+  and repeated text whose class or id hints at furniture.
 * A page with little unique text is a copy of others, and keeps its least repeated text.
 
 Pages are counted over the whole host, and again within each *section*: the host's pages with one tag
@@ -21,6 +22,7 @@ counted over the whole host. The result does not depend on the shards.
 
 Null or empty html gives an empty text. Pages without a host are treated as one host. Every input row
 gives one output row, whatever its id, and pages of any length are read whole. Other columns are dropped.
+An empty table gives no rows.
 """
 
 from array import array
@@ -300,8 +302,14 @@ def _main_blocks(
     is_bare = lead["zone"] == Zone.UNMARKED and end - lead["scope_start"] == len(layout)
     if is_bare:
         start, end = unique[0], unique[-1] + 1
+    elif lead["zone"] != Zone.ARTICLE:
+        start, end = min(start, unique[0]), max(end, unique[-1] + 1)
     kept = np.zeros_like(eligible)
     kept[start:end] = eligible[start:end]
+    # In a story that was published twice everything repeats, which confirms no suspicion.
+    is_suspect = layout["is_suspect"] == 1
+    if 2 * words @ (kept & ~is_suspect & repeated) < words @ (kept & ~is_suspect):
+        kept &= ~(is_suspect & repeated)
     if template[kept].all() or lead["zone"] == Zone.ARTICLE:
         return unless_copied(kept, template)
     return kept & ~template

@@ -3,6 +3,8 @@
 *Furniture* is what a tag, role, class, id or opening heading names as something other than the story.
 Such a name can mislead: a form or a "content-sidebar-wrap" may hold the whole page. An element that
 holds the page's only story is therefore a *wrapper*, and the page is read again without its name.
+Inside a story, a class or id counts only if all of it names furniture, as "comment-list" does. One that
+merely has such a word, like "social-impact", makes its blocks *suspects*, for the host's repeats to judge.
 """
 
 import re
@@ -11,7 +13,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
-from itertools import chain, takewhile
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements that do not end a block, that have no content, and whose content is never main text.
@@ -31,6 +33,12 @@ FURNITURE_NAMES = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may go with those in a name without changing what it names.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content form global inner item items left link "
+    "links list main page panel posts reader right section site slot stories text thread top unit user wrap "
+    "wrapper".split()
+)
 # Words after which a class tells a state or topic of an element, like "has-sidebar", and not what it is.
 QUALIFIERS = frozenset("category has is no tag with".split())
 # Elements that gather blocks into a part of the page.
@@ -47,8 +55,6 @@ FURNITURE_HEADINGS = re.compile(
 )
 MAX_LABEL_CHARS = 40
 MAX_LINK_SHARE = 0.7
-# Unless it is marked as an article, it takes this much text to make a wrapper of an element named as furniture.
-MIN_STORY_CHARS = 200
 
 # Comments, elements whose content is no markup, declarations, and tags. What is never closed runs to the end.
 _MARKUP = re.compile(
@@ -68,6 +74,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _HOME_PAGE = re.compile(r"(?:(?:https?:)?//[^/]+)?/?(?:index\.\w+)?#?")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NEVER_SHOWN = frozenset("dialog noscript template".split())
+# Elements that have headings of their own, and so wrap a story only if it is marked as an article.
+_PAGE_EDGES = frozenset("aside footer header nav".split())
 _PAGE = ""
 _ENDED_BY_A_SIBLING = frozenset("dd dt li option td th tr".split())
 
@@ -93,6 +101,7 @@ class Block(NamedTuple):
     text: str
     zone: Zone
     is_headline: bool
+    is_suspect: bool
     container: int
     scope_start: int
     scope_end: int
@@ -121,6 +130,7 @@ class _Container:
     parent: "_Container | None"
     start: int
     end: int = 0
+    is_titled: bool = False
 
 
 class _Declaration(NamedTuple):
@@ -128,6 +138,7 @@ class _Declaration(NamedTuple):
 
     zone: Zone = Zone.UNMARKED
     is_furniture: bool = False
+    is_only_hinted: bool = False
     is_hidden: bool = False
     is_header: bool = False
     names_story: bool = False
@@ -144,6 +155,7 @@ class _Furniture:
     """
 
     number: int
+    tag: str
     around: "_Furniture | None"
     is_certain: bool
     shows_title: bool
@@ -159,13 +171,16 @@ class _Element:
     link: _Declaration | None
     container: _Container
     first_block: int
+    is_suspect: bool = False
 
 
 class _BlockReader:
     def __init__(self, parts: list[str | None], wrappers: frozenset[int] = frozenset()):
-        self.blocks: list[tuple[str, str, Zone, bool]] = []
+        self.blocks: list[tuple[str, str, Zone, bool, bool]] = []
+        # Whether an article element, and a heading, stand outside all furniture.
+        self.has_article = self.has_heading = False
         self.containers: list[_Container] = []
-        # For each piece of furniture, its blocks other than menus: the length, the zone around, and if a headline.
+        # For each piece of furniture, its blocks other than menus: the length, the zone around, and if a heading.
         self.furnished: dict[_Furniture, list[tuple[int, Zone, bool]]] = defaultdict(list)
         self._wrappers = wrappers
         self._open = [_Element(_PAGE, Zone.UNMARKED, None, None, _Container((), Zone.UNMARKED, None, 0), 0)]
@@ -199,15 +214,25 @@ class _BlockReader:
 
         parent, declared = self._open[-1], _declaration(tag, attributes)
         zone, container = max(parent.zone, declared.zone), parent.container
-        furniture = self._furniture_of(number, tag, declared)
+        is_spared = self._is_spared(tag, declared, zone)
+        furniture = self._furniture_of(number, tag, declared._replace(is_furniture=False) if is_spared else declared)
         shown_as = Zone.FURNITURE if furniture else zone
+        self.has_article |= shown_as == Zone.ARTICLE
         if container.zone != Zone.ARTICLE and (tag in CONTAINER_TAGS or shown_as == Zone.ARTICLE):
             kind = (tag, "" if tag == "section" else _NUMBERS.sub("", attributes))
-            container = _Container(kind, shown_as, container, len(self.blocks))
+            container = _Container(kind, shown_as, container, len(self.blocks), is_titled=container.is_titled)
+        is_suspect = parent.is_suspect or (is_spared and is_block and declared.zone != Zone.ARTICLE)
         link = declared if declared.is_link else parent.link
-        self._open.append(_Element(tag, zone, furniture, link, container, len(self.blocks)))
+        self._open.append(_Element(tag, zone, furniture, link, container, len(self.blocks), is_suspect))
         self._depth[tag] = self._depth.get(tag, 0) + 1
 
+    def _is_spared(self, tag: str, declared: _Declaration, zone: Zone) -> bool:
+        """Whether an element of a story is named too vaguely to be furniture. In code, names are only colours."""
+        if not declared.is_furniture or declared.is_hidden or tag in FURNITURE_TAGS:
+            return False
+        in_story = zone >= Zone.MAIN or self._open[-1].container.is_titled
+        return bool(self._depth.get("pre") or self._depth.get("code")) or (in_story and declared.is_only_hinted)
+
     def _end_tag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
@@ -232,15 +257,19 @@ class _BlockReader:
             return
         if text := " ".join("".join(self._pieces).split()):
             owner, is_headline, is_short = self._owner, bool(self._depth.get("h1")), len(text) <= MAX_LABEL_CHARS
-            is_menu = owner.zone != Zone.ARTICLE and self._linked > MAX_LINK_SHARE * len(text)
+            is_menu = (owner.zone != Zone.ARTICLE or owner.is_suspect) and self._linked > MAX_LINK_SHARE * len(text)
+            is_heading = is_headline or self._open[-1].tag in _HEADINGS
             if owner.furniture and not is_menu:
-                self.furnished[owner.furniture].append((len(text), owner.zone, is_headline))
+                self.furnished[owner.furniture].append((len(text), owner.zone, is_heading))
             is_label = is_short and (text.lower() in ADVERT_LABELS or self._opens_furniture(text))
             zone = Zone.FURNITURE if owner.furniture or is_menu or is_label else owner.zone
-            self.blocks.append((" ".join(self._tags), text, zone, is_headline))
+            self.blocks.append((" ".join(self._tags), text, zone, is_headline, owner.is_suspect))
             self.containers.append(self._open[-1].container)
             if zone != Zone.FURNITURE and not is_headline:
                 self._last_told = self.containers[-1]
+            if zone != Zone.FURNITURE and is_heading:
+                self.has_heading = True
+                self.containers[-1].is_titled = self.containers[-1].kind[:1] not in ((), ("body",))
             self._tags = []
         self._pieces, self._linked = [], 0
 
@@ -252,7 +281,7 @@ class _BlockReader:
         if len(opened) < 2 or opened[0].zone != self._open[-len(opened) - 1].zone:
             return False
         for element in opened:
-            element.furniture = _Furniture(-1, None, is_certain=True, shows_title=False)
+            element.furniture = _Furniture(-1, element.tag, None, is_certain=True, shows_title=False)
         return True
 
     def _close_up_to(self, tag: str) -> None:
@@ -278,22 +307,24 @@ class _BlockReader:
         heads_story = declared.is_header and not is_certain and (declared.names_story or parent.zone >= Zone.MAIN)
         if heads_story and (tag in _HEADINGS or (around and around.shows_title)):
             return around
-        return _Furniture(number, around, is_certain, shows_title=heads_story)
+        return _Furniture(number, tag, around, is_certain, shows_title=heads_story)
 
 
 def _find_wrappers(reader: _BlockReader) -> frozenset[int]:
     """The numbers of the tags that are named as furniture, and yet enclose the page's only story."""
-    free = [(len(text), zone, is_headline) for _, text, zone, is_headline in reader.blocks if zone != Zone.FURNITURE]
-    if any(is_headline or zone == Zone.ARTICLE for _, zone, is_headline in free):
+    if reader.has_article:
         return frozenset()
+    free = [len(text) for _, text, zone, *_ in reader.blocks if zone != Zone.FURNITURE]
+    has_story = reader.has_heading and len(free) > 1
 
     def story_length(furniture: _Furniture) -> int:
-        lengths, zones, headlines = zip(*reader.furnished[furniture])
-        is_story = any(headlines) and (Zone.ARTICLE in zones or sum(lengths) >= MIN_STORY_CHARS)
-        return sum(lengths) if is_story and not all(headlines) and not furniture.is_certain else 0
+        lengths, zones, headings = zip(*reader.furnished[furniture])
+        is_marked = Zone.ARTICLE in zones and (furniture.tag == "form" or not has_story)
+        is_titled = any(headings) and not all(headings) and not has_story and furniture.tag not in _PAGE_EDGES
+        return sum(lengths) if (is_marked or is_titled) and not furniture.is_certain else 0
 
     holder, numbers = max(reader.furnished, key=story_length, default=None), set()
-    if holder and story_length(holder) > sum(length for length, _, _ in free):
+    if holder and story_length(holder) > sum(free):
         while holder:
             numbers.add(holder.number)
             holder = holder.around
@@ -307,14 +338,17 @@ def _declaration(tag: str, attribute_text: str) -> _Declaration:
         return _Declaration(Zone.MAIN)
     if tag in ("html", "body"):
         return _Declaration()
-    words = _name_words(attributes)
+    names = _names(tag, attributes)
+    words = set().union(*names)
     named = FURNITURE_NAMES & words | FURNITURE_TAGS & {tag}
+    wholly_named = (name for name in names if not name - FURNITURE_NAMES - LAYOUT_NAMES - STORY_NAMES)
     is_invisible = "style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"]))
     is_hidden = is_invisible or "hidden" in attributes or tag in _NEVER_SHOWN
     is_link = tag == "a" and ("href" in attributes or attributes.keys().isdisjoint(("id", "name")))
     return _Declaration(
         Zone.ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else Zone.UNMARKED,
         is_furniture=is_hidden or bool(named),
+        is_only_hinted=all(map(FURNITURE_NAMES.isdisjoint, wholly_named)),
         is_hidden=is_hidden,
         is_header=named == {"header"},
         names_story=not STORY_NAMES.isdisjoint(words),
@@ -323,10 +357,9 @@ def _declaration(tag: str, attribute_text: str) -> _Declaration:
     )
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's classes, id and role that say what it is."""
-    names = (name for key in ("class", "id", "role") if key in attributes for name in attributes[key].split())
-    parts = (
-        takewhile(lambda part: part not in QUALIFIERS, map(str.lower, _NAME_PARTS.findall(name))) for name in names
-    )
-    return set(chain.from_iterable(parts))
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and role that say what an element is. A heading's id only spells its text."""
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = (name for key in keys if key in attributes for name in attributes[key].split())
+    parts = (map(str.lower, _NAME_PARTS.findall(name)) for name in names)
+    return [set(takewhile(lambda part: part not in QUALIFIERS, own)) for own in parts]

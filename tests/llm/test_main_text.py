@@ -1,7 +1,9 @@
 """Main text extraction. The pages are made up for the tests, the broken markup on purpose."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,6 +44,16 @@ LAYOUTS = {
     "nested-comments": "<article><h1>{title}</h1>{body}<article>{other}</article><article>{more}</article></article>",
     "advert-label": "<div><h1>{title}</h1><div>Advertisement</div>{body}</div>",
     "hidden-story": "<div hidden><h1>{other}</h1>{body}{body}</div><div><h2>{title}</h2>{body}</div>",
+    "lead-and-body": "<main><h1>{title}</h1><div class=lead>{first}</div><div class=body>{second}</div></main>",
+    "unmarked-parts": "<div><h1>{title}</h1><div class=lead>{first}</div></div><div class=rest>{second}</div>",
+    "topic-ids": "<article><h2 id=search>{title}</h2><section id=social-impact>{first}</section>"
+    "<section id=related-work>{second}</section><ol class=comment-list><li>{other}</ol></article>",
+    "unmarked-topic": "<div><h1>{title}</h1><div id=binary-search>{body}</div></div><div id=acme-promo>{other}</div>",
+    "coloured-code": "<article>{title}<p><span class=hljs-comment>{first}</span><pre><b class=comment>{second}</b>",
+    "hinted-links": "<article>{title}{body}<ul class=acme-related><li><a href=/x>{other}</a></ul></article>",
+    "lesser-title-in-form": "<h1>Site</h1><p>Motto</p><form><article><h2>{title}</h2>{body}</article></form>",
+    "lesser-title-in-wrapper": "<div class=content-sidebar-wrap><h2>{title}</h2>{body}</div>",
+    "lesser-title-in-named-article": "<article class='post comments-open'><h2>{title}</h2>{body}</article>",
     "longer-sidebar": "<div><h1>{title}</h1>{body}</div><div class=sidebar><h1>{other}</h1>{body}{body}</div>",
 }
 
@@ -100,7 +112,7 @@ def test_copies_of_a_story_that_are_alone_in_their_section_keep_it(spark, copies
     assert all(own[0] in text for own, text in zip(stories + stories[80:], texts))
 
 
-def test_unique_text_outside_the_main_container_is_left_out(spark):
+def test_every_unique_run_of_the_main_zone_is_kept_but_only_one_article(spark):
     def page(seed):
         return f"""<form class="page-with-sidebar"><div role=main><div class=a>{prose(1000, 200)}</div>
             <div class=b>{prose(100 + seed, 40)}</div><h1>Story {seed}</h1>
@@ -111,7 +123,9 @@ def test_unique_text_outside_the_main_container_is_left_out(spark):
     texts = extracted(
         spark, [*(("http://a.example/", page(seed)) for seed in range(3)), ("http://b.example/", teasers)]
     )
-    assert texts == [*(f"Story {seed} {prose(seed, 50)} The end of {seed}" for seed in range(3)), prose(9, 20)]
+    endings = [" ".join(prose(200 + seed + more, 30) for more in (10, 20, 30)) for seed in range(3)]
+    stories = (f"{prose(100 + n, 40)} Story {n} {prose(n, 50)} The end of {n} {endings[n]}" for n in range(3))
+    assert texts == [*stories, prose(9, 20)]
 
 
 def test_the_story_is_found_in_layouts_whose_markup_misleads(spark):
@@ -119,7 +133,8 @@ def test_the_story_is_found_in_layouts_whose_markup_misleads(spark):
     for name, layout in LAYOUTS.items():
         for seed in range(0, 30, 5):
             title, first, second, other, more = map(prose, range(seed, seed + 5), (6, 60, 50, 15, 12))
-            markup = layout.format(title=title, body=f"<p>{first}</p><p>{second}</p>", other=other, more=more)
+            parts = {"title": title, "first": first, "second": second, "other": other, "more": more}
+            markup = layout.format(body=f"<p>{first}</p><p>{second}</p>", **parts)
             pages.append((f"http://{name}.example/", markup))
             expected.append(f"{title} {first} {second}")
     assert {url for (url, _), text, own in zip(pages, extracted(spark, pages), expected) if text != own} == set()
@@ -128,6 +143,7 @@ def test_the_story_is_found_in_layouts_whose_markup_misleads(spark):
 def test_a_story_about_comments_stays_and_a_page_without_a_story_is_empty(spark):
     cases = {
         "<article><p>Syntax<h2>Comments</h2><p>They start with #</article>": "Syntax Comments They start with #",
+        "<form><h1>Brief</h1><p>Very short.</form>": "Brief Very short.",
         "<p>Docs<article><h1>Comments</h1><p>They start with #</article>": "Comments They start with #",
         f"<header><h1>Site</h1><p>Motto</header><article></article><div id=comments>{prose(1, 90)}</div>": "",
     }
@@ -191,3 +207,46 @@ def test_the_query_returns_every_whole_article(spark, sample_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(page_main_text(spark, sample_dir).drop("repeated_blocks").collect(), expected)
+
+
+def test_only_repeats_confirm_what_a_word_in_a_class_hints_at(spark):
+    def page(seed, hinted):
+        return f"<article><p>{prose(seed, 40)}<div class=acme-newsletter>{hinted}</div></article>"
+
+    pages = [page(seed, prose(1000 if seed < 3 else 100 + seed, 12)) for seed in [*range(10), 9]]
+    expected = [prose(seed, 40) + f" {prose(100 + seed, 12)}" * (seed >= 3) for seed in [*range(10), 9]]
+    assert extracted(spark, [("http://a.example/", markup) for markup in pages]) == expected
+
+
+def unique_runs_by_brute_force(pages):
+    """For pages of nothing but paragraphs: those from the first unique one to the last, less the template."""
+    streams = [" ".join(f"<p> {text} </p>" for text in page).split()[:-1] for page in pages]
+    windows = [[tuple(stream[at : at + 8]) for at in range(len(stream) - 7)] for stream in streams]
+    holders = Counter(window for own in windows for window in set(own))
+
+    def covered(stream, own, quota):
+        tokens = {at + n for at, window in enumerate(own) if holders[window] >= quota for n in range(8)}
+        starts = [at + 1 for at, token in enumerate(stream) if token == "<p>"]
+        spans = map(range, starts, [*(start - 2 for start in starts[1:]), len(stream)])
+        return [len(tokens.intersection(span)) >= 0.8 * len(span) for span in spans]
+
+    for page, stream, own in zip(pages, streams, windows):
+        unique = [at for at, repeats in enumerate(covered(stream, own, max(2, len(pages) / 10))) if not repeats]
+        template = covered(stream, own, max(5, 0.8 * len(pages)))
+        yield " ".join(page[at] for at in range(unique[0], unique[-1] + 1) if not template[at])
+
+
+def test_removal_equals_a_count_of_all_windows_on_random_hosts(spark):
+    chance, site, expected = random.Random(6), [], []
+    for host, size in enumerate([1, 3, 8, 21, 47]):
+        shares = {prose(chance.random(), chance.randint(3, 20)): chance.choice([0.05, 0.2, 0.9, 1]) for _ in range(9)}
+        pages = []
+        for _ in range(size):
+            page = [text for text, share in shares.items() if chance.random() < share]
+            page = [f"{text} {prose(chance.random(), 2)}" if chance.random() < 0.2 else text for text in page]
+            for _ in range(2):
+                page.insert(chance.randint(0, len(page)), prose(chance.random(), 100))
+            pages.append(page)
+        site += [(f"http://{host}.example/", "".join(f"<p>{text}</p>" for text in page)) for page in pages]
+        expected += unique_runs_by_brute_force(pages)
+    assert extracted(spark, site, shard_bytes=9_000) == expected
