@@ -10,11 +10,16 @@ window's worth of plain words, or with all that the item has, stretched as far a
 The item's other windows are then compared with the document at each seed's shift. Away from a seed, as
 in an item without a plain word, they match only with the same values.
 
-An item needs ``MIN_ITEM_TOKENS`` tokens, counting every word of a name. If its template is shorter than
-that, it says too little, and the item is matched word for word in lower case.
+A window that an item repeats, as in a table, would meet each of a document's repeats of it. Instead the repeats
+are paired off in order, counting from the first and from the last; they also match by their values, and at
+the shift of any seed.
 
-Null and empty texts match nothing, nor do shorter items or rows with a null id. Texts are read whole.
-Repeated rows give the result of one. Other columns play no part.
+Capitals make names, but also headlines. So item and document are compared twice: as written, and both in lower
+case. A template of fewer than ``MIN_TEMPLATE_TOKENS`` says too little, and such an item, however short, is matched
+word for word. In scripts without spaces each character is a word.
+
+Null texts and those without a word or number match nothing, nor do rows with a null id. Texts are read whole.
+Repeated rows give the result of one. Other columns play no part. An empty table gives no matches.
 """
 
 from dataclasses import dataclass
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from pingloom.llm.frames import store, store_and_measure
 from pingloom.operators.joins import lookup
 
-MIN_ITEM_TOKENS = 5
+MIN_TEMPLATE_TOKENS = 5
 # The 8-byte hashes of up to this many item windows are broadcast, so that only matching windows are shuffled.
 MAX_BROADCAST_WINDOWS = 16_000_000
 
@@ -48,11 +53,16 @@ FUNCTION_WORDS = (
     "it its of on she so that the their then there these they this to was we what when where which who why with you"
 ).split()
 
-_CAPITALISED = r"\p{Lu}\p{Ll}++"
-_WORD = r"\p{L}[\p{L}\p{M}]*+"
+# Thai, Lao, Burmese, Khmer, kana and Han characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{20000}-\x{323AF}"
+)
+# The first range only spares most letters the look through all those.
+_LETTERS = rf"[\p{{L}}\p{{M}}&&[\x00-\x{{0DFF}}[^{_UNSPACED}]]]++"
+_CAPITALISED = rf"\p{{Lu}}(?:['’](?=\p{{Lu}}))?+{_LETTERS}(?:-\p{{Lu}}{_LETTERS})?+"
 _NUMERAL = r"[0-9]++(?:[.,:/][0-9]++){0,8}"
-_SIMPLE_TOKEN = rf"{_WORD}|{_NUMERAL}|[%$€£¥°]"
-_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})|{_SIMPLE_TOKEN}"
+_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+|{_LETTERS}|\p{{L}}\p{{M}}*+|{_NUMERAL}|[%$€£¥°]"
 _TOKEN_ARRAYS = ["tokens", "template"]
 _READING = ["doc_id", "item_id", "cased", "item_tokens"]
 _ALIGNMENT = [*_READING, "shift"]
@@ -99,9 +109,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
             F.bool_or("reparameterised").alias("reparameterised"),
         )
     )
-    if (quotations := _quoted_short_items(docs, benchmark)) is not None:
-        readings = readings.unionByName(quotations)
-    # Of the item with and without capitals, the one that aligns further decides.
+    # Of the readings with and without capitals, the one that aligns further decides.
     share = (F.col("matched_tokens") / F.col("item_tokens")).alias("share")
     best = F.max(F.struct("aligned_tokens", "matched_tokens", share, "consistency", "reparameterised"))
     matches = readings.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
@@ -140,61 +148,63 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, window: int) -> Dat
     )
     spans = [_spans(F.lit(width)) for width in sorted(found["widths"]) or [window]]
     spans += [_stretched_spans(F.lit(words), window) for words in sorted(found["seed_words"])]
-    windows = _windows(canonicalise(docs), spans)
+    windows = _windows(canonicalise(_in_both_cases(docs)), spans)
     if found["windows"] <= MAX_BROADCAST_WINDOWS:
         windows = store(_with_values(windows.join(F.broadcast(index.select("key")), "key", "left_semi")))
     else:
         windows = _with_values(windows)
 
-    # Only the item tells whether a window that is mostly slots is a seed, so a document offers it both ways.
-    is_vague, by_values = 2 * _plain_words() < F.size("template"), F.xxhash64("values")
-    values_keys = F.explode(F.when(is_vague, F.array(F.lit(0), by_values)).otherwise(F.array(F.lit(0))))
-    probes = windows.select("doc_id", "key", "position", "values", values_keys.alias("values_key"))
-    hits = store(lookup(probes, index, ["key", "values_key"], spread_by="doc_id", how="inner"))
+    # Only the item tells whether a window must have the same values, so a document offers it both ways.
+    offers = (
+        windows.withColumn("values_key", F.explode(F.array(F.lit(0), F.xxhash64("values"))))
+        .groupBy("doc_id", "cased", "key", "values_key")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "values"))).alias("places"))
+    )
+    in_turn = F.array(*(F.try_element_at("places", end) for end in ("from_first", "from_last")))
+    is_only = (F.col("from_first") == 1) & (F.col("from_last") == -1)
+    partners = F.when(is_only, F.col("places")).otherwise(F.array_distinct(F.array_compact(in_turn)))
+    met = lookup(offers, index, ["cased", "key", "values_key"], spread_by="doc_id", how="inner")
+    hits = store(met.select("doc_id", *index.columns, F.inline(partners)))
 
     shift = (F.col("position") - F.col("item_position")).alias("shift")
-    seeds = hits.where("is_seed").select(*_READING, shift).distinct()
-    others = lookup(seeds, index.where(~F.col("is_seed")), _READING[1:], spread_by="doc_id", how="inner")
+    seeds = hits.where(F.col("values_key") == 0).select(*_READING, shift).distinct()
+    others = lookup(seeds, index.where(F.col("values_key") != 0), _READING[1:], spread_by="doc_id", how="inner")
     placed = others.withColumn("position", F.col("item_position") + F.col("shift")).drop("shift")
-    vague = probes.where(F.col("values_key") != 0).drop("values_key")
-    return hits.unionByName(placed.join(vague, ["doc_id", "position", "key"]))
-
+    return hits.unionByName(placed.join(windows.drop("template"), ["doc_id", "cased", "position", "key"]))
 
-def _quoted_short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
-    """A reading for each word-for-word copy of an item whose template is too short; None without such items."""
 
-    def literally(rows: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(F.lower("text"), F.lit(_SIMPLE_TOKEN), 0)
-        return rows.withColumn("tokens", words).withColumn("template", F.col("tokens")).drop("text")
-
-    short = benchmark.select("item_id", "text").dropna().where(F.regexp_count("text", F.lit(_TOKEN)) < MIN_ITEM_TOKENS)
-    items = literally(short).select("item_id", F.size("tokens").alias("item_tokens"), F.xxhash64("tokens").alias("key"))
-    index, found = store_and_measure(
-        items.where(F.col("item_tokens") >= MIN_ITEM_TOKENS).distinct(), widths=F.collect_set("item_tokens")
-    )
-    if not found["widths"]:
-        return None
-    windows = _windows(literally(docs), [_spans(F.lit(width)) for width in sorted(found["widths"])])
-    copies = lookup(windows.select("doc_id", "key"), index, ["key"], spread_by="doc_id", how="inner")
-    whole = dict.fromkeys(("aligned_tokens", "matched_tokens"), F.col("item_tokens"))
-    unchanged = {"cased": F.lit(False), "consistency": F.lit(1.0), "reparameterised": F.lit(False)}
-    return copies.drop("key").distinct().withColumns(whole | unchanged)
+def _in_both_cases(rows: DataFrame) -> DataFrame:
+    """Each row with its ``text`` as written, which is ``cased``, and again in lower case."""
+    both = rows.withColumn("cased", F.explode(F.lit([True, False])))
+    return both.withColumn("text", F.when(F.col("cased"), F.col("text")).otherwise(F.lower("text")))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's windows, and those of the item in lower case, which match copies that have lost their capitals."""
-    spellings = F.create_map(F.lit(True), F.col("text"), F.lit(False), F.lower("text"))
-    items = benchmark.select("item_id", "text").dropna().select("item_id", F.explode(spellings).alias("cased", "text"))
-    width = F.greatest(F.least(F.size("tokens"), F.lit(window)), F.lit(min(MIN_ITEM_TOKENS, window)))
+    """Each item's windows in both cases. A seed has the ``values_key`` 0; other and repeated windows have a hash.
+
+    ``from_first`` numbers an item's equal windows from 1 up, and ``from_last`` from -1 down.
+    """
+    is_literal = F.col("is_literal")
+    items = benchmark.select("item_id", "text").dropna().distinct().withColumn("version", F.xxhash64("text"))
+    sized = items.withColumn("is_literal", F.regexp_count("text", F.lit(_TOKEN)) < MIN_TEMPLATE_TOKENS)
+    width = F.greatest(F.least(F.size("tokens"), F.lit(window)), F.lit(1))
     seed_words = F.greatest(F.least(F.ceil(width / 2).cast("int"), _plain_words()), F.lit(1))
-    templates = canonicalise(items).withColumns({"item_tokens": F.size("tokens"), "seed_words": seed_words})
+    templates = canonicalise(_in_both_cases(sized).where(~(is_literal & F.col("cased")))).withColumns(
+        {"item_tokens": F.size("tokens"), "seed_words": seed_words}
+    )
+    windows = _with_values(_windows(templates, [_spans(width), _stretched_spans(F.col("seed_words"), window)]))
+
+    alike = ["item_id", "version", "cased", "key"]
+    is_seed = ~is_literal & (_plain_words() >= F.col("seed_words"))
+    keys = F.array(F.when(is_seed, 0), F.when(~is_seed | (F.col("repeats") > 1), F.xxhash64("values")))
+    equal = Window.partitionBy(*alike, "values_key")
     return (
-        _with_values(_windows(templates, [_spans(width), _stretched_spans(F.col("seed_words"), window)]))
-        .withColumn("is_seed", _plain_words() >= F.col("seed_words"))
-        .withColumn("values_key", F.when(F.col("is_seed"), 0).otherwise(F.xxhash64("values")))
+        windows.withColumn("repeats", F.count("*").over(Window.partitionBy(*alike)))
+        .withColumn("values_key", F.explode(F.array_compact(keys)))
+        .withColumn("from_first", F.row_number().over(equal.orderBy("position")))
+        .withColumn("from_last", F.col("from_first") - F.count("*").over(equal).cast("int") - 1)
         .withColumnsRenamed({"position": "item_position", "values": "item_values"})
-        .drop("seed_words")
-        .distinct()
+        .drop("version", "is_literal", "seed_words", "repeats")
     )
 
 
@@ -222,8 +232,10 @@ def _windows(templates: DataFrame, spans: list[Column]) -> DataFrame:
 
 
 def _with_values(windows: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by their ``values``."""
-    return windows.withColumn("values", F.transform("tokens", _value)).drop("tokens")
+    """Replace ``tokens`` by their ``values``: in lower case, and of a name in several words the last."""
+    # A lambda function would end the generated code here, and Spark would buffer a text's tokens once per window.
+    last_words = F.regexp_replace(F.array_join("tokens", "\n"), r"(?<!\S)\S++ ", "")
+    return windows.withColumn("values", F.split(F.lower(last_words), "\n")).drop("tokens")
 
 
 def _aligned_tokens(hits: DataFrame) -> DataFrame:
@@ -252,16 +264,11 @@ def _with_consistency(tokens: DataFrame) -> DataFrame:
         return F.min(filling).over(slots) != F.max(filling).over(slots)
 
     at_odds = is_slot & (varies("value", "original") | ((F.col("slot") == NAME) & varies("original", "value")))
-    judged = tokens.repartition("doc_id", "item_id").withColumn("at_odds", at_odds)
+    judged = tokens.repartition(*_ALIGNMENT).withColumn("at_odds", at_odds)
     slots = F.greatest(F.count("slot").over(alignment), F.lit(1))
     return judged.withColumn("consistency", 1 - F.count_if("at_odds").over(alignment) / slots)
 
 
-def _value(token: Column) -> Column:
-    """A token in lower case; of a name in several words, the last."""
-    return F.lower(F.substring_index(token, " ", -1))
-
-
 def _plain_words() -> Column:
     """How many tokens of the ``template`` are no slots."""
     return F.size(F.filter("template", lambda kind: ~_is_slot(kind)))

@@ -1,5 +1,7 @@
 """Benchmark items in documents. The questions are made up for the tests."""
 
+import random
+
 import pytest
 
 from pingloom.llm import decontamination
@@ -45,7 +47,7 @@ def test_copies_and_consistent_variants_are_found(spark, monkeypatch, no_broadca
     found = find_contamination(cluttered(with_ids(spark, rows)), benchmark_of(spark, ITEMS))
     assert_same_rows(
         found.select("doc_id", "item_id", "reparameterised").collect(),
-        [(1, 1, False), (2, 1, True), (3, 1, False), (4, 1, False), (5, 2, False)],
+        [(1, 1, False), (2, 1, True), (3, 1, False), (4, 1, False), (5, 2, False), (8, 3, False)],
     )
 
 
@@ -83,7 +85,8 @@ def test_a_short_item_with_a_long_name_is_found_word_for_word(spark, either_join
         "Where was Marie Curie born?",
     ]
     found = find_contamination(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
-    assert_same_rows(found.collect(), [(*row, 1.0, 1.0, False) for row in [(0, 0, 5), (1, 0, 5), (2, 1, 7)]])
+    expected = [(0, 0, 5), (1, 0, 5), (2, 1, 7), (3, 2, 4)]
+    assert_same_rows(found.collect(), [(*row, 1.0, 1.0, False) for row in expected])
 
 
 def test_a_row_of_numbers_matches_only_itself(spark):
@@ -123,3 +126,76 @@ def test_the_query_finds_just_the_quoted_items_without_python(spark, sample_dir)
     expected = [(doc["doc_id"], item["item_id"]) for doc in docs for item in items if item["text"] in doc["text"]]
     assert_same_rows(found.select("doc_id", "item_id").collect(), expected)
     assert expected and "Python" not in physical_plan(found) and "Arrow" not in physical_plan(found)
+
+
+def test_short_and_unspaced_items_headline_case_and_unusual_names(spark):
+    apples = "{} buys {} apples and gives 5 of them to {}. How many apples are left?"
+    items = ["Who wrote Hamlet first?", "小明有三个苹果，他吃了一个，还剩几个？", prose(1, 20), apples.format("McDonald", 12, "JJ")]
+    texts = [
+        "And who wrote Hamlet first?",
+        f"请问{items[1]}答案是两个。",
+        f"{prose(2, 7)} {items[2]}".title(),
+        apples.format("Anna", 9, "Bob"),
+        apples.format("O'Brien", 12, "Mary-Jane"),
+        "Who wrote Macbeth first? 小明有一本书。",
+    ]
+    found = find_contamination(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
+    assert_same_rows(
+        found.select("doc_id", "item_id", "share", "reparameterised").collect(),
+        [(0, 0, 1.0, False), (1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, True), (4, 3, 1.0, True)],
+    )
+
+
+def match_by_brute_force(doc, item):
+    """The matched tokens of the reading that aligns further, trying every shift. No two names may be neighbours."""
+
+    def template(word):
+        return "<number>" if word.isdigit() else "<name>" if word.istitle() else word
+
+    def reading(words, originals):
+        kinds, wanted, aligned, matched = list(map(template, words)), list(map(template, originals)), set(), set()
+        for shift in range(-len(originals), len(words)):
+            starts = range(max(-shift, 0), len(originals) - 7)
+            covered = {at + n for at in starts if wanted[at : at + 8] == kinds[at + shift :][:8] for n in range(8)}
+            slots = [(originals[at], words[at + shift]) for at in covered if wanted[at] != originals[at]]
+            at_odds = sum(
+                any(was == old and now != new or old.istitle() and now == new and was != old for was, now in slots)
+                for old, new in slots
+            )
+            aligned |= covered
+            matched |= covered if 1 - at_odds / max(len(slots), 1) >= 0.6 else set()
+        return len(aligned), len(matched)
+
+    return max(reading(doc.split(), item.split()), reading(doc.lower().split(), item.lower().split()))[1]
+
+
+def test_generated_variants_against_a_plain_template_matcher(spark):
+    chance, names, numbers = random.Random(4), ["Ann", "Bob", "Cyd", "Dee"], ["1", "2", "3", "4"]
+
+    def varied(item):
+        renamed = dict(zip(names + numbers, chance.sample(names, 4) + chance.choices(["5", "6", "7"], k=4)))
+        words = [renamed.get(word, word) if chance.random() < 0.8 else word for word in item.split()]
+        for _ in range(chance.randint(0, 3)):
+            words.insert(chance.randrange(len(words)), "inserted")
+        return " ".join(words[chance.randint(0, 12) :])
+
+    items = [" ".join(f"{prose(8 * n + at, 3)} {chance.choice(names + numbers)}" for at in range(8)) for n in range(5)]
+    texts = [f" {prose(100 + n, 3)} ".join(map(varied, chance.choices(items, k=2))) for n in range(60)]
+    pairs = [(d, i, match_by_brute_force(text, item)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    expected = [pair for pair in pairs if pair[2] >= 13]
+    found = find_contamination(documents(spark, texts), benchmark_of(spark, list(enumerate(items))))
+    assert 40 < len(expected) < 110
+    assert_same_rows(found.select("doc_id", "item_id", "matched_tokens").collect(), expected)
+
+
+def test_the_windows_of_a_repetitive_table_are_not_paired_each_with_each(spark):
+    def table(word, rows, first=0):
+        return "\n".join(f"{word} {first + row} {first + row + 7} {first + 13}" for row in range(rows))
+
+    items = benchmark_of(spark, [(1, table("row", 200)), (2, table("line", 400))])
+    between_others = " and ".join(table("row", rows, first) for rows, first in [(9, 900), (200, 0), (9, 950)])
+    docs = with_ids(spark, [(1, table("row", 200, 1_000)), (2, table("line", 400, 1_000)), (3, between_others)])
+    pairs = dict(decontamination._matching_windows(docs, items, 8).groupBy("doc_id").count().collect())
+    assert pairs[2] < 2.1 * pairs[1]
+    found = find_contamination(docs, items).select("doc_id", "item_id", "matched_tokens")
+    assert_same_rows(found.collect(), [(1, 1, 800), (2, 2, 1_600), (3, 1, 800)])
