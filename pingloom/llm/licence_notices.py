@@ -9,6 +9,7 @@ NOTICES = {
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
         "Distributed under the Apache 2.0 license",
         "SPDX-License-Identifier: Apache-2.0",
+        "License: Apache",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -17,6 +18,7 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License",
         "Released under the BSD License",
         "SPDX-License-Identifier: BSD-2-Clause",
+        "License: BSD",
     ],
     "CC-BY": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -27,6 +29,7 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
         "License.",
+        "This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0",
         "Licensed under CC BY-NC-SA 4.0",
         "Licensed under CC BY-NC-ND 4.0",
@@ -47,18 +50,21 @@ NOTICES = {
         "Licensed under the GNU Affero General Public License",
         "Released under the GNU GPL, version 3",
         "SPDX-License-Identifier: GPL-3.0",
+        "License: GPL",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
         "Licensed under the ISC License",
         "SPDX-License-Identifier: ISC",
+        "License: ISC",
     ],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation",
         "Licensed under the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-2.1",
+        "License: LGPL",
     ],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -67,11 +73,13 @@ NOTICES = {
         "Released under the MIT License",
         "Distributed under the terms of the MIT license",
         "SPDX-License-Identifier: MIT",
+        "License: MIT",
     ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License",
         "SPDX-License-Identifier: MPL-2.0",
+        "License: MPL",
     ],
     "Proprietary": [
         "All rights reserved",
@@ -93,6 +101,7 @@ LOOKALIKES = [
     "Distributed under the Boost Software License, Version 1.0",
     "Licensed under the Eclipse Public License",
     "SPDX-License-Identifier: Zlib",
+    "License: none",
     "You need a license to fish in this river.",
     "The prisoner was released under the terms of the agreement.",
     "All seats are reserved, and the rights of all passengers are the same.",
@@ -102,3 +111,34 @@ LOOKALIKES = [
     "Permission was granted to use the commons for any creative purpose.",
     "The gnu is a large antelope.",
 ]
+
+# The verbs by which a notice applies its licence, and words before them that make it say the opposite.
+APPLYING_VERBS = "available dedicated distributed governed licensed released subject".split()
+DENIALS = ["not", "never", "no longer", "isn't", "aren't"]
+# What may stand before a notice that begins with its verb, and so says nothing about the family.
+SUBJECTS = ["This work is", "This software is"]
+
+# Wordings that are never trained on, and show how far the classifier's confidence can be trusted on new ones.
+CALIBRATION_WORDINGS = {
+    "The examples are made available under the Apache License 2.0.": "Apache",
+    "Apache License, Version 2.0, January 2004": "Apache",
+    "This package is distributed under a BSD license.": "BSD",
+    "Except where noted, content is licensed under CC BY 3.0.": "CC-BY",
+    "Shared under a Creative Commons Attribution-NonCommercial 3.0 License": "CC-BY-NC",
+    "The report is released under CC BY-ND 2.0.": "CC-BY-ND",
+    "Maps are available under CC BY-SA 2.0.": "CC-BY-SA",
+    "You may copy it under the terms of the GNU General Public License, version 2.": "GPL",
+    "The tool is released under the ISC license.": "ISC",
+    "Distributed under the GNU Lesser General Public License, version 2.1": "LGPL",
+    "The theme is available under the MIT License.": "MIT",
+    "These files are released under the Mozilla Public License 2.0.": "MPL",
+    "Copyright by the authors, all rights reserved worldwide.": "Proprietary",
+    "The data is released into the public domain under CC0.": "Public-Domain",
+    "The logo is not available under the Apache License.": "unknown",
+    "This module is no longer licensed under the GNU General Public License.": "unknown",
+    "Released under the Open Font License": "unknown",
+    "Licensed under the Server Side Public License, version 1": "unknown",
+    "The pub is licensed to sell wine under the new rules.": "unknown",
+    "The general public has free use of the software in the library.": "unknown",
+    "She reserved all the rooms on the right.": "unknown",
+}

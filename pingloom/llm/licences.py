@@ -1,17 +1,19 @@
 """Finding licence notices with a trained paragraph classifier. No Python runs on the executors.
 
 A multinomial logistic regression over the word unigrams and bigrams that a paragraph holds names its
-licence family, or ``unknown``. It is trained on distorted copies of the notices, and on lookalikes and
-ordinary paragraphs as unknown. A temperature and a shift of the unknown class are calibrated on examples
-held out from training. A prediction is *confirmed* if the paragraph also holds enough of the bigrams of
-one of that family's notices.
-
-A paragraph ends at a line feed, unless its sentence runs on into a line that starts in lower case. Null
-and empty texts have no notices, nor have rows with a null ``doc_id``. Texts are read whole. Repeated rows
-give the result of one. Ties go to the family that sorts last. Other columns are dropped.
+licence family, or ``unknown``. It is trained on distorted copies of the notices, and on their denials,
+lookalikes and ordinary paragraphs as unknown. A temperature and a shift of the unknown class are calibrated
+on other wordings than those. A prediction is *confirmed* if the paragraph also holds enough of the bigrams
+of one of that family's notices, outside any clause that denies a licence.
+
+A paragraph ends with a line that ends a sentence, or before a blank line or a field such as ``License:``, so
+it does not matter where a notice is wrapped. Null and empty texts have no notices, nor have rows with a null
+``doc_id``. Texts are read whole. Repeated rows give the result of one. Ties go to the family that sorts last.
+Other columns are dropped. An empty table gives no rows.
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import lottery, store, store_and_measure
-from pingloom.llm.licence_notices import LOOKALIKES, NOTICES
+from pingloom.llm.licence_notices import APPLYING_VERBS, CALIBRATION_WORDINGS, DENIALS, LOOKALIKES, NOTICES, SUBJECTS
 from pingloom.scratch import release
 
 UNKNOWN = "unknown"
@@ -32,8 +34,10 @@ MAX_BROADCAST_NOTICES = 1_000_000
 
 _DISTORTIONS = 24
 _WORD_DROPOUT = 0.06
-_HELD_OUT_SHARE = 0.2
-_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?![ \t#*/;-]*+\p{Ll}))"
+_PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?][\r ]\n)|(?=[ \t\r#*/;-]*+(?:\n|(?:SPDX-[\w-]++|Licen[cs]e):)))"
+_APPLYING_VERB = re.compile(rf"\b(?:{'|'.join(APPLYING_VERBS)})\b", re.IGNORECASE)
+_DENIAL = re.sub("[ ']", r"\\W+", "|".join(DENIALS))
+_DENIED_CLAUSE = rf"(?is)\b(?:{_DENIAL})\W+{_APPLYING_VERB.pattern}.*?(?:[.;]\s|\bbut\b|\z)"
 # Weights are whole thousandths, so that their sums do not depend on the order of adding.
 _SCALE = 1000
 
@@ -57,23 +61,35 @@ def fit_licences(
     notices: Mapping[str, Sequence[str]] = NOTICES,
     lookalikes: Sequence[str] = LOOKALIKES,
     background_paragraphs: int = 2_000,
+    calibration: Mapping[str, str] = CALIBRATION_WORDINGS,
 ) -> LicenceModel:
-    """Train on the notices, with at most ``background_paragraphs`` paragraphs of ``docs`` as ordinary text."""
+    """Train on the notices, with at most ``background_paragraphs`` paragraphs of ``docs`` as ordinary text.
+
+    ``calibration`` maps further wordings to their families; one that ``notices`` lacks counts as unknown.
+    """
     spark, families = docs.sparkSession, sorted(notices)
-    wordings = [(label, text) for label, family in enumerate(families, start=1) for text in notices[family]]
-    seeds = _literal_table(spark, [*wordings, *((0, text) for text in lookalikes)], label="int", text="string")
-    grams = sorted({gram for row in _with_grams(seeds, _words("text")).collect() for gram in row.grams})
+    labels = {family: label for label, family in enumerate(families, start=1)}
+    wordings = [(labels[family], text) for family in families for text in notices[family]]
+    wordings += [(0, text) for text in lookalikes]
+    wordings += [(label, f"{own} {text}") for label, text in wordings if _APPLYING_VERB.match(text) for own in SUBJECTS]
+    # Denials are not distorted, which might take away the very word that makes them one.
+    rows = [(*wording, _DISTORTIONS, False) for wording in wordings]
+    rows += [(0, denial, 0, False) for label, text in wordings if label for denial in _denials(text)]
+    rows += [(labels.get(family, 0), text, 0, True) for text, family in calibration.items()]
+    seeds = _literal_table(spark, rows, label="int", text="string", distortions="int", held_out="boolean")
+    taught = _with_grams(seeds.where(~F.col("held_out")), _words("text"))
+    grams = sorted({gram for row in taught.collect() for gram in row.grams})
     if len(grams) > MAX_FEATURES:
         raise ValueError(f"The notices may hold {MAX_FEATURES} n-grams at most")
 
-    copies = seeds.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(_DISTORTIONS))))
+    copies = seeds.withColumn("copy", F.explode(F.sequence(F.lit(0), "distortions")))
     is_original = F.col("copy") == 0
     distorted = F.filter(_words("text"), lambda _, at: is_original | (lottery("text", "copy", at) >= _WORD_DROPOUT))
-    background = _background(docs, notices, background_paragraphs).withColumns({"label": F.lit(0), "copy": F.lit(1)})
+    background = _background(docs, notices, background_paragraphs).selectExpr("*", "0 AS label", "false AS held_out")
     examples = store(
         _with_grams(copies, distorted)
-        .unionByName(_with_grams(background, _words("text")))
-        .select("label", "grams", (~is_original & (lottery("text", "copy") < _HELD_OUT_SHARE)).alias("held_out"))
+        .unionByName(_with_grams(background, _words("text")), allowMissingColumns=True)
+        .select("label", "grams", "held_out")
         .repartition(1)
         .sortWithinPartitions("label", "grams", "held_out")
     )
@@ -166,6 +182,12 @@ def _classify(texts: DataFrame, model: LicenceModel) -> DataFrame:
     )
 
 
+def _denials(notice: str) -> list[str]:
+    """The notice with each denying word before its first applying verb; none if it has no such verb."""
+    verb = _APPLYING_VERB.search(notice)
+    return [f"{notice[: verb.start()]}{denial} {notice[verb.start() :]}" for denial in DENIALS] if verb else []
+
+
 def _background(docs: DataFrame, notices: Mapping[str, Sequence[str]], limit: int) -> DataFrame:
     """One paragraph each of a bounded sample of documents, leaving out those that resemble a notice."""
     texts = docs.where(lottery("doc_id") < limit / max(docs.count(), 1)).select(_paragraphs("text").alias("all"))
@@ -204,7 +226,8 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
 def _with_similarity(paragraphs: DataFrame) -> DataFrame:
     """Add the greatest share of the bigrams of one of the ``templates`` that the ``text`` holds."""
     # A generator keeps the paragraph's bigrams from being computed again for every template.
-    own = paragraphs.withColumn("own", _words("text")).withColumn("own", F.explode(F.array(_bigrams(F.col("own")))))
+    affirmed = paragraphs.withColumn("own", _words(F.regexp_replace("text", _DENIED_CLAUSE, " ")))
+    own = affirmed.withColumn("own", F.explode(F.array(_bigrams(F.col("own")))))
     shares = F.transform(
         "templates", lambda bigrams: F.try_divide(F.size(F.array_intersect("own", bigrams)), F.size(bigrams))
     )

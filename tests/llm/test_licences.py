@@ -1,7 +1,12 @@
 """The licence scan. The notices and their owners are made up for the tests."""
 
+import re
+from itertools import pairwise
+
+import numpy as np
 import pytest
 
+from pingloom.llm.licence_notices import CALIBRATION_WORDINGS, LOOKALIKES, NOTICES
 from pingloom.llm.licences import find_notices, fit_licences, scan_licences
 from pingloom.llm.queries import document_licences
 from tests.comparing import assert_same_rows, physical_plan
@@ -19,6 +24,9 @@ HELD_OUT = {
     "Photo by A. Person, licensed under CC BY-SA 3.0.": "CC-BY-SA",
     "Content licensed under CC BY-NC 3.0": "CC-BY-NC",
     "© 2019 Example Press. ALL RIGHTS RESERVED.": "Proprietary",
+    "Name: example\nLicense: MIT\nVersion: 3": "MIT",
+    "This file is not licensed under the MIT License.": "unknown",
+    "The fonts aren't released under the GNU General Public License.": "unknown",
     "My driving license was in the car, under the seat.": "unknown",
     "Licensed under the Made Up Public License.": "unknown",
     "Human rights belong to all of us.": "unknown",
@@ -67,3 +75,29 @@ def test_the_query_finds_every_notice_without_python(spark, sample_dir):
     ]
     assert_same_rows(found.select("doc_id", "families").collect(), expected)
     assert not any(word in physical_plan(found) for word in ("Python", "Arrow", "ExistingRDD"))
+
+
+def test_a_notice_keeps_its_family_wherever_it_is_wrapped(spark, model):
+    wrapped = [
+        (f"{notice[: gap.end()].rstrip()}{line_break}{notice[gap.end() :]}", [family])
+        for family, notices in NOTICES.items()
+        for notice in notices
+        for gap in re.finditer("[ -]", notice)
+        for line_break in ("\n", "\r\n * ")
+    ]
+    found = scan_licences(documents(spark, [text for text, _ in wrapped]), model).orderBy("doc_id").collect()
+    assert [case for case, row in zip(wrapped, found) if row.families != case[1]] == []
+
+
+def test_probabilities_equal_those_of_a_plain_scorer(spark, model):
+    texts, expected = [*CALIBRATION_WORDINGS, *LOOKALIKES], []
+    assert not set(CALIBRATION_WORDINGS) & {*LOOKALIKES, *(text for own in NOTICES.values() for text in own)}
+    for doc_id, text in enumerate(texts):
+        words = re.findall(r"[^\W_]+", text.lower())
+        grams = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+        odds = np.exp(np.array(model.intercepts) + sum(np.array(model.weights[gram]) for gram in grams) / 1000)
+        if odds.max() > 1:
+            expected.append((doc_id, model.families[odds.argmax()], float(odds.max() / (1 + odds.sum()))))
+    found = find_notices(documents(spark, texts), model, min_probability=0)
+    assert_same_rows(found.select("doc_id", "family", "probability").collect(), expected)
+    assert len(expected) > 10
