@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 SHORTEST_STEM = 3
-# A stem is suspect if toxic texts use it this many times as often as clean ones. The most used are weighed.
+# A stem is suspect if toxic texts use it this many times as often as clean ones.
 MIN_LIFT = 30
-MAX_STEMS = 20_000
 # How many toxic texts a stem must explain. Each word that explains a text halves its weight for the next.
 MIN_EVIDENCE = 1.5
 
@@ -63,8 +62,7 @@ def _suspect_stems(vocabulary: DataFrame, clean_weight: float) -> dict[str, list
     stemmed = vocabulary.withColumn("length", F.explode(lengths)).withColumn("stem", F.left(closed, "length"))
     counted = stemmed.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum(F.size("toxic")).alias("uses"))
     suspects = counted.where(F.col("uses") - clean_weight * F.col("clean") >= MIN_EVIDENCE)
-    most_used = suspects.orderBy(F.desc("uses"), "stem").limit(MAX_STEMS).select("stem")
-    words = stemmed.join(F.broadcast(most_used), "stem").groupBy("word", "clean", "toxic").agg(
+    words = stemmed.join(suspects, "stem", "left_semi").groupBy("word", "clean", "toxic").agg(
         F.collect_list("stem").alias("stems")
     )
     stems = defaultdict(list)

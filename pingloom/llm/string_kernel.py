@@ -1,11 +1,14 @@
-"""A gap-weighted subsequence kernel on short strings, and a support vector machine on its Nyström features.
+"""Gap-weighted subsequence kernels on short strings, and a support vector machine on their Nyström features.
 
 The kernel (Lodhi et al., "Text Classification using String Kernels", 2002) sums over the subsequences
 of three characters that two strings share, each weighted down by the characters that it skips. The
 spaces around a string count as characters. It is normalised, so a string's kernel with itself is 1.
+
+The same kernel with words for characters (Cancedda et al., "Word-Sequence Kernels", 2003) compares sentences.
+It takes subsequences of up to three words and is not normalised, so no sentence is too long for a phrase to count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -13,14 +16,21 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from pingloom.llm.words import code_points
+from pingloom.llm.words import code_points, offsets_of, split_words
 
 DECAY_PER_GAP = 0.7
 MAX_GAPS = 4
 # Subsequences are hashed into this many buckets, so a machine takes 16 MB however it was trained.
 BUCKET_BITS = 22
 
+# The positions of each subsequence of words, counted from its first.
+WORD_PATTERNS = [(0,), (0, 1), (0, 2), (0, 3), (0, 1, 2), (0, 1, 3), (0, 2, 3)]
+
+# For some strings at a time: their rows, and as matrices the buckets and the weights of their subsequences.
+Subsequences = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 _ENTRIES_AT_ONCE = 100_000
+_SCALE = 1 << 24
 _WEIGHT_BY_GAPS = (DECAY_PER_GAP ** np.arange(8)).astype(np.float32)
 
 
@@ -34,16 +44,26 @@ class KernelMachine:
     def margins(self, strings: pa.Array) -> np.ndarray:
         """The decision value of each non-empty string: positive for the positive class."""
         margins = np.empty(len(strings))
-        for rows, buckets, values in _subsequences(strings):
+        for rows, buckets, values in letter_subsequences(strings):
             margins[rows] = np.einsum("ij,ij->i", self.weights.take(buckets), values)
         return margins + self.bias
 
+    def sentence_margins(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For a machine on word subsequences, the decision value of each run ``hashes[start:end]`` of words."""
+        margins = np.full(len(starts), self.bias)
+        for reach, weight, buckets in _word_buckets(hashes):
+            # Sums of whole numbers do not depend on which texts came before.
+            sums, fits = offsets_of((self.weights.take(buckets) * _SCALE).astype(np.int64)), ends - starts > reach
+            margins[fits] += weight * (sums[ends[fits] - reach] - sums[starts[fits]]) / _SCALE
+        return margins
+
 
 class Landmarks:
     """The Nyström map: features whose inner products approximate the kernel, exactly so for the landmarks."""
 
-    def __init__(self, strings: pa.Array):
-        parts = list(_subsequences(strings))
+    def __init__(self, strings: pa.Array, subsequences: Callable[[pa.Array], Subsequences] | None = None):
+        self._subsequences = subsequences or letter_subsequences
+        parts = list(self._subsequences(strings))
         self._buckets = np.unique(np.concatenate([buckets.ravel() for _, buckets, _ in parts]))
         self._row_of_bucket = np.full(1 << BUCKET_BITS, len(self._buckets), np.int32)
         self._row_of_bucket[self._buckets] = np.arange(len(self._buckets))
@@ -57,7 +77,7 @@ class Landmarks:
     def kernel(self, strings: pa.Array) -> np.ndarray:
         """The kernel of each string with each landmark."""
         kernel = np.zeros((len(strings), self._vectors.shape[1]))
-        for rows, buckets, values in _subsequences(strings):
+        for rows, buckets, values in self._subsequences(strings):
             for row, own_rows, own_values in zip(rows, self._row_of_bucket[buckets], values):
                 kernel[row] = own_values @ self._vectors[own_rows]
         return kernel
@@ -85,8 +105,28 @@ class Landmarks:
         return KernelMachine(folded, float(weights[-1]))
 
 
-def _subsequences(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For some strings of equal length at a time: their rows, their subsequences' buckets and normalised weights."""
+def word_subsequences(sentences: pa.Array) -> Subsequences:
+    """The subsequences of words of sentences that have at least one word."""
+    words = split_words(sentences)
+    patterns = list(_word_buckets(words.hashes()))
+    for length in np.unique(words.counts).tolist():
+        rows = np.flatnonzero(words.counts == length)
+        places = [words.offsets[rows, None] + np.arange(length - reach) for reach, _, _ in patterns]
+        values = [np.full(own.shape, weight, np.float32) for own, (_, weight, _) in zip(places, patterns)]
+        yield rows, np.hstack([buckets[own] for own, (_, _, buckets) in zip(places, patterns)]), np.hstack(values)
+
+
+def _word_buckets(hashes: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
+    """For each pattern: how far it reaches, its weight, and the bucket of the subsequence that starts at each word."""
+    for pattern in WORD_PATTERNS:
+        count = max(len(hashes) - pattern[-1], 0)
+        mixed = sum(hashes[at : at + count] * np.uint64(2 * place + 1) for place, at in enumerate(pattern))
+        buckets = (mixed >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+        yield pattern[-1], DECAY_PER_GAP ** (pattern[-1] + 1 - len(pattern)), buckets
+
+
+def letter_subsequences(strings: pa.Array) -> Subsequences:
+    """The subsequences of three characters of non-empty strings, with normalised weights."""
     characters, offsets = code_points(strings)
     lengths = np.diff(offsets)
     for length in np.unique(lengths).tolist():

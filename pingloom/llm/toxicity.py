@@ -1,16 +1,18 @@
-"""Toxicity scores from a string-kernel support vector machine that sees through disguised spellings.
+"""Toxicity scores from string-kernel support vector machines that see through disguised spellings and phrases.
 
-A sentence, or a longer text, is as toxic as its worst words. So the machine judges words, and a logistic
-curve fitted to the labels turns a text's few greatest margins into its score. Characters other than letters
-are removed from words and spaced-out letters are joined, which undoes ``i.d.i.o.t`` and ``i d i o t``;
-the subsequence kernel tolerates inserted letters.
+A text is as toxic as its worst words or its worst sentence, and a machine judges each. The first has a kernel on
+subsequences of letters, which tolerates inserted ones; other characters are removed from words and spaced-out
+letters are joined, which undoes ``i.d.i.o.t`` and ``i d i o t``. The second has a kernel on subsequences of words,
+and learns from the labelled sentences what is toxic although none of its words is, even with words inserted.
+Logistic curves fitted to the labels turn the greatest margins into probabilities, and the higher one is the score.
 
-Labels belong to sentences or whole texts, which makes this multiple-instance learning: every word of
-a clean text is a negative example, and the positive ones are the words whose stems explain the toxic texts.
+Where a label belongs to more than what a machine judges, this is multiple-instance learning: everything in a clean
+text is a negative example. The positive words are those whose stems explain the toxic texts, and the positive
+sentence of a toxic text is the one that the machine so far finds worst.
 
 A null text, or one without letters, scores 0, as does every text if nothing toxic could be learned.
 Every row is scored by itself and whole, so repeated rows and null ids pass through. Of equally bad
-words the first is reported. Input columns named like an output column are replaced.
+words the first is reported. Input columns named like an output column are replaced. An empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -19,55 +21,92 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingloom.llm.frames import sample_per_class, store
+from pingloom.llm.frames import lottery, sample_per_class, store, store_and_measure
 from pingloom.llm.insults import find_insults
-from pingloom.llm.string_kernel import KernelMachine, Landmarks
-from pingloom.llm.words import Words, distinct_pairs, offsets_of, run_indices, split_words
+from pingloom.llm.sentences import Sentences, plain_sentences, plain_words
+from pingloom.llm.string_kernel import KernelMachine, Landmarks, word_subsequences
+from pingloom.llm.words import Words, distinct_pairs
 from pingloom.llm.workers import SLICE_BYTES, ship_library, slices, text_function
 from pingloom.scratch import release
 
-# A longer word is judged in pieces of this length that overlap by half.
-PIECE_LETTERS = 24
-
-_SPACED_LETTERS = 4
 _MINING_PASSES = 2
-_NEGATIVES_PER_PASS = 2_000
 _POSITIVE_COST, _NEGATIVE_COST = 20.0, 2.0
+_SENTENCE_COST = 0.3
+_CALIBRATION_SHARE = 0.3
 _POOLED_WORDS = 3
 _SCORED = "struct<score: double, worst_word: string>"
+_JUDGED_SENTENCE = "struct<margin: double, sentence: string>"
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A machine that judges words, and the logistic weights of a text's greatest margins, with the intercept last."""
+class Judge:
+    """A machine, and the logistic weights of a text's greatest margins, with the intercept last."""
 
     machine: KernelMachine
     pooling: np.ndarray
 
+    def probabilities(self, margins: np.ndarray) -> np.ndarray:
+        """How likely each text is to be toxic, given a row of margins for each."""
+        return 1 / (1 + np.exp(-margins @ self.pooling[:-1] - self.pooling[-1]))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The judges of words and of sentences. One that found nothing to learn is None."""
+
+    of_words: Judge | None
+    of_sentences: Judge | None = None
+
     def score(self, texts: pa.Array) -> pa.StructArray:
-        """The score and the worst word of each text."""
-        margins, worst = _worst_words(self.machine, texts)
-        scores = 1 / (1 + np.exp(-margins @ self.pooling[:-1] - self.pooling[-1]))
-        return pa.StructArray.from_arrays([pc.if_else(worst.is_valid(), scores, 0.0), worst], ["score", "worst_word"])
+        """The score of each text and, if words are judged, its worst word."""
+        sentences = plain_sentences(texts)
+        scores, worst = np.zeros(len(texts)), pa.nulls(len(texts), pa.string())
+        if self.of_words:
+            margins, worst = _worst_words(self.of_words.machine, sentences.words)
+            scores = self.of_words.probabilities(margins)
+        if self.of_sentences:
+            margins, _ = _worst_sentences(self.of_sentences.machine, sentences)
+            scores = np.maximum(scores, self.of_sentences.probabilities(margins[:, None]))
+        return pa.StructArray.from_arrays([scores * (sentences.words.counts > 0), worst], ["score", "worst_word"])
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, texts_per_label: int = 8_000, landmarks: int = 640
+    docs: DataFrame,
+    labels: DataFrame,
+    texts_per_label: int = 8_000,
+    examples_per_pass: int = 2_000,
+    word_landmarks: int = 640,
+    sentence_landmarks: int = 256,
 ) -> ToxicityModel | None:
-    """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``; None if no word explains the labels.
+    """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``; None if nothing explains the labels.
 
-    About ``texts_per_label`` texts of each label are sampled. Spark finds their insults and the few
-    thousand clean words that are hardest to tell from those; the machine is fitted on these with
-    ``landmarks`` Nyström landmarks.
+    About ``texts_per_label`` texts of each label are sampled. The machines are fitted in three passes, each on so
+    many Nyström landmarks. For a pass, Spark picks the ``examples_per_pass`` clean words that are hardest to tell
+    from the insults, and as many sentences of each label.
     """
     ship_library(docs.sparkSession)
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = sample_per_class(known, "toxic", texts_per_label, chosen_by="doc_id").distinct()
     sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").dropna().distinct())
+    of_words = _judge_of_words(sample, word_landmarks, examples_per_pass)
+    of_sentences = _judge_of_sentences(sample, of_words, sentence_landmarks, examples_per_pass)
+    release(sample)
+    return ToxicityModel(of_words, of_sentences) if of_words or of_sentences else None
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
+    """Add the probability that each ``text`` is toxic as its ``score``, and its ``worst_word``."""
+    if model is None:
+        scored = F.struct(F.lit(0.0), F.lit(None)).cast(_SCORED)
+    else:
+        scored = text_function(docs.sparkSession, ToxicityModel.score, model, _SCORED)("text")
+    return docs.withColumns({name: scored[name] for name in ("score", "worst_word")})
+
+
+def _judge_of_words(sample: DataFrame, landmarks: int, examples_per_pass: int) -> Judge | None:
     texts = dict(sample.groupBy("toxic").count().collect())
     uses = sample.select("text", F.when(F.col("toxic"), F.xxhash64("text")).alias("toxic_text")).mapInArrow(
         _count_words, "word string, toxic_text bigint, texts bigint"
@@ -76,66 +115,90 @@ def fit_toxicity(
     vocabulary = store(
         uses.groupBy("word").agg(clean_texts.alias("clean"), F.collect_list("toxic_text").alias("toxic"))
     )
+    judge = None
+    if insults := find_insults(vocabulary, texts.get(True, 0), texts.get(False, 0)):
+        machine = _train_on_words(insults, vocabulary.where(F.col("clean") > 0), landmarks, examples_per_pass)
+        margins_of = text_function(sample.sparkSession, _greatest_margins, machine, "array<double>")
+        judge = _calibrated(machine, sample.select(margins_of("text"), "toxic"))
+    release(vocabulary)
+    return judge
+
+
+def _judge_of_sentences(sample: DataFrame, of_words: Judge | None, landmarks: int, examples: int) -> Judge | None:
+    """A machine remembers its sentences, so it is calibrated on other texts: those whose words look harmless."""
+    is_held_out = lottery("text") < _CALIBRATION_SHARE
+    by_words = score_toxicity(sample.where(is_held_out), of_words and ToxicityModel(of_words))
+    harmless_words, found = store_and_measure(by_words.where(F.col("score") < 0.5), toxic=F.count_if("toxic"))
+    judge = None
+    if found["toxic"] and (machine := _train_on_sentences(sample.where(~is_held_out), landmarks, examples)):
+        worst_of = text_function(sample.sparkSession, _worst_sentence, machine, _JUDGED_SENTENCE)
+        judge = _calibrated(machine, harmless_words.select(F.array(worst_of("text")["margin"]), "toxic"))
+    release(harmless_words)
+    return judge
+
+
+def _calibrated(machine: KernelMachine, margins_and_labels: DataFrame) -> Judge:
+    margins, toxic = zip(*sorted(margins_and_labels.collect()))
+    return Judge(machine, _fit_pooling(np.array(margins), np.array(toxic)))
+
+
+def _train_on_sentences(texts: DataFrame, landmarks: int, examples: int) -> KernelMachine | None:
+    """Fit on all sentences of the shortest texts, whose labels say most about them, and then on each text's worst."""
+    every_sentence = text_function(texts.sparkSession, _every_sentence, None, "array<string>")
+    candidates = texts.select("toxic", every_sentence("text").alias("all")).select(
+        "toxic", (-F.size("all")).alias("margin"), F.explode("all").alias("sentence")
+    )
+    negatives, machine = [], None
+    for _ in range(1 + _MINING_PASSES):
+        ranked = store(candidates.dropna())
+        in_order = ranked.orderBy(F.desc("margin"), F.xxhash64("sentence"))
+        positives, hardest = (
+            [row.sentence for row in in_order.where(F.col("toxic") == label).limit(examples).collect()]
+            for label in (True, False)
+        )
+        release(ranked)
+        negatives = list(dict.fromkeys(hardest + negatives))
+        if not positives or not negatives:
+            return None
+        spread_out = [own[:: ceil(2 * len(own) / landmarks)] for own in (sorted(set(positives)), negatives)]
+        is_positive = np.arange(len(positives) + len(negatives)) < len(positives)
+        machine = Landmarks(pa.array(spread_out[0] + spread_out[1]), word_subsequences).fit(
+            pa.array(positives + negatives), is_positive, np.full(len(is_positive), _SENTENCE_COST)
+        )
+        worst_of = text_function(texts.sparkSession, _worst_sentence, machine, _JUDGED_SENTENCE)
+        candidates = texts.select("toxic", F.inline(F.array(worst_of("text"))))
+    return machine
 
-    insults = find_insults(vocabulary, texts.get(True, 0), texts.get(False, 0))
-    model = None
-    if insults:
-        machine = _train(insults, vocabulary.where(F.col("clean") > 0), landmarks)
-        margins_of = text_function(docs.sparkSession, _greatest_margins, machine, "array<double>")
-        margins, toxic = zip(*sorted(sample.select(margins_of("text"), "toxic").collect()))
-        model = ToxicityModel(machine, _fit_pooling(np.array(margins), np.array(toxic)))
-    release(sample, vocabulary)
-    return model
 
+def _every_sentence(_: None, texts: pa.Array) -> pa.Array:
+    sentences = plain_sentences(texts)
+    spelled = sentences.spelled(np.arange(len(sentences.starts)))
+    return pa.ListArray.from_arrays(sentences.offsets.astype(np.int32), spelled)
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add the probability that each ``text`` is toxic as its ``score``, and its ``worst_word``."""
-    if model is None:
-        scored = F.struct(F.lit(0.0), F.lit(None)).cast(_SCORED)
-    else:
-        scored = text_function(docs.sparkSession, ToxicityModel.score, model, _SCORED)("text")
-    return docs.withColumns({name: scored[name] for name in ("score", "worst_word")})
+
+def _worst_sentence(machine: KernelMachine, texts: pa.Array) -> pa.Array:
+    sentences = plain_sentences(texts)
+    margins, worst = _worst_sentences(machine, sentences)
+    worded = sentences.words.counts > 0
+    spelled = sentences.spelled(worst).take(pa.array(np.cumsum(worded) - 1, mask=~worded))
+    return pa.StructArray.from_arrays([margins, spelled], ["margin", "sentence"])
+
+
+def _worst_sentences(machine: KernelMachine, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's greatest margin, held between -1 and 1, and for those with words the first sentence that has it."""
+    margins = machine.sentence_margins(sentences.words.hashes(), sentences.starts, sentences.ends)
+    counts = np.diff(sentences.offsets)
+    greatest, firsts = np.full(len(counts), -1.0), sentences.offsets[:-1][counts > 0]
+    greatest[counts > 0] = np.maximum.reduceat(margins, firsts)
+    peaks = np.flatnonzero(margins == np.repeat(greatest, counts))
+    return greatest.clip(-1, 1), peaks[np.searchsorted(peaks, firsts)]
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The texts' words in lower-case letters only, with spaced-out letters joined and long words in pieces."""
-    written = split_words(texts)
-    letters = pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), r"[^\pL\pM]+", "")
-    codes = written.codes.copy()
-
-    singles = np.flatnonzero((pc.utf8_length(letters).to_numpy() == 1)[codes])
-    text_of_single = np.searchsorted(written.offsets, singles, "right")
-    runs = np.flatnonzero(np.diff(singles + text_of_single, prepend=-2) != 1)
-    run_lengths = np.diff(runs, append=len(singles))
-    starts, lengths = singles[runs[run_lengths >= _SPACED_LETTERS]], run_lengths[run_lengths >= _SPACED_LETTERS]
-    spaced = pa.LargeListArray.from_arrays(offsets_of(lengths), letters.take(codes[run_indices(starts, lengths)]))
-    codes[starts] = len(letters) + np.arange(len(starts))
-    letters = pa.concat_arrays([letters, pc.binary_join(spaced, pa.scalar("", letters.type))])
-
-    sizes, stride = pc.utf8_length(letters).to_numpy(), PIECE_LETTERS // 2
-    long_words = np.flatnonzero(sizes > PIECE_LETTERS)
-    pieces = [
-        [word[start : start + PIECE_LETTERS] for start in range(0, len(word) - stride, stride)]
-        for word in letters.take(long_words).to_pylist()
-    ]
-    first, count = np.arange(len(letters)), np.sign(sizes)
-    count[long_words] = [len(own) for own in pieces]
-    first[long_words] = len(letters) + offsets_of(count[long_words])[:-1]
-    everything = pa.concat_arrays([letters, pa.array(pieces, pa.list_(letters.type)).flatten()])
-    in_use = np.append((sizes > 0) & (sizes <= PIECE_LETTERS), np.ones(len(everything) - len(letters), bool))
-    encoded = everything.filter(in_use).dictionary_encode()
-    new_codes = np.zeros(len(everything), np.int32)
-    new_codes[in_use] = encoded.indices.to_numpy()
-    counts = count[codes]
-    return Words(encoded.dictionary, new_codes[run_indices(first[codes], counts)], offsets_of(counts)[written.offsets])
-
-
-def _worst_words(machine: KernelMachine, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _worst_words(machine: KernelMachine, words: Words) -> tuple[np.ndarray, pa.Array]:
     """Each text's greatest margins in descending order, held between -1 and 1, and the word of the first."""
-    words = plain_words(texts)
     margins, worded = machine.margins(words.vocabulary)[words.codes], words.counts > 0
     starts = words.offsets[:-1][worded]
-    greatest, codes = np.full((len(texts), _POOLED_WORDS), -1.0), np.zeros((len(texts), _POOLED_WORDS), np.int32)
+    greatest, codes = np.full((len(worded), _POOLED_WORDS), -1.0), np.zeros((len(worded), _POOLED_WORDS), np.int32)
     for place in range(_POOLED_WORDS):
         greatest[worded, place] = np.maximum.reduceat(margins, starts)
         peaks = np.flatnonzero(margins == np.repeat(greatest[:, place], words.counts))
@@ -145,7 +208,7 @@ def _worst_words(machine: KernelMachine, texts: pa.Array) -> tuple[np.ndarray, p
 
 
 def _greatest_margins(machine: KernelMachine, texts: pa.Array) -> pa.Array:
-    return pa.array(_worst_words(machine, texts)[0].tolist())
+    return pa.array(_worst_words(machine, plain_words(texts))[0].tolist())
 
 
 def _fit_pooling(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -174,13 +237,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(texts)
 
 
-def _train(insults: list[str], clean_words: DataFrame, landmarks: int) -> KernelMachine:
+def _train_on_words(insults: list[str], clean_words: DataFrame, landmarks: int, examples: int) -> KernelMachine:
     """Fit on the commonest clean words, and again with those added that come closest to the boundary."""
     insult_landmarks = insults[:: ceil(2 * len(insults) / landmarks)]
     negatives, difficulty, positives = [], F.col("clean"), set(insults)
     for _ in range(1 + _MINING_PASSES):
         ranked = clean_words.select("word", difficulty.alias("difficulty")).orderBy(F.desc("difficulty"), "word")
-        hardest = [row.word for row in ranked.limit(_NEGATIVES_PER_PASS).collect() if row.word not in positives]
+        hardest = [row.word for row in ranked.limit(examples).collect() if row.word not in positives]
         negatives = list(dict.fromkeys(hardest + negatives))
         is_positive = np.arange(len(insults) + len(negatives)) < len(insults)
         machine = Landmarks(pa.array((insult_landmarks + negatives)[:landmarks])).fit(

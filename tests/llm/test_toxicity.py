@@ -1,6 +1,7 @@
 """The string kernel and the toxicity scores. The sentences, rude ones included, are made up for the tests."""
 
 import math
+import random
 import zlib
 from collections import Counter
 from itertools import combinations, product
@@ -10,8 +11,9 @@ import pyarrow as pa
 import pytest
 
 from pingloom.llm.queries import document_toxicity
-from pingloom.llm.string_kernel import DECAY_PER_GAP, MAX_GAPS, Landmarks
-from pingloom.llm.toxicity import fit_toxicity, plain_words, score_toxicity
+from pingloom.llm.sentences import plain_sentences, plain_words
+from pingloom.llm.string_kernel import DECAY_PER_GAP, MAX_GAPS, Landmarks, word_subsequences
+from pingloom.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import cluttered, documents, prose, with_ids
 from tests.made_up import table_rows
 
@@ -90,3 +92,56 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([label["toxic"] for label, predicted in outcomes if predicted]) >= 0.95
     # A third of the toxic documents of low quality are cut off before their first insult.
     assert np.mean([predicted for label, predicted in outcomes if label["toxic"] and label["quality"]]) >= 0.95
+
+
+def test_sentences_end_at_punctuation_and_long_ones_are_cut_without_loss():
+    long_one = [f"w{letter}" for letter in "abcdefghijklm"]
+    sentences = plain_sentences(pa.array(["One two. 3! Four?", "", " ".join(long_one)]))
+    pieces = map(" ".join, (long_one[:12], long_one[6:]))
+    assert sentences.spelled(np.arange(4)).to_pylist() == ["one two", "four", *pieces]
+    assert sentences.offsets.tolist() == [0, 2, 2, 4]
+
+
+def test_with_every_sentence_as_a_landmark_the_machine_is_the_exact_one():
+    def weights(sentence):
+        words, found = sentence.split(), Counter()
+        for places in (own for length in (1, 2, 3) for own in combinations(range(len(words)), length)):
+            if (span := places[-1] - places[0] + 1) <= 4:
+                found[tuple(words[at] for at in places)] += DECAY_PER_GAP ** (span - len(places))
+        return found
+
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices("you are not trash the go".split(), k=chance.randint(1, 7))) for _ in range(40)]
+    signs = np.array([1 if "are trash" in text or "go" in text else -1 for text in texts[:30]])
+    features = list(map(weights, texts))
+    kernel = 1 + np.array([[sum(one[key] * other[key] for key in one) for other in features[:30]] for one in features])
+    # Coordinate ascent on the dual of the squared hinge loss, with a cost of 1.
+    duals = np.zeros(30)
+    for at in [*range(30)] * 500:
+        slack = 1 - signs[at] * kernel[at] @ (duals * signs) - duals[at]
+        duals[at] = max(duals[at] + slack / (kernel[at, at] + 1), 0)
+    machine = Landmarks(pa.array(texts[:30]), word_subsequences).fit(pa.array(texts[:30]), signs > 0, np.ones(30))
+    sentences = plain_sentences(pa.array(texts))
+    margins = machine.sentence_margins(sentences.words.hashes(), sentences.starts, sentences.ends)
+    assert margins == pytest.approx(kernel @ (duals * signs), abs=1e-3)
+
+
+@pytest.mark.parametrize("other_sentences", [0, 3])
+def test_a_phrase_of_harmless_words_is_learned(spark, other_sentences):
+    chance, fillers = random.Random(2), "well now honestly today please friend so really just then".split()
+    toxic = ["go kill yourself", "you are trash"]
+    clean = ["go home", "kill the process", "do it yourself", "you are kind", "take out the trash", "these are trash"]
+
+    def sentence(phrases):
+        return " ".join([*chance.sample(fillers, 2), chance.choice(phrases), *chance.sample(fillers, 2)]) + "."
+
+    def text(is_toxic):
+        sentences = [sentence(toxic if is_toxic else clean), *(sentence(clean) for _ in range(other_sentences))]
+        return " ".join(chance.sample(sentences, len(sentences)))
+
+    gapped = f"{prose(1, 500)} go and KILL your-self {prose(2, 500)}"
+    docs = documents(spark, [*(text(doc_id % 2) for doc_id in range(799)), gapped, None])
+    model = fit_toxicity(docs, labels_of(spark, [(doc_id, doc_id % 2) for doc_id in range(600)]))
+    unseen = sorted(score_toxicity(docs.where("doc_id >= 600"), model).collect())
+    is_right = [(row.score >= 0.5) == row.doc_id % 2 for row in unseen]
+    assert np.mean(is_right) >= 0.95 and all(is_right[-2:])
