@@ -6,13 +6,14 @@ the signs point its way. Bit counts against a query quantised to four bits estim
 without bias and with a known error. Only vectors whose lower bound beats the k-th best exact distance
 are reranked on their original components.
 
-Vectors that are null, empty or zero, hold a null or non-finite component, have a null id, or differ in
-length from most take no part. Rows with the same id count once. Ties go to the smaller id. An empty
-table gives no rows. Other columns are dropped.
+Vectors that are null, empty or zero, hold a null or non-finite component, or have a null id take no part.
+Vectors of different lengths have no distance, so each length is indexed and searched by itself. Rows with
+the same id count once. Ties go to the smaller id. An empty table gives no rows. Other columns are dropped.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -57,21 +58,28 @@ class Quantiser:
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """A stored table of every ``vec_id`` with its ``embedding``, ``code``, ``radius`` and ``alignment``."""
+class Space:
+    """Vectors of one length: a stored table of ``vec_id``, ``embedding``, ``code``, ``radius`` and ``alignment``."""
 
     quantiser: Quantiser
     entries: DataFrame
     size: int
 
 
+VectorIndex = list[Space]
+
+
 def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
     """Encode every usable ``embedding``."""
     ship_library(vectors.sparkSession)
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimensions")).count()
-    dimensions, size = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    if dimensions > MAX_DIMENSIONS:
+    lengths = _usable(vectors).groupBy(F.least(F.size("embedding"), F.lit(MAX_DIMENSIONS + 1))).count()
+    sizes = dict(lengths.collect()) or {1: 0}
+    if max(sizes) > MAX_DIMENSIONS:
         raise ValueError(f"Vectors may have {MAX_DIMENSIONS} dimensions at most")
+    return [_encode_space(vectors, dimensions, size, seed) for dimensions, size in sorted(sizes.items())]
+
+
+def _encode_space(vectors: DataFrame, dimensions: int, size: int, seed: int) -> Space:
     usable = _usable(vectors).where(F.size("embedding") == dimensions)
     means = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col")).collect()
     # Rounding keeps the codes from depending on the order in which the means were summed.
@@ -88,7 +96,7 @@ def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
             yield pa.StructArray.from_arrays(columns, ["code", "radius", "alignment"])
 
     entries = usable.withColumn("entry", encode("embedding")).select("vec_id", "embedding", "entry.*")
-    return VectorIndex(quantiser, store(entries), size)
+    return Space(quantiser, store(entries), size)
 
 
 def nearest_neighbours(
@@ -103,11 +111,18 @@ def nearest_neighbours(
     A vector is not its own neighbour. ``deviations`` is the width of the error bound: a wider one reranks
     more vectors and misses fewer. Each block of queries meets each block of the index in one task.
     """
-    dimensions = len(index.quantiser.centre)
-    shared = queries.sparkSession.sparkContext.broadcast(index.quantiser)
+    found = reduce(DataFrame.union, (_search_space(space, queries, k, deviations, block_components) for space in index))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+
+
+def _search_space(space: Space, queries: DataFrame, k: int, deviations: float, block_components: int) -> DataFrame:
+    """For each query of the space's length, the k nearest in each of its blocks."""
+    dimensions = len(space.quantiser.centre)
+    shared = queries.sparkSession.sparkContext.broadcast(space.quantiser)
     asked = _usable(queries).where(F.size("embedding") == dimensions)
     index_blocks, query_blocks = (
-        max(ceil(rows * dimensions / block_components), 1) for rows in (index.size, asked.count())
+        max(ceil(rows * dimensions / block_components), 1) for rows in (space.size, asked.count())
     )
 
     def tiles(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]):
@@ -118,13 +133,11 @@ def nearest_neighbours(
         return _search_tile(shared.value, entries, block, k, deviations)
 
     by_index, by_query = ("index_block", index_blocks), ("query_block", query_blocks)
-    found = (
-        tiles(index.entries, by_index, by_query)
+    return (
+        tiles(space.entries, by_index, by_query)
         .cogroup(tiles(asked, by_query, by_index))
         .applyInArrow(search, "query_id bigint, vec_id bigint, distance double")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
 def estimate_cosines(

@@ -66,3 +66,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_without_other_vectors_there_are_no_neighbours(spark, rows):
     vectors = vectors_of(spark, rows)
     assert nearest_neighbours(build_index(vectors), vectors).collect() == []
+
+
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    vectors = vectors_of(spark, enumerate([[1.0], [2.0], [4.0], [1.0, 1.0], [4.0, 5.0]]))
+    found = nearest_neighbours(build_index(vectors), vectors, k=1)
+    assert_same_rows(found.collect(), [(0, 1, 1, 1.0), (1, 1, 0, 1.0), (2, 1, 1, 2.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)])
