@@ -2,15 +2,16 @@
 
 A word's script rules out the languages that do not write it. The others score the word by naive Bayes
 over its character n-grams. Viterbi decoding then finds the best language for every word when each
-switch costs a penalty, which gives spans. The language with the most letters is the text's, except
-that in a text that opens and closes in one language the others are quotations and count for less.
+switch costs a penalty, which gives spans. The language with the most letters is the text's. In a text
+that opens and closes in one language, the others may be made to count for less, as quotations.
 
 A null text, or one without letters, is ``und`` with score 0 and no spans, as is every text if the model
 has learned nothing. A text in a script that no language writes gets the first language with score 0.
 Ties go to the language that sorts first. Every row is judged by itself and whole, so repeated rows and
-null ids pass through. Input columns named like an output column are replaced.
+null ids pass through. Input columns named like an output column are replaced. An empty table gives no rows.
 """
 
+import logging
 import sys
 from collections import defaultdict
 from collections.abc import Collection, Iterator
@@ -48,7 +49,8 @@ SCRIPTS = {
 }
 # A language writes a script if at least this share of its letters is in it.
 MIN_SCRIPT_SHARE = 0.01
-QUOTATION_WEIGHT = 0.25
+# A quotation weight for corpora that label a text by its author's language, however much it quotes.
+AUTHORS_LANGUAGE = 0.25
 LONGEST_GRAM = 4
 # N-grams are hashed into this many buckets, so a model takes half a megabyte per language.
 BUCKET_BITS = 17
@@ -69,6 +71,7 @@ class LanguageModel:
     gram_scores: np.ndarray
     writers: np.ndarray
     switch_penalty: float
+    quotation_weight: float
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The language, score and spans of each text."""
@@ -88,7 +91,7 @@ class LanguageModel:
         winners = (np.arange(len(texts)), known.argmax(axis=1))
         evidence = np.column_stack([total_by_label(column)[winners] for column in scores.T])
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        score = known[winners] / np.maximum(all_letters, QUOTATION_WEIGHT) * odds[winners] / odds.sum(axis=1)
+        score = known[winners] / np.where(all_letters > 0, all_letters, 1) * odds[winners] / odds.sum(axis=1)
 
         names = pa.array([*self.languages, UNDETERMINED])
         spans = pa.StructArray.from_arrays(
@@ -110,7 +113,7 @@ class LanguageModel:
         worded = np.flatnonzero(words.counts)
         opening, closing = labels[words.offsets[worded]], labels[words.offsets[worded + 1] - 1]
         framed, weights = worded[opening == closing], np.ones((len(words.counts), len(self.languages)))
-        weights[framed] = QUOTATION_WEIGHT
+        weights[framed] = self.quotation_weight
         weights[framed, opening[opening == closing]] = 1
         return weights
 
@@ -128,10 +131,13 @@ class LanguageModel:
         return np.where(candidates, scores, _RULED_OUT) * is_known[:, None], letters, letters * is_known
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, switch_penalty: float = 12.0) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, texts_per_language: int = 5_000, switch_penalty: float = 12.0, quotation_weight: float = 1.0
+) -> LanguageModel:
     """Learn from ``text`` and ``lang`` where neither is null, sampling about ``texts_per_language`` texts of each.
 
     ``switch_penalty`` is the log likelihood that a change of language between two words must gain.
+    ``quotation_weight``, above 0, is what a letter of a quotation counts for.
     """
     ship_library(labelled.sparkSession)
     named = labelled.select("lang", "text").where(F.col("lang") != UNDETERMINED)
@@ -150,7 +156,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, switch_p
     # One floor for all languages keeps an n-gram that none has seen from favouring the least trained one.
     gram_scores = np.log(grams / np.maximum(grams.sum(axis=0), 1) + 0.1 / max(grams.sum(), 1))
     writers = scripts >= np.maximum(MIN_SCRIPT_SHARE * scripts.sum(axis=0), 1)
-    return LanguageModel(languages, gram_scores.astype(np.float32), writers, switch_penalty)
+    return LanguageModel(languages, gram_scores.astype(np.float32), writers, switch_penalty, quotation_weight)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,7 +172,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score`` in one of ``languages``, by default any learned one."""
+    """The rows, unchanged, that score at least ``min_score`` in one of ``languages``, by default any learned one.
+
+    A model that has learned nothing can reject no language: with a warning, every text that has a letter stays.
+    """
+    if not model.languages:
+        if languages is not None:
+            raise ValueError("No text is labelled with a language, so none can be chosen by it")
+        logging.getLogger(__name__).warning("No text is labelled with a language; keeping all that have a letter")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _identified(docs, model)
     wanted = model.languages if languages is None else list(languages)
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

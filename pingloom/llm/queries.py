@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pingloom.llm import byte_bpe
 from pingloom.llm.decontamination import find_contamination
-from pingloom.llm.language import fit_languages, identify_languages
+from pingloom.llm.language import AUTHORS_LANGUAGE, fit_languages, identify_languages
 from pingloom.llm.licences import fit_licences, scan_licences
 from pingloom.llm.line_dedup import drop_repeated_lines
 from pingloom.llm.main_text import extract_main_text
@@ -52,7 +52,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter that is held out."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
-    identified = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    model = fit_languages(docs.where(~held_out), quotation_weight=AUTHORS_LANGUAGE)
+    identified = identify_languages(docs.select("doc_id", "text"), model)
     return identified.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
     )

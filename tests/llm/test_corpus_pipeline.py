@@ -52,3 +52,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
 
 def test_an_empty_corpus(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir({})).collect() == []
+
+
+def test_a_corpus_without_language_labels_does_not_vanish(spark, caplog):
+    docs = spark.createDataFrame([(*row, None) for row in TEXTS.items()], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4, 5] and "No text is labelled" in caplog.text

@@ -1,12 +1,15 @@
 """Language identification. The labelled sentences are made up for the tests."""
 
+import math
 import zlib
+from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from pingloom.llm.language import fit_languages, identify_languages, keep_identified, viterbi
+from pingloom.llm.language import AUTHORS_LANGUAGE, fit_languages, identify_languages, keep_identified, viterbi
 from pingloom.llm.queries import document_languages
 from pingloom.llm.words import Words, offsets_of
 from tests.llm.corpus import cluttered, documents, with_ids
@@ -20,7 +23,8 @@ LABELLED = [("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN), (None, "unlabelled
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_languages(cluttered(spark.createDataFrame(LABELLED, "lang string, text string")))
+    labelled = cluttered(spark.createDataFrame(LABELLED, "lang string, text string"))
+    return fit_languages(labelled, quotation_weight=AUTHORS_LANGUAGE)
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -52,6 +56,43 @@ def test_spans_follow_switches_of_language_and_script(spark, model):
 def test_a_long_quotation_does_not_outvote_the_text_around_it(spark, model):
     texts = [f"{ENGLISH} {GERMAN} {GERMAN} {GERMAN} {ENGLISH}", f"{ENGLISH} {ENGLISH} {GERMAN} {GERMAN} {GERMAN}"]
     assert [row.lang_pred for row in identify_languages(documents(spark, texts), model).collect()] == ["en", "de"]
+    by_majority = identify_languages(documents(spark, texts), replace(model, quotation_weight=1.0))
+    assert [row.lang_pred for row in by_majority.collect()] == ["de", "de"]
+
+
+def predict_by_brute_force(text):
+    """The language and the score, from dictionaries of n-grams and a search through every labelling of the words."""
+
+    def grams(word):
+        padded = f" {word.lower()} "
+        return [gram for n in range(1, 5) for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]) != " "]
+
+    def score(word, name):
+        if (name == "ru") != (word[0] in RUSSIAN):
+            return -1e4
+        floor = 0.1 / sum(own.total() for own in counts.values())
+        return sum(math.log(counts[name][gram] / counts[name].total() + floor) for gram in grams(word)) / 4
+
+    def worth(path):
+        return sum(own[name] for own, name in zip(scores, path)) - 12 * sum(a != b for a, b in pairwise(path))
+
+    counts = {name: Counter(gram for word in own.split() for gram in grams(word)) for name, own in sorted(LABELLED[:3])}
+    scores = [{name: score(word, name) for name in counts} for word in text.split()]
+    path = max(product(counts, repeat=len(scores)), key=worth)
+    letters = Counter()
+    for word, name in zip(text.split(), path):
+        letters[name] += len(word) * (AUTHORS_LANGUAGE if name != path[0] == path[-1] else 1)
+    winner = max(counts, key=letters.__getitem__)
+    evidence = [sum(own[name] - own[winner] for own, label in zip(scores, path) if label == winner) for name in counts]
+    return winner, letters[winner] / letters.total() / sum(map(math.exp, evidence))
+
+
+def test_predictions_equal_a_search_through_all_labellings(spark, model):
+    texts = ["in", "war was", "the garden"]
+    texts += ["Kinder spielten hinter Freunden playing with", "the друзьями хорошая house"]
+    found = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    expected = [(name, pytest.approx(score, abs=1e-3)) for name, score in map(predict_by_brute_force, texts)]
+    assert [(row.lang_pred, row.score) for row in found] == expected
 
 
 def test_odd_rows(spark, model):
