@@ -6,7 +6,8 @@ Aho-Corasick automaton finds at each position, and backtracks to shorter ones wh
 compatible with the one before it. Bytes are spelled as Latin-1 characters, since the automaton takes text.
 
 A null text is an empty one and has no tokens. Every row is encoded by itself and whole, so repeated
-rows and null ids pass through. Input columns named like an output column are replaced.
+rows and null ids pass through. Input columns named like an output column are replaced. An empty table
+gives no rows.
 """
 
 import base64

@@ -8,7 +8,8 @@ keys out of the filters again, so the index always acts as if it had been built
 
 A null or empty text is one empty line, and is returned as it is. Texts are read whole. A document counts
 once per key, however often the line or the row is repeated. Rows with a null ``doc_id`` are not indexed
-and lose nothing. Other columns pass through; ``n_lines`` and ``n_dropped`` are replaced.
+and lose nothing. Other columns pass through; ``n_lines`` and ``n_dropped`` are replaced. An empty table
+gives no rows.
 """
 
 import json

@@ -13,7 +13,7 @@ Tasks return one link per document, never pairs.
 Words are runs between ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle is one shingle. A null or blank text has no shingles and is linked with nothing. Texts are read
 whole. Rows with the same ``doc_id`` are taken to be repeats of one row, and rows with a null ``doc_id``
-take no part. Other columns play no part.
+take no part. Other columns play no part. An empty table gives no rows.
 """
 
 import numpy as np
