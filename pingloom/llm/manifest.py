@@ -17,11 +17,12 @@ that share an id ascend by their digest. Extra columns are ignored. An empty tab
 from collections.abc import Sequence
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import store, store_and_measure
 from pingloom.operators.joins import lookup
+from pingloom.operators.ranking import number_in_groups
 from pingloom.scratch import release
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -59,13 +60,17 @@ def build_manifest(
         raise ValueError("A tree needs a fanout of at least 2, and its partitions no negative number of levels")
     # Wrapped in a struct, a null language joins like any other.
     leaves = store(docs.select(F.struct(tree_by).alias("tree"), "doc_id", leaf_digest(fields).alias("leaf")))
-    numbered, most_leaves, working = _numbered(leaves, "doc_id", "leaf")
-    partitions = store(_grow_partitions(numbered, fanout, partition_levels))
-    release(leaves, *working)
+    numbered = number_in_groups(leaves, ["tree"], ["doc_id", "leaf"])
+    partitions, found = store_and_measure(
+        _grow_partitions(numbered, fanout, partition_levels),
+        most=F.max("partitions"),
+        trees=F.count_if(F.col("partition") == 0),
+    )
+    release(leaves, numbered)
 
     own_roots = partitions.select(*_PARTITION, "partitions", "node")
-    lower = store(butterfly_exchange(own_roots, fanout, -(-most_leaves // fanout**partition_levels)))
-    upper = _exchange_subroots(lower.where(F.col("partition") == 0), fanout)
+    lower = store(butterfly_exchange(own_roots, fanout, found["most"] or 0))
+    upper = _exchange_subroots(lower.where(F.col("partition") == 0), found["trees"], fanout)
     proven = lookup(lower, upper.drop("count"), ["tree"], spread_by="partition", key_counts=upper).select(
         *_PARTITION, F.col("node").alias("subroot"), "root", F.concat("proof", "upper_proof").alias("shared_proof")
     )
@@ -78,12 +83,13 @@ def build_manifest(
             node = (leaf / F.pow(F.lit(fanout), level)).cast("int")
             return _step(F.slice(nodes, node - node % fanout + 1, fanout), node % fanout)
 
-        return F.struct(doc_id.alias("doc_id"), levels[0][leaf].alias("leaf"), F.transform(below_root, step).alias("own"))
+        own_proof = F.transform(below_root, step).alias("own_proof")
+        return F.struct(doc_id.alias("doc_id"), levels[0][leaf].alias("leaf"), own_proof)
 
     entries = partitions.join(proven, _PARTITION).select(
         "subroot", "root", "shared_proof", F.inline(F.transform("doc_ids", entry))
     )
-    return entries.select("doc_id", "leaf", "subroot", "root", F.concat("own", "shared_proof").alias("proof"))
+    return entries.select("doc_id", "leaf", "subroot", "root", F.concat("own_proof", "shared_proof").alias("proof"))
 
 
 def verify_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -145,41 +151,18 @@ def butterfly_exchange(roots: DataFrame, fanout: int, most_partitions: int) -> D
     return state.where(own < partitions).select(*_PARTITION, "partitions", "node", "proof")
 
 
-def _exchange_subroots(subroots: DataFrame, fanout: int) -> DataFrame:
+def _exchange_subroots(subroots: DataFrame, how_many: int, fanout: int) -> DataFrame:
     """Each tree's ``upper_proof`` from its subroot to the ``root``, and its ``count`` of partitions."""
-    trees = subroots.select(F.col("tree").alias("name"), F.lit(0).alias("tree"), "node", "partitions")
-    numbered, how_many, working = _numbered(trees.withColumnRenamed("partitions", "weight"), "name")
-    seated = numbered.withColumnsRenamed({"position": "partition", "size": "partitions"})
+    trees = subroots.selectExpr("tree AS name", "0 AS tree", "node", "partitions AS weight")
+    numbered = number_in_groups(trees, ["tree"], ["name"])
+    seated = numbered.withColumnsRenamed({"position": "partition", "group_size": "partitions"})
     exchanged = butterfly_exchange(seated.select(*_PARTITION, "partitions", "node"), fanout, how_many)
     named = exchanged.join(seated.select("partition", "name", "weight"), "partition")
     upper = store(named.selectExpr("name AS tree", "weight AS count", "node AS root", "proof AS upper_proof"))
-    release(*working)
+    release(numbered)
     return upper
 
 
-def _numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, int, list[DataFrame]]:
-    """Stored rows with their ``position`` in their tree and its ``size``; the greatest size; the tables to release.
-
-    Rows are sorted in sampled ranges, and only each range's count meets those of the others.
-    """
-    keys = ["tree", *order, "serial"]
-    ranged = rows.withColumn("serial", F.monotonically_increasing_id()).repartitionByRange(*keys)
-    sorted_rows = store(
-        ranged.sortWithinPartitions(*keys).withColumns(
-            {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        )
-    )
-    tree, rows_in_range = Window.partitionBy("tree"), F.col("count")
-    ranges = sorted_rows.groupBy("tree", "range").agg(F.count("*").alias("count"), F.min("serial").alias("first"))
-    shift = F.sum(rows_in_range).over(tree.orderBy("range")) - rows_in_range - F.col("first")
-    shifts, found = store_and_measure(
-        ranges.withColumns({"shift": shift, "size": F.sum(rows_in_range).over(tree)}), largest=F.max("size")
-    )
-    placed = lookup(sorted_rows, shifts, ["tree", "range"], spread_by="serial", key_counts=shifts)
-    position = (F.col("serial") + F.col("shift")).alias("position")
-    return placed.select(*rows.columns, position, "size"), found["largest"] or 0, [sorted_rows, shifts]
-
-
 def _grow_partitions(leaves: DataFrame, fanout: int, partition_levels: int) -> DataFrame:
     """One row per partition, with its ``doc_ids``, the ``levels`` of its subtree, and the ``node`` at their top."""
     capacity = fanout**partition_levels
@@ -190,14 +173,14 @@ def _grow_partitions(leaves: DataFrame, fanout: int, partition_levels: int) -> D
         return F.array_append(levels, F.transform(runs, lambda start: _parent(F.slice(nodes, start, fanout))))
 
     # A tree that fits one partition may be lower than the partition; in others even a lone leaf goes all the way.
-    own_levels = F.slice(_powers_below(F.col("size"), fanout), 1, partition_levels)
+    own_levels = F.slice(_powers_below(F.col("group_size"), fanout), 1, partition_levels)
     lowest = F.array("members.leaf").cast("array<array<string>>")
     return (
-        leaves.groupBy("tree", "size", F.expr(f"position div {capacity}").alias("partition"))
+        leaves.groupBy("tree", "group_size", F.expr(f"position div {capacity}").alias("partition"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "doc_id", "leaf"))).alias("members"))
         .select(
             *_PARTITION,
-            F.expr(f"(size + {capacity - 1}) div {capacity}").alias("partitions"),
+            F.expr(f"(group_size + {capacity - 1}) div {capacity}").alias("partitions"),
             F.col("members.doc_id").alias("doc_ids"),
             F.aggregate(own_levels, lowest, add_level).alias("levels"),
         )

@@ -34,7 +34,8 @@ def tree_by_brute_force(nodes, fanout):
 
 def manifest_by_brute_force(rows, fanout=8):
     languages = sorted({row[2] for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
-    leaves = [sorted((row[0] is not None, row[0], leaf_of(row)) for row in rows if row[2] == name) for name in languages]
+    members = [[row for row in rows if row[2] == name] for name in languages]
+    leaves = [sorted((row[0] is not None, row[0], leaf_of(row)) for row in own) for own in members]
     trees = [tree_by_brute_force([leaf for *_, leaf in own], fanout) for own in leaves]
     root, upper_proofs = tree_by_brute_force([subroot for subroot, _ in trees], fanout)
     return [
@@ -87,7 +88,7 @@ def test_a_saved_manifest_exposes_changed_missing_and_added_documents(spark, out
 
 
 def test_odd_rows(spark):
-    rows = [(None,) * 5, (1, "", "", 0, ""), (1, "", "", 0, ""), (2, "-", None, -1, prose(1, 200_000)), (3, *[None] * 4)]
+    rows = [(None,) * 5, *[(1, "", "", 0, "")] * 2, (2, "-", None, -1, prose(1, 200_000)), (3, *[None] * 4)]
     ties = [(4, "a", "en", 1, "one"), (4, "a", "en", 1, "other")]
     docs = cluttered(spark.createDataFrame(rows + ties, SCHEMA)).withColumns({"leaf": F.lit(1), "tree": F.lit(2)})
     audit = verify_documents(docs, build_manifest(docs))
