@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pingloom.llm import byte_bpe
 from pingloom.llm.decontamination import drop_contaminated
 from pingloom.llm.frames import store
-from pingloom.llm.language import fit_languages, keep_identified
+from pingloom.llm.language import AUTHORS_LANGUAGE, fit_languages, keep_identified
 from pingloom.llm.line_dedup import drop_repeated_lines
 from pingloom.llm.near_duplicates import drop_near_duplicates
 from pingloom.llm.queries import read_corpus_table
@@ -18,8 +18,11 @@ from pingloom.scratch import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and texts that are not mostly in one of the labelled languages."""
-    return keep_identified(docs, fit_languages(docs))
+    """Drop texts without letters, and texts that are not mostly in one of the labelled languages.
+
+    If no text is labelled, only those without letters go, and a warning says so.
+    """
+    return keep_identified(docs, fit_languages(docs, quotation_weight=AUTHORS_LANGUAGE))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
