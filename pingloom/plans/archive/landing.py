@@ -55,7 +55,8 @@ def land_slices(records: DataFrame, slices: DataFrame, root: str) -> DataFrame:
     tree = ArchiveTree(root, slices.where(is_planned))
     absent = slices.where(is_planned).join(landed_slices(tree.listing()), list(SLICE), "left_anti")
     paths = scratch.materialize(absent.select(*SLICE, tree_path(F.col("msm_type")).alias("file_path")))
-    arriving = lookup(records, paths, SLICE, "line_id", "inner", key_counts=slices.withColumnRenamed("records", "count"))
+    sizes = slices.withColumnRenamed("records", "count")
+    arriving = lookup(records, paths, SLICE, spread_by="line_id", how="inner", key_counts=sizes)
     # A record that came encoded as a string may have line breaks between its members.
     line = F.concat(F.regexp_replace("record_text", r"[\r\n]", " "), F.lit("\n"))
     write_files(arriving.select("file_path", "line_id", line.alias("text")), root, order=["line_id"])

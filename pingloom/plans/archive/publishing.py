@@ -61,7 +61,8 @@ def run_archive_publish(spark: SparkSession, archive: str, catalog: str, root: s
     others = slice_files(tree.listing()).join(slices, list(SLICE), "left_semi").join(slices, "file_path", "left_anti")
     if superseded := write_counted(others, output, "superseded_files"):
         logging.getLogger(__name__).warning("%d other files hold a published day; see superseded_files", superseded)
-    return write_dataset(describe_slice_files(tree.lines()).join(slices, "file_path", "semi"), output, "published_files")
+    published = describe_slice_files(tree.lines()).join(slices, "file_path", "left_semi")
+    return write_dataset(published, output, "published_files")
 
 
 @query

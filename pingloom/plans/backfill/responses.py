@@ -82,11 +82,11 @@ def settle_downloads(
     wanted = scratch.materialize(absent.select("response_id", "file_path"))
     write_files(responses.join(wanted, "response_id").withColumn("text", F.coalesce("body", F.lit(""))), root)
 
-    fetched = settled.where(has_succeeded).join(tree.listing(), "file_path", "left").withColumn("status", F.lit(FETCHED))
+    fetched = settled.where(has_succeeded).withColumn("status", F.lit(FETCHED))
     failed = settled.where(~has_succeeded).withColumn("status", F.lit(FAILED))
     if failures := write_counted(failed.select(*SLICE, "error"), output, "failed_slices"):
         logging.getLogger(__name__).warning("%d slices failed %d times; see failed_slices", failures, tries)
-    log = fetched.unionByName(failed, allowMissingColumns=True)
+    log = fetched.join(tree.listing(), "file_path", "left").unionByName(failed, allowMissingColumns=True)
     return write_dataset(
         log.select(*SLICE, "status", "attempts", "size_bytes", "error", "file_path"), output, DOWNLOAD_LOG
     )

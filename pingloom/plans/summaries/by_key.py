@@ -37,7 +37,6 @@ SUMMARY_CSV = "summary.csv"
 SUMMARY_FACETS = "summary_facets"
 
 _BOTH = (TARGET, ORIGIN)
-_COUNTS = (*TYPE_COUNTS, "num_origins", "num_targets")
 
 
 def summarise_by_each_attribute(results: DataFrame, catalog: DataFrame) -> DataFrame:

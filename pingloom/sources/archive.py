@@ -62,8 +62,8 @@ class ArchiveTree:
         if not folders:
             return _with_slice(no_rows(self.spark, "file_path string, line_text string"))
         is_wanted = F.substring("_metadata.file_name", 1, len("YYYY-MM-DD")).isin(self.days)
-        lines = self.spark.read.text(folders).where(is_wanted)
-        return _with_slice(lines.select(_below_root(source_path()).alias("file_path"), F.col("value").alias("line_text")))
+        lines = self.spark.read.text(folders).where(is_wanted).select(_below_root(source_path()), "value")
+        return _with_slice(lines.toDF("file_path", "line_text"))
 
 
 def slice_files(listing: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ class ProbeStatus(UpdatingJob):
             .where("in_batch"),
             first_cut=F.min(F.when(cuts_stretch, day_number(last_ok))),
         )
-        counted = _after_last_success(failures, touched).drop("day_number")
-        counted = counted.union(touched.where(is_same_stretch).select("prb_id", "old.failing_since", "old.failures_since"))
+        carried_over = touched.where(is_same_stretch).select("prb_id", "old.failing_since", "old.failures_since")
+        counted = _after_last_success(failures, touched).drop("day_number").union(carried_over)
         if found["first_cut"] is not None:
             days = [day for day in self._open_failures.partitions() if int(day) >= found["first_cut"]]
             remainders = _after_last_success(self._open_failures.read(days), touched.where(cuts_stretch))

@@ -127,8 +127,8 @@ def test_named_files_are_written_in_order_and_replaced_whole(spark, tmp_path):
     (tmp_path / "a b").mkdir()
     (tmp_path / "a b" / "0.gz").write_text("older and longer" * 9_000)
     (tmp_path / "a b" / ".1.gz.unfinished").write_text("left by a lost task")
-    lines = spark.range(30_000).selectExpr("'a b/' || id % 2 || '.gz' AS file_path", "-id AS place", "id || 'é' AS text")
-    write_files(lines, tmp_path, order=["place"])
+    lines = spark.range(30_000).selectExpr("'a b/' || id % 2 || '.gz' AS file_path", "id || 'é' AS text", "id")
+    write_files(lines.withColumn("place", -F.col("id")), tmp_path, order=["place"])
     assert {path.name: path.read_text() for path in (tmp_path / "a b").iterdir()} == {
         f"{odd}.gz": "".join(f"{number}é" for number in reversed(range(odd, 30_000, 2))) for odd in (0, 1)
     }

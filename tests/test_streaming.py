@@ -224,7 +224,10 @@ def test_an_archive_that_merges_rewrite_cannot_be_followed(spark, tmp_path, outp
 
 def test_a_wrong_file_date_closes_no_hour_and_a_repeated_batch_counts_once(spark, deliver, output, stopping):
     next_year = int(time.time()) + 365 * DAY
-    misdated = [ping(MARCH_1, 9, fetched_at=fetched(MARCH_1 + 365 * DAY)), ping(next_year, fetched_at=fetched(next_year))]
+    misdated = [
+        ping(MARCH_1, 9, fetched_at=fetched(MARCH_1 + 365 * DAY)),
+        ping(next_year, fetched_at=fetched(next_year)),
+    ]
     assert deliver("closed_hour_loss", ping(MARCH_1, 1, fetched_at=fetched(MARCH_1)), *misdated) == []
     with stopping("open_hours", "published"):
         deliver("closed_hour_loss", ping(MARCH_1 + 5, 3, fetched_at=fetched(MARCH_1 + HOUR)))

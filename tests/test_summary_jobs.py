@@ -178,7 +178,7 @@ def test_pieces_change_neither_the_lists_nor_the_census(spark, inputs, tmp_path,
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, dictionaries.WHOLE_FILE_BYTES])
-def test_dictionaries_keep_their_text_and_bad_files_are_reported(spark, tmp_path, output, monkeypatch, whole_file_bytes):
+def test_text_survives_import_and_bad_files_are_reported(spark, tmp_path, output, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(dictionaries, "WHOLE_FILE_BYTES", whole_file_bytes)
     target = ' "É,}\\ '
     members = {
@@ -191,7 +191,10 @@ def test_dictionaries_keep_their_text_and_bad_files_are_reported(spark, tmp_path
     loaded = run_summary_import(spark, write_files(tmp_path / "saved", contents), output, ["probe_id", "target"])
     assert_same_rows(
         results_per_origin(loaded).select("key_text", "target", "ping", "traceroute", "origin", "results").collect(),
-        [*((f"7 ; {target}", target, 3, 0, *own) for own in [("", 1), ("a,b", 2)]), ("None ; None", None, 0, 1, None, 0)],
+        [
+            *((f"7 ; {target}", target, 3, 0, *own) for own in [("", 1), ("a,b", 2)]),
+            ("None ; None", None, 0, 1, None, 0),
+        ],
     )
     reported = spark.read.parquet(f"{output}/unreadable_dictionaries").collect()
     assert {source.rsplit("/")[-1]: problem for source, problem in reported} == {
