@@ -34,9 +34,11 @@ MIN_WORDS = 50
 SUBTREE_SUFFIXES = 5_000
 # Subtrees are packed into groups of about this many words.
 GROUP_WORDS = 250_000
-# Suffixes run on to the end of their repeat in subtrees up to this size. Larger ones take a long repeat in
-# overlapping parts, so that their size in words is bounded too.
-WHOLE_SUFFIXES = 64
+# In a subtree of up to this many, suffixes run on to the end of their repeat. Larger ones take a long repeat in
+# overlapping parts, so that their size in words is bounded too, and their equal suffixes are combined first.
+SMALL_SUBTREE = 64
+# Up to this many passages, four numbers each, are broadcast, so that the texts need not be shuffled to meet them.
+MAX_BROADCAST_PASSAGES = 1_000_000
 
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ["doc_id", "version"]
@@ -52,7 +54,7 @@ def find_repeated_passages(
 
     Words are counted from 0, and ``end`` is excluded.
     """
-    return _passages(docs, min_words, subtree_suffixes).drop("version")
+    return _passages(docs, min_words, subtree_suffixes)[0].drop("version")
 
 
 def drop_repeated_passages(
@@ -62,10 +64,11 @@ def drop_repeated_passages(
 
     A word takes the white space after it along; all other white space stays.
     """
-    passages = _passages(docs, min_words, subtree_suffixes).groupBy(*_DOCUMENT)
+    passages, how_many = _passages(docs, min_words, subtree_suffixes)
+    spans = passages.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.array("begin", "end"))).alias("spans"))
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     judged = _identified(docs.select("doc_id", "text", rest)).join(
-        passages.agg(F.sort_array(F.collect_list(F.array("begin", "end"))).alias("spans")), _DOCUMENT, "left"
+        F.broadcast(spans) if how_many <= MAX_BROADCAST_PASSAGES else spans, _DOCUMENT, "left"
     )
     cut = F.arrow_udf(_without_spans, "struct<text string, n_words bigint, n_removed bigint>")("text", "spans")
     row = F.col("row").withField("text", F.coalesce("cut.text", "text"))
@@ -77,29 +80,29 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "version": F.xxhash64("text")})
 
 
-def _passages(docs: DataFrame, min_words: int, subtree_suffixes: int) -> DataFrame:
+def _passages(docs: DataFrame, min_words: int, subtree_suffixes: int) -> tuple[DataFrame, int]:
+    """A stored table of the repeated passages, and their number."""
     if min_words < 1 or subtree_suffixes < 1:
         raise ValueError("A window needs at least one word, and a subtree room for one suffix")
     texts = _identified(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
-    suffixes, total_words, largest = _suffixes_to_grow(texts, min_words, min(WHOLE_SUFFIXES, subtree_suffixes))
-
-    fits = F.col("members") <= subtree_suffixes
-    placed, copies, stored = [suffixes.where(fits).select(*_SUFFIX)], [], [suffixes]
-    crowded, stride = suffixes.where(~fits), stride_for(min_words)
-    while largest > subtree_suffixes:
-        stride = max(stride // 2, 1)
-        longer = _with_sources(_lengthen_prefixes(crowded, min_words, stride))
+    small = min(SMALL_SUBTREE, subtree_suffixes)
+    suffixes, total_words, largest = _suffixes_to_grow(texts, min_words, small)
+
+    placed, copies, stored = [suffixes.where(F.col("members") <= small).select(*_SUFFIX)], [], [suffixes]
+    waiting, stride = suffixes.where(F.col("members") > small).select(*_SUFFIX), stride_for(min_words)
+    while largest > small:
         # Equal suffixes meet at a node as deep as they are long, so only the earliest needs a place in a tree.
-        is_copy = F.col("source_id") < F.col("doc_id")
-        copies.append(longer.where(is_copy).select(*_DOCUMENT, "begin", "end"))
-        originals = longer.where(~is_copy).select(*_SUFFIX)
+        marked, is_copy = _with_sources(waiting), F.col("source_id") < F.col("doc_id")
+        copies.append(marked.where(is_copy).select(*_DOCUMENT, "begin", "end"))
+        originals = marked.where(~is_copy).select(*_SUFFIX)
         # Below a prefix as long as the window, only one document's suffixes are left.
         too_many = (F.col("count") > subtree_suffixes) & F.lit(stride > 1)
         sizes, found = store_and_measure(originals.groupBy("prefix").count().where(too_many), most=F.max("count"))
         placed.append(lookup(originals, sizes, ["prefix"], "doc_id", "left_anti", key_counts=sizes))
         crowded = lookup(originals, sizes, ["prefix"], "doc_id", "left_semi", key_counts=sizes)
-        largest = found["most"] or 0
-        stored += [longer, sizes]
+        largest, stride = found["most"] or 0, stride // 2
+        waiting = _lengthen_prefixes(crowded, min_words, stride)
+        stored += [marked, sizes]
 
     group = F.pmod(F.xxhash64("prefix"), F.lit(total_words // GROUP_WORDS + 1))
     grown = (
@@ -108,12 +111,13 @@ def _passages(docs: DataFrame, min_words: int, subtree_suffixes: int) -> DataFra
         .groupBy("group")
         .applyInArrow(lambda members: _repeats_of_group(members, min_words), _REPEAT)
     )
-    passages = store(_merge_overlaps(reduce(DataFrame.unionByName, copies, grown)))
+    repeats = reduce(DataFrame.unionByName, copies, grown)
+    passages, found = store_and_measure(_merge_overlaps(repeats), rows=F.count("*"))
     release(*stored)
-    return passages
+    return passages, found["rows"]
 
 
-def _suffixes_to_grow(texts: DataFrame, min_words: int, whole_suffixes: int) -> tuple[DataFrame, int, int]:
+def _suffixes_to_grow(texts: DataFrame, min_words: int, small: int) -> tuple[DataFrame, int, int]:
     """The suffixes of the subtrees that can hold a maximal repeat, their number of words, and the most in one."""
     choose = text_function(texts.sparkSession, choose_suffixes, min_words, CHOSEN_SUFFIXES)
     chosen = store(texts.select(*_DOCUMENT, choose("text").alias("chosen")).select(*_DOCUMENT, F.inline("chosen")))
@@ -130,7 +134,7 @@ def _suffixes_to_grow(texts: DataFrame, min_words: int, whole_suffixes: int) ->
 
     # What repeats in a subtree whose suffixes all follow the same words, continues a repeat of the subtree before.
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    continues = F.col("same_before") & (F.lag("members").over(in_order) <= whole_suffixes)
+    continues = F.col("same_before") & (F.lag("members").over(in_order) <= small)
     own = F.min(F.struct("start", "begin", "prefix", "members"))
     per_document = (
         join_groups(chosen.drop("before"), subtrees, "prefix")

@@ -117,7 +117,7 @@ def test_odd_rows(spark):
     rows = [(None, passage), (1, passage), (1, passage), (2, f"{passage} two"), (2, f"other {passage}"), (2, "short")]
     rows += [(3, None), (4, ""), (-5, long_text), (6, f"{long_text} end"), (7, monotone), (8, "again " * 51)]
     kept = drop_repeated_passages(cluttered(with_ids(spark, rows)))
-    expected = [(None, passage, 0), (1, passage, 0), (1, passage, 0), (2, "two", 60), (2, "other ", 60), (2, "short", 0)]
+    expected = [(None, passage, 0), *[(1, passage, 0)] * 2, (2, "two", 60), (2, "other ", 60), (2, "short", 0)]
     expected += [(3, None, 0), (4, "", 0), (-5, long_text, 0), (6, "end", 100_000), (7, monotone, 0), (8, "", 51)]
     assert_same_rows(kept.select("doc_id", "text", "n_removed", "version").collect(), [(*e, "extra") for e in expected])
 
