@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingloom.llm.frames import sample_per_class
-from pingloom.llm.words import Words, code_points, offsets_of, split_words
+from pingloom.llm.words import Words, code_points, offsets_of, run_indices, split_words
 from pingloom.llm.workers import SLICE_BYTES, ship_library, slices, text_function
 
 UNDETERMINED = "und"
@@ -60,6 +60,8 @@ _BUCKETS = 1 << BUCKET_BITS
 _NO_LETTER, _OTHER_SCRIPT = 0, len(SCRIPTS) + 1
 _FEATURES = _BUCKETS + _OTHER_SCRIPT + 1
 _RULED_OUT = np.float32(-1e4)
+# Distinct words are scored, and steps decoded, this many at a time, which bounds what a very long text needs.
+_AT_ONCE = 16_384
 _SPAN = "struct<lang: string, first_word: bigint, words: bigint>"
 
 
@@ -76,7 +78,8 @@ class LanguageModel:
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The language, score and spans of each text."""
         words = split_words(texts)
-        scores, letters, known_letters = self._score_words(words.vocabulary)
+        some_words = (words.vocabulary[at : at + _AT_ONCE] for at in range(0, len(words.vocabulary) or 1, _AT_ONCE))
+        scores, letters, known_letters = map(np.concatenate, zip(*map(self._score_words, some_words)))
         labels, owners = viterbi(scores, words, self.switch_penalty), words.owners
         starts = np.flatnonzero((np.diff(labels, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0))
         span_owners, span_labels = owners[starts], labels[starts]
@@ -190,28 +193,37 @@ def viterbi(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
     """The label of each word on its text's best path, given each distinct word's score per label.
 
     All texts advance together, one word per step, with the longest first so that the active ones are a prefix.
+    Scores are held for a stretch of steps at a time; of the steps before, a bit per word and label is kept.
     """
     order = np.argsort(-words.counts)
     starts, lengths = words.offsets[order], words.counts[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()
+    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
     steps = offsets_of(active).tolist()
-    visits = np.concatenate([starts[:0], *(starts[:count] + step for step, count in enumerate(active))])
-
-    # How far the best path that ends in each label lies behind the best of all.
-    behind = np.ascontiguousarray(scores.T).take(words.codes[visits], axis=1)
-    before = np.zeros((scores.shape[1], len(order)), scores.dtype)
-    for at, count in zip(steps, active):
-        current = behind[:, at : at + count]
-        current += np.maximum(before[:, :count], -penalty)
-        current -= current.max(axis=0)
-        before = current
-
-    path, stays = behind.argmax(axis=0).astype(np.int16), behind >= -penalty
-    columns = np.arange(len(path), dtype=np.int32)
-    for step in range(len(active) - 1, 0, -1):
-        later = path[steps[step] : steps[step + 1]]
-        earlier = slice(steps[step - 1], steps[step - 1] + len(later))
-        np.copyto(path[earlier], later, where=stays[later, columns[earlier]])
+    visits = starts[run_indices(np.zeros(len(active), np.int64), active)] + np.repeat(np.arange(len(active)), active)
+    stretches = [range(len(active))[first : first + _AT_ONCE] for first in range(0, len(active), _AT_ONCE)]
+
+    path, packed_stays = np.empty(len(visits), np.int16), []
+    by_label, before = np.ascontiguousarray(scores.T), np.zeros((scores.shape[1], len(order)), scores.dtype)
+    for stretch in stretches:
+        own = slice(steps[stretch.start], steps[stretch.stop])
+        # How far the best path that ends in each label lies behind the best of all.
+        behind = by_label.take(words.codes[visits[own]], axis=1)
+        for step in stretch:
+            current = behind[:, steps[step] - own.start : steps[step + 1] - own.start]
+            current += np.maximum(before[:, : current.shape[1]], -penalty)
+            current -= current.max(axis=0)
+            before = current
+        path[own] = behind.argmax(axis=0)
+        packed_stays.append(np.packbits(behind >= -penalty, axis=1))
+
+    later = path[:0]
+    for stretch in reversed(stretches):
+        stays, origin = np.unpackbits(packed_stays.pop(), axis=1).view(bool), steps[stretch.start]
+        columns = np.arange(stays.shape[1])
+        for step in reversed(stretch):
+            earlier, at = path[steps[step] : steps[step + 1]], steps[step] - origin
+            np.copyto(earlier[: len(later)], later, where=stays[later, columns[at : at + len(later)]])
+            later = earlier
     labels = np.empty_like(path)
     labels[visits] = path
     return labels

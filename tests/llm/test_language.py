@@ -9,6 +9,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from pingloom.llm import language
 from pingloom.llm.language import AUTHORS_LANGUAGE, fit_languages, identify_languages, keep_identified, viterbi
 from pingloom.llm.queries import document_languages
 from pingloom.llm.words import Words, offsets_of
@@ -27,7 +28,9 @@ def model(spark):
     return fit_languages(labelled, quotation_weight=AUTHORS_LANGUAGE)
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+@pytest.mark.parametrize("steps_at_once", [1, 3, 100])
+def test_viterbi_finds_the_best_of_all_paths(monkeypatch, steps_at_once):
+    monkeypatch.setattr(language, "_AT_ONCE", steps_at_once)
     chance, lengths = np.random.default_rng(1), [5, 0, 7, 1, 7, 2]
     scores = chance.normal(size=(9, 3)) * 2
     words = Words(None, chance.integers(9, size=sum(lengths)), offsets_of(lengths))
