@@ -114,7 +114,7 @@ class LineIndex:
             .agg(F.collect_set("number").alias("numbers"))
         )
         rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
-        joined = rows.join(drops.hint("shuffle_hash"), ["doc_id", "version"], "left").select(
+        joined = rows.join(drops, ["doc_id", "version"], "left").select(
             "row", _split(F.col("row.text")).alias("lines"), F.coalesce("numbers", F.array()).alias("numbers")
         )
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")

@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, unchanged, of the document with the least id of each group, and the rows without an id."""
     surplus = near_duplicate_groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(surplus.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
+    kept = rows.join(surplus.select("doc_id"), "doc_id", "left_anti")
     numbered = kept.withColumn("repeat", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
     return numbered.where(F.col("repeat") == 1).select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
