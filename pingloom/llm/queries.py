@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.llm import byte_bpe
+from pingloom.llm.conversation_trie import build_trie, with_end_digests
 from pingloom.llm.decontamination import find_contamination
 from pingloom.llm.language import AUTHORS_LANGUAGE, fit_languages, identify_languages
 from pingloom.llm.licences import fit_licences, scan_licences
 from pingloom.llm.line_dedup import drop_repeated_lines
 from pingloom.llm.main_text import extract_main_text
+from pingloom.llm.manifest import build_manifest
 from pingloom.llm.near_duplicates import near_duplicate_groups
 from pingloom.llm.neighbours import build_index, nearest_neighbours
 from pingloom.llm.shingles import Similarity
@@ -115,6 +117,16 @@ def kept_word_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256"))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest, and its proof of belonging to the table's Merkle root."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and what sharing saves."""
+    return with_end_digests(build_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
@@ -131,4 +143,6 @@ QUERIES = (
     document_licences,
     url_verdicts,
     kept_word_digests,
+    document_manifest,
+    conversation_prefixes,
 )
