@@ -1,10 +1,11 @@
 """Plain text files at chosen paths, for trees that other tools read."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pingloom import files
@@ -19,10 +20,14 @@ def write_files(texts: DataFrame, root: str, order: Sequence[str] = ()) -> None:
     """
     uri = files.full_uri(texts.sparkSession, root)
 
+    def joined(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.StringScalar]]:
+        runs, own_texts = pc.run_end_encode(batch["file_path"]), batch["text"]
+        per_path = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], own_texts)
+        return zip(runs.values.to_pylist(), pc.binary_join(per_path, pa.scalar("", own_texts.type)))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, folder = locate(uri)
-        rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["text"]))
-        for file_path, own in groupby(rows, itemgetter(0)):
+        for file_path, own in groupby(chain.from_iterable(map(joined, batches)), itemgetter(0)):
             if ".." in file_path.split("/"):
                 raise ValueError(f"{file_path} does not lie below {folder}")
             with whole_file(storage, f"{folder}/{file_path}") as sink:

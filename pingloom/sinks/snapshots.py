@@ -40,9 +40,13 @@ class Snapshot:
         """The names of the table's columns."""
         return StructType.fromDDL(self.schema).names
 
+    def has_been_replaced(self) -> bool:
+        """Whether the folder has ever had an update, and so is no table that only grows."""
+        return files.exists(self.spark, self._staging)
+
     def partitions(self) -> set[str]:
         """The values, as text, that the table has a folder for."""
-        return self._folders_in(self.path) | self._unpublished()
+        return self._partitions_in(self.path) | self._unpublished()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values, as text, of the partitions that the rows belong in."""
@@ -66,7 +70,7 @@ class Snapshot:
         gathered = rows.select(*self.columns).hint("rebalance", self.partition_by)
         whole_folder = gathered.write.mode("overwrite").option("partitionOverwriteMode", "static")
         whole_folder.partitionBy(self.partition_by).parquet(self._staging)
-        replaced |= self._folders_in(self._staging)
+        replaced |= self._partitions_in(self._staging)
         files.write_note(self.spark, self.note(_STAGED), json.dumps({"label": label, "partitions": sorted(replaced)}))
         self._publish(replaced)
 
@@ -99,9 +103,8 @@ class Snapshot:
         own_folders = self._scan(self._staging, partitions).write.option("partitionOverwriteMode", "dynamic")
         own_folders.mode("overwrite").partitionBy(self.partition_by).parquet(self.path)
         # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        for emptied in (partitions & self._folders_in(self.path)) - self._folders_in(self._staging):
-            nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._folder(self.path, emptied))
+        for emptied in self._folders(self.path, partitions - self._partitions_in(self._staging)):
+            no_rows(self.spark, self.schema).drop(self.partition_by).write.mode("overwrite").parquet(emptied)
         files.write_note(self.spark, self.note(_PUBLISHED), "")
 
     def _last_update(self) -> dict:
@@ -114,13 +117,16 @@ class Snapshot:
     def _distinct_partitions(self) -> Column:
         return F.collect_set(F.col(self.partition_by).cast("string"))
 
-    def _folder(self, base: str, partition: str) -> str:
-        return files.join(base, f"{self.partition_by}={partition}")
+    def _partitions_in(self, base: str) -> set[str]:
+        folders = files.glob(self.spark, files.join(base, f"{self.partition_by}=*"))
+        return {folder.rpartition("=")[2] for folder in folders}
 
-    def _folders_in(self, base: str) -> set[str]:
-        return {folder.rpartition("=")[2] for folder in files.glob(self.spark, self._folder(base, "*"))}
+    def _folders(self, base: str, partitions: set[str]) -> list[str]:
+        """The folders of those of the partitions that exist."""
+        folders = (files.join(base, f"{self.partition_by}={partition}") for partition in sorted(partitions))
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _scan(self, base: str, partitions: set[str]) -> DataFrame:
-        if folders := [self._folder(base, partition) for partition in sorted(partitions & self._folders_in(base))]:
+        if folders := self._folders(base, partitions):
             return self.spark.read.schema(self.schema).option("basePath", base).parquet(*folders).select(*self.columns)
         return no_rows(self.spark, self.schema)

@@ -23,7 +23,7 @@ def stream_results(spark: SparkSession, path: str, files_per_batch: int | None =
     if not is_table(path):
         lines = _lines(spark, path, files_per_batch).withColumn("result_id", F.xxhash64("source", "line_text"))
         return parse_records(lines.drop("source"), *RECORD)
-    if maintained_table(spark, path, "probe_results").partitions():
+    if maintained_table(spark, path, "probe_results").has_been_replaced():
         raise ValueError(f"Merges rewrite the days of {path}, so a stream would count them again; follow the downloads")
     return _file_reader(spark, files_per_batch).schema(TABLES["probe_results"]).parquet(str(path))
 

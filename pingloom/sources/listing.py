@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingloom.session import no_rows
 from pingloom.sources.schemas import TABLES
@@ -27,9 +28,9 @@ def list_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
                 columns = [[getattr(entry, fact) for entry in found] for fact in ("path", "size", "mtime")]
                 yield pa.record_batch(columns, facts)
 
-    shares = {uri: SHARES_PER_FOLDER if can_list_in_shares(uri) else 1 for uri in uris}
-    if not shares:
+    if not uris:
         return no_rows(spark, TABLES["landed_files"])
-    tasks = [{"uri": uri, "share": share, "shares": count} for uri, count in shares.items() for share in range(count)]
-    dealt = spark.createDataFrame(pa.Table.from_pylist(sorted(tasks, key=lambda task: task["share"])))
-    return dealt.mapInArrow(describe, TABLES["landed_files"])
+    shares = [SHARES_PER_FOLDER if can_list_in_shares(uri) else 1 for uri in uris]
+    folders = spark.createDataFrame(pa.table({"uri": list(uris), "shares": shares}))
+    tasks = folders.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    return tasks.repartition(spark.sparkContext.defaultParallelism).mapInArrow(describe, TABLES["landed_files"])

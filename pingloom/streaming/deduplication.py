@@ -25,7 +25,9 @@ class Deduplication(AppendingJob):
 
     def rows(self, stream: DataFrame) -> DataFrame:
         identified = all_present(*SERIES_POINT)
-        passed_on = stream.where(identified).dropDuplicates(list(IDENTITY)).union(stream.where(~identified))
+        # A row without an identity is no copy of any other. With a key of its own, the stream is parsed only once.
+        keyed = stream.withColumn("own_key", F.when(~identified, F.uuid()))
+        passed_on = keyed.dropDuplicates([*IDENTITY, "own_key"])
         return with_side(passed_on, identified).withColumn("day", partition_day(F.col("ts")))
 
     def result(self) -> DataFrame:
