@@ -35,7 +35,8 @@ from pingloom.scratch import release
 _MINING_PASSES = 2
 _POSITIVE_COST, _NEGATIVE_COST = 20.0, 2.0
 _SENTENCE_COST = 0.3
-_CALIBRATION_SHARE = 0.3
+# This share of the texts is kept back to calibrate the sentence machine, if there are enough to spare any.
+_CALIBRATION_SHARE, _ENOUGH_TEXTS = 0.3, 200
 _POOLED_WORDS = 3
 _SCORED = "struct<score: double, worst_word: string>"
 _JUDGED_SENTENCE = "struct<margin: double, sentence: string>"
@@ -91,8 +92,11 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = sample_per_class(known, "toxic", texts_per_label, chosen_by="doc_id").distinct()
     sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").dropna().distinct())
-    of_words = _judge_of_words(sample, word_landmarks, examples_per_pass)
-    of_sentences = _judge_of_sentences(sample, of_words, sentence_landmarks, examples_per_pass)
+    texts = dict(sample.groupBy("toxic").count().collect())
+    of_words = _judge_of_words(sample, texts, word_landmarks, examples_per_pass)
+    is_kept_back, has_enough = lottery("text") < _CALIBRATION_SHARE, sum(texts.values()) >= _ENOUGH_TEXTS
+    parts = (sample.where(~is_kept_back), sample.where(is_kept_back)) if has_enough else (sample, sample)
+    of_sentences = _judge_of_sentences(*parts, of_words, sentence_landmarks, examples_per_pass)
     release(sample)
     return ToxicityModel(of_words, of_sentences) if of_words or of_sentences else None
 
@@ -106,8 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     return docs.withColumns({name: scored[name] for name in ("score", "worst_word")})
 
 
-def _judge_of_words(sample: DataFrame, landmarks: int, examples_per_pass: int) -> Judge | None:
-    texts = dict(sample.groupBy("toxic").count().collect())
+def _judge_of_words(sample: DataFrame, texts: dict[bool, int], landmarks: int, examples_per_pass: int) -> Judge | None:
     uses = sample.select("text", F.when(F.col("toxic"), F.xxhash64("text")).alias("toxic_text")).mapInArrow(
         _count_words, "word string, toxic_text bigint, texts bigint"
     )
@@ -124,14 +127,15 @@ def _judge_of_words(sample: DataFrame, landmarks: int, examples_per_pass: int) -
     return judge
 
 
-def _judge_of_sentences(sample: DataFrame, of_words: Judge | None, landmarks: int, examples: int) -> Judge | None:
+def _judge_of_sentences(
+    taught: DataFrame, kept_back: DataFrame, of_words: Judge | None, landmarks: int, examples: int
+) -> Judge | None:
     """A machine remembers its sentences, so it is calibrated on other texts: those whose words look harmless."""
-    is_held_out = lottery("text") < _CALIBRATION_SHARE
-    by_words = score_toxicity(sample.where(is_held_out), of_words and ToxicityModel(of_words))
+    by_words = score_toxicity(kept_back, of_words and ToxicityModel(of_words))
     harmless_words, found = store_and_measure(by_words.where(F.col("score") < 0.5), toxic=F.count_if("toxic"))
     judge = None
-    if found["toxic"] and (machine := _train_on_sentences(sample.where(~is_held_out), landmarks, examples)):
-        worst_of = text_function(sample.sparkSession, _worst_sentence, machine, _JUDGED_SENTENCE)
+    if found["toxic"] and (machine := _train_on_sentences(taught, landmarks, examples)):
+        worst_of = text_function(taught.sparkSession, _worst_sentence, machine, _JUDGED_SENTENCE)
         judge = _calibrated(machine, harmless_words.select(F.array(worst_of("text")["margin"]), "toxic"))
     release(harmless_words)
     return judge

@@ -145,3 +145,10 @@ def test_a_phrase_of_harmless_words_is_learned(spark, other_sentences):
     unseen = sorted(score_toxicity(docs.where("doc_id >= 600"), model).collect())
     is_right = [(row.score >= 0.5) == row.doc_id % 2 for row in unseen]
     assert np.mean(is_right) >= 0.95 and all(is_right[-2:])
+
+
+def test_a_handful_of_sentences_is_learned_whole(spark):
+    texts = ["go kill yourself", "you are trash", "go kill the process yourself", "you are kind", "take out the trash"]
+    docs = documents(spark, texts * 20)
+    model = fit_toxicity(docs, labels_of(spark, [(doc_id, int(doc_id % 5 < 2)) for doc_id in range(100)]))
+    assert [round(row.score) for row in score_toxicity(documents(spark, texts), model).collect()] == [1, 1, 0, 0, 0]
