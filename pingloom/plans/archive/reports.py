@@ -2,13 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom import scratch
 from pingloom.functions.results import DNS, MAIN_TYPES, PING
 from pingloom.operators.joins import lookup
-from pingloom.operators.ranking import top_per_group
 from pingloom.plans.archive.inspection import TYPE_NOT_SPECIFIED
 from pingloom.plans.dns.attempts import flatten_responses
 from pingloom.plans.dns.messages import flatten_headers, flatten_sections
@@ -17,7 +16,7 @@ from pingloom.plans.routes.traceroutes import flatten_hops, flatten_traceroutes
 from pingloom.registry import job, query
 from pingloom.sinks.exports import export_text
 from pingloom.sources.catalog import read_catalog
-from pingloom.sources.records import IS_RECORD, parse_lines, read_lines
+from pingloom.sources.records import IS_RECORD, number_lines, parse_lines, read_lines
 from pingloom.sources.schemas import RECORD
 from pingloom.sources.tables import table_paths
 
@@ -34,19 +33,6 @@ _PARTS = (
     ("  entry", flatten_sections, ("attempt",)),
 )
 _HEADER = ("file_name", "line_no", "shown_type", "probe_id", "firmware", "origin", "entries")
-_LINES_PER_CHUNK = 1 << 17
-
-
-def number_lines(lines: DataFrame, limit: int | None = None) -> DataFrame:
-    """Add ``line_no``, from 1 in each ``source``; with a limit, keep only that many lines of each."""
-    if limit is not None:
-        return top_per_group(lines, ["source"], [F.asc("line_id")], limit).withColumnRenamed("place", "line_no")
-    chunked = lines.withColumn("chunk", F.floor(F.col("line_id") / _LINES_PER_CHUNK))
-    earlier = F.sum("count").over(Window.partitionBy("source").orderBy("chunk")) - F.col("count")
-    offsets = chunked.groupBy("source", "chunk").count().select("source", "chunk", earlier.alias("earlier"))
-    in_chunk = F.row_number().over(Window.partitionBy("source", "chunk").orderBy("line_id"))
-    numbered = chunked.join(offsets, ["source", "chunk"]).withColumn("line_no", F.col("earlier") + in_chunk)
-    return numbered.drop("chunk", "earlier")
 
 
 def choose_layouts(records: DataFrame, catalog: DataFrame) -> DataFrame:

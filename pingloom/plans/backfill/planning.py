@@ -227,7 +227,8 @@ def run_slice_plan(
 ) -> DataFrame:
     """Write the ``work_list`` that downloads the orders' windows into ``folder``, whatever the archive has."""
     orders = _read_windows(spark, requests, ids, start, end)
-    _report_beyond_calendar(orders, ["request_id"], ["start_time", "end_time"], output)
+    windows = orders.select("request_id", "start_time", "end_time").distinct()
+    _report_beyond_calendar(windows, ["request_id"], ["start_time", "end_time"], output)
     slices = cut_windows(requested_ids(orders), read_catalog(spark, catalog), today)
     # Windows that begin in the same minute share a file name, so one download covers them all.
     work = slices.groupBy("msm_id", F.concat(F.lit(f"{folder.rstrip('/')}/"), "file_name").alias("file_path")).agg(

@@ -15,7 +15,7 @@ SLICE = ("msm_id", "slice_day")
 
 _MONTH_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]"
 # A slice's file is named YYYY-MM-DD_TYPE.ID or YYYY-MM-DD-HH-MM_TYPE.ID, where TYPE is any text.
-_SLICE_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:-[0-9]{2}-[0-9]{2})?_[^/]*\.([0-9]+)\z"
+_SLICE_FILE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})(?:-[0-9]{2}-[0-9]{2})?_[^/]*\.(-?[0-9]+)\z"
 
 
 def read_archive(spark: SparkSession, path: str, *columns: str, probe_id: int | None = None) -> DataFrame:

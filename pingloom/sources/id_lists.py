@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 
 from pingloom.functions.strict_json import fields, parse_object
 from pingloom.functions.text import strip, unsigned_integer
+from pingloom.sources.records import number_lines, read_lines
 from pingloom.sources.schemas import TABLES
-from pingloom.sources.tables import is_table, read_table, read_text, source_path
+from pingloom.sources.tables import is_table, read_table
 
 
 def read_requests(spark: SparkSession, path: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    """Download orders from a table, or one order for the given window per id list file."""
+    """Download orders from a table, or one order for the given window per id list file.
+
+    A file may be of any length, so its order has a row per line, with the number of ``lines_before`` it.
+    """
     if is_table(path):
         return read_table(spark, path, "fetch_requests")
-    return read_text(spark, path, whole_files=True).select(
-        F.xxhash64(source_path()).alias("request_id"),
+    return number_lines(read_lines(spark, path, with_source=True)).select(
+        F.xxhash64("source").alias("request_id"),
         F.lit(start).cast("bigint").alias("start_time"),
         F.lit(end).cast("bigint").alias("end_time"),
-        F.col("value").alias("id_list"),
+        F.col("line_text").alias("id_list"),
+        (F.col("line_no") - 1).alias("lines_before"),
     )
 
 
@@ -35,6 +40,8 @@ def id_list_lines(requests: DataFrame, max_digits: int | None = None) -> DataFra
     """Each non-blank line of each order, with the ``ids`` it names and whether it is ``readable``."""
     line, plain_id = F.col("line_text"), F.col("plain_id")
     lines = requests.select("*", F.posexplode(F.split("id_list", "\n")).alias("line_no", "line_text")).drop("id_list")
+    if "lines_before" in requests.columns:
+        lines = lines.withColumn("line_no", F.col("lines_before") + F.col("line_no"))
     parsed = (
         lines.withColumn("line_text", strip(line))
         .where(line != "")

@@ -262,7 +262,7 @@ def test_published_files_hold_the_results_under_their_json_keys(spark, tables, t
     results = [
         ping(MARCH_1 + 9, **bare, packets=packets, hops=[{"hop": 1}], rtt_avg=float("inf"), rtt_min=-1.0),
         ping(MARCH_1, **bare | {"origin": ' é"\n'}),
-        lookup(0, "AAAA", resultset=[{"dns_error": {"timeout": 5}}, {}]),
+        lookup(0, "AAAA", msm_id=-2, resultset=[{"dns_error": {"timeout": 5}}, {}]),
         traceroute("240.0.0.1"),
         *(ping(None), ping(MARCH_1, msm_id=None), ping(MARCH_1 * 1000)),
     ]
@@ -274,19 +274,19 @@ def test_published_files_hold_the_results_under_their_json_keys(spark, tables, t
             plain(1, MARCH_1, type="ping", **{"from": ' é"\n'}),
             plain(1, MARCH_1 + 9, type="ping", min=-1.0, result=[{"rtt": 1.5}, {"x": "*"}, None]),
         ],
-        "1970/01/1970-01-01_unknown.2": [
-            plain(2, 0, type="dns", result={"abuf": "AAAA"}, resultset=[{"error": {"timeout": 5}}, {}])
+        "1970/01/1970-01-01_unknown.-2": [
+            plain(-2, 0, type="dns", result={"abuf": "AAAA"}, resultset=[{"error": {"timeout": 5}}, {}])
         ],
         "2016/03/2016-03-01_.._x.3": [plain(3, MARCH_1, type="traceroute", dst_addr="240.0.0.1", result=hops)],
     }
-    leftovers = {"2016/03/2016-03-01_ping.1": [record()] * 9, "1970/01/.1970-01-01_unknown.2.unfinished": ["{"]}
+    leftovers = {"2016/03/2016-03-01_ping.1": [record()] * 9, "1970/01/.1970-01-01_unknown.-2.unfinished": ["{"]}
     renamed = {"2016/03/2016-03-01_unknown.1": [record()]}
     write_files(root, leftovers | renamed)
     described = publishing.run_archive_publish(spark, archive, summaries, root, output)
     assert tree(root) == expected | renamed
     assert_same_rows(
         described.drop("file_path", "slice_day").collect(),
-        [(1, 2, 1, MARCH_1, MARCH_1 + 9, 3), (2, 1, 1, 0, 0, 3), (3, 1, 1, MARCH_1, MARCH_1, 1)],
+        [(1, 2, 1, MARCH_1, MARCH_1 + 9, 3), (-2, 1, 1, 0, 0, 3), (3, 1, 1, MARCH_1, MARCH_1, 1)],
     )
     assert spark.read.parquet(f"{output}/quarantine/unpublished").count() == 3
     assert [row["file_path"] for row in spark.read.parquet(f"{output}/superseded_files").collect()] == list(renamed)

@@ -13,6 +13,8 @@ import pytest
 
 from pingloom.plans.archive.catalog import run_catalog_upsert
 from pingloom.plans.backfill import downloading, planning, responses
+from pingloom.session import session_settings
+from pingloom.sources.id_lists import read_requests
 from pingloom.sources.service import Downloader
 from tests.comparing import assert_same_rows
 from tests.made_up import DAY, MARCH_1, measurement, write_files
@@ -114,6 +116,15 @@ def test_lines_that_name_nothing_are_reported(spark, ids, catalog, output):
     assert spark.read.parquet(f"{output}/unreadable_lines").drop("request_id").collect() == [(3, "# note")]
 
 
+def test_a_long_id_list_is_split_among_tasks(spark, catalog, tmp_path, output):
+    ids = write_files(tmp_path / "ids", {"long": [*(str(line % 1_000) for line in range(5_000)), "?"]})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert read_requests(spark, ids).selectExpr("max(length(id_list))").first() == (3,)
+        checked = planning.run_request_check(spark, ids, catalog, output).select("msm_id", "mentions").collect()
+    assert_same_rows(checked, [(msm_id, 5) for msm_id in range(1_000)])
+    assert spark.read.parquet(f"{output}/unreadable_lines").drop("request_id").collect() == [(5_000, "?")]
+
+
 def test_id_files_need_a_window(spark, ids, catalog, output):
     with pytest.raises(ValueError, match="start"):
         planning.run_window_plan(spark, ids, catalog, output, output)
