@@ -11,6 +11,9 @@ from math import fsum, inf, log
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pingloom.llm.frames import store
+from pingloom.scratch import release
+
 SHORTEST_STEM = 3
 # A stem is suspect if toxic texts use it this many times as often as clean ones.
 MIN_LIFT = 30
@@ -61,7 +64,7 @@ def _suspect_stems(vocabulary: DataFrame, clean_weight: float) -> dict[str, list
     lengths = F.sequence(F.least(F.lit(SHORTEST_STEM), F.length(closed)), F.length(closed))
     stemmed = vocabulary.withColumn("length", F.explode(lengths)).withColumn("stem", F.left(closed, "length"))
     counted = stemmed.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum(F.size("toxic")).alias("uses"))
-    suspects = counted.where(F.col("uses") - clean_weight * F.col("clean") >= MIN_EVIDENCE)
+    suspects = store(counted.where(F.col("uses") - clean_weight * F.col("clean") >= MIN_EVIDENCE).select("stem"))
     words = stemmed.join(suspects, "stem", "left_semi").groupBy("word", "clean", "toxic").agg(
         F.collect_list("stem").alias("stems")
     )
@@ -69,6 +72,7 @@ def _suspect_stems(vocabulary: DataFrame, clean_weight: float) -> dict[str, list
     for row in words.collect():
         for stem in row.stems:
             stems[stem].append(row)
+    release(suspects)
     return stems
 
 

@@ -41,6 +41,18 @@ class KernelMachine:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def of_buckets(cls, buckets: np.ndarray, own_weights: np.ndarray, bias: float) -> "KernelMachine":
+        """A machine whose other buckets weigh nothing."""
+        weights = np.zeros(1 << BUCKET_BITS, np.float32)
+        weights[buckets] = own_weights
+        return cls(weights, bias)
+
+    def __reduce__(self) -> tuple:
+        """Only the landmarks' few buckets travel to the executors."""
+        buckets = np.flatnonzero(self.weights)
+        return self.of_buckets, (buckets, self.weights[buckets], self.bias)
+
     def margins(self, strings: pa.Array) -> np.ndarray:
         """The decision value of each non-empty string: positive for the positive class."""
         margins = np.empty(len(strings))
@@ -100,9 +112,8 @@ class Landmarks:
                 break
             weights = better
 
-        folded = np.zeros(1 << BUCKET_BITS, np.float32)
-        folded[self._buckets] = self._vectors[:-1] @ (self._whitening @ weights[:-1]).astype(np.float32)
-        return KernelMachine(folded, float(weights[-1]))
+        folded = self._vectors[:-1] @ (self._whitening @ weights[:-1]).astype(np.float32)
+        return KernelMachine.of_buckets(self._buckets, folded, float(weights[-1]))
 
 
 def word_subsequences(sentences: pa.Array) -> Subsequences:
