@@ -53,6 +53,11 @@ class Judge:
         """How likely each text is to be toxic, given a row of margins for each."""
         return 1 / (1 + np.exp(-margins @ self.pooling[:-1] - self.pooling[-1]))
 
+    def can_decide(self) -> bool:
+        """Whether the least margins make a text clean and the greatest make it toxic."""
+        least, greatest = self.probabilities(np.outer([-1, 1], np.ones(len(self.pooling) - 1)))
+        return least < 0.5 <= greatest
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -138,7 +143,7 @@ def _judge_of_sentences(
         worst_of = text_function(taught.sparkSession, _worst_sentence, machine, _JUDGED_SENTENCE)
         judge = _calibrated(machine, harmless_words.select(F.array(worst_of("text")["margin"]), "toxic"))
     release(harmless_words)
-    return judge
+    return judge if judge and judge.can_decide() else None
 
 
 def _calibrated(machine: KernelMachine, margins_and_labels: DataFrame) -> Judge:
