@@ -67,6 +67,8 @@ class Snapshot:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, label: str | None = None) -> None:
         """Make the rows the content of the given partitions and of their own; by default, of the whole table."""
         replaced = set(self.partitions() if partitions is None else partitions)
+        # The note goes first, so that a half-removed copy is never taken for an update that awaits publishing.
+        files.write_note(self.spark, self.note(_STAGED), "")
         gathered = rows.select(*self.columns).hint("rebalance", self.partition_by)
         whole_folder = gathered.write.mode("overwrite").option("partitionOverwriteMode", "static")
         whole_folder.partitionBy(self.partition_by).parquet(self._staging)
