@@ -7,6 +7,8 @@
    pool's most central document, its *anchor*, is in every block, so a group of near copies costs linear work.
 5. What is not linked with the anchor visits the other blocks that hold one of its rare shingles, and all
    blocks only if its common shingles alone could make a link. No candidate link is left out.
+6. Where those visits would be many, as among pages put together from stock parts, a prefix filter splits the
+   pool into smaller ones instead. That is planned on ids alone, and the texts are fetched last.
 
 Tasks return one link per document, never pairs.
 
@@ -16,6 +18,8 @@ whole. Rows with the same ``doc_id`` are taken to be repeats of one row, and row
 take no part. Other columns play no part. An empty table gives no rows.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +37,8 @@ BLOCK_SHINGLES = 1_000_000
 _DOCUMENT_WEIGHT = 200
 # A shingle is rare if no more than this many documents of a pool hold it. This steers work and never changes a link.
 RARE_HOLDERS = 32
+# Splitting a pool is considered if its visits would send each text more often than this. It changes no link either.
+SPLIT_ABOVE_VISITS = 4
 
 _SKETCH = "struct<n_shingles: bigint, digest: binary, halves: array<bigint>>"
 _SLICE_BYTES = 1 << 20
@@ -107,25 +113,31 @@ def _pools(sketches: DataFrame) -> DataFrame:
         join_groups(keys, buckets, "key").groupBy("doc_id", "leader").agg(F.sum("members").alias("company"))
     )
 
-    # A bucket goes to the pool named after the least document that its leader shares any bucket with.
-    as_member = members.selectExpr("doc_id AS leader", "leader AS pool", "0 AS members")
-    as_leader = members.selectExpr("leader", "leader AS pool", "1 AS members")
-    leaders = store(
+    # A leader follows the least document that it shares any bucket with. Its buckets go where that chain ends.
+    as_member = members.selectExpr("doc_id AS src", "leader AS dst", "0 AS members")
+    as_leader = members.selectExpr("leader AS src", "leader AS dst", "1 AS members")
+    follows = store(
         as_member.union(as_leader)
-        .groupBy("leader")
-        .agg(F.min("pool").alias("pool"), F.sum("members").alias("members"))
+        .groupBy("src")
+        .agg(F.min("dst").alias("dst"), F.sum("members").alias("members"))
         .where(F.col("members") > 0)
     )
+    ends = connected_components(follows.where(F.col("src") != F.col("dst")).select("src", "dst"))
+    leaders = store(
+        follows.join(ends.withColumnRenamed("node", "src"), "src", "left").select(
+            F.col("src").alias("leader"), F.coalesce("component", "src").alias("pool"), "members"
+        )
+    )
     pools = store(
         join_groups(members, leaders, "leader").groupBy("pool", "doc_id").agg(F.sum("company").alias("company"))
     )
-    release(shared_halves, collections, buckets, members, leaders)
+    release(shared_halves, collections, buckets, members, follows, leaders)
     return pools
 
 
-def _verify(candidates: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _verify(candidates: DataFrame, similarity: Similarity, block_shingles: int, may_split: bool = True) -> DataFrame:
     """Edges whose connected components are those of the true links within the pools."""
-    blocks = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_shingles).cast("int")
+    blocks = _blocks_needed(block_shingles)
     anchor = F.when(blocks > 1, F.max(F.struct("company", "doc_id"))["doc_id"]).otherwise(F.min("doc_id"))
     sizes, found = store_and_measure(_per_pool(candidates, blocks=blocks, anchor=anchor), most=F.max("blocks"))
     placed = join_groups(candidates, sizes, "pool").drop("members")
@@ -153,11 +165,29 @@ def _verify(candidates: DataFrame, similarity: Similarity, block_shingles: int)
         release(hopeful)
         return within.drop("pool")
 
-    # The visitors of a block are cut into sides of a block's size, and the block is copied to each side.
-    visitors = store(_with_visits(hopeful.where(is_apart), hopeful, similarity))
+    planned, found = store_and_measure(
+        _with_visits(hopeful.where(is_apart), hopeful, similarity), most=F.max(F.size("visits"))
+    )
+    edges, visitors = within.drop("pool"), planned
+    if may_split and (found["most"] or 0) > SPLIT_ABOVE_VISITS:
+        if split := _split_pools(hopeful, planned, similarity, block_shingles):
+            edges = edges.union(_verify(split.candidates, similarity, block_shingles, may_split=False))
+            visitors = join_groups(planned, split.whole_pools, "pool").drop("members")
+            release(split.candidates)
+    across = _link_across_blocks(visitors, hopeful, similarity, block_shingles)
+    release(hopeful, planned)
+    return edges.union(across.drop("pool"))
+
+
+def _link_across_blocks(
+    visitors: DataFrame, pools: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Cut the visitors of a block into sides of a block's size, and link each side with a copy of the block."""
     visits = visitors.withColumn("block", F.explode("visits")).drop("visits")
-    visits, hosts = (rows.withColumn("place", F.xxhash64("pool", "block")) for rows in (visits, hopeful))
-    sides = store(visits.groupBy("place").agg(F.count("*").alias("members"), blocks.alias("sides")))
+    visits, hosts = (rows.withColumn("place", F.xxhash64("pool", "block")) for rows in (visits, pools))
+    sides = store(
+        visits.groupBy("place").agg(F.count("*").alias("members"), _blocks_needed(block_shingles).alias("sides"))
+    )
     probes = join_groups(visits, sides, "place").withColumns(
         {"side": salt(F.struct("place", "doc_id"), F.col("sides")), "probe": F.lit(True)}
     )
@@ -165,8 +195,75 @@ def _verify(candidates: DataFrame, similarity: Similarity, block_shingles: int)
         {"side": F.explode(_each_of("sides")), "probe": F.lit(False)}
     )
     across = _link(probes.unionByName(targets), similarity, "block", "side")
-    release(hopeful, visitors, sides)
-    return within.union(across).drop("pool")
+    release(sides)
+    return across
+
+
+class _Split(NamedTuple):
+    # The documents of the smaller pools, and the pools that were not split.
+    candidates: DataFrame
+    whole_pools: DataFrame
+
+
+def _split_pools(pools: DataFrame, visitors: DataFrame, similarity: Similarity, block_shingles: int) -> _Split | None:
+    """Split the pools whose parts, even if each needed all its blocks compared, would move less than their visits."""
+    sent = visitors.select("pool", (_weight() * F.array_size("visits").cast("double")).alias("sent"))
+    loads = pools.select("pool", _weight().alias("weight")).unionByName(sent, allowMissingColumns=True)
+    is_costly = F.col("sent") > SPLIT_ABOVE_VISITS * F.col("weight")
+    costs, found = store_and_measure(
+        _per_pool(loads, weight=F.sum("weight"), sent=F.sum("sent")), costly=F.count_if(is_costly)
+    )
+    if not found["costly"]:
+        release(costs)
+        return None
+
+    costly = join_groups(pools, costs.where(is_costly).select("pool", "members"), "pool")
+    prefixes = _prefix_parts(costly, similarity)
+    at_worst = F.sum(_weight()) * _blocks_needed(block_shingles).cast("double")
+    sized = prefixes.groupBy("pool", "part").agg(F.count("*").alias("members"), at_worst.alias("cost"))
+    parts = store(sized.where(F.col("members") > 1))
+    pays = (is_costly & (F.zeroifnull("cost") < F.col("sent"))).eqNullSafe(True)
+    compared = costs.join(parts.groupBy("pool").agg(F.sum("cost").alias("cost")), "pool", "left")
+    choices, found = store_and_measure(compared.select("pool", "members", pays.alias("pays")), split=F.count_if("pays"))
+
+    split = None
+    if found["split"]:
+        chosen = join_groups(prefixes, choices.where("pays"), "pool").select("pool", "doc_id", "part")
+        shared = join_groups(chosen, parts.select("part", "members"), "part")
+        fetched = shared.groupBy("pool", "doc_id").agg(F.collect_list("part").alias("parts"))
+        candidates = fetched.join(pools, ["pool", "doc_id"]).select(
+            F.explode("parts").alias("pool"), "doc_id", "company", "n_shingles", "halves", "text"
+        )
+        split = _Split(store(candidates), store(choices.where(~F.col("pays")).drop("pays")))
+    release(costs, prefixes, parts, choices)
+    return split
+
+
+def _prefix_parts(pools: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored table of each document's rarest parts, such that any two linked documents of a pool share one.
+
+    A ``part`` is all the shingles that the same documents hold. With parts ordered rarest first, the first that
+    two documents share leaves both their whole overlap from there on (Bayardo et al., "Scaling Up All Pairs
+    Similarity Search", 2007). So a document needs only the parts from which on it has enough for a link.
+    """
+    shingles = _shingles(pools, similarity, "n_shingles", "smallest")
+    shingles = shingles.withColumn("shingle", F.xxhash64("pool", "shingle"))
+    holders = store(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("pool", "doc_id")).alias("part"))
+        .where(F.col("members") > 1)
+    )
+    commonest_first = Window.partitionBy("pool", "doc_id").orderBy(F.desc("members"), "part")
+    prefixes = store(
+        join_groups(shingles, holders, "shingle")
+        .groupBy("pool", "doc_id", "n_shingles", "smallest", "members", "part")
+        .count()
+        .withColumn("from_here", F.sum("count").over(commonest_first))
+        .where(_may_link(F.col("from_here"), similarity))
+        .select("pool", "doc_id", "n_shingles", "part")
+    )
+    release(holders)
+    return prefixes
 
 
 def _may_link(overlap: Column, similarity: Similarity) -> Column:
@@ -234,5 +331,13 @@ def _per_pool(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.groupBy("pool").agg(F.count("*").alias("members"), *named)
 
 
+def _weight() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+
+
+def _blocks_needed(block_shingles: int) -> Column:
+    return F.ceil(F.sum(_weight()) / block_shingles).cast("int")
+
+
 def _each_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)

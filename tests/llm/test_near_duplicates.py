@@ -99,6 +99,17 @@ def test_twins_on_one_template_visit_only_each_others_block(spark, tile_rows):
     assert 0 < tile_rows[1] <= 4 * len(twins)
 
 
+def test_pages_of_stock_parts_are_split_by_their_rarest_part(spark, tile_rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "RARE_HOLDERS", 1)
+    openings, endings = ([prose(first + seed, 30) for seed in range(20)] for first in (1000, 2000))
+    pages = [f"{opening} {prose(2, 150)} {ending}" for opening in openings for ending in endings]
+    pages += [f"{page} updated" for page in pages[::7]]
+    groups = near_duplicate_groups(documents(spark, pages), block_shingles=12_000)
+    assert_same_rows(groups.collect(), brute_force(pages, 80))
+    assert groups.where("doc_id = component_id").count() == 400
+    assert sum(tile_rows) <= 4 * len(pages)
+
+
 def test_half_keys_agree_as_often_as_their_number_assumes():
     similarity = Similarity(percent=80)
     longer, shorter = (pa.array([prose(seed, words) for seed in range(300)]) for words in (104, 84))
