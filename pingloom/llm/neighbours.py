@@ -1,200 +1,262 @@
 """Nearest neighbours by Euclidean distance from randomly rotated one-bit codes.
 
-The method is that of Gao and Long, "RaBitQ" (2024). A vector's offset from the centre of the data is
-rotated at random and stored as one sign bit per dimension, with two scalars: its length, and how well
-the signs point its way. Bit counts against a query quantised to four bits estimate the inner product
-without bias and with a known error. Only vectors whose lower bound beats the k-th best exact distance
-are reranked on their original components.
+The method is that of Gao and Long, "RaBitQ" (2024). A vector's offset from the centre of its cell is rotated at
+random and stored as one sign bit per dimension, with two scalars: its length, and how well the signs point its way.
+Bit counts against a query quantised to four bits estimate the inner product without bias and with a known error.
+
+Cells are cut into blocks of bounded size. A query takes them in waves, nearest first: one, then up to the 16th,
+then up to the 256th, and so on through all of them. Each wave has three steps:
+
+1. The query passes over the cells that cannot hold anything nearer than its k-th neighbour so far.
+2. It meets the codes and scalars of the other blocks, whose error bounds choose the vectors to rerank.
+3. Only where some were chosen does it meet the original vectors. Their distances tighten the next wave's bounds.
 
 Vectors that are null, empty or zero, hold a null or non-finite component, or have a null id take no part.
 Vectors of different lengths have no distance, so each length is indexed and searched by itself. Rows with
-the same id count once. Ties go to the smaller id. An empty table gives no rows. Other columns are dropped.
+the same id count once, with their least vector. Ties go to the smaller id. An empty table gives no rows. Other
+columns are dropped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from math import ceil
+from functools import partial, reduce
+from itertools import chain, groupby, pairwise
+from math import ceil, inf
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingloom.llm.frames import store
+from pingloom.llm.frames import join_groups, lottery, store, store_and_measure
+from pingloom.llm.vector_codes import Cells, Quantiser, estimate_cosines, fit_centres, may_be_nearest, nearest_centres
+from pingloom.llm.words import run_indices
 from pingloom.llm.workers import ship_library
 from pingloom.operators.joins import salt
+from pingloom.scratch import release
+from pingloom.session import no_rows
 
-# One task holds about this many components of vectors, and as many of queries.
+# A block has about this many components of vectors. A task screens its codes for as many queries as it has vectors.
 BLOCK_COMPONENTS = 2_000_000
+# Reranking is far less work for a query, so one copy of a block's vectors serves this many.
+RERANKS_PER_TASK = 2_000_000
+# The centres are fitted on a sample of about this many components. Every vector is indexed.
+SAMPLE_COMPONENTS = 2_000_000
+MAX_CELLS = 1024
 MAX_DIMENSIONS = 4096
-QUERY_BITS = 4
-
-
-@dataclass(frozen=True)
-class Quantiser:
-    """The centre of the data, and a random rotation into a multiple of 64 dimensions."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
+WAVE_GROWTH = 16
 
-    @classmethod
-    def around(cls, centre: np.ndarray, seed: int) -> "Quantiser":
-        """A quantiser with a rotation drawn from ``seed``."""
-        gaussian = np.random.default_rng(seed).standard_normal((64 * ceil(len(centre) / 64), len(centre)))
-        return cls(centre, np.linalg.qr(gaussian).Q.T)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's packed signs, distance from the centre, and the cosine between it and its signs."""
-        directions, radii = self.directions(vectors)
-        alignments = np.abs(directions).sum(axis=1) / np.sqrt(directions.shape[1])
-        return _pack(directions > 0), radii, np.where(radii > 0, np.minimum(alignments, 1), 1)
-
-    def directions(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rotated unit vector from the centre towards each vector, and the distance."""
-        offsets = (vectors - self.centre) @ self.rotation
-        radii = np.linalg.norm(offsets, axis=1)
-        return offsets / np.where(radii > 0, radii, 1)[:, None], radii
+_SAMPLED_PER_CELL = 8
+_FOUND = "query_id bigint, vec_id bigint, distance double"
 
 
 @dataclass(frozen=True)
 class Space:
-    """Vectors of one length: a stored table of ``vec_id``, ``embedding``, ``code``, ``radius`` and ``alignment``."""
+    """Vectors of one length.
 
-    quantiser: Quantiser
+    ``entries`` is a stored table of ``block``, ``vec_id``, ``embedding``, ``code``, ``radius`` and ``alignment``.
+    """
+
+    cells: Broadcast[Cells]
     entries: DataFrame
-    size: int
+    dimensions: int
+    block_rows: int
 
 
 VectorIndex = list[Space]
 
 
-def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
+def build_index(vectors: DataFrame, seed: int = 0, block_components: int = BLOCK_COMPONENTS) -> VectorIndex:
     """Encode every usable ``embedding``."""
     ship_library(vectors.sparkSession)
-    lengths = _usable(vectors).groupBy(F.least(F.size("embedding"), F.lit(MAX_DIMENSIONS + 1))).count()
+    usable = store(_usable(vectors))
+    lengths = usable.groupBy(F.least(F.size("embedding"), F.lit(MAX_DIMENSIONS + 1))).count()
     sizes = dict(lengths.collect()) or {1: 0}
     if max(sizes) > MAX_DIMENSIONS:
         raise ValueError(f"Vectors may have {MAX_DIMENSIONS} dimensions at most")
-    return [_encode_space(vectors, dimensions, size, seed) for dimensions, size in sorted(sizes.items())]
+    index = [_encode_space(usable, length, size, seed, block_components) for length, size in sorted(sizes.items())]
+    release(usable)
+    return index
 
 
-def _encode_space(vectors: DataFrame, dimensions: int, size: int, seed: int) -> Space:
-    usable = _usable(vectors).where(F.size("embedding") == dimensions)
-    means = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col")).collect()
-    # Rounding keeps the codes from depending on the order in which the means were summed.
-    centre = np.array([float(f"{mean:.6g}") for _, mean in sorted(means)] or [0.0])
-    quantiser = Quantiser.around(centre, seed)
-    shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
+def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, deviations: float = 2.5) -> DataFrame:
+    """For each query's ``vec_id`` as ``query_id``: the ``rank``, ``vec_id`` and exact ``distance`` of its k nearest.
 
-    @F.arrow_udf("struct<code: array<bigint>, radius: double, alignment: double>")
+    A vector is not its own neighbour. ``deviations`` is the width of the error bound: a wider one reranks
+    more vectors and misses fewer.
+    """
+    if k < 1:
+        raise ValueError("At least one neighbour must be asked for")
+    asked = store(_usable(queries).toDF("query_id", "target"))
+    found = reduce(DataFrame.union, [_search_space(space, asked, k, deviations) for space in index])
+    release(asked)
+    return _best(found, k)
+
+
+def _encode_space(vectors: DataFrame, dimensions: int, size: int, seed: int, block_components: int) -> Space:
+    own, block_rows = vectors.where(F.size("embedding") == dimensions), ceil(block_components / dimensions)
+    sampled = own.where(lottery("vec_id") * (size * dimensions) < SAMPLE_COMPONENTS).toArrow().sort_by("vec_id")
+    sample = _matrix(sampled["embedding"].combine_chunks()) if len(sampled) else np.zeros((1, dimensions))
+    centres = fit_centres(sample, min(ceil(size / block_rows), len(sample) // _SAMPLED_PER_CELL, MAX_CELLS), seed)
+    rotation = Quantiser.around(centres[0], seed).rotation
+    broadcast = vectors.sparkSession.sparkContext.broadcast
+    coded = store(own.withColumn("entry", _entry(broadcast((centres, rotation)))).select(*own.columns, "entry.*"))
+
+    reaches, blocks = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
+    for cell, reach, members in coded.groupBy("cell").agg(F.max("radius"), F.count("*")).collect():
+        reaches[cell], blocks[cell] = reach, ceil(members / block_rows)
+    block = salt("vec_id", F.lit(blocks)[F.col("cell")]).cast("bigint") * len(centres) + F.col("cell")
+    cells = broadcast(Cells(centres, reaches, blocks, rotation))
+    return Space(cells, coded.withColumn("block", block).drop("cell"), dimensions, block_rows)
+
+
+def _entry(model: Broadcast) -> Column:
+    """The cell, code and scalars of the row's ``embedding``, given the centres and the rotation."""
+
+    @F.arrow_udf("struct<cell: int, code: binary, radius: double, alignment: double>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            codes, radii, alignments = shared.value.encode(_matrix(batch))
-            packed = pa.FixedSizeListArray.from_arrays(codes.view(np.int64).ravel(), codes.shape[1])
-            columns = [packed.cast(pa.list_(pa.int64())), radii, alignments]
-            yield pa.StructArray.from_arrays(columns, ["code", "radius", "alignment"])
-
-    entries = usable.withColumn("entry", encode("embedding")).select("vec_id", "embedding", "entry.*")
-    return Space(quantiser, store(entries), size)
-
-
-def nearest_neighbours(
-    index: VectorIndex,
-    queries: DataFrame,
-    k: int = 10,
-    deviations: float = 2.5,
-    block_components: int = BLOCK_COMPONENTS,
+        centres, rotation = model.value
+        for vectors in map(_matrix, batches):
+            cells = nearest_centres(vectors, centres)
+            codes, radii, alignments = Quantiser(centres[cells], rotation).encode(vectors)
+            columns = [cells.astype(np.int32), [code.tobytes() for code in codes], radii, alignments]
+            yield pa.StructArray.from_arrays(columns, ["cell", "code", "radius", "alignment"])
+
+    return encode("embedding")
+
+
+def _search_space(space: Space, queries: DataFrame, k: int, deviations: float) -> DataFrame:
+    """A stored table of the k nearest of each query of the space's length."""
+    cells, asked = space.cells, queries.where(F.size("target") == space.dimensions)
+    codes, vectors = space.entries.drop("embedding"), space.entries.drop("code", "alignment")
+    request = f"block bigint, query_id bigint, target {asked.schema['target'].dataType.simpleString()}"
+    request += ", to_beat double, runs array<int>"
+
+    def screen(entries: pa.RecordBatch, visits: pa.RecordBatch) -> pa.RecordBatch:
+        return _screen_block(cells.value, entries, visits, k, deviations)
+
+    best = no_rows(queries.sparkSession, "query_id bigint, rank int, vec_id bigint, distance double")
+    places = range(1)
+    while places.start < cells.value.blocks.sum():
+        kth = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("to_beat"))
+        bounded = asked.join(kth, "query_id", "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(inf)))
+        routed, counted = store_and_measure(
+            bounded.withColumn("blocks", _route(cells, places)), visits=F.sum(F.size("blocks"))
+        )
+        if counted["visits"]:
+            visits = routed.select(F.explode("blocks").alias("block"), "query_id", "target", "to_beat")
+            requests = _meet(codes, visits, space.block_rows, screen, request)
+            found = _meet(vectors, requests, RERANKS_PER_TASK, partial(_rerank_block, k=k), _FOUND)
+            best, before = store(_best(found.unionByName(best.drop("rank")), k)), best
+            release(requests, found, before)
+        release(routed)
+        places = range(places.stop, places.stop * WAVE_GROWTH)
+    return best
+
+
+def _route(cells: Broadcast[Cells], places: range) -> Column:
+    """The blocks that the row's query visits in a wave. The queries of a crowded cell start in different ones."""
+
+    @F.arrow_udf("array<bigint>")
+    def route(targets: pa.Array, to_beat: pa.Array, offsets: pa.Array) -> pa.Array:
+        queries = zip(_matrix(targets), to_beat.to_pylist(), offsets.to_pylist())
+        routes = [cells.value.route(target, bound, places, offset) for target, bound, offset in queries]
+        return pa.array(routes, pa.list_(pa.int64()))
+
+    return route("target", "to_beat", F.hash("query_id"))
+
+
+def _meet(
+    entries: DataFrame,
+    visits: DataFrame,
+    side_rows: int,
+    compare: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
+    returns: str,
 ) -> DataFrame:
-    """For each query's ``vec_id`` as ``query_id``: the ``rank``, ``vec_id`` and exact ``distance`` of its k nearest.
+    """Compare each visited ``block`` with its visitors, and store the result.
 
-    A vector is not its own neighbour. ``deviations`` is the width of the error bound: a wider one reranks
-    more vectors and misses fewer. Each block of queries meets each block of the index in one task.
+    A block is copied once for every ``side_rows`` visitors, which stream past it a batch at a time.
     """
-    found = reduce(DataFrame.union, (_search_space(space, queries, k, deviations, block_components) for space in index))
+    crowds = store(visits.groupBy("block").agg(F.count("*").alias("members")))
+    sides = F.ceil(F.col("members") / side_rows).cast("int")
+    entry_columns, visit_columns = entries.columns, visits.columns
+
+    def tiles(rows: DataFrame, side: Column) -> DataFrame:
+        return join_groups(rows, crowds, "block").select(*rows.columns, side.alias("side"))
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(chain.from_iterable(map(_cut_at_tiles, batches)), itemgetter(0)):
+            held = []
+            for _, rows in tile:
+                if rows["query_id"].null_count:
+                    held.append(rows.select(entry_columns))
+                elif held:
+                    yield compare(_by_radius(held), rows.select(visit_columns))
+
+    hosts, guests = tiles(entries, F.explode(F.sequence(F.lit(0), sides - 1))), tiles(visits, salt("query_id", sides))
+    together = hosts.unionByName(guests, allowMissingColumns=True).repartition("block", "side")
+    compared = store(together.sortWithinPartitions("block", "side", "query_id").mapInArrow(stream, returns))
+    release(crowds)
+    return compared
+
+
+def _cut_at_tiles(batch: pa.RecordBatch) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Runs of rows that are all entries or all visitors of one block and side, each with those two numbers."""
+    keys = np.column_stack([batch["block"], batch["side"], batch["query_id"].is_null()])
+    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    return ((keys[start, :2].tolist(), batch[start:end]) for start, end in pairwise([*starts, len(batch)]))
+
+
+def _screen_block(
+    cells: Cells, entries: pa.RecordBatch, visits: pa.RecordBatch, k: int, deviations: float
+) -> pa.RecordBatch:
+    """The visits for which the bounds leave vectors to rerank, with the starts and ends of their ``runs``."""
+    ids, radii, alignments = (entries[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
+    codes = np.asfortranarray(np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint64).reshape(len(ids), -1))
+    rotated = cells.quantiser_of(visits["block"][0].as_py()).directions(_matrix(visits["target"]))
+    queries, runs = zip(visits["query_id"].to_numpy(), visits["to_beat"].to_numpy(), *rotated), []
+    for query_id, to_beat, direction, radius in queries:
+        cosines, errors = estimate_cosines(codes, alignments, direction)
+        squares = radii**2 + radius**2 - 2 * radius * radii * cosines
+        squares[ids == query_id] = inf
+        chosen = may_be_nearest(squares, 2 * radius * deviations * radii * errors, k, to_beat)
+        runs.append(np.flatnonzero(np.diff(chosen, prepend=False, append=False)).astype(np.int32))
+    return visits.append_column("runs", pa.array(runs, pa.list_(pa.int32()))).filter([len(own) > 0 for own in runs])
+
+
+def _rerank_block(entries: pa.RecordBatch, requests: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """For each request, the k nearest of its runs by exact distance, as far as they are within its ``to_beat``."""
+    ids, vectors, found = entries["vec_id"].to_numpy(), _matrix(entries["embedding"]), []
+    queries = zip(requests["query_id"].to_numpy(), requests["to_beat"].to_numpy(), requests["runs"])
+    for (query_id, to_beat, runs), target in zip(queries, _matrix(requests["target"])):
+        starts, ends = runs.values.to_numpy().reshape(-1, 2).T
+        chosen = run_indices(starts, ends - starts)
+        distances = np.sqrt(((vectors[chosen] - target) ** 2).sum(axis=1))
+        nearest = np.lexsort((ids[chosen], distances))[:k]
+        nearest = nearest[distances[nearest] <= to_beat]
+        found.append((np.full(len(nearest), query_id), ids[chosen[nearest]], distances[nearest]))
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
+
+
+def _by_radius(entries: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """A block in the order that runs refer to. Copies and near copies, which no bound tells apart, lie together."""
+    in_order = pa.Table.from_batches(entries).sort_by([("radius", "ascending"), ("vec_id", "ascending")])
+    return in_order.combine_chunks().to_batches()[0]
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
-def _search_space(space: Space, queries: DataFrame, k: int, deviations: float, block_components: int) -> DataFrame:
-    """For each query of the space's length, the k nearest in each of its blocks."""
-    dimensions = len(space.quantiser.centre)
-    shared = queries.sparkSession.sparkContext.broadcast(space.quantiser)
-    asked = _usable(queries).where(F.size("embedding") == dimensions)
-    index_blocks, query_blocks = (
-        max(ceil(rows * dimensions / block_components), 1) for rows in (space.size, asked.count())
-    )
-
-    def tiles(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]):
-        blocks = {own[0]: salt("vec_id", own[1]), other[0]: F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))}
-        return rows.withColumns(blocks).groupBy("index_block", "query_block")
-
-    def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(shared.value, entries, block, k, deviations)
-
-    by_index, by_query = ("index_block", index_blocks), ("query_block", query_blocks)
-    return (
-        tiles(space.entries, by_index, by_query)
-        .cogroup(tiles(asked, by_query, by_index))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, distance double")
-    )
-
-
-def estimate_cosines(
-    codes: np.ndarray, alignments: np.ndarray, direction: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The estimated inner product of each encoded direction with a query's, and its standard error."""
-    bits = len(direction)
-    low, step = direction.min(), np.ptp(direction) / (2**QUERY_BITS - 1)
-    levels = np.rint((direction - low) / (step or 1)).astype(np.uint8)
-    level_sums = sum(
-        np.bitwise_count(codes & _pack(levels >> plane & 1)).sum(axis=1, dtype=np.int32) << plane
-        for plane in range(QUERY_BITS)
-    )
-    at_ones = step * level_sums + low * np.bitwise_count(codes).sum(axis=1, dtype=np.int32)
-    with_signs = (2 * at_ones - (step * levels.sum() + low * bits)) / np.sqrt(bits)
-    return with_signs / alignments, np.sqrt((1 - alignments**2) / (bits - 1) + step**2 / 12) / alignments
-
-
-def _search_tile(quantiser: Quantiser, entries: pa.Table, queries: pa.Table, k: int, deviations: float) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(entries) and len(queries):
-        entries, queries = (_first_of_each_id(rows) for rows in (entries, queries))
-        ids, radii, alignments = (entries[name].to_numpy() for name in ("vec_id", "radius", "alignment"))
-        vectors, codes = _matrix(entries["embedding"]), _matrix(entries["code"], np.int64).view(np.uint64)
-        targets = _matrix(queries["embedding"])
-        for query_id, target, direction, radius in zip(
-            queries["vec_id"].to_numpy(), targets, *quantiser.directions(targets)
-        ):
-            cosines, errors = estimate_cosines(codes, alignments, direction)
-            estimates = radii**2 + radius**2 - 2 * radii * radius * cosines
-            estimates[ids == query_id] = np.inf
-            likeliest = np.argpartition(estimates, min(2 * k, len(ids) - 1))[: 2 * k]
-            likeliest = likeliest[ids[likeliest] != query_id]
-            to_beat = np.sort(((vectors[likeliest] - target) ** 2).sum(axis=1))[:k].max(initial=0)
-            may_beat = estimates - 2 * radii * radius * deviations * errors <= to_beat * (1 + 1e-9)
-            may_beat[likeliest] = True
-            distances = np.sqrt(((vectors[may_beat] - target) ** 2).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[may_beat][best], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "distance"])
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < float("inf"), F.lit(False)))
+    finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda part: part != 0)
-    return vectors.where(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-
-
-def _first_of_each_id(rows: pa.Table) -> pa.RecordBatch:
-    """One row per id, in the order of the ids."""
-    _, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    return rows.take(firsts).combine_chunks().to_batches()[0]
-
-
-def _matrix(lists: pa.ListArray, dtype: type = np.float64) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(dtype).reshape(len(lists), -1)
+    rows = vectors.where(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _pack(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=-1).view(np.uint64)
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)

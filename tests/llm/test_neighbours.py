@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from pingloom.llm.neighbours import Quantiser, build_index, estimate_cosines, nearest_neighbours
+from pingloom.llm import neighbours
+from pingloom.llm.neighbours import build_index, nearest_neighbours
 from pingloom.llm.queries import embedding_neighbours
+from pingloom.llm.vector_codes import Cells, Quantiser, estimate_cosines, fit_centres, nearest_centres
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import cluttered
 from tests.made_up import table_rows
@@ -50,7 +52,7 @@ def test_recall_with_many_blocks_and_a_dense_cluster(spark):
     chance = np.random.default_rng(3)
     points = np.vstack([chance.normal(size=(600, 20)), 5 + chance.normal(size=(300, 20)) / 1000])
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id % 4 = 0"), block_components=3000)
+    found = nearest_neighbours(build_index(vectors, block_components=3000), vectors.where("vec_id % 4 = 0"))
     assert recall(found.collect(), dict(enumerate(points))) >= 0.98
 
 
@@ -72,3 +74,45 @@ def test_vectors_of_a_rarer_length_find_each_other(spark):
     vectors = vectors_of(spark, enumerate([[1.0], [2.0], [4.0], [1.0, 1.0], [4.0, 5.0]]))
     found = nearest_neighbours(build_index(vectors), vectors, k=1)
     assert_same_rows(found.collect(), [(0, 1, 1, 1.0), (1, 1, 0, 1.0), (2, 1, 1, 2.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)])
+
+
+def test_no_cell_with_a_vector_in_range_is_passed_over():
+    chance = np.random.default_rng(4)
+    points = chance.normal(size=(2000, 3))
+    centres = fit_centres(points, 40, seed=0)
+    members = nearest_centres(points, centres)
+    radii = np.linalg.norm(points - centres[members], axis=1)
+    reaches = np.array([radii[members == cell].max() for cell in range(40)])
+    cells = Cells(centres, reaches, chance.integers(1, 4, 40), np.eye(3))
+    for offset, target in enumerate(chance.normal(size=(100, 3))):
+        waves = [cells.route(target, 0.4, places, offset) for places in (range(1), range(1, 16), range(16, 256))]
+        visited, in_range = np.concatenate(waves).tolist(), members[np.linalg.norm(points - target, axis=1) <= 0.4]
+        assert {cell + 40 * part for cell in in_range for part in range(cells.blocks[cell])} <= set(visited)
+        assert len(set(visited)) == len(visited) < cells.blocks.sum() / 2
+
+
+def test_queries_meet_only_the_codes_of_their_own_cluster(spark, monkeypatch):
+    meetings, meet = [], neighbours._meet
+
+    def noting(entries, visits, *rest):
+        meetings.append((entries.columns, visits.count()))
+        return meet(entries, visits, *rest)
+
+    monkeypatch.setattr(neighbours, "_meet", noting)
+    chance = np.random.default_rng(5)
+    points = np.repeat(50 * chance.normal(size=(12, 16)), 100, axis=0) + chance.normal(size=(1200, 16))
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    found = nearest_neighbours(build_index(vectors, block_components=1600), vectors.where("vec_id % 10 = 0"))
+    assert recall(found.collect(), dict(enumerate(points))) >= 0.98
+    (screened, visits), (reranked, requests) = meetings
+    assert "embedding" not in screened and "embedding" in reranked and visits == requests == 120
+
+
+def test_copies_that_fill_many_blocks_tie_by_id(spark, no_broadcast):
+    points = np.random.default_rng(6).normal(size=(450, 8))
+    points[::3] = points[0]
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    found = nearest_neighbours(build_index(vectors, block_components=400), vectors.where("vec_id % 3 = 0"), k=2)
+    first_two = {query: [other for other in (0, 3, 6) if other != query][:2] for query in range(0, 450, 3)}
+    expected = [(query, rank, other, 0.0) for query, own in first_two.items() for rank, other in enumerate(own, 1)]
+    assert_same_rows(found.collect(), expected)
