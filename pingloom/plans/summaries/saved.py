@@ -22,6 +22,10 @@ from pingloom.sources.dictionaries import read_dictionaries
 from pingloom.sources.listing import list_files
 
 SUMMARY_JSON = "summary.json"
+# A dictionary's key with more origins and targets than this is read in rows of that many.
+ENTRIES_PER_ROW = 256
+
+_PLACE = ("source", "part", "piece")
 
 
 def read_summary(spark: SparkSession, path: str, *attributes: str, needs: Sequence[str] = MAIN_TYPES) -> DataFrame:
@@ -59,21 +63,25 @@ def dictionary_counts(parts: DataFrame, attributes: Sequence[str]) -> tuple[Data
     members = F.when(parse_dictionary("body").isNotNull(), F.map_entries(F.from_json("body", "map<string, string>")))
     schema = f"{_member_schema(attributes)}, misfit string"
     counts = F.from_json("col.value", schema, {"columnNameOfCorruptRecord": "misfit"})
-    entries = scratch.materialize(
-        parts.select("source", "part", members.alias("members"))
-        .select("source", "part", F.isnotnull("members").alias("is_object"), F.posexplode_outer("members"))
-        .select("source", "part", "pos", "is_object", F.col("col.key").alias("key_text"), counts.alias("counts"))
+    entries, found = scratch.materialize_and_measure(
+        parts.select(*_PLACE, members.alias("members"))
+        .select(*_PLACE, F.isnotnull("members").alias("is_object"), F.posexplode_outer("members"))
+        .select(*_PLACE, "pos", "is_object", F.col("col.key").alias("key_text"), counts.alias("counts")),
+        pieces=F.count("piece"),
     )
     is_sound = F.col("is_object") & F.isnull("counts.misfit") & (F.isnull("key_text") == F.isnull("counts"))
     per_file = scratch.materialize(
         entries.groupBy("source").agg(F.count("*").alias("count"), F.bool_and(is_sound).alias("is_sound"))
     )
     unreadable = per_file.where(~F.col("is_sound")).select("source")
-    readable = lookup(entries.dropna(subset="key_text"), unreadable, ["source"], "part", "anti", key_counts=per_file)
-    latest = keep_greatest(readable, ["source", "key_text"], F.struct("part", "pos"), ["counts"])
+    keyed = entries.dropna(subset="key_text")
+    readable = lookup(keyed, unreadable, ["source"], F.struct(*_PLACE), "anti", key_counts=per_file)
 
     keys = [attribute(name) for name in attributes]
-    wide = latest.select("key_text", "counts.*")
+    if found["pieces"]:
+        wide = _last_values_in_pieces(readable, [key.name for key in keys])
+    else:
+        wide = _last_values(readable, "counts").select("key_text", "counts.*")
     if len(keys) == 1:
         wide = wide.withColumn(keys[0].name, F.nullif("key_text", F.lit(NULL_TEXT)).try_cast(keys[0].sql_type))
     by_type = F.create_map(*(part for name in TYPE_COUNTS for part in (F.lit(name), F.zeroifnull(name))))
@@ -92,10 +100,10 @@ def run_summary_import(
     A missing, empty or unreadable file counts as an empty dictionary, and is listed in ``unreadable_dictionaries``.
     """
     if matches := files.glob(spark, dictionaries):
-        parts = read_dictionaries(spark, dictionaries)
+        parts = read_dictionaries(spark, dictionaries, ENTRIES_PER_ROW)
         absent = list_files(spark, matches).where(F.col("size_bytes") == 0).select("file_path", F.lit("empty"))
     else:
-        parts = no_rows(spark, "source string, part bigint, body string")
+        parts = no_rows(spark, "source string, part bigint, piece bigint, body string")
         absent = spark.range(1, numPartitions=1).select(F.lit(str(dictionaries)), F.lit("missing"))
     counts, unreadable = dictionary_counts(parts, keys)
     problems = unreadable.withColumn("problem", F.lit("unreadable")).union(absent)
@@ -107,6 +115,26 @@ def run_summary_import(
     return read_pieces(spark, files.join(output, SUMMARY_JSON), *keys)
 
 
+def _last_values(members: DataFrame, *columns: str) -> DataFrame:
+    return keep_greatest(members, ["source", "key_text"], F.struct("part", "pos"), columns)
+
+
+def _last_values_in_pieces(members: DataFrame, key_names: Sequence[str]) -> DataFrame:
+    """The ``key_text`` and counts of each key's last value, in a row for each of its pieces if it has any.
+
+    Such a value competes as one narrow row, which then lends the key's attributes to all its pieces.
+    """
+    pieces = members.where(F.col("piece").isNotNull())
+    key = F.struct(*(F.max(F.col("counts")[name]).alias(name) for name in key_names))
+    heads = pieces.groupBy("source", "part", "pos", "key_text").agg(F.count("*").alias("count"), key.alias("key"))
+    rivals = members.where(F.col("piece").isNull()).unionByName(heads, allowMissingColumns=True)
+    latest = scratch.materialize(_last_values(rivals, "part", "count", "key", "counts"))
+    cut = scratch.materialize(latest.where(F.col("count").isNotNull()).select("source", "part", "count", "key"))
+    standing = lookup(pieces, cut, ["source", "part"], "piece", "inner", key_counts=cut)
+    named = standing.select("key_text", "key", "counts.*").withColumns({name: F.col("key")[name] for name in key_names})
+    return latest.where(F.col("count").isNull()).select("key_text", "counts.*").unionByName(named.drop("key"))
+
+
 def _facet_rows(facet: str, counts: Column) -> Column:
     rows = F.transform(F.map_entries(counts), lambda entry: F.struct(F.lit(facet), entry.key, entry.value))
     return rows.cast("array<struct<facet string, facet_value string, results bigint>>")

@@ -36,7 +36,7 @@ def read_summary_files(spark: SparkSession, path: str) -> DataFrame:
     """Saved dictionaries, from a table or from a file, folder or glob of JSON files; a large file in several parts."""
     if is_table(path):
         return read_table(spark, path, "summary_files").withColumn("part", F.lit(0))
-    return read_dictionaries(spark, path).withColumn("file_id", F.xxhash64("source"))
+    return read_dictionaries(spark, path).drop("piece").withColumn("file_id", F.xxhash64("source"))
 
 
 def newest_summaries(summary_files: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Spark's JSON reader would hold such a file in one row and parse it in one task. Here its text reader splits the file
 among tasks and cuts it at every comma. Which commas separate members follows from running counts: the quotes so
 far tell whether a comma is inside a string, and the brackets outside strings tell how deep it lies.
+
+One member can be most of its file, as the commonest key of a summary is. The same counts cut such a member further:
+between the *fields* of its value, and between the *entries* of a field that is itself an object or an array.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,53 +19,132 @@ from pingloom.sources.tables import read_text, source_modified_at, source_path
 # Files up to this size are not worth cutting.
 WHOLE_FILE_BYTES = 1 << 20
 
-_SPLIT = ["source", "split"]
+_SPLIT, _MEMBER = ["source", "split"], ["source", "part"]
+# An opening bracket, after the name that it is the value of, if it has one.
+_OPENING = r'\s*+(?:"(?:[^"\\]++|\\.)*+"\s*+:\s*+)?[\[{]'
+# No comma may follow an opening bracket, or precede a closing one or another comma.
+_NEXT_TO_STRAY_COMMA = r"\A\s*+(?:[\]}]|\z)|[\[{]\s*+\z"
 
 
-def read_dictionaries(spark: SparkSession, path: str) -> DataFrame:
-    """The dictionaries of a file, folder or glob in parts: ``source``, ``saved_at``, ``part`` and ``body``.
+def read_dictionaries(spark: SparkSession, path: str, piece_entries: int | None = None) -> DataFrame:
+    """The dictionaries of a file, folder or glob in parts: ``source``, ``saved_at``, ``part``, ``piece`` and ``body``.
 
     A small file is one part. A larger one gives a part per member, ascending, each a dictionary of its own. Either
     way, a file that is not exactly one JSON object gives a single part that is none either.
+
+    A member with more than ``piece_entries`` entries comes in several rows with ascending ``piece``. Each is a
+    dictionary with the member's key, one of its fields, and at most so many entries. Other rows have no ``piece``.
     """
+    if piece_entries is not None and piece_entries < 1:
+        raise ValueError(f"A piece must hold at least 1 entry, not {piece_entries}")
     file = (source_path().alias("source"), source_modified_at().alias("saved_at"))
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     small = read_text(spark, path, whole_files=True).where(is_small)
-    whole = small.select(*file, F.lit(0).cast("bigint").alias("part"), F.col("value").alias("body"))
+    whole = small.select(*file, F.expr("0L AS part"), F.expr("bigint(NULL) AS piece"), F.col("value").alias("body"))
     large = read_text(spark, path, separator=",").where(~is_small)
     if large.isEmpty():
         return whole
     place = (F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("serial"))
-    return whole.unionByName(_checked(_members(large.select(*file, *place, "value"))))
+    return whole.unionByName(_checked(_members(large.select(*file, *place, "value"), piece_entries)))
+
+
+def _members(bits: DataFrame, piece_entries: int | None) -> DataFrame:
+    """A stored table of the members, or their pieces, each as the ``body`` of a dictionary."""
+    numbered, stored = _numbered(bits)
+    if (large := _large_members(numbered, piece_entries)) is None:
+        texts = _rejoined(numbered, F.lit(None)).withColumns({"before": F.lit(None), "after": F.lit(None)})
+    else:
+        # Both terms ascend through the file, so their sum changes wherever either does.
+        piece = F.when(F.col("count").isNotNull(), F.expr(f"field + entry div {piece_entries}"))
+        cut = scratch.materialize(_rejoined(lookup(numbered, large, _MEMBER, "serial", key_counts=large), piece))
+        pieces = cut.where(F.col("piece").isNotNull())
+        enclosed = pieces.join(_enclosures(pieces), ["source", "piece"])
+        texts = enclosed.unionByName(cut.where(F.col("piece").isNull()), allowMissingColumns=True)
+        stored += [large, cut]
+
+    part, parts = F.col("part"), F.col("total_part")
+    before = F.coalesce("before", F.when(part > 0, "{").otherwise(""))
+    after = F.coalesce("after", F.when(part < parts - 1, "}").otherwise(""))
+    is_cut_cleanly = F.col("piece").isNull() | ~F.col("text").rlike(_NEXT_TO_STRAY_COMMA)
+    is_sound = F.col("is_balanced") & is_cut_cleanly & (F.array_size(parse_dictionary("body")) >= F.sign(parts - 1))
+    bodies = texts.withColumn("body", F.concat(before, "text", after))
+    members = scratch.materialize(bodies.select(*_MEMBER, "saved_at", "piece", "body", is_sound.alias("is_sound")))
+    scratch.release(*stored)
+    return members
 
 
-def _members(bits: DataFrame) -> DataFrame:
-    """A stored table of the texts between the commas that separate members, each in braces."""
+def _numbered(bits: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Number the ``part``, ``field`` and ``entry`` of each bit through its file. Also returns the tables to release."""
     marks, quotes, depth = F.col("marks"), F.col("quotes"), F.col("depth")
     marked = bits.withColumn("marks", F.regexp_replace("value", r'(?s)\\.|[^"\\\[\]{}]+', ""))
-    quoted, first = _counted_through_file(marked, "quotes", _occurrences(marks, '"'))
+    quoted, first = _counted_through_file(marked, quotes=_occurrences(marks, '"'))
 
     starts_in_string = (quotes - _occurrences(marks, '"')) % 2
     unquoted = F.regexp_replace(F.concat(F.repeat(F.lit('"'), starts_in_string.cast("int")), marks), '"[^"]*"?', "")
-    nested, second = _counted_through_file(quoted, "depth", _occurrences(unquoted, "[{") - _occurrences(unquoted, "]}"))
+    nested, second = _counted_through_file(quoted, depth=_occurrences(unquoted, "[{") - _occurrences(unquoted, "]}"))
 
     # In a file that leaves a string or bracket open, all the rest would be one member. Its first bit stands for it.
     is_balanced = (F.col("total_quotes") % 2 == 0) & (F.col("total_depth") == 0)
-    ends_member = (((quotes % 2 == 0) & (depth <= 1)) | ~is_balanced).cast("int")
-    numbered, third = _counted_through_file(nested, "ends", ends_member)
-
-    part, parts = F.col("part"), F.col("total_ends")
+    ends = {
+        name: (((quotes % 2 == 0) & (depth <= level)) | ~is_balanced).cast("int")
+        for level, name in enumerate(("part", "field", "entry"), start=1)
+    }
+    counted, third = _counted_through_file(nested, **ends)
+    numbered = counted.withColumns({"is_balanced": is_balanced} | {name: F.col(name) - ends[name] for name in ends})
+    return numbered.where(F.col("is_balanced") | (F.col("part") == 0)), [first, second, third]
+
+
+def _large_members(bits: DataFrame, piece_entries: int | None) -> DataFrame | None:
+    """A stored table of the members with too many entries and their ``count`` of bits, or None if there is none."""
+    if piece_entries is None:
+        return None
+    sizes = bits.groupBy(*_MEMBER).agg(F.count("*").alias("count"), (F.max("entry") - F.min("entry")).alias("commas"))
+    too_large = sizes.where(F.col("commas") >= piece_entries).drop("commas")
+    large, found = scratch.materialize_and_measure(too_large, members=F.count("*"))
+    if found["members"]:
+        return large
+    scratch.release(large)
+    return None
+
+
+def _rejoined(bits: DataFrame, piece: Column) -> DataFrame:
+    """The ``text`` of each member or piece, with its commas put back."""
     text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "serial", "value")))["value"], ",")
-    body = F.concat(F.when(part > 0, "{").otherwise(""), text, F.when(part < parts - 1, "}").otherwise(""))
-    members = scratch.materialize(
-        numbered.withColumn("part", F.col("ends") - ends_member)
-        .where(is_balanced | (part == 0))
-        .groupBy("source", "saved_at", "part", "total_ends", is_balanced.alias("is_balanced"))
-        .agg(body.alias("body"))
-        .withColumn("is_sound", F.col("is_balanced") & (F.array_size(parse_dictionary("body")) >= F.sign(parts - 1)))
+    together = bits.groupBy(*_MEMBER, piece.cast("bigint").alias("piece"), "saved_at", "total_part", "is_balanced")
+    return together.agg(text.alias("text"), F.min("field").alias("field"))
+
+
+def _enclosures(pieces: DataFrame) -> DataFrame:
+    """The names and brackets that a piece lost ``before`` and ``after`` its text; null where its member ends there.
+
+    They stand at the start of the first pieces of its member and of its field. Only those starts meet, not the texts.
+    """
+    member, field = (Window.partitionBy(*keys).orderBy("piece") for keys in (_MEMBER, [*_MEMBER, "field"]))
+    both = rf"\A\s*+\{{?({_OPENING})({_OPENING})?"
+    starts = pieces.select(
+        *_MEMBER,
+        "field",
+        "piece",
+        F.regexp_extract("text", both, 1).alias("of_member"),
+        F.regexp_extract("text", both, 2).alias("of_first_field"),
+        F.regexp_extract("text", rf"\A{_OPENING}", 0).alias("of_later_field"),
+    )
+
+    def if_any(neighbour: Column, text: Column, otherwise: Column | str | None = None) -> Column:
+        return F.when(neighbour.isNotNull(), text).otherwise(otherwise)
+
+    earlier, later = F.lag("piece"), F.lead("piece")
+    of_field = if_any(earlier.over(member), F.col("of_later_field"), F.col("of_first_field"))
+    outer, inner = F.first("of_member").over(member), F.first("of_field").over(field)
+    outer_end, inner_end = (F.translate(F.right(opening, F.lit(1)), "[{", "]}") for opening in (outer, inner))
+    before = F.concat(F.lit("{"), outer, if_any(earlier.over(field), inner, ""))
+    after = F.concat(if_any(later.over(field), inner_end, ""), outer_end, F.lit("}"))
+    return starts.withColumn("of_field", of_field).select(
+        "source",
+        "piece",
+        if_any(earlier.over(member), before).alias("before"),
+        if_any(later.over(member), after).alias("after"),
     )
-    scratch.release(first, second, third)
-    return members
 
 
 def _checked(members: DataFrame) -> DataFrame:
@@ -73,26 +155,29 @@ def _checked(members: DataFrame) -> DataFrame:
         )
     )
     broken = per_file.where(~F.col("is_readable")).select("source", "saved_at", F.lit(0).cast("bigint").alias("part"))
-    readable = lookup(members, broken.select("source"), ["source"], "part", "left_anti", key_counts=per_file)
-    return readable.select(*broken.columns, "body").unionByName(broken, allowMissingColumns=True)
+    place = F.struct("part", "piece")
+    readable = lookup(members, broken.select("source"), ["source"], place, "left_anti", key_counts=per_file)
+    return readable.select(*broken.columns, "piece", "body").unionByName(broken, allowMissingColumns=True)
 
 
-def _counted_through_file(bits: DataFrame, name: str, amount: Column) -> tuple[DataFrame, DataFrame]:
-    """Add the sum of an amount up to and including each bit, and its file's as ``total_<name>``.
+def _counted_through_file(bits: DataFrame, /, **amounts: Column) -> tuple[DataFrame, DataFrame]:
+    """Add the sum of each amount up to and including each bit, and its file's as ``total_<name>``.
 
     Each split is summed by itself, and only the splits' totals meet. Also returns the table to release afterwards.
     """
-    stored = scratch.materialize(bits.withColumn(name, amount))
+    stored = scratch.materialize(bits.withColumns(amounts))
     file = Window.partitionBy("source")
+    earlier = F.struct(*((F.sum(name).over(file.orderBy("split")) - F.col(name)).alias(name) for name in amounts))
+    totals = (F.sum(name).over(file).alias(f"total_{name}") for name in amounts)
     splits = scratch.materialize(
         stored.groupBy(*_SPLIT)
-        .agg(F.sum(name).alias("own"), F.count("*").alias("count"))
-        .withColumn("earlier", F.sum("own").over(file.orderBy("split")) - F.col("own"))
-        .withColumn(f"total_{name}", F.sum("own").over(file))
+        .agg(F.count("*").alias("count"), *(F.sum(name).alias(name) for name in amounts))
+        .select(*_SPLIT, "count", earlier.alias("earlier"), *totals)
     )
     so_far = Window.partitionBy(*_SPLIT).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.col("earlier")[name] + F.sum(name).over(so_far) for name in amounts}
     counted = lookup(stored, splits, _SPLIT, "serial", key_counts=splits)
-    return counted.withColumn(name, F.col("earlier") + F.sum(name).over(so_far)).drop("own", "count", "earlier"), stored
+    return counted.withColumns(sums).drop("count", "earlier"), stored
 
 
 def _occurrences(text: Column, characters: str) -> Column:

@@ -8,15 +8,21 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pingloom.plans.summaries.saved import ENTRIES_PER_ROW, results_per_origin, run_summary_import
 from pingloom.session import session_settings
 from pingloom.sources import dictionaries
 from pingloom.sources.dictionaries import read_dictionaries
+from tests.comparing import assert_same_rows
 
 NO_OBJECTS = [
     *('{"a": 1, "b": {"c": 2}', '{"a": 1, "b": "open}', '{"a": 1,}', '{,"a": 1}', '{"a": 1,, "b": 2}', "[1, 2]", " "),
     *('{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1, "b": 2}}', '{"a": [1, 2}, "b": {]}', '{"a": 1, b: 2}'),
     *('x{"a": 1, "b": 2}', '{"a": 1, "b": 2} x', "<html>busy, come back later</html>"),
 ]
+BROKEN_VALUES = [
+    *('{"x": 1,, "y": 2}', '{, "x": 1, "y": 2}', '{"x": 1, "y": 2, }', '{"x": [1, 2,]}', '{"x": [, 1, 2]}'),
+    *('{"x": [1,, 2]}', '{"x": {"p": 1, 2}}', '{"x": [1, 2}}', '{"x": [1, 2] [3, 4]}', '1 [2, 3]', '{"x": 1, 2}'),
+]
 
 
 def any_value(chance, depth=0):
@@ -27,13 +33,22 @@ def any_value(chance, depth=0):
     return inner if chance.random() < 0.3 else {f"{text}{number}": value for number, value in enumerate(inner)}
 
 
-def parts_by_file(spark, folder):
+def parts_by_file(spark, folder, piece_entries=None):
     bodies = defaultdict(list)
-    for row in sorted(read_dictionaries(spark, folder).collect(), key=lambda row: row["part"]):
+    rows = read_dictionaries(spark, folder, piece_entries).collect()
+    for row in sorted(rows, key=lambda row: (row["part"], row["piece"] or 0)):
         bodies[row["source"].rsplit("/", 1)[1]].append(row["body"])
     return bodies
 
 
+def entries_of(value, levels=3):
+    """Each entry in order, with the names that lead to it; a place in an array has none."""
+    if not (levels and value and isinstance(value, dict | list)):
+        return [(value,)]
+    inner = value.items() if isinstance(value, dict) else ((None, element) for element in value)
+    return [(name, *entry) for name, element in inner for entry in entries_of(element, levels - 1)]
+
+
 @pytest.fixture
 def always_in_parts(monkeypatch):
     monkeypatch.setattr(dictionaries, "WHOLE_FILE_BYTES", 0)
@@ -63,3 +78,44 @@ def test_no_row_of_a_large_dictionary_is_longer_than_a_member(spark, tmp_path):
     (tmp_path / "small").write_text('{"a": 1, "b": 2}')
     sizes = read_dictionaries(spark, tmp_path).groupBy("source").agg(F.count("*"), F.max(F.length("body")))
     assert [row[1:] for row in sorted(sizes.collect())] == [(20_000, 236), (1, 16)]
+
+
+def test_pieces_hold_every_entry_once_under_its_own_names(spark, tmp_path, always_in_parts, either_join):
+    chance = random.Random(4)
+    members = {f"{any_value(chance, 3)} {number}": any_value(chance) for number in range(120)}
+    members = {'first, "{': {"a,[": list(range(40)), "b": {f"{n},}}": [n, n] for n in range(40)}}} | members
+    members["last"] = [dict.fromkeys("abcdefg", {}), 1, [[1, 2]] * 7]
+    (tmp_path / "dense").write_text(json.dumps(members, separators=(",", ":"), ensure_ascii=False))
+    (tmp_path / "indented").write_text(f" {json.dumps(members, indent=1, separators=(' , ', ' : '))}\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1999"}):
+        found = parts_by_file(spark, tmp_path, piece_entries=3)
+    for name in ("dense", "indented"):
+        pieces = [entries_of(json.loads(body)) for body in found[name]]
+        assert [entry for piece in pieces for entry in piece] == entries_of(members)
+        assert max(map(len, pieces)) == 3
+
+
+def test_a_fault_at_a_cut_is_still_a_fault(spark, tmp_path, always_in_parts):
+    texts = [*NO_OBJECTS, *(f'{{"a": 1, "b": {value}}}' for value in BROKEN_VALUES)]
+    for name, text in enumerate(texts):
+        (tmp_path / str(name)).write_text(text)
+    assert parts_by_file(spark, tmp_path, piece_entries=1) == {str(name): [None] for name in range(len(texts))}
+
+
+def test_a_summary_whose_origins_are_mostly_under_one_key(spark, tmp_path, output, always_in_parts, no_broadcast):
+    def member(probe_id, origins):
+        counts = {"origins": origins, "ping": len(origins), "probe_id": probe_id, "target": "t", "targets": {"t": 1}}
+        return f'"{probe_id} ; t": {json.dumps(counts)}'
+
+    many, stale = ({f"{net}::{n:x}": n + 1 for n in range(4 * ENTRIES_PER_ROW)} for net in ("3fff", "3fff:1"))
+    few = {"240.0.0.1": 5}
+    saved = [(1, many), (2, stale), (3, few), (4, stale), (2, few), (3, many), (4, many), (5, {})]
+    (tmp_path / "saved").write_text(f"{{{', '.join(member(*own) for own in saved)}}}")
+    loaded = run_summary_import(spark, str(tmp_path / "saved"), output, ["probe_id", "target"], piece_values=300)
+    expected = [
+        (probe_id, "t", len(origins), *entry)
+        for probe_id, origins in dict(saved).items()
+        for entry in (origins or {None: 0}).items()
+    ]
+    rows = results_per_origin(loaded).select("probe_id", "target", "ping", "origin", "results")
+    assert_same_rows(rows.collect(), expected)
