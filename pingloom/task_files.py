@@ -3,11 +3,14 @@
 They cannot give a file a chosen name, and they pass over empty files.
 """
 
+import errno
+import fcntl
 import os
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import islice
+from uuid import uuid4
 from zlib import crc32
 
 import pyarrow as pa
@@ -15,6 +18,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 
 _NAMES_AT_ONCE = 10_000
+# How a mount says that it has no file locks.
+_WITHOUT_LOCKS = (errno.ENOLCK, errno.ENOSYS, errno.ENOTSUP)
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,19 +35,39 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 def whole_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a hidden file that takes the place of ``path`` once it is complete, so the path is never half written.
 
-    The hidden name is always the same. What a lost task left under it is written over by the next attempt.
+    What a stopped attempt left under the hidden name is written over by the next. Attempts may also overlap,
+    because an executor that Spark has given up on can still be writing.
     """
     folder, _, name = path.rpartition("/")
-    unfinished = f"{folder}/.{name}.unfinished"
     storage.create_dir(folder)
-    sink = storage.open_output_stream(unfinished, compression=None, buffer_size=1 << 20)
-    try:
-        with sink:
-            yield sink
-    except Exception:
-        storage.delete_file(unfinished)
-        raise
-    storage.move(unfinished, path)
+    with _claimed(storage, f"{folder}/.{name}.unfinished") as unfinished:
+        sink = storage.open_output_stream(unfinished, compression=None, buffer_size=1 << 20)
+        try:
+            with sink:
+                yield sink
+        except Exception:
+            storage.delete_file(unfinished)
+            raise
+        storage.move(unfinished, path)
+
+
+@contextmanager
+def _claimed(storage: fs.FileSystem, path: str) -> Iterator[str]:
+    """The path if no living process is writing there, or else a new one beside it.
+
+    Only a mounted file system mixes the bytes of two writers; HDFS has leases, and an object appears whole.
+    """
+    if not isinstance(storage, fs.LocalFileSystem):
+        yield path
+        return
+    with open(path, "ab") as held:
+        try:
+            fcntl.flock(held, fcntl.LOCK_EX | fcntl.LOCK_NB)
+            # Its last holder may have given the file its real name in the meantime.
+            is_free = os.path.samestat(os.fstat(held.fileno()), os.stat(path))
+        except OSError as refusal:
+            is_free = refusal.errno in _WITHOUT_LOCKS
+        yield path if is_free else f"{path}.{uuid4().hex}"
 
 
 def can_list_in_shares(uri: str) -> bool:

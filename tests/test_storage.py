@@ -1,5 +1,6 @@
-"""Working space, restartable stages tables that are updated in place, named files and listings."""
+"""Working space, restartable stages, tables that are updated in place, named files and listings."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pingloom.sinks.datasets import stage
 from pingloom.sinks.named_files import write_files
 from pingloom.sinks.snapshots import Snapshot
 from pingloom.sources.archive import read_listing
+from pingloom.task_files import locate, whole_file
 from tests.comparing import assert_same_rows
 from tests.made_up import data_files, interrupt
 
@@ -136,6 +138,21 @@ def test_named_files_are_written_in_order_and_replaced_whole(spark, tmp_path):
         write_files(spark.sql("SELECT '../out' AS file_path, '' AS text"), tmp_path / "a b")
 
 
+def test_overlapping_attempts_never_publish_each_other_s_bytes(tmp_path):
+    storage, path = locate(f"file:{tmp_path}/slice")
+    with pytest.raises(InterruptedError), ExitStack() as given_up:
+        first = given_up.enter_context(whole_file(storage, path))
+        first.write(b"the first half, ")
+        first.flush()
+        with whole_file(storage, path) as retry:
+            retry.write(b"the")
+            retry.flush()
+            first.write(b"and the second")
+            given_up.close()
+            raise InterruptedError("made-up stop")
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"slice": b"the first half, and the second"}
+
+
 def test_a_month_is_listed_in_shares_and_empty_files_count(spark, tmp_path):
     month = tmp_path / "2016" / "03"
     (month / "folder").mkdir(parents=True)
