@@ -92,24 +92,26 @@ def build_manifest(
     return entries.select("doc_id", "leaf", "subroot", "root", F.concat("own_proof", "shared_proof").alias("proof"))
 
 
-def verify_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The manifest's entries with the ``folded_root`` of the document of that id, and whether it is ``verified``.
+def verify_documents(
+    docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, trusted_root: str | None = None
+) -> DataFrame:
+    """The manifest's entries with the ``folded_root`` of their document, and whether it is ``verified``.
 
-    A missing document has no folded root, and one that the manifest lacks gets an entry with nothing but its id;
-    neither is verified. If several documents have an entry's id, all of them must be the one that it describes.
+    An entry's document has its id and its digest, so an unchanged table verifies even if its rows share ids. One
+    that no entry describes is folded for the entries of its id that lack their own, or for all of them if none does.
+    A missing document has no folded root, and an id that the manifest lacks gets an entry with nothing else; neither
+    is verified. With a ``trusted_root``, proofs must lead there, which exposes a manifest that was rebuilt too.
     """
-    digest = leaf_digest(fields)
-    presented = (
-        docs.select(F.struct("doc_id").alias("key"), digest.alias("digest"))
-        .groupBy("key")
-        .agg(F.min("digest").alias("least"), F.max("digest").alias("greatest"))
-    )
-    listed = manifest.select(F.struct("doc_id").alias("key"), "leaf", "subroot", "root", "proof")
-    doubtful = F.when(F.col("least") == F.col("leaf"), F.col("greatest")).otherwise(F.col("least"))
+    root = F.col("root") if trusted_root is None else F.lit(trusted_root)
+    key = F.struct("doc_id").alias("key")
+    listed = manifest.select(key, "leaf", "subroot", "root", "proof")
+    faults = _faults(listed.select("key", "leaf"), docs.select(key, leaf_digest(fields).alias("leaf")))
+    audited = listed.join(faults, ["key", "leaf"], "left")
+    presented = F.when(F.col("is_faulty"), F.col("stray")).otherwise(F.col("leaf"))
     return (
-        listed.join(presented, "key", "full")
-        .withColumn("folded_root", F.when(doubtful.isNotNull(), fold_proof(doubtful, F.col("proof"))))
-        .withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
+        audited.withColumn("folded_root", F.when(presented.isNotNull(), fold_proof(presented, F.col("proof"))))
+        .unionByName(faults.where(F.col("leaf").isNull()), allowMissingColumns=True)
+        .withColumn("verified", (F.col("folded_root") == root).eqNullSafe(True))
         .select("key.doc_id", "leaf", "subroot", "root", "proof", "folded_root", "verified")
     )
 
@@ -151,6 +153,33 @@ def butterfly_exchange(roots: DataFrame, fanout: int, most_partitions: int) -> D
     return state.where(own < partitions).select(*_PARTITION, "partitions", "node", "proof")
 
 
+def _faults(listed: DataFrame, presented: DataFrame) -> DataFrame:
+    """A stored table of each listed ``key`` and ``leaf`` that is in doubt, with the ``stray`` digest found instead.
+
+    A key that is not listed has one row without a leaf. Both sides are compared as digests, without their proofs.
+    """
+    is_listed, is_presented = F.col("is_listed"), F.col("is_presented")
+    sides = listed.withColumn("is_listed", F.lit(True)).union(presented.withColumn("is_listed", F.lit(False)))
+    digests = store(
+        sides.groupBy("key", "leaf").agg(F.max(is_listed).alias("is_listed"), F.max(~is_listed).alias("is_presented"))
+    )
+    changed = store(
+        digests.groupBy("key")
+        .agg(
+            F.count_if(is_listed).alias("count"),
+            F.min(F.when(~is_listed, F.col("leaf"))).alias("stray"),
+            F.bool_and(is_presented).alias("lacks_none"),
+        )
+        .where(F.col("stray").isNotNull() | ~F.col("lacks_none"))
+    )
+    of_changed = lookup(digests.where(is_listed), changed, ["key"], "leaf", "inner", key_counts=changed)
+    in_doubt = of_changed.where(F.col("lacks_none") | ~is_presented).select("key", "leaf", "stray")
+    unlisted = changed.where(F.col("count") == 0).select("key", "stray")
+    faults = store(in_doubt.unionByName(unlisted, allowMissingColumns=True).withColumn("is_faulty", F.lit(True)))
+    release(digests, changed)
+    return faults
+
+
 def _exchange_subroots(subroots: DataFrame, how_many: int, fanout: int) -> DataFrame:
     """Each tree's ``upper_proof`` from its subroot to the ``root``, and its ``count`` of partitions."""
     trees = subroots.selectExpr("tree AS name", "0 AS tree", "node", "partitions AS weight")

@@ -87,13 +87,36 @@ def test_a_saved_manifest_exposes_changed_missing_and_added_documents(spark, out
     assert audit.count() == 21
 
 
+def test_a_rebuilt_manifest_does_not_lead_to_the_trusted_root(spark):
+    rows = corpus({"de": 3, "en": 9})
+    published, rebuilt = (manifest_by_brute_force(own)[0][3] for own in (rows, rows[1:]))
+    copy = spark.createDataFrame(rows[1:], SCHEMA)
+    manifest = build_manifest(copy)
+    audits = (verify_documents(copy, manifest, trusted_root=root) for root in (published, rebuilt))
+    assert [audit.where("verified").count() for audit in audits] == [0, 11]
+
+
 def test_odd_rows(spark):
     rows = [(None,) * 5, *[(1, "", "", 0, "")] * 2, (2, "-", None, -1, prose(1, 200_000)), (3, *[None] * 4)]
     ties = [(4, "a", "en", 1, "one"), (4, "a", "en", 1, "other")]
     docs = cluttered(spark.createDataFrame(rows + ties, SCHEMA)).withColumns({"leaf": F.lit(1), "tree": F.lit(2)})
     audit = verify_documents(docs, build_manifest(docs))
     assert_same_rows(entries(audit), manifest_by_brute_force(rows + ties))
-    assert {row["doc_id"] for row in audit.where(~F.col("verified")).collect()} == {4}
+    assert audit.where(~F.col("verified")).collect() == []
+
+
+def test_of_rows_that_share_an_id_only_the_changed_and_the_lost_fail(spark, either_join):
+    rows = [(doc_id, "web", "en", 1, f"t{number}") for doc_id in (None, 1, 2) for number in range(30)]
+    changed, lost = (*rows[3][:-1], "T3"), rows[40]
+    copy = [changed, *(row for row in rows if row not in (rows[3], lost))]
+    audit = verify_documents(spark.createDataFrame(copy, SCHEMA), build_manifest(spark.createDataFrame(rows, SCHEMA)))
+    found = audit.collect()
+    failed = {row["leaf"]: row for row in found if not row["verified"]}
+    assert len(found) == len(rows) and set(failed) == {leaf_of(rows[3]), leaf_of(lost)}
+    node = leaf_of(changed)
+    for place, siblings in failed[leaf_of(rows[3])]["proof"]:
+        node = digest(*siblings[:place], node, *siblings[place:])
+    assert [failed[leaf_of(row)]["folded_root"] for row in (rows[3], lost)] == [node, None]
 
 
 def test_an_empty_table(spark):
