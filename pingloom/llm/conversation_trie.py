@@ -21,7 +21,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -78,9 +78,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_s
     """
     ship_library(turns.sparkSession)
     conv_id = F.col("conv_id").cast("bigint")
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    said = F.unhex(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256))
-    hashed = turns.select(conv_id, "turn", said.alias("said"), F.length(text).alias("length"))
+    hashed = _with_digests(turns).select("conv_id", "turn", "said", F.length("text").alias("length"))
     if conversations is not None:
         hashed = hashed.unionByName(conversations.select(conv_id), allowMissingColumns=True)
     hashed = store(hashed.where(conv_id.isNotNull()))
@@ -119,6 +117,25 @@ def with_end_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(hashed, "node_id", "left").fillna(sha256().hexdigest(), "ends_sha256")
 
 
+def with_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of ``turns`` with the ``role`` and ``text`` of their last turn; null for the root.
+
+    That is every conversation with its shared opening stored once: it is read from where it ends, up the parents.
+    A node takes its turn from its smallest member, so the join is one to one however many say the same.
+    """
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "said")).cast("bigint")
+    placed = _with_digests(turns).select("conv_id", depth.alias("depth"), "role", "text")
+    return nodes.join(placed, ["conv_id", "depth"], "left")
+
+
+def _with_digests(turns: DataFrame) -> DataFrame:
+    """The turns without null roles and texts, and with a digest of both as ``said``."""
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    said = F.unhex(F.sha2(F.concat_ws(":", F.length(role).cast("string"), role, text), 256))
+    conv_id = F.col("conv_id").cast("bigint")
+    return turns.select(conv_id, "turn", role.alias("role"), text.alias("text"), said.alias("said"))
+
+
 def _shards(turns: Iterable[tuple], shard_size: int) -> Iterator[list[_Conversation]]:
     """Gather sorted rows of id, digest and length into conversations, and those into shards."""
     shard, size = [], 0

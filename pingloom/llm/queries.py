@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingloom.llm import byte_bpe
-from pingloom.llm.conversation_trie import build_trie, with_end_digests
+from pingloom.llm.conversation_trie import build_trie, with_end_digests, with_turns
 from pingloom.llm.decontamination import find_contamination
 from pingloom.llm.language import AUTHORS_LANGUAGE, fit_languages, identify_languages
 from pingloom.llm.licences import fit_licences, scan_licences
@@ -123,8 +123,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct opening of the conversations, with how many share it and what sharing saves."""
-    return with_end_digests(build_trie(read_corpus_table(spark, data_dir, "conversations")))
+    """Every distinct opening of the conversations, with its last turn, how many share it and what that saves."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return with_turns(with_end_digests(build_trie(turns)), turns)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from pingloom.llm.conversation_trie import build_trie, with_end_digests
+from pingloom.llm.conversation_trie import build_trie, with_end_digests, with_turns
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import cluttered
 
@@ -90,5 +90,23 @@ def test_odd_rows(spark):
     assert_same_rows(nodes(build_trie(turns)), expected)
 
 
+def test_every_conversation_can_be_read_back_from_the_trie(spark, no_broadcast):
+    chance, said = random.Random(8), [("user", "hi"), ("assistant", "hello"), (None, "é"), ("user", None)]
+    conversations = {conv_id: chance.choices(said, [5, 2, 1, 1], k=chance.randint(1, 6)) for conv_id in range(200)}
+    rows = [(own, place or None, *turn) for own, turns in conversations.items() for place, turn in enumerate(turns)]
+    turns = cluttered(spark.createDataFrame([*rows, (None, 0, "a", "b")], SCHEMA)).withColumn("depth", F.lit(1))
+    trie = build_trie(turns, shard_size=50)
+    spelled = {bytes(node["node_id"]): node for node in with_turns(trie.nodes, turns).collect()}
+
+    def read(node_id):
+        node = spelled[bytes(node_id)]
+        return [*read(node["parent_id"]), (node["role"], node["text"])] if node["depth"] else []
+
+    found = {conv_id: read(node_id) for node_id, conv_ids in trie.ends.collect() for conv_id in conv_ids}
+    assert found == {own: [(role or "", text or "") for role, text in turns] for own, turns in conversations.items()}
+    saved = sum(len(row[3] or "") for row in rows) - sum(len(node["text"] or "") for node in spelled.values())
+    assert [node["saved_tokens"] for node in spelled.values() if node["depth"] == 0] == [saved]
+
+
 def test_an_empty_table(spark):
     assert nodes(build_trie(spark.createDataFrame([], SCHEMA))) == []
