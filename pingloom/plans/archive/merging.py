@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pingloom import files, scratch
 from pingloom.functions.clock import partition_day
 from pingloom.functions.results import IDENTITY, SERIES_POINT, all_present
+from pingloom.operators.joins import join_on
+from pingloom.operators.sizing import task_count
 from pingloom.registry import job, query
 from pingloom.sinks.datasets import write_dataset
 from pingloom.sinks.snapshots import Snapshot
@@ -16,6 +18,11 @@ from pingloom.sources.tables import maintained_table, read_table, table_path, ta
 _CONTENT = ("file_name", "fetched_at", *(column for column in RECORD if column not in IDENTITY))
 # Each merge notes the archive's highest result id, so that the next need not look through the whole archive.
 _HIGHEST_ID = "HIGHEST_ID"
+# A task sorts about this many copies, however large the archive is.
+COPIES_PER_TASK = 250_000
+# An identity that would fill a task is expected this many times in the sample that looks for such identities.
+_SAMPLED_PER_TASK = 100
+_STORED_ORDER = ("day", *IDENTITY)
 
 
 def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> DataFrame:
@@ -23,27 +30,51 @@ def merge_results(stored: DataFrame, records: DataFrame, id_offset: int) -> Data
 
     ``winner_id`` is the winner's line or result id. A result that was stored keeps its
     ``result_id``; a new one gets its line id plus ``id_offset``.
+
+    The rows come in order of ``day`` and identity, so the one shuffle that brings copies together also lays out the
+    archive's files. Both inputs are read more than once, so they should be stored tables.
     """
     copies = stored.select(*IDENTITY, *_CONTENT, "result_id").unionByName(
         records.select(*IDENTITY, *_CONTENT, "download_order", "line_id"), allowMissingColumns=True
     )
+    copies = copies.withColumns({"day": partition_day(F.col("ts")), "copies": F.lit(1)})
+    if (total := copies.count()) > COPIES_PER_TASK:
+        copies = _fold_crowded(copies)
+    merged = _fold(copies.repartitionByRange(task_count(copies.sparkSession, total, COPIES_PER_TASK), *_STORED_ORDER))
     line_id, result_id = F.col("line_id"), F.col("result_id")
-    merged = copies.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct(*_CONTENT), F.struct("download_order", line_id, result_id)).alias("winner"),
-        F.max(F.struct("download_order", line_id))["line_id"].alias("line_id"),
-        F.max(result_id).alias("result_id"),
-        F.count("*").alias("copies"),
-    )
     return merged.select(
         F.coalesce(result_id, line_id + id_offset).alias("result_id"),
         *IDENTITY,
-        "winner.*",
+        *_CONTENT,
         F.when(line_id.isNull(), "kept").when(result_id.isNull(), "inserted").otherwise("replaced").alias("action"),
         F.coalesce(line_id, result_id).alias("winner_id"),
         "copies",
+        "day",
     )
 
 
+def _fold(copies: DataFrame) -> DataFrame:
+    """Each identity's copies as one: the winner's content, the last download, the last stored id and their number."""
+    folded = copies.groupBy(*_STORED_ORDER).agg(
+        F.max_by(F.struct(*_CONTENT), F.struct("download_order", "line_id", "result_id")).alias("winner"),
+        F.max(F.struct("download_order", "line_id")).alias("download"),
+        F.max("result_id").alias("result_id"),
+        F.sum("copies").alias("copies"),
+    )
+    return folded.select(*_STORED_ORDER, "winner.*", "download.*", "result_id", "copies")
+
+
+def _fold_crowded(copies: DataFrame) -> DataFrame:
+    """Fold the identities whose copies might fill a task, in the tasks that read them. All other copies pass."""
+    sample = copies.select(*IDENTITY).sample(min(1.0, _SAMPLED_PER_TASK / COPIES_PER_TASK), seed=0)
+    frequent = sample.groupBy(*IDENTITY).count().where(F.col("count") > _SAMPLED_PER_TASK / 2)
+    crowded, found = scratch.materialize_and_measure(frequent.drop("count"), identities=F.count("*"))
+    if not found["identities"]:
+        return copies
+    many, few = (join_on(copies, F.broadcast(crowded), IDENTITY, how, nulls_match=True) for how in ("semi", "anti"))
+    return few.unionByName(_fold(many))
+
+
 def unidentified_results(spark: SparkSession, output: str) -> Snapshot:
     """The rows and records that a merge set aside because they lack a measurement, probe or time."""
     schema = f"{TABLES['probe_results']}, fetched_on date"
@@ -77,7 +108,7 @@ def run_archive_merge(spark: SparkSession, downloads: str, output: str, seed_arc
         strays = arrivals.where(~identified).withColumn("fetched_on", F.col("fetched_at").cast("date"))
         unidentified_results(spark, output).append_missing(strays)
         merged = merge_results(stored.where(identified), records.where(identified), id_offset)
-        table.replace(merged.withColumn("day", day), days)
+        table.replace(merged, days, in_order=True)
     files.write_note(spark, table.note(_HIGHEST_ID), str(max(highest, _highest_id(table.read(days)))))
     return table.read()
 

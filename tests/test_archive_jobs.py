@@ -5,9 +5,11 @@ The input built here is made up, the broken lines and files on purpose.
 
 import json
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pingloom.plans.archive import catalog, ingest, inspection, landing, merging, publishing, reports
@@ -123,6 +125,36 @@ def test_a_long_history_is_merged_into_one_file_per_day(spark, tables, output):
     assert len(data_files(output, "probe_results.parquet")) == 20
 
 
+def test_a_merge_shuffles_and_sorts_the_results_once(spark, tables, tmp_path, output, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def write_and_note_the_plan(writer, path):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_the_plan)
+    seed = tables(probe_results=[ping(MARCH_1), ping(MARCH_1 - DAY)]) + "/probe_results.parquet"
+    merging.run_archive_merge(spark, write_files(tmp_path / "in", {"day.1": [record()]}), output, seed)
+    staging = plans[f"{output}/_staged/probe_results.parquet"]
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)\b", staging, re.MULTILINE) == ["Exchange", "Sort"]
+
+
+def test_a_large_day_is_shared_evenly_whatever_the_copies_of_one_result(spark, tables, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(merging, "COPIES_PER_TASK", 100)
+    stuck_clock = [ping(MARCH_1, origin=None, lts=lts) for lts in range(2_000)]
+    others = [ping(MARCH_1 + second, lts=second) for second in range(1, 1_000)]
+    seed = tables(probe_results=stuck_clock + others) + "/probe_results.parquet"
+    fresh = [record(origin=None, lts=-1), record(origin=None, lts=-2), record(timestamp=MARCH_1 + 1, lts=-3)]
+    merged = merging.run_archive_merge(spark, write_files(tmp_path / "in", {"day.1": fresh}), output, seed)
+    kept = [(2_000 + second, "kept", 1, second) for second in range(2, 1_000)]
+    assert_same_rows(
+        merged.select("result_id", "action", "copies", "lts").collect(),
+        [(2_000, "replaced", 2_002, -2), (2_001, "replaced", 2, -3), *kept],
+    )
+    # Each task stages one file. Had one task got all copies of the stuck clock's result, 20 of 31 would have no rows.
+    assert len(data_files(output, "_staged", "probe_results.parquet")) >= 25
+
+
 def test_catalog_upsert_from_json_files(spark, tmp_path, output):
     summary = {"type": {"id": 1, "name": "ping"}, "dst_name": "a.example", "interval": 240, "description": "two\nlines"}
     files = {"good.json": [json.dumps({"5": summary, "note": {}}, indent=1)], "cut.json": ['{"6": {']}

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pingloom import files, scratch
+from pingloom.session import session_settings
 from pingloom.sinks.datasets import stage
 from pingloom.sinks.named_files import write_files
 from pingloom.sinks.snapshots import Snapshot
@@ -118,6 +120,22 @@ def test_a_stop_while_staging_changes_nothing(spark, rows, output):
     assert_holds(table, [("a", 1)])
 
 
+def test_publishing_has_a_writer_for_each_partition_and_so_need_not_sort(spark, rows, output, monkeypatch):
+    setting, writers, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def write_and_note_the_writers(writer, path):
+        writers[path] = int(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_the_writers)
+    table, content = Snapshot(spark, output, SCHEMA, "key"), [(key, 1) for key in "abcdefgh"]
+    with session_settings(spark, {setting: "0"}):
+        table.replace(rows(*content))
+        assert spark.conf.get(setting) == "0"
+    assert writers[output] > len(content)
+    assert_holds(table, content)
+
+
 def test_only_missing_rows_are_appended(spark, rows, output):
     table = Snapshot(spark, output, SCHEMA, "key")
     table.append_missing(rows(("a", 1), ("b", 3)))
