@@ -1,10 +1,14 @@
 """Text exports below a job's output folder, each a folder of part files that replaces the last one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pingloom import files
+from pingloom import files, scratch
 from pingloom.functions.text import NULL_TEXT, shown
+from pingloom.operators.sizing import sorting_tasks
+from pingloom.session import session_with
 
 # RFC 4180 quoting, with values written exactly as they are.
 _CSV_OPTIONS = {
@@ -15,6 +19,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A task holds all rows that it sends into a wide shuffle, and stored lines swell twentyfold or more when read.
+_STORED_BYTES_PER_TASK = 8 << 20
 
 
 def export_csv(rows: DataFrame, output: str, name: str) -> None:
@@ -35,3 +41,18 @@ def export_tsv(rows: DataFrame, output: str, name: str) -> None:
 def export_text(lines: DataFrame, output: str, name: str) -> None:
     """Write a single string column as lines."""
     lines.write.mode("overwrite").text(files.join(output, name))
+
+
+def export_sorted_text(rows: DataFrame, order: Sequence[str], size: Column, output: str, name: str) -> None:
+    """Write the column ``line`` in order, in as many tasks and part files as the rows need.
+
+    ``size`` is their :func:`pingloom.operators.sizing.bytes_to_sort`. The rows are computed once.
+    """
+    spark, measured = rows.sparkSession, Observation()
+    with scratch.working_folder(spark) as working:
+        writer = rows.observe(measured, size.alias("bytes")).write.mode("append")
+        writer.option("parquet.block.size", _STORED_BYTES_PER_TASK).parquet(working)
+        small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(_STORED_BYTES_PER_TASK)})
+        stored = small_splits.read.schema(rows.schema).parquet(working)
+        ranges = stored.repartitionByRange(sorting_tasks(spark, measured.get["bytes"]), *order)
+        export_text(ranges.sortWithinPartitions(*order).select("line"), output, name)

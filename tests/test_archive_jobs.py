@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pingloom.operators import sizing
 from pingloom.plans.archive import catalog, ingest, inspection, landing, merging, publishing, reports
 from pingloom.plans.archive.preview import run_preview
 from pingloom.session import session_settings
 from pingloom.sources import dictionaries
 from pingloom.sources.archive import read_archive
 from pingloom.sources.catalog import read_catalog
+from pingloom.sources.records import number_lines, read_lines
 from pingloom.sources.schemas import RECORD
 from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import (
@@ -274,6 +276,33 @@ def test_the_report_follows_each_files_order_and_type(spark, tables, tmp_path, o
     assert_same_rows(first_lines.collect(), [expected[2], expected[5]])
 
 
+def test_more_text_is_numbered_by_more_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "SORTED_BYTES_PER_TASK", 50_000)
+    lines = [{"file_name": str(number % 200), "line_text": "x" * 1_000} for number in range(1_000)]
+    numbered = number_lines(read_lines(spark, tables(result_lines=lines) + "/result_lines.parquet", with_source=True))
+    found = numbered.select("line_id", "line_no", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], [(number + 1, number // 200 + 1) for number in range(1_000)])
+    assert len({task for *_, task in found}) >= 20
+
+
+def test_a_long_report_is_sorted_in_bounded_parts(spark, tables, output, either_join, monkeypatch):
+    monkeypatch.setattr(sizing, "SORTED_BYTES_PER_TASK", 50_000)
+    packets = [{"rtt": 1.5}] * 12
+    lines = [
+        {"file_name": "ba"[probe % 2], "line_text": json.dumps(record(prb_id=probe, result=packets))}
+        for probe in range(200)
+    ]
+    folder = tables(result_lines=lines, msm_catalog=[measurement(1)])
+    reports.run_report(spark, f"{folder}/result_lines.parquet", f"{folder}/msm_catalog.parquet", output)
+    shown = [re.search(r"(probe_id|packet_no)=\d+", line)[0] for line in exported_lines(output, "report.txt")]
+    assert shown == [
+        pair
+        for probe in (*range(1, 200, 2), *range(0, 200, 2))
+        for pair in (*[f"probe_id={probe}"] * 2, *(f"packet_no={number}" for number in range(12)))
+    ]
+    assert max(part.stat().st_size for part in Path(output, "report.txt").glob("part-*")) < 50_000
+
+
 def test_a_catalog_that_is_read_in_parts_gives_the_same_rows(spark, tmp_path, output, monkeypatch):
     members = [f'"{msm_id % 40}": {json.dumps({"dst_name": f"{msm_id},}}", "af": "4"})}' for msm_id in range(60)]
     contents = {"all.json": ["{", ",\n".join(members), ', "note": 7}'], "cut.json": ['{"77": {}, "78": {']}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pingloom import files, scratch
-from pingloom.session import session_settings
+from pingloom.session import session_settings, session_with
 from pingloom.sinks.datasets import stage
 from pingloom.sinks.named_files import write_files
 from pingloom.sinks.snapshots import Snapshot
@@ -44,6 +44,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_twin_session_inherits_runtime_settings_and_keeps_its_own(spark):
+    split, zone = "spark.sql.files.maxPartitionBytes", "spark.sql.session.timeZone"
+    with session_settings(spark, {zone: "Asia/Tokyo"}):
+        twin = session_with(spark, {split: "12345"})
+        assert (twin.conf.get(split), twin.conf.get(zone)) == ("12345", "Asia/Tokyo")
+        assert spark.conf.get(split) != "12345"
+
+
 def test_tasks_that_die_halfway_neither_lose_nor_repeat_rows(spark, output):
     def die_once(batches):
         yield next(batches)
